@@ -1,0 +1,148 @@
+"""The layered proximity graph of one shard (HNSW; Malkov and Yashunin, 2018).
+
+Nodes are numbered by falling level, so every layer is a prefix of the nodes and node 0 is the
+entry point. Links are rows of node numbers, padded with -1.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from vicinal.kernels.arrays import elements, lengths, offsets, steps, to_matrix, whole
+from vicinal.kernels.codecs import unpack_matrix
+from vicinal.kernels.measures import Measure, dense_costs, dense_measure, squared_lengths, unit_rows
+
+
+def link_shard(nodes: pa.Table, metric: str, codec: str, m: int, ef_construction: int) -> pa.Table:
+    """Number the rows of a shard and add their ``links``, one list for each of their layers."""
+    nodes = nodes.sort_by([("level", "descending"), ("draw", "ascending"), ("pk", "ascending")])
+    vectors, levels = unpack_matrix(nodes["vector"], codec), nodes["level"].to_numpy()
+    costs = dense_costs(metric, vectors, vectors)
+    first_list = offsets(levels + 1)
+    links = np.full((first_list[-1], 2 * m), -1, np.int32)
+    for layer in range(levels[0] + 1):
+        size = np.count_nonzero(levels >= layer)
+        found = _link_layer(costs[:size, :size], m, m if layer else 2 * m, ef_construction)
+        links[first_list[:size] + layer, : found.shape[1]] = found
+    lists = pa.ListArray.from_arrays(offsets((links >= 0).sum(axis=1)), links[links >= 0])
+    return (
+        nodes.drop_columns("draw")
+        .append_column("node", pa.array(np.arange(len(nodes), dtype=np.int32)))
+        .append_column("shard_size", pa.array(np.full(len(nodes), len(nodes), np.int32)))
+        .append_column("links", pa.ListArray.from_arrays(first_list, lists))
+    )
+
+
+def _link_layer(costs: np.ndarray, m: int, most: int, explored: int) -> np.ndarray:
+    """Each node picks ``m`` earlier nodes; links then go both ways, cut to ``most`` per node."""
+    size = len(costs)
+    picks = _diverse_neighbours(costs, np.tri(size, k=-1, dtype=bool), explored, m)
+    linked = np.zeros((size, size), bool)
+    linked[np.nonzero(picks >= 0)[0], picks[picks >= 0]] = True
+    linked |= linked.T
+    return _diverse_neighbours(costs, linked, min(linked.sum(axis=1).max(), explored), most)
+
+
+def _diverse_neighbours(
+    costs: np.ndarray, eligible: np.ndarray, explored: int, keep: int
+) -> np.ndarray:
+    """Of each node's ``explored`` nearest, prefer those nearer to it than to any earlier pick."""
+    rows, width = np.arange(len(costs)), min(max(explored, keep), len(costs))
+    reachable = np.where(eligible, costs, np.inf)
+    nearest = np.argpartition(reachable, width - 1, axis=1)[:, :width]
+    nearest = np.take_along_axis(nearest, reachable[rows[:, None], nearest].argsort(), axis=1)
+    own = reachable[rows[:, None], nearest]
+    open_, picked = np.isfinite(own), np.zeros(own.shape, bool)
+    for _ in range(keep):
+        rows = rows[open_[rows].any(axis=1)]
+        first = open_[rows].argmax(axis=1)
+        picked[rows, first], open_[rows, first] = True, False
+        open_[rows] &= costs[nearest[rows, first][:, None], nearest[rows]] > own[rows]
+    preferred = np.argsort(~picked, axis=1, kind="stable")[:, :keep]
+    return np.take_along_axis(np.where(np.isfinite(own), nearest, -1), preferred, axis=1)
+
+
+def whole_shards(blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Regroup blocks into complete shards; rows of incomplete shards come out as loose blocks."""
+    waiting = []
+    for block in blocks:
+        rows = pa.concat_tables([*waiting, block])
+        rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
+        _, starts, sizes = np.unique(rows["shard"], return_index=True, return_counts=True)
+        complete = sizes == rows["shard_size"].to_numpy()[starts]
+        yield from map(rows.slice, starts[complete], sizes[complete])
+        # Only the shard that the block ended in can go on in the next one.
+        unfinished = rows["shard"].to_numpy() == block["shard"][-1].as_py()
+        loose = np.repeat(~complete, sizes)
+        waiting = [rows.filter(loose & unfinished)]
+        yield rows.filter(loose & ~unfinished)
+    yield from waiting
+
+
+def graph_measure(metric: str, codec: str, ef_search: int) -> Measure:
+    """Costs of the nodes that a walk visits. Shards with missing rows are scanned instead."""
+    scan = dense_measure(metric, codec)
+
+    def measure(queries: pa.Table, nodes: pa.Table) -> np.ndarray:
+        size = nodes["shard_size"][0].as_py()
+        if len(nodes) != size or nodes["shard"][0] != nodes["shard"][-1]:
+            return scan(queries, nodes)
+        asked, vectors = to_matrix(queries["vector"]), unpack_matrix(nodes["vector"], codec)
+        wanted = queries["k"].to_numpy()
+        costs = _walk(asked, vectors, _layers(nodes), metric, max(ef_search, wanted.max()))
+        if metric == "mips_l2":
+            offset = squared_lengths(asked) + queries["ceiling"].to_numpy()
+            costs = np.sqrt(np.maximum(offset[:, None] + 2.0 * (costs - 1.0), 0.0))
+        # A walk can get stuck among copies of one vector, which link only to each other.
+        stuck = np.flatnonzero(np.isfinite(costs).sum(axis=1) < np.maximum(wanted, ef_search))
+        if len(stuck):
+            costs[stuck] = scan(queries.take(stuck), nodes)
+        return costs
+
+    return measure
+
+
+def _layers(nodes: pa.Table) -> list[np.ndarray]:
+    """The padded link matrix of each layer, from the bottom up."""
+    lists, layer = whole(nodes["links"]).flatten(), steps(lengths(nodes["links"]))
+    targets, owner = elements(lists)
+    links = np.full((len(lists), lengths(lists).max()), -1)
+    links[owner, steps(lengths(lists))] = targets.to_numpy()
+    return [links[layer == number] for number in range(layer.max() + 1)]
+
+
+def _walk(
+    queries: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray], metric: str, beam: int
+) -> np.ndarray:
+    """Beam search from the top layer down, for all queries in step."""
+    if metric == "cosine":
+        queries, vectors = unit_rows(queries), unit_rows(vectors)
+    size = len(vectors)
+    costs = np.full(len(queries) * size, np.inf)
+
+    def visit(pairs: np.ndarray) -> None:
+        pairs = pairs[np.isinf(costs[pairs])]
+        for own in np.split(pairs, np.flatnonzero(np.diff(pairs // size)) + 1) if len(pairs) else ():
+            query, near = queries[own[0] // size], vectors[own % size]
+            costs[own] = np.sqrt(squared_lengths(near - query)) if metric == "l2" else 1 - near @ query
+
+    best = np.arange(len(queries)) * size
+    visit(best)
+    for links in reversed(layers):
+        seen, fresh = np.zeros(len(costs), bool), best
+        while len(fresh):
+            seen[fresh] = True
+            targets = links[fresh % size]
+            reached = np.zeros(len(costs), bool)
+            reached[((fresh - fresh % size)[:, None] + targets)[targets >= 0]] = True
+            found = np.flatnonzero(reached & ~seen)
+            visit(found)
+            pool = np.concatenate([best, found])
+            pool = pool[np.lexsort((costs[pool], pool // size))]
+            best = pool[steps(np.bincount(pool // size)) < (beam if links is layers[0] else 1)]
+            fresh = best[~seen[best]]
+            seen[found] = True
+    return costs.reshape(len(queries), size)
