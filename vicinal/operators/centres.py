@@ -22,7 +22,7 @@ from vicinal.kernels.measures import unit_rows
 from vicinal.operators.top_k import Scoring, hit_lists
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ordering import number_rows
-from vicinal.plans.scratch import materialize
+from vicinal.plans.scratch import materialize, output_folder, stored
 from vicinal.plans.sizing import collect_if_small, parallelism
 from vicinal.schema import KEY, Field
 
@@ -187,7 +187,8 @@ class ShuffledCentres(Centres):
         rows = former.join(means, "cell", "left").selectExpr(
             "cell", "name", "zeroifnull(members) AS members", "coalesce(centre, former) AS centre"
         )
-        return replace(self, rows=materialize(rows))
+        # A written table, unlike a checkpoint, also resets the size estimate that joins inflate.
+        return replace(self, rows=stored(rows, output_folder(rows.sparkSession)))
 
     def _nearest(self, queries: DataFrame, count: int) -> DataFrame:
         centres = self.frame().selectExpr(f"cell AS {KEY}", "centre AS vector")
