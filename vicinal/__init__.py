@@ -13,7 +13,15 @@ from vicinal.operators.hybrid import hybrid_search
 from vicinal.operators.knn import knn_join, knn_self_join
 from vicinal.operators.text import bm25_top_k
 from vicinal.queries import MultiQuery, SubQuery, VectorQuery
-from vicinal.schema import Field, Schema, array_field, scalar_field, sparse_field, vector_field
+from vicinal.schema import (
+    Field,
+    Schema,
+    array_field,
+    scalar_field,
+    sparse_field,
+    text_field,
+    vector_field,
+)
 from vicinal.session import build_session
 
 __all__ = [
@@ -38,6 +46,7 @@ __all__ = [
     "neighbour_links",
     "scalar_field",
     "sparse_field",
+    "text_field",
     "vector_field",
 ]
 

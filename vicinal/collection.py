@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vicinal.errors import (
     ALREADY_EXISTS,
@@ -19,42 +18,36 @@ from vicinal.errors import (
     NotFound,
 )
 from vicinal.functions.filters import apply_filter
-from vicinal.functions.text import conjunction_terms, terms
+from vicinal.functions.text import ASCII_TERM
 from vicinal.indexes import Index, TextIndex, VectorIndex, index_class, stored_index
 from vicinal.operators import evolution, write_log, writes
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.evolution import NewColumn
-from vicinal.operators.fusion import Arm, fuse
 from vicinal.operators.knn import knn_join
 from vicinal.operators.text import bm25_top_k
-from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE, WINS
+from vicinal.operators.writes import OP, OUTCOME, SEQUENCE, WINS
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.joins import semi_join
-from vicinal.plans.scratch import materialize
-from vicinal.queries import MultiQuery, VectorQuery, batch_of_one
+from vicinal.plans.scratch import local_frame, materialize
+from vicinal.plans.sizing import MEBIBYTE, spread
+from vicinal.queries import MultiQuery, VectorQuery
 from vicinal.schema import KEY, Field, Schema
+from vicinal.sources.documents import DOCUMENTS, REFUSED, DocumentTable
 from vicinal.sources.store import RETIRED, TABLE, Store
 
 log = logging.getLogger(__name__)
 
-DOCUMENTS = "documents"
-REFUSED = "refused"
 # Indexes that need no training start with the first write to a field that declares them.
 _AUTOMATIC_INDEXES = ("invert", "fts")
 
 
 @dataclass(frozen=True)
 class WriteReport:
-    """What a bulk write did.
-
-    :param counts: rows per ``(op, outcome)``; repeated deliveries count once.
-    :param written: the documents that were stored, with the ``_sequence`` of their last write.
-    :param refused: the refused rows with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``.
-    """
+    """What a bulk write did. ``counts`` has the rows per ``(op, outcome)``, copies counted once."""
 
     counts: dict[tuple[str, str], int]
-    written: DataFrame
-    refused: DataFrame
+    table: DocumentTable
+    part: int
 
     @property
     def success_count(self) -> int:
@@ -64,6 +57,14 @@ class WriteReport:
     def error_count(self) -> int:
         return sum(self.counts.values()) - self.success_count
 
+    def written(self) -> DataFrame:
+        """The documents that were stored, with the ``_sequence`` of their last write."""
+        return self.table.written(self.part)
+
+    def refused(self) -> DataFrame:
+        """The refused rows, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""
+        return self.table.refused(self.part)
+
 
 class Collection:
     """A handle on one version of a collection; its own changes move it to the next.
@@ -76,6 +77,7 @@ class Collection:
     def __init__(self, store: Store) -> None:
         self.store = store
         self.spark = store.spark
+        self._table = DocumentTable(store)
 
     @classmethod
     def create(
@@ -88,21 +90,21 @@ class Collection:
         """
         collection = cls(Store.create(spark, path))
         with collection.store.transaction():
-            collection._set_schema(schema, {name: name for name in schema.names})
+            collection._table.declare(schema)
             if documents is not None:
-                typed = [F.col(field.name).cast(field.spark_type) for field in schema]
-                unsequenced = F.lit(None).cast("long").alias(SEQUENCE)
-                collection._rewrite(documents.select(F.col(KEY).cast("string"), *typed, unsequenced))
+                typed = [f"CAST(`{f.name}` AS {f.spark_type.simpleString()})" for f in schema]
+                rows = documents.selectExpr(f"string({KEY})", *typed, "bigint(NULL)")
+                collection._table.rewrite(spread(rows.toDF(KEY, *schema.names, SEQUENCE), MEBIBYTE))
                 collection._start_declared_indexes()
         return collection
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Collection:
         """The newest version of the collection at a path."""
-        store = Store.open(spark, path)
-        if "fields" not in store.settings:
+        collection = cls(Store.open(spark, path))
+        if not collection._table.is_declared:
             raise NotFound(f"{path} holds no collection")
-        return cls(store)
+        return collection
 
     @classmethod
     def open_or_create(
@@ -124,16 +126,16 @@ class Collection:
 
     @property
     def schema(self) -> Schema:
-        return Schema(Field(**field) for field in self.store.settings["fields"])
+        return self._table.schema
 
     def documents(self, sequence: str | None = None) -> DataFrame:
         """The live documents; ``sequence`` names a column for the order of their last write."""
-        rows = self._as_declared(self.store.live(DOCUMENTS, self._file_schema()))
+        rows = self._table.live()
         return rows.withColumnRenamed(SEQUENCE, sequence) if sequence else rows.drop(SEQUENCE)
 
     def refused(self) -> DataFrame:
         """All rows ever refused, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""
-        return self._refused_rows()
+        return self._table.refused()
 
     # Writing
 
@@ -157,7 +159,7 @@ class Collection:
         if keep_newer and order_by is None:
             raise InvalidArgument("keep_newer needs an order_by column")
         checked = writes.checked_documents(rows, self.schema, order_by)
-        stored = self.documents(SEQUENCE).select(KEY, SEQUENCE) if keep_newer else None
+        stored = self._table.live().select(KEY, SEQUENCE) if keep_newer else None
         return self._write_whole("upsert", writes.upsert_outcomes(checked, stored))
 
     def update(
@@ -173,11 +175,11 @@ class Collection:
         updates = rows.withColumns({OP: F.lit("update"), write_log.SETS: sets})
         return self.apply_log(updates, order_by, OP, write_log.SETS)
 
-    def delete(self, keys: DataFrame | Iterable[str]) -> None:
+    def delete(self, keys: DataFrame | Iterable[str] | str) -> None:
         """Remove documents by ``pk``. Null, unknown and repeated keys are no error."""
         if not isinstance(keys, DataFrame):
             listed = [keys] if isinstance(keys, str) else keys
-            keys = self.spark.createDataFrame([(key,) for key in listed], f"{KEY} string")
+            keys = local_frame(self.spark, [(key,) for key in listed], f"{KEY} string")
         with self.store.transaction():
             self._follow_up(None, keys.select(F.col(KEY).cast("string")).dropna().distinct())
 
@@ -193,9 +195,8 @@ class Collection:
         stored = materialize(semi_join(self.documents(), checked.select(KEY)))
         outcomes = materialize(write_log.write_outcomes(checked, stored))
         states = write_log.final_states(outcomes, stored, self.schema)
-        refused = outcomes.where(F.col(OUTCOME) != OK)
         with self.store.transaction():
-            part = self.set_states(states, refused)
+            part = self.set_states(states, outcomes.where(F.col(OUTCOME) != OK))
             return self._report(write_log.count_outcomes(outcomes), part)
 
     def set_states(self, states: DataFrame, refused: DataFrame) -> int:
@@ -204,17 +205,16 @@ class Collection:
         kept = states.where(write_log.PRESENT).withColumn(TABLE, F.lit(DOCUMENTS))
         rows = kept.unionByName(refused.withColumn(TABLE, F.lit(REFUSED)), allowMissingColumns=True)
         with self.store.transaction():
-            part = self._append(rows)
-            self._follow_up(self._written_rows(part), states.select(KEY), part)
+            part = self._table.append(rows)
+            self._follow_up(part, states.select(KEY))
         return part
 
     def optimize(self) -> None:
         """Merge all writes into few files of live documents, and rebuild the indexes."""
         with self.store.transaction():
-            indexes = self.indexes()
-            self._rewrite(self.documents(SEQUENCE).hint("rebalance", KEY).sortWithinPartitions(KEY))
+            self._table.rewrite(self._table.live().hint("rebalance", KEY).sortWithinPartitions(KEY))
             merged = self.documents()
-            side_by_side(self.spark, lambda index: index.build(merged), indexes)
+            side_by_side(self.spark, lambda index: index.build(merged), self.indexes().values())
             self.store.forget(RETIRED)
 
     # Indexes
@@ -230,59 +230,58 @@ class Collection:
         declared = self.schema[field]
         declared = replace(declared, index_type=index_type or declared.index_type)
         declared = declared.with_metric(metric) if metric else declared
-        index = index_class(declared, declared.index_type)(self.store, declared, **options)
+        index = index_class(declared)(self.store, declared, **options)
         with self.store.transaction():
             index.build(self.documents())
-            self._redeclare(declared)
+            self._table.declare(self.schema.with_field(declared))
         return index
 
     def drop_index(self, field: str) -> None:
         """Remove a field's index. Searches go on, by scanning the documents."""
+        unindexed = replace(self.schema[field], index_type=None)
         with self.store.transaction():
             self.index(field).drop()
-            self._redeclare(replace(self.schema[field], index_type=None))
+            self._table.declare(self.schema.with_field(unindexed))
 
     def index(self, field: str) -> Index:
         return stored_index(self.store, field)
 
-    def indexes(self) -> list[Index]:
-        return [self.index(name) for name in self.store.settings.get("indexes", {})]
+    def indexes(self) -> dict[str, Index]:
+        """The indexes that are built, by field name."""
+        return {name: self.index(name) for name in self.store.settings.get("indexes", {})}
 
     # Schema changes
 
+    def add_column(
+        self, name: str, data_type: str, nullable: bool = True, default: str | None = None
+    ) -> None:
+        """Add a numeric column; ``default`` is a SQL expression that fills it for old documents."""
+        self.add_columns(NewColumn(name, data_type, nullable, default))
+
     def add_columns(self, *columns: NewColumn) -> None:
-        """Add numeric columns. Documents are rewritten, once, only if there are defaults."""
-        schema, stored_as = self.schema, dict(self.store.settings["stored_as"])
-        documents = self.documents(SEQUENCE)
+        """Add several columns. Documents are rewritten, once, only if there are defaults."""
+        schema, documents = self.schema, self._table.live()
         for column in columns:
             schema = evolution.with_column(schema, column)
             documents = evolution.backfill(documents, column)
-            # A fresh name in the files keeps the values of a dropped namesake from returning.
-            stored_as[column.name] = f"_v{self.store.version + 1}_{column.name}"
         with self.store.transaction():
-            self._set_schema(schema, stored_as)
+            self._table.declare(schema)
             if any(column.default for column in columns):
-                self._rewrite(documents)
-
-    def add_column(
-        self, name: str, data_type: str, nullable: bool = True, default: str | None = None
-    ) -> None:
-        self.add_columns(NewColumn(name, data_type, nullable, default))
+                self._table.rewrite(documents)
 
     def drop_column(self, name: str) -> None:
         """Drop a numeric column without rewriting any document."""
         schema = evolution.without_column(self.schema, name)
         self._require_unindexed(name)
         with self.store.transaction():
-            self._set_schema(schema, self.store.settings["stored_as"])
+            self._table.declare(schema)
 
     def rename_column(self, name: str, new_name: str) -> None:
         """Rename a numeric column without rewriting any document."""
         schema = evolution.with_column_renamed(self.schema, name, new_name)
         self._require_unindexed(name)
-        stored_as = self.store.settings["stored_as"]
         with self.store.transaction():
-            self._set_schema(schema, {**stored_as, new_name: stored_as[name]})
+            self._table.declare(schema, formerly={new_name: name})
 
     # Searching
 
@@ -294,56 +293,20 @@ class Collection:
         The field's index is used if it can answer; otherwise the documents are searched exactly.
         """
         field = self.schema[field if isinstance(field, str) else field.name]
-        index = next((index for index in self.indexes() if index.field == field), None)
-        if filter is None and index is not None and index.can_answer(batch):
+        index = self.indexes().get(field.name)
+        if filter is None and index and index.can_answer(batch):
             if isinstance(index, VectorIndex) and index.quantization:
                 return index.search_and_rescore(batch, self.documents())
             return index.search(batch)
         documents = apply_filter(self.documents(), filter)
-        if field.data_type == "string":
-            return bm25_top_k(documents, field.name, batch.but(query=batch.query_for(field)))
-        return knn_join(documents, field, batch)
+        if field.data_type != "string":
+            return knn_join(documents, field, batch)
+        pattern = index.pattern if isinstance(index, TextIndex) else ASCII_TERM
+        return bm25_top_k(documents, field.name, batch.but(query=batch.query_for(field)), pattern)
 
     def query(self, query: VectorQuery | MultiQuery) -> DataFrame:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""
-        if isinstance(query, MultiQuery):
-            arms = []
-            for part in query.sub_queries:
-                field = self.schema[part.field]
-                batch = batch_of_one(self.spark, field, part.vector, part.candidates)
-                arms.append(Arm(self.search(field, batch, query.filter), field))
-            hits = fuse(arms, "query_id", query.fusion, query.top_k).drop("positions")
-        else:
-            field = self.schema[query.field]
-            batch = batch_of_one(self.spark, field, query.vector, query.top_k)
-            if query.fts is None and query.fts_match is None:
-                hits = self.search(field, batch, query.filter)
-            else:
-                hits = knn_join(apply_filter(self._matching_text(query), query.filter), field, batch)
-        return hits.drop("query_id").orderBy("rank").limit(query.top_k)
-
-    def _matching_text(self, query: VectorQuery) -> DataFrame:
-        indexes = {each.field.name: each for each in self.indexes() if isinstance(each, TextIndex)}
-        if query.text_field is None and len(indexes) != 1:
-            raise FailedPrecondition("name a text_field, or give exactly one field an fts index")
-        field = self.schema[query.text_field or next(iter(indexes))]
-        index, documents = indexes.get(field.name), self.documents()
-        if query.fts is not None and index:
-            found = index.matching_all(batch_of_one(self.spark, field, query.fts, 1))
-            documents = semi_join(documents, materialize(found.select(KEY)))
-        elif query.fts is not None:
-            required = conjunction_terms(F.lit(query.fts))
-            lacking = F.array_except(required, terms(field.name))
-            documents = documents.where((F.size(required) > 0) & (F.size(lacking) == 0))
-        if query.fts_match is not None and index:
-            found = index.matching_any(batch_of_one(self.spark, field, query.fts_match, 1))
-            documents = semi_join(documents, materialize(found.select(KEY)))
-        elif query.fts_match is not None:
-            shares_term = F.arrays_overlap(terms(F.lit(query.fts_match)), terms(field.name))
-            documents = documents.where(shares_term)
-        return documents
-
-    # The way from rows to files and back
+        return query.hits(self).drop("query_id").orderBy("rank").limit(query.top_k)
 
     def _write_whole(self, op: str, outcomes: DataFrame) -> WriteReport:
         """Write winners and refused rows, and count all outcomes, in a single job."""
@@ -354,75 +317,35 @@ class Collection:
         )
         table = f"CASE WHEN {WINS} THEN '{DOCUMENTS}' WHEN {OUTCOME} != '{OK}' THEN '{REFUSED}' END"
         rows = outcomes.observe(counted, *tallies).withColumn(TABLE, F.expr(table))
-        replaces = op == "upsert" and bool(self.store.parts(DOCUMENTS))
+        replaces = op == "upsert" and self._table.has_rows()
         with self.store.transaction():
-            part = self._append(rows.where(F.isnotnull(TABLE)))
-            if part in self.store.parts(DOCUMENTS):
-                written = self._written_rows(part)
-                self._follow_up(written, written.select(KEY) if replaces else None, part)
-            self._start_declared_indexes()
-            counts = {(op, outcome): rows for outcome, rows in counted.get.items() if rows}
+            part = self._table.append(rows.where(F.isnotnull(TABLE)))
+            replaced = replaces and self._table.has_rows(part)
+            self._follow_up(part, self._table.written(part).select(KEY) if replaced else None)
+            counts = {(op, outcome): count for outcome, count in counted.get.items() if count}
             return self._report(counts, part)
 
-    def _append(self, rows: DataFrame) -> int:
-        stored = self._as_stored(rows, OP, OUTCOME, REASON, TABLE)
-        return self.store.append_split([DOCUMENTS, REFUSED], stored)
-
-    def _rewrite(self, documents: DataFrame) -> None:
-        self.store.replace(DOCUMENTS, self._as_stored(documents))
-
-    def _follow_up(
-        self, added: DataFrame | None, removed: DataFrame | None, part: int | None = None
-    ) -> None:
-        """Bring the indexes in step with a write, then hide what it replaced or deleted."""
-        side_by_side(self.spark, lambda index: index.update(added, removed), self.indexes())
+    def _follow_up(self, part: int | None, removed: DataFrame | None) -> None:
+        """Bring the indexes in step with a written part, then hide the ``removed`` keys' past."""
+        added = self._table.written(part) if part and self._table.has_rows(part) else None
+        if added is not None or removed is not None:
+            indexes = self.indexes().values()
+            side_by_side(self.spark, lambda index: index.update(added, removed), indexes)
         if removed is not None:
             self.store.retire(removed, before=part)
         self._start_declared_indexes()
 
     def _start_declared_indexes(self) -> None:
-        built = self.store.settings.get("indexes", {})
         for field in self.schema:
-            if field.index_type in _AUTOMATIC_INDEXES and field.name not in built:
+            if field.index_type in _AUTOMATIC_INDEXES and field.name not in self.indexes():
                 self.create_index(field.name)
 
     def _report(self, counts: dict[tuple[str, str], int], part: int) -> WriteReport:
         readable = {f"{op} {outcome}": rows for (op, outcome), rows in sorted(counts.items())}
         self.store.settings["last_write"] = readable
         log.info("wrote to %s: %s", self.path, readable)
-        return WriteReport(counts, self._written_rows(part), self._refused_rows(part))
-
-    def _written_rows(self, part: int) -> DataFrame:
-        return self._as_declared(self.store.read(DOCUMENTS, self._file_schema(), part))
-
-    def _refused_rows(self, part: int | None = None) -> DataFrame:
-        schema = self._file_schema().add(OP, "string").add(OUTCOME, "string").add(REASON, "string")
-        return self._as_declared(self.store.read(REFUSED, schema, part))
-
-    def _file_schema(self) -> T.StructType:
-        stored_as = self.store.settings["stored_as"]
-        fields = [T.StructField(stored_as[field.name], field.spark_type) for field in self.schema]
-        return T.StructType([T.StructField(KEY, T.StringType()), *fields]).add(SEQUENCE, "long")
-
-    def _as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
-        stored_as = self.store.settings["stored_as"]
-        fields = (f"`{name}` AS `{stored}`" for name, stored in stored_as.items())
-        return rows.selectExpr(KEY, *fields, SEQUENCE, *extra)
-
-    def _as_declared(self, rows: DataFrame) -> DataFrame:
-        stored_as = self.store.settings["stored_as"]
-        renamed = {stored: name for name, stored in stored_as.items() if stored != name}
-        return rows.toDF(*(renamed.get(name, name) for name in rows.columns)) if renamed else rows
-
-    def _set_schema(self, schema: Schema, stored_as: dict[str, str]) -> None:
-        """Record the fields, and the column name under which each is kept in the files."""
-        self.store.settings["fields"] = [asdict(field) for field in schema]
-        self.store.settings["stored_as"] = {name: stored_as[name] for name in schema.names}
-
-    def _redeclare(self, changed: Field) -> None:
-        fields = (changed if field.name == changed.name else field for field in self.schema)
-        self._set_schema(Schema(fields), self.store.settings["stored_as"])
+        return WriteReport(counts, self._table, part)
 
     def _require_unindexed(self, name: str) -> None:
-        if any(name in index.source_fields for index in self.indexes()):
+        if any(name in index.source_fields for index in self.indexes().values()):
             raise FailedPrecondition(f"column {name!r} is part of an index; drop that first")

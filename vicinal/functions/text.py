@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,18 +38,15 @@ def term_counts(tokens: ColumnOrName) -> Column:
     """``(term, tf)`` for each distinct token, counted within the row so nothing is shuffled."""
 
     def count_runs(ordered: Column) -> Column:
-        marks = F.transform(
-            ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
-        )
+        def ends_run(at: Column) -> Column:
+            return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))
 
         def entry(ends: Column, end: Column, run: Column) -> Column:
             tf = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
             return F.struct(F.get(ordered, end).alias("term"), tf.alias("tf"))
 
-        return _once(
-            F.array_compact(marks),
-            lambda ends: F.transform(ends, lambda end, run: entry(ends, end, run)),
-        )
+        run_ends = F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_run)
+        return _once(run_ends, lambda ends: F.transform(ends, partial(entry, ends)))
 
     return _once(F.sort_array(tokens), count_runs)
 

@@ -26,6 +26,11 @@ def is_dense_vector(vector: ColumnOrName, dims: int | Column) -> Column:
     return F.array_size(vector).eqNullSafe(dims) & all_finite(vector)
 
 
+def is_non_zero(vector: ColumnOrName) -> Column:
+    """The vector has a direction."""
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+
+
 def has_bad_index(sparse: ColumnOrName) -> Column:
     """Some index of the sparse vector is not an unsigned 32-bit integer. Never null."""
     lowest, highest = INTEGER_RANGES["uint32"]

@@ -34,11 +34,11 @@ _KINDS = {
 }
 
 
-def index_class(field: Field, index_type: str | None) -> type[Index]:
-    """The class behind an index type. Any vector index of a sparse field is its postings."""
-    if index_type not in _KINDS:
-        raise InvalidArgument(f"unknown index type {index_type!r}; choose from {sorted(_KINDS)}")
-    chosen = _KINDS[index_type]
+def index_class(field: Field) -> type[Index]:
+    """The class behind a field's index type. Any vector index of a sparse field is its postings."""
+    if field.index_type not in _KINDS:
+        raise InvalidArgument(f"index type {field.index_type!r} is not one of {sorted(_KINDS)}")
+    chosen = _KINDS[field.index_type]
     return SparseIndex if field.is_sparse and issubclass(chosen, VectorIndex) else chosen
 
 

@@ -19,8 +19,8 @@ from vicinal.errors import InvalidArgument
 from vicinal.indexes.ivf import IvfIndex
 from vicinal.kernels.graph import graph_measure, link_shard, whole_shards
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.probing import ranking_field
 from vicinal.operators.top_k import Scoring
-from vicinal.operators.training import ranking_field
 from vicinal.plans.blocks import task_count
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.scratch import materialize

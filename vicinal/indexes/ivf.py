@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
 from vicinal.indexes.flat import VectorIndex
-from vicinal.operators import training
+from vicinal.operators import probing, training
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.centres import BroadcastCentres, Centres
 from vicinal.operators.conditions import holds_any
 from vicinal.operators.request_filters import count_labelled
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.sizing import MEBIBYTE
+from vicinal.plans.sizing import MEBIBYTE, spread_for_passes
 from vicinal.schema import KEY
 
 # Cells smaller than this share files, sorted by cell, instead of getting a folder each.
@@ -64,6 +64,7 @@ class IvfIndex(VectorIndex):
             super().build(documents)
             self._store_centres()
             return
+        documents = spread_for_passes(documents.select(KEY, *self.source_fields))
         points = self._points(documents)
         distinct = training.count_distinct_vectors(points)
         cells = self.cells or self._default_cells(distinct)
@@ -75,12 +76,12 @@ class IvfIndex(VectorIndex):
         entries = self.entries()
 
         def calibrate() -> None:
-            self.calibration = training.calibrate_probes(
-                entries, trained, self.field, self.codec, self.recall
+            self.calibration = probing.calibrate_probes(
+                entries, trained, self.field, self.recall, self.codec
             )
 
         def store_sizes() -> None:
-            self.centres = training.with_sizes(trained.centres, entries)
+            self.centres = trained.centres.counted(entries)
             self._store_centres()
 
         together(self.store.spark, calibrate, store_sizes)
@@ -99,7 +100,7 @@ class IvfIndex(VectorIndex):
                 self.centres = Centres.of(frame, self.field)
             else:
                 # Training bounds the size of learned centres.
-                grouping = self.field.with_metric(training.cell_metric(self.field))
+                grouping = training.grouping_field(self.field)
                 table = frame.toArrow().sort_by("cell")
                 self.centres = BroadcastCentres(self.store.spark, table, grouping)
         return self.centres
@@ -119,14 +120,14 @@ class IvfIndex(VectorIndex):
         if self.fixed_centres:
             return centres.route(queries, probes)
         if probes:
-            return training.probing_centres(centres, self.field).route(queries, probes)
+            return replace(centres, field=probing.ranking_field(self.field)).route(queries, probes)
         if batch.where:
             counts = count_labelled(self._filterable(batch, F.col("cell").alias("label")), batch)
             matches = F.expr("collect_list(struct(label AS cell, match_count)) AS matches")
             queries = queries.join(counts.groupBy("query_id").agg(matches), "query_id")
         elif self.store.has_retired_rows(self._table("entries")):
-            centres = training.with_sizes(centres, self.entries())
-        return training.route_by_recall(queries, centres, self.field, self.calibration)
+            centres = centres.counted(self.entries())
+        return probing.route_by_recall(queries, centres, self.field, self.calibration)
 
     def _store_centres(self) -> None:
         self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinal.functions.vectors import is_non_zero
 from vicinal.indexes import IvfIndex
 from vicinal.jobs.tables import CONTENT_VEC, read_table, search_requests
 from vicinal.operators.centres import Centres
@@ -13,7 +14,7 @@ from vicinal.operators.quality import settings_frame, sum_per_setting
 from vicinal.operators.training import count_distinct_vectors, describe_cells, learn_centres
 from vicinal.plans.joins import fetch_join, lookup_join
 from vicinal.plans.scratch import materialize, output_folder, stored
-from vicinal.plans.sizing import MEBIBYTE, spread
+from vicinal.plans.sizing import spread_for_passes
 from vicinal.schema import KEY
 
 TRAINED_CELLS = 32
@@ -32,8 +33,7 @@ def ivf_train_centroids(
 ) -> DataFrame:
     """Learn and store up to 32 unit-length cosine centres, with each cell's size and spread."""
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC)
-    directed = points.where("array_max(vector) != 0 OR array_min(vector) != 0")
-    directed = materialize(spread(directed, MEBIBYTE))
+    directed = spread_for_passes(points.where(is_non_zero("vector")))
     distinct = count_distinct_vectors(directed)
     trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, distinct, TRAINING_ITERATIONS)
     cells = describe_cells(trained.centres, directed)
@@ -46,7 +46,7 @@ def ivf_refine_centroids(
 ) -> DataFrame:
     """Move the category centres by ten k-means steps, store them, and list their coordinates."""
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC, "category")
-    points = materialize(spread(points, MEBIBYTE))
+    points = spread_for_passes(points)
     centres = Centres.of_groups(points, "category", CONTENT_VEC)
     for _ in range(REFINING_ITERATIONS):
         centres = centres.moved(points)

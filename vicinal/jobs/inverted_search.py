@@ -40,7 +40,7 @@ def concept_index_refresh(
     collection = Collection.create(spark, output_folder(spark, out_dir), schema, articles)
     before = collection.index("concepts").postings().withColumn("step", F.lit(-1))
     feed = conforming(read_table(spark, data_dir, "article_feed"), ARTICLE)
-    written = collection.upsert(feed, "feed_id").written
+    written = collection.upsert(feed, "feed_id").written()
     after = collection.reopen().index("concepts").postings().withColumn("step", F.lit(1))
     return (
         semi_join(before.union(after), written.select(KEY))

@@ -34,8 +34,8 @@ def insert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Insert the feed without touching stored documents, and give each row's outcome."""
     collection = article_collection(spark, data_dir, out_dir)
     report = collection.insert(read_table(spark, data_dir, "article_feed"), "feed_id")
-    accepted = report.written.select(SEQUENCE, KEY, F.lit(OK))
-    refused = report.refused.select(SEQUENCE, KEY, OUTCOME)
+    accepted = report.written().select(SEQUENCE, KEY, F.lit(OK))
+    refused = report.refused().select(SEQUENCE, KEY, OUTCOME)
     return accepted.union(refused).toDF("feed_id", KEY, "outcome")
 
 

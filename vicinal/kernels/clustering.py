@@ -10,11 +10,13 @@ from vicinal.kernels.measures import SCORE_STEP, dense_costs, round_scores, unit
 
 _COSTS_AT_ONCE = 1 << 20
 # Careful seeding takes one pass over a pool of rows for every centre.
-_MOST_CAREFUL_SEEDS = 512
+_MOST_CAREFUL_SEEDS = 128
 _SEED_POOL = 4096
 _SEED_TRIALS = 4
 _SAMPLE_ITERATIONS = 10
-_SAMPLE_COMPARISONS = 500_000_000
+_SAMPLE_COMPARISONS = 200_000_000
+_ORDERING_WAYS = 8
+_ORDERING_DEPTH = 8
 
 
 def chunks(rows: int, cells: int) -> Iterator[slice]:
@@ -56,7 +58,7 @@ def add_members(sums: np.ndarray, counts: np.ndarray, vectors: np.ndarray, cells
 
 
 def starting_centres(sample: np.ndarray, count: int, metric: str) -> np.ndarray:
-    """At most ``count`` well-spread centres for a shuffled sample, to start k-means from."""
+    """At most ``count`` well-spread centres for a shuffled sample, near ones next to each other."""
     if metric == "cosine":
         sample = unit_rows(sample)
     careful = count <= _MOST_CAREFUL_SEEDS
@@ -65,7 +67,16 @@ def starting_centres(sample: np.ndarray, count: int, metric: str) -> np.ndarray:
         sums, counts = np.zeros_like(centres), np.zeros(len(centres), np.int64)
         add_members(sums, counts, sample, nearest_cells(sample, centres, metric)[0])
         centres[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return centres
+    return _near_together(centres, metric)
+
+
+def _near_together(centres: np.ndarray, metric: str, depth: int = _ORDERING_DEPTH) -> np.ndarray:
+    """Reorder centres by splitting them, again and again, around a few of their number."""
+    if len(centres) <= _ORDERING_WAYS or depth == 0:
+        return centres
+    sides, _ = nearest_cells(centres, _spread_seeds(centres, _ORDERING_WAYS), metric)
+    parts = (centres[sides == side] for side in np.unique(sides))
+    return np.concatenate([_near_together(part, metric, depth - 1) for part in parts])
 
 
 def _spread_seeds(pool: np.ndarray, count: int) -> np.ndarray:

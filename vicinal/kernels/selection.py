@@ -16,7 +16,7 @@ from vicinal.kernels.measures import SCORE_STEP, Measure, round_scores
 BLOCK_QUERIES = 256
 BLOCK_DOCUMENTS = 4096
 # Groups smaller than this are scored together and told apart by a mask.
-_SMALL_GROUP = 256
+_SMALL_GROUP = 128
 
 
 def best_matches(

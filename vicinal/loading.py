@@ -41,7 +41,7 @@ def resume_insert(
     if reached is None and collection.store.parts(BATCH_COUNTS):
         return
     with collection.store.transaction():
-        stored = collection.insert(pending, order_by).written.select(SEQUENCE)
+        stored = collection.insert(pending, order_by).written().select(SEQUENCE)
         rows = pending.select(order_by, batch_by).dropDuplicates([order_by])
         marked = rows.join(stored, F.col(order_by) == F.col(SEQUENCE), "left")
         counts = marked.groupBy(batch_by).agg(

@@ -1,52 +1,153 @@
-"""Approximate nearest-neighbour joins, for when both sides are too large to compare every pair."""
+"""Approximate nearest-neighbour joins, for when both sides are too large to compare every pair.
+
+Documents go to the cell of their nearest centre and queries to their few nearest cells, so the
+join becomes an equi-join on cells. Only so many centres can be broadcast; cells that are still
+too large get a second level of centres, which is itself a distributed table.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinal.errors import NotSupported
+from vicinal.kernels.arrays import to_lists, to_matrix
+from vicinal.kernels.clustering import starting_centres
+from vicinal.operators import probing
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.knn import other_neighbours, points_of
-from vicinal.operators.top_k import Scoring, hit_lists, top_k_join
+from vicinal.operators.knn import other_neighbours, points_of, queries_of
+from vicinal.operators.top_k import Scoring, hit_lists, hit_rows, top_k_join
 from vicinal.operators.training import (
-    calibrate_probes,
     count_distinct_vectors,
+    grouping_field,
     learn_centres,
-    route_by_recall,
-    with_sizes,
+    sample_size,
 )
+from vicinal.plans.joins import lookup_join
+from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
+from vicinal.plans.sizing import TILE_DOCUMENTS, parallelism, spread
 from vicinal.schema import KEY, Field
 
-DEFAULT_JOIN_RECALL = 0.97
-# Shuffling a query to a cell costs about as much as comparing it with this many documents.
-_LEAST_CELL_ROWS = 512
+DEFAULT_JOIN_RECALL = 0.96
+
+# A matrix product with fewer documents than this is mostly overhead.
+_LEAST_CELL_ROWS = 256
+# A sub-cell's number is its parent's, followed by this many bits of its own.
+_SUB_CELL_BITS = 24
+_MOST_RANKED_SUB_CELLS = 4096
 
 
 def approximate_knn_join(
     documents: DataFrame, field: Field, batch: QueryBatch, recall: float = DEFAULT_JOIN_RECALL
 ) -> DataFrame:
-    points, queries = _co_partition(points_of(documents, field), batch.vectors(field), field, recall)
-    return batch.named(top_k_join(points, queries, Scoring.of(field, {})))
+    """``(id, rank, pk, score)``: ``k`` near documents per query, with their true distances.
+
+    About ``recall`` of the results are among the exact top ``k``.
+    """
+    return batch.named(hit_rows(_hit_lists(documents, field, batch, recall), F.col("hits")))
 
 
 def neighbour_links(
     documents: DataFrame, field: Field, k: int, recall: float = DEFAULT_JOIN_RECALL
 ) -> DataFrame:
-    asking = QueryBatch(documents, KEY, k + 1).vectors(field)
-    points, queries = _co_partition(points_of(documents, field), asking, field, recall)
-    return other_neighbours(hit_lists(points, queries, Scoring.of(field, {})), k)
+    """``(pk, rank, neighbour_pk, score)``: ``k`` near others of every document."""
+    everyone = QueryBatch(documents, KEY, k + 1)
+    return other_neighbours(_hit_lists(documents, field, everyone, recall), k)
 
 
-def _co_partition(
-    points: DataFrame, queries: DataFrame, field: Field, recall: float
-) -> tuple[DataFrame, DataFrame]:
+def _hit_lists(documents: DataFrame, field: Field, batch: QueryBatch, recall: float) -> DataFrame:
+    if batch.filtered_fields() or not field.is_dense:
+        raise NotSupported("an approximate join takes a dense field and no per-query filters")
+    spark, k = documents.sparkSession, batch.largest_k()
+    # Ties go to the lower key, so later copies of a vector could never be among the best k.
+    same_vector = [F.xxhash64("vector"), "vector"]
+    first_copies = top_per_key(spread(points_of(documents, field)), same_vector, [KEY], k)
+    points = materialize(first_copies.drop("rank"))
     distinct = count_distinct_vectors(points)
-    cells = min(distinct // _LEAST_CELL_ROWS, math.isqrt(distinct))
-    training = learn_centres(points, field, cells, distinct)
-    placed = materialize(training.centres.assign(points).drop("distance"))
-    probes = calibrate_probes(placed, training, field, None, recall)
-    routed = route_by_recall(queries, with_sizes(training.centres, placed), field, probes)
-    return placed.withColumnRenamed("cell", "group"), routed
+    trained = learn_centres(points, field, _cells_for(distinct), distinct)
+    placed = materialize(trained.centres.assign(points).drop("distance"))
+    centres = trained.centres.counted(placed)
+    sizes = centres.table["members"].to_numpy()
+    two_levels = sizes.max() > TILE_DOCUMENTS.of(spark) and len(trained.pilots) > 0
+    recall_per_level = math.sqrt(recall) if two_levels else recall
+
+    probes = probing.calibrate_probes(placed, trained, field, recall_per_level)
+    queries = spread(queries_of(batch, field, points))
+    queries = probing.route_by_recall(queries, centres, field, probes)
+    cells = len(centres)
+    if two_levels:
+        placed, sub_centres = _subdivide(placed, sizes, field)
+        pilots = probing.pilot_queries(spark, trained.pilots, k)
+        pilots = probing.route_by_recall(pilots, centres, field, probes)
+        truth = probing.neighbour_cells(placed, trained.pilots, k, field)
+        # No sub-cell is empty, so k of them always fill a result.
+        sub_probes = max(k, _sub_probes(sub_centres, pilots, truth, field, recall_per_level))
+        queries, cells = _reroute(queries, sub_centres, field, sub_probes), sub_centres.count()
+
+    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / (2 * parallelism(spark)))
+    bundle = max(1, round(tile_rows * cells / max(1, sizes.sum())))
+    scoring = replace(Scoring.of(field, {}), groups_per_tile=bundle)
+    return hit_lists(placed.withColumnRenamed("cell", "group"), queries, scoring)
+
+
+def _cells_for(rows: int) -> int:
+    """About as many cells as rows in a cell, which balances routing against scanning."""
+    return max(1, min(math.isqrt(rows), rows // _LEAST_CELL_ROWS))
+
+
+def _subdivide(placed: DataFrame, sizes: np.ndarray, field: Field) -> tuple[DataFrame, DataFrame]:
+    """The points by sub-cell, and the non-empty sub-cells as ``(pk, vector, group)``."""
+    parts = [_cells_for(size) for size in sizes]
+    shares = [sample_size(count, field.dims) / max(1, size) for count, size in zip(parts, sizes)]
+    numbers = np.arange(len(sizes), dtype=np.int32)
+    plan = pa.table({"cell": numbers, "parts": parts, "share": shares})
+    planned = lookup_join(placed, placed.sparkSession.createDataFrame(plan), "cell", KEY)
+    drawn = planned.withColumn("draw", F.expr(f"xxhash64('draw', {KEY}) / {2.0**64} + 0.5"))
+    field = grouping_field(field)
+    metric = field.metric
+
+    def seed_cell(sample: pa.Table) -> pa.Table:
+        cell, count = sample["cell"][0].as_py(), sample["parts"][0].as_py()
+        seeds = starting_centres(to_matrix(sample.sort_by("draw")["vector"]), count, metric)
+        own, parents = np.arange(len(seeds)), np.full(len(seeds), cell, np.int32)
+        return pa.table(
+            {KEY: (cell << _SUB_CELL_BITS) + own, "vector": to_lists(seeds), "group": parents}
+        )
+
+    samples = drawn.where("draw <= share").groupBy("cell")
+    seeded = samples.applyInArrow(seed_cell, f"{KEY} long, vector array<double>, group int")
+    sub_centres = materialize(seeded)
+    members = placed.selectExpr(f"{KEY} AS query_id", "vector", "array(cell) AS groups")
+    moved = _reroute(members, sub_centres, field, 1)
+    placed = materialize(moved.selectExpr(f"query_id AS {KEY}", "vector", "groups[0] AS cell"))
+    in_use = placed.selectExpr(f"cell AS {KEY}").distinct()
+    return placed, materialize(sub_centres.join(in_use, KEY, "left_semi"))
+
+
+def _reroute(queries: DataFrame, sub_centres: DataFrame, field: Field, probes: int) -> DataFrame:
+    """The queries with their ``groups`` narrowed to the nearest sub-cells of those groups."""
+    asking = queries.select("query_id", F.lit(probes).alias("k"), "vector", "groups")
+    nearest = hit_lists(sub_centres, asking, Scoring.of(probing.ranking_field(field), {}))
+    narrowed = nearest.selectExpr("query_id", f"hits.{KEY} AS groups")
+    return queries.drop("groups").join(narrowed, "query_id")
+
+
+def _sub_probes(
+    sub_centres: DataFrame, pilots: DataFrame, truth: DataFrame, field: Field, recall: float
+) -> int:
+    """The fewest sub-cells that hold ``recall`` of the true neighbours in the probed cells."""
+    scoring = Scoring.of(probing.ranking_field(field), {})
+    ranked = top_k_join(sub_centres, pilots.withColumn("k", F.lit(_MOST_RANKED_SUB_CELLS)), scoring)
+    turns = ranked.selectExpr("query_id", f"{KEY} AS cell", "rank AS turn")
+    in_probed_cell = f"array_contains(groups, int(shiftright(cell, {_SUB_CELL_BITS})))"
+    reachable = truth.join(pilots, "query_id").where(in_probed_cell)
+    # A neighbour beyond the ranked sub-cells counts as needing all of them.
+    needed = f"percentile(coalesce(turn, {sub_centres.count()}), {recall})"
+    found = reachable.join(turns, ["query_id", "cell"], "left").selectExpr(needed).first()[0]
+    return math.ceil(found or 1)

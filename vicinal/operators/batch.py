@@ -41,6 +41,10 @@ class QueryBatch:
     def query_for(self, field: Field) -> Column:
         return as_column(field.name if self.query is None else self.query)
 
+    def largest_k(self) -> int:
+        largest = self.frame.agg(F.max(self.k)).first()[0] if isinstance(self.k, Column) else self.k
+        return max(1, largest or 0)
+
     def refused(self, field: Field) -> DataFrame:
         """``(id, reason)`` of the queries that a search of ``field`` leaves unanswered."""
         bad_vector = ~is_searchable(field, self.query_for(field))

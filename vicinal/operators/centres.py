@@ -88,6 +88,13 @@ class BroadcastCentres(Centres):
     rounded: bool = False
     directional: bool = False
 
+    @classmethod
+    def from_matrix(cls, spark: SparkSession, matrix: np.ndarray, field: Field) -> BroadcastCentres:
+        """Centres to be learned, named by their numbers."""
+        numbers, members = np.arange(len(matrix), dtype=np.int32), np.zeros(len(matrix), np.int64)
+        columns = {"cell": numbers, "name": numbers, "members": members, "centre": to_lists(matrix)}
+        return cls(spark, pa.table(columns), field, directional=field.metric == "cosine")
+
     @cached_property
     def matrix(self) -> np.ndarray:
         return to_matrix(self.table["centre"])
@@ -102,9 +109,12 @@ class BroadcastCentres(Centres):
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.table)
 
-    def with_column(self, name: str, values: pa.Array | np.ndarray) -> BroadcastCentres:
-        position = self.table.column_names.index(name)
-        return replace(self, table=self.table.set_column(position, name, pa.array(values)))
+    def counted(self, entries: DataFrame) -> BroadcastCentres:
+        """The centres with ``members`` counted from rows that name their ``cell``."""
+        counts = entries.groupBy("cell").count().toArrow()
+        members = np.zeros(len(self), np.int64)
+        members[counts["cell"].to_numpy()] = counts["count"]
+        return self._with_column("members", members)
 
     def assign(self, points: DataFrame) -> DataFrame:
         shared, metric, rounded = self.shared, self.field.metric, self.rounded
@@ -154,7 +164,11 @@ class BroadcastCentres(Centres):
         if len(means):
             cells = means["cell"].to_numpy()
             matrix[cells], members[cells] = to_matrix(means["centre"]), means["members"]
-        return self.with_column("centre", to_lists(matrix)).with_column("members", members)
+        return self._with_column("centre", to_lists(matrix))._with_column("members", members)
+
+    def _with_column(self, name: str, values: pa.Array | np.ndarray) -> BroadcastCentres:
+        position = self.table.column_names.index(name)
+        return replace(self, table=self.table.set_column(position, name, pa.array(values)))
 
     def _unless_empty(self, rows: DataFrame) -> DataFrame:
         return rows if len(self) else rows.limit(0)

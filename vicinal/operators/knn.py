@@ -27,6 +27,14 @@ def points_of(documents: DataFrame, field: Field, *columns: Column | str) -> Dat
     return sound.select(KEY, vector.alias("vector"), *columns)
 
 
+def queries_of(batch: QueryBatch, field: Field, points: DataFrame) -> DataFrame:
+    """The batch's answerable queries, with all that the metric needs to know about the points."""
+    queries = batch.vectors(field)
+    if field.metric != "mips_l2":
+        return queries
+    return queries.withColumn("ceiling", F.lit(largest_squared_length(points)))
+
+
 def knn_join(documents: DataFrame, field: Field, batch: QueryBatch) -> DataFrame:
     """``(id, rank, pk, score)``: each query's exact best documents among those it may see.
 
@@ -36,16 +44,14 @@ def knn_join(documents: DataFrame, field: Field, batch: QueryBatch) -> DataFrame
     the cut, and unsound vectors on either side are left out.
     """
     points = points_of(documents, field, *batch.stored_columns())
-    queries = batch.vectors(field)
-    if field.metric == "mips_l2":
-        queries = queries.withColumn("ceiling", F.lit(largest_squared_length(points)))
+    queries = queries_of(batch, field, points)
     return batch.named(top_k_join(points, queries, Scoring.of(field, batch.masks())))
 
 
 def knn_self_join(documents: DataFrame, field: Field, k: int) -> DataFrame:
     """``(pk, rank, neighbour_pk, score)``: the exact ``k`` nearest others of every document."""
     points = points_of(documents, field)
-    queries = QueryBatch(documents, KEY, k + 1).vectors(field)
+    queries = queries_of(QueryBatch(documents, KEY, k + 1), field, points)
     return other_neighbours(hit_lists(points, queries, Scoring.of(field, {})), k)
 
 

@@ -35,6 +35,7 @@ class Scoring:
     :param row_bytes: the usual width of a query or document, to size batches and tiles.
     :param highest_first: the score is the negated cost, as for an inner product.
     :param reblock: regroups the stream of document blocks before they are measured.
+    :param groups_per_tile: how many consecutively numbered groups to shuffle together.
     """
 
     measure: Measure
@@ -42,6 +43,7 @@ class Scoring:
     masks: Mapping[str, Mask]
     highest_first: bool = False
     reblock: Callable[[Iterable[pa.Table]], Iterable[pa.Table]] = iter
+    groups_per_tile: int = 1
 
     @classmethod
     def of(cls, field: Field, masks: Mapping[str, Mask], codec: str | None = None) -> Scoring:
@@ -80,8 +82,8 @@ def hit_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> Dat
     copies = Window.partitionBy(F.xxhash64(*question), salt, *question)
     led = materialize(queries.withColumn("leader", F.min("query_id").over(copies)))
     leaders = led.where("query_id = leader").drop("leader")
-    schema = _schema(documents, queries)
-    partial = shuffle_blocks(documents, leaders, scoring.reducer(), schema, scoring.row_bytes)
+    schema, tiling = _schema(documents, queries), (scoring.row_bytes, scoring.groups_per_tile)
+    partial = shuffle_blocks(documents, leaders, scoring.reducer(), schema, *tiling)
     hits = F.sort_array(F.collect_list(F.struct("rank", KEY, "score"))).alias("hits")
     merged = _merge(partial, documents, scoring).withColumnRenamed("query_id", "leader")
     answers = merged.groupBy("leader").agg(hits).hint("merge")

@@ -1,23 +1,21 @@
-"""Learning cell centres by k-means, and how many cells a search must probe for a given recall."""
+"""Learning cell centres by k-means."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.kernels.arrays import elements, offsets, to_lists, to_matrix
-from vicinal.kernels.clustering import cell_order, chunks, starting_centres
+from vicinal.functions.vectors import is_non_zero
+from vicinal.kernels.arrays import to_lists, to_matrix
+from vicinal.kernels.clustering import starting_centres
 from vicinal.kernels.measures import unit_rows
 from vicinal.operators.centres import BroadcastCentres
-from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.sizing import MEBIBYTE
-from vicinal.schema import KEY, Field
+from vicinal.schema import Field
 
 # These bound what is ever fetched or broadcast for training, whatever the size of the data.
 _CENTRE_BYTES = 32 * MEBIBYTE
@@ -25,15 +23,11 @@ _SAMPLE_BYTES = 128 * MEBIBYTE
 _SAMPLE_PER_CELL = 32
 _LEAST_SAMPLE = 4096
 
-_PILOTS = 256
-_DEPTHS = (10, 20, 50, 100)
-# Scanning fewer rows than this per query would save nothing worth a miss.
-LEAST_ROWS_SCANNED = 1024
+PILOTS = 256
 
 
-@dataclass(frozen=True)
-class Training:
-    """Learned centres, and pilot vectors that took no part in seeding them."""
+class Training(NamedTuple):
+    """Learned centres, and some of the vectors to try searches with."""
 
     centres: BroadcastCentres
     pilots: np.ndarray
@@ -44,6 +38,16 @@ def count_distinct_vectors(points: DataFrame) -> int:
     return points.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
 
 
+def grouping_field(field: Field) -> Field:
+    """The field under the metric that forms its cells. An inner product is no distance."""
+    return field if field.metric == "cosine" else field.with_metric("l2")
+
+
+def sample_size(cells: int, dims: int) -> int:
+    """How many vectors to seed ``cells`` centres from."""
+    return min(max(cells * _SAMPLE_PER_CELL, _LEAST_SAMPLE), _SAMPLE_BYTES // (8 * dims))
+
+
 def learn_centres(
     points: DataFrame, field: Field, cells: int, distinct: int, iterations: int = 1
 ) -> Training:
@@ -52,118 +56,18 @@ def learn_centres(
     A bounded sample only provides the starting centres; each of the ``iterations`` of k-means
     then runs over all points.
     """
-    vector_bytes = 8 * field.dims
-    cells = max(1, min(cells, _CENTRE_BYTES // vector_bytes))
-    size = min(max(cells * _SAMPLE_PER_CELL, _LEAST_SAMPLE), _SAMPLE_BYTES // vector_bytes)
-    sample = _shuffled_sample(points, size, distinct)
-    seeding = sample[_PILOTS:] if len(sample) >= _LEAST_SAMPLE else sample
-    metric = cell_metric(field)
-    seeds = starting_centres(seeding, cells, metric) if len(sample) else np.zeros((1, field.dims))
-    numbers = np.arange(len(seeds), dtype=np.int32)
-    members = np.zeros(len(seeds), np.int64)
-    table = pa.table({"cell": numbers, "name": numbers, "members": members, "centre": to_lists(seeds)})
-    centres = BroadcastCentres(
-        points.sparkSession, table, field.with_metric(metric), directional=metric == "cosine"
-    )
+    field = grouping_field(field)
+    cells = max(1, min(cells, _CENTRE_BYTES // (8 * field.dims)))
+    sample = _shuffled_sample(points, sample_size(cells, field.dims), distinct)
+    # Pilots that had shaped the centres would find their neighbours too easily.
+    seeding = sample[PILOTS:] if len(sample) >= 8 * PILOTS else sample
+    seeds = np.zeros((1, field.dims))
+    if len(sample):
+        seeds = starting_centres(seeding, cells, field.metric)
+    centres = BroadcastCentres.from_matrix(points.sparkSession, seeds, field)
     for _ in range(iterations):
         centres = centres.moved(points)
-    return Training(centres, sample[:_PILOTS])
-
-
-def cell_metric(field: Field) -> str:
-    """How vectors are grouped. An inner product is no distance, so those fields group by l2."""
-    return "cosine" if field.metric == "cosine" else "l2"
-
-
-def ranking_field(field: Field) -> Field:
-    """The field under the plainest metric that ranks as its own does."""
-    return field.with_metric("ip") if field.metric == "mips_l2" else field
-
-
-def _shuffled_sample(points: DataFrame, size: int, distinct: int) -> np.ndarray:
-    """At most ``size`` different non-zero vectors, the same ones for any order of the rows."""
-    share = min(1.0, 1.25 * size / max(distinct, 1))
-    draw = F.xxhash64("vector")
-    non_zero = F.expr("array_max(vector) != 0 OR array_min(vector) != 0")
-    drawn = points.select("vector").where((draw <= (2 * share - 1) * 2.0**63) & non_zero)
-    return to_matrix(drawn.distinct().orderBy(draw).limit(size).toArrow()["vector"])
-
-
-def pilot_queries(points: DataFrame, pilots: np.ndarray, k: int) -> DataFrame:
-    """The pilots as queries ``(query_id, k, vector)``."""
-    columns = {
-        "query_id": np.arange(len(pilots)),
-        "k": np.full(len(pilots), k, np.int32),
-        "vector": to_lists(pilots),
-    }
-    return points.sparkSession.createDataFrame(pa.table(columns))
-
-
-def calibrate_probes(
-    entries: DataFrame, training: Training, field: Field, codec: str | None, recall: float
-) -> dict[str, int]:
-    """For several result sizes, the fewest probes that reach ``recall`` on the pilots.
-
-    One exact search of ``entries (cell, vector)`` shows in which cells the pilots' true
-    neighbours lie. Data without clusters thus gets many probes rather than poor answers.
-    """
-    centres, pilots, field = training.centres, training.pilots, ranking_field(field)
-    everything = {str(_DEPTHS[-1]): len(centres)}
-    if len(centres) == 1 or len(pilots) < _PILOTS:
-        return everything
-    queries = pilot_queries(entries, pilots, _DEPTHS[-1] + 1)
-    cells = entries.selectExpr(f"cell AS {KEY}", "vector")
-    # A pilot's best match is taken to be itself and says nothing about other queries.
-    hits = top_k_join(cells, queries, Scoring.of(field, {}, codec)).where("rank > 1").toArrow()
-    place = np.argsort(cell_order(pilots, centres.matrix, field.metric)) + 1
-    needed, rank = place[hits["query_id"].to_numpy(), hits[KEY].to_numpy()], hits["rank"].to_numpy()
-    return {str(k): math.ceil(np.quantile(needed[rank <= k + 1], recall)) for k in _DEPTHS}
-
-
-def route_by_recall(
-    queries: DataFrame, centres: BroadcastCentres, field: Field, probes: Mapping[str, int]
-) -> DataFrame:
-    """The queries with ``groups``: the calibrated number of cells, and more if those are small.
-
-    Filtered queries bring ``matches``, a list of ``(cell, match_count)``. They go on until they
-    have seen as many passing rows as an unfiltered query sees rows, so a selective filter ends
-    in an exact search of the few cells that matter.
-    """
-    sizes = centres.table["members"].to_numpy()
-    mean_size = max(1.0, sizes.mean())
-    filtered = "matches" in queries.columns
-    shared, metric = centres.shared, ranking_field(field).metric
-
-    @F.arrow_udf("array<int>")
-    def probed_cells(asked: pa.Array) -> pa.Array:
-        lists = []
-        for chunk in chunks(len(asked), len(sizes)):
-            part = asked[chunk]
-            order = cell_order(to_matrix(part.field("vector")), shared.value, metric)
-            least, k = part.field("least").to_numpy()[:, None], part.field("k").to_numpy()[:, None]
-            rows, enough = sizes[order], np.maximum(k, LEAST_ROWS_SCANNED)
-            if filtered:
-                rows = np.take_along_axis(_match_matrix(part.field("matches"), len(sizes)), order, 1)
-                enough = np.maximum(enough, least * mean_size)
-            # A cell swollen with copies must not use up the whole allowance.
-            counted = np.minimum(rows, 2 * mean_size)
-            probed = (np.arange(len(sizes)) < least) | (counted.cumsum(axis=1) - counted < enough)
-            if filtered:
-                probed &= rows > 0
-            cells = order[probed].astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(offsets(probed.sum(axis=1)), cells))
-        return pa.concat_arrays(lists)
-
-    parts = ["vector", "k", _probes_for(probes).alias("least"), *(["matches"] if filtered else [])]
-    return queries.withColumn("groups", probed_cells(F.struct(*parts))).drop("matches")
-
-
-def with_sizes(centres: BroadcastCentres, entries: DataFrame) -> BroadcastCentres:
-    """The centres with ``members`` counted from rows that name their ``cell``."""
-    counts = entries.groupBy("cell").count().toArrow()
-    members = np.zeros(len(centres), np.int64)
-    members[counts["cell"].to_numpy()] = counts["count"]
-    return centres.with_column("members", members)
+    return Training(centres, sample[:PILOTS])
 
 
 def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
@@ -180,21 +84,10 @@ def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
     return points.sparkSession.createDataFrame(pa.table(columns))
 
 
-def probing_centres(centres: BroadcastCentres, field: Field) -> BroadcastCentres:
-    """The centres as a search of ``field`` ranks them."""
-    return replace(centres, field=ranking_field(field))
-
-
-def _probes_for(probes: Mapping[str, int]) -> Column:
-    """Probes for a query's ``k``; beyond the deepest calibration they grow in proportion."""
-    by_depth = sorted((int(depth), count) for depth, count in probes.items())
-    cases = " ".join(f"WHEN k <= {depth} THEN {count}" for depth, count in by_depth)
-    depth, count = by_depth[-1]
-    return F.expr(f"CASE {cases} ELSE ceil(k / {depth} * {count}) END")
-
-
-def _match_matrix(matches: pa.Array, cells: int) -> np.ndarray:
-    counts, owner = elements(matches)
-    matrix = np.zeros((len(matches), cells), np.int64)
-    matrix[owner, counts.field("cell").to_numpy()] = counts.field("match_count")
-    return matrix
+def _shuffled_sample(points: DataFrame, size: int, distinct: int) -> np.ndarray:
+    """At most ``size`` different non-zero vectors, the same ones for any order of the rows."""
+    share = min(1.0, 1.25 * size / max(distinct, 1))
+    draw = F.xxhash64("vector")
+    drawn = points.where((draw <= (2 * share - 1) * 2.0**63) & is_non_zero("vector"))
+    sample = drawn.select("vector").distinct().orderBy(draw).limit(size)
+    return to_matrix(sample.toArrow()["vector"])

@@ -13,12 +13,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vicinal.plans.joins import can_list, in_list_sql, lookup_join
+from vicinal.plans.joins import can_list, in_list_sql, lookup
 from vicinal.plans.scratch import empty_frame, materialize
 from vicinal.plans.sizing import (
     MEBIBYTE,
@@ -59,28 +59,36 @@ def broadcast_blocks(
 
 
 def shuffle_blocks(
-    documents: DataFrame, queries: DataFrame, reduce: Reducer, schema: T.StructType, row_bytes: int
+    documents: DataFrame,
+    queries: DataFrame,
+    reduce: Reducer,
+    schema: T.StructType,
+    row_bytes: int,
+    groups_per_tile: int = 1,
 ) -> DataFrame:
     """Cut each group into tiles of bounded size and shuffle both sides to them.
 
     A group with many documents and many queries becomes a grid of tiles, so neither side is
-    ever held whole, however skewed the groups are. Both frames are read twice.
+    ever held whole, however skewed the groups are. Where queries tend to ask for neighbouring
+    group numbers, ``groups_per_tile`` lets those share a grid and one copy of the query.
+    Both frames are read twice.
     """
     spark = documents.sparkSession
-    if "groups" in queries.columns:
-        queries = queries.withColumn("group", F.explode("groups")).drop("groups")
-    else:
-        queries, documents = (side.withColumn("group", F.lit(0)) for side in (queries, documents))
-    grids = materialize(_grids(documents, queries, row_bytes))
-    tasks = task_count(spark, grids.agg(F.expr("sum(_rows * _columns)")).first()[0] or 0)
-
-    def placed(side: DataFrame, identity: str, own: str, other: str):
-        tile = ("group", "_row", "_column")
+    most = max(1, _TILE_SIDE_BYTES // row_bytes)
+    width = min(most, TILE_DOCUMENTS.of(spark))
+    height = min(width, TILE_QUERIES.of(spark) * groups_per_tile)
+    documents, queries = _with_grid(documents, queries, groups_per_tile)
+    shapes = materialize(_grid_shapes(documents, queries, height, width))
+    tasks = task_count(spark, shapes.agg(F.expr("sum(_rows * _columns)")).first()[0] or 0)
+    shaped = lookup(shapes, "_grid")
+
+    def tiled(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+        tile = ("_grid", "_row", "_column")
         return (
-            lookup_join(side, grids, "group", identity)
+            shaped(side, identity)
             .withColumn(own, F.expr(f"pmod(xxhash64({identity}), {own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
-            .select(*side.columns, "_row", "_column")
+            .drop("_rows", "_columns")
             .repartition(tasks, *tile)
             .groupBy(*tile)
         )
@@ -92,30 +100,42 @@ def shuffle_blocks(
         typed = [summary.cast(arrow_schema) for summary in summaries]
         return pa.concat_tables(typed) if typed else arrow_schema.empty_table()
 
-    by_query = placed(queries, "query_id", "_row", "_column")
-    by_document = placed(documents, "pk", "_column", "_row")
+    by_query = tiled(queries, "query_id", "_row", "_column")
+    by_document = tiled(documents, "pk", "_column", "_row")
     return by_query.cogroup(by_document).applyInArrow(reduce_tile, schema)
 
 
 def task_count(spark: SparkSession, tiles: int) -> int:
     """Tasks for tiles that are small in bytes but heavy in work, which Spark would coalesce."""
-    return max(1, min(tiles, 2 * parallelism(spark)), tiles // _TILES_PER_TASK)
-
-
-def _grids(documents: DataFrame, queries: DataFrame, row_bytes: int) -> DataFrame:
-    """Rows (query blocks) and columns (document blocks) of each group that has both."""
-    spark = documents.sparkSession
-    most = max(1, _TILE_SIDE_BYTES // row_bytes)
-    sides = queries.selectExpr("group", "true AS asked").union(
-        documents.selectExpr("group", "false AS asked")
+    return max(1, min(2 * tiles - 1, 2 * parallelism(spark)), tiles // _TILES_PER_TASK)
+
+
+def _with_grid(
+    documents: DataFrame, queries: DataFrame, groups_per_tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """Documents with their ``_grid``, and one copy of each query for every grid it asks in."""
+    if "groups" not in queries.columns:
+        return documents.withColumn("_grid", F.lit(0)), queries.withColumn("_grid", F.lit(0))
+    if groups_per_tile == 1:
+        copies = queries.withColumn("_grid", F.explode("groups")).drop("groups")
+        return documents.withColumnRenamed("group", "_grid"), copies
+    grid = f"group div {groups_per_tile}"
+    grids = F.expr(f"explode(array_distinct(transform(groups, group -> {grid})))")
+    own_groups = F.expr(f"filter(groups, group -> {grid} = _grid)")
+    copies = queries.withColumn("_grid", grids).withColumn("groups", own_groups)
+    return documents.withColumn("_grid", F.expr(grid)), copies
+
+
+def _grid_shapes(documents: DataFrame, queries: DataFrame, height: int, width: int) -> DataFrame:
+    """Rows (query blocks) and columns (document blocks) of each grid that has both."""
+    sides = queries.selectExpr("_grid", "true AS asked").union(
+        documents.selectExpr("_grid", "false AS asked")
     )
-    height = min(most, TILE_QUERIES.of(spark))
-    width = min(most, TILE_DOCUMENTS.of(spark))
     return (
-        sides.groupBy("group")
+        sides.groupBy("_grid")
         .agg(
             F.expr(f"ceil(count_if(asked) / {height}) AS _rows"),
             F.expr(f"ceil(count_if(NOT asked) / {width}) AS _columns"),
         )
-        .where("group IS NOT NULL AND _rows > 0 AND _columns > 0")
+        .where("_grid IS NOT NULL AND _rows > 0 AND _columns > 0")
     )

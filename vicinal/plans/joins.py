@@ -21,9 +21,14 @@ def lookup_join(
 
     ``spread_by`` names a column of ``rows`` that varies within one key.
     """
+    return lookup(table, key, how)(rows, spread_by)
+
+
+def lookup(table: DataFrame, key: str, how: str = "inner") -> Callable[[DataFrame, str], DataFrame]:
+    """:func:`lookup_join` for a table that is measured once and joined several times."""
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, how)
+        return lambda rows, _: rows.join(F.broadcast(table), key, how)
+    return lambda rows, spread_by: salted_join(rows, table, key, spread_by, how)
 
 
 def fetch_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

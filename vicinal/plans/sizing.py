@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vicinal.plans.scratch import materialize
+
 MEBIBYTE = 1 << 20
+_ROW_GROUP_BYTES = 128 * MEBIBYTE
 _ROW_OVERHEAD = 32
 _WORD = 8
 
@@ -84,13 +87,20 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, bytes_per_task: int = MEBIBYTE // 4) -> DataFrame:
-    """Give idle cores a share of a small input ahead of costly per-row work.
+    """Give idle cores a share of an input that has too few files, ahead of costly per-row work.
 
-    An input large enough to have a split for every core is left alone.
+    An input with a file or a row group for every core is left alone, so large tables are never
+    shuffled for this.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     tasks = min(cores, size // bytes_per_task)
-    if tasks < 2 or size > cores * 8 * MEBIBYTE:
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES or 2 * len(frame.inputFiles()) > tasks:
         return frame
     return frame.repartition(tasks)
+
+
+def spread_for_passes(frame: DataFrame) -> DataFrame:
+    """:func:`spread` for an input that is read several times, so that it is shuffled only once."""
+    shared = spread(frame, MEBIBYTE)
+    return frame if shared is frame else materialize(shared)

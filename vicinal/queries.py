@@ -5,14 +5,23 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from vicinal.errors import InvalidArgument
+from vicinal.errors import FailedPrecondition, InvalidArgument
+from vicinal.functions.filters import apply_filter
+from vicinal.indexes import TextIndex
 from vicinal.operators.batch import DEFAULT_TOP_K, QueryBatch
 from vicinal.operators.fusion import DEFAULT_CANDIDATES, Fusion, RankFusion
-from vicinal.schema import INTEGER_RANGES, Field
+from vicinal.operators.knn import knn_join
+from vicinal.plans.joins import semi_join
+from vicinal.plans.scratch import materialize
+from vicinal.schema import INTEGER_RANGES, KEY, Field
+
+if TYPE_CHECKING:
+    from vicinal.collection import Collection
 
 Vector = Sequence[float] | Mapping[int, float]
 
@@ -24,7 +33,7 @@ class VectorQuery:
     :param filter: a column, or text such as ``year >= 2020 AND tags CONTAIN_ANY ('a', 'b')``.
     :param fts: terms joined by ``AND``, all of which the text field must hold.
     :param fts_match: free text with which the text field must share a term.
-    :param text_field: by default the one field that has a full-text index.
+    :param text_field: needed only if several fields have a full-text index.
     """
 
     field: str
@@ -35,6 +44,28 @@ class VectorQuery:
     fts_match: str | None = None
     text_field: str | None = None
 
+    def hits(self, collection: Collection) -> DataFrame:
+        field = collection.schema[self.field]
+        batch = batch_of_one(collection.spark, field, self.vector, self.top_k)
+        if self.fts is None and self.fts_match is None:
+            return collection.search(field, batch, self.filter)
+        index, documents = self._text_index(collection), collection.documents()
+        for text, matching in (self.fts, index.matching_all), (self.fts_match, index.matching_any):
+            if text is not None:
+                found = matching(batch_of_one(collection.spark, index.field, text, 1))
+                documents = semi_join(documents, materialize(found.select(KEY)))
+        return knn_join(apply_filter(documents, self.filter), field, batch)
+
+    def _text_index(self, collection: Collection) -> TextIndex:
+        found = [
+            index
+            for name, index in collection.indexes().items()
+            if isinstance(index, TextIndex) and self.text_field in (None, name)
+        ]
+        if len(found) != 1:
+            raise FailedPrecondition(f"a text search needs one full-text index, not {len(found)}")
+        return found[0]
+
 
 @dataclass(frozen=True, eq=False)
 class SubQuery:
@@ -54,6 +85,14 @@ class MultiQuery:
     fusion: Fusion = RankFusion()
     filter: Column | str | None = None
 
+    def hits(self, collection: Collection) -> DataFrame:
+        arms = []
+        for part in self.sub_queries:
+            field = collection.schema[part.field]
+            batch = batch_of_one(collection.spark, field, part.vector, part.candidates)
+            arms.append(Arm(collection.search(field, batch, self.filter), field))
+        return fuse(arms, "query_id", self.fusion, self.top_k).drop("positions")
+
 
 def batch_of_one(spark: SparkSession, field: Field, value: Vector | str, k: int) -> QueryBatch:
     """A single query vector or text as a batch. Unlike in a batch, a bad query is an error."""

@@ -201,3 +201,7 @@ class Schema:
     def select(self, *names: str) -> Schema:
         """The schema of only these fields, in this order."""
         return Schema(self[name] for name in names)
+
+    def with_field(self, changed: Field) -> Schema:
+        """The schema with one field's settings replaced."""
+        return Schema(changed if field.name == changed.name else field for field in self)

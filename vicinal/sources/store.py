@@ -52,7 +52,7 @@ class Store:
         folder = Folder(spark, path)
         if folder.exists():
             raise AlreadyExists(f"the path {folder.path} already exists")
-        return cls(spark, folder, 0, {"parts_made": 0, "tables": {}, "settings": {}})
+        return cls(spark, folder, 0, {"counter": 0, "tables": {}, "settings": {}})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -87,6 +87,14 @@ class Store:
         finally:
             self._changing = not outermost
 
+    def next_number(self) -> int:
+        """A number higher than any that a committed change of this store has drawn."""
+        if not self._changing:
+            raise FailedPrecondition("a store can only be changed inside a transaction")
+        with self._numbering:
+            self._state["counter"] += 1
+            return self._state["counter"]
+
     def declare(self, table: str, schema: T.StructType) -> None:
         """Make a table readable before anything is written to it."""
         with self.transaction():
@@ -163,11 +171,7 @@ class Store:
         return reader.parquet(*(self._location(table, part) for part in parts)).select(schema.names)
 
     def _next_part(self) -> int:
-        if not self._changing:
-            raise FailedPrecondition("a store can only be written inside a transaction")
-        with self._numbering:
-            self._state["parts_made"] += 1
-            return self._state["parts_made"] << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
+        return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
 
     def _list(self, table: str, part: int, schema: T.StructType) -> None:
         parts = [*self.parts(table), part]

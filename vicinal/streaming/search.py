@@ -61,7 +61,7 @@ def stream_standing_results(
     best_first = F.desc("score") if searched.is_sparse else F.asc("score")
 
     def refresh(rows: DataFrame) -> None:
-        changed = collection.upsert(rows, order_by, keep_newer=True).written
+        changed = collection.upsert(rows, order_by, keep_newer=True).written()
         held = store.read(STANDING_RESULTS)
         # Under mips_l2 every score depends on the longest vector, so any write disturbs all.
         stale = saved.frame if searched.metric == "mips_l2" else held.join(changed, KEY, "left_semi")
