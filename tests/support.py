@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -75,18 +76,29 @@ def assert_meets_specification(found: pa.Table | DataFrame, job: str, data_dir:
 
 @contextmanager
 def running(spark: SparkSession, data_dir: str, jobs: Iterable[str]) -> Iterator[dict[str, Future]]:
-    """Start jobs side by side on one session; on small tables they mostly wait for each other."""
+    """Start jobs side by side on one session; on small tables one leaves most cores idle."""
+
+    def result_of(job: str) -> pa.Table:
+        return JOBS[job](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
     try:
-        yield {job: pool.submit(lambda job: JOBS[job](spark, data_dir).toArrow(), job) for job in jobs}
+        yield {job: pool.submit(result_of, job) for job in jobs}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
 def selected_jobs(request) -> list[str]:
     """The ``job`` parameters of the selected tests that use the requesting fixture."""
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    return list(dict.fromkeys(item.callspec.params["job"] for item in tests))
+    tests = (item for item in request.session.items if item.module is request.module)
+    users = (item for item in tests if request.fixturename in item.fixturenames)
+    return list(dict.fromkeys(item.callspec.params["job"] for item in users))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def key_of(number: int) -> str:

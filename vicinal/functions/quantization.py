@@ -14,7 +14,7 @@ from vicinal.kernels.arrays import offsets, whole
 QUANTIZATIONS = ("fp16", "int8", "int4")
 PACKED_TYPE = "struct<dims: int, scale: double, codes: binary>"
 
-# The smallest magnitude that rounds to infinity in IEEE half precision.
+# The smallest magnitude that becomes infinite in IEEE half precision.
 HALF_OVERFLOW = 65520
 
 

@@ -49,6 +49,10 @@ class HnswIndex(IvfIndex):
         if self.m < 2 or min(self.ef_construction, self.ef_search) < 1:
             raise InvalidArgument("a graph needs m of at least 2 and positive exploration factors")
 
+    @staticmethod
+    def default_cells(vectors: int) -> int:
+        return min(math.isqrt(vectors), math.ceil(2 * vectors / SHARD_NODES))
+
     def links(self) -> DataFrame:
         """The graphs as an edge list ``(cell, layer, pk, neighbour_pk)``."""
         nodes = self.entries()
@@ -57,9 +61,6 @@ class HnswIndex(IvfIndex):
         targets = nodes.select("shard", "node", F.col(KEY).alias("neighbour_pk"))
         return edges.join(targets, ["shard", "node"]).select("cell", "layer", KEY, "neighbour_pk")
 
-    def _default_cells(self, vectors: int) -> int:
-        return min(math.isqrt(vectors), math.ceil(2 * vectors / SHARD_NODES))
-
     def _arranged(self, entries: DataFrame) -> DataFrame:
         entries = materialize(entries)
         shards = F.ceil(F.count("*") / SHARD_NODES).alias("shards")

@@ -58,6 +58,10 @@ class IvfIndex(VectorIndex):
         if not 0 < self.recall <= 1:
             raise InvalidArgument("recall must be above 0 and at most 1")
 
+    @staticmethod
+    def default_cells(vectors: int) -> int:
+        return math.isqrt(vectors)
+
     def build(self, documents: DataFrame) -> None:
         if self.fixed_centres:
             self.centres, self.partitioned = self.stored_centres(), bool(self.folder_per_cell)
@@ -67,7 +71,7 @@ class IvfIndex(VectorIndex):
         documents = spread_for_passes(documents.select(KEY, *self.source_fields))
         points = self._points(documents)
         distinct = training.count_distinct_vectors(points)
-        cells = self.cells or self._default_cells(distinct)
+        cells = self.cells or self.default_cells(distinct)
         trained = training.learn_centres(points, self.field, cells, distinct, self.iterations)
         self.centres = trained.centres
         large = 4 * self.field.dims * distinct / len(trained.centres) >= _FOLDER_BYTES
@@ -105,6 +109,11 @@ class IvfIndex(VectorIndex):
                 self.centres = BroadcastCentres(self.store.spark, table, grouping)
         return self.centres
 
+    def calibrated_probes(self, k: int) -> int:
+        """The probes measured for results of size ``k``; all cells beyond what was measured."""
+        enough = (probes for depth, probes in self.calibration.items() if int(depth) >= k)
+        return min(enough, default=len(self.stored_centres()))
+
     def search(self, batch: QueryBatch, probes: int | None = None) -> DataFrame:
         """``(id, rank, pk, score)`` from the probed cells; the others are not read."""
         if batch.within:
@@ -132,9 +141,6 @@ class IvfIndex(VectorIndex):
     def _store_centres(self) -> None:
         self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))
 
-    def _default_cells(self, vectors: int) -> int:
-        return math.isqrt(vectors)
-
     def _arranged(self, entries: DataFrame) -> DataFrame:
         """Entries in the order they are written. Rebalancing splits oversized cells."""
         return entries.hint("rebalance", "cell").sortWithinPartitions("cell")

@@ -43,11 +43,9 @@ def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fusion_weights_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store how much each field's similarity says about relevance (logistic model)."""
-    pairs = (
-        read_table(spark, data_dir, "judgments")
-        .where("grade IS NOT NULL")
-        .groupBy(_PAIR)
-        .agg(F.expr("count_if(grade > 0) AS positives"), F.expr("count_if(grade <= 0) AS negatives"))
+    judgments = read_table(spark, data_dir, "judgments").where("grade IS NOT NULL")
+    pairs = judgments.groupBy(_PAIR).agg(
+        F.expr("count_if(grade > 0) AS positives"), F.expr("count_if(grade <= 0) AS negatives")
     )
     fields = [CONTENT_VEC, TITLE_VEC, SPARSE_VEC]
     examples = _with_vectors(spark, data_dir, pairs, fields, only_sound=True)
@@ -60,14 +58,13 @@ def fusion_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDCG at 10 of the judged articles for eleven blends of title and content similarity."""
     judgments = read_table(spark, data_dir, "judgments").where("grade BETWEEN 0 AND 2")
     pairs = judgments.groupBy(_PAIR).agg(F.max("grade").alias("grade"))
-    graded = _with_vectors(spark, data_dir, pairs, [TITLE_VEC, CONTENT_VEC], only_sound=True).select(
-        *_PAIR, "grade", _similarity(TITLE_VEC).alias("title"), _similarity(CONTENT_VEC).alias("content")
-    )
+    graded = _with_vectors(spark, data_dir, pairs, [TITLE_VEC, CONTENT_VEC], only_sound=True)
+    similarities = {"title": _similarity(TITLE_VEC), "content": _similarity(CONTENT_VEC)}
     blends = {
         percent: F.expr(f"round(({percent} * title + {100 - percent} * content) / 100, 9)")
         for percent in TITLE_PERCENTS
     }
-    tally = quality.ndcg_by_ranking(graded, "request_id", blends)
+    tally = quality.ndcg_by_ranking(graded.withColumns(similarities), "request_id", blends)
     means = tally.groupBy(F.col("ranking").alias("title_percent")).agg(
         F.count("*").alias("request_count"), F.avg("ndcg").alias("mean_ndcg")
     )
@@ -92,7 +89,7 @@ def rank_constant_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     search = partial(knn_join, read_table(spark, data_dir, "articles"))
     arms = search_arms(search, [TITLE_VEC, CONTENT_VEC], search_requests(spark, data_dir))
     arms = [arm._replace(hits=materialize(arm.hits)) for arm in arms]
-    results = {constant: fuse(arms, "request_id", RankFusion(constant)) for constant in RANK_CONSTANTS}
+    results = {value: fuse(arms, "request_id", RankFusion(value)) for value in RANK_CONSTANTS}
     judgments = read_table(spark, data_dir, "judgments")
     return quality.judged_precision(results, "rank_constant", judgments, "request_id")
 

@@ -117,24 +117,33 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
 def _walk(
     queries: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray], metric: str, beam: int
 ) -> np.ndarray:
-    """Beam search from the top layer down, for all queries in step."""
+    """Beam search from the top layer down, for all queries in step.
+
+    A query and a node make one number, ``query * size + node``, which indexes the costs.
+    """
     if metric == "cosine":
         queries, vectors = unit_rows(queries), unit_rows(vectors)
     size = len(vectors)
     costs = np.full(len(queries) * size, np.inf)
 
     def visit(pairs: np.ndarray) -> None:
-        pairs = pairs[np.isinf(costs[pairs])]
-        for own in np.split(pairs, np.flatnonzero(np.diff(pairs // size)) + 1) if len(pairs) else ():
-            query, near = queries[own[0] // size], vectors[own % size]
-            costs[own] = np.sqrt(squared_lengths(near - query)) if metric == "l2" else 1 - near @ query
+        """Fill in the costs of sorted pairs, one query at a time."""
+        starts = np.searchsorted(pairs, np.arange(len(queries) + 1) * size)
+        for row in np.flatnonzero(np.diff(starts)):
+            own = pairs[starts[row] : starts[row + 1]]
+            near = vectors[own - row * size]
+            if metric == "l2":
+                costs[own] = np.sqrt(squared_lengths(near - queries[row]))
+            else:
+                costs[own] = 1.0 - near @ queries[row]
 
     best = np.arange(len(queries)) * size
     visit(best)
     for links in reversed(layers):
+        width = beam if links is layers[0] else 1
         seen, fresh = np.zeros(len(costs), bool), best
+        seen[best] = True
         while len(fresh):
-            seen[fresh] = True
             targets = links[fresh % size]
             reached = np.zeros(len(costs), bool)
             reached[((fresh - fresh % size)[:, None] + targets)[targets >= 0]] = True
@@ -142,7 +151,7 @@ def _walk(
             visit(found)
             pool = np.concatenate([best, found])
             pool = pool[np.lexsort((costs[pool], pool // size))]
-            best = pool[steps(np.bincount(pool // size)) < (beam if links is layers[0] else 1)]
+            best = pool[steps(np.bincount(pool // size)) < width]
             fresh = best[~seen[best]]
             seen[found] = True
     return costs.reshape(len(queries), size)

@@ -132,5 +132,5 @@ def _leaders(found: list[pa.Table], wanted: np.ndarray, bounds: np.ndarray) -> p
 
 
 def _just_above(scores: np.ndarray) -> np.ndarray:
-    """A bound that admits every cost which rounds to the score."""
+    """A bound that admits every cost whose rounded value is the score."""
     return scores + SCORE_STEP + np.abs(scores) * 1e-14

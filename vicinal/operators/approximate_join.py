@@ -67,7 +67,7 @@ def _hit_lists(documents: DataFrame, field: Field, batch: QueryBatch, recall: fl
     spark, k = documents.sparkSession, batch.largest_k()
     # Ties go to the lower key, so later copies of a vector could never be among the best k.
     same_vector = [F.xxhash64("vector"), "vector"]
-    first_copies = top_per_key(spread(points_of(documents, field)), same_vector, [KEY], k)
+    first_copies = top_per_key(points_of(documents, field), same_vector, [KEY], k)
     points = materialize(first_copies.drop("rank"))
     distinct = count_distinct_vectors(points)
     trained = learn_centres(points, field, _cells_for(distinct), distinct)

@@ -37,8 +37,8 @@ def checked_writes(
     Only the fields that a write sets are checked.
     """
     everything = F.array(*map(F.lit, schema.names)).cast("array<string>")
-    kind = F.col(op)
-    sets = F.when(kind.isin("insert", "upsert"), everything).when(kind == "update", F.col(set_fields))
+    kind, named = F.col(op), F.col(set_fields)
+    sets = F.when(kind.isin("insert", "upsert"), everything).when(kind == "update", named)
     checked = check_rows(in_sequence(log, order_by), schema).withColumns({OP: kind, SETS: sets})
     reason = F.when(kind.isin(*OPS), refusal_reason(checked, only=SETS)).otherwise("op: unknown")
     return checked.select(KEY, SEQUENCE, OP, SETS, reason.alias(REASON), *schema.names)

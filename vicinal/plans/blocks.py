@@ -33,8 +33,9 @@ Reducer = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.Table]]
 
 _TILE_SIDE_BYTES = 64 * MEBIBYTE
 _TILES_PER_TASK = 64
-# Document bytes times queries that make a task worth starting.
-_WORK_PER_TASK = 2048 * MEBIBYTE
+_LEAST_TILE_QUERIES = 512
+# From this many queries on, scoring a document costs much more than reading it.
+_COSTLY_BATCH = 1024
 
 
 def broadcast_blocks(
@@ -55,7 +56,9 @@ def broadcast_blocks(
         for summary in reduce(shared.value, map(pa.table, batches)):
             yield from summary.cast(arrow_schema).to_batches()
 
-    return spread(documents, _WORK_PER_TASK // queries.num_rows).mapInArrow(scan, schema)
+    if queries.num_rows >= _COSTLY_BATCH:
+        documents = spread(documents, MEBIBYTE)
+    return documents.mapInArrow(scan, schema)
 
 
 def shuffle_blocks(
@@ -78,9 +81,8 @@ def shuffle_blocks(
     width = min(most, TILE_DOCUMENTS.of(spark))
     height = min(width, TILE_QUERIES.of(spark) * groups_per_tile)
     documents, queries = _with_grid(documents, queries, groups_per_tile)
-    shapes = materialize(_grid_shapes(documents, queries, height, width))
-    tasks = task_count(spark, shapes.agg(F.expr("sum(_rows * _columns)")).first()[0] or 0)
-    shaped = lookup(shapes, "_grid")
+    shapes, tiles = _grid_shapes(documents, queries, height, width)
+    shaped, tasks = lookup(shapes, "_grid"), task_count(spark, tiles)
 
     def tiled(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
         tile = ("_grid", "_row", "_column")
@@ -107,7 +109,7 @@ def shuffle_blocks(
 
 def task_count(spark: SparkSession, tiles: int) -> int:
     """Tasks for tiles that are small in bytes but heavy in work, which Spark would coalesce."""
-    return max(1, min(2 * tiles - 1, 2 * parallelism(spark)), tiles // _TILES_PER_TASK)
+    return max(2, min(2 * tiles, 4 * parallelism(spark)), tiles // _TILES_PER_TASK)
 
 
 def _with_grid(
@@ -126,16 +128,18 @@ def _with_grid(
     return documents.withColumn("_grid", F.expr(grid)), copies
 
 
-def _grid_shapes(documents: DataFrame, queries: DataFrame, height: int, width: int) -> DataFrame:
-    """Rows (query blocks) and columns (document blocks) of each grid that has both."""
+def _grid_shapes(
+    documents: DataFrame, queries: DataFrame, height: int, width: int
+) -> tuple[DataFrame, int]:
+    """Rows (query blocks) and columns (document blocks) of each grid, and about how many tiles."""
     sides = queries.selectExpr("_grid", "true AS asked").union(
         documents.selectExpr("_grid", "false AS asked")
     )
-    return (
-        sides.groupBy("_grid")
-        .agg(
-            F.expr(f"ceil(count_if(asked) / {height}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT asked) / {width}) AS _columns"),
-        )
-        .where("_grid IS NOT NULL AND _rows > 0 AND _columns > 0")
-    )
+    counts = "count_if(asked) AS asked", f"ceil(count_if(NOT asked) / {width}) AS _columns"
+    grids = sides.groupBy("_grid").agg(*map(F.expr, counts))
+    grids = materialize(grids.where("_grid IS NOT NULL AND asked > 0 AND _columns > 0"))
+    tiles = grids.selectExpr(f"sum(ceil(asked / {height}) * _columns)").first()[0] or 1
+    # Too few tiles for the cluster are cut lower, as far as that stays worthwhile.
+    cuts = max(1, min(parallelism(grids.sparkSession) // tiles, height // _LEAST_TILE_QUERIES))
+    rows = f"ceil(asked / {height // cuts}) AS _rows"
+    return grids.selectExpr("_grid", rows, "_columns"), tiles * cuts

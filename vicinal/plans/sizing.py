@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinal.plans.scratch import materialize
+from vicinal.sources.files import row_groups
 
 MEBIBYTE = 1 << 20
 _ROW_GROUP_BYTES = 128 * MEBIBYTE
@@ -87,17 +88,18 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, bytes_per_task: int = MEBIBYTE // 4) -> DataFrame:
-    """Give idle cores a share of an input that has too few files, ahead of costly per-row work.
+    """Give idle cores a share of a file that cannot be split, ahead of costly per-row work.
 
-    An input with a file or a row group for every core is left alone, so large tables are never
+    An input that Spark can already read in parallel is left alone, so large tables are never
     shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
+    spark = frame.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(frame)
     tasks = min(cores, size // bytes_per_task)
-    if tasks < 2 or size > cores * _ROW_GROUP_BYTES or 2 * len(frame.inputFiles()) > tasks:
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
         return frame
-    return frame.repartition(tasks)
+    splits = sum(row_groups(spark, file) for file in frame.inputFiles()[:tasks])
+    return frame.repartition(tasks) if 0 < 2 * splits <= tasks else frame
 
 
 def spread_for_passes(frame: DataFrame) -> DataFrame:

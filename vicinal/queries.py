@@ -14,7 +14,7 @@ from vicinal.errors import FailedPrecondition, InvalidArgument
 from vicinal.functions.filters import apply_filter
 from vicinal.indexes import TextIndex
 from vicinal.operators.batch import DEFAULT_TOP_K, QueryBatch
-from vicinal.operators.fusion import DEFAULT_CANDIDATES, Fusion, RankFusion
+from vicinal.operators.fusion import DEFAULT_CANDIDATES, Arm, Fusion, RankFusion, fuse
 from vicinal.operators.knn import knn_join
 from vicinal.plans.joins import semi_join
 from vicinal.plans.scratch import materialize

@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark is configured for."""
+"""Small text files and file metadata, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -14,8 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(self.path).getFileSystem(configuration)
+        self._files = self._path_class(self.path).getFileSystem(_hadoop_configuration(spark))
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
@@ -42,3 +41,18 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+
+def row_groups(spark: SparkSession, file: str) -> int:
+    """Into how many tasks a Parquet file can be split; other files count as one."""
+    if not file.endswith(".parquet"):
+        return 1
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    source = parquet.util.HadoopInputFile.fromPath(path, _hadoop_configuration(spark))
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
+def _hadoop_configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -28,9 +28,10 @@ def parse_documents(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     malformed = F.isnull("_members")
     values, problems = {}, [F.when(malformed, MALFORMED).alias(WHOLE_LINE)]
     for field in (KEY_FIELD, *schema):
-        member = F.try_element_at("_members", F.lit(field.name))
+        name = F.lit(field.name)
+        member = F.try_element_at("_members", name)
         values[field.name] = typed_value(member, field.data_type, field.dims)
-        problem = _problem(member, F.isnotnull(field.name), F.lit(field.nullable), F.lit(field.name))
+        problem = _problem(member, F.isnotnull(field.name), F.lit(field.nullable), name)
         problems.append(F.when(~malformed, problem).alias(field.name))
     return parsed.withColumns(values).withColumn(PROBLEMS, F.struct(*problems)).drop("_members")
 

@@ -63,8 +63,10 @@ def stream_standing_results(
     def refresh(rows: DataFrame) -> None:
         changed = collection.upsert(rows, order_by, keep_newer=True).written()
         held = store.read(STANDING_RESULTS)
-        # Under mips_l2 every score depends on the longest vector, so any write disturbs all.
-        stale = saved.frame if searched.metric == "mips_l2" else held.join(changed, KEY, "left_semi")
+        stale = held.join(changed, KEY, "left_semi")
+        if searched.metric == "mips_l2":
+            # Every score depends on the longest vector, so any write disturbs all searches.
+            stale = saved.frame
         disturbed = materialize(stale.select(saved.id).distinct())
 
         def search(documents: DataFrame, how: str) -> DataFrame:
