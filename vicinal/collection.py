@@ -33,7 +33,7 @@ from vicinal.plans.sizing import MEBIBYTE, spread
 from vicinal.queries import MultiQuery, VectorQuery
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.documents import DOCUMENTS, REFUSED, DocumentTable
-from vicinal.sources.store import RETIRED, TABLE, Store
+from vicinal.sources.store import TABLE, Store
 
 log = logging.getLogger(__name__)
 
@@ -215,7 +215,7 @@ class Collection:
             self._table.rewrite(self._table.live().hint("rebalance", KEY).sortWithinPartitions(KEY))
             merged = self.documents()
             side_by_side(self.spark, lambda index: index.build(merged), self.indexes().values())
-            self.store.forget(RETIRED)
+            self.store.purge()
 
     # Indexes
 

@@ -70,18 +70,19 @@ class IvfIndex(VectorIndex):
             return
         documents = spread_for_passes(documents.select(KEY, *self.source_fields))
         points = self._points(documents)
-        distinct = training.count_distinct_vectors(points)
+        rows, distinct = training.Census.of(points)
         cells = self.cells or self.default_cells(distinct)
-        trained = training.learn_centres(points, self.field, cells, distinct, self.iterations)
+        trained = training.learn_centres(points, self.field, cells, rows, self.iterations)
         self.centres = trained.centres
-        large = 4 * self.field.dims * distinct / len(trained.centres) >= _FOLDER_BYTES
+        large = 4 * self.field.dims * rows / len(trained.centres) >= _FOLDER_BYTES
         self.partitioned = large if self.folder_per_cell is None else self.folder_per_cell
         super().build(documents)
         entries = self.entries()
 
         def calibrate() -> None:
+            scoring = probing.as_if_unseen(trained, self.field, self.codec)
             self.calibration = probing.calibrate_probes(
-                entries, trained, self.field, self.recall, self.codec
+                entries, trained, self.field, self.recall, scoring
             )
 
         def store_sizes() -> None:

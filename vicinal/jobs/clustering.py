@@ -11,7 +11,7 @@ from vicinal.jobs.tables import CONTENT_VEC, read_table, search_requests
 from vicinal.operators.centres import Centres
 from vicinal.operators.knn import knn_join, points_of
 from vicinal.operators.quality import settings_frame, sum_per_setting
-from vicinal.operators.training import count_distinct_vectors, describe_cells, learn_centres
+from vicinal.operators.training import describe_cells, learn_centres
 from vicinal.plans.joins import fetch_join, lookup_join
 from vicinal.plans.scratch import materialize, output_folder, stored
 from vicinal.plans.sizing import spread_for_passes
@@ -34,8 +34,8 @@ def ivf_train_centroids(
     """Learn and store up to 32 unit-length cosine centres, with each cell's size and spread."""
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC)
     directed = spread_for_passes(points.where(is_non_zero("vector")))
-    distinct = count_distinct_vectors(directed)
-    trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, distinct, TRAINING_ITERATIONS)
+    rows = directed.count()
+    trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, rows, TRAINING_ITERATIONS)
     cells = describe_cells(trained.centres, directed)
     labelled = cells.withColumns({"metric": F.lit(CONTENT_VEC.metric), "dims": F.size("centre")})
     return stored(labelled, output_folder(spark, out_dir)).select(cells.columns)

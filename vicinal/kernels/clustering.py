@@ -57,12 +57,24 @@ def add_members(sums: np.ndarray, counts: np.ndarray, vectors: np.ndarray, cells
     counts[present] += sizes
 
 
+def first_distinct(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` different rows."""
+    positions = {}
+    for position, vector in enumerate(vectors):
+        if len(positions) == count:
+            break
+        positions.setdefault(vector.tobytes(), position)
+    return vectors[list(positions.values())]
+
+
 def starting_centres(sample: np.ndarray, count: int, metric: str) -> np.ndarray:
     """At most ``count`` well-spread centres for a shuffled sample, near ones next to each other."""
     if metric == "cosine":
         sample = unit_rows(sample)
-    careful = count <= _MOST_CAREFUL_SEEDS
-    centres = _spread_seeds(sample[:_SEED_POOL], count) if careful else sample[:count].copy()
+    if count <= _MOST_CAREFUL_SEEDS:
+        centres = _spread_seeds(sample[:_SEED_POOL], count)
+    else:
+        centres = first_distinct(sample, count)
     for _ in range(min(_SAMPLE_ITERATIONS, _SAMPLE_COMPARISONS // (len(sample) * len(centres)))):
         sums, counts = np.zeros_like(centres), np.zeros(len(centres), np.int64)
         add_members(sums, counts, sample, nearest_cells(sample, centres, metric)[0])

@@ -117,41 +117,35 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
 def _walk(
     queries: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray], metric: str, beam: int
 ) -> np.ndarray:
-    """Beam search from the top layer down, for all queries in step.
-
-    A query and a node make one number, ``query * size + node``, which indexes the costs.
-    """
+    """Beam search from the top layer down, for all queries in step."""
     if metric == "cosine":
         queries, vectors = unit_rows(queries), unit_rows(vectors)
-    size = len(vectors)
-    costs = np.full(len(queries) * size, np.inf)
-
-    def visit(pairs: np.ndarray) -> None:
-        """Fill in the costs of sorted pairs, one query at a time."""
-        starts = np.searchsorted(pairs, np.arange(len(queries) + 1) * size)
-        for row in np.flatnonzero(np.diff(starts)):
-            own = pairs[starts[row] : starts[row + 1]]
-            near = vectors[own - row * size]
+    costs = np.full((len(queries), len(vectors)), np.inf)
+
+    def visit(reached: np.ndarray) -> None:
+        for row in np.flatnonzero(reached.any(axis=1)):
+            nodes = reached[row].nonzero()[0]
+            near = vectors.take(nodes, axis=0)
             if metric == "l2":
-                costs[own] = np.sqrt(squared_lengths(near - queries[row]))
+                costs[row, nodes] = np.sqrt(squared_lengths(near - queries[row]))
             else:
-                costs[own] = 1.0 - near @ queries[row]
+                costs[row, nodes] = 1.0 - near @ queries[row]
 
-    best = np.arange(len(queries)) * size
-    visit(best)
+    visit(np.ones((len(queries), 1), bool))
     for links in reversed(layers):
-        width = beam if links is layers[0] else 1
-        seen, fresh = np.zeros(len(costs), bool), best
-        seen[best] = True
-        while len(fresh):
-            targets = links[fresh % size]
-            reached = np.zeros(len(costs), bool)
-            reached[((fresh - fresh % size)[:, None] + targets)[targets >= 0]] = True
-            found = np.flatnonzero(reached & ~seen)
-            visit(found)
-            pool = np.concatenate([best, found])
-            pool = pool[np.lexsort((costs[pool], pool // size))]
-            best = pool[steps(np.bincount(pool // size)) < width]
-            fresh = best[~seen[best]]
-            seen[found] = True
-    return costs.reshape(len(queries), size)
+        known = costs[:, : len(links)]
+        last = min(beam, len(links)) - 1 if links is layers[0] else 0
+        waiting = np.isfinite(known)
+        while True:
+            in_beam = known <= np.partition(known, last, axis=1)[:, last, None]
+            rows, nodes = np.divmod(np.flatnonzero(waiting & in_beam), len(links))
+            if not len(rows):
+                break
+            waiting[rows, nodes] = False
+            # The padding of the links lands in one spare column.
+            reached = np.zeros((len(queries), len(links) + 1), bool)
+            reached[rows[:, None], links[nodes]] = True
+            fresh = reached[:, :-1] & np.isinf(known)
+            visit(fresh)
+            waiting |= fresh
+    return costs

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import NotSupported
@@ -20,18 +21,28 @@ from vicinal.kernels.arrays import to_lists, to_matrix
 from vicinal.kernels.clustering import starting_centres
 from vicinal.operators import probing
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.knn import other_neighbours, points_of, queries_of
-from vicinal.operators.top_k import Scoring, hit_lists, hit_rows, top_k_join
+from vicinal.operators.top_k import (
+    Scoring,
+    hit_rows,
+    once_per_question,
+    tiled_lists,
+    top_k_join,
+)
 from vicinal.operators.training import (
-    count_distinct_vectors,
+    PILOTS,
+    Training,
     grouping_field,
     learn_centres,
     sample_size,
+    shuffled_sample,
 )
+from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import TILE_DOCUMENTS, parallelism, spread
+from vicinal.plans.sizing import TILE_DOCUMENTS, parallelism
 from vicinal.schema import KEY, Field
 
 DEFAULT_JOIN_RECALL = 0.96
@@ -41,6 +52,7 @@ _LEAST_CELL_ROWS = 256
 # A sub-cell's number is its parent's, followed by this many bits of its own.
 _SUB_CELL_BITS = 24
 _MOST_RANKED_SUB_CELLS = 4096
+_MOST_EFFORT = 8
 
 
 def approximate_knn_join(
@@ -64,36 +76,53 @@ def neighbour_links(
 def _hit_lists(documents: DataFrame, field: Field, batch: QueryBatch, recall: float) -> DataFrame:
     if batch.filtered_fields() or not field.is_dense:
         raise NotSupported("an approximate join takes a dense field and no per-query filters")
-    spark, k = documents.sparkSession, batch.largest_k()
+    k = batch.largest_k()
     # Ties go to the lower key, so later copies of a vector could never be among the best k.
     same_vector = [F.xxhash64("vector"), "vector"]
-    first_copies = top_per_key(points_of(documents, field), same_vector, [KEY], k)
-    points = materialize(first_copies.drop("rank"))
-    distinct = count_distinct_vectors(points)
-    trained = learn_centres(points, field, _cells_for(distinct), distinct)
-    placed = materialize(trained.centres.assign(points).drop("distance"))
-    centres = trained.centres.counted(placed)
+    points = materialize(top_per_key(points_of(documents, field), same_vector, [KEY], k))
+    search = partial(_search_cells, points.drop("rank"), field=field, k=k, recall=recall)
+    return once_per_question(queries_of(batch, field, points), search)
+
+
+def _search_cells(
+    points: DataFrame, queries: DataFrame, field: Field, k: int, recall: float
+) -> DataFrame:
+    spark, exact = points.sparkSession, Scoring.of(probing.ranking_field(field), {})
+    (centres, placed), pilots = together(
+        spark,
+        lambda: _place(points, field),
+        lambda: shuffled_sample(queries, "query_id", PILOTS, queries.count()),
+    )
     sizes = centres.table["members"].to_numpy()
-    two_levels = sizes.max() > TILE_DOCUMENTS.of(spark) and len(trained.pilots) > 0
+    two_levels = sizes.max() > TILE_DOCUMENTS.of(spark) and len(pilots) > 0
     recall_per_level = math.sqrt(recall) if two_levels else recall
-
-    probes = probing.calibrate_probes(placed, trained, field, recall_per_level)
-    queries = spread(queries_of(batch, field, points))
-    queries = probing.route_by_recall(queries, centres, field, probes)
-    cells = len(centres)
+    trained = Training(centres, pilots)
+    probes = probing.calibrate_probes(placed, trained, field, recall_per_level, exact)
+    # A miss counts once for each copy of a query, so popular ones look further.
+    effort = F.least("copies", F.lit(_MOST_EFFORT))
+    queries, cells = probing.route_by_recall(queries, centres, field, probes, effort), len(centres)
     if two_levels:
         placed, sub_centres = _subdivide(placed, sizes, field)
-        pilots = probing.pilot_queries(spark, trained.pilots, k)
-        pilots = probing.route_by_recall(pilots, centres, field, probes)
-        truth = probing.neighbour_cells(placed, trained.pilots, k, field)
+        truth = probing.neighbour_cells(placed, pilots, k, exact)
+        trials = probing.pilot_queries(spark, pilots, k)
+        trials = probing.route_by_recall(trials, centres, field, probes)
         # No sub-cell is empty, so k of them always fill a result.
-        sub_probes = max(k, _sub_probes(sub_centres, pilots, truth, field, recall_per_level))
-        queries, cells = _reroute(queries, sub_centres, field, sub_probes), sub_centres.count()
+        sub_probes = max(k, _sub_probes(sub_centres, trials, truth, field, recall_per_level))
+        queries = _reroute(materialize(queries), sub_centres, field, sub_probes * effort)
+        cells = sub_centres.count()
 
-    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / (2 * parallelism(spark)))
+    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / parallelism(spark))
     bundle = max(1, round(tile_rows * cells / max(1, sizes.sum())))
     scoring = replace(Scoring.of(field, {}), groups_per_tile=bundle)
-    return hit_lists(placed.withColumnRenamed("cell", "group"), queries, scoring)
+    return tiled_lists(placed.withColumnRenamed("cell", "group"), materialize(queries), scoring)
+
+
+def _place(points: DataFrame, field: Field) -> tuple[BroadcastCentres, DataFrame]:
+    """Learned centres with their sizes, and the points with their ``cell``."""
+    rows = points.count()
+    centres = learn_centres(points, field, _cells_for(rows), rows).centres
+    placed = materialize(centres.assign(points).drop("distance"))
+    return centres.counted(placed), placed
 
 
 def _cells_for(rows: int) -> int:
@@ -130,10 +159,12 @@ def _subdivide(placed: DataFrame, sizes: np.ndarray, field: Field) -> tuple[Data
     return placed, materialize(sub_centres.join(in_use, KEY, "left_semi"))
 
 
-def _reroute(queries: DataFrame, sub_centres: DataFrame, field: Field, probes: int) -> DataFrame:
+def _reroute(
+    queries: DataFrame, sub_centres: DataFrame, field: Field, probes: Column | int
+) -> DataFrame:
     """The queries with their ``groups`` narrowed to the nearest sub-cells of those groups."""
     asking = queries.select("query_id", F.lit(probes).alias("k"), "vector", "groups")
-    nearest = hit_lists(sub_centres, asking, Scoring.of(probing.ranking_field(field), {}))
+    nearest = tiled_lists(sub_centres, asking, Scoring.of(probing.ranking_field(field), {}))
     narrowed = nearest.selectExpr("query_id", f"hits.{KEY} AS groups")
     return queries.drop("groups").join(narrowed, "query_id")
 

@@ -13,6 +13,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ class Centres(ABC):
     def of_groups(points: DataFrame, group: str, field: Field) -> Centres:
         """One centre per non-null value of ``group``, at its mean, numbered in value order."""
         members = points.where(F.isnotnull(group)).withColumn("members", F.lit(1))
-        means = members.groupBy(F.col(group).alias("name")).agg(*_mean_of("vector", field.dims))
+        means = members.groupBy(F.col(group).alias("name")).agg(*_mean_of("vector"))
         table = collect_if_small(means, 8 * field.dims)
         if table is None:
             return ShuffledCentres(number_rows(means, "name", "cell"), field)
@@ -145,7 +147,7 @@ class BroadcastCentres(Centres):
         shared, metric = self.shared, self.field.metric
         rounded, directional = self.rounded, self.directional
 
-        def member_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def member_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value
             sums, counts = np.zeros_like(centres), np.zeros(len(centres), np.int64)
             for batch in batches:
@@ -153,13 +155,13 @@ class BroadcastCentres(Centres):
                 cells, _ = nearest_cells(vectors, centres, metric, rounded)
                 add_members(sums, counts, unit_rows(vectors) if directional else vectors, cells)
             cells = np.flatnonzero(counts).astype(np.int32)
-            columns = {"cell": cells, "members": counts[cells], "total": to_lists(sums[cells])}
-            yield pa.record_batch(columns)
+            means = to_lists(sums[cells] / counts[cells, None])
+            yield pa.record_batch({"cell": cells, "members": counts[cells], "mean": means})
 
-        # Few long tasks: each one emits a sum for every cell, however many rows it read.
+        # Few long tasks: each one emits a mean for every cell, however many rows it read.
         vectors = self._unless_empty(points).select("vector").coalesce(4 * parallelism(self.spark))
-        partial = vectors.mapInArrow(member_sums, "cell int, members long, total array<double>")
-        means = partial.groupBy("cell").agg(*_mean_of("total", self.field.dims)).toArrow()
+        partial = vectors.mapInArrow(member_means, "cell int, members long, mean array<double>")
+        means = partial.groupBy("cell").agg(*_mean_of("mean")).toArrow()
         matrix, members = self.matrix.copy(), np.zeros(len(self), np.int64)
         if len(means):
             cells = means["cell"].to_numpy()
@@ -196,7 +198,7 @@ class ShuffledCentres(Centres):
 
     def moved(self, points: DataFrame) -> ShuffledCentres:
         members = self.assign(points).withColumn("members", F.lit(1))
-        means = members.groupBy("cell").agg(*_mean_of("vector", self.field.dims))
+        means = members.groupBy("cell").agg(*_mean_of("vector"))
         former = self.frame().selectExpr("cell", "name", "centre AS former")
         rows = former.join(means, "cell", "left").selectExpr(
             "cell", "name", "zeroifnull(members) AS members", "coalesce(centre, former) AS centre"
@@ -210,7 +212,7 @@ class ShuffledCentres(Centres):
         return hit_lists(centres, asked, Scoring.of(self.field, {}))
 
 
-def _mean_of(vector: str, dims: int) -> tuple[Column, Column]:
-    """Aggregates ``members`` and ``centre`` of rows that each sum up ``members`` vectors."""
-    coordinates = ", ".join(f"sum({vector}[{dim}]) / sum(members)" for dim in range(dims))
-    return F.sum("members").alias("members"), F.expr(f"array({coordinates})").alias("centre")
+def _mean_of(vector: str) -> tuple[Column, Column]:
+    """Aggregates ``members`` and ``centre`` of rows that each hold the mean of some ``members``."""
+    mean = Summarizer.mean(array_to_vector(F.col(vector)), F.col("members").cast("double"))
+    return F.sum("members").alias("members"), vector_to_array(mean).alias("centre")

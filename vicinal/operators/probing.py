@@ -11,16 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.arrays import elements, offsets, to_lists, to_matrix
-from vicinal.kernels.clustering import cell_order, chunks
+from vicinal.kernels.clustering import cell_order, chunks, nearest_cells
+from vicinal.kernels.codecs import unpack_matrix
+from vicinal.kernels.measures import dense_costs
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.top_k import Scoring, top_k_join
-from vicinal.operators.training import PILOTS, Training
+from vicinal.operators.training import Training
 from vicinal.schema import KEY, Field
 
 # The result sizes for which probes are calibrated.
 _DEPTHS = (10, 20, 50, 100)
 # Scanning fewer rows than this per query would save nothing worth a miss.
 _LEAST_ROWS_SCANNED = 1024
+_LEAST_PILOTS = 128
+# A vector within this fraction of a cell's radius of another counts as its copy.
+_COPY_RADIUS = 0.45
 
 
 def ranking_field(field: Field) -> Field:
@@ -35,19 +40,32 @@ def pilot_queries(spark: SparkSession, pilots: np.ndarray, k: int) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
-def neighbour_cells(
-    entries: DataFrame, pilots: np.ndarray, k: int, field: Field, codec: str | None = None
-) -> DataFrame:
+def neighbour_cells(entries: DataFrame, pilots: np.ndarray, k: int, scoring: Scoring) -> DataFrame:
     """``(query_id, rank, cell)``: where the ``k`` true neighbours of each pilot lie."""
-    queries = pilot_queries(entries.sparkSession, pilots, k + 1)
-    cells = entries.selectExpr(f"cell AS {KEY}", "vector")
-    hits = top_k_join(cells, queries, Scoring.of(ranking_field(field), {}, codec))
-    # A pilot's best match is taken to be itself and says nothing about other queries.
-    return hits.where("rank > 1").selectExpr("query_id", "rank - 1 AS rank", f"{KEY} AS cell")
+    queries = pilot_queries(entries.sparkSession, pilots, k)
+    hits = top_k_join(entries.selectExpr(f"cell AS {KEY}", "vector"), queries, scoring)
+    return hits.selectExpr("query_id", "rank", f"{KEY} AS cell")
+
+
+def as_if_unseen(training: Training, field: Field, codec: str) -> Scoring:
+    """Scoring for pilots that are themselves stored: blind to them and to their near copies.
+
+    Those always share the pilot's cell, so they would make one probe look enough.
+    """
+    centres, pilots = training
+    metric, too_near = centres.field.metric, 0.0
+    if len(pilots):
+        cell_radius = np.median(nearest_cells(pilots, centres.matrix, metric)[1])
+        too_near = cell_radius * (_COPY_RADIUS**2 if metric == "cosine" else _COPY_RADIUS)
+
+    def unrelated(asked: pa.Array, stored: pa.Array) -> np.ndarray:
+        return dense_costs(metric, to_matrix(asked), unpack_matrix(stored, codec)) > too_near
+
+    return Scoring.of(ranking_field(field), {"vector": unrelated}, codec)
 
 
 def calibrate_probes(
-    entries: DataFrame, training: Training, field: Field, recall: float, codec: str | None = None
+    entries: DataFrame, training: Training, field: Field, recall: float, scoring: Scoring
 ) -> dict[str, int]:
     """For several result sizes, the fewest probes that reach ``recall`` on the pilots.
 
@@ -55,18 +73,25 @@ def calibrate_probes(
     many probes rather than poor answers.
     """
     centres, pilots = training
-    if len(centres) == 1 or len(pilots) < PILOTS or recall == 1:
-        return {str(_DEPTHS[-1]): len(centres)}
-    found = neighbour_cells(entries, pilots, _DEPTHS[-1], field, codec).toArrow()
+    all_cells = {str(_DEPTHS[-1]): len(centres)}
+    if len(centres) == 1 or len(pilots) < _LEAST_PILOTS or recall == 1:
+        return all_cells
+    found = neighbour_cells(entries, pilots, _DEPTHS[-1], scoring).toArrow()
+    if not len(found):
+        return all_cells
     pilot, rank, cell = (column.to_numpy() for column in found.columns)
     turns = np.argsort(cell_order(pilots, centres.matrix, ranking_field(field).metric)) + 1
     return {str(k): math.ceil(np.quantile(turns[pilot, cell][rank <= k], recall)) for k in _DEPTHS}
 
 
 def route_by_recall(
-    queries: DataFrame, centres: BroadcastCentres, field: Field, probes: Mapping[str, int]
+    queries: DataFrame,
+    centres: BroadcastCentres,
+    field: Field,
+    probes: Mapping[str, int],
+    effort: Column | int = 1,
 ) -> DataFrame:
-    """The queries with ``groups``: the calibrated number of cells, and more if those are small.
+    """The queries with ``groups``: ``effort`` times the calibrated cells, more if they are small.
 
     Filtered queries bring ``matches``, a list of ``(cell, match_count)``. They go on until they
     have seen as many passing rows as an unfiltered query sees rows, so a selective filter ends
@@ -81,7 +106,7 @@ def route_by_recall(
         return pa.concat_arrays([_probe(part, shared.value, sizes, metric) for part in parts])
 
     filters = ["matches"] if "matches" in queries.columns else []
-    described = F.struct("vector", "k", _probes_for(probes).alias("least"), *filters)
+    described = F.struct("vector", "k", (_probes_for(probes) * effort).alias("least"), *filters)
     return queries.withColumn("groups", probed_cells(described)).drop(*filters)
 
 

@@ -72,22 +72,33 @@ def top_k_join(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> Da
 
 
 def hit_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> DataFrame:
-    """``(query_id, hits)`` with ordered ``(rank, pk, score)``, for any number of queries.
+    """``(query_id, hits)`` with ordered ``(rank, pk, score)``, for any number of queries."""
+    return once_per_question(queries, lambda leaders: tiled_lists(documents, leaders, scoring))
 
-    Both sides are shuffled into bounded tiles. Equal queries share one search: each batch of
-    copies follows a leader, and a salt keeps any leader's following within one task's share.
+
+def once_per_question(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let equal queries share one search, which gives one row per ``query_id``.
+
+    Only leaders are searched; they know for how many ``copies`` they stand. A salt gives a very
+    popular query several leaders, so that no following exceeds one task's share.
     """
     question = [name for name in queries.columns if name != "query_id"]
     salt = F.pmod(F.xxhash64("query_id"), parallelism(queries.sparkSession))
-    copies = Window.partitionBy(F.xxhash64(*question), salt, *question)
-    led = materialize(queries.withColumn("leader", F.min("query_id").over(copies)))
-    leaders = led.where("query_id = leader").drop("leader")
+    same = Window.partitionBy(F.xxhash64(*question), salt, *question)
+    marks = {"leader": F.min("query_id").over(same), "copies": F.count("*").over(same)}
+    led = materialize(queries.withColumns(marks))
+    answers = search(led.where("query_id = leader").drop("leader"))
+    # Spark cannot tell how large the answers are and might try to broadcast them.
+    answers = answers.withColumnRenamed("query_id", "leader").hint("merge")
+    return led.select("query_id", "leader").join(answers, "leader").drop("leader")
+
+
+def tiled_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> DataFrame:
+    """``(query_id, hits)`` by shuffling both sides, which are read twice, into bounded tiles."""
     schema, tiling = _schema(documents, queries), (scoring.row_bytes, scoring.groups_per_tile)
-    partial = shuffle_blocks(documents, leaders, scoring.reducer(), schema, *tiling)
+    partial = shuffle_blocks(documents, queries, scoring.reducer(), schema, *tiling)
     hits = F.sort_array(F.collect_list(F.struct("rank", KEY, "score"))).alias("hits")
-    merged = _merge(partial, documents, scoring).withColumnRenamed("query_id", "leader")
-    answers = merged.groupBy("leader").agg(hits).hint("merge")
-    return led.select("query_id", "leader").join(answers, "leader").drop("leader")
+    return _merge(partial, documents, scoring).groupBy("query_id").agg(hits)
 
 
 def hit_rows(lists: DataFrame, hits: Column) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import is_non_zero
 from vicinal.kernels.arrays import to_lists, to_matrix
-from vicinal.kernels.clustering import starting_centres
+from vicinal.kernels.clustering import first_distinct, starting_centres
 from vicinal.kernels.measures import unit_rows
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.plans.sizing import MEBIBYTE
-from vicinal.schema import Field
+from vicinal.schema import KEY, Field
 
 # These bound what is ever fetched or broadcast for training, whatever the size of the data.
 _CENTRE_BYTES = 32 * MEBIBYTE
@@ -26,18 +26,25 @@ _LEAST_SAMPLE = 4096
 PILOTS = 256
 
 
+class Census(NamedTuple):
+    """How many points there are, and about how many differ; copies should not earn more cells."""
+
+    rows: int
+    distinct: int
+
+    @classmethod
+    def of(cls, points: DataFrame) -> Census:
+        counts = points.selectExpr("count(*)", "approx_count_distinct(xxhash64(vector))")
+        return cls(*counts.first())
+
+
 class Training(NamedTuple):
-    """Learned centres, and some of the vectors to try searches with."""
+    """Learned centres, and some of the vectors, all different, to try searches with."""
 
     centres: BroadcastCentres
     pilots: np.ndarray
 
 
-def count_distinct_vectors(points: DataFrame) -> int:
-    """About how many different vectors there are; copies should not earn more cells."""
-    return points.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
-
-
 def grouping_field(field: Field) -> Field:
     """The field under the metric that forms its cells. An inner product is no distance."""
     return field if field.metric == "cosine" else field.with_metric("l2")
@@ -49,16 +56,16 @@ def sample_size(cells: int, dims: int) -> int:
 
 
 def learn_centres(
-    points: DataFrame, field: Field, cells: int, distinct: int, iterations: int = 1
+    points: DataFrame, field: Field, cells: int, rows: int, iterations: int = 1
 ) -> Training:
-    """At most ``cells`` centres for points of which about ``distinct`` differ.
+    """At most ``cells`` centres for about ``rows`` points.
 
     A bounded sample only provides the starting centres; each of the ``iterations`` of k-means
     then runs over all points.
     """
     field = grouping_field(field)
     cells = max(1, min(cells, _CENTRE_BYTES // (8 * field.dims)))
-    sample = _shuffled_sample(points, sample_size(cells, field.dims), distinct)
+    sample = shuffled_sample(points, KEY, sample_size(cells, field.dims), rows)
     # Pilots that had shaped the centres would find their neighbours too easily.
     seeding = sample[PILOTS:] if len(sample) >= 8 * PILOTS else sample
     seeds = np.zeros((1, field.dims))
@@ -67,7 +74,7 @@ def learn_centres(
     centres = BroadcastCentres.from_matrix(points.sparkSession, seeds, field)
     for _ in range(iterations):
         centres = centres.moved(points)
-    return Training(centres, sample[:PILOTS])
+    return Training(centres, first_distinct(sample, PILOTS))
 
 
 def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
@@ -84,10 +91,9 @@ def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
     return points.sparkSession.createDataFrame(pa.table(columns))
 
 
-def _shuffled_sample(points: DataFrame, size: int, distinct: int) -> np.ndarray:
-    """At most ``size`` different non-zero vectors, the same ones for any order of the rows."""
-    share = min(1.0, 1.25 * size / max(distinct, 1))
-    draw = F.xxhash64("vector")
-    drawn = points.where((draw <= (2 * share - 1) * 2.0**63) & is_non_zero("vector"))
-    sample = drawn.select("vector").distinct().orderBy(draw).limit(size)
+def shuffled_sample(vectors: DataFrame, id: str, size: int, rows: int) -> np.ndarray:
+    """The non-zero vectors of at most ``size`` of about ``rows`` rows, the same on every run."""
+    share, draw = min(1.0, 1.25 * size / max(rows, 1)), F.xxhash64(id)
+    drawn = vectors.where((draw <= (2 * share - 1) * 2.0**63) & is_non_zero("vector"))
+    sample = drawn.select(draw.alias("draw"), "vector").orderBy("draw").limit(size)
     return to_matrix(sample.toArrow()["vector"])

@@ -80,9 +80,11 @@ def shuffle_blocks(
     most = max(1, _TILE_SIDE_BYTES // row_bytes)
     width = min(most, TILE_DOCUMENTS.of(spark))
     height = min(width, TILE_QUERIES.of(spark) * groups_per_tile)
+    grouped = "groups" in queries.columns
     documents, queries = _with_grid(documents, queries, groups_per_tile)
     shapes, tiles = _grid_shapes(documents, queries, height, width)
-    shaped, tasks = lookup(shapes, "_grid"), task_count(spark, tiles)
+    shaped = lookup(shapes, "_grid") if grouped else _only_shape(shapes)
+    tasks = task_count(spark, tiles)
 
     def tiled(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
         tile = ("_grid", "_row", "_column")
@@ -128,6 +130,12 @@ def _with_grid(
     return documents.withColumn("_grid", F.expr(grid)), copies
 
 
+def _only_shape(shapes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Adds the shape of the one grid there is as constants, which needs no join."""
+    _, rows, columns = shapes.first() or (0, 1, 1)
+    return lambda side, _: side.selectExpr("*", f"{rows}L AS _rows", f"{columns}L AS _columns")
+
+
 def _grid_shapes(
     documents: DataFrame, queries: DataFrame, height: int, width: int
 ) -> tuple[DataFrame, int]:

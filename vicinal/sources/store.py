@@ -95,10 +95,11 @@ class Store:
             self._state["counter"] += 1
             return self._state["counter"]
 
-    def declare(self, table: str, schema: T.StructType) -> None:
-        """Make a table readable before anything is written to it."""
+    def declare(self, table: str, schema: T.StructType, purged: bool = False) -> None:
+        """Make a table readable before its first write; see :meth:`purge` for ``purged``."""
+        entry = {"schema": schema.jsonValue(), "parts": [], "purged": purged}
         with self.transaction():
-            self._state["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": []})
+            self._state["tables"].setdefault(table, entry)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``rows`` as a new part of a table and return the part's id."""
@@ -131,6 +132,16 @@ class Store:
         before = self._next_part() if before is None else before
         self.append(RETIRED, keys.selectExpr(f"{KEY} AS _key", f"{before}L AS _before"))
 
+    def purge(self) -> None:
+        """Forget the retired keys, once the caller has rewritten the tables that it reads live.
+
+        Tables that were declared as ``purged`` are rewritten here.
+        """
+        for table, entry in list(self._state["tables"].items()):
+            if entry.get("purged"):
+                self.replace(table, self.live(table).hint("rebalance"))
+        self.forget(RETIRED)
+
     def tables(self) -> list[str]:
         return list(self._state["tables"])
 
@@ -174,8 +185,8 @@ class Store:
         return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
 
     def _list(self, table: str, part: int, schema: T.StructType) -> None:
-        parts = [*self.parts(table), part]
-        self._state["tables"][table] = {"schema": schema.jsonValue(), "parts": parts}
+        entry = self._state["tables"].setdefault(table, {})
+        entry.update(schema=schema.jsonValue(), parts=[*self.parts(table), part])
 
     def _subfolder(self, table: str, part: int) -> str:
         return f"data/{PART}={part}/{TABLE}={table}"

@@ -49,7 +49,8 @@ def stream_writes(
         checked = write_log.checked_writes(rows, schema, order_by)
         arrived = materialize(checked.dropDuplicates([KEY, SEQUENCE]))
         sound = arrived.where(F.col(REASON) == "")
-        earlier = semi_join(store.live(JOURNAL, arrived.schema), sound.select(KEY))
+        store.declare(JOURNAL, arrived.schema, purged=True)
+        earlier = semi_join(store.live(JOURNAL), sound.select(KEY))
         # When a stored document is first written to, it enters the journal as the oldest upsert.
         originals = semi_join(collection.documents(), sound.select(KEY)).withColumns(
             {
