@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,16 @@ def test_update_sets_only_the_supplied_fields(filled, rows):
     assert stored(filled) == [(*A[:3], None), B]
 
 
+def test_single_documents_as_dictionaries(filled):
+    assert filled.insert({"pk": "c", "vec": np.ones(2), "title": "third"}).success_count == 1
+    assert filled.upsert({"pk": "c", "title": "no vector"}).error_count == 1
+    filled.update([{"pk": "a", "title": "new"}, {"pk": "b", "count": None}])
+    assert stored(filled) == [("a", A[1], "new", 1), (*B[:3], None), ("c", [1, 1], "third", None)]
+    for misfit in ({"pk": "d", "count": "many"}, {"pk": "d", "colour": 1}):
+        with pytest.raises(InvalidArgument):
+            filled.insert(misfit)
+
+
 def test_deleted_keys_can_be_inserted_again(filled, rows):
     filled.delete(["a", "a", "never stored", None])
     filled.delete("a")

@@ -96,6 +96,15 @@ def test_cells_are_folders_and_few_are_probed(documents, batch, path):
     assert tuples(index.search(batch, probes=30)) == exact
 
 
+def test_near_copies_do_not_fool_the_calibration(spark, tmp_path):
+    originals, queries = uniform(1500, 24, seed=1), uniform(60, 24, seed=2)
+    vectors = np.repeat(originals, 12, axis=0) + uniform(18_000, 24, seed=3) / 100
+    documents = stored(vector_frame(spark, vectors), f"{tmp_path}/vectors")
+    index = IvfIndex.create(documents, VEC, f"{tmp_path}/index")
+    hits = index.search(QueryBatch(query_frame(spark, queries), "id"))
+    assert recall_of(hits, true_distances("cosine", queries, vectors), 10) > 0.95
+
+
 def test_filters_keep_recall_and_result_size(documents, batch, path):
     index = IvfIndex.create(documents, VEC, path, include=["year", "site"])
     hits = index.search(batch.but(where=[at_least("year", "since")], within="site"))

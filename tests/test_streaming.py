@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_meets_specification, tuples
+from vicinal import Collection, Schema, scalar_field
 from vicinal.jobs.catalog import JOBS
+from vicinal.plans.scratch import local_frame
 from vicinal.sources.store import Store
+from vicinal.streaming.ingest import stream_writes
 from vicinal.streaming.sink import commit_batches
 
 STREAMED_TABLES = {
@@ -33,6 +36,23 @@ def test_the_result_is_right_after_every_piece(spark, odd_tables, tmp_path, job)
         assert_meets_specification(result, job, str(tables))
 
 
+def test_other_writes_and_optimizing_between_runs_of_a_write_stream(spark, tmp_path, path):
+    schema = Schema([scalar_field("n", "int32")])
+    columns = "seq long, op string, pk string, set_fields array<string>, n int"
+
+    def stream(*writes):
+        local_frame(spark, writes, columns).write.mode("append").parquet(f"{tmp_path}/in")
+        arrivals = spark.readStream.schema(columns).parquet(f"{tmp_path}/in")
+        stream_writes(arrivals, collection, "seq").awaitTermination()
+        return tuples(collection.reopen().documents())
+
+    collection = Collection.create(spark, path, schema)
+    assert stream((1, "insert", "a", None, 1), (5, "update", "b", ["n"], 5)) == [("a", 1)]
+    collection.delete("a")
+    collection.optimize()
+    assert stream((6, "update", "a", ["n"], 6), (4, "insert", "b", None, 4)) == [("b", 5)]
+
+
 @pytest.mark.parametrize("moment", ["before_commit", "after_commit"])
 def test_a_crash_neither_loses_nor_repeats_rows(spark, tmp_path, path, monkeypatch, moment):
     spark.range(30, numPartitions=3).selectExpr("id % 25 AS id").write.parquet(f"{tmp_path}/in")

@@ -33,10 +33,13 @@ from vicinal.plans.sizing import MEBIBYTE, spread
 from vicinal.queries import MultiQuery, VectorQuery
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.documents import DOCUMENTS, REFUSED, DocumentTable
+from vicinal.sources.records import SUPPLIED, Records, from_records
 from vicinal.sources.store import TABLE, Store
 
 log = logging.getLogger(__name__)
 
+Rows = DataFrame | Records
+
 # Indexes that need no training start with the first write to a field that declares them.
 _AUTOMATIC_INDEXES = ("invert", "fts")
 
@@ -139,18 +142,18 @@ class Collection:
 
     # Writing
 
-    def insert(self, rows: DataFrame, order_by: str | None = None) -> WriteReport:
+    def insert(self, rows: Rows, order_by: str | None = None) -> WriteReport:
         """Add documents. Faulty rows and keys that exist, or came earlier, are refused.
 
         :param order_by: an integer column with the order of sending. Rows with the same key
-            and order are copies. By default the rows count in the order of the DataFrame.
+            and order are copies. By default the rows count in the order given.
         """
-        checked = writes.checked_documents(rows, self.schema, order_by)
+        checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
         outcomes = writes.insert_outcomes(checked, self.documents().select(KEY))
         return self._write_whole("insert", outcomes)
 
     def upsert(
-        self, rows: DataFrame, order_by: str | None = None, keep_newer: bool = False
+        self, rows: Rows, order_by: str | None = None, keep_newer: bool = False
     ) -> WriteReport:
         """Add or wholly replace documents; the last sound row of each key wins.
 
@@ -158,18 +161,20 @@ class Collection:
         """
         if keep_newer and order_by is None:
             raise InvalidArgument("keep_newer needs an order_by column")
-        checked = writes.checked_documents(rows, self.schema, order_by)
+        checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
         stored = self._table.live().select(KEY, SEQUENCE) if keep_newer else None
         return self._write_whole("upsert", writes.upsert_outcomes(checked, stored))
 
     def update(
-        self, rows: DataFrame, order_by: str | None = None, set_fields: Column | str | None = None
+        self, rows: Rows, order_by: str | None = None, set_fields: Column | str | None = None
     ) -> WriteReport:
         """Set fields of existing documents, to null too, and leave their other fields alone.
 
         :param set_fields: a list column naming the fields that each row sets; by default all
-            that ``rows`` has. Names that are not both a field and a column are ignored.
+            that it has. Names that are not both a field and a column are ignored.
         """
+        if not isinstance(rows, DataFrame):
+            rows, set_fields = self._as_frame(rows), SUPPLIED
         supplied = F.lit([name for name in self.schema.names if name in rows.columns])
         sets = supplied if set_fields is None else F.array_intersect(set_fields, supplied)
         updates = rows.withColumns({OP: F.lit("update"), write_log.SETS: sets})
@@ -308,6 +313,9 @@ class Collection:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""
         return query.hits(self).drop("query_id").orderBy("rank").limit(query.top_k)
 
+    def _as_frame(self, rows: Rows) -> DataFrame:
+        return rows if isinstance(rows, DataFrame) else from_records(self.spark, rows, self.schema)
+
     def _write_whole(self, op: str, outcomes: DataFrame) -> WriteReport:
         """Write winners and refused rows, and count all outcomes, in a single job."""
         counted = Observation()

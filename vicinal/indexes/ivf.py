@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,9 +81,7 @@ class IvfIndex(VectorIndex):
 
         def calibrate() -> None:
             scoring = probing.as_if_unseen(trained, self.field, self.codec)
-            self.calibration = probing.calibrate_probes(
-                entries, trained, self.field, self.recall, scoring
-            )
+            self.calibration = probing.calibrate_probes(entries, trained, self.recall, scoring)
 
         def store_sizes() -> None:
             self.centres = trained.centres.counted(entries)
@@ -105,9 +103,8 @@ class IvfIndex(VectorIndex):
                 self.centres = Centres.of(frame, self.field)
             else:
                 # Training bounds the size of learned centres.
-                grouping = training.grouping_field(self.field)
-                table = frame.toArrow().sort_by("cell")
-                self.centres = BroadcastCentres(self.store.spark, table, grouping)
+                table, metric = frame.toArrow().sort_by("cell"), training.cell_metric(self.field)
+                self.centres = BroadcastCentres(self.store.spark, table, metric, learned=True)
         return self.centres
 
     def calibrated_probes(self, k: int) -> int:
@@ -127,17 +124,15 @@ class IvfIndex(VectorIndex):
 
     def _routed(self, batch: QueryBatch, probes: int | None) -> DataFrame:
         centres, queries = self.stored_centres(), self._queries(batch)
-        if self.fixed_centres:
-            return centres.route(queries, probes)
         if probes:
-            return replace(centres, field=probing.ranking_field(self.field)).route(queries, probes)
+            return centres.route(queries, probes)
         if batch.where:
             counts = count_labelled(self._filterable(batch, F.col("cell").alias("label")), batch)
             matches = F.expr("collect_list(struct(label AS cell, match_count)) AS matches")
             queries = queries.join(counts.groupBy("query_id").agg(matches), "query_id")
         elif self.store.has_retired_rows(self._table("entries")):
             centres = centres.counted(self.entries())
-        return probing.route_by_recall(queries, centres, self.field, self.calibration)
+        return probing.route_by_recall(queries, centres, self.calibration)
 
     def _store_centres(self) -> None:
         self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))

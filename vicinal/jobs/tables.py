@@ -31,16 +31,12 @@ ARTICLE = Schema(
     ]
 )
 
-_ARTICLE_COLUMNS = "pk string, " + ", ".join(
-    f"{field.name} {field.spark_type.simpleString()}" for field in ARTICLE
-)
-
 TABLES = {
     # The stored main collection.
-    "articles": _ARTICLE_COLUMNS,
+    "articles": ARTICLE.ddl,
     # Whole documents as sent, unchecked; a repeated feed_id is a repeated delivery.
     "article_feed": f"""feed_id bigint, batch_id bigint, sent_at timestamp, arrived_at timestamp,
-        {_ARTICLE_COLUMNS}""",
+        {ARTICLE.ddl}""",
     # Single writes as sent, unchecked; they take effect in seq order.
     "write_log": """seq bigint, issued_at timestamp, arrived_at timestamp, op string, pk string,
         set_fields array<string>, title string, pub_year int, content_vec array<float>""",

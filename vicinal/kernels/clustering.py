@@ -1,4 +1,8 @@
-"""Vectors against a matrix of cell centres."""
+"""Vectors against a matrix of cell centres.
+
+Besides the search metrics there is ``POLAR``, for inner products. The best matches there are
+the long vectors, so its cells separate vectors by length as well as by direction.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from vicinal.kernels.measures import SCORE_STEP, dense_costs, round_scores, unit_rows
+from vicinal.kernels.measures import (
+    SCORE_STEP,
+    dense_costs,
+    round_scores,
+    squared_lengths,
+    unit_rows,
+)
+
+POLAR = "polar"
+
+# Shorter vectors than this count as equally short.
+_LEAST_SQUARED_LENGTH = 1e-12
+# A polar cell is ranked by a member this many standard deviations better aligned than its mean.
+_OPTIMISM = 3.5
 
 _COSTS_AT_ONCE = 1 << 20
 # Careful seeding takes one pass over a pool of rows for every centre.
@@ -25,13 +42,28 @@ def chunks(rows: int, cells: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def cell_space(vectors: np.ndarray, metric: str) -> np.ndarray:
+    """Vectors in the form that k-means averages: as they are, by direction, or polar."""
+    if metric == POLAR:
+        length = np.log(np.maximum(squared_lengths(vectors), _LEAST_SQUARED_LENGTH))
+        return np.column_stack([unit_rows(vectors), length])
+    return unit_rows(vectors) if metric == "cosine" else vectors
+
+
+def cell_costs(vectors: np.ndarray, centres: np.ndarray, metric: str) -> np.ndarray:
+    """Distances from vectors to points of the cell space."""
+    if metric == POLAR:
+        return dense_costs("l2", cell_space(vectors, metric), centres)
+    return dense_costs(metric, vectors, centres)
+
+
 def nearest_cells(
     vectors: np.ndarray, centres: np.ndarray, metric: str, rounded: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest centre, the lowest on a tie, and the distance to it."""
     cells, distances = np.empty(len(vectors), np.int32), np.empty(len(vectors))
     for chunk in chunks(len(vectors), len(centres)):
-        costs = dense_costs(metric, vectors[chunk], centres)
+        costs = cell_costs(vectors[chunk], centres, metric)
         best = costs.argmin(axis=1)
         lowest = costs[np.arange(len(costs)), best]
         if rounded:
@@ -42,14 +74,21 @@ def nearest_cells(
 
 
 def cell_order(
-    vectors: np.ndarray, centres: np.ndarray, metric: str, rounded: bool = False
+    queries: np.ndarray, centres: np.ndarray, metric: str, rounded: bool = False
 ) -> np.ndarray:
-    """For each vector, all cells from nearest to farthest."""
-    costs = dense_costs(metric, vectors, centres)
+    """For each query, all cells from the most to the least promising."""
+    if metric == POLAR:
+        directions, lengths = centres[:, :-1], np.exp(centres[:, -1] / 2)
+        spreads = np.sqrt(np.maximum(1 - squared_lengths(directions), 0) / directions.shape[1])
+        costs = -lengths * (unit_rows(queries) @ directions.T + _OPTIMISM * spreads)
+    else:
+        costs = dense_costs(metric, queries, centres)
     return np.argsort(round_scores(costs), kind="stable") if rounded else np.argsort(costs)
 
 
-def add_members(sums: np.ndarray, counts: np.ndarray, vectors: np.ndarray, cells: np.ndarray):
+def add_members(
+    sums: np.ndarray, counts: np.ndarray, vectors: np.ndarray, cells: np.ndarray
+) -> None:
     """Add vectors to the running sums and counts of their cells."""
     order = np.argsort(cells, kind="stable")
     present, starts, sizes = np.unique(cells[order], return_index=True, return_counts=True)
@@ -69,8 +108,7 @@ def first_distinct(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def starting_centres(sample: np.ndarray, count: int, metric: str) -> np.ndarray:
     """At most ``count`` well-spread centres for a shuffled sample, near ones next to each other."""
-    if metric == "cosine":
-        sample = unit_rows(sample)
+    sample, metric = cell_space(sample, metric), "l2" if metric == POLAR else metric
     if count <= _MOST_CAREFUL_SEEDS:
         centres = _spread_seeds(sample[:_SEED_POOL], count)
     else:

@@ -23,21 +23,8 @@ from vicinal.operators import probing
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.knn import other_neighbours, points_of, queries_of
-from vicinal.operators.top_k import (
-    Scoring,
-    hit_rows,
-    once_per_question,
-    tiled_lists,
-    top_k_join,
-)
-from vicinal.operators.training import (
-    PILOTS,
-    Training,
-    grouping_field,
-    learn_centres,
-    sample_size,
-    shuffled_sample,
-)
+from vicinal.operators.top_k import Scoring, hit_rows, once_per_question, tiled_lists, top_k_join
+from vicinal.operators.training import PILOTS, Training, learn_centres, sample_size, shuffled_sample
 from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
@@ -96,16 +83,15 @@ def _search_cells(
     sizes = centres.table["members"].to_numpy()
     two_levels = sizes.max() > TILE_DOCUMENTS.of(spark) and len(pilots) > 0
     recall_per_level = math.sqrt(recall) if two_levels else recall
-    trained = Training(centres, pilots)
-    probes = probing.calibrate_probes(placed, trained, field, recall_per_level, exact)
+    probes = probing.calibrate_probes(placed, Training(centres, pilots), recall_per_level, exact)
     # A miss counts once for each copy of a query, so popular ones look further.
     effort = F.least("copies", F.lit(_MOST_EFFORT))
-    queries, cells = probing.route_by_recall(queries, centres, field, probes, effort), len(centres)
+    queries, cells = probing.route_by_recall(queries, centres, probes, effort), len(centres)
     if two_levels:
         placed, sub_centres = _subdivide(placed, sizes, field)
         truth = probing.neighbour_cells(placed, pilots, k, exact)
         trials = probing.pilot_queries(spark, pilots, k)
-        trials = probing.route_by_recall(trials, centres, field, probes)
+        trials = probing.route_by_recall(trials, centres, probes)
         # No sub-cell is empty, so k of them always fill a result.
         sub_probes = max(k, _sub_probes(sub_centres, trials, truth, field, recall_per_level))
         queries = _reroute(materialize(queries), sub_centres, field, sub_probes * effort)
@@ -138,8 +124,7 @@ def _subdivide(placed: DataFrame, sizes: np.ndarray, field: Field) -> tuple[Data
     plan = pa.table({"cell": numbers, "parts": parts, "share": shares})
     planned = lookup_join(placed, placed.sparkSession.createDataFrame(plan), "cell", KEY)
     drawn = planned.withColumn("draw", F.expr(f"xxhash64('draw', {KEY}) / {2.0**64} + 0.5"))
-    field = grouping_field(field)
-    metric = field.metric
+    metric = "cosine" if field.metric == "cosine" else "l2"
 
     def seed_cell(sample: pa.Table) -> pa.Table:
         cell, count = sample["cell"][0].as_py(), sample["parts"][0].as_py()
@@ -153,7 +138,7 @@ def _subdivide(placed: DataFrame, sizes: np.ndarray, field: Field) -> tuple[Data
     seeded = samples.applyInArrow(seed_cell, f"{KEY} long, vector array<double>, group int")
     sub_centres = materialize(seeded)
     members = placed.selectExpr(f"{KEY} AS query_id", "vector", "array(cell) AS groups")
-    moved = _reroute(members, sub_centres, field, 1)
+    moved = _reroute(members, sub_centres, field.with_metric(metric), 1)
     placed = materialize(moved.selectExpr(f"query_id AS {KEY}", "vector", "groups[0] AS cell"))
     in_use = placed.selectExpr(f"cell AS {KEY}").distinct()
     return placed, materialize(sub_centres.join(in_use, KEY, "left_semi"))

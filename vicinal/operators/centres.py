@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.arrays import to_lists, to_matrix
-from vicinal.kernels.clustering import add_members, cell_order, chunks, nearest_cells
-from vicinal.kernels.measures import unit_rows
+from vicinal.kernels.clustering import add_members, cell_order, cell_space, chunks, nearest_cells
 from vicinal.operators.top_k import Scoring, hit_lists
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ordering import number_rows
@@ -32,15 +31,13 @@ from vicinal.schema import KEY, Field
 class Centres(ABC):
     """Centres numbered from 0. A tie in distance goes to the lower number."""
 
-    field: Field
-
     @staticmethod
     def of(frame: DataFrame, field: Field) -> Centres:
         """From ``(cell, name, members, centre)``: broadcast if they pass the size check."""
         table = collect_if_small(frame, 8 * field.dims)
         if table is None:
             return ShuffledCentres(materialize(frame), field)
-        return BroadcastCentres(frame.sparkSession, table.sort_by("cell"), field, rounded=True)
+        return BroadcastCentres(frame.sparkSession, table.sort_by("cell"), field.metric)
 
     @staticmethod
     def of_groups(points: DataFrame, group: str, field: Field) -> Centres:
@@ -52,7 +49,7 @@ class Centres(ABC):
             return ShuffledCentres(number_rows(means, "name", "cell"), field)
         cells = pa.array(np.arange(len(table), dtype=np.int32))
         numbered = table.sort_by("name").add_column(0, "cell", cells)
-        return BroadcastCentres(points.sparkSession, numbered, field, rounded=True)
+        return BroadcastCentres(points.sparkSession, numbered, field.metric)
 
     @abstractmethod
     def frame(self) -> DataFrame:
@@ -80,22 +77,21 @@ class Centres(ABC):
 class BroadcastCentres(Centres):
     """Centres that every task holds as one matrix.
 
-    :param rounded: compare distances at the 6 decimals that searches report.
-    :param directional: average unit-length vectors, so that long ones do not dominate.
+    :param learned: the centres are means in the metric's cell space, where long vectors do not
+        dominate. Given centres are plain means, compared at the 6 decimals that searches report.
     """
 
     spark: SparkSession
     table: pa.Table
-    field: Field
-    rounded: bool = False
-    directional: bool = False
+    metric: str
+    learned: bool = False
 
     @classmethod
-    def from_matrix(cls, spark: SparkSession, matrix: np.ndarray, field: Field) -> BroadcastCentres:
+    def from_matrix(cls, spark: SparkSession, matrix: np.ndarray, metric: str) -> BroadcastCentres:
         """Centres to be learned, named by their numbers."""
         numbers, members = np.arange(len(matrix), dtype=np.int32), np.zeros(len(matrix), np.int64)
         columns = {"cell": numbers, "name": numbers, "members": members, "centre": to_lists(matrix)}
-        return cls(spark, pa.table(columns), field, directional=field.metric == "cosine")
+        return cls(spark, pa.table(columns), metric, learned=True)
 
     @cached_property
     def matrix(self) -> np.ndarray:
@@ -119,7 +115,7 @@ class BroadcastCentres(Centres):
         return self._with_column("members", members)
 
     def assign(self, points: DataFrame) -> DataFrame:
-        shared, metric, rounded = self.shared, self.field.metric, self.rounded
+        shared, metric, rounded = self.shared, self.metric, not self.learned
 
         @F.arrow_udf("struct<cell: int, distance: double>")
         def nearest_centre(vectors: pa.Array) -> pa.Array:
@@ -130,7 +126,7 @@ class BroadcastCentres(Centres):
         return placed.select(*points.columns, "nearest.*")
 
     def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        shared, metric, rounded = self.shared, self.field.metric, self.rounded
+        shared, metric, rounded = self.shared, self.metric, not self.learned
 
         @F.arrow_udf("array<int>")
         def nearest_centres(vectors: pa.Array) -> pa.Array:
@@ -144,16 +140,16 @@ class BroadcastCentres(Centres):
         return self._unless_empty(queries).withColumn("groups", nearest_centres("vector"))
 
     def moved(self, points: DataFrame) -> BroadcastCentres:
-        shared, metric = self.shared, self.field.metric
-        rounded, directional = self.rounded, self.directional
+        shared, metric, learned = self.shared, self.metric, self.learned
 
         def member_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value
             sums, counts = np.zeros_like(centres), np.zeros(len(centres), np.int64)
             for batch in batches:
                 vectors = to_matrix(batch["vector"])
-                cells, _ = nearest_cells(vectors, centres, metric, rounded)
-                add_members(sums, counts, unit_rows(vectors) if directional else vectors, cells)
+                cells, _ = nearest_cells(vectors, centres, metric, rounded=not learned)
+                members = cell_space(vectors, metric) if learned else vectors
+                add_members(sums, counts, members, cells)
             cells = np.flatnonzero(counts).astype(np.int32)
             means = to_lists(sums[cells] / counts[cells, None])
             yield pa.record_batch({"cell": cells, "members": counts[cells], "mean": means})

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.arrays import elements, offsets, to_lists, to_matrix
-from vicinal.kernels.clustering import cell_order, chunks, nearest_cells
+from vicinal.kernels.clustering import cell_costs, cell_order, cell_space, chunks, nearest_cells
 from vicinal.kernels.codecs import unpack_matrix
-from vicinal.kernels.measures import dense_costs
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.operators.training import Training
@@ -53,19 +52,20 @@ def as_if_unseen(training: Training, field: Field, codec: str) -> Scoring:
     Those always share the pilot's cell, so they would make one probe look enough.
     """
     centres, pilots = training
-    metric, too_near = centres.field.metric, 0.0
+    metric, too_near = centres.metric, 0.0
     if len(pilots):
         cell_radius = np.median(nearest_cells(pilots, centres.matrix, metric)[1])
         too_near = cell_radius * (_COPY_RADIUS**2 if metric == "cosine" else _COPY_RADIUS)
 
     def unrelated(asked: pa.Array, stored: pa.Array) -> np.ndarray:
-        return dense_costs(metric, to_matrix(asked), unpack_matrix(stored, codec)) > too_near
+        others = cell_space(unpack_matrix(stored, codec), metric)
+        return cell_costs(to_matrix(asked), others, metric) > too_near
 
     return Scoring.of(ranking_field(field), {"vector": unrelated}, codec)
 
 
 def calibrate_probes(
-    entries: DataFrame, training: Training, field: Field, recall: float, scoring: Scoring
+    entries: DataFrame, training: Training, recall: float, scoring: Scoring
 ) -> dict[str, int]:
     """For several result sizes, the fewest probes that reach ``recall`` on the pilots.
 
@@ -80,14 +80,13 @@ def calibrate_probes(
     if not len(found):
         return all_cells
     pilot, rank, cell = (column.to_numpy() for column in found.columns)
-    turns = np.argsort(cell_order(pilots, centres.matrix, ranking_field(field).metric)) + 1
+    turns = np.argsort(cell_order(pilots, centres.matrix, centres.metric)) + 1
     return {str(k): math.ceil(np.quantile(turns[pilot, cell][rank <= k], recall)) for k in _DEPTHS}
 
 
 def route_by_recall(
     queries: DataFrame,
     centres: BroadcastCentres,
-    field: Field,
     probes: Mapping[str, int],
     effort: Column | int = 1,
 ) -> DataFrame:
@@ -97,8 +96,7 @@ def route_by_recall(
     have seen as many passing rows as an unfiltered query sees rows, so a selective filter ends
     in an exact search of the few cells that matter.
     """
-    sizes, shared = centres.table["members"].to_numpy(), centres.shared
-    metric = ranking_field(field).metric
+    sizes, shared, metric = centres.table["members"].to_numpy(), centres.shared, centres.metric
 
     @F.arrow_udf("array<int>")
     def probed_cells(asked: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import is_non_zero
 from vicinal.kernels.arrays import to_lists, to_matrix
-from vicinal.kernels.clustering import first_distinct, starting_centres
+from vicinal.kernels.clustering import POLAR, first_distinct, starting_centres
 from vicinal.kernels.measures import unit_rows
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.plans.sizing import MEBIBYTE
@@ -45,9 +45,9 @@ class Training(NamedTuple):
     pilots: np.ndarray
 
 
-def grouping_field(field: Field) -> Field:
-    """The field under the metric that forms its cells. An inner product is no distance."""
-    return field if field.metric == "cosine" else field.with_metric("l2")
+def cell_metric(field: Field) -> str:
+    """The metric that forms a field's cells. An inner product is no distance to cluster by."""
+    return field.metric if field.metric in ("cosine", "l2") else POLAR
 
 
 def sample_size(cells: int, dims: int) -> int:
@@ -63,15 +63,13 @@ def learn_centres(
     A bounded sample only provides the starting centres; each of the ``iterations`` of k-means
     then runs over all points.
     """
-    field = grouping_field(field)
     cells = max(1, min(cells, _CENTRE_BYTES // (8 * field.dims)))
     sample = shuffled_sample(points, KEY, sample_size(cells, field.dims), rows)
     # Pilots that had shaped the centres would find their neighbours too easily.
     seeding = sample[PILOTS:] if len(sample) >= 8 * PILOTS else sample
-    seeds = np.zeros((1, field.dims))
-    if len(sample):
-        seeds = starting_centres(seeding, cells, field.metric)
-    centres = BroadcastCentres.from_matrix(points.sparkSession, seeds, field)
+    metric = cell_metric(field)
+    seeds = starting_centres(seeding if len(sample) else np.zeros((1, field.dims)), cells, metric)
+    centres = BroadcastCentres.from_matrix(points.sparkSession, seeds, metric)
     for _ in range(iterations):
         centres = centres.moved(points)
     return Training(centres, first_distinct(sample, PILOTS))
@@ -84,7 +82,7 @@ def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
     matrix = centres.matrix[cells["cell"].to_numpy()]
     columns = {
         "cell": np.arange(len(cells), dtype=np.int32),
-        "centre": to_lists(unit_rows(matrix) if centres.directional else matrix),
+        "centre": to_lists(unit_rows(matrix) if centres.metric == "cosine" else matrix),
         "members": cells["members"],
         "mean_distance": cells["mean_distance"],
     }

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vicinal.errors import FailedPrecondition
+from vicinal.sources.files import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stored(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as Parquet to an unused path and read it back from there."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    write_parquet(frame, path, partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

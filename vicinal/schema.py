@@ -198,6 +198,12 @@ class Schema:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def ddl(self) -> str:
+        """The key and the fields as Spark columns, for reading a source without inference."""
+        columns = (f"`{field.name}` {field.spark_type.simpleString()}" for field in self)
+        return ", ".join([f"{KEY} string", *columns])
+
     def select(self, *names: str) -> Schema:
         """The schema of only these fields, in this order."""
         return Schema(self[name] for name in names)

@@ -1,11 +1,12 @@
-"""Small text files and file metadata, on whatever file system Spark is configured for."""
+"""Parquet and small text files, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -43,6 +44,13 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to an unused path. Coordinates rarely repeat, so no dictionary is tried on them."""
+    vectors = (name for name, kind in frame.dtypes if kind in ("array<float>", "array<double>"))
+    options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+    frame.write.options(**options).partitionBy(*partition_by).parquet(path)
+
+
 def row_groups(spark: SparkSession, file: str) -> int:
     """Into how many tasks a Parquet file can be split; other files count as one."""
     if not file.endswith(".parquet"):

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from vicinal.errors import AlreadyExists, FailedPrecondition, NotFound
 from vicinal.plans.scratch import empty_frame
 from vicinal.schema import KEY
-from vicinal.sources.files import Folder
+from vicinal.sources.files import Folder, write_parquet
 
 PART = "_part"
 TABLE = "_table"
@@ -104,14 +104,14 @@ class Store:
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``rows`` as a new part of a table and return the part's id."""
         part = self._next_part()
-        rows.write.partitionBy(*partition_by).parquet(self._location(table, part))
+        write_parquet(rows, self._location(table, part), partition_by)
         self._list(table, part, rows.schema)
         return part
 
     def append_split(self, tables: Sequence[str], rows: DataFrame) -> int:
         """In one pass, write each row to the table that its column ``_table`` names."""
         part = self._next_part()
-        rows.write.partitionBy(TABLE).parquet(f"{self.folder.path}/data/{PART}={part}")
+        write_parquet(rows, f"{self.folder.path}/data/{PART}={part}", [TABLE])
         for table in tables:
             if self.folder.exists(self._subfolder(table, part)):
                 self._list(table, part, rows.drop(TABLE).schema)
