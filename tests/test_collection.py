@@ -149,8 +149,8 @@ def test_insert_keeps_the_first_sound_row(filled, rows):
     assert reasons(report) == reasons(filled.reopen())
     assert reasons(report) == [
         ("", "invalid_argument", "pk: missing"),
-        ("a", "already_exists", ""),
-        ("c", "already_exists", ""),
+        ("a", "already_exists", "pk: already_exists"),
+        ("c", "already_exists", "pk: already_exists"),
         ("c", "invalid_argument", "vec: wrong_dimension, title: missing"),
     ]
 

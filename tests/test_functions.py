@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import true_distances, uniform, vector_frame
 from vicinal.errors import InvalidArgument
-from vicinal.functions import text, vectors
+from vicinal.functions import checks, text, vectors
 from vicinal.functions.filters import apply_filter, contain_any
 from vicinal.functions.quantization import round_to_half
 from vicinal.plans.scratch import local_frame
@@ -31,14 +31,15 @@ def test_distances(spark, metric):
 
 def test_sound_dense_vectors(spark):
     odd = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    found = evaluate(spark, vectors.is_dense_vector("x", 2), [[0.0, 3e38], *odd], "array<float>")
+    sound = F.expr(checks.sound_dense("x", 2))
+    found = evaluate(spark, sound, [[0.0, 3e38], *odd], "array<float>")
     assert found == [True] + [False] * len(odd)
 
 
 def test_sound_sparse_vectors(spark):
     sound = [{}, {0: 0.0, 2**32 - 1: -1.0}]
     odd = [None, {-1: 1.0}, {2**32: 1.0}, {1: None}, {1: math.nan}]
-    found = evaluate(spark, vectors.is_sparse_vector("x"), sound + odd, "map<bigint, float>")
+    found = evaluate(spark, F.expr(checks.sound_sparse("x")), sound + odd, "map<bigint, float>")
     assert found == [True] * len(sound) + [False] * len(odd)
 
 

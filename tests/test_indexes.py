@@ -25,6 +25,7 @@ from vicinal import (
     Schema,
     approximate_knn_join,
     neighbour_links,
+    scalar_field,
     text_field,
     vector_field,
 )
@@ -116,6 +117,23 @@ def test_filters_keep_recall_and_result_size(documents, batch, path):
         index.search(batch.but(where=[at_least("other", "since")]))
 
 
+@pytest.mark.parametrize(
+    ("condition", "visible", "source"),
+    [
+        ("year >= 5000", np.arange(6000) >= 5000, "vec.entries"),
+        ("year >= 0 AND site = 1", np.arange(6000) % 7 == 1, "documents"),
+    ],
+)
+def test_filters_use_the_index_if_able(spark, documents, batch, path, condition, visible, source):
+    schema = Schema([VEC, scalar_field("year", "int64"), scalar_field("site", "int64")])
+    collection = Collection.create(spark, path, schema, documents)
+    collection.create_index("vec", "ivf", include=["year"])
+    hits = collection.search("vec", batch, condition)
+    assert all(f"_table={source}" in file for file in hits.inputFiles())
+    distances = np.where(visible, true_distances("cosine", ASKED, STORED), np.inf)
+    assert recall_of(hits, distances, 10) > 0.95
+
+
 @pytest.mark.parametrize("kind", [IvfIndex, HnswIndex])
 def test_batches_too_large_to_broadcast(cramped, path, kind):
     index = kind.create(vector_frame(cramped, STORED[:200]), VEC, path)

@@ -31,7 +31,8 @@ def test_size_checks_measure_bytes_not_rows(spark):
         assert not sizing.fits_broadcast(narrow.selectExpr(f"struct({wide}) AS wide"))
         assert sizing.collect_if_small(narrow.selectExpr(f"{wide} AS wide"), row_bytes=8) is None
     assert sizing.fits_broadcast(narrow) and not sizing.fits_broadcast(session.range(5000))
-    assert sizing.collect_if_small(narrow, row_bytes=8).num_rows == 10
+    uneven = narrow.selectExpr("struct(id) AS id", "repeat('x', 100 * id) AS text")
+    assert_same_rows(sizing.collect_if_small(uneven, row_bytes=100), uneven)
     assert sizing.collect_if_small(session.range(5000), row_bytes=8) is None
 
 

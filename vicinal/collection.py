@@ -295,14 +295,15 @@ class Collection:
     ) -> DataFrame:
         """``(id, rank, pk, score)`` for a batch: by vector, or by BM25 in a string field.
 
-        The field's index is used if it can answer; otherwise the documents are searched exactly.
+        The field's index is used if it includes all filtered fields; otherwise the documents
+        are searched exactly.
         """
         field = self.schema[field if isinstance(field, str) else field.name]
         index = self.indexes().get(field.name)
-        if filter is None and index and index.can_answer(batch):
+        if index and (answerable := index.with_filter(batch, filter)):
             if isinstance(index, VectorIndex) and index.quantization:
-                return index.search_and_rescore(batch, self.documents())
-            return index.search(batch)
+                return index.search_and_rescore(answerable, self.documents())
+            return index.search(answerable)
         documents = apply_filter(self.documents(), filter)
         if field.data_type != "string":
             return knn_join(documents, field, batch)

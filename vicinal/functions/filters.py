@@ -36,11 +36,15 @@ def filter_sql(expression: str) -> str:
     return _CONTAIN_ANY.sub(rewrite, expression) if expression.strip() else "true"
 
 
+def filter_column(condition: Column | str) -> Column:
+    return F.expr(filter_sql(condition)) if isinstance(condition, str) else condition
+
+
 def apply_filter(documents: DataFrame, condition: Column | str | None) -> DataFrame:
     """The documents that pass a column or a text such as ``year >= 2020 AND kind = 'news'``."""
     if condition is None:
         return documents
     try:
-        return documents.where(filter_sql(condition) if isinstance(condition, str) else condition)
+        return documents.where(filter_column(condition))
     except AnalysisException as error:
         raise InvalidArgument(f"invalid filter {condition!r}") from error

@@ -1,19 +1,16 @@
-"""Strict typing of JSON members: a value either has the declared type or is a misfit.
+"""Strict typing of JSON members, as SQL text: a value has the declared type or is a misfit.
 
-``from_json`` would turn ``17`` into a string and ``"3"`` into a number. Variants remember what
-was written, so nothing is coerced.
+``from_json`` would turn ``17`` into a string. Variants remember what was written, so nothing
+is coerced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from vicinal.errors import NotSupported
-from vicinal.functions.vectors import ColumnOrName, all_finite, is_dense_vector
-from vicinal.schema import INTEGER_RANGES, SPARK_TYPES
+from vicinal.functions import checks
+from vicinal.schema import SPARK_TYPES
 
-_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_NUMBER = "BIGINT|DOUBLE|DECIMAL[(0-9,)]+"
 # What schema_of_variant may say about one value of each type. Integer literals are BIGINT,
 # except those beyond 63 bits.
 _WRITTEN_AS = {
@@ -22,7 +19,7 @@ _WRITTEN_AS = {
     "int32": "BIGINT",
     "int64": "BIGINT",
     "uint32": "BIGINT",
-    "uint64": r"BIGINT|DECIMAL\((19|20),0\)",
+    "uint64": "BIGINT|DECIMAL[(](19|20),0[)]",
     "float": _NUMBER,
     "double": _NUMBER,
     "fp32": _NUMBER,
@@ -35,63 +32,63 @@ JSON_TYPES = (
 )
 
 
-def json_members(text: ColumnOrName) -> Column:
+def json_members(text: str) -> str:
     """The members of a JSON object as ``map<string, variant>``.
 
     Null unless the text is exactly one object that names no member twice.
     """
     # The parser ignores whatever follows a complete value. Only if the text is one value does
     # a seal computed from it come out as the second element of this array.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def opened(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "map<string, variant>"))
-
-    return F.transform(F.array(F.try_parse_json(sealed)), opened)[0]
+    seal = f"xxhash64({text})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    intact = f"try_variant_get(pair, '$[1]', 'bigint') = {seal}"
+    members = "try_variant_get(pair, '$[0]', 'map<string, variant>')"
+    return _let("pair", sealed, f"if({intact}, {members}, NULL)")
 
 
-def is_absent(member: Column) -> Column:
+def is_absent(member: str) -> str:
     """The member is missing or JSON null."""
-    return F.isnull(member) | F.is_variant_null(member)
+    return f"({member} IS NULL OR is_variant_null({member}))"
 
 
-def typed_value(member: Column, data_type: str, dims: Column | int | None = None) -> Column:
+def typed_value(member: str, data_type: str, dims: int | str | None = None) -> str:
     """A member as a value of ``data_type``; null if it is absent or does not fit."""
     if data_type not in JSON_TYPES:
         raise NotSupported(f"{data_type} fields cannot be read from JSON")
     if data_type == "sparse_fp32":
         return _sparse_value(member)
     shape, _, element = data_type.rpartition("_")
-    pattern = rf"ARRAY<(VOID|{_WRITTEN_AS[element]})>" if shape else _WRITTEN_AS[element]
-    fits = _written_as(member, pattern)
-    value = F.try_variant_get(member, "$", SPARK_TYPES[data_type].simpleString())
+    values = "typed" if shape else "array(typed)"
     if shape == "vector":
-        fits &= is_dense_vector(value, F.lit(dims))
+        fits = checks.sound_dense(values, dims or "NULL")
     elif element in ("float", "double"):
-        fits &= all_finite(value if shape else F.array(value))
-    elif shape:
-        fits &= F.forall(value, lambda item: F.isnotnull(item))
+        fits = checks.all_finite(values)
     elif element in ("uint32", "uint64"):
-        fits &= value.between(*(F.expr(str(limit)) for limit in INTEGER_RANGES[element]))
-    return F.when(fits, value)
-
-
-def _written_as(member: Column, pattern: str) -> Column:
-    return F.schema_of_variant(member).rlike(f"^({pattern})$")
-
-
-def _sparse_value(member: Column) -> Column:
-    entries = F.try_variant_get(member, "$", "map<string, variant>")
-    names, numbers = F.map_keys(entries), F.map_values(entries)
-    indices, weights = names.try_cast("array<bigint>"), numbers.try_cast("array<float>")
-    highest = INTEGER_RANGES["uint32"][1]
-    fits = (
-        F.forall(names, lambda name: name.rlike(r"\A[0-9]+\z"))
-        & F.forall(indices, lambda index: index <= highest)
-        & (F.size(F.array_distinct(indices)) == F.size(indices))
-        & F.forall(numbers, lambda number: _written_as(number, _NUMBER))
-        & all_finite(weights)
-    )
-    return F.when(fits, F.map_from_arrays(indices, weights))
+        fits = f"NOT {checks.any_outside(values, element)}"
+    else:
+        fits = f"forall({values}, item -> item IS NOT NULL)"
+    pattern = f"ARRAY<(VOID|{_WRITTEN_AS[element]})>" if shape else _WRITTEN_AS[element]
+    cast = f"try_variant_get({member}, '$', '{SPARK_TYPES[data_type].simpleString()}')"
+    return _let("typed", cast, f"if({_written_as(member, pattern)} AND {fits}, typed, NULL)")
+
+
+def _sparse_value(member: str) -> str:
+    entries = f"try_variant_get({member}, '$', 'map<string, variant>')"
+    indices = "try_cast(map_keys(entries) AS array<bigint>)"
+    weights = "try_cast(map_values(entries) AS array<float>)"
+    fits = rf"""forall(map_keys(entries), name -> name RLIKE r'\A0*[0-9]{{1,10}}\z')
+        AND NOT {checks.any_outside(indices, "uint32")}
+        AND size(array_distinct({indices})) = size(entries)
+        AND forall(map_values(entries), number -> {_written_as("number", _NUMBER)})
+        AND {checks.all_finite("weights")}"""
+    vector = f"if({fits}, map_from_arrays({indices}, weights), NULL)"
+    return _let("entries", entries, _let("weights", weights, vector))
+
+
+def _written_as(member: str, pattern: str) -> str:
+    return f"schema_of_variant({member}) RLIKE '^({pattern})$'"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is then evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

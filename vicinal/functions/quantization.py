@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vicinal.functions.checks import HALF_OVERFLOW
 from vicinal.functions.vectors import ColumnOrName
 from vicinal.kernels import codecs
 from vicinal.kernels.arrays import offsets, whole
@@ -14,14 +15,6 @@ from vicinal.kernels.arrays import offsets, whole
 QUANTIZATIONS = ("fp16", "int8", "int4")
 PACKED_TYPE = "struct<dims: int, scale: double, codes: binary>"
 
-# The smallest magnitude that becomes infinite in IEEE half precision.
-HALF_OVERFLOW = 65520
-
-
-def fits_half(vector: ColumnOrName) -> Column:
-    """Every coordinate stays finite in half precision."""
-    return (F.array_max(vector) < HALF_OVERFLOW) & (F.array_min(vector) > -HALF_OVERFLOW)
-
 
 def round_to_half(value: Column) -> Column:
     """The nearest half-precision number, ties to even, as a float."""

@@ -1,56 +1,16 @@
-"""Checks and distances on vector columns, evaluated in the JVM in double precision."""
+"""Distances between vector columns, evaluated in the JVM in double precision."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vicinal.errors import InvalidArgument
 from vicinal.kernels.measures import SCORE_DECIMALS
-from vicinal.schema import DOT, INTEGER_RANGES, Field
+from vicinal.schema import DOT, Field
 
 ColumnOrName = Column | str
 
 
-def all_finite(values: ColumnOrName) -> Column:
-    """The array exists and holds no null, NaN or infinity. Never null."""
-    # array_contains is null rather than false when the array holds a null.
-    nan, above, below = (
-        F.array_contains(values, F.expr(f"float('{odd}')")) for odd in ("NaN", "Inf", "-Inf")
-    )
-    return (nan | above | below).eqNullSafe(False)
-
-
-def is_dense_vector(vector: ColumnOrName, dims: int | Column) -> Column:
-    """The vector holds exactly ``dims`` finite numbers. Never null."""
-    return F.array_size(vector).eqNullSafe(dims) & all_finite(vector)
-
-
-def is_non_zero(vector: ColumnOrName) -> Column:
-    """The vector has a direction."""
-    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
-
-
-def has_bad_index(sparse: ColumnOrName) -> Column:
-    """Some index of the sparse vector is not an unsigned 32-bit integer. Never null."""
-    lowest, highest = INTEGER_RANGES["uint32"]
-    indices = F.map_keys(sparse)
-    return ((F.array_min(indices) < lowest) | (F.array_max(indices) > highest)).eqNullSafe(True)
-
-
-def is_sparse_vector(sparse: ColumnOrName) -> Column:
-    """The map exists, with finite weights at unsigned 32-bit indices. Never null."""
-    return all_finite(F.map_values(sparse)) & ~has_bad_index(sparse)
-
-
-def is_searchable(field: Field, vector: ColumnOrName | None = None) -> Column:
-    """``vector``, by default the field's own column, is a sound value of a vector field."""
-    vector = field.name if vector is None else vector
-    if not field.is_vector:
-        raise InvalidArgument(f"field {field.name!r} is not a vector that can be searched")
-    return is_sparse_vector(vector) if field.is_sparse else is_dense_vector(vector, field.dims)
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

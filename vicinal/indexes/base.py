@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, fields
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vicinal.errors import NotSupported
 from vicinal.operators.batch import QueryBatch
@@ -54,9 +54,13 @@ class Index(ABC):
         return {self.field.name}
 
     def can_answer(self, batch: QueryBatch) -> bool:
-        """Whether the index can rank documents for this batch, filters included."""
+        """Whether the index can rank documents for this batch, its conditions included."""
         return False
 
+    def with_filter(self, batch: QueryBatch, condition: Column | str | None) -> QueryBatch | None:
+        """The batch under one more filter, shared by all, if the index can then answer it."""
+        return batch if condition is None and self.can_answer(batch) else None
+
     def build(self, documents: DataFrame) -> None:
         """Index these documents in place of whatever the field's index held."""
         self.drop()

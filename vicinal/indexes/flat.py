@@ -6,14 +6,19 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
-from vicinal.functions.quantization import QUANTIZATIONS, fits_half, pack
+from vicinal.functions.checks import overflows_half
+from vicinal.functions.filters import filter_column
+from vicinal.functions.quantization import QUANTIZATIONS, pack
 from vicinal.functions.vectors import squared_length
 from vicinal.indexes.base import Index
+from vicinal.kernels.masks import overlaps
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.conditions import Condition
 from vicinal.operators.knn import points_of, rescore
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.schema import KEY, METRICS, Field
@@ -54,6 +59,17 @@ class VectorIndex(Index):
     def can_answer(self, batch: QueryBatch) -> bool:
         return batch.filtered_fields() <= set(self.include)
 
+    def with_filter(self, batch: QueryBatch, condition: Column | str | None) -> QueryBatch | None:
+        if condition is None or not self.include:
+            return super().with_filter(batch, condition)
+        passes = filter_column(condition)
+        try:
+            self.entries().select("fields.*").select(passes)
+        except AnalysisException:
+            return None
+        shared = Condition(self.include[0], passes, F.array(F.lit(True)), overlaps)
+        return super().with_filter(batch.but(where=[*batch.where, shared]), None)
+
     def entries(self) -> DataFrame:
         """One row per indexed document, with its packed ``vector``."""
         return self.store.live(self._table("entries"))
@@ -75,7 +91,7 @@ class VectorIndex(Index):
         points = points_of(documents, self.field, *kept)
         if self.field.metric == "mips_l2":
             points = points.withColumn("squared_length", squared_length("vector"))
-        return points.where(fits_half("vector")) if self.codec == "fp16" else points
+        return points.where(f"NOT {overflows_half('vector')}") if self.codec == "fp16" else points
 
     def _packed(self, points: DataFrame) -> DataFrame:
         return points.withColumn("vector", pack("vector", self.codec))

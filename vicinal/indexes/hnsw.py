@@ -7,7 +7,6 @@ One graph over a whole table could only be walked with a join per hop. Self-cont
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -42,7 +41,7 @@ class HnswIndex(IvfIndex):
 
     m: int = 16
     ef_construction: int = 200
-    ef_search: int = 100
+    ef_search: int = 64
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -63,26 +62,29 @@ class HnswIndex(IvfIndex):
 
     def _arranged(self, entries: DataFrame) -> DataFrame:
         entries = materialize(entries)
-        shards = F.ceil(F.count("*") / SHARD_NODES).alias("shards")
-        splits = materialize(entries.groupBy("cell").agg(shards))
-        tasks = task_count(self.store.spark, splits.agg(F.sum("shards")).first()[0] or 0)
-        # Shards of different writes to one cell must not share an id.
-        shard = f"xxhash64('{uuid.uuid4().hex}', cell, pmod(xxhash64({KEY}), shards))"
-        uniform = f"(pmod(xxhash64('level', {KEY}), {2**52}) + 1) / {2**52}"
-        nodes = (
-            lookup_join(entries, splits, "cell", KEY)
-            .selectExpr(*entries.columns, f"{shard} AS shard", f"{uniform} AS draw")
-            .withColumn("level", F.expr(f"int(-log({self.m}, draw))"))
+        per_cell = F.ceil(F.count("*") / SHARD_NODES).alias("shards")
+        splits = materialize(entries.groupBy("cell").agg(per_cell))
+        shards = splits.agg(F.sum("shards")).first()[0] or 1
+        tasks = task_count(self.store.spark, shards)
+        slot = f"pmod(xxhash64({KEY}), shards)"
+        nodes = lookup_join(entries, splits, "cell", KEY).selectExpr(
+            *entries.columns,
+            # Shards of different writes to one cell must not share an id.
+            f"xxhash64({self.store.next_number()}, cell, {slot}) AS shard",
+            # The shards of a large cell go to tasks in runs, so that its files are not tiny.
+            f"{slot} div {math.ceil(shards / tasks)} AS run",
+            f"(pmod(xxhash64('level', {KEY}), {2**52}) + 1) / {2**52} AS draw",
+            f"int(-log({self.m}, draw)) AS level",
         )
-        schema = T.StructType(list(nodes.drop("draw").schema)).add("node", "integer")
+        schema = T.StructType(list(nodes.drop("run", "draw").schema)).add("node", "integer")
         schema.add("shard_size", "integer").add("links", T.ArrayType(T.ArrayType(T.IntegerType())))
         settings = ranking_field(self.field).metric, self.codec, self.m, self.ef_construction
 
         def link(rows: pa.Table) -> pa.Table:
-            return link_shard(rows, *settings)
+            return link_shard(rows.drop_columns("run"), *settings)
 
-        graphs = nodes.repartition(tasks, "shard").groupBy("shard").applyInArrow(link, schema)
-        return graphs.sortWithinPartitions("cell", "shard", "node")
+        by_shard = nodes.repartition(tasks, "cell", "run").groupBy("cell", "run", "shard")
+        return by_shard.applyInArrow(link, schema).sortWithinPartitions("cell", "shard", "node")
 
     def _scanned(self, batch: QueryBatch) -> tuple[list[str], Scoring]:
         columns, scan = super()._scanned(batch)

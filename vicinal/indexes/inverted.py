@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
-from vicinal.functions.vectors import is_searchable
+from vicinal.functions.checks import searchable
 from vicinal.indexes.base import Index
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import list_postings, shared_counts, wanted_values
@@ -66,7 +66,7 @@ class SparseIndex(PostingsIndex):
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         if added is not None:
-            sound = added.where(is_searchable(self.field))
+            sound = added.where(searchable(self.field))
             entries = F.explode(self.field.name).alias("value", "weight")
             self._append_postings(sound.select(KEY, entries))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import is_non_zero
+from vicinal.functions.checks import non_zero
 from vicinal.indexes import IvfIndex
 from vicinal.jobs.tables import CONTENT_VEC, read_table, search_requests
 from vicinal.operators.centres import Centres
@@ -33,7 +33,7 @@ def ivf_train_centroids(
 ) -> DataFrame:
     """Learn and store up to 32 unit-length cosine centres, with each cell's size and spread."""
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC)
-    directed = spread_for_passes(points.where(is_non_zero("vector")))
+    directed = spread_for_passes(points.where(non_zero("vector")))
     rows = directed.count()
     trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, rows, TRAINING_ITERATIONS)
     cells = describe_cells(trained.centres, directed)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions import vectors
+from vicinal.functions import checks, vectors
 from vicinal.jobs.tables import CONTENT_VEC, SPARSE_VEC, TITLE_VEC, read_table, search_requests
 from vicinal.operators import quality
 from vicinal.operators.fusion import RankFusion, fuse
@@ -103,7 +103,7 @@ def _with_vectors(
 ) -> DataFrame:
     sides = [read_table(spark, data_dir, table) for table in ("search_requests", "articles")]
     for field in fields if only_sound else ():
-        sides = [side.where(vectors.is_searchable(field)) for side in sides]
+        sides = [side.where(checks.searchable(field)) for side in sides]
     return quality.with_both_sides(pairs, "request_id", *sides, [field.name for field in fields])
 
 
@@ -112,8 +112,7 @@ def _sides(field: Field) -> tuple[str, str]:
 
 
 def _both_sound(field: Field) -> Column:
-    asked, held = (vectors.is_searchable(field, side) for side in _sides(field))
-    return asked & held
+    return F.expr(" AND ".join(checks.searchable(field, side) for side in _sides(field)))
 
 
 def _similarity(field: Field) -> Column:

@@ -6,14 +6,14 @@ entry point. Links are rows of node numbers, padded with -1.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from vicinal.kernels.arrays import elements, lengths, offsets, steps, to_matrix, whole
+from vicinal.kernels.arrays import elements, lengths, offsets, steps, whole
 from vicinal.kernels.codecs import unpack_matrix
-from vicinal.kernels.measures import Measure, dense_costs, dense_measure, squared_lengths, unit_rows
+from vicinal.kernels.measures import Measure, dense_costs, dense_measure
 
 
 def link_shard(nodes: pa.Table, metric: str, codec: str, m: int, ef_construction: int) -> pa.Table:
@@ -50,17 +50,19 @@ def _diverse_neighbours(
     costs: np.ndarray, eligible: np.ndarray, explored: int, keep: int
 ) -> np.ndarray:
     """Of each node's ``explored`` nearest, prefer those nearer to it than to any earlier pick."""
-    rows, width = np.arange(len(costs)), min(max(explored, keep), len(costs))
+    width = min(max(explored, keep), len(costs))
     reachable = np.where(eligible, costs, np.inf)
     nearest = np.argpartition(reachable, width - 1, axis=1)[:, :width]
-    nearest = np.take_along_axis(nearest, reachable[rows[:, None], nearest].argsort(), axis=1)
-    own = reachable[rows[:, None], nearest]
-    open_, picked = np.isfinite(own), np.zeros(own.shape, bool)
+    nearest = np.take_along_axis(nearest, np.take_along_axis(reachable, nearest, 1).argsort(), 1)
+    own = np.take_along_axis(reachable, nearest, 1)
+    picked = np.zeros(own.shape, bool)
+    # The candidates still open, of all nodes, as positions in the flattened matrix.
+    open_slots = np.flatnonzero(np.isfinite(own))
     for _ in range(keep):
-        rows = rows[open_[rows].any(axis=1)]
-        first = open_[rows].argmax(axis=1)
-        picked[rows, first], open_[rows, first] = True, False
-        open_[rows] &= costs[nearest[rows, first][:, None], nearest[rows]] > own[rows]
+        candidates, first = nearest.take(open_slots), np.diff(open_slots // width, prepend=-1) > 0
+        picked.flat[open_slots[first]] = True
+        latest_pick = candidates[first][np.cumsum(first) - 1]
+        open_slots = open_slots[~first & (costs[latest_pick, candidates] > own.take(open_slots))]
     preferred = np.argsort(~picked, axis=1, kind="stable")[:, :keep]
     return np.take_along_axis(np.where(np.isfinite(own), nearest, -1), preferred, axis=1)
 
@@ -90,14 +92,11 @@ def graph_measure(metric: str, codec: str, ef_search: int) -> Measure:
         size = nodes["shard_size"][0].as_py()
         if len(nodes) != size or nodes["shard"][0] != nodes["shard"][-1]:
             return scan(queries, nodes)
-        asked, vectors = to_matrix(queries["vector"]), unpack_matrix(nodes["vector"], codec)
-        wanted = queries["k"].to_numpy()
-        costs = _walk(asked, vectors, _layers(nodes), metric, max(ef_search, wanted.max()))
-        if metric == "mips_l2":
-            offset = squared_lengths(asked) + queries["ceiling"].to_numpy()
-            costs = np.sqrt(np.maximum(offset[:, None] + 2.0 * (costs - 1.0), 0.0))
+        wanted = np.maximum(queries["k"].to_numpy(), ef_search)
+        vectors = nodes.select(["vector"])
+        costs = _walk(lambda some: scan(queries, vectors.take(some)), _layers(nodes), wanted.max())
         # A walk can get stuck among copies of one vector, which link only to each other.
-        stuck = np.flatnonzero(np.isfinite(costs).sum(axis=1) < np.maximum(wanted, ef_search))
+        stuck = np.flatnonzero(np.isfinite(costs).sum(axis=1) < wanted)
         if len(stuck):
             costs[stuck] = scan(queries.take(stuck), nodes)
         return costs
@@ -115,37 +114,34 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
 
 
 def _walk(
-    queries: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray], metric: str, beam: int
+    costs_of: Callable[[np.ndarray], np.ndarray], layers: list[np.ndarray], beam: int
 ) -> np.ndarray:
-    """Beam search from the top layer down, for all queries in step."""
-    if metric == "cosine":
-        queries, vectors = unit_rows(queries), unit_rows(vectors)
-    costs = np.full((len(queries), len(vectors)), np.inf)
-
-    def visit(reached: np.ndarray) -> None:
-        for row in np.flatnonzero(reached.any(axis=1)):
-            nodes = reached[row].nonzero()[0]
-            near = vectors.take(nodes, axis=0)
-            if metric == "l2":
-                costs[row, nodes] = np.sqrt(squared_lengths(near - queries[row]))
-            else:
-                costs[row, nodes] = 1.0 - near @ queries[row]
-
-    visit(np.ones((len(queries), 1), bool))
-    for links in reversed(layers):
-        known = costs[:, : len(links)]
-        last = min(beam, len(links)) - 1 if links is layers[0] else 0
+    """Beam search from the top layer down, for all queries in step.
+
+    The first query to reach a node has it scored for all of them, by one matrix product.
+    """
+    entry = costs_of(np.zeros(1, int))
+    visited = np.full((len(entry), len(layers[0])), np.inf)
+    visited[:, :1] = entry
+    scored, is_scored = np.empty_like(visited), np.zeros(len(layers[0]), bool)
+    # Every layer is crossed greedily; only then does the beam open on the bottom one.
+    for links, width in [*((layer, 1) for layer in reversed(layers)), (layers[0], beam)]:
+        size = len(links)
+        known, last = visited[:, :size], min(width, size) - 1
         waiting = np.isfinite(known)
         while True:
             in_beam = known <= np.partition(known, last, axis=1)[:, last, None]
-            rows, nodes = np.divmod(np.flatnonzero(waiting & in_beam), len(links))
+            rows, nodes = np.divmod(np.flatnonzero(waiting & in_beam), size)
             if not len(rows):
                 break
             waiting[rows, nodes] = False
             # The padding of the links lands in one spare column.
-            reached = np.zeros((len(queries), len(links) + 1), bool)
+            reached = np.zeros((len(known), size + 1), bool)
             reached[rows[:, None], links[nodes]] = True
             fresh = reached[:, :-1] & np.isinf(known)
-            visit(fresh)
+            unscored = np.flatnonzero(fresh.any(axis=0) & ~is_scored[:size])
+            if len(unscored):
+                scored[:, unscored], is_scored[unscored] = costs_of(unscored), True
+            known[:] = np.where(fresh, scored[:, :size], known)
             waiting |= fresh
-    return costs
+    return visited

@@ -12,7 +12,8 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.writes import SEQUENCE
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.scratch import materialize, stored
-from vicinal.plans.sizing import spread
+from vicinal.plans.sizing import MEBIBYTE, spread
+from vicinal.schema import Schema
 from vicinal.sources.json_lines import UNKNOWN_COLLECTION, parse_documents
 
 BATCH_COUNTS = "batch_counts"
@@ -87,7 +88,7 @@ def import_json_lines(
 
     def load(name: str) -> WriteReport:
         own = staged.where(F.col("target") == targets[name])
-        numbered = spread(own.selectExpr("line_id AS _line", "json_text"), 4 << 20)
+        numbered = spread(own.selectExpr("line_id AS _line", "json_text"), 4 * MEBIBYTE)
         documents = parse_documents(numbered, "json_text", collections[name].schema)
         return collections[name].insert(materialize(documents), "_line")
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import ColumnOrName, is_searchable
+from vicinal.functions.checks import searchable
+from vicinal.functions.vectors import ColumnOrName
 from vicinal.kernels.masks import Mask
 from vicinal.operators.conditions import Condition, as_column
 from vicinal.schema import Field
@@ -47,16 +48,16 @@ class QueryBatch:
 
     def refused(self, field: Field) -> DataFrame:
         """``(id, reason)`` of the queries that a search of ``field`` leaves unanswered."""
-        bad_vector = ~is_searchable(field, self.query_for(field))
-        bad_k = F.zeroifnull(F.lit(self.k)) < 1
-        reason = F.when(bad_vector, "bad_vector").when(bad_k, "bad_top_k")
-        return self.frame.select(self.id, reason.alias("reason")).where("reason IS NOT NULL")
+        reason = f"""CASE WHEN NOT {searchable(field, "vector")} THEN 'bad_vector'
+            WHEN zeroifnull(k) < 1 THEN 'bad_top_k' END AS reason"""
+        asked = self.frame.select(self.id, F.lit(self.k), self.query_for(field))
+        judged = asked.toDF("query_id", "k", "vector").selectExpr("query_id", reason)
+        return self.named(judged.where("reason IS NOT NULL"))
 
     def vectors(self, field: Field) -> DataFrame:
         """The answerable queries as ``(query_id, k, vector)`` followed by their filter values."""
-        vector = self.query_for(field)
-        sound = self.but(frame=self.frame.where(is_searchable(field, vector)))
-        return sound.rows((F.map_entries(vector) if field.is_sparse else vector).alias("vector"))
+        sound = self.rows(self.query_for(field).alias("vector")).where(searchable(field, "vector"))
+        return sound.withColumn("vector", F.map_entries("vector")) if field.is_sparse else sound
 
     def rows(self, *columns: Column) -> DataFrame:
         """``(query_id, k, *columns)`` followed by the filter values, for queries with ``k > 0``."""

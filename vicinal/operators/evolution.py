@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import AlreadyExists, InvalidArgument, NotSupported
-from vicinal.operators.validation import outside_range
+from vicinal.functions import checks
 from vicinal.schema import INTEGER_RANGES, KEY, Field, Schema
 
 
@@ -49,11 +49,11 @@ def with_column_renamed(schema: Schema, name: str, new_name: str) -> Schema:
 def backfill(documents: DataFrame, column: NewColumn) -> DataFrame:
     """The documents with the column's default. A value outside its range becomes null."""
     field = column.field
+    value = f"try_cast(({column.default or 'NULL'}) AS {field.spark_type.simpleString()})"
+    if field.data_type in INTEGER_RANGES:
+        value = f"if({checks.any_outside(f'array({value})', field.data_type)}, NULL, {value})"
     try:
-        value = F.expr(column.default or "NULL").try_cast(field.spark_type)
-        if field.data_type in INTEGER_RANGES:
-            value = F.when(~outside_range(field.data_type, value, value), value)
-        filled = documents.withColumn(field.name, value)
+        filled = documents.withColumn(field.name, F.expr(value))
     except AnalysisException as error:
         raise InvalidArgument(f"invalid default {column.default!r}") from error
     if not field.nullable and not filled.where(F.isnull(field.name)).isEmpty():

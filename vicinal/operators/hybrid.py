@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import OK
-from vicinal.functions.vectors import all_finite, is_searchable, similarity
+from vicinal.functions import checks
+from vicinal.functions.vectors import similarity
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.fusion import (
     DEFAULT_CANDIDATES,
@@ -33,8 +33,8 @@ def search_arms(
     search: Search, fields: Sequence[Field], batch: QueryBatch, candidates: int = DEFAULT_CANDIDATES
 ) -> list[Arm]:
     """One list per field for the queries with a sound vector, under its name, for every field."""
-    complete = reduce(and_, map(is_searchable, fields), F.lit(True))
-    asked = batch.but(frame=batch.frame.where(complete), k=candidates)
+    complete = reduce(DataFrame.where, map(checks.searchable, fields), batch.frame)
+    asked = batch.but(frame=complete, k=candidates)
     spark = batch.frame.sparkSession
     return side_by_side(spark, lambda field: Arm(search(field, asked), field), fields)
 
@@ -57,27 +57,20 @@ def request_outcome(fields: Sequence[Field]) -> Column:
     Such a request has ``arms``, a list of ``(field_name, dense, sparse, candidates)``, and
     ``weights``, one per arm, or null to fuse by rank with ``rank_constant``.
     """
-
-    def unknown(arm: Column) -> Column:
-        return ~arm["field_name"].isin([field.name for field in fields]).eqNullSafe(True)
-
-    def misshapen(arm: Column) -> Column:
-        faults = (
-            (arm["field_name"] == field.name) & ~is_searchable(field, _arm_vector(arm, field))
-            for field in fields
-        )
-        return reduce(or_, faults)
-
-    one_weight_each = F.expr("array_size(weights) = array_size(arms)") & all_finite("weights")
-    return (
-        F.when(F.expr("coalesce(array_size(arms), 0) < 2"), "too_few_arms")
-        .when(F.exists("arms", unknown), "unknown_field")
-        .when(F.exists("arms", misshapen), "bad_vector")
-        .when(F.expr("array_min(arms.candidates) < 1"), "bad_candidates")
-        .when(F.isnotnull("weights") & ~one_weight_each, "bad_weights")
-        .when(F.expr("weights IS NULL AND rank_constant < 0"), "bad_constant")
-        .otherwise(OK)
+    names = ", ".join(f"'{field.name}'" for field in fields)
+    sound = " ".join(
+        f"WHEN '{field.name}' THEN {checks.searchable(field, f'arm.{_vector_name(field)}')}"
+        for field in fields
     )
+    return F.expr(f"""CASE
+        WHEN zeroifnull(array_size(arms)) < 2 THEN 'too_few_arms'
+        WHEN exists(arms, arm -> (arm.field_name IN ({names})) IS NOT TRUE) THEN 'unknown_field'
+        WHEN exists(arms, arm -> NOT CASE arm.field_name {sound} END) THEN 'bad_vector'
+        WHEN array_min(arms.candidates) < 1 THEN 'bad_candidates'
+        WHEN weights IS NOT NULL AND NOT {checks.sound_dense("weights", "array_size(arms)")}
+            THEN 'bad_weights'
+        WHEN weights IS NULL AND rank_constant < 0 THEN 'bad_constant'
+        ELSE '{OK}' END""")
 
 
 def serve_requests(search: Search, fields: Sequence[Field], batch: QueryBatch) -> DataFrame:
@@ -104,7 +97,7 @@ def serve_requests(search: Search, fields: Sequence[Field], batch: QueryBatch) -
             frame=arms.where(F.col("_arm.field_name") == field.name),
             id="_ticket",
             k=F.coalesce("_arm.candidates", F.lit(DEFAULT_CANDIDATES)),
-            query=_arm_vector(F.col("_arm"), field),
+            query=f"_arm.{_vector_name(field)}",
         )
         weighted = F.col("_ticket.weight") * similarity(field, F.col("score"))
         share = F.coalesce(weighted, reciprocal_rank(F.col("_ticket.constant")))
@@ -115,5 +108,5 @@ def serve_requests(search: Search, fields: Sequence[Field], batch: QueryBatch) -
     return fused.select(F.col("request").alias(batch.id), "rank", KEY, "fused_score")
 
 
-def _arm_vector(arm: Column, field: Field) -> Column:
-    return arm["sparse" if field.is_sparse else "dense"]
+def _vector_name(field: Field) -> str:
+    return "sparse" if field.is_sparse else "dense"

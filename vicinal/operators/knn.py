@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions import vectors
+from vicinal.functions import checks, vectors
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.top_k import Scoring, hit_lists, hit_rows, top_k_join
 from vicinal.plans.joins import fetch_join
@@ -23,7 +23,7 @@ _PAIR_SCORES = {
 def points_of(documents: DataFrame, field: Field, *columns: Column | str) -> DataFrame:
     """``(pk, vector, *columns)`` of the documents whose ``field`` can be searched."""
     vector = F.map_entries(field.name) if field.is_sparse else F.col(field.name)
-    sound = documents.where(vectors.is_searchable(field))
+    sound = documents.where(checks.searchable(field))
     return sound.select(KEY, vector.alias("vector"), *columns)
 
 

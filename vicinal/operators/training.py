@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import is_non_zero
+from vicinal.functions.checks import non_zero
 from vicinal.kernels.arrays import to_lists, to_matrix
 from vicinal.kernels.clustering import POLAR, first_distinct, starting_centres
 from vicinal.kernels.measures import unit_rows
@@ -92,6 +92,6 @@ def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
 def shuffled_sample(vectors: DataFrame, id: str, size: int, rows: int) -> np.ndarray:
     """The non-zero vectors of at most ``size`` of about ``rows`` rows, the same on every run."""
     share, draw = min(1.0, 1.25 * size / max(rows, 1)), F.xxhash64(id)
-    drawn = vectors.where((draw <= (2 * share - 1) * 2.0**63) & is_non_zero("vector"))
+    drawn = vectors.where(draw <= (2 * share - 1) * 2.0**63).where(non_zero("vector"))
     sample = drawn.select(draw.alias("draw"), "vector").orderBy("draw").limit(size)
     return to_matrix(sample.toArrow()["vector"])

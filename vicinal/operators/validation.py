@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vicinal.errors import InvalidArgument
-from vicinal.functions.quantization import fits_half, round_to_half
-from vicinal.functions.vectors import all_finite, has_bad_index
-from vicinal.schema import INTEGER_RANGES, KEY, Field, Schema
+from vicinal.functions import checks
+from vicinal.functions.quantization import round_to_half
+from vicinal.schema import KEY, Field, Schema
 
 PROBLEMS = "_problems"
 
@@ -32,20 +31,20 @@ def check_rows(rows: DataFrame, schema: Schema) -> DataFrame:
         return rows
     if KEY not in rows.columns:
         raise InvalidArgument(f"documents need a key column {KEY!r}")
-    given = dict(rows.dtypes)
-    converted, problems = {}, []
+    given, converted, problems = dict(rows.dtypes), {}, []
     for field in (KEY_FIELD, *schema):
-        raw = F.col(field.name) if field.name in given else F.lit(None).cast(field.spark_type)
-        if given.get(field.name) in (None, field.spark_type.simpleString()):
-            value, problem = raw, _problem(field, raw)
-        else:
-            value = raw.try_cast(field.spark_type)
-            lost = _lost_in_conversion(raw, value, rows.schema[field.name].dataType)
-            problem = F.when(lost, MISFIT).otherwise(_problem(field, value))
-        converted[field.name] = _as_stored(field, value)
-        if problem is not None:
-            problems.append(problem.alias(field.name))
-    return rows.withColumns({**converted, PROBLEMS: F.struct(*problems)})
+        declared, found = field.spark_type.simpleString(), given.get(field.name)
+        raw = f"`{field.name}`" if found else "NULL"
+        value = raw if found == declared else f"try_cast({raw} AS {declared})"
+        faults = _faults(field, value)
+        if found not in (None, declared):
+            faults.insert(0, (_lost_in_conversion(raw, value, found), MISFIT))
+        if found != declared or field.element_type == "fp16":
+            converted[field.name] = _as_stored(field, F.expr(value))
+        if faults:
+            cases = " ".join(f"WHEN {test} THEN '{fault}'" for test, fault in faults)
+            problems.append(f"CASE {cases} END AS `{field.name}`")
+    return rows.withColumns({**converted, PROBLEMS: F.expr(f"struct({', '.join(problems)})")})
 
 
 def refusal_reason(checked: DataFrame, only: str | None = None) -> Column:
@@ -74,39 +73,31 @@ def list_faults(checked: DataFrame, *columns: str) -> DataFrame:
     return stacked.where("problem IS NOT NULL")
 
 
-def outside_range(element_type: str, lowest: Column, highest: Column) -> Column:
-    """Whether values from ``lowest`` to ``highest`` leave the range of an integer type."""
-    low, high = (F.expr(str(limit)) for limit in INTEGER_RANGES[element_type])
-    return (lowest < low) | (highest > high)
-
-
-def _problem(field: Field, value: Column) -> Column | None:
-    """The first fault of a value of the right Spark type; None if it cannot have any."""
-    checks = []
+def _faults(field: Field, value: str) -> list[tuple[str, str]]:
+    """Tests of a value of the right Spark type, in order, with the fault that each reveals."""
+    faults = []
     if not field.nullable:
-        empty = F.coalesce(value, F.lit("")) == "" if field is KEY_FIELD else F.isnull(value)
-        checks.append((empty, MISSING))
+        empty = f"coalesce({value}, '') = ''" if field is KEY_FIELD else f"{value} IS NULL"
+        faults.append((empty, MISSING))
     if field.is_dense:
-        checks.append((F.array_size(value) != field.dims, "wrong_dimension"))
+        faults.append((f"array_size({value}) != {field.dims or 0}", "wrong_dimension"))
     if field.is_sparse:
-        checks.append((has_bad_index(value), "bad_index"))
+        faults.append((checks.has_bad_index(value), "bad_index"))
     if field.is_vector:
-        numbers = F.map_values(value) if field.is_sparse else value
-        checks.append((F.isnotnull(value) & ~all_finite(numbers), "not_finite"))
+        numbers = f"map_values({value})" if field.is_sparse else value
+        faults.append((f"{value} IS NOT NULL AND NOT {checks.all_finite(numbers)}", "not_finite"))
         if field.element_type == "fp16":
-            checks.append((~fits_half(numbers), "out_of_range"))
+            faults.append((checks.overflows_half(numbers), "out_of_range"))
     if field.element_type in _NARROW_TYPES:
-        listed = field.is_dense or field.is_array
-        extremes = (F.array_min(value), F.array_max(value)) if listed else (value, value)
-        checks.append((outside_range(field.element_type, *extremes), "out_of_range"))
-    return F.coalesce(*(F.when(failed, name) for failed, name in checks)) if checks else None
+        numbers = value if field.is_dense or field.is_array else f"array({value})"
+        faults.append((checks.any_outside(numbers, field.element_type), "out_of_range"))
+    return faults
 
 
-def _lost_in_conversion(raw: Column, converted: Column, raw_type: T.DataType) -> Column:
-    if isinstance(raw_type, T.ArrayType):
-        before, after = (F.array_size(F.array_compact(values)) for values in (raw, converted))
-        return ~before.eqNullSafe(after)
-    return F.isnotnull(raw) & F.isnull(converted)
+def _lost_in_conversion(raw: str, converted: str, raw_type: str) -> str:
+    if raw_type.startswith("array"):
+        return f"NOT array_size(array_compact({raw})) <=> array_size(array_compact({converted}))"
+    return f"{raw} IS NOT NULL AND {converted} IS NULL"
 
 
 def _as_stored(field: Field, value: Column) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import PUSHED_VALUES, ROWS_PER_SALT, fits_broadcast
+from vicinal.plans.sizing import PUSHED_VALUES, ROWS_PER_SALT, collect_if_small, fits_broadcast
 
 # Any key outside the most frequent N holds less than 1/N of the rows and needs no salt.
 _SALTED_KEYS = 10_000
+_VALUE_BYTES = 256
 
 
 def lookup_join(
@@ -65,9 +66,10 @@ def salted_join(
 
 def few_values(values: DataFrame) -> list | None:
     """The distinct non-null values of a one-column frame, or None if there are too many."""
-    most = PUSHED_VALUES.of(values.sparkSession)
-    found = values.dropna().distinct().limit(most + 1).toArrow()
-    return found.column(0).to_pylist() if found.num_rows <= most else None
+    found = collect_if_small(values.dropna().distinct(), _VALUE_BYTES)
+    if found is None or len(found) > PUSHED_VALUES.of(values.sparkSession):
+        return None
+    return found.column(0).to_pylist()
 
 
 def restrict(frame: DataFrame, column: str, values: DataFrame) -> DataFrame:

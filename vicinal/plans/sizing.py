@@ -43,27 +43,38 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def collect_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
-    """All of ``frame`` if it fits the broadcast limit, else None; never a part of it.
+    """All of ``frame`` if its measured bytes fit the broadcast limit, else None; never a part.
 
-    ``row_bytes`` is the expected width of a row. It only decides after how many rows to give
-    up: what was fetched is measured before it is accepted.
+    One bounded job measures and fetches: it gives up after as many rows as would fit at the
+    usual ``row_bytes``, and sends only the size of a row that is much wider than that.
     """
     budget = BROADCAST_BYTES.of(frame.sparkSession)
     most_rows = budget // row_bytes
-    table = frame.limit(most_rows + 1).toArrow()
-    if table.num_rows > most_rows or (table.num_rows and table.nbytes > budget):
+    # The cast makes nested fields nullable, which Arrow needs for a withheld struct.
+    usual = (
+        f"CAST(if(_bytes <= {4 * row_bytes}, `{name}`, NULL) AS {kind}) AS `{name}`"
+        for name, kind in frame.dtypes
+    )
+    sized = frame.selectExpr("*", _row_bytes_sql(frame)).selectExpr(*usual, "_bytes")
+    probe = sized.limit(most_rows + 1).toArrow()
+    sizes = probe["_bytes"].to_numpy()
+    if len(probe) > most_rows or sizes.sum() > budget:
         return None
-    return table.combine_chunks()
+    complete = frame.toArrow() if (sizes > 4 * row_bytes).any() else probe.drop_columns("_bytes")
+    return complete.combine_chunks()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured bytes of ``frame`` are within the broadcast limit."""
     budget = BROADCAST_BYTES.of(frame.sparkSession)
-    widths = [_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema]
-    rows = frame.selectExpr(f"{' + '.join(widths)} + {_ROW_OVERHEAD} AS bytes")
     # More rows than this exceed the limit by their overhead alone.
-    enough = rows.limit(budget // _ROW_OVERHEAD + 1)
-    return (enough.agg(F.sum("bytes")).first()[0] or 0) <= budget
+    enough = frame.selectExpr(_row_bytes_sql(frame)).limit(budget // _ROW_OVERHEAD + 1)
+    return (enough.agg(F.sum("_bytes")).first()[0] or 0) <= budget
+
+
+def _row_bytes_sql(frame: DataFrame) -> str:
+    widths = (_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return f"{' + '.join(widths)} + {_ROW_OVERHEAD} AS _bytes"
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
@@ -76,7 +87,8 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
         return _bytes_sql(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.ArrayType):
         if isinstance(kind.elementType, T.NumericType):
-            return f"(coalesce(array_size({value}), 0) + 1) * {_WORD}L"
+            width = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else _WORD
+            return f"coalesce(array_size({value}), 0) * {width}L + {_WORD}"
         each = _bytes_sql("item", kind.elementType)
         return f"coalesce(aggregate({value}, {_WORD}L, (total, item) -> total + {each}), 0)"
     return f"{_WORD}L"

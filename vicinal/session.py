@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs repeat small plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for each column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

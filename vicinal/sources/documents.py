@@ -61,7 +61,9 @@ class DocumentTable:
 
     def append(self, rows: DataFrame) -> int:
         """Write documents and refused rows, told apart by ``_table``, as one new part."""
-        stored = self._as_stored(rows, OP, OUTCOME, REASON, TABLE)
+        # A sound row is refused only for the state of its key.
+        reason = f"if({REASON} = '' AND {TABLE} = '{REFUSED}', '{KEY}: ' || {OUTCOME}, {REASON})"
+        stored = self._as_stored(rows, OP, OUTCOME, f"{reason} AS {REASON}", TABLE)
         return self.store.append_split([DOCUMENTS, REFUSED], stored)
 
     def rewrite(self, documents: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.functions.json_values import JSON_TYPES, is_absent, json_members, typed_value
@@ -24,16 +24,18 @@ def parse_documents(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     the schema does not declare are ignored.
     """
     others = [name for name in lines.columns if name != text]
-    parsed = lines.select(*others, json_members(text).alias("_members"))
-    malformed = F.isnull("_members")
-    values, problems = {}, [F.when(malformed, MALFORMED).alias(WHOLE_LINE)]
+    values, problems = {}, [f"if(_members IS NULL, '{MALFORMED}', NULL) AS `{WHOLE_LINE}`"]
     for field in (KEY_FIELD, *schema):
-        name = F.lit(field.name)
-        member = F.try_element_at("_members", name)
-        values[field.name] = typed_value(member, field.data_type, field.dims)
-        problem = _problem(member, F.isnotnull(field.name), F.lit(field.nullable), name)
-        problems.append(F.when(~malformed, problem).alias(field.name))
-    return parsed.withColumns(values).withColumn(PROBLEMS, F.struct(*problems)).drop("_members")
+        name, column = f"'{field.name}'", f"`{field.name}`"
+        values[field.name] = F.expr(typed_value(_member(name), field.data_type, field.dims))
+        problem = _problem(name, f"{column} IS NOT NULL", str(field.nullable))
+        problems.append(f"if(_members IS NULL, NULL, {problem}) AS {column}")
+    return (
+        lines.select(*others, F.expr(f"{json_members(text)} AS _members"))
+        .withColumns(values)
+        .withColumn(PROBLEMS, F.expr(f"struct({', '.join(problems)})"))
+        .drop("_members")
+    )
 
 
 def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -> DataFrame:
@@ -42,40 +44,38 @@ def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -
     Both frames have a ``collection_name``. ``declarations`` has one row per field, with
     ``field_name``, ``data_type``, ``dims`` and ``is_nullable``.
     """
-    declared = "struct(field_name, data_type, dims, is_nullable <=> true AS is_nullable)"
+    declared = "struct(field_name, data_type, dims, is_nullable)"
     key = f"struct('{KEY}' AS field_name, 'string' AS data_type, 0 AS dims, false AS is_nullable)"
     schemas = declarations.groupBy("collection_name").agg(
         F.expr(f"array_append(collect_list({declared}), {key}) AS _fields")
     )
     lines = spread(lines.select(id, text, "collection_name"))
     known = lookup_join(lines, schemas, "collection_name", id, "left")
-    parsed = known.select(id, "_fields", json_members(text).alias("_members"))
-
-    def fault(name: Column, problem: Column) -> Column:
-        return F.struct(name.alias("field_name"), problem.alias("problem"))
-
-    def field_fault(field: Column) -> Column:
-        name, data_type, dims = field["field_name"], field["data_type"], field["dims"]
-        member = F.try_element_at("_members", name)
-        by_type = (
-            F.when(data_type == option, F.isnotnull(typed_value(member, option, dims)))
-            for option in JSON_TYPES
-        )
-        fits = F.coalesce(*by_type, F.lit(False))
-        return fault(name, _problem(member, fits, field["is_nullable"], name))
-
-    faults = (
-        F.when(F.isnull("_fields"), F.array(fault(F.lit(WHOLE_LINE), F.lit(UNKNOWN_COLLECTION))))
-        .when(F.isnull("_members"), F.array(fault(F.lit(WHOLE_LINE), F.lit(MALFORMED))))
-        .otherwise(F.transform("_fields", field_fault))
+    member = _member("f.field_name")
+    fitting = " ".join(
+        f"WHEN '{option}' THEN {typed_value(member, option, 'f.dims')} IS NOT NULL"
+        for option in JSON_TYPES
     )
-    return parsed.select(id, F.inline_outer(faults)).where("problem IS NOT NULL")
+    problem = _problem("f.field_name", f"CASE f.data_type {fitting} END", "f.is_nullable")
+    faults = f"""CASE
+        WHEN _fields IS NULL THEN array({_fault(f"'{WHOLE_LINE}'", f"'{UNKNOWN_COLLECTION}'")})
+        WHEN _members IS NULL THEN array({_fault(f"'{WHOLE_LINE}'", f"'{MALFORMED}'")})
+        ELSE transform(_fields, f -> {_fault("f.field_name", problem)}) END"""
+    parsed = known.selectExpr(id, "_fields", f"{json_members(text)} AS _members")
+    return parsed.selectExpr(id, f"inline_outer({faults})").where("problem IS NOT NULL")
 
 
-def _problem(member: Column, fits: Column, nullable: Column, name: Column) -> Column:
-    empty_key = (name == KEY) & (F.try_variant_get(member, "$", "string") == "")
-    return (
-        F.when(is_absent(member), F.when(~nullable, MISSING))
-        .when(~fits, MISFIT)
-        .when(empty_key, MISSING)
-    )
+def _member(name: str) -> str:
+    return f"try_element_at(_members, {name})"
+
+
+def _fault(name: str, problem: str) -> str:
+    return f"struct({name} AS field_name, {problem} AS problem)"
+
+
+def _problem(name: str, fits: str, nullable: str) -> str:
+    """The fault of a member, if any."""
+    return f"""CASE
+        WHEN {is_absent(_member(name))} THEN if({nullable}, NULL, '{MISSING}')
+        WHEN ({fits}) IS NOT TRUE THEN '{MISFIT}'
+        WHEN {name} = '{KEY}' AND string({_member(name)}) = '' THEN '{MISSING}' END"""
