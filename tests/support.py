@@ -81,7 +81,7 @@ def running(spark: SparkSession, data_dir: str, jobs: Iterable[str]) -> Iterator
     def result_of(job: str) -> pa.Table:
         return JOBS[job](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     try:
         yield {job: pool.submit(result_of, job) for job in jobs}
     finally:

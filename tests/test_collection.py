@@ -217,6 +217,13 @@ def test_optimize_merges_files_and_changes_no_row(filled, rows):
     assert tuples(filled.reopen().index("count").postings()) == [(1, "c"), (2, "a")]
 
 
+def test_unused_folders_are_those_of_older_versions(filled):
+    (first,) = {Path(file).parent.parent.name for file in filled.documents().inputFiles()}
+    assert filled.store.unused_folders() == []
+    filled.optimize()
+    assert filled.store.unused_folders() == [f"{filled.path}/data/{first}/_table=documents"]
+
+
 @pytest.mark.parametrize("change", ["upsert", "optimize"])
 def test_a_change_that_stops_midway_never_shows(filled, rows, monkeypatch, change):
     filled.create_index("count", "invert")

@@ -15,6 +15,7 @@ from vicinal.jobs.filtered_search_sql import CATEGORY_AND_YEAR
 from vicinal.kernels.arrays import to_matrix
 
 _LOADABLE = f"title IS NOT NULL AND pub_year IS NOT NULL AND {sql.sound('content_vec')}"
+_REMAINING = sql.without_deleted(sql.upserted(sql.sound("content_vec")))
 _SEARCHES = "(SELECT DISTINCT search_id AS request_id, content_vec FROM search_log)"
 _SOME_ARTICLES = "(SELECT pk AS request_id, content_vec FROM articles ORDER BY pk LIMIT 1000)"
 
@@ -25,6 +26,7 @@ SEARCHES = {
     "ivf_quantized_l2_search": (0.95, sql.distances(measure=sql.euclidean)),
     "ann_filtered": (0.95, sql.distances(where=CATEGORY_AND_YEAR)),
     "ann_inner_product": (0.95, sql.distances(measure=sql.one_minus_dot)),
+    "ann_after_writes": (0.95, sql.distances(documents=_REMAINING)),
     "hnsw_search": (0.95, sql.distances()),
     "ann_join_search_log": (0.9, sql.distances(requests=_SEARCHES)),
     "neighbour_graph": (0.9, sql.distances(where="request_id != a.pk", requests=_SOME_ARTICLES)),

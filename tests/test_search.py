@@ -31,6 +31,7 @@ from vicinal.errors import InvalidArgument
 from vicinal.operators.conditions import at_least, equals
 from vicinal.operators.fusion import Arm, fuse
 from vicinal.operators.text import bm25_encode
+from vicinal.plans import sizing
 from vicinal.plans.scratch import local_frame
 from vicinal.schema import METRICS
 
@@ -58,6 +59,18 @@ def test_conditions_and_groups_combine(either):
     assert tuples(hits) == brute_force(distances, 5)
 
 
+def test_one_huge_group_among_many_tiny_ones(spark):
+    session = spark.newSession()
+    session.conf.set(sizing.BROADCAST_BYTES.key, 0)
+    session.conf.set(sizing.TILE_DOCUMENTS.key, 1000)
+    stored, asked = uniform(6000, 8, seed=3), uniform(900, 8, seed=4)
+    sites = np.where(np.arange(6000) % 3 == 0, 0, np.arange(6000) % 701)
+    batch = QueryBatch(query_frame(session, asked, site=sites[:900]), "id", 4, within="site")
+    hits = knn_join(vector_frame(session, stored, site=sites), VEC, batch)
+    distances = true_distances("cosine", asked, stored)
+    assert tuples(hits) == brute_force(np.where(sites[:900, None] == sites, distances, np.inf), 4)
+
+
 def test_self_join_skips_only_the_document_itself(either):
     distances = true_distances("cosine", STORED[:90], STORED[:90])
     np.fill_diagonal(distances, np.inf)

@@ -21,7 +21,7 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.conditions import Condition
 from vicinal.operators.knn import points_of, rescore
 from vicinal.operators.top_k import Scoring, top_k_join
-from vicinal.schema import KEY, METRICS, Field
+from vicinal.schema import INTEGER_RANGES, KEY, METRICS, Field
 
 
 @dataclass
@@ -83,7 +83,8 @@ class VectorIndex(Index):
     ) -> DataFrame:
         """Find ``refine`` times ``k`` candidates here, then rank them by the original vectors."""
         refine = refine or (4 if self.quantization == "int4" else 2)
-        candidates = self.search(batch.but(k=batch.k * refine))
+        wider = F.least(F.lit(batch.k).cast("long") * refine, F.lit(INTEGER_RANGES["int32"][1]))
+        candidates = self.search(batch.but(k=F.when(F.lit(batch.k) > 0, wider)))
         return rescore(candidates, documents, self.field, batch)
 
     def _points(self, documents: DataFrame) -> DataFrame:

@@ -132,12 +132,13 @@ def optimize_collection(
 def search_after_writes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Search an index right after upserts and deletes, before optimizing; nothing stale shows."""
-    collection = article_collection(spark, data_dir, out_dir, ARTICLE.select("content_vec"))
-    collection.create_index("content_vec", "flat")
-    collection.upsert(read_table(spark, data_dir, "article_feed"), "feed_id")
-    collection.delete(deleted_keys(spark, data_dir))
-    return collection.reopen().search("content_vec", search_requests(spark, data_dir))
+    """Search an exact index after upserts and deletes, before optimizing; nothing stale shows."""
+    return _search_after_writes(spark, data_dir, out_dir, "flat")
+
+
+def ann_after_writes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search a clustered index after the same writes, which it takes in without retraining."""
+    return _search_after_writes(spark, data_dir, out_dir, "ivf")
 
 
 def drop_and_replace_index(
@@ -156,3 +157,13 @@ def drop_and_replace_index(
     unindexed = search("no_index")
     collection.create_index("title_vec", "flat", metric="l2")
     return unindexed.union(search("flat_l2"))
+
+
+def _search_after_writes(
+    spark: SparkSession, data_dir: str, out_dir: str | None, index_type: str
+) -> DataFrame:
+    collection = article_collection(spark, data_dir, out_dir, ARTICLE.select("content_vec"))
+    collection.create_index("content_vec", index_type)
+    collection.upsert(read_table(spark, data_dir, "article_feed"), "feed_id")
+    collection.delete(deleted_keys(spark, data_dir))
+    return collection.reopen().search("content_vec", search_requests(spark, data_dir))

@@ -31,9 +31,13 @@ from vicinal.plans.sizing import (
 
 Reducer = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.Table]]
 
+_TILE = ("_grid", "_shared", "_row", "_column")
 _TILE_SIDE_BYTES = 64 * MEBIBYTE
 _TILES_PER_TASK = 64
 _LEAST_TILE_QUERIES = 512
+# Grids that would fill less of a tile than the first share one, filled to about the second.
+_TINY_FILL = 1 / 64
+_SHARED_FILL = 1 / 4
 # From this many queries on, scoring a document costs much more than reading it.
 _COSTLY_BATCH = 1024
 
@@ -69,32 +73,31 @@ def shuffle_blocks(
     row_bytes: int,
     groups_per_tile: int = 1,
 ) -> DataFrame:
-    """Cut each group into tiles of bounded size and shuffle both sides to them.
+    """Shuffle both sides, which are read twice, into tiles of bounded size.
 
-    A group with many documents and many queries becomes a grid of tiles, so neither side is
-    ever held whole, however skewed the groups are. Where queries tend to ask for neighbouring
-    group numbers, ``groups_per_tile`` lets those share a grid and one copy of the query.
-    Both frames are read twice.
+    A group with many documents or queries becomes a grid of tiles, so neither side is ever held
+    whole, however skewed the groups are. Tiny groups share a tile. Where queries tend to ask
+    for neighbouring group numbers, ``groups_per_tile`` of those share a grid and one copy of
+    the query.
     """
     spark = documents.sparkSession
-    most = max(1, _TILE_SIDE_BYTES // row_bytes)
-    width = min(most, TILE_DOCUMENTS.of(spark))
+    width = min(max(1, _TILE_SIDE_BYTES // row_bytes), TILE_DOCUMENTS.of(spark))
     height = min(width, TILE_QUERIES.of(spark) * groups_per_tile)
     grouped = "groups" in queries.columns
     documents, queries = _with_grid(documents, queries, groups_per_tile)
     shapes, tiles = _grid_shapes(documents, queries, height, width)
     shaped = lookup(shapes, "_grid") if grouped else _only_shape(shapes)
-    tasks = task_count(spark, tiles)
 
     def tiled(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
-        tile = ("_grid", "_row", "_column")
+        """A row goes to one block of its ``own`` side and meets every block of the ``other``."""
         return (
             shaped(side, identity)
             .withColumn(own, F.expr(f"pmod(xxhash64({identity}), {own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
+            .withColumn("_grid", F.expr("if(_shared < 0, _grid, NULL)"))
             .drop("_rows", "_columns")
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
+            .repartition(task_count(spark, tiles), *_TILE)
+            .groupBy(*_TILE)
         )
 
     arrow_schema = to_arrow_schema(schema)
@@ -120,34 +123,54 @@ def _with_grid(
     """Documents with their ``_grid``, and one copy of each query for every grid it asks in."""
     if "groups" not in queries.columns:
         return documents.withColumn("_grid", F.lit(0)), queries.withColumn("_grid", F.lit(0))
-    if groups_per_tile == 1:
-        copies = queries.withColumn("_grid", F.explode("groups")).drop("groups")
-        return documents.withColumnRenamed("group", "_grid"), copies
-    grid = f"group div {groups_per_tile}"
-    grids = F.expr(f"explode(array_distinct(transform(groups, group -> {grid})))")
-    own_groups = F.expr(f"filter(groups, group -> {grid} = _grid)")
-    copies = queries.withColumn("_grid", grids).withColumn("groups", own_groups)
+    grid, grids, own_groups = "group", "groups", "array(_grid)"
+    if groups_per_tile > 1:
+        grid = f"group div {groups_per_tile}"
+        grids = f"array_distinct(transform(groups, group -> {grid}))"
+        own_groups = f"filter(groups, group -> {grid} = _grid)"
+    copies = queries.withColumn("_grid", F.expr(f"explode({grids})"))
+    copies = copies.withColumn("groups", F.expr(own_groups))
     return documents.withColumn("_grid", F.expr(grid)), copies
 
 
-def _only_shape(shapes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """Adds the shape of the one grid there is as constants, which needs no join."""
-    _, rows, columns = shapes.first() or (0, 1, 1)
-    return lambda side, _: side.selectExpr("*", f"{rows}L AS _rows", f"{columns}L AS _columns")
-
-
 def _grid_shapes(
     documents: DataFrame, queries: DataFrame, height: int, width: int
 ) -> tuple[DataFrame, int]:
-    """Rows (query blocks) and columns (document blocks) of each grid, and about how many tiles."""
-    sides = queries.selectExpr("_grid", "true AS asked").union(
-        documents.selectExpr("_grid", "false AS asked")
+    """The grids that have both sides, and about how many tiles they make.
+
+    Each has ``_rows`` blocks of queries and ``_columns`` blocks of documents. A tiny one has
+    the number of its ``_shared`` tile, the others -1.
+    """
+    sides = queries.selectExpr("_grid", "true AS asks").union(
+        documents.selectExpr("_grid", "false AS asks")
     )
-    counts = "count_if(asked) AS asked", f"ceil(count_if(NOT asked) / {width}) AS _columns"
-    grids = sides.groupBy("_grid").agg(*map(F.expr, counts))
-    grids = materialize(grids.where("_grid IS NOT NULL AND asked > 0 AND _columns > 0"))
-    tiles = grids.selectExpr(f"sum(ceil(asked / {height}) * _columns)").first()[0] or 1
+    counts = "count_if(asks) AS asked", "count_if(NOT asks) AS stored"
+    grids = materialize(
+        sides.groupBy("_grid")
+        .agg(*map(F.expr, counts))
+        .where("_grid IS NOT NULL AND asked > 0 AND stored > 0")
+        .withColumn("_columns", F.expr(f"ceil(stored / {width})"))
+        .withColumn("fill", F.expr(f"greatest(asked / {height}, stored / {width})"))
+    )
+    tiny = f"fill < {_TINY_FILL}"
+    own, shared = grids.selectExpr(
+        f"zeroifnull(sum(ceil(asked / {height}) * _columns) FILTER (WHERE NOT {tiny}))",
+        f"zeroifnull(ceil(sum(fill) FILTER (WHERE {tiny}) / {_SHARED_FILL}))",
+    ).first()
     # Too few tiles for the cluster are cut lower, as far as that stays worthwhile.
-    cuts = max(1, min(parallelism(grids.sparkSession) // tiles, height // _LEAST_TILE_QUERIES))
-    rows = f"ceil(asked / {height // cuts}) AS _rows"
-    return grids.selectExpr("_grid", rows, "_columns"), tiles * cuts
+    idle = parallelism(grids.sparkSession) // max(1, own + shared)
+    cuts = max(1, min(idle, height // _LEAST_TILE_QUERIES))
+    shapes = grids.selectExpr(
+        "_grid",
+        f"ceil(asked / {height // cuts}) AS _rows",
+        "_columns",
+        f"if({tiny} AND _rows = 1, pmod(xxhash64(_grid), {max(1, shared)}), -1) AS _shared",
+    )
+    return shapes, own * cuts + shared
+
+
+def _only_shape(shapes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Adds the shape of the one grid there is as constants, which needs no join."""
+    rows, columns = shapes.select("_rows", "_columns").first() or (1, 1)
+    constants = f"{rows}L AS _rows", f"{columns}L AS _columns", "-1 AS _shared"
+    return lambda side, _: side.selectExpr("*", *constants)

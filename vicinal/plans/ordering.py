@@ -59,8 +59,7 @@ def with_previous_value(
 
     openings = closings.select(key, "_slice", last_before("_slice", key).alias("_opening"))
     return (
-        sliced.repartition(key, "_slice")
-        .dropDuplicates([key, "_slice", order])
+        sliced.dropDuplicates([key, "_slice", order])
         .join(openings, [key, "_slice"], "left")
         .withColumn(name, F.coalesce(last_before(order, key, "_slice"), "_opening"))
         .drop("_slice", "_opening")

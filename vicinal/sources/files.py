@@ -25,6 +25,12 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths, relative to this folder, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = (each.getPath().toString() for each in self._files.globStatus(self._at(pattern)))
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
     def size(self, name: str) -> int:
         """The bytes of all files below ``name``."""
         return self._files.getContentSummary(self._at(name)).getLength()

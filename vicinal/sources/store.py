@@ -172,6 +172,15 @@ class Store:
         """The bytes that the table takes on disk."""
         return sum(self.folder.size(self._subfolder(table, part)) for part in self.parts(table))
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that only older versions, or writes that never finished, refer to.
+
+        They can be removed while nothing is writing and no reader holds an older version.
+        """
+        used = {self._subfolder(name, part) for name in self.tables() for part in self.parts(name)}
+        present = self.folder.matches(f"data/{PART}=*/{TABLE}=*")
+        return [f"{self.folder.path}/{name}" for name in present if name not in used]
+
     def _scan(self, table: str, schema: T.StructType | None, parts: list[int]) -> DataFrame:
         if schema is None:
             schema = T.StructType.fromJson(self._state["tables"][table]["schema"])
