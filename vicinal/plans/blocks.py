@@ -31,7 +31,7 @@ from vicinal.plans.sizing import (
 
 Reducer = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.Table]]
 
-_TILE = ("_grid", "_shared", "_row", "_column")
+_TILE = ("_grid", "_row", "_column")
 _TILE_SIDE_BYTES = 64 * MEBIBYTE
 _TILES_PER_TASK = 64
 _LEAST_TILE_QUERIES = 512
@@ -94,8 +94,9 @@ def shuffle_blocks(
             shaped(side, identity)
             .withColumn(own, F.expr(f"pmod(xxhash64({identity}), {own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
-            .withColumn("_grid", F.expr("if(_shared < 0, _grid, NULL)"))
-            .drop("_rows", "_columns")
+            .withColumn("_grid", F.expr("if(_shared IS NULL, _grid, NULL)"))
+            .withColumn("_row", F.coalesce("_shared", "_row"))
+            .drop("_rows", "_columns", "_shared")
             .repartition(task_count(spark, tiles), *_TILE)
             .groupBy(*_TILE)
         )
@@ -138,8 +139,8 @@ def _grid_shapes(
 ) -> tuple[DataFrame, int]:
     """The grids that have both sides, and about how many tiles they make.
 
-    Each has ``_rows`` blocks of queries and ``_columns`` blocks of documents. A tiny one has
-    the number of its ``_shared`` tile, the others -1.
+    Each has ``_rows`` blocks of queries and ``_columns`` blocks of documents. A tiny one also
+    has the number of its ``_shared`` tile.
     """
     sides = queries.selectExpr("_grid", "true AS asks").union(
         documents.selectExpr("_grid", "false AS asks")
@@ -164,7 +165,7 @@ def _grid_shapes(
         "_grid",
         f"ceil(asked / {height // cuts}) AS _rows",
         "_columns",
-        f"if({tiny} AND _rows = 1, pmod(xxhash64(_grid), {max(1, shared)}), -1) AS _shared",
+        f"if({tiny} AND _rows = 1, pmod(xxhash64(_grid), {max(1, shared)}), NULL) AS _shared",
     )
     return shapes, own * cuts + shared
 
@@ -172,5 +173,5 @@ def _grid_shapes(
 def _only_shape(shapes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
     """Adds the shape of the one grid there is as constants, which needs no join."""
     rows, columns = shapes.select("_rows", "_columns").first() or (1, 1)
-    constants = f"{rows}L AS _rows", f"{columns}L AS _columns", "-1 AS _shared"
+    constants = f"{rows}L AS _rows", f"{columns}L AS _columns", "NULL AS _shared"
     return lambda side, _: side.selectExpr("*", *constants)
