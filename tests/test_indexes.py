@@ -246,9 +246,10 @@ def test_approximate_join_with_two_levels_of_cells(spark, monkeypatch):
     assert recall_of(hits, true_distances("cosine", ASKED, STORED), 5) > 0.9
 
 
-def test_neighbour_links_when_a_third_are_copies(spark):
+def test_neighbour_links_when_a_third_are_copies_or_multiples(spark):
     vectors = STORED[:4500].copy()
     vectors[::3], vectors[1] = vectors[0], 0
+    vectors[::6] *= np.linspace(0.5, 9, 750, dtype=np.float32)[:, None]
     distances = true_distances("cosine", vectors, vectors)
     np.fill_diagonal(distances, np.inf)
     links = neighbour_links(vector_frame(spark, vectors), VEC, 6)

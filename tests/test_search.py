@@ -152,6 +152,14 @@ def test_bad_fusion_settings(two_lists, fusion):
         fuse(two_lists, "id", fusion)
 
 
+def test_hybrid_search_with_a_size_per_query(spark):
+    search = partial(knn_join, vector_frame(spark, STORED))
+    batch = QueryBatch(query_frame(spark, ASKED, size=np.arange(30) % 4), "id", F.col("size"))
+    found = tuples(hybrid_search(search, [VEC, VEC], batch))
+    nearest = brute_force(true_distances("cosine", ASKED, STORED), 3)
+    assert [hit[:3] for hit in found] == [hit[:3] for hit in nearest if hit[1] <= hit[0] % 4]
+
+
 def test_fusion_needs_two_lists(spark):
     search = partial(knn_join, vector_frame(spark, STORED))
     with pytest.raises(InvalidArgument, match="2 sub-queries"):

@@ -295,12 +295,13 @@ class Collection:
     ) -> DataFrame:
         """``(id, rank, pk, score)`` for a batch: by vector, or by BM25 in a string field.
 
-        The field's index is used if it includes all filtered fields; otherwise the documents
-        are searched exactly.
+        The field's index is used if it has the same metric and includes all filtered fields;
+        otherwise the documents are searched exactly.
         """
-        field = self.schema[field if isinstance(field, str) else field.name]
+        field = self.schema[field] if isinstance(field, str) else field
         index = self.indexes().get(field.name)
-        if index and (answerable := index.with_filter(batch, filter)):
+        suited = index is not None and index.field.metric == field.metric
+        if suited and (answerable := index.with_filter(batch, filter)):
             if isinstance(index, VectorIndex) and index.quantization:
                 return index.search_and_rescore(answerable, self.documents())
             return index.search(answerable)
@@ -308,7 +309,7 @@ class Collection:
         if field.data_type != "string":
             return knn_join(documents, field, batch)
         pattern = index.pattern if isinstance(index, TextIndex) else ASCII_TERM
-        return bm25_top_k(documents, field.name, batch.but(query=batch.query_for(field)), pattern)
+        return bm25_top_k(documents, field.name, batch, pattern)
 
     def query(self, query: VectorQuery | MultiQuery) -> DataFrame:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""

@@ -49,7 +49,7 @@ class InvertedIndex(PostingsIndex):
 
     def lookup(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk, shared_count)`` of all documents holding any of a query's listed values."""
-        wanted = wanted_values(batch.frame, batch.id, batch.query_for(self.field))
+        wanted = wanted_values(batch.frame, batch.id, batch.query_for(self.field.name))
         counts = shared_counts(self.postings(wanted.select("value")), wanted)
         return batch.named(counts.drop("wanted_count"))
 

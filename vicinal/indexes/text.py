@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
@@ -83,12 +83,13 @@ class TextIndex(PostingsIndex):
 
     def matching_all(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk)`` of the documents that hold every term of a query's ``AND`` expression."""
-        wanted = wanted_values(batch.frame, batch.id, conjunction_terms(batch.query, self.pattern))
+        required = conjunction_terms(batch.query_for(self.field.name), self.pattern)
+        wanted = wanted_values(batch.frame, batch.id, required)
         return batch.named(holding_all(self.postings(wanted.select("value")), wanted))
 
     def matching_any(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk)`` of the documents that share a term with a query's free text."""
-        wanted = wanted_values(batch.frame, batch.id, terms(batch.query, self.pattern))
+        wanted = wanted_values(batch.frame, batch.id, self._terms_of(batch))
         counts = shared_counts(self.postings(wanted.select("value")), wanted)
         return batch.named(counts.select("query_id", KEY))
 
@@ -99,11 +100,14 @@ class TextIndex(PostingsIndex):
         """``(id, rank, pk, score)`` by BM25 for each query's free text, highest first."""
         if not self.can_answer(batch):
             raise InvalidArgument("a text index holds no fields to filter on")
-        batch = batch.but(query=batch.query_for(self.field))
-        asked = batch.frame.select(F.explode(terms(batch.query, self.pattern)))
+        batch = batch.but(query=self._terms_of(batch))
+        asked = batch.frame.select(F.explode(batch.query))
         bag = F.expr("collect_list(struct(value AS term, tf)) AS bag")
         bags = self.postings(asked).repartition(KEY).groupBy(KEY, "doc_length").agg(bag)
-        return rank_by_bm25(bags, self.frequencies(asked), self.totals, batch, self.pattern)
+        return rank_by_bm25(bags, self.frequencies(asked), self.totals, batch)
+
+    def _terms_of(self, batch: QueryBatch) -> Column:
+        return terms(batch.query_for(self.field.name), self.pattern)
 
     def _append_frequencies(self, signed: DataFrame) -> None:
         changes = signed.groupBy(F.col("value").alias("term")).agg(

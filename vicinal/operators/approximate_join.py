@@ -64,13 +64,23 @@ def _hit_lists(documents: DataFrame, field: Field, batch: QueryBatch, recall: fl
     if batch.filtered_fields() or not field.is_dense:
         raise NotSupported("an approximate join takes a dense field and no per-query filters")
     k = batch.largest_k()
-    # Ties go to the lower key, so later copies of a vector could never be among the best k.
-    same_vector = [F.xxhash64("vector"), "vector"]
-    points = materialize(top_per_key(points_of(documents, field), same_vector, [KEY], k))
-    search = partial(_search_cells, points.drop("rank"), field=field, k=k, recall=recall)
+    points = materialize(_first_copies(points_of(documents, field), field, k))
+    search = partial(_search_cells, points, field=field, k=k, recall=recall)
     return once_per_question(queries_of(batch, field, points), search)
 
 
+def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
+    """Ties go to the lower key, so later copies of a vector could never be among the best k."""
+    identity = "vector"
+    if field.metric == "cosine":
+        # Multiples are copies too; they agree in direction up to their float32 rounding.
+        unit = "array_repeat(greatest(array_max(vector), -array_min(vector)) / 2e6, size(vector))"
+        identity = f"zip_with(vector, {unit}, (x, unit) -> int(rint(try_divide(x, unit))))"
+    marked = points.withColumn("identity", F.expr(identity))
+    first = top_per_key(marked, [F.xxhash64("identity"), "identity"], [KEY], k)
+    return first.select(points.columns)
+
+
 def _search_cells(
     points: DataFrame, queries: DataFrame, field: Field, k: int, recall: float
 ) -> DataFrame:

@@ -39,8 +39,8 @@ class QueryBatch:
         """The same batch with some settings replaced."""
         return replace(self, **changes)
 
-    def query_for(self, field: Field) -> Column:
-        return as_column(field.name if self.query is None else self.query)
+    def query_for(self, field_name: str) -> Column:
+        return as_column(field_name if self.query is None else self.query)
 
     def largest_k(self) -> int:
         largest = self.frame.agg(F.max(self.k)).first()[0] if isinstance(self.k, Column) else self.k
@@ -50,13 +50,14 @@ class QueryBatch:
         """``(id, reason)`` of the queries that a search of ``field`` leaves unanswered."""
         reason = f"""CASE WHEN NOT {searchable(field, "vector")} THEN 'bad_vector'
             WHEN zeroifnull(k) < 1 THEN 'bad_top_k' END AS reason"""
-        asked = self.frame.select(self.id, F.lit(self.k), self.query_for(field))
+        asked = self.frame.select(self.id, F.lit(self.k), self.query_for(field.name))
         judged = asked.toDF("query_id", "k", "vector").selectExpr("query_id", reason)
         return self.named(judged.where("reason IS NOT NULL"))
 
     def vectors(self, field: Field) -> DataFrame:
         """The answerable queries as ``(query_id, k, vector)`` followed by their filter values."""
-        sound = self.rows(self.query_for(field).alias("vector")).where(searchable(field, "vector"))
+        asked = self.rows(self.query_for(field.name).alias("vector"))
+        sound = asked.where(searchable(field, "vector"))
         return sound.withColumn("vector", F.map_entries("vector")) if field.is_sparse else sound
 
     def rows(self, *columns: Column) -> DataFrame:
@@ -78,6 +79,13 @@ class QueryBatch:
     def masks(self) -> dict[str, Mask]:
         return {name: condition.mask for name, condition in self._named_conditions()}
 
+    def cut(self, results: DataFrame) -> DataFrame:
+        """Results that were ranked up to :meth:`largest_k`, cut to each query's own ``k``."""
+        if not isinstance(self.k, Column):
+            return results
+        sizes = self.frame.select(self.id, self.k.alias("_k"))
+        return results.join(sizes, self.id).where("rank <= _k").drop("_k")
+
     def named(self, results: DataFrame) -> DataFrame:
         """Results with ``query_id`` under the caller's own column name."""
         return results.withColumnRenamed("query_id", self.id)

@@ -48,7 +48,7 @@ def hybrid_search(
 ) -> DataFrame:
     """``(id, rank, pk, fused_score)`` when all queries search the same fields the same way."""
     arms = search_arms(search, fields, batch, candidates)
-    return fuse(arms, batch.id, fusion, batch.k).drop("positions")
+    return batch.cut(fuse(arms, batch.id, fusion, batch.largest_k()).drop("positions"))
 
 
 def request_outcome(fields: Sequence[Field]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import ColumnOrName
@@ -27,7 +27,7 @@ def wanted_values(requests: DataFrame, id: str, values: ColumnOrName) -> DataFra
 
 def shared_counts(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(query_id, wanted_count, pk, shared_count)`` wherever a document holds a wanted value."""
-    shared: Column = F.count("*").cast("int").alias("shared_count")
+    shared = F.count("*").cast("int").alias("shared_count")
     matches = lookup_join(postings.select("value", KEY), wanted, "value", KEY)
     return matches.groupBy("query_id", "wanted_count", KEY).agg(shared)
 

@@ -84,8 +84,8 @@ def matching_all_terms(
 ) -> DataFrame:
     """``(id, pk)`` for every document whose text holds all terms of a query's ``AND`` list."""
     postings = list_postings(spread(documents.select(KEY, field)), terms(field, pattern))
-    wanted = wanted_values(batch.frame, batch.id, conjunction_terms(batch.query, pattern))
-    return batch.named(holding_all(postings, wanted))
+    required = conjunction_terms(batch.query_for(field), pattern)
+    return batch.named(holding_all(postings, wanted_values(batch.frame, batch.id, required)))
 
 
 def bm25_top_k(
@@ -95,17 +95,21 @@ def bm25_top_k(
 
     The texts are tokenized once and never shuffled; only the asked-for terms are kept.
     """
-    asked = few_values(batch.frame.select(F.explode(terms(batch.query, pattern))))
+    batch = batch.but(query=terms(batch.query_for(field), pattern))
+    asked = few_values(batch.frame.select(F.explode(batch.query)))
     texts = documents.select(KEY, field, *batch.stored_columns())
     bags = materialize(term_bags(texts, field, pattern, only=asked))
-    return rank_by_bm25(bags, materialize(term_frequencies(bags)), Totals.of(bags), batch, pattern)
+    return rank_by_bm25(bags, materialize(term_frequencies(bags)), Totals.of(bags), batch)
 
 
 def rank_by_bm25(
-    bags: DataFrame, frequencies: DataFrame, totals: Totals, batch: QueryBatch, pattern: str
+    bags: DataFrame, frequencies: DataFrame, totals: Totals, batch: QueryBatch
 ) -> DataFrame:
-    """BM25 as the inner product of a query's term rarities and a document's damped counts."""
-    wanted = wanted_values(batch.frame, batch.id, terms(batch.query, pattern))
+    """BM25 as the inner product of a query's term rarities and a document's damped counts.
+
+    The batch's ``query`` is a list of terms.
+    """
+    wanted = wanted_values(batch.frame, batch.id, batch.query)
     known = frequencies.selectExpr("term AS value", "doc_freq")
     rarity = inverse_frequency(F.col("doc_freq"), totals.documents)
     entry = F.struct(F.col("value").alias("key"), rarity.alias("value"))

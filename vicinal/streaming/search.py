@@ -77,9 +77,8 @@ def stream_standing_results(
             held.join(disturbed, saved.id, "left_anti")
             .union(search(changed, "left_anti"))
             .union(search(collection.documents(), "left_semi"))
-            .join(saved.frame.select(saved.id, F.lit(saved.k).alias("_k")), saved.id)
         )
-        results = top_per_key(candidates, [saved.id], [best_first, KEY], F.col("_k"))
-        store.replace(STANDING_RESULTS, results.drop("_k"))
+        results = top_per_key(candidates, [saved.id], [best_first, KEY], saved.largest_k())
+        store.replace(STANDING_RESULTS, saved.cut(results))
 
     return commit_batches(stream, store, STANDING_RESULTS, refresh, every)
