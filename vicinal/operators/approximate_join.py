@@ -29,7 +29,7 @@ from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import TILE_DOCUMENTS, parallelism
+from vicinal.plans.sizing import TILE_DOCUMENTS, cores
 from vicinal.schema import KEY, Field
 
 DEFAULT_JOIN_RECALL = 0.96
@@ -107,7 +107,7 @@ def _search_cells(
         queries = _reroute(materialize(queries), sub_centres, field, sub_probes * effort)
         cells = sub_centres.count()
 
-    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / parallelism(spark))
+    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / cores(spark))
     bundle = max(1, round(tile_rows * cells / max(1, sizes.sum())))
     scoring = replace(Scoring.of(field, {}), groups_per_tile=bundle)
     return tiled_lists(placed.withColumnRenamed("cell", "group"), materialize(queries), scoring)

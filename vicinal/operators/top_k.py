@@ -19,13 +19,15 @@ from vicinal.kernels.masks import Mask
 from vicinal.kernels.measures import Measure, dense_measure, sparse_measure
 from vicinal.kernels.selection import best_matches
 from vicinal.plans.blocks import Reducer, broadcast_blocks, shuffle_blocks
+from vicinal.plans.joins import salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import SINGLE_MERGE_BYTES, collect_if_small, estimated_bytes, parallelism
+from vicinal.plans.sizing import SINGLE_MERGE_BYTES, collect_if_small, estimated_bytes
 from vicinal.schema import DOT, KEY, Field
 
 SPARSE_ROW_BYTES = 1024
 _MERGE_WAYS = 256
+_COPIES_PER_LEADER = 1024
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,11 @@ def once_per_question(queries: DataFrame, search: Callable[[DataFrame], DataFram
     popular query several leaders, so that no following exceeds one task's share.
     """
     question = [name for name in queries.columns if name != "query_id"]
-    salt = F.pmod(F.xxhash64("query_id"), parallelism(queries.sparkSession))
-    same = Window.partitionBy(F.xxhash64(*question), salt, *question)
+    fingerprint = F.xxhash64(*question)
+    with_salts = salts_for_hot_keys(queries, fingerprint, _COPIES_PER_LEADER)
+    same = Window.partitionBy(fingerprint, F.expr("pmod(xxhash64(query_id), _salts)"), *question)
     marks = {"leader": F.min("query_id").over(same), "copies": F.count("*").over(same)}
-    led = materialize(queries.withColumns(marks))
+    led = materialize(with_salts(queries).withColumns(marks).drop("_salts"))
     answers = search(led.where("query_id = leader").drop("leader"))
     # Spark cannot tell how large the answers are and might try to broadcast them.
     answers = answers.withColumnRenamed("query_id", "leader").hint("merge")

@@ -25,7 +25,7 @@ from vicinal.plans.sizing import (
     PUSHED_VALUES,
     TILE_DOCUMENTS,
     TILE_QUERIES,
-    parallelism,
+    cores,
     spread,
 )
 
@@ -115,7 +115,7 @@ def shuffle_blocks(
 
 def task_count(spark: SparkSession, tiles: int) -> int:
     """Tasks for tiles that are small in bytes but heavy in work, which Spark would coalesce."""
-    return max(2, min(2 * tiles, 4 * parallelism(spark)), tiles // _TILES_PER_TASK)
+    return max(2, min(2 * tiles, 4 * cores(spark)), tiles // _TILES_PER_TASK)
 
 
 def _with_grid(
@@ -159,7 +159,7 @@ def _grid_shapes(
         f"zeroifnull(ceil(sum(fill) FILTER (WHERE {tiny}) / {_SHARED_FILL}))",
     ).first()
     # Too few tiles for the cluster are cut lower, as far as that stays worthwhile.
-    idle = parallelism(grids.sparkSession) // max(1, own + shared)
+    idle = cores(grids.sparkSession) // max(1, own + shared)
     cuts = max(1, min(idle, height // _LEAST_TILE_QUERIES))
     shapes = grids.selectExpr(
         "_grid",

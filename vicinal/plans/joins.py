@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import PUSHED_VALUES, ROWS_PER_SALT, collect_if_small, fits_broadcast
+from vicinal.plans.sizing import (
+    PUSHED_VALUES,
+    ROWS_PER_SALT,
+    collect_if_small,
+    fits_broadcast,
+    parallelism,
+)
 
 # Any key outside the most frequent N holds less than 1/N of the rows and needs no salt.
 _SALTED_KEYS = 10_000
@@ -50,18 +56,26 @@ def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that splits each frequent key of ``rows`` over as many tasks as it needs."""
-    per_salt = ROWS_PER_SALT.of(rows.sparkSession)
-    salts = F.ceil(F.count("*") / per_salt).alias("_salts")
-    counted = rows.groupBy(F.col(key).alias("_hot")).agg(salts).where("_salts > 1")
+    with_salts = salts_for_hot_keys(rows, F.col(key), ROWS_PER_SALT.of(rows.sparkSession))
+    scattered = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salts")))
+    repeated = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+    return scattered.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
+
+
+def salts_for_hot_keys(
+    rows: DataFrame, key: Column, rows_per_salt: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Counts the keys of ``rows``; the result adds to any frame the ``_salts`` a key needs."""
+    most = 4 * parallelism(rows.sparkSession)
+    salts = F.expr(f"least(ceil(count(*) / {rows_per_salt}), {most}) AS _salts")
+    counted = rows.groupBy(key.alias("_hot")).agg(salts).where("_salts > 1")
     hot = F.broadcast(materialize(counted.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
-        return marked.select(*frame.columns, F.expr(salt).alias("_salt"))
+    def with_salts(frame: DataFrame) -> DataFrame:
+        marked = frame.join(hot, key.eqNullSafe(F.col("_hot")), "left")
+        return marked.select(*frame.columns, F.expr("coalesce(_salts, 1) AS _salts"))
 
-    scattered = salted(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_salts, 1))")
-    repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+    return with_salts
 
 
 def few_values(values: DataFrame) -> list | None:

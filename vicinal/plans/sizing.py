@@ -36,10 +36,14 @@ PUSHED_VALUES = Limit("spark.vicinal.pushedValues", 20_000)
 SINGLE_MERGE_BYTES = Limit("spark.vicinal.singleMergeBytes", 256 * 1024 * MEBIBYTE)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have at least."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(partitions))
+    """Into how many tasks a large shuffle is split."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def collect_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
@@ -105,10 +109,9 @@ def spread(frame: DataFrame, bytes_per_task: int = MEBIBYTE // 4) -> DataFrame:
     An input that Spark can already read in parallel is left alone, so large tables are never
     shuffled for this.
     """
-    spark = frame.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(frame)
-    tasks = min(cores, size // bytes_per_task)
-    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
+    spark, size = frame.sparkSession, estimated_bytes(frame)
+    tasks = min(cores(spark), size // bytes_per_task)
+    if tasks < 2 or size > cores(spark) * _ROW_GROUP_BYTES:
         return frame
     splits = sum(row_groups(spark, file) for file in frame.inputFiles()[:tasks])
     return frame.repartition(tasks) if 0 < 2 * splits <= tasks else frame

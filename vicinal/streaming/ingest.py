@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vicinal.collection import Collection
 from vicinal.errors import INVALID_ARGUMENT
@@ -20,6 +21,7 @@ from vicinal.streaming.sink import commit_batches
 JOURNAL = "journal"
 HOURLY_COUNTS = "hourly_counts"
 
+_HOURLY_COLUMNS = "hour_start timestamp, success_count bigint, error_count bigint"
 _BEFORE_ALL_WRITES = INTEGER_RANGES["int64"][0]
 
 
@@ -81,15 +83,12 @@ def stream_hourly_counts(
     """
     checked = check_rows(stream, schema)
     verdicts = checked.select(id, time, (refusal_reason(checked) == "").alias("sound"))
-    counts = (
-        verdicts.dropDuplicates([id])
-        .groupBy(F.window(time, "1 hour").start.alias("hour_start"))
-        .agg(F.expr("count_if(sound) AS success_count"), F.expr("count_if(!sound) AS error_count"))
-    )
-    store.declare(HOURLY_COUNTS, counts.schema)
-
-    def merge(changed: DataFrame) -> None:
-        unchanged = store.read(HOURLY_COUNTS).join(changed, "hour_start", "left_anti")
-        store.replace(HOURLY_COUNTS, unchanged.union(changed).hint("rebalance"))
-
-    return commit_batches(counts, store, HOURLY_COUNTS, merge, every, output_mode="update")
+    store.declare(HOURLY_COUNTS, StructType.fromDDL(_HOURLY_COLUMNS))
+
+    def add(rows: DataFrame) -> None:
+        hour, sound = F.window(time, "1 hour").start, F.col("sound").cast("long")
+        tallies = store.read(HOURLY_COUNTS).union(rows.select(hour, sound, 1 - sound))
+        sums = (F.sum(name).alias(name) for name in ("success_count", "error_count"))
+        store.replace(HOURLY_COUNTS, tallies.groupBy("hour_start").agg(*sums))
+
+    return commit_batches(verdicts.dropDuplicates([id]), store, HOURLY_COUNTS, add, every)

@@ -17,7 +17,6 @@ def commit_batches(
     name: str,
     apply: Callable[[DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that runs ``apply`` on each micro-batch inside one transaction of ``store``.
 
@@ -40,8 +39,7 @@ def commit_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder.path}/streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{store.folder.path}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(commit)
         .start()
