@@ -60,7 +60,7 @@ def test_tiles_are_bounded_and_cover_every_pair_once(cramped):
         yield pa.table({"asked": [len(asked)], "stored": [sum(map(len, blocks))]})
 
     schema = StructType.fromDDL("asked long, stored long")
-    tiles = tuples(shuffle_blocks(documents, queries, sizes, schema, row_bytes=8))
+    tiles = tuples(shuffle_blocks(documents, queries, sizes, schema, row_bytes=8).rows)
     pairs = documents.join(queries, F.expr("group = groups[0]")).count()
     assert sum(asked * stored for asked, stored in tiles) == pairs
     assert max(asked for asked, _ in tiles) <= 2 * sizing.TILE_QUERIES.of(cramped)

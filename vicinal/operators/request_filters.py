@@ -88,7 +88,7 @@ def _count(weighted: DataFrame, batch: QueryBatch) -> DataFrame:
         partial = shuffle_blocks(keyed, materialize(queries), reduce, schema, _FILTER_BYTES)
     else:
         partial = broadcast_blocks(weighted, small, reduce, schema)
-    return partial.groupBy("query_id", "label").agg(F.sum("matches").alias("match_count"))
+    return partial.rows.groupBy("query_id", "label").agg(F.sum("matches").alias("match_count"))
 
 
 def _clause_pattern(fields: Schema) -> str:

@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from vicinal.kernels.masks import Mask
 from vicinal.kernels.measures import Measure, dense_measure, sparse_measure
 from vicinal.kernels.selection import best_matches
-from vicinal.plans.blocks import Reducer, broadcast_blocks, shuffle_blocks
+from vicinal.plans.blocks import Reducer, Summaries, broadcast_blocks, shuffle_blocks
 from vicinal.plans.joins import salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import SINGLE_MERGE_BYTES, collect_if_small, estimated_bytes
+from vicinal.plans.sizing import MERGED_LISTS, collect_if_small
 from vicinal.schema import DOT, KEY, Field
 
 SPARSE_ROW_BYTES = 1024
@@ -70,7 +70,7 @@ def top_k_join(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> Da
     if small is None:
         return hit_rows(hit_lists(documents, queries, scoring), F.col("hits"))
     partial = broadcast_blocks(documents, small, scoring.reducer(), _schema(documents, queries))
-    return _merge(partial, documents, scoring)
+    return _merge(partial, scoring)
 
 
 def hit_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> DataFrame:
@@ -101,7 +101,7 @@ def tiled_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> D
     schema, tiling = _schema(documents, queries), (scoring.row_bytes, scoring.groups_per_tile)
     partial = shuffle_blocks(documents, queries, scoring.reducer(), schema, *tiling)
     hits = F.sort_array(F.collect_list(F.struct("rank", KEY, "score"))).alias("hits")
-    return _merge(partial, documents, scoring).groupBy("query_id").agg(hits)
+    return _merge(partial, scoring).groupBy("query_id").agg(hits)
 
 
 def hit_rows(lists: DataFrame, hits: Column) -> DataFrame:
@@ -121,11 +121,10 @@ def _schema(documents: DataFrame, queries: DataFrame) -> T.StructType:
     )
 
 
-def _merge(partial: DataFrame, documents: DataFrame, scoring: Scoring) -> DataFrame:
+def _merge(partial: Summaries, scoring: Scoring) -> DataFrame:
     """Merge the tasks' lists; in two steps when there are too many for one task per query."""
-    order, k = ["score", KEY], F.col("k")
-    if estimated_bytes(documents) > SINGLE_MERGE_BYTES.of(documents.sparkSession):
-        way = F.pmod(F.xxhash64(KEY), _MERGE_WAYS)
-        partial = top_per_key(partial, ["query_id", way], order, k)
+    hits, order, k = partial.rows, ["score", KEY], F.col("k")
+    if partial.calls_per_query > MERGED_LISTS.of(hits.sparkSession):
+        hits = top_per_key(hits, ["query_id", F.pmod(F.xxhash64(KEY), _MERGE_WAYS)], order, k)
     score = "0 - score AS score" if scoring.highest_first else "score"
-    return top_per_key(partial, ["query_id"], order, k).selectExpr("query_id", "rank", KEY, score)
+    return top_per_key(hits, ["query_id"], order, k).selectExpr("query_id", "rank", KEY, score)

@@ -10,6 +10,7 @@ in that list: its publisher, say, or the index cells it probes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +24,11 @@ from vicinal.plans.scratch import empty_frame, materialize
 from vicinal.plans.sizing import (
     MEBIBYTE,
     PUSHED_VALUES,
+    ROW_GROUP_BYTES,
     TILE_DOCUMENTS,
     TILE_QUERIES,
     cores,
+    estimated_bytes,
     spread,
 )
 
@@ -42,13 +45,20 @@ _SHARED_FILL = 1 / 4
 _COSTLY_BATCH = 1024
 
 
+class Summaries(NamedTuple):
+    """What the reducers yielded, and in about how many calls one query took part at most."""
+
+    rows: DataFrame
+    calls_per_query: int
+
+
 def broadcast_blocks(
     documents: DataFrame, queries: pa.Table, reduce: Reducer, schema: T.StructType
-) -> DataFrame:
+) -> Summaries:
     """Send size-checked ``queries`` to wherever the documents are read."""
     spark = documents.sparkSession
     if queries.num_rows == 0:
-        return empty_frame(spark, schema)
+        return Summaries(empty_frame(spark, schema), 0)
     if "groups" in queries.column_names:
         groups = pc.unique(pc.list_flatten(queries["groups"])).drop_null().to_pylist()
         if len(groups) <= PUSHED_VALUES.of(spark) and can_list(groups):
@@ -62,7 +72,8 @@ def broadcast_blocks(
 
     if queries.num_rows >= _COSTLY_BATCH:
         documents = spread(documents, MEBIBYTE)
-    return documents.mapInArrow(scan, schema)
+    tasks = estimated_bytes(documents) // ROW_GROUP_BYTES + 1
+    return Summaries(documents.mapInArrow(scan, schema), tasks)
 
 
 def shuffle_blocks(
@@ -72,7 +83,7 @@ def shuffle_blocks(
     schema: T.StructType,
     row_bytes: int,
     groups_per_tile: int = 1,
-) -> DataFrame:
+) -> Summaries:
     """Shuffle both sides, which are read twice, into tiles of bounded size.
 
     A group with many documents or queries becomes a grid of tiles, so neither side is ever held
@@ -85,7 +96,7 @@ def shuffle_blocks(
     height = min(width, TILE_QUERIES.of(spark) * groups_per_tile)
     grouped = "groups" in queries.columns
     documents, queries = _with_grid(documents, queries, groups_per_tile)
-    shapes, tiles = _grid_shapes(documents, queries, height, width)
+    shapes, tiles, widest = _grid_shapes(documents, queries, height, width)
     shaped = lookup(shapes, "_grid") if grouped else _only_shape(shapes)
 
     def tiled(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
@@ -110,7 +121,7 @@ def shuffle_blocks(
 
     by_query = tiled(queries, "query_id", "_row", "_column")
     by_document = tiled(documents, "pk", "_column", "_row")
-    return by_query.cogroup(by_document).applyInArrow(reduce_tile, schema)
+    return Summaries(by_query.cogroup(by_document).applyInArrow(reduce_tile, schema), widest)
 
 
 def task_count(spark: SparkSession, tiles: int) -> int:
@@ -136,8 +147,8 @@ def _with_grid(
 
 def _grid_shapes(
     documents: DataFrame, queries: DataFrame, height: int, width: int
-) -> tuple[DataFrame, int]:
-    """The grids that have both sides, and about how many tiles they make.
+) -> tuple[DataFrame, int, int]:
+    """The grids that have both sides, about how many tiles they make, and the most columns.
 
     Each has ``_rows`` blocks of queries and ``_columns`` blocks of documents. A tiny one also
     has the number of its ``_shared`` tile.
@@ -154,9 +165,10 @@ def _grid_shapes(
         .withColumn("fill", F.expr(f"greatest(asked / {height}, stored / {width})"))
     )
     tiny = f"fill < {_TINY_FILL}"
-    own, shared = grids.selectExpr(
+    own, shared, widest = grids.selectExpr(
         f"zeroifnull(sum(ceil(asked / {height}) * _columns) FILTER (WHERE NOT {tiny}))",
         f"zeroifnull(ceil(sum(fill) FILTER (WHERE {tiny}) / {_SHARED_FILL}))",
+        "zeroifnull(max(_columns))",
     ).first()
     # Too few tiles for the cluster are cut lower, as far as that stays worthwhile.
     idle = cores(grids.sparkSession) // max(1, own + shared)
@@ -167,7 +179,7 @@ def _grid_shapes(
         "_columns",
         f"if({tiny} AND _rows = 1, pmod(xxhash64(_grid), {max(1, shared)}), NULL) AS _shared",
     )
-    return shapes, own * cuts + shared
+    return shapes, own * cuts + shared, widest
 
 
 def _only_shape(shapes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:

@@ -13,7 +13,7 @@ from vicinal.plans.scratch import materialize
 from vicinal.sources.files import row_groups
 
 MEBIBYTE = 1 << 20
-_ROW_GROUP_BYTES = 128 * MEBIBYTE
+ROW_GROUP_BYTES = 128 * MEBIBYTE
 _ROW_OVERHEAD = 32
 _WORD = 8
 
@@ -33,7 +33,7 @@ TILE_QUERIES = Limit("spark.vicinal.tileQueries", 4096)
 TILE_DOCUMENTS = Limit("spark.vicinal.tileDocuments", 32768)
 ROWS_PER_SALT = Limit("spark.vicinal.rowsPerSalt", 200_000)
 PUSHED_VALUES = Limit("spark.vicinal.pushedValues", 20_000)
-SINGLE_MERGE_BYTES = Limit("spark.vicinal.singleMergeBytes", 256 * 1024 * MEBIBYTE)
+MERGED_LISTS = Limit("spark.vicinal.mergedLists", 2048)
 
 
 def cores(spark: SparkSession) -> int:
@@ -111,7 +111,7 @@ def spread(frame: DataFrame, bytes_per_task: int = MEBIBYTE // 4) -> DataFrame:
     """
     spark, size = frame.sparkSession, estimated_bytes(frame)
     tasks = min(cores(spark), size // bytes_per_task)
-    if tasks < 2 or size > cores(spark) * _ROW_GROUP_BYTES:
+    if tasks < 2 or size > cores(spark) * ROW_GROUP_BYTES:
         return frame
     splits = sum(row_groups(spark, file) for file in frame.inputFiles()[:tasks])
     return frame.repartition(tasks) if 0 < 2 * splits <= tasks else frame
