@@ -38,6 +38,7 @@ def cramped(spark) -> SparkSession:
         sizing.TILE_DOCUMENTS: 40,
         sizing.ROWS_PER_SALT: 5,
         sizing.PUSHED_VALUES: 1,
+        sizing.MERGED_HITS: 30,
         sizing.MERGED_LISTS: 1,
     }
     for limit, value in limits.items():

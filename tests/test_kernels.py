@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import brute_force, key_of, true_distances, tuples, uniform
+from tests.support import brute_force, key_of, true_distances, uniform
 from vicinal.kernels import codecs, masks
 from vicinal.kernels.arrays import to_lists
 from vicinal.kernels.graph import graph_measure, link_shard, whole_shards
@@ -34,9 +34,11 @@ def select(queries, documents, k, metric="cosine", block_rows=1500, **columns):
     stored = stored.take(np.random.default_rng(0).permutation(len(stored)))
     blocks = map(pa.table, stored.to_batches(block_rows))
     (best,) = best_matches(asked, blocks, dense_measure(metric), {})
-    ids = best["query_id"].to_numpy()
-    ranks = np.arange(len(ids)) - np.searchsorted(ids, ids) + 1
-    return tuples(best.set_column(1, "rank", pa.array(ranks)))
+    return [
+        (row["query_id"], rank, hit["pk"], hit["cost"])
+        for row in best.to_pylist()
+        for rank, hit in enumerate(row["hits"], start=1)
+    ]
 
 
 @pytest.mark.parametrize("metric", ["cosine", "l2", "ip"])
@@ -143,6 +145,17 @@ def test_a_walk_finds_the_nearest_without_visiting_most_nodes(metric):
     assert np.take_along_axis(visited, truth.argsort()[:, :10], axis=1).mean() > 0.97
 
 
+def test_a_walk_is_not_trapped_by_copies():
+    vectors, queries = uniform(1500, 8, seed=1), uniform(100, 8, seed=2)
+    vectors[::3] = vectors[0]
+    queries = (queries + vectors[0]) / 2
+    nodes = linked_shard(vectors, "cosine")
+    asked = pa.table({"k": np.full(100, 10), "vector": to_lists(queries)})
+    found = np.sort(graph_measure("cosine", "fp32", ef_search=20)(asked, nodes))[:, :10]
+    cutoffs = np.sort(true_distances("cosine", queries, vectors))[:, 9:10]
+    assert (found <= cutoffs + 1e-6).mean() > 0.97
+
+
 def test_shards_are_reassembled_across_blocks():
     shards = [linked_shard(uniform(50, 4, seed), "l2", seed) for seed in (3, 1, 2)]
     rows = pa.concat_tables([shards[0], shards[1].slice(1), shards[2]]).combine_chunks()

@@ -1,12 +1,13 @@
 """Streams that arrive in any order, in pieces, and across stops."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_meets_specification, tuples
+from tests.support import assert_same_rows, run_sql, selected_jobs, specification, tuples
 from vicinal import Collection, Schema, scalar_field
 from vicinal.jobs.catalog import JOBS
 from vicinal.plans.scratch import local_frame
@@ -25,15 +26,31 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def piece_by_piece(request, spark, odd_tables, tmp_path_factory):
+    """For each job, its result and the expected one after each new file and restart."""
+
+    def feed(job, folder):
+        table, results = f"{STREAMED_TABLES[job]}.parquet", []
+        tables = shutil.copytree(odd_tables, folder / "in", ignore=shutil.ignore_patterns(table))
+        (tables / table).mkdir()
+        for piece in sorted(Path(odd_tables, table).iterdir()):
+            shutil.copy(piece, tables / table)
+            found = JOBS[job](spark, str(tables), str(folder / "out")).toArrow()
+            results.append((found, run_sql(specification(job), str(tables))))
+        return results
+
+    with ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
+        jobs = selected_jobs(request)
+        yield {job: pool.submit(feed, job, tmp_path_factory.mktemp(job)) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_the_result_is_right_after_every_piece(spark, odd_tables, tmp_path, job):
-    table = f"{STREAMED_TABLES[job]}.parquet"
-    tables = shutil.copytree(odd_tables, tmp_path / "tables", ignore=shutil.ignore_patterns(table))
-    (tables / table).mkdir()
-    for piece in sorted(Path(odd_tables, table).iterdir()):
-        shutil.copy(piece, tables / table)
-        result = JOBS[job](spark, str(tables), str(tmp_path / "out"))
-        assert_meets_specification(result, job, str(tables))
+def test_the_result_is_right_after_every_piece(job, piece_by_piece):
+    results = piece_by_piece[job].result()
+    assert len(results) == 3
+    for found, wanted in results:
+        assert_same_rows(found, wanted)
 
 
 def test_other_writes_and_optimizing_between_runs_of_a_write_stream(spark, tmp_path, path):

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from vicinal.kernels.arrays import elements, lengths, offsets, steps, whole
 from vicinal.kernels.codecs import unpack_matrix
-from vicinal.kernels.measures import Measure, dense_costs, dense_measure
+from vicinal.kernels.measures import SCORE_STEP, Measure, dense_costs, dense_measure
 
 
 def link_shard(nodes: pa.Table, metric: str, codec: str, m: int, ef_construction: int) -> pa.Table:
@@ -62,7 +62,11 @@ def _diverse_neighbours(
         candidates, first = nearest.take(open_slots), np.diff(open_slots // width, prepend=-1) > 0
         picked.flat[open_slots[first]] = True
         latest_pick = candidates[first][np.cumsum(first) - 1]
-        open_slots = open_slots[~first & (costs[latest_pick, candidates] > own.take(open_slots))]
+        to_pick = costs[latest_pick, candidates]
+        # A copy of the node must not crowd out the rest, but one copy of any pick is enough.
+        covered = to_pick < own.take(open_slots) - SCORE_STEP
+        covered |= np.abs(to_pick - costs[latest_pick, latest_pick]) < SCORE_STEP
+        open_slots = open_slots[~covered]
     preferred = np.argsort(~picked, axis=1, kind="stable")[:, :keep]
     return np.take_along_axis(np.where(np.isfinite(own), nearest, -1), preferred, axis=1)
 
@@ -92,11 +96,13 @@ def graph_measure(metric: str, codec: str, ef_search: int) -> Measure:
         size = nodes["shard_size"][0].as_py()
         if len(nodes) != size or nodes["shard"][0] != nodes["shard"][-1]:
             return scan(queries, nodes)
-        wanted = np.maximum(queries["k"].to_numpy(), ef_search)
+        beam = min(max(ef_search, *queries["k"].to_pylist()), size)
         vectors = nodes.select(["vector"])
-        costs = _walk(lambda some: scan(queries, vectors.take(some)), _layers(nodes), wanted.max())
-        # A walk can get stuck among copies of one vector, which link only to each other.
-        stuck = np.flatnonzero(np.isfinite(costs).sum(axis=1) < wanted)
+        costs = _walk(lambda some: scan(queries, vectors.take(some)), _layers(nodes), beam)
+        # A beam that did not fill up, or that filled up with copies, has not looked far enough.
+        kept = np.sort(np.partition(costs, beam - 1, axis=1)[:, :beam])
+        repeats = np.count_nonzero(kept[:, 1:] <= kept[:, :-1] + SCORE_STEP, axis=1)
+        stuck = np.flatnonzero(np.isinf(kept[:, -1]) | (repeats > beam // 4))
         if len(stuck):
             costs[stuck] = scan(queries.take(stuck), nodes)
         return costs

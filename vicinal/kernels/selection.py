@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vicinal.kernels.arrays import elements, positions_in, steps, whole
+from vicinal.kernels.arrays import elements, offsets, positions_in, steps, whole
 from vicinal.kernels.masks import Mask, overlaps
 from vicinal.kernels.measures import SCORE_STEP, Measure, round_scores
 
@@ -22,7 +22,7 @@ _SMALL_GROUP = 128
 def best_matches(
     queries: pa.Table, blocks: Iterable[pa.Table], measure: Measure, masks: Mapping[str, Mask]
 ) -> Iterator[pa.Table]:
-    """``(query_id, k, pk, score)`` of each query's ``k`` lowest rounded costs, ties by key."""
+    """``(query_id, k, hits)``: each query's ``k`` lowest ``(cost, pk)``, costs rounded."""
     wanted = queries["k"].to_numpy().astype(np.int64)
     bounds = np.full(len(queries), np.finfo(np.float64).max)
     found, pending, patience = [], 0, max(2 * wanted.sum(), 10_000)
@@ -39,8 +39,10 @@ def best_matches(
             found, pending = [_leaders(found, wanted, bounds)], 0
     if found:
         best = _leaders(found, wanted, bounds)
-        owners = queries.select(["query_id", "k"]).take(best["row"])
-        yield owners.append_column("pk", best["pk"]).append_column("score", best["score"])
+        answered, sizes = np.unique(best["row"].to_numpy(), return_counts=True)
+        pairs = whole(pc.make_struct(best["score"], best["pk"], field_names=["cost", "pk"]))
+        owners = queries.select(["query_id", "k"]).take(answered)
+        yield owners.append_column("hits", pa.ListArray.from_arrays(offsets(sizes), pairs))
 
 
 def match_counts(

@@ -29,7 +29,7 @@ from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import TILE_DOCUMENTS, cores
+from vicinal.plans.sizing import MEBIBYTE, TILE_DOCUMENTS, cores, spread
 from vicinal.schema import KEY, Field
 
 DEFAULT_JOIN_RECALL = 0.96
@@ -76,9 +76,8 @@ def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
         # Multiples are copies too; they agree in direction up to their float32 rounding.
         unit = "array_repeat(greatest(array_max(vector), -array_min(vector)) / 2e6, size(vector))"
         identity = f"zip_with(vector, {unit}, (x, unit) -> int(rint(try_divide(x, unit))))"
-    marked = points.withColumn("identity", F.expr(identity))
-    first = top_per_key(marked, [F.xxhash64("identity"), "identity"], [KEY], k)
-    return first.select(points.columns)
+    marked = spread(points, MEBIBYTE).withColumn("identity", F.expr(f"xxhash64({identity})"))
+    return top_per_key(marked, ["identity"], [KEY], k).select(points.columns)
 
 
 def _search_cells(

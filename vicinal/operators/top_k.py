@@ -22,7 +22,7 @@ from vicinal.plans.blocks import Reducer, Summaries, broadcast_blocks, shuffle_b
 from vicinal.plans.joins import salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import MERGED_LISTS, collect_if_small
+from vicinal.plans.sizing import MERGED_HITS, MERGED_LISTS, collect_if_small
 from vicinal.schema import DOT, KEY, Field
 
 SPARSE_ROW_BYTES = 1024
@@ -55,6 +55,9 @@ class Scoring:
         metric = field.with_metric(field.metric).metric
         return cls(dense_measure(metric, codec), 4 * field.dims + 128, masks, metric == DOT)
 
+    def score_sql(self, cost: str) -> str:
+        return f"0 - {cost} AS score" if self.highest_first else f"{cost} AS score"
+
     def reducer(self) -> Reducer:
         measure, masks, reblock = self.measure, self.masks, self.reblock
         return lambda queries, blocks: best_matches(queries, reblock(blocks), measure, masks)
@@ -74,7 +77,7 @@ def top_k_join(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> Da
 
 
 def hit_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> DataFrame:
-    """``(query_id, hits)`` with ordered ``(rank, pk, score)``, for any number of queries."""
+    """``(query_id, hits)`` with ``pk`` and ``score``, best first, for any number of queries."""
     return once_per_question(queries, lambda leaders: tiled_lists(documents, leaders, scoring))
 
 
@@ -100,8 +103,15 @@ def tiled_lists(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> D
     """``(query_id, hits)`` by shuffling both sides, which are read twice, into bounded tiles."""
     schema, tiling = _schema(documents, queries), (scoring.row_bytes, scoring.groups_per_tile)
     partial = shuffle_blocks(documents, queries, scoring.reducer(), schema, *tiling)
-    hits = F.sort_array(F.collect_list(F.struct("rank", KEY, "score"))).alias("hits")
-    return _merge(partial, scoring).groupBy("query_id").agg(hits)
+    groups = "size(groups)" if "groups" in queries.columns else "1"
+    per_call = queries.selectExpr(f"max(bigint(k) * {groups})").first()[0] or 0
+    if per_call * partial.calls_per_query <= MERGED_HITS.of(queries.sparkSession):
+        # All that any query can have received fits in one row, where it is quickest to merge.
+        merged = "slice(sort_array(flatten(collect_list(hits))), 1, max(k))"
+        hits = f"transform({merged}, hit -> struct(hit.pk, {scoring.score_sql('hit.cost')}))"
+        return partial.rows.groupBy("query_id").agg(F.expr(hits).alias("hits"))
+    hits = F.sort_array(F.collect_list(F.struct("rank", KEY, "score")))
+    return _merge(partial, scoring).groupBy("query_id").agg(hits.alias("hits"))
 
 
 def hit_rows(lists: DataFrame, hits: Column) -> DataFrame:
@@ -111,20 +121,21 @@ def hit_rows(lists: DataFrame, hits: Column) -> DataFrame:
 
 
 def _schema(documents: DataFrame, queries: DataFrame) -> T.StructType:
+    hit = T.StructType().add("cost", "double").add(KEY, documents.schema[KEY].dataType)
     return (
         T.StructType()
         .add("query_id", queries.schema["query_id"].dataType)
         .add("k", "integer")
-        .add(KEY, documents.schema[KEY].dataType)
-        .add("score", "double")
+        .add("hits", T.ArrayType(hit))
         .toNullable()
     )
 
 
 def _merge(partial: Summaries, scoring: Scoring) -> DataFrame:
     """Merge the tasks' lists; in two steps when there are too many for one task per query."""
-    hits, order, k = partial.rows, ["score", KEY], F.col("k")
+    hits = partial.rows.selectExpr("query_id", "k", "inline(hits)")
+    order, k = ["cost", KEY], F.col("k")
     if partial.calls_per_query > MERGED_LISTS.of(hits.sparkSession):
         hits = top_per_key(hits, ["query_id", F.pmod(F.xxhash64(KEY), _MERGE_WAYS)], order, k)
-    score = "0 - score AS score" if scoring.highest_first else "score"
-    return top_per_key(hits, ["query_id"], order, k).selectExpr("query_id", "rank", KEY, score)
+    best = top_per_key(hits, ["query_id"], order, k)
+    return best.selectExpr("query_id", "rank", KEY, scoring.score_sql("cost"))

@@ -170,8 +170,8 @@ def _grid_shapes(
         f"zeroifnull(ceil(sum(fill) FILTER (WHERE {tiny}) / {_SHARED_FILL}))",
         "zeroifnull(max(_columns))",
     ).first()
-    # Too few tiles for the cluster are cut lower, as far as that stays worthwhile.
-    idle = cores(grids.sparkSession) // max(1, own + shared)
+    # Too few tiles to even out over the cores are cut lower, as far as that stays worthwhile.
+    idle = 3 * cores(grids.sparkSession) // max(1, own + shared)
     cuts = max(1, min(idle, height // _LEAST_TILE_QUERIES))
     shapes = grids.selectExpr(
         "_grid",

@@ -33,6 +33,7 @@ TILE_QUERIES = Limit("spark.vicinal.tileQueries", 4096)
 TILE_DOCUMENTS = Limit("spark.vicinal.tileDocuments", 32768)
 ROWS_PER_SALT = Limit("spark.vicinal.rowsPerSalt", 200_000)
 PUSHED_VALUES = Limit("spark.vicinal.pushedValues", 20_000)
+MERGED_HITS = Limit("spark.vicinal.mergedHits", 16384)
 MERGED_LISTS = Limit("spark.vicinal.mergedLists", 2048)
 
 
