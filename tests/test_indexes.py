@@ -92,7 +92,7 @@ def test_cells_are_folders_and_few_are_probed(documents, batch, path):
     assert len(list(Path(path).rglob("cell=*"))) == 30
     assert index.calibration["10"] < 10
     one = index.search(batch.but(frame=batch.frame.limit(1)))
-    assert "PartitionFilters: [cell" in physical_plan(one)
+    assert 0 < len(one.inputFiles()) < 10
     exact = brute_force(true_distances("cosine", ASKED, STORED), 10)
     assert tuples(index.search(batch, probes=30)) == exact
 
@@ -160,10 +160,13 @@ def test_graph_layers_and_degrees(documents, path):
     assert layers[0] == 6000 and layers[1] == pytest.approx(6000 / 4, rel=0.1)
 
 
-@pytest.mark.parametrize("kind", ["flat", "ivf", "hnsw"])
-def test_indexes_follow_writes(spark, documents, batch, path, kind):
+@pytest.mark.parametrize(
+    ("kind", "options"),
+    [("flat", {}), ("ivf", {}), ("hnsw", {}), ("hnsw", {"folder_per_cell": True})],
+)
+def test_indexes_follow_writes(spark, documents, batch, path, kind, options):
     collection = Collection.create(spark, path, Schema([VEC]), documents.where("year < 5000"))
-    collection.create_index("vec", kind)
+    collection.create_index("vec", kind, **options)
     current = np.concatenate([ASKED, STORED[60:]])
     collection.upsert(vector_frame(spark, ASKED))
     collection.insert(documents.where("year >= 5000"))

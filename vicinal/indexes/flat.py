@@ -104,14 +104,16 @@ class VectorIndex(Index):
         ceiling = self.entries().agg(F.max("squared_length")).first()[0]
         return queries.withColumn("ceiling", F.lit(ceiling or 0.0))
 
-    def _filterable(self, batch: QueryBatch, *columns: Column | str) -> DataFrame:
+    def _filterable(
+        self, entries: DataFrame, batch: QueryBatch, *columns: Column | str
+    ) -> DataFrame:
         """Some columns of the entries, followed by what the batch's filters need."""
         if not self.can_answer(batch):
             raise InvalidArgument(f"the index can only filter on {sorted(self.include)}")
         if not batch.filtered_fields():
-            return self.entries().select(*columns)
+            return entries.select(*columns)
         # The struct keeps the index's own columns from colliding with field names.
-        opened = self.entries().select(F.struct(*columns).alias("_entry"), "fields.*")
+        opened = entries.select(F.struct(*columns).alias("_entry"), "fields.*")
         return opened.select("_entry.*", *batch.stored_columns())
 
 
@@ -127,5 +129,5 @@ class FlatIndex(VectorIndex):
 
     def search(self, batch: QueryBatch) -> DataFrame:
         scoring = Scoring.of(self.field, batch.masks(), self.codec)
-        documents = self._filterable(batch, KEY, "vector")
+        documents = self._filterable(self.entries(), batch, KEY, "vector")
         return batch.named(top_k_join(documents, self._queries(batch), scoring))

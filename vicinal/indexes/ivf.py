@@ -14,14 +14,18 @@ from vicinal.operators import probing, training
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.centres import BroadcastCentres, Centres
 from vicinal.operators.conditions import holds_any
-from vicinal.operators.request_filters import count_labelled
+from vicinal.operators.counting import count_labelled
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.sizing import MEBIBYTE, spread_for_passes
+from vicinal.plans.joins import few_values
+from vicinal.plans.scratch import materialize
+from vicinal.plans.sizing import MEBIBYTE, spread, spread_for_passes
 from vicinal.schema import KEY
 
 # Cells smaller than this share files, sorted by cell, instead of getting a folder each.
 _FOLDER_BYTES = 8 * MEBIBYTE
+# Up to this many probed folders are opened by name; more are left to partition pruning.
+_MOST_NAMED_FOLDERS = 1024
 
 
 @dataclass
@@ -34,7 +38,7 @@ class IvfIndex(VectorIndex):
         how many probes that takes on this data and records them in ``calibration``.
     :param centres: use these instead of learning any. They stay fixed, also in a rebuild.
     :param probes: probe exactly this many cells, whatever the recall. Needed with ``centres``.
-    :param folder_per_cell: force the layout; by default only large cells get their own folder.
+    :param folder_per_cell: force the layout; by default only large learned cells get one.
     """
 
     kind = "ivf"
@@ -64,31 +68,9 @@ class IvfIndex(VectorIndex):
 
     def build(self, documents: DataFrame) -> None:
         if self.fixed_centres:
-            self.centres, self.partitioned = self.stored_centres(), bool(self.folder_per_cell)
-            super().build(documents)
-            self._store_centres()
-            return
-        documents = spread_for_passes(documents.select(KEY, *self.source_fields))
-        points = self._points(documents)
-        rows, distinct = training.Census.of(points)
-        cells = self.cells or self.default_cells(distinct)
-        trained = training.learn_centres(points, self.field, cells, rows, self.iterations)
-        self.centres = trained.centres
-        large = 4 * self.field.dims * rows / len(trained.centres) >= _FOLDER_BYTES
-        self.partitioned = large if self.folder_per_cell is None else self.folder_per_cell
-        super().build(documents)
-        entries = self.entries()
-
-        def calibrate() -> None:
-            scoring = probing.as_if_unseen(trained, self.field, self.codec)
-            self.calibration = probing.calibrate_probes(entries, trained, self.recall, scoring)
-
-        def store_sizes() -> None:
-            self.centres = trained.centres.counted(entries)
-            self._store_centres()
-
-        together(self.store.spark, calibrate, store_sizes)
-        self._record()
+            self._build_around_given_centres(documents)
+        else:
+            self._train_and_build(documents)
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         if added is not None:
@@ -117,17 +99,52 @@ class IvfIndex(VectorIndex):
         if batch.within:
             same_group = holds_any(batch.within, F.array(batch.within))
             batch = batch.but(within=None, where=[*batch.where, same_group])
-        queries = self._routed(batch, probes or self.probes)
+        queries, folders = self._routed(batch, probes or self.probes), None
+        if self.partitioned:
+            queries = materialize(queries)
+            cells = few_values(queries.select(F.explode("groups")))
+            if cells is not None and len(cells) <= _MOST_NAMED_FOLDERS:
+                folders = [f"cell={cell}" for cell in cells]
+        entries = self.store.live(self._table("entries"), partitions=folders)
         columns, scoring = self._scanned(batch)
-        documents = self._filterable(batch, F.col("cell").alias("group"), *columns)
+        documents = self._filterable(entries, batch, F.col("cell").alias("group"), *columns)
         return batch.named(top_k_join(documents, queries, scoring))
 
+    def _build_around_given_centres(self, documents: DataFrame) -> None:
+        self.centres, self.partitioned = self.stored_centres(), bool(self.folder_per_cell)
+        super().build(spread(documents.select(KEY, *self.source_fields), MEBIBYTE))
+        self._store_centres()
+
+    def _train_and_build(self, documents: DataFrame) -> None:
+        documents = spread_for_passes(documents.select(KEY, *self.source_fields))
+        points = self._points(documents)
+        rows, distinct = training.Census.of(points)
+        cells = self.cells or self.default_cells(distinct)
+        trained = training.learn_centres(points, self.field, cells, rows, self.iterations)
+        self.centres = trained.centres
+        large = 4 * self.field.dims * rows / len(trained.centres) >= _FOLDER_BYTES
+        self.partitioned = large if self.folder_per_cell is None else self.folder_per_cell
+        super().build(documents)
+        entries = self.entries()
+
+        def calibrate() -> None:
+            scoring = probing.as_if_unseen(trained, self.field, self.codec)
+            self.calibration = probing.calibrate_probes(entries, trained, self.recall, scoring)
+
+        def store_sizes() -> None:
+            self.centres = trained.centres.counted(entries)
+            self._store_centres()
+
+        together(self.store.spark, calibrate, store_sizes)
+        self._record()
+
     def _routed(self, batch: QueryBatch, probes: int | None) -> DataFrame:
         centres, queries = self.stored_centres(), self._queries(batch)
         if probes:
             return centres.route(queries, probes)
         if batch.where:
-            counts = count_labelled(self._filterable(batch, F.col("cell").alias("label")), batch)
+            profiles = self._filterable(self.entries(), batch, F.col("cell").alias("label"))
+            counts = count_labelled(profiles, batch)
             matches = F.expr("collect_list(struct(label AS cell, match_count)) AS matches")
             queries = queries.join(counts.groupBy("query_id").agg(matches), "query_id")
         elif self.store.has_retired_rows(self._table("entries")):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vicinal.errors import INVALID_ARGUMENT, OK
 from vicinal.jobs.tables import ARTICLE, CONTENT_VEC, logged_searches, read_table, search_requests
 from vicinal.operators.conditions import at_least, equals, has_all_terms, has_any_term, holds_any
+from vicinal.operators.counting import count_matches
 from vicinal.operators.knn import knn_join, with_fields
-from vicinal.operators.request_filters import count_matches, filtered_by_text, is_valid_filter
+from vicinal.operators.request_filters import filtered_by_text, is_valid_filter
 from vicinal.plans.scratch import output_folder
 from vicinal.plans.sizing import spread
 

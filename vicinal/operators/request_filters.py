@@ -11,18 +11,13 @@ joined by ``AND``::
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vicinal.errors import NotSupported
-from vicinal.kernels.selection import match_counts
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.conditions import at_least, holds_each
-from vicinal.plans.blocks import broadcast_blocks, shuffle_blocks
-from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import collect_if_small
-from vicinal.schema import INTEGER_RANGES, KEY, Field, Schema
+from vicinal.schema import INTEGER_RANGES, Field, Schema
 
 _TEXT = "'[^']*+'"
 _LOWER_BOUND = r"\s*>=?\s*[+-]?\d++"
@@ -33,7 +28,6 @@ _CLAUSE_ENDINGS = {
     "uint32": _LOWER_BOUND,
     "array_string": rf"\s+CONTAIN_ANY\s*\(\s*{_TEXT}(?:\s*,\s*{_TEXT})*+\s*\)",
 }
-_FILTER_BYTES = 256
 
 
 def is_valid_filter(text: str, fields: Schema) -> Column:
@@ -59,38 +53,6 @@ def filtered_by_text(batch: QueryBatch, text: str, fields: Schema) -> QueryBatch
     return batch.but(frame=frame, where=conditions)
 
 
-def count_matches(documents: DataFrame, batch: QueryBatch) -> DataFrame:
-    """``(id, match_count)``: how many documents pass each query's conditions; no row for none."""
-    profiles = documents.select(F.lit(0).alias("label"), *batch.stored_columns())
-    weighted = profiles.withColumn("weight", F.lit(1))
-    return batch.named(_count(weighted, batch).drop("label"))
-
-
-def count_labelled(profiles: DataFrame, batch: QueryBatch) -> DataFrame:
-    """``(query_id, label, match_count)`` for rows of an integer ``label`` and filter columns.
-
-    Equal rows are counted first and tested once, which pays for coarse fields such as a year.
-    """
-    return _count(profiles.groupBy(profiles.columns).agg(F.count("*").alias("weight")), batch)
-
-
-def _count(weighted: DataFrame, batch: QueryBatch) -> DataFrame:
-    queries, masks = batch.but(k=1).rows(), batch.masks()
-    schema = T.StructType([queries.schema["query_id"]]).add("label", "integer")
-    schema = schema.add("matches", "long").toNullable()
-
-    def reduce(asked, blocks):
-        return match_counts(asked, blocks, masks)
-
-    small = collect_if_small(queries, _FILTER_BYTES)
-    if small is None:
-        keyed = materialize(weighted.withColumn(KEY, F.monotonically_increasing_id()))
-        partial = shuffle_blocks(keyed, materialize(queries), reduce, schema, _FILTER_BYTES)
-    else:
-        partial = broadcast_blocks(weighted, small, reduce, schema)
-    return partial.rows.groupBy("query_id", "label").agg(F.sum("matches").alias("match_count"))
-
-
 def _clause_pattern(fields: Schema) -> str:
     for field in fields:
         if field.data_type not in _CLAUSE_ENDINGS:

@@ -104,7 +104,7 @@ class Store:
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``rows`` as a new part of a table and return the part's id."""
         part = self._next_part()
-        write_parquet(rows, self._location(table, part), partition_by)
+        write_parquet(rows, f"{self.folder.path}/{self._subfolder(table, part)}", partition_by)
         self._list(table, part, rows.schema)
         return part
 
@@ -153,11 +153,21 @@ class Store:
     ) -> DataFrame:
         """All rows of a table, or of one part. Columns that a part lacks are read as null."""
         parts = [listed for listed in self.parts(table) if part in (None, listed)]
-        return self._scan(table, schema, parts).drop(PART)
+        folders = [self._subfolder(table, each) for each in parts]
+        return self._scan(table, schema, folders).drop(PART)
 
-    def live(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The rows of a table with a column ``pk``, without those that were retired."""
-        rows = self._scan(table, schema, self.parts(table))
+    def live(
+        self, table: str, schema: T.StructType | None = None, partitions: list[str] | None = None
+    ) -> DataFrame:
+        """The rows of a table with a column ``pk``, without those that were retired.
+
+        Naming ``partitions``, such as ``cell=7``, spares Spark listing the files of all others.
+        """
+        folders = [self._subfolder(table, part) for part in self.parts(table)]
+        if partitions is not None:
+            named = (f"{folder}/{partition}" for folder in folders for partition in partitions)
+            folders = list(filter(self.folder.exists, named))
+        rows = self._scan(table, schema, folders)
         if self.has_retired_rows(table):
             hidden = F.expr(f"{KEY} = _key AND {PART} < _before")
             rows = rows.join(self.read(RETIRED), hidden, "left_anti")
@@ -181,14 +191,15 @@ class Store:
         present = self.folder.matches(f"data/{PART}=*/{TABLE}=*")
         return [f"{self.folder.path}/{name}" for name in present if name not in used]
 
-    def _scan(self, table: str, schema: T.StructType | None, parts: list[int]) -> DataFrame:
+    def _scan(self, table: str, schema: T.StructType | None, folders: list[str]) -> DataFrame:
         if schema is None:
             schema = T.StructType.fromJson(self._state["tables"][table]["schema"])
         schema = T.StructType([*schema, T.StructField(PART, T.LongType())])
-        if not parts:
+        if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/data")
-        return reader.parquet(*(self._location(table, part) for part in parts)).select(schema.names)
+        paths = (f"{self.folder.path}/{folder}" for folder in folders)
+        return reader.parquet(*paths).select(schema.names)
 
     def _next_part(self) -> int:
         return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
@@ -200,9 +211,6 @@ class Store:
     def _subfolder(self, table: str, part: int) -> str:
         return f"data/{PART}={part}/{TABLE}={table}"
 
-    def _location(self, table: str, part: int) -> str:
-        return f"{self.folder.path}/{self._subfolder(table, part)}"
-
     def _commit(self) -> None:
         name = f"commits/{self.version + 1:010d}.json"
         if not self.folder.publish_text(name, json.dumps(self._state)):
