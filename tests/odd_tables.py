@@ -149,12 +149,13 @@ class _Maker(random.Random):
     def multi_request(self, number: int) -> dict:
         def arm() -> dict | None:
             name = self.choice(["content_vec", "title_vec", "sparse_vec"] * 12 + ["other", None])
-            return self.choice([None] + 40 * [{
+            described = {
                 "field_name": name,
                 "dense": self.dense(32 if name == "title_vec" else 64),
                 "sparse": self.sparse(),
                 "candidates": self.choice([None, 1, 5, 50, 2**31 - 1] * 5 + [0]),
-            }])
+            }
+            return self.choice([None] + 40 * [described])
 
         arms = [arm() for _ in range(self.choice([0, 1, 2, 2, 2, 2, 2, 3, 3]))]
         weights = [self.choice([0.5, 0.25, 2.0, 0.0, -1.0] * 4 + [nan, None]) for _ in arms]

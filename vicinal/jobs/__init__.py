@@ -3,6 +3,9 @@
 ``data_dir`` holds the Parquet tables described in :mod:`vicinal.jobs.tables`. Jobs that store
 something also take ``out_dir``, by default a new folder under ``spark.checkpoint.dir``.
 
+Unless a job says otherwise, it returns one row per hit as ``(request_id, rank, pk, score)``,
+with 10 hits per request. Requests and documents without a sound vector are left out.
+
 Beside each module, a ``*_sql`` module restates the exactly defined results in DuckDB SQL, as
 an independent specification that the tests compare the jobs with.
 """

@@ -31,7 +31,10 @@ def category_centres(articles: DataFrame) -> Centres:
 def ivf_train_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store up to 32 unit-length cosine centres, with each cell's size and spread."""
+    """Learn and store up to 32 unit-length cosine centres, with each cell's size and spread.
+
+    :return: ``(cell, centre, members, mean_distance)``.
+    """
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC)
     directed = spread_for_passes(points.where(non_zero("vector")))
     rows = directed.count()
@@ -44,7 +47,10 @@ def ivf_train_centroids(
 def ivf_refine_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Move the category centres by ten k-means steps, store them, and list their coordinates."""
+    """Move the category centres by ten k-means steps, store them, and list their coordinates.
+
+    :return: ``(cell, dim, coordinate, members)``.
+    """
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC, "category")
     points = spread_for_passes(points)
     centres = Centres.of_groups(points, "category", CONTENT_VEC)
@@ -58,7 +64,10 @@ def ivf_refine_centroids(
 
 
 def ivf_assign_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every article in the folder of its nearest category centre; list cell and distance."""
+    """Store every article in the folder of its nearest category centre; list cell and distance.
+
+    :return: ``(pk, cell, distance)``.
+    """
     index = _category_index(spark, data_dir, out_dir, folder_per_cell=True)
     return index.stored_centres().named(index.entries().select(KEY, "cell", "distance"))
 
@@ -69,7 +78,10 @@ def ivf_probe_search(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def ivf_probe_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recall and articles scanned by the number of category cells probed, to choose it."""
+    """Recall and articles scanned by the number of category cells probed, to choose it.
+
+    :return: ``(nprobe, expected, hits, scanned, recall)``.
+    """
     articles, requests = read_table(spark, data_dir, "articles"), search_requests(spark, data_dir)
     centres = category_centres(articles)
     placed = materialize(centres.assign(points_of(articles, CONTENT_VEC)).select(KEY, "cell"))

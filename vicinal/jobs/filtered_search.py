@@ -31,7 +31,10 @@ def knn_filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_filter_compound(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 nearest articles under a category and a year, either of which may be left open."""
+    """The 10 nearest articles under a category and a year, either of which may be left open.
+
+    :return: ``(request_id, rank, pk, score, category, pub_year)``.
+    """
     articles = read_table(spark, data_dir, "articles")
     conditions = [equals("category", "category"), at_least("pub_year", "min_year")]
     hits = knn_join(articles, CONTENT_VEC, search_requests(spark, data_dir, where=conditions))
@@ -60,7 +63,10 @@ def knn_filter_expression(
 
 
 def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request's filter text is valid, and how many articles it lets through."""
+    """Whether each request's filter text is valid, and how many articles it lets through.
+
+    :return: ``(request_id, outcome, match_count)``.
+    """
     requests = search_requests(spark, data_dir)
     filtered = filtered_by_text(requests, "filter_expr", FILTERABLE)
     counts = count_matches(read_table(spark, data_dir, "articles"), filtered)
@@ -73,7 +79,10 @@ def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_within_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 nearest articles of its own publisher, for every search in the log."""
+    """The 10 nearest articles of its own publisher, for every search in the log.
+
+    :return: ``(search_id, rank, pk, score)``.
+    """
     searches = logged_searches(spark, data_dir, within="publisher_id")
     return knn_join(read_table(spark, data_dir, "articles"), CONTENT_VEC, searches)
 

@@ -21,7 +21,10 @@ TITLE_OVER_CONTENT = WeightedFusion((0.7, 0.3))
 
 
 def hybrid_rrf_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title and content searches fused by rank, with each result's place in either list."""
+    """Title and content searches fused by rank, with each result's place in either list.
+
+    :return: ``(request_id, rank, pk, fused_score, title_rank, content_rank)``.
+    """
     requests = search_requests(spark, data_dir)
     arms = hybrid.search_arms(_exact_search(spark, data_dir), [TITLE_VEC, CONTENT_VEC], requests)
     places = {
@@ -32,26 +35,38 @@ def hybrid_rrf_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_weighted_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title and content searches fused by cosine similarity, weighted 0.7 to 0.3."""
+    """Title and content searches fused by cosine similarity, weighted 0.7 to 0.3.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
     search, requests = _exact_search(spark, data_dir), search_requests(spark, data_dir)
     return hybrid.hybrid_search(search, [TITLE_VEC, CONTENT_VEC], requests, TITLE_OVER_CONTENT)
 
 
 def hybrid_weighted_mixed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Euclidean title search and an inner product content search, weighted on one scale."""
+    """A Euclidean title search and an inner product content search, weighted on one scale.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
     search, requests = _exact_search(spark, data_dir), search_requests(spark, data_dir)
     fields = [TITLE_VEC.with_metric("l2"), CONTENT_VEC.with_metric(DOT)]
     return hybrid.hybrid_search(search, fields, requests, TITLE_OVER_CONTENT)
 
 
 def hybrid_rrf_three_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two dense searches and a sparse one fused by rank, all under the request's ``min_year``."""
+    """Two dense searches and a sparse one fused by rank, all under the request's ``min_year``.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
     requests = search_requests(spark, data_dir, where=[at_least("pub_year", "min_year")])
     return hybrid.hybrid_search(_exact_search(spark, data_dir), VECTOR_FIELDS, requests)
 
 
 def hybrid_rrf_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector search and a keyword search fused by rank. Either list may be empty."""
+    """A vector search and a keyword search fused by rank. Either list may be empty.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
     articles = read_table(spark, data_dir, "articles")
     requests = search_requests(spark, data_dir, k=DEFAULT_CANDIDATES)
     by_vector = knn_join(articles, CONTENT_VEC, requests)
@@ -60,7 +75,10 @@ def hybrid_rrf_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hybrid request as its caller built it, whether it can run and why not."""
+    """For each hybrid request as its caller built it, whether it can run and why not.
+
+    :return: ``(multi_id, arm_count, fusion, outcome)``.
+    """
     return read_table(spark, data_dir, "multi_requests").select(
         "multi_id",
         F.expr("zeroifnull(array_size(arms)) AS arm_count"),
@@ -70,12 +88,18 @@ def multi_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_request_rrf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requests that ask for rank fusion, each with its own arms, filter and size."""
+    """Serve the requests that ask for rank fusion, each with its own arms, filter and size.
+
+    :return: ``(multi_id, rank, pk, fused_score)``.
+    """
     return _serve(spark, data_dir, "weights IS NULL")
 
 
 def multi_request_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requests that bring a weight for each of their dense and sparse arms."""
+    """Serve the requests that bring a weight for each of their dense and sparse arms.
+
+    :return: ``(multi_id, rank, pk, fused_score)``.
+    """
     return _serve(spark, data_dir, "weights IS NOT NULL")
 
 

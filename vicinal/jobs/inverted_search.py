@@ -19,7 +19,10 @@ from vicinal.schema import KEY, Schema, array_field
 def concept_index_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the index from concept to articles, and list its entries with each list's length."""
+    """Store the index from concept to articles, and list its entries with each list's length.
+
+    :return: ``(concept, pk, doc_count)``.
+    """
     postings = _concept_index(spark, data_dir, out_dir).postings()
     return with_document_counts(postings).selectExpr("value AS concept", KEY, "doc_count")
 
@@ -27,14 +30,20 @@ def concept_index_build(
 def concept_index_lookup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """All articles with any of a request's concepts, and how many they share, from the index."""
+    """All articles with any of a request's concepts, and how many they share, from the index.
+
+    :return: ``(request_id, pk, shared_count)``.
+    """
     return _concept_index(spark, data_dir, out_dir).lookup(search_requests(spark, data_dir))
 
 
 def concept_index_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the feed under a stored concept index; list the entries ``added`` and ``removed``."""
+    """Upsert the feed under a stored concept index; list the entries ``added`` and ``removed``.
+
+    :return: ``(concept, pk, change)``.
+    """
     schema = Schema([array_field("concepts", "string", indexed=True, nullable=True)])
     articles = read_table(spark, data_dir, "articles")
     collection = Collection.create(spark, output_folder(spark, out_dir), schema, articles)
@@ -58,7 +67,10 @@ def sparse_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the index from dimension to articles and weights, and list its entries."""
+    """Store the index from dimension to articles and weights, and list its entries.
+
+    :return: ``(sparse_index, pk, weight, doc_count)``.
+    """
     counted = with_document_counts(_sparse_index(spark, data_dir, out_dir).postings())
     return counted.selectExpr("value AS sparse_index", KEY, "weight", "doc_count")
 

@@ -28,7 +28,10 @@ def load_index_search(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bulk_load_collection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Insert the feed into a collection with every kind of field, and read it back reopened."""
+    """Insert the feed into a collection with every kind of field, and read it back reopened.
+
+    :return: all fields, the sparse vector as ``sparse_indices`` and ``sparse_weights``.
+    """
     collection = _loaded(spark, data_dir, out_dir, ARTICLE)
     entries = F.sort_array(F.map_entries("sparse_vec"))
     listed = {"sparse_indices": entries["key"], "sparse_weights": entries["value"]}
@@ -36,7 +39,10 @@ def bulk_load_collection(
 
 
 def bulk_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load half of the feed, start afresh for the rest, and count each batch's outcomes."""
+    """Load half of the feed, start afresh for the rest, and count each batch's outcomes.
+
+    :return: ``(batch_id, success_count, error_count)``.
+    """
     feed, path = read_table(spark, data_dir, "article_feed"), output_folder(spark, out_dir)
     halfway = feed.agg(F.percentile_approx("feed_id", 0.5)).first()[0]
     started = Collection.open_or_create(spark, path, ARTICLE)
@@ -47,7 +53,10 @@ def bulk_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hybrid_load_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load dense and sparse vectors, index both, and answer the requests by rank fusion."""
+    """Load dense and sparse vectors, index both, and answer the requests by rank fusion.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
     schema = ARTICLE.select("content_vec", "sparse_vec", "title")
     collection = _loaded(spark, data_dir, out_dir, schema)
     collection.create_index("content_vec", "flat")
@@ -66,7 +75,10 @@ def tagged_load_search(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def validate_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the feed into conforming and faulty documents, and name every fault."""
+    """Sort the feed into conforming and faulty documents, and name every fault.
+
+    :return: ``(feed_id, field_name, pk, problem)``.
+    """
     checked = check_rows(read_table(spark, data_dir, "article_feed"), ARTICLE)
     verdict = F.when(refusal_reason(checked) == "", "conforming").otherwise("faulty")
     judged = checked.dropDuplicates(["feed_id"]).withColumn("verdict", verdict)

@@ -31,7 +31,10 @@ def article_collection(
 
 
 def insert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert the feed without touching stored documents, and give each row's outcome."""
+    """Insert the feed without touching stored documents, and give each row's outcome.
+
+    :return: ``(feed_id, pk, outcome)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     report = collection.insert(read_table(spark, data_dir, "article_feed"), "feed_id")
     accepted = report.written().select(SEQUENCE, KEY, F.lit(OK))
@@ -40,7 +43,10 @@ def insert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def upsert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed in by key; list all documents as ``added``, ``replaced`` or ``kept``."""
+    """Merge the feed in by key; list all documents as ``added``, ``replaced`` or ``kept``.
+
+    :return: ``(pk, change, feed_id, title, category, pub_year, content_vec)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     collection.upsert(read_table(spark, data_dir, "article_feed"), "feed_id")
     known = read_table(spark, data_dir, "articles").select(KEY, F.lit(True).alias("known"))
@@ -51,7 +57,10 @@ def upsert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def update_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the log's updates; list all articles with the number of updates each accepted."""
+    """Apply the log's updates; list all articles with the number of updates each accepted.
+
+    :return: ``(pk, title, pub_year, content_vec, updates_applied)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     updates = read_table(spark, data_dir, "write_log").where("op = 'update'")
     collection.update(updates, "seq", set_fields="set_fields")
@@ -62,14 +71,20 @@ def update_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def delete_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete every key that the log deletes, and list what remains after reopening."""
+    """Delete every key that the log deletes, and list what remains after reopening.
+
+    :return: ``(pk, publisher_id, title)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     collection.delete(deleted_keys(spark, data_dir))
     return collection.reopen().documents().select(KEY, "publisher_id", "title")
 
 
 def write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error code of each logged write, given all earlier writes to its key."""
+    """The error code of each logged write, given all earlier writes to its key.
+
+    :return: ``(seq, op, pk, outcome)``.
+    """
     writes = write_log.checked_writes(read_table(spark, data_dir, "write_log"), LOGGED, "seq")
     present = semi_join(read_table(spark, data_dir, "articles").select(KEY), writes.select(KEY))
     outcomes = write_log.write_outcomes(writes.select(KEY, SEQUENCE, OP, REASON), present)
@@ -77,7 +92,10 @@ def write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the collection up to date from the log, skipping what an earlier run applied."""
+    """Bring the collection up to date from the log, skipping what an earlier run applied.
+
+    :return: ``(pk, title, pub_year, content_vec, last_seq)``.
+    """
     collection = article_collection(spark, data_dir, out_dir, LOGGED)
     resume_log(collection, read_table(spark, data_dir, "write_log"), "seq")
     return collection.reopen().documents(sequence="last_seq")
@@ -86,7 +104,10 @@ def write_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def add_column_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add five numeric columns, fill them from their defaults in one pass, and list them."""
+    """Add five numeric columns, fill them from their defaults in one pass, and list them.
+
+    :return: ``(pk, priority, boost, stars_share, views_small, views_large)``.
+    """
     columns = [
         NewColumn("priority", "int32"),
         NewColumn("boost", "float", default="1.5"),
@@ -100,7 +121,10 @@ def add_column_backfill(
 
 
 def schema_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add, drop and rename a column, then insert the feed under the new schema."""
+    """Add, drop and rename a column, then insert the feed under the new schema.
+
+    :return: ``(pk, title, pub_year, stars, priority)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     collection.add_column("priority", "int32")
     collection.drop_column("view_count")
@@ -113,7 +137,10 @@ def schema_migration(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def optimize_collection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert in two writes, delete, then merge all writes and rebuild the concept index."""
+    """Upsert in two writes, delete, then merge all writes and rebuild the concept index.
+
+    :return: ``(pk, feed_id, title, content_vec, index_entries)``.
+    """
     collection = article_collection(spark, data_dir, out_dir)
     collection.create_index("concepts", "invert")
     feed = read_table(spark, data_dir, "article_feed")
@@ -144,7 +171,10 @@ def ann_after_writes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def drop_and_replace_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Search titles after dropping their 8-bit index, and again under a new Euclidean one."""
+    """Search titles after dropping their 8-bit index, and again under a new Euclidean one.
+
+    :return: ``(stage, request_id, rank, pk, score)``.
+    """
     collection = article_collection(spark, data_dir, out_dir, ARTICLE.select("title_vec"))
     requests = search_requests(spark, data_dir, k=5)
 

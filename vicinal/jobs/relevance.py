@@ -26,7 +26,10 @@ _PAIR = ["request_id", KEY]
 
 
 def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every judged pair under four measures, as a reranker would; null where a vector is bad."""
+    """Every judged pair under four measures, as a reranker would; null where a vector is bad.
+
+    :return: ``(request_id, pk, cosine_distance, l2_distance, ip_distance, sparse_dot)``.
+    """
     pairs = read_table(spark, data_dir, "judgments").select(_PAIR).distinct()
     measures = {
         "cosine_distance": (CONTENT_VEC, vectors.cosine_distance),
@@ -42,7 +45,10 @@ def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fusion_weights_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store how much each field's similarity says about relevance (logistic model)."""
+    """Learn and store how much each field's similarity says about relevance (logistic model).
+
+    :return: ``(feature, weight)``.
+    """
     judgments = read_table(spark, data_dir, "judgments").where("grade IS NOT NULL")
     pairs = judgments.groupBy(_PAIR).agg(
         F.expr("count_if(grade > 0) AS positives"), F.expr("count_if(grade <= 0) AS negatives")
@@ -55,7 +61,10 @@ def fusion_weights_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fusion_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean NDCG at 10 of the judged articles for eleven blends of title and content similarity."""
+    """Mean NDCG at 10 of the judged articles for eleven blends of title and content similarity.
+
+    :return: ``(title_percent, request_count, mean_ndcg)``.
+    """
     judgments = read_table(spark, data_dir, "judgments").where("grade BETWEEN 0 AND 2")
     pairs = judgments.groupBy(_PAIR).agg(F.max("grade").alias("grade"))
     graded = _with_vectors(spark, data_dir, pairs, [TITLE_VEC, CONTENT_VEC], only_sound=True)
@@ -73,7 +82,10 @@ def fusion_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_quality_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each metric's top 10 results were judged, and judged relevant."""
+    """How many of each metric's top 10 results were judged, and judged relevant.
+
+    :return: ``(metric, returned, judged, relevant, judged_precision)``.
+    """
     articles, requests = read_table(spark, data_dir, "articles"), search_requests(spark, data_dir)
 
     def search(metric: str) -> DataFrame:
@@ -85,7 +97,10 @@ def search_quality_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_constant_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for rank fusion of title and content under four rank constants, to choose one."""
+    """Judged precision of fusing titles and contents under four rank constants, to choose one.
+
+    :return: ``(rank_constant, returned, judged, relevant, judged_precision)``.
+    """
     search = partial(knn_join, read_table(spark, data_dir, "articles"))
     arms = search_arms(search, [TITLE_VEC, CONTENT_VEC], search_requests(spark, data_dir))
     arms = [arm._replace(hits=materialize(arm.hits)) for arm in arms]

@@ -22,21 +22,30 @@ from vicinal.streaming import ingest, search
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a collection at each key's newest sound document, despite late and repeated rows."""
+    """Keep a collection at each key's newest sound document, despite late and repeated rows.
+
+    :return: ``(pk, feed_id, title, pub_year, content_vec)``.
+    """
     collection = Collection.open_or_create(spark, output_folder(spark, out_dir), ARTICLE)
     documents = _take_in_feed(collection, data_dir).documents(sequence="feed_id")
     return documents.select(KEY, "feed_id", "title", "pub_year", "content_vec")
 
 
 def stream_text_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a full-text index at each key's newest body, and list its postings."""
+    """Keep a full-text index at each key's newest body, and list its postings.
+
+    :return: ``(term, pk, tf)``.
+    """
     collection = Collection.open_or_create(spark, output_folder(spark, out_dir), INDEXED_BODY)
     postings = _take_in_feed(collection, data_dir).index("body").postings()
     return postings.selectExpr("value AS term", KEY, "tf")
 
 
 def stream_ivf_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Route arriving vectors into the cells of a fixed clustered index; list each one's cell."""
+    """Route arriving vectors into the cells of a fixed clustered index; list each one's cell.
+
+    :return: ``(pk, feed_id, cell)``.
+    """
     collection = article_collection(spark, data_dir, out_dir, ARTICLE.select("content_vec"))
     if not collection.indexes():
         centres = category_centres(read_table(spark, data_dir, "articles"))
@@ -48,7 +57,10 @@ def stream_ivf_append(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_write_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply mixed writes that arrive out of order; list the final state of every key they name."""
+    """Apply mixed writes that arrive out of order; list the final state of every key they name.
+
+    :return: ``(pk, is_present, title, pub_year, content_vec)``.
+    """
     collection = article_collection(spark, data_dir, out_dir, LOGGED)
     writes = stream_table(spark, data_dir, "write_log")
     ingest.stream_writes(writes, collection, "seq").awaitTermination()
@@ -61,7 +73,10 @@ def stream_write_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_ingest_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of sound and faulty documents, to notice a sender going wrong."""
+    """Keep hourly counts of sound and faulty documents, to notice a sender going wrong.
+
+    :return: ``(hour_start, success_count, error_count)``.
+    """
     store = Store.open_or_create(spark, output_folder(spark, out_dir))
     feed = stream_table(spark, data_dir, "article_feed")
     ingest.stream_hourly_counts(feed, ARTICLE, "feed_id", "sent_at", store).awaitTermination()
@@ -69,7 +84,10 @@ def stream_ingest_counts(
 
 
 def stream_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer each live search once, with the 3 nearest public articles of its publisher."""
+    """Answer each live search once, with the 3 nearest public articles of its publisher.
+
+    :return: ``(search_id, rank, pk, score)``.
+    """
     store = Store.open_or_create(spark, output_folder(spark, out_dir))
     public = read_table(spark, data_dir, "articles").where("is_public")
 

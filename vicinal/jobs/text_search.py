@@ -17,7 +17,10 @@ INDEXED_BODY = Schema([text_field("body", nullable=True)])
 
 
 def text_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the full-text index of the bodies, and list its postings with their statistics."""
+    """Store the full-text index of the bodies, and list its postings with their statistics.
+
+    :return: ``(term, pk, tf, doc_length, doc_freq)``.
+    """
     index = _body_index(spark, data_dir, out_dir)
     postings = index.postings().withColumnRenamed("value", "term")
     described = lookup_join(postings, index.frequencies().drop("total_tf"), "term", KEY)
@@ -25,7 +28,10 @@ def text_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def text_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply upserts and deletes to a stored full-text index, and list its term frequencies."""
+    """Apply upserts and deletes to a stored full-text index, and list its term frequencies.
+
+    :return: ``(term, doc_freq, total_tf)``.
+    """
     articles = read_table(spark, data_dir, "articles")
     path = output_folder(spark, out_dir)
     collection = Collection.open_or_create(spark, path, INDEXED_BODY, articles)
@@ -37,14 +43,20 @@ def text_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 def text_dictionary_unicode(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the term dictionary of the long documents, keeping the letters of every script."""
+    """Store the term dictionary of the long documents, keeping the letters of every script.
+
+    :return: ``(term, doc_freq, total_tf)``.
+    """
     documents = read_table(spark, data_dir, "documents").withColumnRenamed("doc_id", KEY)
     dictionary = text.term_frequencies(text.term_bags(documents, "text", UNICODE_TERM))
     return stored(dictionary, f"{output_folder(spark, out_dir)}/dictionary")
 
 
 def text_boolean_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All articles whose body holds every term of a request's ``AND`` expression."""
+    """All articles whose body holds every term of a request's ``AND`` expression.
+
+    :return: ``(request_id, pk)``.
+    """
     requests = search_requests(spark, data_dir, query="fts_expr")
     return text.matching_all_terms(read_table(spark, data_dir, "articles"), "body", requests)
 
@@ -56,13 +68,16 @@ def text_bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same BM25 ranking from the stored index, which reads only the asked-for terms."""
+    """Each request's 10 best articles by BM25, reading only its terms from the stored index."""
     requests = search_requests(spark, data_dir, query="match_text")
     return _body_index(spark, data_dir, out_dir).search(requests)
 
 
 def bm25_sparse_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each body as a sparse vector of BM25 weights, with its dictionary; list the weights."""
+    """Store each body as a sparse vector of BM25 weights, with its dictionary; list the weights.
+
+    :return: ``(pk, sparse_index, term, weight)``.
+    """
     folder = output_folder(spark, out_dir)
     encoding = text.bm25_encode(read_table(spark, data_dir, "articles"), "body")
     encoding.dictionary.write.parquet(f"{folder}/dictionary")
