@@ -19,6 +19,7 @@ from vicinal.errors import (
 from vicinal.indexes import InvertedIndex
 from vicinal.plans.scratch import local_frame
 from vicinal.schema import SPARK_TYPES
+from vicinal.sources.store import Store
 
 SCHEMA = Schema(
     [
@@ -238,6 +239,16 @@ def test_a_change_that_stops_midway_never_shows(filled, rows, monkeypatch, chang
     getattr(filled, change)(*arguments)
 
 
+def test_a_creation_that_stopped_can_be_started_again(spark, path, rows, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "_commit", lambda _: 1 / 0)
+        Collection.open_or_create(spark, path, SCHEMA, rows(A, B))
+    assert stored(Collection.open_or_create(spark, path, SCHEMA, rows(A))) == [A]
+    assert stored(Collection.open_or_create(spark, path, SCHEMA, rows(B))) == [A]
+    with pytest.raises(AlreadyExists):
+        Collection.open_or_create(spark, str(tmp_path), SCHEMA)
+
+
 def test_added_columns_are_filled_and_can_be_written(filled, rows):
     filled.add_column("twice", "double", nullable=False, default="count * 2")
     filled.add_column("below", "uint32", default="count - 2")

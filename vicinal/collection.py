@@ -91,15 +91,7 @@ class Collection:
         ``documents`` with unique keys, such as the rows of an existing table, are taken over
         as they are, without checks.
         """
-        collection = cls(Store.create(spark, path))
-        with collection.store.transaction():
-            collection._table.declare(schema)
-            if documents is not None:
-                typed = [f"CAST(`{f.name}` AS {f.spark_type.simpleString()})" for f in schema]
-                rows = documents.selectExpr(f"string({KEY})", *typed, "bigint(NULL)")
-                collection._table.rewrite(spread(rows.toDF(KEY, *schema.names, SEQUENCE), MEBIBYTE))
-                collection._start_declared_indexes()
-        return collection
+        return cls(Store.create(spark, path))._initialized(schema, documents)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Collection:
@@ -114,10 +106,10 @@ class Collection:
         cls, spark: SparkSession, path: str, schema: Schema, documents: DataFrame | None = None
     ) -> Collection:
         """For jobs that may be started again: the existing collection, or else a new one."""
-        try:
+        store = Store.open_or_create(spark, path)
+        if store.version:
             return cls.open(spark, path)
-        except NotFound:
-            return cls.create(spark, path, schema, documents)
+        return cls(store)._initialized(schema, documents)
 
     def reopen(self) -> Collection:
         """A fresh handle on the newest version, read from storage alone."""
@@ -315,6 +307,16 @@ class Collection:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""
         return query.hits(self).drop("query_id").orderBy("rank").limit(query.top_k)
 
+    def _initialized(self, schema: Schema, documents: DataFrame | None) -> Collection:
+        with self.store.transaction():
+            self._table.declare(schema)
+            if documents is not None:
+                typed = [f"CAST(`{f.name}` AS {f.spark_type.simpleString()})" for f in schema]
+                rows = documents.selectExpr(f"string({KEY})", *typed, "bigint(NULL)")
+                self._table.rewrite(spread(rows.toDF(KEY, *schema.names, SEQUENCE), MEBIBYTE))
+                self._start_declared_indexes()
+        return self
+
     def _as_frame(self, rows: Rows) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else from_records(self.spark, rows, self.schema)
 

@@ -15,7 +15,7 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import holding_all, shared_counts, wanted_values
 from vicinal.operators.text import Totals, rank_by_bm25, term_bags, term_postings
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import restrict, semi_join
+from vicinal.plans.joins import key_set, restrict
 from vicinal.plans.scratch import materialize
 from vicinal.schema import KEY, Field
 
@@ -50,14 +50,15 @@ class TextIndex(PostingsIndex):
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         postings, lengths, writes = [], [], []
         if removed is not None:
-            postings.append(semi_join(self.postings(), removed).withColumn("sign", F.lit(-1)))
-            lengths.append(semi_join(self.lengths(), removed).withColumn("sign", F.lit(-1)))
+            keys = key_set(removed)
+            postings.append(_signed(self.postings().join(keys, KEY, "left_semi"), -1))
+            lengths.append(_signed(self.lengths().join(keys, KEY, "left_semi"), -1))
         if added is not None:
             name = self.field.name
             bags = materialize(term_bags(added.select(KEY, name), name, self.pattern))
             new_postings = term_postings(bags).withColumnRenamed("term", "value")
-            postings.append(new_postings.withColumn("sign", F.lit(1)))
-            lengths.append(bags.drop("bag").withColumn("sign", F.lit(1)))
+            postings.append(_signed(new_postings, 1))
+            lengths.append(_signed(bags.drop("bag"), 1))
             writes.append(lambda: self._append_postings(new_postings))
             writes.append(lambda: self.store.append(self._table("lengths"), bags.drop("bag")))
         together(
@@ -120,3 +121,7 @@ class TextIndex(PostingsIndex):
         documents, length = signed.selectExpr("sum(sign)", "sum(sign * doc_length)").first()
         self.document_count += documents or 0
         self.term_count += length or 0
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))

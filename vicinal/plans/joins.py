@@ -48,8 +48,12 @@ def fetch_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> D
 
 def semi_join(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large ``table`` named in ``keys``; few keys spare the table a shuffle."""
-    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return table.join(wanted, keys.columns, "left_semi")
+    return table.join(key_set(keys), keys.columns, "left_semi")
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """Keys ready for a semi join: broadcast if they are few, else without repeats."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def salted_join(

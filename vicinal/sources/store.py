@@ -5,6 +5,7 @@ every table, and readers follow the newest list::
 
     commits/0000000002.json
     data/_part=<id>/_table=<name>/*.parquet
+    streams/<name>/              checkpoints of the streams that write here
 
 Nothing is overwritten or deleted, so a job that stops midway leaves the last commit whole.
 """
@@ -31,6 +32,8 @@ PART = "_part"
 TABLE = "_table"
 RETIRED = "retired"
 
+_COMMITS = "commits/*.json"
+_OWN_FOLDERS = {"commits", "data", "streams"}
 # Part ids rise; random low bits keep a retry clear of the folders of a failed attempt.
 _RANDOM_BITS = 30
 
@@ -52,12 +55,12 @@ class Store:
         folder = Folder(spark, path)
         if folder.exists():
             raise AlreadyExists(f"the path {folder.path} already exists")
-        return cls(spark, folder, 0, {"counter": 0, "tables": {}, "settings": {}})
+        return cls._blank(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
         folder = Folder(spark, path)
-        newest = folder.last_match("commits/*.json")
+        newest = folder.last_match(_COMMITS)
         if newest is None:
             raise NotFound(f"nothing is stored at {folder.path}")
         state = json.loads(folder.read_text(f"commits/{newest}"))
@@ -65,7 +68,17 @@ class Store:
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, path: str) -> Store:
-        return cls.open(spark, path) if Folder(spark, path).exists() else cls.create(spark, path)
+        """The existing store or a new one, also where an attempt stopped before any commit."""
+        folder = Folder(spark, path)
+        if folder.last_match(_COMMITS):
+            return cls.open(spark, path)
+        if set(folder.matches("*")) <= _OWN_FOLDERS:
+            return cls._blank(spark, folder)
+        raise AlreadyExists(f"the path {folder.path} holds something else")
+
+    @classmethod
+    def _blank(cls, spark: SparkSession, folder: Folder) -> Store:
+        return cls(spark, folder, 0, {"counter": 0, "tables": {}, "settings": {}})
 
     @property
     def settings(self) -> dict:
