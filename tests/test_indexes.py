@@ -142,6 +142,17 @@ def test_batches_too_large_to_broadcast(cramped, path, kind):
     assert recall_of(hits, true_distances("cosine", ASKED[:20], STORED[:200]), 10) > 0.95
 
 
+@pytest.mark.parametrize("element", ["int8", "fp64"])
+def test_other_element_types_are_searched(spark, batch, path, element):
+    vectors = np.clip(np.round(STORED[:300] * 100), -128, 127)
+    collection = Collection.create(spark, path, Schema([vector_field("vec", 24, element=element)]))
+    assert collection.insert(vector_frame(spark, vectors)).error_count == 0
+    exact = brute_force(true_distances("cosine", ASKED, vectors), 10)
+    assert tuples(collection.search("vec", batch)) == exact
+    collection.create_index("vec", "ivf")
+    assert tuples(collection.search("vec", batch)) == exact
+
+
 def test_quantization_saves_space(documents, tmp_path):
     sizes = [
         FlatIndex.create(documents, VEC, f"{tmp_path}/{kind}", quantization=kind).size()

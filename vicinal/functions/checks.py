@@ -1,7 +1,7 @@
 """Whether a value is sound for its field, as SQL text.
 
 A schema needs dozens of these checks. As text they compose freely, also inside lambdas, and
-reach the JVM in one call instead of one per operator. None of them is ever null.
+reach the JVM in one call instead of one per operator. No check is ever null.
 """
 
 from __future__ import annotations
@@ -25,9 +25,14 @@ def sound_dense(vector: str, dims: int | str) -> str:
     return f"(array_size({vector}) <=> {dims} AND {all_finite(vector)})"
 
 
+def peak(values: str) -> str:
+    """The largest absolute value of the array."""
+    return f"greatest(array_max({values}), -double(array_min({values})))"
+
+
 def non_zero(vector: str) -> str:
     """The vector has a direction."""
-    return f"((array_max({vector}) != 0 OR array_min({vector}) != 0) <=> true)"
+    return f"(({peak(vector)} > 0) <=> true)"
 
 
 def any_outside(values: str, integer_type: str) -> str:
@@ -48,8 +53,7 @@ def sound_sparse(sparse: str) -> str:
 
 def overflows_half(values: str) -> str:
     """Some value of the array is too large for half precision."""
-    peak = f"greatest(array_max({values}), -double(array_min({values})))"
-    return f"(({peak} >= {HALF_OVERFLOW}) <=> true)"
+    return f"(({peak(values)} >= {HALF_OVERFLOW}) <=> true)"
 
 
 def searchable(field: Field, vector: str | None = None) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import NotSupported
+from vicinal.functions.checks import peak
 from vicinal.kernels.arrays import to_lists, to_matrix
 from vicinal.kernels.clustering import starting_centres
 from vicinal.operators import probing
@@ -74,7 +75,7 @@ def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
     identity = "vector"
     if field.metric == "cosine":
         # Multiples are copies too; they agree in direction up to their float32 rounding.
-        unit = "array_repeat(greatest(array_max(vector), -array_min(vector)) / 2e6, size(vector))"
+        unit = f"array_repeat({peak('vector')} / 2e6, size(vector))"
         identity = f"zip_with(vector, {unit}, (x, unit) -> int(rint(try_divide(x, unit))))"
     marked = spread(points, MEBIBYTE).withColumn("identity", F.expr(f"xxhash64({identity})"))
     return top_per_key(marked, ["identity"], [KEY], k).select(points.columns)
