@@ -26,7 +26,7 @@ from vicinal.errors import NotSupported
 from vicinal.llm.bpe import decode_documents, encode_documents, repair_seams
 from vicinal.llm.chunking import cut_chunks
 from vicinal.llm.jobs import token_round_trip
-from vicinal.llm.tokenizer import ID_TYPE, ByteBpe
+from vicinal.llm.tokenizer import ID_TYPE, ByteBpe, unpack_ids
 
 AWKWARD = [
     *" \n\t\r'0é日🙂.\u00a0\u2003\u3000\x85\x1c\u180e",
@@ -47,6 +47,13 @@ def test_any_cuts_are_repaired(tokenizer, text, cuts):
     assert np.frombuffer(repaired, ID_TYPE).tolist() == library_ids(text)
 
 
+def test_every_token_and_plain_character_is_encoded_as_the_library_does(tokenizer):
+    characters = map(chr, range(0x900))
+    tokens = library_tokenizer().decode_batch([[n, 50_000 - n // 2] for n in range(50_257)], False)
+    texts = [*(f" a{each}a 1{each}1 .{each}.  {each}'{each}" for each in characters), " ".join(tokens)]
+    assert unpack_ids(tokenizer.encode(pa.array(texts))).to_pylist() == [*map(library_ids, texts)]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(3000, 1) + "日本語" * 50
     texts = [passage, "", prose(33, 2) + passage + prose(20, 3)]

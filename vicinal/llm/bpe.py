@@ -39,6 +39,7 @@ def encode_documents(
     vocabulary: str | None = None,
     chunk_bytes: int = 512,
     filter_bytes: int = 32 * MEBIBYTE,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids, reused_bytes)`` for each row: exactly the ids of its whole text.
 
@@ -46,6 +47,7 @@ def encode_documents(
     token is added; one that is spelled out in a text gets its id. ``reused_bytes`` counts the
     bytes whose ids came from the table of shared chunks. ``chunk_bytes`` is the mean chunk size
     and ``filter_bytes`` bounds the broadcast filter of shared chunks; neither changes any id.
+    ``round_trip`` adds the ``text`` of :func:`decode_documents` without a second Python worker.
 
     Null and empty texts have no ids. Rows with null or repeated ids are encoded like any other.
     """
@@ -59,21 +61,26 @@ def encode_documents(
     def shares(block: pa.RecordBatch) -> np.ndarray:
         return np.isin(np.arange(len(block)), shared_chunks(block["text"]).row)
 
+    def result(block: pa.RecordBatch, packed: pa.Array, reused: list[int]) -> pa.RecordBatch:
+        ids, counts = unpack_ids(packed), pa.array(reused, pa.int64())
+        found = pa.record_batch({"doc_id": block["doc_id"], "ids": ids, "reused_bytes": counts})
+        return found.append_column("text", tokenizer().decode(ids)) if round_trip else found
+
     def encode_alone(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             alone = block.filter(~shares(block))
-            yield _encoded(alone, tokenizer().encode(alone["text"]), [0] * len(alone))
+            yield result(alone, tokenizer().encode(alone["text"]), [0] * len(alone))
 
     def select_sharing(batches: Batches) -> Batches:
         return (block.filter(shares(block)) for block in text_blocks(batches))
 
     def encode_sharing(batches: Batches) -> Batches:
-        return (_assemble(block, tokenizer()) for block in text_blocks(batches))
+        return (result(block, *_assemble(block, tokenizer())) for block in text_blocks(batches))
 
     chunks = _encoded_chunks(texts, shared_chunks, tokenizer)
     sharing = texts.mapInArrow(select_sharing, texts.schema).join(chunks, "row", "left")
-    alone = texts.mapInArrow(encode_alone, _ENCODED)
-    return alone.union(sharing.mapInArrow(encode_sharing, _ENCODED))
+    schema = f"{_ENCODED}, text string" if round_trip else _ENCODED
+    return texts.mapInArrow(encode_alone, schema).union(sharing.mapInArrow(encode_sharing, schema))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -145,8 +152,8 @@ def _encoded_chunks(
     return placed.groupBy("row").agg(in_order.alias("chunks"))
 
 
-def _assemble(block: pa.RecordBatch, tokenizer: ByteBpe) -> pa.RecordBatch:
-    """Encode what lies between each document's shared chunks, and repair the seams."""
+def _assemble(block: pa.RecordBatch, tokenizer: ByteBpe) -> tuple[pa.Array, list[int]]:
+    """Each document's packed ids and reused bytes, from its shared chunks and the text between."""
     layouts, gaps = [], []
     texts = block["text"].cast(pa.large_binary()).to_pylist()
     for text, chunks in zip(texts, block["chunks"].to_pylist()):
@@ -167,9 +174,4 @@ def _assemble(block: pa.RecordBatch, tokenizer: ByteBpe) -> pa.RecordBatch:
         parts = [part for chunk in own for part in (next(gap_ids), chunk["ids"])]
         packed.append(repair_seams([*parts, next(gap_ids)], tokenizer))
     reused = [sum(chunk["end"] - chunk["start"] for chunk in own) for own in layouts]
-    return _encoded(block, pa.array(packed, pa.large_binary()), reused)
-
-
-def _encoded(block: pa.RecordBatch, packed: pa.Array, reused: list[int]) -> pa.RecordBatch:
-    columns = [block["doc_id"], unpack_ids(packed), pa.array(reused, pa.int64())]
-    return pa.record_batch(columns, names=["doc_id", "ids", "reused_bytes"])
+    return pa.array(packed, pa.large_binary()), reused

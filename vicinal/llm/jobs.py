@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.llm.bpe import decode_documents, encode_documents
+from vicinal.llm.bpe import encode_documents
 from vicinal.llm.chat_template import ChatTemplate
 from vicinal.llm.packing import pack_documents
 from vicinal.llm.pii import sanitize
@@ -49,11 +49,12 @@ def leaked_secrets(docs: DataFrame, labelled_findings: DataFrame) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: its token count and the digests of both steps."""
-    decoded = decode_documents(encode_documents(read_documents(spark, data_dir)))
+    decoded = encode_documents(read_documents(spark, data_dir), round_trip=True)
+    comma_joined = F.replace(F.replace(F.to_json("ids"), F.lit("[")), F.lit("]"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.col("ids").cast("array<string>"), ",").alias("ids_sha256"),
+        F.sha2(comma_joined, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "reused_bytes",
     )

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from vicinal.errors import FailedPrecondition, NotSupported
@@ -20,8 +21,9 @@ from vicinal.llm.buffers import concatenate_runs, from_bytes, to_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 48
+# How the byte-level pre-tokenizer splits a text.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_WORD_BYTES = 128
 # Byte-level vocabularies spell these bytes as themselves and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
@@ -46,7 +48,12 @@ class ByteBpe:
         self._token_column = pa.array([*self._tokens, b""], pa.large_binary())
         self._opens = _OPENS_WORD[[token[0] if token else 0 for token in self._tokens]]
         self._closes = _CLOSES_WORD[[token[-1] if token else 0 for token in self._tokens]]
-        self._known: dict[bytes, bytes] = {}
+        self._sizes = np.array([len(token) for token in self._tokens])
+        added = self._tokenizer.get_added_tokens_decoder()
+        ranks = {token: rank for rank, token in enumerate(self._tokens) if rank not in added}
+        self._merger = Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._unusual = np.arange(256) >= 0xE0
+        self._unusual[[self._tokens[number][0] for number in added]] = True
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text, packed as ``ID_TYPE``."""
@@ -57,8 +64,8 @@ class ByteBpe:
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         words = from_bytes(data, cuts).dictionary_encode()
-        codes = pa.array(self._encode_words(words.dictionary), pa.large_binary())
-        return concatenate_runs(codes.take(words.indices), np.searchsorted(cuts, bounds))
+        codes = self._encode_words(words.dictionary).take(words.indices)
+        return concatenate_runs(codes, np.searchsorted(cuts, bounds))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list. Unknown ids give nothing and broken UTF-8 gives U+FFFD."""
@@ -69,27 +76,36 @@ class ByteBpe:
 
     def recode(self, ids: list[int]) -> list[int]:
         """The ids that the text spelled by ``ids`` has when it is encoded in one piece."""
-        text = b"".join([self._tokens[each] for each in ids]).decode()
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._library_ids(b"".join([self._tokens[each] for each in ids]))
 
     def word_bounds(self, ids: np.ndarray) -> list[int]:
         """The positions in ``ids`` at which words start, followed by the length."""
         inner = np.flatnonzero(self._closes[ids[:-1]] & self._opens[ids[1:]]) + 1
         return [0, *inner.tolist(), len(ids)]
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        codes = list(map(self._known.get, words))
-        unknown = [place for place, code in enumerate(codes) if code is None]
-        texts = [words[place].decode() for place in unknown]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(unknown, encoded):
-            codes[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(words[place]) <= _CACHED_WORD_BYTES:
-                self._known[words[place]] = codes[place]
-        return codes
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go through ``tiktoken`` in one call, which is several times faster.
+
+        A word is not plain if it is very long, may hold an added token, or has a character
+        beyond U+07FF, where the Unicode tables of the two libraries can differ.
+        """
+        data, bounds = to_bytes(words)
+        plain = _OPENS_WORD[data[bounds[:-1]]] & _CLOSES_WORD[data[bounds[1:] - 1]]
+        plain &= np.diff(bounds) <= _PLAIN_WORD_BYTES
+        plain[np.searchsorted(bounds, np.flatnonzero(self._unusual[data]), "right") - 1] = False
+
+        text, starts = to_bytes(words.filter(plain))
+        ids = np.array(self._merger.encode_ordinary(text.tobytes().decode()), ID_TYPE)
+        first_ids = np.searchsorted(offsets(self._sizes[ids]), starts)
+        of_plain = from_bytes(ids.view(np.uint8), first_ids * ID_TYPE.itemsize)
+
+        others = (self._library_ids(word) for word in words.filter(~plain).to_pylist())
+        of_others = pa.array([np.array(own, ID_TYPE).tobytes() for own in others], of_plain.type)
+        place = np.where(plain, np.cumsum(plain), len(of_plain) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([of_plain, of_others]).take(place)
+
+    def _library_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
 def unpack_ids(packed: pa.Array) -> pa.ListArray:
@@ -109,7 +125,7 @@ def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[
         raise FailedPrecondition("pass the path of a vocabulary, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = file.read_text(encoding="utf-8")
-    if not _splits_into_words(json.loads(definition)):
+    if not _is_plain_byte_level(json.loads(definition)):
         raise NotSupported(f"{file.name} is not a plain byte-level BPE vocabulary")
     shipped = spark.sparkContext.broadcast({"definition": definition})
 
@@ -122,7 +138,7 @@ def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[
     return load
 
 
-def _splits_into_words(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         model["type"] == "BPE"
@@ -135,9 +151,15 @@ def _splits_into_words(definition: dict) -> bool:
             token["content"].split() == [token["content"]] and not token["rstrip"]
             for token in definition["added_tokens"]
         )
+        and _ids_follow_merges(model)
     )
 
 
+def _ids_follow_merges(model: dict) -> bool:
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return merged == sorted(set(merged))
+
+
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     hidden = sorted(set(range(256)) - set(_PRINTABLE))
     to_latin = {256 + place: byte for place, byte in enumerate(hidden)}
