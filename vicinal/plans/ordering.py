@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import parallelism
+from vicinal.plans.sizing import ROW_NUMBER_BITS, parallelism
 
-# monotonically_increasing_id keeps the row number within a partition in its lower bits.
-_ROW_BITS = 33
 _MOST_SLICES = 16_384
 
 
@@ -21,11 +19,12 @@ def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
     """Add each row's position, from 0, by the unique column ``order``."""
     in_order = frame.repartitionByRange(order).sortWithinPartitions(order)
     marked = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"int(shiftright(`{name}`, {_ROW_BITS}))"
+    partition = f"int(shiftright(`{name}`, {ROW_NUMBER_BITS}))"
     sizes = dict(marked.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
-    return marked.withColumn(name, F.expr(f"{start} + (`{name}` & {(1 << _ROW_BITS) - 1})"))
+    within = f"`{name}` & {(1 << ROW_NUMBER_BITS) - 1}"
+    return marked.withColumn(name, F.expr(f"{start} + ({within})"))
 
 
 def with_slices(frame: DataFrame, order: str, name: str) -> DataFrame:

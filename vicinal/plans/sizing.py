@@ -14,8 +14,11 @@ from vicinal.sources.files import row_groups
 
 MEBIBYTE = 1 << 20
 ROW_GROUP_BYTES = 128 * MEBIBYTE
+# monotonically_increasing_id keeps the row number within a partition in its lower bits.
+ROW_NUMBER_BITS = 33
 _ROW_OVERHEAD = 32
 _WORD = 8
+_COUNTED_EVERY = 1024
 
 
 class Limit(NamedTuple):
@@ -55,6 +58,8 @@ def collect_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
     """
     budget = BROADCAST_BYTES.of(frame.sparkSession)
     most_rows = budget // row_bytes
+    if _surely_exceeds(frame, most_rows):
+        return None
     # The cast makes nested fields nullable, which Arrow needs for a withheld struct.
     usual = (
         f"CAST(if(_bytes <= {4 * row_bytes}, `{name}`, NULL) AS {kind}) AS `{name}`"
@@ -73,8 +78,25 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured bytes of ``frame`` are within the broadcast limit."""
     budget = BROADCAST_BYTES.of(frame.sparkSession)
     # More rows than this exceed the limit by their overhead alone.
-    enough = frame.selectExpr(_row_bytes_sql(frame)).limit(budget // _ROW_OVERHEAD + 1)
-    return (enough.agg(F.sum("_bytes")).first()[0] or 0) <= budget
+    if _surely_exceeds(frame, budget // _ROW_OVERHEAD):
+        return False
+    return (frame.selectExpr(_row_bytes_sql(frame)).agg(F.sum("_bytes")).first()[0] or 0) <= budget
+
+
+def _surely_exceeds(frame: DataFrame, rows: int) -> bool:
+    """Whether a frame that reads large files has more than ``rows``, told from its first tasks.
+
+    ``take`` starts further tasks only while it lacks rows, and no column has to be read for it.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    files = (each.computeStats() for each in sources if each.nodeName() == "LogicalRelation")
+    if sum(int(each.sizeInBytes()) for each in files) <= BROADCAST_BYTES.of(frame.sparkSession):
+        return False
+    every = min(rows + 1, _COUNTED_EVERY)
+    position = F.monotonically_increasing_id().bitwiseAND((1 << ROW_NUMBER_BITS) - 1)
+    milestones = frame.select(position.alias("position")).where(f"position % {every} = {every - 1}")
+    return len(milestones.take(rows // every + 1)) * every > rows
 
 
 def _row_bytes_sql(frame: DataFrame) -> str:
