@@ -56,7 +56,7 @@ def frequent_words(docs: DataFrame, size: int = 5000) -> list[str]:
 def train_secret_filter(
     findings: DataFrame,
     dictionary: Sequence[str],
-    max_training_rows: int = 50_000,
+    max_training_rows: int = 20_000,
     trees: int = 40,
     depth: int = 8,
     seed: int = 0,
