@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -40,11 +41,23 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole, or return False if the name is taken."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        """Make a new file appear whole, or return False if the name is taken.
+
+        Of two writers of one name only one succeeds, if the file system's rename is atomic and
+        refuses an existing target, as on HDFS. A local disk's does not, so a hard link is used.
+        """
+        draft, target = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        return not self.exists(name) and self._files.rename(draft, self._at(name))
+        try:
+            if self._files.getUri().getScheme() != "file":
+                return self._files.rename(draft, target)
+            os.link(*(self._files.pathToFile(each).getPath() for each in (draft, target)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
