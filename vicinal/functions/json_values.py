@@ -10,6 +10,8 @@ from vicinal.errors import NotSupported
 from vicinal.functions import checks
 from vicinal.schema import SPARK_TYPES
 
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _NUMBER = "BIGINT|DOUBLE|DECIMAL[(0-9,)]+"
 # What schema_of_variant may say about one value of each type. Integer literals are BIGINT,
 # except those beyond 63 bits.
@@ -35,7 +37,8 @@ JSON_TYPES = (
 def json_members(text: str) -> str:
     """The members of a JSON object as ``map<string, variant>``.
 
-    Null unless the text is exactly one object that names no member twice.
+    Null unless the text is exactly one object. A name may occur twice only in a session with
+    ``REPEATED_NAMES_SETTING``, and its last value then counts.
     """
     # The parser ignores whatever follows a complete value. Only if the text is one value does
     # a seal computed from it come out as the second element of this array.
@@ -51,8 +54,14 @@ def is_absent(member: str) -> str:
     return f"({member} IS NULL OR is_variant_null({member}))"
 
 
-def typed_value(member: str, data_type: str, dims: int | str | None = None) -> str:
-    """A member as a value of ``data_type``; null if it is absent or does not fit."""
+def literal_of(text: str, name: str) -> str:
+    """How the last member called ``name`` is written in the JSON object ``text``."""
+    members = f"map_entries(from_json({text}, 'map<string, string>'))"
+    return f"try_element_at(filter({members}, each -> each.key = {name}), -1).value"
+
+
+def typed_value(member: str, literal: str, data_type: str, dims: int | str | None = None) -> str:
+    """A member, written as ``literal``, as a value of ``data_type``; null if it does not fit."""
     if data_type not in JSON_TYPES:
         raise NotSupported(f"{data_type} fields cannot be read from JSON")
     if data_type == "sparse_fp32":
@@ -64,7 +73,9 @@ def typed_value(member: str, data_type: str, dims: int | str | None = None) -> s
     elif element in ("float", "double"):
         fits = checks.all_finite(values)
     elif element in ("uint32", "uint64"):
-        fits = f"NOT {checks.any_outside(values, element)}"
+        # A variant forgets a fraction of zeros, so beyond 63 bits the literal must be looked at.
+        whole = f"({_written_as(member, 'BIGINT')} OR {literal} RLIKE '^[0-9]+$')"
+        fits = f"NOT {checks.any_outside(values, element)} AND {whole}"
     else:
         fits = f"forall({values}, item -> item IS NOT NULL)"
     pattern = f"ARRAY<(VOID|{_WRITTEN_AS[element]})>" if shape else _WRITTEN_AS[element]

@@ -35,6 +35,11 @@ def _all_fit(shape: str, path: str, data_type: str) -> str:
     return f"json_type(member) = '{shape}' AND len({misfits}) = 0"
 
 
+def _last_member(name: str) -> str:
+    from_the_end = f"list_position(list_reverse(json_keys(document)), {name})"
+    return f"json_extract(document, '$.*')[-{from_the_end}]"
+
+
 _SCALAR_CASES = " ".join(
     f"WHEN '{name}' THEN {_fits('member', name)}" for name in ("string", "bool", *_NUMBER_TYPES)
 )
@@ -45,7 +50,9 @@ _ARRAY_CASES = " ".join(
 
 _FAULTS = f"""
 WITH declared AS (
-    SELECT collection_name, field_name, data_type, dims, is_nullable FROM field_specs
+    SELECT collection_name, field_name, data_type, dims,
+        is_nullable AND data_type NOT IN ('vector_fp32', 'sparse_fp32') AS is_nullable
+    FROM field_specs
     UNION SELECT collection_name, 'pk', 'string', NULL, false FROM field_specs
 ), parsed AS MATERIALIZED (
     SELECT line_id, collection_name, if(json_valid(json_text), json_text, NULL)::JSON AS document,
@@ -54,7 +61,8 @@ WITH declared AS (
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed' END AS problem
     FROM import_lines
 ), members AS MATERIALIZED (
-    SELECT line_id, declared.*, document ->> 'pk' AS pk, document -> field_name AS member
+    SELECT line_id, declared.*, {_last_member("'pk'")} ->> '$' AS pk,
+        {_last_member("field_name")} AS member
     FROM parsed JOIN declared USING (collection_name) WHERE problem IS NULL
 ), faults AS (
     FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def check_rows(rows: DataFrame, schema: Schema) -> DataFrame:
         value = raw if found == declared else f"try_cast({raw} AS {declared})"
         faults = _faults(field, value)
         if found not in (None, declared):
-            faults.insert(0, (_lost_in_conversion(raw, value, found), MISFIT))
+            faults.insert(0, (_lost_in_conversion(raw, value, found, field), MISFIT))
         if found != declared or field.element_type == "fp16":
             converted[field.name] = _as_stored(field, F.expr(value))
         if faults:
@@ -94,7 +96,9 @@ def _faults(field: Field, value: str) -> list[tuple[str, str]]:
     return faults
 
 
-def _lost_in_conversion(raw: str, converted: str, raw_type: str) -> str:
+def _lost_in_conversion(raw: str, converted: str, raw_type: str, field: Field) -> str:
+    if "int" in field.element_type and re.search("float|double|decimal", raw_type):
+        return f"NOT try_cast({converted} AS {raw_type}) <=> {raw}"
     if raw_type.startswith("array"):
         return f"NOT array_size(array_compact({raw})) <=> array_size(array_compact({converted}))"
     return f"{raw} IS NOT NULL AND {converted} IS NULL"

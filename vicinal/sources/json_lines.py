@@ -1,11 +1,22 @@
-"""JSON Lines as typed, checked documents."""
+"""JSON Lines as typed, checked documents.
+
+Where an object repeats a name, its last value counts. Spark offers that only as a setting of the
+session, which the functions here turn on.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.json_values import JSON_TYPES, is_absent, json_members, typed_value
+from vicinal.functions.json_values import (
+    JSON_TYPES,
+    REPEATED_NAMES_SETTING,
+    is_absent,
+    json_members,
+    literal_of,
+    typed_value,
+)
 from vicinal.operators.validation import KEY_FIELD, MISFIT, MISSING, PROBLEMS
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.sizing import spread
@@ -23,18 +34,21 @@ def parse_documents(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     The result can go straight into ``Collection.insert`` or ``Collection.upsert``. Members that
     the schema does not declare are ignored.
     """
+    lines.sparkSession.conf.set(REPEATED_NAMES_SETTING, True)
     others = [name for name in lines.columns if name != text]
     values, problems = {}, [f"if(_members IS NULL, '{MALFORMED}', NULL) AS `{WHOLE_LINE}`"]
     for field in (KEY_FIELD, *schema):
         name, column = f"'{field.name}'", f"`{field.name}`"
-        values[field.name] = F.expr(typed_value(_member(name), field.data_type, field.dims))
+        value = typed_value(_member(name), literal_of("_text", name), field.data_type, field.dims)
+        values[field.name] = F.expr(value)
         problem = _problem(name, f"{column} IS NOT NULL", str(field.nullable))
         problems.append(f"if(_members IS NULL, NULL, {problem}) AS {column}")
     return (
-        lines.select(*others, F.expr(f"{json_members(text)} AS _members"))
+        lines.select(*others, F.col(text).alias("_text"))
+        .withColumn("_members", F.expr(json_members("_text")))
         .withColumns(values)
         .withColumn(PROBLEMS, F.expr(f"struct({', '.join(problems)})"))
-        .drop("_members")
+        .drop("_text", "_members")
     )
 
 
@@ -42,18 +56,20 @@ def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -
     """``(id, field_name, problem)`` for lines bound for any number of collections, in one pass.
 
     Both frames have a ``collection_name``. ``declarations`` has one row per field, with
-    ``field_name``, ``data_type``, ``dims`` and ``is_nullable``.
+    ``field_name``, ``data_type``, ``dims`` and ``is_nullable``. Vectors are always required.
     """
-    declared = "struct(field_name, data_type, dims, is_nullable)"
+    lines.sparkSession.conf.set(REPEATED_NAMES_SETTING, True)
+    optional = "is_nullable AND data_type NOT RLIKE '^(vector|sparse)_' AS is_nullable"
+    declared = f"struct(field_name, data_type, dims, {optional})"
     key = f"struct('{KEY}' AS field_name, 'string' AS data_type, 0 AS dims, false AS is_nullable)"
     schemas = declarations.groupBy("collection_name").agg(
         F.expr(f"array_append(collect_list({declared}), {key}) AS _fields")
     )
     lines = spread(lines.select(id, text, "collection_name"))
     known = lookup_join(lines, schemas, "collection_name", id, "left")
-    member = _member("f.field_name")
+    member, literal = _member("f.field_name"), literal_of(text, "f.field_name")
     fitting = " ".join(
-        f"WHEN '{option}' THEN {typed_value(member, option, 'f.dims')} IS NOT NULL"
+        f"WHEN '{option}' THEN {typed_value(member, literal, option, 'f.dims')} IS NOT NULL"
         for option in JSON_TYPES
     )
     problem = _problem("f.field_name", f"CASE f.data_type {fitting} END", "f.is_nullable")
@@ -61,7 +77,7 @@ def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -
         WHEN _fields IS NULL THEN array({_fault(f"'{WHOLE_LINE}'", f"'{UNKNOWN_COLLECTION}'")})
         WHEN _members IS NULL THEN array({_fault(f"'{WHOLE_LINE}'", f"'{MALFORMED}'")})
         ELSE transform(_fields, f -> {_fault("f.field_name", problem)}) END"""
-    parsed = known.selectExpr(id, "_fields", f"{json_members(text)} AS _members")
+    parsed = known.selectExpr(id, text, "_fields", f"{json_members(text)} AS _members")
     return parsed.selectExpr(id, f"inline_outer({faults})").where("problem IS NOT NULL")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from numbers import Number
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +21,20 @@ SUPPLIED = "_supplied"
 def from_records(spark: SparkSession, records: Records, schema: Schema) -> DataFrame:
     """Rows in the schema's types, with the names that each record has as ``_supplied``."""
     names, rows = [KEY, *schema.names], []
+    integral = [field.name for field in schema if "int" in field.element_type]
     for record in [records] if isinstance(records, Mapping) else records:
         if unknown := set(record) - set(names):
             raise InvalidArgument(f"there are no fields {sorted(unknown)}")
+        if lossy := [name for name in integral if _has_fraction(record.get(name))]:
+            raise InvalidArgument(f"the integer fields {lossy} cannot hold a fraction")
         rows.append((*map(record.get, names), list(record)))
     try:
         return local_frame(spark, rows, f"{schema.ddl}, {SUPPLIED} array<string>")
     except (pa.ArrowException, OverflowError) as error:
         raise InvalidArgument(f"a value does not have its field's type: {error}") from error
+
+
+def _has_fraction(value: object) -> bool:
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return any(map(_has_fraction, value))
+    return isinstance(value, Number) and value % 1 != 0
