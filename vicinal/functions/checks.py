@@ -7,11 +7,9 @@ reach the JVM in one call instead of one per operator. No check is ever null.
 from __future__ import annotations
 
 from vicinal.errors import InvalidArgument
+from vicinal.kernels.codecs import HALF_OVERFLOW
 from vicinal.schema import INTEGER_RANGES, Field
 
-# The smallest magnitude that becomes infinite in IEEE half precision.
-HALF_OVERFLOW = 65520
-
 
 def all_finite(values: str) -> str:
     """The array exists and holds no null, NaN or infinity."""

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vicinal.functions.checks import HALF_OVERFLOW
 from vicinal.functions.vectors import ColumnOrName
 from vicinal.kernels import codecs
 from vicinal.kernels.arrays import offsets, whole
@@ -21,7 +20,7 @@ def round_to_half(value: Column) -> Column:
     exponent = F.greatest(F.floor(F.log2(F.abs(value))), F.lit(-14))
     step = F.pow(F.lit(2.0), exponent - 10)
     nearest = (F.rint(value / step) * step).cast("float")
-    return F.when(F.abs(value) < HALF_OVERFLOW, nearest).otherwise(value)
+    return F.when(F.abs(value) < codecs.HALF_OVERFLOW, nearest).otherwise(value)
 
 
 def pack(vector: ColumnOrName, codec: str) -> Column:

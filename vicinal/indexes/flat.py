@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
-from vicinal.functions.checks import overflows_half
 from vicinal.functions.filters import filter_column
 from vicinal.functions.quantization import QUANTIZATIONS, pack
 from vicinal.functions.vectors import squared_length
@@ -29,8 +28,7 @@ class VectorIndex(Index):
     """The common part of the dense indexes: one packed vector per document.
 
     :param quantization: ``fp16``, ``int8`` or ``int4``. Scores then come from the restored
-        vectors; :meth:`search_and_rescore` gives true ones. Vectors that overflow half
-        precision are left out of an ``fp16`` index.
+        vectors; :meth:`search_and_rescore` gives true ones.
     :param include: further fields to keep beside the vectors, for searches to filter on.
     """
 
@@ -79,12 +77,12 @@ class VectorIndex(Index):
         """``(id, rank, pk, score)`` from the index alone."""
 
     def search_and_rescore(
-        self, batch: QueryBatch, documents: DataFrame, refine: int | None = None
+        self, batch: QueryBatch, documents: DataFrame, refine: int | None = None, **options
     ) -> DataFrame:
         """Find ``refine`` times ``k`` candidates here, then rank them by the original vectors."""
         refine = refine or (4 if self.quantization == "int4" else 2)
         wider = F.least(F.lit(batch.k).cast("long") * refine, F.lit(INTEGER_RANGES["int32"][1]))
-        candidates = self.search(batch.but(k=F.when(F.lit(batch.k) > 0, wider)))
+        candidates = self.search(batch.but(k=F.when(F.lit(batch.k) > 0, wider)), **options)
         return rescore(candidates, documents, self.field, batch)
 
     def _points(self, documents: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ class VectorIndex(Index):
         points = points_of(documents, self.field, *kept)
         if self.field.metric == "mips_l2":
             points = points.withColumn("squared_length", squared_length("vector"))
-        return points.where(f"NOT {overflows_half('vector')}") if self.codec == "fp16" else points
+        return points
 
     def _packed(self, points: DataFrame) -> DataFrame:
         return points.withColumn("vector", pack("vector", self.codec))

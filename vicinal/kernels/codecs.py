@@ -10,13 +10,22 @@ from vicinal.kernels.arrays import lengths, offsets, steps, whole
 FLOAT_TYPES = {"fp16": "<f2", "fp32": "<f4", "fp64": "<f8"}
 # The code given to a vector's largest absolute coordinate.
 LEVELS = {"int8": 127, "int4": 7}
+# The smallest magnitude that becomes infinite in IEEE half precision.
+HALF_OVERFLOW = 65520
 
 
 def pack(vectors: pa.Array, codec: str) -> pa.StructArray:
-    """Non-empty finite vectors of any length as ``(dims, scale, codes)``."""
+    """Non-empty finite vectors of any length as ``(dims, scale, codes)``.
+
+    A vector too large for half precision is divided by a power of two, which becomes its scale.
+    """
     values, dims = _coordinates(vectors)
     if codec in FLOAT_TYPES:
-        data, scale = values.astype(FLOAT_TYPES[codec]), np.ones(len(dims))
+        scale = np.ones(len(dims))
+        if codec == "fp16":
+            scale = 2.0 ** np.maximum(np.frexp(_peaks(values, dims) / HALF_OVERFLOW)[1], 0)
+            values = values / np.repeat(scale, dims)
+        data = values.astype(FLOAT_TYPES[codec])
         sizes = dims * data.itemsize
     else:
         data, peaks = _integer_codes(values, dims, LEVELS[codec])
@@ -49,7 +58,7 @@ def unpack_matrix(packed: pa.Array | pa.ChunkedArray, codec: str) -> np.ndarray:
     """Equally long packed vectors, restored as the rows of a double-precision matrix."""
     packed = whole(packed)
     matrix = unpack(packed, codec)[0].astype(np.float64).reshape(len(packed), -1)
-    if codec in LEVELS:
+    if codec in (*LEVELS, "fp16"):
         matrix *= packed.field("scale").to_numpy()[:, None]
     return matrix
 
@@ -74,11 +83,15 @@ def _coordinates(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole(vectors).flatten().to_numpy().astype(np.float64), lengths(vectors)
 
 
+def _peaks(values: np.ndarray, dims: np.ndarray) -> np.ndarray:
+    return np.maximum.reduceat(np.abs(values), offsets(dims)[:-1])
+
+
 def _integer_codes(
     values: np.ndarray, dims: np.ndarray, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Symmetric codes, halves rounded away from zero, and each vector's largest magnitude."""
-    peaks = np.maximum.reduceat(np.abs(values), offsets(dims)[:-1])
+    peaks = _peaks(values, dims)
     exact = level * values / np.repeat(np.where(peaks > 0, peaks, 1.0), dims)
     return (exact + np.copysign(0.5, exact)).astype(np.int8), peaks
 
