@@ -40,6 +40,7 @@ def cramped(spark) -> SparkSession:
         sizing.PUSHED_VALUES: 1,
         sizing.MERGED_HITS: 30,
         sizing.MERGED_LISTS: 1,
+        sizing.BUCKET_BYTES: 50_000,
     }
     for limit, value in limits.items():
         session.conf.set(limit.key, value)
@@ -55,6 +56,8 @@ def either(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -186,6 +186,9 @@ def _json_lines() -> list[tuple]:
                 listed = ", ".join(f'"{key}": {each}' for key, each in parts.items() if each)
                 lines.append((name, f" {{{listed}}}\t"))
         lines += [(name, json.dumps({"pk": "twice", **members}))] * 2
+        for first, last in ((7, "last counts"), ("first does not", 7)):
+            again = json.dumps({"pk": first, **members})[:-1] + f', "pk": {json.dumps(last)}}}'
+            lines.append((name, again))
     return lines
 
 

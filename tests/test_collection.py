@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples, uniform, vector_frame
+from tests.support import key_of, tuples, uniform, vector_frame
 from vicinal import Collection, Field, Schema, array_field, scalar_field, vector_field
 from vicinal.errors import (
     AlreadyExists,
@@ -17,8 +17,10 @@ from vicinal.errors import (
     NotSupported,
 )
 from vicinal.indexes import InvertedIndex
+from vicinal.plans import sizing
 from vicinal.plans.scratch import local_frame
 from vicinal.schema import SPARK_TYPES
+from vicinal.sources.files import Folder
 from vicinal.sources.store import Store
 
 SCHEMA = Schema(
@@ -133,6 +135,20 @@ def test_values_are_converted_or_refused(spark, path, rows):
     assert stored(collection) == [("fine", 7, [1, None], [0.0999755859375])]
 
 
+def test_a_fraction_does_not_fit_an_integer_field(spark, path, rows):
+    schema = Schema([scalar_field("n", "int32"), array_field("ids", "int64", nullable=True)])
+    values = ("whole", 2.0, [3.0, None]), ("part", 1.7, None), ("listed", 1.0, [2.5])
+    collection = Collection.create(spark, path, schema)
+    report = collection.insert(rows(*values, columns="pk string, n double, ids array<float>"))
+    assert reasons(report) == [
+        ("listed", "invalid_argument", "ids: misfit"),
+        ("part", "invalid_argument", "n: misfit"),
+    ]
+    assert stored(collection) == [("whole", 2, [3, None])]
+    with pytest.raises(InvalidArgument):
+        collection.insert({"pk": "part", "n": 1.7})
+
+
 @pytest.mark.parametrize(("count", "dims"), [(10_000, 16), (3, 1), (3, 2048)])
 def test_bulk_insert(spark, path, count, dims):
     documents = vector_frame(spark, uniform(count, dims, seed=1))
@@ -218,6 +234,57 @@ def test_optimize_merges_files_and_changes_no_row(filled, rows):
     assert tuples(filled.reopen().index("count").postings()) == [(1, "c"), (2, "a")]
 
 
+def test_writes_and_optimize_touch_only_the_buckets_of_their_keys(spark, path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(sizing.BUCKET_BYTES.key, 10_000)
+    schema = Schema([vector_field("vec", 16, index_type=None)])
+    collection = Collection.create(session, path, schema, vector_frame(session, uniform(3000, 16, 1)))
+    collection.optimize()
+    files, opened, scan = set(collection.documents().inputFiles()), set(), Store._scan
+    assert len(files) >= 16
+
+    def recorded_scan(store, *arguments):
+        opened.update((rows := scan(store, *arguments)).inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_scan", recorded_scan)
+        report = collection.insert([{"pk": key, "vec": np.ones(16)} for key in ("new", key_of(5))])
+        collection.update({"pk": key_of(5), "vec": np.zeros(16)})
+        collection.delete(key_of(6))
+    assert (report.success_count, report.error_count) == (1, 1)
+    assert 1 <= len(opened & files) <= 2
+
+    before = stored(collection)
+    collection.optimize()
+    assert 1 <= len(files - set(collection.documents().inputFiles())) <= 3
+    assert stored(collection) == before and len(before) == 3000
+
+
+def test_a_second_optimize_writes_nothing(filled, rows):
+    filled.create_index("count", "invert")
+    filled.upsert(rows(("a", *B[1:])))
+    filled.optimize()
+    files = set(Path(filled.path).rglob("*"))
+    filled.optimize()
+    assert set(Path(filled.path).rglob("*")) == files
+
+
+def test_of_two_commits_under_one_name_only_the_first_stands(spark, tmp_path, monkeypatch):
+    # As when both writers look before either has published.
+    monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    folder = Folder(spark, str(tmp_path))
+    assert [folder.publish_text("1.json", text) for text in "ab"] == [True, False]
+    assert folder.read_text("1.json") == "a" and len(list(tmp_path.iterdir())) == 1
+
+
+def test_another_schema_is_not_opened_by_mistake(spark, filled):
+    filled.create_index("vec", "flat", metric="l2")
+    assert Collection.open_or_create(spark, filled.path, SCHEMA).schema == filled.schema
+    with pytest.raises(FailedPrecondition, match="count.*title"):
+        Collection.open_or_create(spark, filled.path, SCHEMA.select("vec"))
+
+
 def test_unused_folders_are_those_of_older_versions(filled):
     (first,) = {Path(file).parent.parent.name for file in filled.documents().inputFiles()}
     assert filled.store.unused_folders() == []
@@ -228,6 +295,7 @@ def test_unused_folders_are_those_of_older_versions(filled):
 @pytest.mark.parametrize("change", ["upsert", "optimize"])
 def test_a_change_that_stops_midway_never_shows(filled, rows, monkeypatch, change):
     filled.create_index("count", "invert")
+    filled.upsert(rows(A))
     arguments = [rows(("a", *B[1:]))] if change == "upsert" else []
     files = set(Path(filled.path).rglob("*.parquet"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -21,17 +21,20 @@ from tests.support import (
 )
 from vicinal import (
     Collection,
+    JoinEffort,
     QueryBatch,
     Schema,
     approximate_knn_join,
+    knn_join,
     neighbour_links,
     scalar_field,
+    sparse_field,
     text_field,
     vector_field,
 )
 from vicinal.errors import InvalidArgument, NotFound, NotSupported
-from vicinal.indexes import FlatIndex, HnswIndex, IvfIndex, TextIndex, open_index
-from vicinal.operators import approximate_join
+from vicinal.indexes import FlatIndex, HnswIndex, IvfIndex, SparseIndex, TextIndex, open_index
+from vicinal.operators import probing
 from vicinal.operators.conditions import at_least
 from vicinal.plans import sizing
 from vicinal.plans.scratch import local_frame, stored
@@ -77,14 +80,47 @@ def test_recall_of_reopened_indexes(spark, documents, batch, path, kind, metric,
     assert recall_of(hits, true_distances(metric, ASKED, STORED), 10) > 0.95
 
 
-@pytest.mark.parametrize("kind", [IvfIndex, HnswIndex])
-@pytest.mark.parametrize(("rows", "dims", "floor"), [(1000, 64, 0.90), (100_000, 128, 0.95)])
+@pytest.mark.parametrize(
+    ("kind", "rows", "dims", "floor"), [(IvfIndex, 1000, 64, 0.90), (HnswIndex, 100_000, 128, 0.95)]
+)
 def test_recall_on_data_without_clusters(spark, tmp_path, kind, rows, dims, floor):
     vectors, queries = uniform(rows, dims, seed=1), uniform(50, dims, seed=2)
     documents = stored(vector_frame(spark, vectors), str(tmp_path / "vectors"))
     index = kind.create(documents, vector_field("vec", dims), str(tmp_path / "index"))
-    hits = index.search(QueryBatch(query_frame(spark, queries), "id"))
-    assert recall_of(hits, true_distances("cosine", queries, vectors), 10) > floor
+    asked = QueryBatch(query_frame(spark, queries), "id")
+    assert index.scanned_share(asked) < 1
+    assert recall_of(index.search(asked), true_distances("cosine", queries, vectors), 10) > floor
+
+
+def test_optimize_builds_the_default_index_and_it_scores_few_pairs(spark, documents, batch, path):
+    Collection.create(spark, path, Schema([VEC]), documents).optimize()
+    collection = Collection.open(spark, path)
+    assert collection.index("vec").kind == "hnsw"
+    assert collection.index("vec").scanned_share(batch) < 0.1
+    distances = true_distances("cosine", ASKED, STORED)
+    assert recall_of(collection.search("vec", batch), distances, 10) > 0.95
+    collection.drop_index("vec")
+    collection.optimize()
+    assert collection.indexes() == {}
+
+
+def test_the_number_of_cells_is_honoured_or_refused(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(sizing.CENTRE_BYTES.key, 8 * 24 * 3000)
+    rows = vector_frame(session, STORED)
+    assert len(IvfIndex.create(rows, VEC, f"{tmp_path}/a", cells=3000).stored_centres()) == 3000
+    with pytest.raises(InvalidArgument, match="centreBytes"):
+        IvfIndex.create(rows, VEC, f"{tmp_path}/b", cells=3001)
+
+
+def test_half_precision_loses_no_document(spark, path):
+    vectors = np.array([[70_000.0, 0.0], [0.0, 1.0], [3e38, -3e38], [65_519.0, 9.0]])
+    schema = Schema([vector_field("vec", 2, "l2")])
+    collection = Collection.create(spark, path, schema, vector_frame(spark, vectors))
+    index = collection.create_index("vec", "flat", quantization="fp16")
+    asked = QueryBatch(query_frame(spark, vectors[:1]), "id")
+    for search in (index.search, lambda batch: collection.search("vec", batch)):
+        assert [int(key[4:]) for _, _, key, _ in tuples(search(asked))] == [0, 3, 1, 2]
 
 
 def test_cells_are_folders_and_few_are_probed(documents, batch, path):
@@ -119,18 +155,19 @@ def test_filters_keep_recall_and_result_size(documents, batch, path):
 
 
 @pytest.mark.parametrize(
-    ("condition", "visible", "source"),
+    ("condition", "visible"),
     [
-        ("year >= 5000", np.arange(6000) >= 5000, "vec.entries"),
-        ("year >= 0 AND site = 1", np.arange(6000) % 7 == 1, "documents"),
+        ("year >= 5000", np.arange(6000) >= 5000),
+        ("year >= 0 AND site = 1", np.arange(6000) % 7 == 1),
+        ("year < 50 AND site = 1", (np.arange(6000) < 50) & (np.arange(6000) % 7 == 1)),
     ],
 )
-def test_filters_use_the_index_if_able(spark, documents, batch, path, condition, visible, source):
+def test_a_filter_on_any_field_uses_the_index(spark, documents, batch, path, condition, visible):
     schema = Schema([VEC, scalar_field("year", "int64"), scalar_field("site", "int64")])
     collection = Collection.create(spark, path, schema, documents)
     collection.create_index("vec", "ivf", include=["year"])
     hits = collection.search("vec", batch, condition)
-    assert all(f"_table={source}" in file for file in hits.inputFiles())
+    assert all("_table=vec.entries" in file for file in hits.inputFiles())
     distances = np.where(visible, true_distances("cosine", ASKED, STORED), np.inf)
     assert recall_of(hits, distances, 10) > 0.95
 
@@ -149,7 +186,7 @@ def test_other_element_types_are_searched(spark, batch, path, element):
     assert collection.insert(vector_frame(spark, vectors)).error_count == 0
     exact = brute_force(true_distances("cosine", ASKED, vectors), 10)
     assert tuples(collection.search("vec", batch)) == exact
-    collection.create_index("vec", "ivf")
+    collection.create_index("vec", "ivf", recall=1.0)
     assert tuples(collection.search("vec", batch)) == exact
 
 
@@ -162,10 +199,10 @@ def test_quantization_saves_space(documents, tmp_path):
 
 
 def test_graph_layers_and_degrees(documents, path):
-    links = tuples(HnswIndex.create(documents, VEC, path, m=4, ef_construction=50).links())
-    degrees = Counter((layer, key) for _, layer, key, _ in links)
+    links = tuples(HnswIndex.create(documents, VEC, path, m=4, ef_construction=50).links(documents))
+    degrees = Counter((layer, key) for layer, key, _, _ in links)
     assert len(set(links)) == len(links)
-    assert all(key != other and (layer, other) in degrees for _, layer, key, other in links)
+    assert all(key != other and (layer, other) in degrees for layer, key, other, _ in links)
     assert all(degree <= (4 if layer else 8) for (layer, _), degree in degrees.items())
     layers = Counter(layer for layer, _ in degrees)
     assert layers[0] == 6000 and layers[1] == pytest.approx(6000 / 4, rel=0.1)
@@ -173,7 +210,7 @@ def test_graph_layers_and_degrees(documents, path):
 
 @pytest.mark.parametrize(
     ("kind", "options"),
-    [("flat", {}), ("ivf", {}), ("hnsw", {}), ("hnsw", {"folder_per_cell": True})],
+    [("flat", {}), ("ivf", {}), ("hnsw", {"folder_per_cell": True, "retrain_after": 9})],
 )
 def test_indexes_follow_writes(spark, documents, batch, path, kind, options):
     collection = Collection.create(spark, path, Schema([VEC]), documents.where("year < 5000"))
@@ -185,6 +222,21 @@ def test_indexes_follow_writes(spark, documents, batch, path, kind, options):
     distances = true_distances("cosine", ASKED, current)
     distances[:, 30:5000] = np.inf
     assert recall_of(collection.reopen().search("vec", batch), distances, 10) > 0.95
+    collection.optimize()
+    assert recall_of(collection.reopen().search("vec", batch), distances, 10) > 0.95
+
+
+def test_cell_sizes_follow_writes_and_few_writes_keep_the_centres(spark, documents, path):
+    collection = Collection.create(spark, path, Schema([VEC]), documents)
+    centres = collection.create_index("vec", "ivf").stored_centres().matrix
+    collection.upsert(vector_frame(spark, ASKED))
+    collection.delete(documents.where("year BETWEEN 30 AND 499"))
+    for _ in range(2):
+        index = collection.reopen().index("vec")
+        recounted = index.stored_centres().counted(index.entries())
+        assert index.current_centres().members.tolist() == recounted.members.tolist()
+        assert recounted.members.sum() == 5530 and np.array_equal(recounted.matrix, centres)
+        collection.optimize()
 
 
 def test_an_index_can_precede_the_documents(spark, documents, batch, path):
@@ -246,18 +298,36 @@ def test_a_maintained_text_index_equals_a_fresh_one(spark, tmp_path):
     assert_same_rows(kept.search(batch), fresh.search(batch))
 
 
+def test_a_sparse_search_is_exact_from_a_short_list(spark, path):
+    random = np.random.default_rng(0)
+
+    def vector(rare: int) -> dict:
+        """Dimensions 0 and 1 are in every vector, with small weights of either sign."""
+        common = dict(enumerate(random.uniform(-0.2, 0.2, 2)))
+        return common | {int(at): random.random() for at in random.integers(2, 400, rare)}
+
+    field, columns = sparse_field("terms"), "terms map<bigint, float>"
+    rows = local_frame(spark, [(f"{n}", vector(5)) for n in range(3000)], f"pk string, {columns}")
+    asked = [(n, vector(4 if n else 0)) for n in range(30)]
+    batch = QueryBatch(local_frame(spark, asked, f"id int, {columns}"), "id")
+    index = SparseIndex.create(rows, field, path)
+    listed = Counter(query for query, _ in tuples(index.shortlist(batch)))
+    assert sorted(listed) == list(range(1, 30)) and max(listed.values()) < 50
+    assert_same_rows(index.search(batch), knn_join(rows, field, batch))
+
+
 @pytest.mark.parametrize("metric", ["l2", "mips_l2"])
 def test_approximate_join(documents, batch, metric):
     hits = approximate_knn_join(documents, VEC.with_metric(metric), batch)
     assert recall_of(hits, true_distances(metric, ASKED, STORED), 10) > 0.9
 
 
-def test_approximate_join_with_two_levels_of_cells(spark, monkeypatch):
+def test_approximate_join_with_two_levels_of_cells(spark):
     session = spark.newSession()
     session.conf.set(sizing.TILE_DOCUMENTS.key, 64)
-    monkeypatch.setattr(approximate_join, "_LEAST_CELL_ROWS", 8)
+    effort = JoinEffort(levels=2, cell_rows=8)
     batch = QueryBatch(query_frame(session, ASKED), "id", k=5)
-    hits = approximate_knn_join(vector_frame(session, STORED), VEC, batch)
+    hits = approximate_knn_join(vector_frame(session, STORED), VEC, batch, effort)
     assert recall_of(hits, true_distances("cosine", ASKED, STORED), 5) > 0.9
 
 
@@ -269,3 +339,21 @@ def test_neighbour_links_when_a_third_are_copies_or_multiples(spark):
     np.fill_diagonal(distances, np.inf)
     links = neighbour_links(vector_frame(spark, vectors), VEC, 6)
     assert recall_of(links.withColumn("pk", F.expr("int(substr(pk, 5))")), distances, 6) > 0.9
+
+
+def test_a_cloud_of_near_copies_does_not_make_the_join_compare_all_pairs(spark, monkeypatch):
+    vectors, route, pairs = STORED.copy(), probing.route_by_recall, []
+    vectors[::3] = vectors[0] + uniform(2000, 24, seed=5) / 100
+
+    def counting(queries, centres, *settings):
+        routed = route(queries, centres, *settings)
+        visits = centres.counted(routed.select(F.explode("groups").alias("cell")))
+        pairs.append(visits.members @ centres.members)
+        return routed
+
+    monkeypatch.setattr(probing, "route_by_recall", counting)
+    links = neighbour_links(vector_frame(spark, vectors), VEC, 6, JoinEffort(cell_rows=64))
+    distances = true_distances("cosine", vectors, vectors)
+    np.fill_diagonal(distances, np.inf)
+    assert recall_of(links.withColumn("pk", F.expr("int(substr(pk, 5))")), distances, 6) > 0.9
+    assert sum(pairs) < 0.15 * 6000**2

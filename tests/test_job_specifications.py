@@ -56,7 +56,5 @@ def test_empty_tables(job, on_empty_tables, empty_tables):
     found = on_empty_tables[job].result()
     if job in SPECIFIED:
         assert_meets_specification(found, job, empty_tables)
-    elif job == "hnsw_parameter_sweep":
-        assert found["recall"].null_count == found.num_rows
     else:
         assert found.num_rows == 0

@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import brute_force, key_of, true_distances, uniform
+from tests.support import brute_force, clustered, key_of, true_distances, uniform
 from vicinal.kernels import codecs, masks
 from vicinal.kernels.arrays import to_lists
-from vicinal.kernels.graph import graph_measure, link_shard, whole_shards
+from vicinal.kernels.clustering import nearest_cells, starting_centres
 from vicinal.kernels.measures import dense_costs, dense_measure, round_scores, sparse_measure
 from vicinal.kernels.selection import best_matches
 from vicinal.schema import METRICS
@@ -120,45 +120,14 @@ def test_sparse_costs(queries, documents):
     assert sparse_measure(table(queries), table(documents)).tolist() == wanted
 
 
-def linked_shard(vectors, metric, shard=1):
-    draws = np.random.default_rng(shard).random(len(vectors))
-    nodes = {
-        "pk": map(key_of, range(len(vectors))),
-        "vector": codecs.pack(to_lists(vectors), "fp32"),
-        "shard": np.full(len(vectors), shard),
-        "draw": draws,
-        "level": (-np.log(draws) / np.log(8)).astype(int),
-    }
-    return link_shard(pa.table(nodes), metric, "fp32", m=8, ef_construction=100)
-
-
-@pytest.mark.parametrize("metric", METRICS)
-def test_a_walk_finds_the_nearest_without_visiting_most_nodes(metric):
-    nodes = linked_shard(uniform(2000, 8, seed=1), "ip" if metric == "mips_l2" else metric)
-    vectors, queries = codecs.unpack_matrix(nodes["vector"], "fp32"), uniform(50, 8, seed=2)
-    ceilings = np.full(50, (vectors**2).sum(axis=1).max())
-    asked = pa.table({"k": np.full(50, 10), "vector": to_lists(queries), "ceiling": ceilings})
-    costs = graph_measure(metric, "fp32", ef_search=30)(asked, nodes)
-    truth, visited = true_distances(metric, queries, vectors), np.isfinite(costs)
-    assert visited.mean() < 0.25
-    assert np.allclose(costs[visited], truth[visited], atol=1e-6)
-    assert np.take_along_axis(visited, truth.argsort()[:, :10], axis=1).mean() > 0.97
-
-
-def test_a_walk_is_not_trapped_by_copies():
-    vectors, queries = uniform(1500, 8, seed=1), uniform(100, 8, seed=2)
-    vectors[::3] = vectors[0]
-    queries = (queries + vectors[0]) / 2
-    nodes = linked_shard(vectors, "cosine")
-    asked = pa.table({"k": np.full(100, 10), "vector": to_lists(queries)})
-    found = np.sort(graph_measure("cosine", "fp32", ef_search=20)(asked, nodes))[:, :10]
-    cutoffs = np.sort(true_distances("cosine", queries, vectors))[:, 9:10]
-    assert (found <= cutoffs + 1e-6).mean() > 0.97
-
-
-def test_shards_are_reassembled_across_blocks():
-    shards = [linked_shard(uniform(50, 4, seed), "l2", seed) for seed in (3, 1, 2)]
-    rows = pa.concat_tables([shards[0], shards[1].slice(1), shards[2]]).combine_chunks()
-    blocks = list(whole_shards(map(pa.table, rows.to_batches(17))))
-    assert sum(map(len, blocks)) == len(rows)
-    assert shards[0] in blocks and shards[2] in blocks
+@pytest.mark.parametrize("count", [1, 2, 64, 65, 700, 5000])
+def test_seeding_gives_as_many_useful_centres_as_asked(count):
+    sample = clustered(6000, 8, seed=1).astype(float)
+    centres = starting_centres(np.concatenate([sample, sample[:1].repeat(3000, 0)]), count, "l2")
+    assert len(np.unique(centres, axis=0)) == count
+    assert len(set(nearest_cells(sample, centres, "l2")[0])) > 0.98 * count
+
+
+def test_seeding_needs_different_rows():
+    multiples = np.array([[1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [0.0, 1.0]])
+    assert [len(starting_centres(multiples, 9, metric)) for metric in ("cosine", "l2")] == [2, 3]

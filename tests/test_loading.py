@@ -1,14 +1,25 @@
 """Resumable loads, what jobs leave in their output folders, and the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_meets_specification, run_sql, specification, tuples
-from vicinal import Collection
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    run_sql,
+    specification,
+    tuples,
+)
+from vicinal import Collection, Schema, scalar_field, sparse_field
 from vicinal.__main__ import main
 from vicinal.errors import AlreadyExists
 from vicinal.jobs.catalog import JOBS
 from vicinal.jobs.tables import ARTICLE, read_table
-from vicinal.loading import batch_counts, resume_insert
+from vicinal.loading import batch_counts, log_outcomes, resume_insert, resume_log
+from vicinal.plans.scratch import local_frame
+from vicinal.sources.json_lines import parse_documents
 
 
 def test_where_a_load_stops_does_not_matter(spark, odd_tables, path):
@@ -24,6 +35,78 @@ def test_where_a_load_stops_does_not_matter(spark, odd_tables, path):
     assert finished.reopen().store.version == finished.store.version
 
 
+def test_a_late_row_wins_its_key_and_is_counted(spark, path):
+    collection = Collection.create(spark, path, Schema([scalar_field("n", "int32")]))
+    arrivals = [(5, "x", "a", 50), (6, "x", "b", 60), (2, "y", "a", 20), (3, "y", "c", None)]
+    for arrived in (2, 4):
+        feed = local_frame(spark, arrivals[:arrived], "id int, batch string, pk string, n int")
+        resume_insert(collection, feed, "id", "batch")
+    assert tuples(collection.reopen().documents("id")) == [("a", 20, 2), ("b", 60, 6)]
+    assert tuples(batch_counts(collection)) == [("x", 1, 1), ("y", 1, 1)]
+    refused = collection.refused().select("_sequence", "_outcome")
+    assert tuples(refused) == [(3, "invalid_argument"), (5, "already_exists")]
+
+
+def test_a_late_insert_revives_an_update(spark, path):
+    collection = Collection.create(spark, path, Schema([scalar_field("n", "int32")]))
+    log = [(5, "update", "a", ["n"], 50), (7, "insert", "a", None, 70), (1, "insert", "a", None, 10)]
+    for arrived in (2, 3):
+        columns = "seq int, op string, pk string, set_fields array<string>, n int"
+        report = resume_log(collection, local_frame(spark, log[:arrived], columns), "seq")
+    assert report.counts == {("insert", "ok"): 1}
+    assert tuples(collection.reopen().documents("seq")) == [("a", 50, 5)]
+    assert [row[-1] for row in tuples(log_outcomes(collection))] == ["ok", "ok", "already_exists"]
+
+
+def test_three_pieces_in_order_of_arrival_equal_one_run(spark, sample_tables, tmp_path):
+    def feed(job: str, name: str):
+        rows, tables = pq.read_table(f"{sample_tables}/{name}.parquet"), tmp_path / name
+        (tables / f"{name}.parquet").mkdir(parents=True)
+        (tables / "articles.parquet").symlink_to(f"{sample_tables}/articles.parquet")
+        for start in range(0, len(rows), third := len(rows) // 3 + 1):
+            pq.write_table(rows.slice(start, third), tables / f"{name}.parquet/{start}.parquet")
+            found = JOBS[job](spark, str(tables), str(tmp_path / job)).toArrow()
+        assert_meets_specification(found, job, sample_tables)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(feed, ["write_log_replay", "bulk_load_resume"], ["write_log", "article_feed"]))
+    outcomes = log_outcomes(Collection.open(spark, str(tmp_path / "write_log_replay")))
+    named = outcomes.toDF("seq", "op", "pk", "outcome")
+    assert_meets_specification(named, "write_outcomes", sample_tables)
+
+
+def test_the_basic_load_optimizes_an_indexed_collection(spark, odd_tables, path, monkeypatch):
+    optimize, indexed = Collection.optimize, []
+    monkeypatch.setattr(
+        Collection, "optimize", lambda own: (indexed.extend(own.indexes()), optimize(own))
+    )
+    JOBS["load_index_search"](spark, odd_tables, path)
+    assert indexed == ["content_vec"]
+
+
+def test_replacing_an_index_keeps_whole_documents(spark, odd_tables, path):
+    JOBS["drop_and_replace_index"](spark, odd_tables, path)
+    collection = Collection.open(spark, path)
+    assert_same_rows(collection.documents(), read_table(spark, odd_tables, "articles"))
+    assert not any("_table=documents" in each for each in collection.store.unused_folders())
+
+
+def test_json_literals_and_repeated_names(spark):
+    schema = Schema([scalar_field("big", "uint64", nullable=True), sparse_field("terms")])
+    members = {
+        '"big": 10000000000000000001': (10**19 + 1, None),
+        '"big": 1000000000000000001.0': (None, "misfit"),
+        '"big": 1.0, "big": 10000000000000000001': (10**19 + 1, None),
+        '"big": 10000000000000000001, "big": 10000000000000000001.00': (None, "misfit"),
+        '"x": {"y": 1, "y": 2}': (None, None),
+    }
+    texts = [f'{{"pk": "a", "terms": {{"1": "x", "1": 2}}, {each}}}' for each in members]
+    lines = local_frame(spark.newSession(), list(enumerate(texts)), "n int, text string")
+    parsed = parse_documents(lines, "text", schema).orderBy("n")
+    found = parsed.selectExpr("big", "_problems.big", "terms[1]").collect()
+    assert found == [(*wanted, 2.0) for wanted in members.values()]
+
+
 def test_a_load_refuses_an_existing_path(spark, odd_tables, tmp_path):
     with pytest.raises(AlreadyExists):
         JOBS["bulk_load_collection"](spark, odd_tables, str(tmp_path))

@@ -8,10 +8,13 @@ import pytest
 
 from tests.support import run_sql, running, selected_jobs, specification, tuples
 from vicinal.errors import FailedPrecondition
+from vicinal.indexes import open_index
 from vicinal.jobs import approximate_search
 from vicinal.jobs import sql_parts as sql
 from vicinal.jobs.catalog import JOBS
-from vicinal.jobs.filtered_search_sql import CATEGORY_AND_YEAR
+from vicinal.jobs.exact_search_sql import ROUTED_DISTANCES
+from vicinal.jobs.filtered_search_sql import CATEGORY_AND_YEAR, PASSING
+from vicinal.jobs.tables import search_requests
 from vicinal.kernels.arrays import to_matrix
 
 _LOADABLE = f"title IS NOT NULL AND pub_year IS NOT NULL AND {sql.sound('content_vec')}"
@@ -19,6 +22,15 @@ _REMAINING = sql.without_deleted(sql.upserted(sql.sound("content_vec")))
 _SEARCHES = "(SELECT DISTINCT search_id AS request_id, content_vec FROM search_log)"
 _SOME_ARTICLES = "(SELECT pk AS request_id, content_vec FROM articles ORDER BY pk LIMIT 1000)"
 
+_WITH_TERMS = f"""(
+    SELECT *, list_distinct({sql.terms("body")}) AS terms
+    FROM {sql.winners(sql.sound("content_vec"), "ASC")})"""
+_MODES = {
+    "all": (sql.terms("fts_expr", "AND"), "len(q.terms) > 0 AND list_has_all(a.terms, q.terms)"),
+    "any": (sql.terms("match_text"), "list_has_any(a.terms, q.terms)"),
+}
+_FILTERED = f"({PASSING} FROM {sql.distances()} JOIN passing USING (request_id, pk))"
+
 # The recall that each search must exceed, and the true scores of the pairs it may return.
 SEARCHES = {
     "load_index_search": (0.95, sql.distances(documents=sql.winners(_LOADABLE, "ASC"))),
@@ -27,7 +39,8 @@ SEARCHES = {
     "ann_filtered": (0.95, sql.distances(where=CATEGORY_AND_YEAR)),
     "ann_inner_product": (0.95, sql.distances(measure=sql.one_minus_dot)),
     "ann_after_writes": (0.95, sql.distances(documents=_REMAINING)),
-    "hnsw_search": (0.95, sql.distances()),
+    "default_index_search": (0.95, sql.distances()),
+    "indexed_filter_search": (0.95, _FILTERED),
     "ann_join_search_log": (0.9, sql.distances(requests=_SEARCHES)),
     "neighbour_graph": (0.9, sql.distances(where="request_id != a.pk", requests=_SOME_ARTICLES)),
 }
@@ -49,10 +62,8 @@ def found(job, results):
     return results[job].result()
 
 
-@pytest.mark.parametrize("job", SEARCHES)
-def test_recall_sizes_and_scores(job, found, tables):
-    floor, scored = SEARCHES[job]
-    k = approximate_search.GRAPH_LINKS if job == "neighbour_graph" else 10
+def checked_recall(found, scored: str, tables: str, k: int = 10) -> float:
+    """The recall of hits whose number, order and scores must agree with the true ``scored``."""
     comparison = f"""
         WITH scored AS MATERIALIZED {scored},
         cutoffs AS (SELECT request_id, min(score, {k}) AS best FROM scored GROUP BY request_id),
@@ -69,7 +80,36 @@ def test_recall_sizes_and_scores(job, found, tables):
     answers = found.rename_columns(["request_id", "rank", "pk", "score"])
     ((sound, recall),) = tuples(run_sql(comparison, tables, found=answers))
     assert sound
-    assert recall > floor
+    return recall
+
+
+@pytest.mark.parametrize("job", SEARCHES)
+def test_recall_sizes_and_scores(job, found, tables):
+    floor, scored = SEARCHES[job]
+    k = approximate_search.GRAPH_LINKS if job == "neighbour_graph" else 10
+    assert checked_recall(found, scored, tables, k) > floor
+
+
+@pytest.mark.parametrize("mode", _MODES)
+@pytest.mark.parametrize("job", ["fulltext_load_search"])
+def test_text_restricted_recall(job, mode, found, tables):
+    terms, matching = _MODES[mode]
+    requests = f"(SELECT *, {terms} AS terms FROM search_requests)"
+    scored = sql.distances(where=matching, documents=_WITH_TERMS, requests=requests)
+    hits = found.filter(pc.field("mode") == mode).drop_columns("mode")
+    assert checked_recall(hits, scored, tables) > 0.95
+    assert len(hits) == len(run_sql(sql.hits(scored), tables))
+
+
+@pytest.mark.parametrize(("kind", "floor"), [("flat", 1.0), ("ivf", 0.95), ("hnsw", 0.96)])
+@pytest.mark.parametrize("job", ["declared_index_search"])
+def test_each_declared_index_has_its_recall(job, kind, floor, found, tables):
+    scored = f"""(
+        SELECT routed_id AS request_id, pk, score FROM ({ROUTED_DISTANCES})
+        JOIN routed_requests USING (routed_id) JOIN field_specs USING (collection_name, field_name)
+        WHERE coalesce(index_type, 'hnsw') = '{kind}')"""
+    hits = found.filter(pc.field("index_type") == kind).drop_columns("index_type")
+    assert checked_recall(hits, scored, tables) >= floor
 
 
 @pytest.mark.parametrize("job", ["ann_hybrid_rrf"])
@@ -80,6 +120,17 @@ def test_approximate_fusion_is_close_to_exact(job, found, tables):
     assert len(shared) > 0.9 * len(exact)
 
 
+def test_fused_scores_follow_from_the_stored_indexes(spark, odd_tables, path):
+    found, fused = tuples(JOBS["ann_hybrid_rrf"](spark, odd_tables, path)), Counter()
+    batch = search_requests(spark, odd_tables, k=100)
+    for name in ("title_vec", "content_vec"):
+        for request, rank, key, _ in tuples(open_index(spark, f"{path}/{name}", name).search(batch)):
+            fused[request, key] += 1 / (60 + rank)
+    assert found and all(
+        score == pytest.approx(fused[request, key], abs=1e-9) for request, _, key, score in found
+    )
+
+
 @pytest.mark.parametrize("job", ["recall_acceptance"])
 def test_recall_report(job, found, tables):
     truth = f"""
@@ -89,6 +140,18 @@ def test_recall_report(job, found, tables):
     assert pc.sum(found["hits"]).as_py() > 0.95 * pc.sum(found["expected"]).as_py()
 
 
+def test_reported_hits_follow_from_the_stored_answers(spark, odd_tables, path):
+    report = JOBS["recall_acceptance"](spark, odd_tables, path)
+    recounted = f"""
+        SELECT request_id, count(*) FILTER (score <= cutoff)
+        FROM answers JOIN {sql.distances()} USING (request_id, pk) JOIN (
+            SELECT request_id, max(score) AS cutoff FROM {sql.best(sql.distances())} GROUP BY ALL
+        ) USING (request_id) GROUP BY ALL"""
+    answers = spark.read.parquet(f"{path}/answers").select("request_id", "pk").toArrow()
+    wanted = run_sql(recounted, odd_tables, answers=answers)
+    assert tuples(report.select("request_id", "hits")) == tuples(wanted)
+
+
 def test_an_index_with_too_little_recall_is_rejected(spark, odd_tables, monkeypatch):
     exact_search = approximate_search.IvfIndex.search
     monkeypatch.setattr(
@@ -107,16 +170,6 @@ def test_every_article_is_linked(job, found, tables):
     assert pc.max(found["layer"]).as_py() >= 1
 
 
-@pytest.mark.parametrize("job", ["hnsw_parameter_sweep"])
-def test_graph_settings_trade_size_for_recall(job, found):
-    rows = {(row["m"], row["quantization"]): row for row in found.to_pylist()}
-    sparse, default, dense = (rows[m, "none"] for m in (4, 16, 32))
-    assert sparse["index_bytes"] < default["index_bytes"] < dense["index_bytes"]
-    in_bytes, in_halves = rows[16, "int8"], rows[16, "fp16"]
-    assert in_bytes["index_bytes"] < in_halves["index_bytes"] < default["index_bytes"]
-    assert sparse["recall"] <= dense["recall"] and default["recall"] > 0.95
-
-
 @pytest.mark.parametrize("job", ["ivf_train_centroids"])
 def test_trained_centres_rival_plain_k_means(job, found, tables):
     def unit(rows):

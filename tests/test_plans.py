@@ -36,6 +36,20 @@ def test_size_checks_measure_bytes_not_rows(spark):
     assert sizing.collect_if_small(session.range(5000), row_bytes=8) is None
 
 
+def test_size_checks_of_large_files_stop_early(spark, path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set(sizing.BROADCAST_BYTES.key, 10_000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    rows = scratch.stored(session.range(200_000, numPartitions=40), path)
+    context.setJobGroup(path, "size checks")
+    assert not sizing.fits_broadcast(rows) and sizing.collect_if_small(rows, row_bytes=8) is None
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(path))
+    assert sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_one(cramped, how):
     rows, table = skewed(cramped, 900), cramped.range(60).selectExpr("id % 30 AS key", "id AS tag")

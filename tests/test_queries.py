@@ -6,10 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import brute_force, key_of, physical_plan, true_distances, uniform, vector_frame
+from tests.support import (
+    brute_force,
+    key_of,
+    physical_plan,
+    query_frame,
+    true_distances,
+    uniform,
+    vector_frame,
+)
 from vicinal import (
     Collection,
     MultiQuery,
+    QueryBatch,
     RankFusion,
     Schema,
     SubQuery,
@@ -22,6 +31,7 @@ from vicinal import (
     vector_field,
 )
 from vicinal.errors import FailedPrecondition, InvalidArgument, NotFound
+from vicinal.operators.conditions import has_any_term
 
 VECTORS, NUMBERS = uniform(50, 16, seed=42), np.arange(50)
 TOPICS = ["Quantum physics", "classical physics", "quantum computing", None, "cooking"]
@@ -68,6 +78,10 @@ def nearest(visible, k=10):
         ({"filter": "year >= 2040 AND category = 'history'"}, (NUMBERS >= 40) & (NUMBERS % 2 == 1)),
         ({"filter": "year > 9999"}, False),
         ({"filter": "tags CONTAIN_ANY ('tag_1', 'tag_2')"}, np.isin(NUMBERS % 5, [1, 2])),
+        (
+            {"filter": "year = 2001 OR NOT tags CONTAIN_ANY ('kind_1', 'kind_2')"},
+            (NUMBERS == 1) | (NUMBERS % 3 == 0),
+        ),
         ({"fts": "quantum AND physics"}, NUMBERS % 5 == 0),
         ({"fts": ""}, False),
         ({"fts_match": "quantum cooking", "filter": "year < 2003"}, np.isin(NUMBERS, [0, 2])),
@@ -78,9 +92,25 @@ def test_vector_queries(library, restrictions, visible):
     assert hits == nearest(visible)
 
 
-def test_a_filter_reaches_the_scan(library):
-    hits = library.query(VectorQuery("vec", VECTORS[7], filter="year >= 2040"))
-    assert "GreaterThanOrEqual(year,2040)" in physical_plan(hits)
+def test_a_filter_reaches_the_scan_and_tags_come_from_their_index(library):
+    passing = library.where("year >= 2040 AND tags CONTAIN_ANY ('tag_1', 'tag_2')").select("pk")
+    plan = physical_plan(passing)
+    assert "GreaterThanOrEqual(year,2040)" in plan and "In(value, [tag_1,tag_2])" in plan
+    assert "ReadSchema: struct<pk:string,year:int>" in plan
+    assert any("_table=tags.postings" in file for file in passing.inputFiles())
+    assert sorted(passing.collect()) == [(key_of(number),) for number in (41, 42, 46, 47)]
+
+
+@pytest.mark.parametrize("restriction", [{"filter": "year >= 2040"}, {"fts": "quantum"}])
+def test_restricted_queries_read_vectors_from_the_index(library, restriction):
+    files = library.query(VectorQuery("vec", VECTORS[7], **restriction)).inputFiles()
+    assert files and all("_table=vec.entries" in file for file in files)
+
+
+def test_terms_need_a_full_text_index(spark, library):
+    batch = QueryBatch(query_frame(spark, VECTORS[:1], text=["science"]), "id")
+    with pytest.raises(FailedPrecondition, match="full-text"):
+        library.search("vec", batch.but(where=[has_any_term("category", "text")]))
 
 
 def test_sparse_query(library):

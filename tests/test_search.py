@@ -28,8 +28,9 @@ from vicinal import (
     vector_field,
 )
 from vicinal.errors import InvalidArgument
-from vicinal.operators.conditions import at_least, equals
+from vicinal.operators.conditions import at_least, equals, has_any_term
 from vicinal.operators.fusion import Arm, fuse
+from vicinal.operators.knn import with_asked_terms
 from vicinal.operators.text import bm25_encode
 from vicinal.plans import sizing
 from vicinal.plans.scratch import local_frame
@@ -109,6 +110,14 @@ def test_sparse_candidates_share_an_index(either):
     assert tuples(hits) == [(1, 1, "a", 3.0), (1, 2, "c", 0.0), (1, 3, "d", -2.0)]
 
 
+def test_only_asked_terms_leave_the_jvm(spark):
+    texts = [("a", "Red red fox and hen"), ("b", "owl"), ("c", None)]
+    asked = local_frame(spark, [(1, "red"), (2, "hen wolf")], "id int, text string")
+    batch = QueryBatch(asked, "id", where=[has_any_term("body", "text")])
+    rows = local_frame(spark, texts, "pk string, body string").select("pk", *batch.stored_columns())
+    assert tuples(with_asked_terms(rows, batch)) == [("a", ["red", "hen"])]
+
+
 def test_bm25_vectors_rank_like_bm25(spark):
     texts = [("a", "red red fox"), ("b", "red"), ("c", None), ("d", "an old fox ran"), ("e", "?")]
     documents = local_frame(spark, texts, "pk string, body string")

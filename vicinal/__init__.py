@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from vicinal.collection import Collection, WriteReport
-from vicinal.operators.approximate_join import approximate_knn_join, neighbour_links
+from vicinal.operators.approximate_join import JoinEffort, approximate_knn_join, neighbour_links
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.evolution import NewColumn
 from vicinal.operators.fusion import RankFusion, WeightedFusion
@@ -27,6 +27,7 @@ from vicinal.session import build_session
 __all__ = [
     "Collection",
     "Field",
+    "JoinEffort",
     "MultiQuery",
     "NewColumn",
     "QueryBatch",

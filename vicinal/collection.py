@@ -17,15 +17,15 @@ from vicinal.errors import (
     InvalidArgument,
     NotFound,
 )
-from vicinal.functions.filters import apply_filter
 from vicinal.functions.text import ASCII_TERM
-from vicinal.indexes import Index, TextIndex, VectorIndex, index_class, stored_index
+from vicinal.indexes import Index, IvfIndex, TextIndex, VectorIndex, index_class, stored_index
+from vicinal.indexes.lookups import passing_documents, with_looked_up_values
 from vicinal.operators import evolution, write_log, writes
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.evolution import NewColumn
 from vicinal.operators.knn import knn_join
 from vicinal.operators.text import bm25_top_k
-from vicinal.operators.writes import OP, OUTCOME, SEQUENCE, WINS
+from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE, WINS
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.joins import semi_join
 from vicinal.plans.scratch import local_frame, materialize
@@ -41,6 +41,7 @@ log = logging.getLogger(__name__)
 Rows = DataFrame | Records
 
 # Indexes that need no training start with the first write to a field that declares them.
+# The others are built by optimize.
 _AUTOMATIC_INDEXES = ("invert", "fts")
 
 
@@ -105,11 +106,17 @@ class Collection:
     def open_or_create(
         cls, spark: SparkSession, path: str, schema: Schema, documents: DataFrame | None = None
     ) -> Collection:
-        """For jobs that may be started again: the existing collection, or else a new one."""
+        """For jobs that may be started again: the existing collection, or else a new one.
+
+        An existing one must have the fields of ``schema``, under any metrics and indexes.
+        """
         store = Store.open_or_create(spark, path)
-        if store.version:
-            return cls.open(spark, path)
-        return cls(store)._initialized(schema, documents)
+        if not store.version:
+            return cls(store)._initialized(schema, documents)
+        collection = cls.open(spark, path)
+        if differing := collection.schema.differing_fields(schema):
+            raise FailedPrecondition(f"the collection at {path} differs in the fields {differing}")
+        return collection
 
     def reopen(self) -> Collection:
         """A fresh handle on the newest version, read from storage alone."""
@@ -128,21 +135,43 @@ class Collection:
         rows = self._table.live()
         return rows.withColumnRenamed(SEQUENCE, sequence) if sequence else rows.drop(SEQUENCE)
 
+    def documents_near(self, keys: DataFrame) -> DataFrame:
+        """The live documents of those files that can hold a ``pk`` of ``keys``."""
+        return self._table.live(keys).drop(SEQUENCE)
+
+    def where(self, filter: Column | str | None) -> DataFrame:
+        """The live documents that pass a filter; ``CONTAIN_ANY`` uses the field's index."""
+        return passing_documents(self.documents(), self.indexes(), filter)
+
     def refused(self) -> DataFrame:
         """All rows ever refused, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""
         return self._table.refused()
 
     # Writing
 
-    def insert(self, rows: Rows, order_by: str | None = None) -> WriteReport:
+    def insert(
+        self, rows: Rows, order_by: str | None = None, keep_earlier: bool = False
+    ) -> WriteReport:
         """Add documents. Faulty rows and keys that exist, or came earlier, are refused.
 
         :param order_by: an integer column with the order of sending. Rows with the same key
             and order are copies. By default the rows count in the order given.
+        :param keep_earlier: a late row takes the place of a document that was written with a
+            higher ``order_by``, and that document is refused after all.
         """
+        if keep_earlier and order_by is None:
+            raise InvalidArgument("keep_earlier needs an order_by column")
         checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
-        outcomes = writes.insert_outcomes(checked, self.documents().select(KEY))
-        return self._write_whole("insert", outcomes)
+        stored = self._table.live(checked)
+        overtakes = keep_earlier and self._table.has_rows()
+        if overtakes:
+            overtaken = materialize(writes.overtaken_documents(checked, stored))
+            overtakes = not overtaken.isEmpty()
+            sent_again = overtaken.withColumn(REASON, F.lit(""))
+            checked = checked.select(sent_again.columns).union(sent_again)
+            stored = stored.join(overtaken, KEY, "left_anti")
+        outcomes = writes.insert_outcomes(checked, stored.select(KEY))
+        return self._write_whole("insert", outcomes, replaces=overtakes)
 
     def upsert(
         self, rows: Rows, order_by: str | None = None, keep_newer: bool = False
@@ -154,8 +183,9 @@ class Collection:
         if keep_newer and order_by is None:
             raise InvalidArgument("keep_newer needs an order_by column")
         checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
-        stored = self._table.live().select(KEY, SEQUENCE) if keep_newer else None
-        return self._write_whole("upsert", writes.upsert_outcomes(checked, stored))
+        stored = self._table.live(checked).select(KEY, SEQUENCE) if keep_newer else None
+        outcomes = writes.upsert_outcomes(checked, stored)
+        return self._write_whole("upsert", outcomes, replaces=self._table.has_rows())
 
     def update(
         self, rows: Rows, order_by: str | None = None, set_fields: Column | str | None = None
@@ -189,12 +219,12 @@ class Collection:
     ) -> WriteReport:
         """Apply rows whose ``op`` is insert, upsert, update or delete, as if one at a time."""
         checked = write_log.checked_writes(rows, self.schema, order_by, op, set_fields)
-        stored = materialize(semi_join(self.documents(), checked.select(KEY)))
+        stored = materialize(semi_join(self.documents_near(checked), checked.select(KEY)))
         outcomes = materialize(write_log.write_outcomes(checked, stored))
         states = write_log.final_states(outcomes, stored, self.schema)
         with self.store.transaction():
             part = self.set_states(states, outcomes.where(F.col(OUTCOME) != OK))
-            return self._report(write_log.count_outcomes(outcomes), part)
+            return self.report(write_log.count_outcomes(outcomes), part)
 
     def set_states(self, states: DataFrame, refused: DataFrame) -> int:
         """Store the result of ``write_log.final_states`` and the writes refused on the way."""
@@ -206,12 +236,26 @@ class Collection:
             self._follow_up(part, states.select(KEY))
         return part
 
+    def report(self, counts: dict[tuple[str, str], int], part: int) -> WriteReport:
+        """Log the ``counts`` of a written part and record them with its commit."""
+        readable = {f"{op} {outcome}": rows for (op, outcome), rows in sorted(counts.items())}
+        self.store.settings["last_write"] = readable
+        log.info("wrote to %s: %s", self.path, readable)
+        return WriteReport(counts, self._table, part)
+
     def optimize(self) -> None:
-        """Merge all writes into few files of live documents, and rebuild the indexes."""
+        """Merge the writes since the last call, and build the vector indexes that are declared.
+
+        Documents that no write came near, and indexes that took in no write, stay as they are.
+        """
+        built = self.indexes()
+        unbuilt = (f for f in self.schema if f.is_vector and f.index_type and f.name not in built)
+        steps = [index.compact for index in built.values()]
+        steps += (index_class(field)(self.store, field).build for field in unbuilt)
         with self.store.transaction():
-            self._table.rewrite(self._table.live().hint("rebalance", KEY).sortWithinPartitions(KEY))
+            self._table.merge()
             merged = self.documents()
-            side_by_side(self.spark, lambda index: index.build(merged), self.indexes().values())
+            side_by_side(self.spark, lambda step: step(merged), steps)
             self.store.purge()
 
     # Indexes
@@ -234,10 +278,11 @@ class Collection:
         return index
 
     def drop_index(self, field: str) -> None:
-        """Remove a field's index. Searches go on, by scanning the documents."""
+        """Remove a field's index, built or only declared. Searches then scan the documents."""
         unindexed = replace(self.schema[field], index_type=None)
         with self.store.transaction():
-            self.index(field).drop()
+            if field in self.indexes() or self.schema[field].index_type is None:
+                self.index(field).drop()
             self._table.declare(self.schema.with_field(unindexed))
 
     def index(self, field: str) -> Index:
@@ -287,17 +332,18 @@ class Collection:
     ) -> DataFrame:
         """``(id, rank, pk, score)`` for a batch: by vector, or by BM25 in a string field.
 
-        The field's index is used if it has the same metric and includes all filtered fields;
-        otherwise the documents are searched exactly.
+        The field's index is used if it has the same metric. A clustered index serves any filter,
+        and the others those on fields that they include; otherwise the documents are searched
+        exactly. Tags and terms are looked up in their own indexes, which terms must have.
         """
         field = self.schema[field] if isinstance(field, str) else field
         index = self.indexes().get(field.name)
         suited = index is not None and index.field.metric == field.metric
         if suited and (answerable := index.with_filter(batch, filter)):
-            if isinstance(index, VectorIndex) and index.quantization:
-                return index.search_and_rescore(answerable, self.documents())
-            return index.search(answerable)
-        documents = apply_filter(self.documents(), filter)
+            return self._search_index(index, answerable)
+        documents, batch = with_looked_up_values(self.where(filter), self.indexes(), batch)
+        if suited and isinstance(index, IvfIndex):
+            return self._search_index(index, batch, among=documents)
         if field.data_type != "string":
             return knn_join(documents, field, batch)
         pattern = index.pattern if isinstance(index, TextIndex) else ASCII_TERM
@@ -307,6 +353,11 @@ class Collection:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""
         return query.hits(self).drop("query_id").orderBy("rank").limit(query.top_k)
 
+    def _search_index(self, index: Index, batch: QueryBatch, **options) -> DataFrame:
+        if isinstance(index, VectorIndex) and index.quantization:
+            return index.search_and_rescore(batch, self.documents(), **options)
+        return index.search(batch, **options)
+
     def _initialized(self, schema: Schema, documents: DataFrame | None) -> Collection:
         with self.store.transaction():
             self._table.declare(schema)
@@ -320,7 +371,7 @@ class Collection:
     def _as_frame(self, rows: Rows) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else from_records(self.spark, rows, self.schema)
 
-    def _write_whole(self, op: str, outcomes: DataFrame) -> WriteReport:
+    def _write_whole(self, op: str, outcomes: DataFrame, replaces: bool) -> WriteReport:
         """Write winners and refused rows, and count all outcomes, in a single job."""
         counted = Observation()
         tallies = (
@@ -329,13 +380,12 @@ class Collection:
         )
         table = f"CASE WHEN {WINS} THEN '{DOCUMENTS}' WHEN {OUTCOME} != '{OK}' THEN '{REFUSED}' END"
         rows = outcomes.observe(counted, *tallies).withColumn(TABLE, F.expr(table))
-        replaces = op == "upsert" and self._table.has_rows()
         with self.store.transaction():
             part = self._table.append(rows.where(F.isnotnull(TABLE)))
             replaced = replaces and self._table.has_rows(part)
             self._follow_up(part, self._table.written(part).select(KEY) if replaced else None)
             counts = {(op, outcome): count for outcome, count in counted.get.items() if count}
-            return self._report(counts, part)
+            return self.report(counts, part)
 
     def _follow_up(self, part: int | None, removed: DataFrame | None) -> None:
         """Bring the indexes in step with a written part, then hide the ``removed`` keys' past."""
@@ -352,12 +402,6 @@ class Collection:
             if field.index_type in _AUTOMATIC_INDEXES and field.name not in self.indexes():
                 self.create_index(field.name)
 
-    def _report(self, counts: dict[tuple[str, str], int], part: int) -> WriteReport:
-        readable = {f"{op} {outcome}": rows for (op, outcome), rows in sorted(counts.items())}
-        self.store.settings["last_write"] = readable
-        log.info("wrote to %s: %s", self.path, readable)
-        return WriteReport(counts, self._table, part)
-
     def _require_unindexed(self, name: str) -> None:
         if any(name in index.source_fields for index in self.indexes().values()):
             raise FailedPrecondition(f"column {name!r} is part of an index; drop that first")

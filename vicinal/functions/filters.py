@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -25,13 +25,18 @@ def contain_any(values: ColumnOrName, wanted: Iterable) -> Column:
     return F.arrays_overlap(values, F.array(*map(F.lit, wanted))).eqNullSafe(True)
 
 
-def filter_sql(expression: str) -> str:
-    """A filter as Spark SQL, which understands all of it but ``field CONTAIN_ANY (...)``."""
+def filter_sql(expression: str, look_up: Callable[[str, str], str | None] | None = None) -> str:
+    """A filter as Spark SQL, which understands all of it but ``field CONTAIN_ANY (...)``.
+
+    ``look_up`` may supply the SQL of such a clause, given its field and the text of its values.
+    """
 
     def rewrite(match: re.Match) -> str:
-        if match["field"] is None:
+        field, values = match["field"], match["values"]
+        if field is None:
             return match[0]
-        return f"(arrays_overlap({match['field']}, array({match['values']})) <=> true)"
+        looked_up = look_up and look_up(field, values)
+        return looked_up or f"(arrays_overlap({field}, array({values})) <=> true)"
 
     return _CONTAIN_ANY.sub(rewrite, expression) if expression.strip() else "true"
 

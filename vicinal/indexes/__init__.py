@@ -8,8 +8,9 @@ from vicinal.errors import InvalidArgument, NotFound
 from vicinal.indexes.base import Index
 from vicinal.indexes.flat import FlatIndex, VectorIndex
 from vicinal.indexes.hnsw import HnswIndex
-from vicinal.indexes.inverted import InvertedIndex, SparseIndex
+from vicinal.indexes.inverted import InvertedIndex
 from vicinal.indexes.ivf import IvfIndex
+from vicinal.indexes.sparse import SparseIndex
 from vicinal.indexes.text import TextIndex
 from vicinal.schema import Field
 from vicinal.sources.store import Store

@@ -67,6 +67,11 @@ class Index(ABC):
         self.update(documents)
         self._record()
 
+    def compact(self, documents: DataFrame) -> None:
+        """Merge the writes that the index has taken in, if any. ``documents`` are all live ones."""
+        if any(map(self.store.is_fragmented, self._tables())):
+            self.build(documents)
+
     def drop(self) -> None:
         self.store.forget(*self._tables())
         self.store.settings.setdefault("indexes", {}).pop(self.field.name, None)

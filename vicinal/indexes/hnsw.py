@@ -1,96 +1,37 @@
-"""The graph index: a clustered index whose cells are cut into small layered graphs.
-
-One graph over a whole table could only be walked with a join per hop. Self-contained shards
-(as in Doshi et al., 2021) are built in parallel, and each is walked inside one task.
-"""
+"""The default index of a dense field."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vicinal.errors import InvalidArgument
 from vicinal.indexes.ivf import IvfIndex
-from vicinal.kernels.graph import graph_measure, link_shard, whole_shards
-from vicinal.operators.batch import QueryBatch
-from vicinal.operators.probing import ranking_field
-from vicinal.operators.top_k import Scoring
-from vicinal.plans.blocks import task_count
-from vicinal.plans.joins import lookup_join
-from vicinal.plans.scratch import materialize
-from vicinal.schema import KEY
-
-SHARD_NODES = 2048
+from vicinal.operators.graph import layered_links
 
 
 @dataclass
 class HnswIndex(IvfIndex):
-    """Hierarchical navigable small-world graphs, one per shard.
+    """What a schema gets that declares ``hnsw``: a clustered index of calibrated recall.
 
-    :param m: links that a node picks on each layer; the bottom layer holds up to twice as many.
-    :param ef_construction: among how many near nodes it picks them.
-    :param ef_search: how many best nodes a walk keeps.
+    On Spark, every hop of a graph walk would be a join, while a matrix product over a few cells
+    reaches the same recall in one step. The graph is therefore only built for export.
+
+    :param m: links that a node of the exported graph picks on each layer.
+    :param ef_construction: among how many near nodes, at least, it picks them.
     """
 
     kind = "hnsw"
 
     m: int = 16
     ef_construction: int = 200
-    ef_search: int = 64
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.m < 2 or min(self.ef_construction, self.ef_search) < 1:
-            raise InvalidArgument("a graph needs m of at least 2 and positive exploration factors")
-
-    @staticmethod
-    def default_cells(vectors: int) -> int:
-        return min(math.isqrt(vectors), math.ceil(2 * vectors / SHARD_NODES))
-
-    def links(self) -> DataFrame:
-        """The graphs as an edge list ``(cell, layer, pk, neighbour_pk)``."""
-        nodes = self.entries()
-        edges = nodes.select("cell", "shard", KEY, F.posexplode("links").alias("layer", "targets"))
-        edges = edges.withColumn("node", F.explode("targets")).drop("targets")
-        targets = nodes.select("shard", "node", F.col(KEY).alias("neighbour_pk"))
-        return edges.join(targets, ["shard", "node"]).select("cell", "layer", KEY, "neighbour_pk")
-
-    def _arranged(self, entries: DataFrame) -> DataFrame:
-        entries = materialize(entries)
-        per_cell = F.ceil(F.count("*") / SHARD_NODES).alias("shards")
-        splits = materialize(entries.groupBy("cell").agg(per_cell))
-        shards = splits.agg(F.sum("shards")).first()[0] or 1
-        tasks = task_count(self.store.spark, shards)
-        slot = f"pmod(xxhash64({KEY}), shards)"
-        nodes = lookup_join(entries, splits, "cell", KEY).selectExpr(
-            *entries.columns,
-            # Shards of different writes to one cell must not share an id.
-            f"xxhash64({self.store.next_number()}, cell, {slot}) AS shard",
-            # The shards of a large cell go to tasks in runs, so that its files are not tiny.
-            f"{slot} div {math.ceil(shards / tasks)} AS run",
-            f"(pmod(xxhash64('level', {KEY}), {2**52}) + 1) / {2**52} AS draw",
-            f"int(-log({self.m}, draw)) AS level",
-        )
-        schema = T.StructType(list(nodes.drop("run", "draw").schema)).add("node", "integer")
-        schema.add("shard_size", "integer").add("links", T.ArrayType(T.ArrayType(T.IntegerType())))
-        settings = ranking_field(self.field).metric, self.codec, self.m, self.ef_construction
-
-        def link(rows: pa.Table) -> pa.Table:
-            return link_shard(rows.drop_columns("run"), *settings)
-
-        by_shard = nodes.repartition(tasks, "cell", "run").groupBy("cell", "run", "shard")
-        return by_shard.applyInArrow(link, schema).sortWithinPartitions("cell", "shard", "node")
+        if self.m < 2 or self.ef_construction < 1:
+            raise InvalidArgument("a graph needs m of at least 2 and a positive exploration factor")
 
-    def _scanned(self, batch: QueryBatch) -> tuple[list[str], Scoring]:
-        columns, scan = super()._scanned(batch)
-        if batch.where:
-            # A walk that skips filtered nodes can come up short; scanning the cells cannot.
-            return columns, scan
-        measure = graph_measure(self.field.metric, self.codec, self.ef_search)
-        walk = replace(scan, measure=measure, reblock=whole_shards)
-        return [*columns, "shard", "node", "shard_size", "links"], walk
+    def links(self, documents: DataFrame) -> DataFrame:
+        """``(layer, pk, neighbour_pk, score)``: the graph of ``documents`` under these settings."""
+        return layered_links(documents, self.field, self.m, self.ef_construction)

@@ -1,4 +1,4 @@
-"""Inverted indexes of list, scalar and sparse vector fields."""
+"""Inverted indexes of list and scalar fields."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.errors import InvalidArgument
-from vicinal.functions.checks import searchable
 from vicinal.indexes.base import Index
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import list_postings, shared_counts, wanted_values
-from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.joins import restrict
 from vicinal.schema import KEY, SCALAR_TYPES, Field
 
@@ -52,37 +49,3 @@ class InvertedIndex(PostingsIndex):
         wanted = wanted_values(batch.frame, batch.id, batch.query_for(self.field.name))
         counts = shared_counts(self.postings(wanted.select("value")), wanted)
         return batch.named(counts.drop("wanted_count"))
-
-
-@dataclass
-class SparseIndex(PostingsIndex):
-    """From each dimension of a sparse field to its documents and their ``weight``."""
-
-    kind = "sparse"
-
-    @staticmethod
-    def accepts(field: Field) -> bool:
-        return field.is_sparse
-
-    def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
-        if added is not None:
-            sound = added.where(searchable(self.field))
-            entries = F.explode(self.field.name).alias("value", "weight")
-            self._append_postings(sound.select(KEY, entries))
-
-    def can_answer(self, batch: QueryBatch) -> bool:
-        return not batch.filtered_fields()
-
-    def search(self, batch: QueryBatch) -> DataFrame:
-        """``(id, rank, pk, score)`` by inner product, exactly, from the asked-for dimensions.
-
-        The postings are regrouped by document once for the whole batch. Joining them to the
-        queries instead would copy a common dimension's long list for every query that has it.
-        """
-        if not self.can_answer(batch):
-            raise InvalidArgument("a sparse index holds no fields to filter on")
-        queries = batch.vectors(self.field)
-        postings = self.postings(queries.select(F.explode("vector.key")))
-        entries = F.expr("collect_list(struct(value AS key, weight AS value)) AS vector")
-        documents = postings.repartition(KEY).groupBy(KEY).agg(entries)
-        return batch.named(top_k_join(documents, queries, Scoring.of(self.field, {})))

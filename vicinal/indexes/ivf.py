@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
@@ -17,7 +17,7 @@ from vicinal.operators.conditions import holds_any
 from vicinal.operators.counting import count_labelled
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import few_values
+from vicinal.plans.joins import broadcast_if_small, few_values, semi_join
 from vicinal.plans.scratch import materialize
 from vicinal.plans.sizing import MEBIBYTE, spread, spread_for_passes
 from vicinal.schema import KEY
@@ -27,15 +27,22 @@ _FOLDER_BYTES = 8 * MEBIBYTE
 # Up to this many probed folders are opened by name; more are left to partition pruning.
 _MOST_NAMED_FOLDERS = 1024
 
+# Gives some columns of entries, followed by what the filters of a batch need.
+Describer = Callable[..., DataFrame]
+
 
 @dataclass
 class IvfIndex(VectorIndex):
     """An inverted file of vectors (Jégou et al., 2011).
 
     :param cells: how many centres to learn; by default the root of the number of vectors.
+        There are fewer only if fewer vectors differ.
     :param iterations: k-means passes over all vectors.
     :param recall: the share of true neighbours that a search should find. Building measures
         how many probes that takes on this data and records them in ``calibration``.
+    :param least_rows: probe on until a query has met this many rows; it always meets ``k``.
+    :param retrain_after: compacting learns new centres once the vectors added and removed exceed
+        this share of those that the centres were learned from.
     :param centres: use these instead of learning any. They stay fixed, also in a rebuild.
     :param probes: probe exactly this many cells, whatever the recall. Needed with ``centres``.
     :param folder_per_cell: force the layout; by default only large learned cells get one.
@@ -45,8 +52,10 @@ class IvfIndex(VectorIndex):
     unrecorded = (*VectorIndex.unrecorded, "centres")
 
     cells: int | None = None
-    iterations: int = 1
+    iterations: int = training.DEFAULT_ITERATIONS
     recall: float = 0.99
+    least_rows: int = 0
+    retrain_after: float = 0.5
     centres: Centres | None = None
     probes: int | None = None
     folder_per_cell: bool | None = None
@@ -62,10 +71,6 @@ class IvfIndex(VectorIndex):
         if not 0 < self.recall <= 1:
             raise InvalidArgument("recall must be above 0 and at most 1")
 
-    @staticmethod
-    def default_cells(vectors: int) -> int:
-        return math.isqrt(vectors)
-
     def build(self, documents: DataFrame) -> None:
         if self.fixed_centres:
             self._build_around_given_centres(documents)
@@ -73,10 +78,31 @@ class IvfIndex(VectorIndex):
             self._train_and_build(documents)
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
+        entries = self._table("entries")
+        # While the index is being built, its centres are not stored yet and have no sizes to adjust.
+        counted = self.store.parts(self._table("centres")) and not self.fixed_centres
+        if counted and removed is not None:
+            self._append_changes(semi_join(self.entries(), removed), -1)
         if added is not None:
-            placed = self.stored_centres().assign(self._points(added))
-            folders = ["cell"] if self.partitioned else []
-            self.store.append(self._table("entries"), self._arranged(self._packed(placed)), folders)
+            part = self._append(self._packed(self.stored_centres().assign(self._points(added))))
+            if counted:
+                self._append_changes(self.store.read(entries, part=part), 1)
+
+    def compact(self, documents: DataFrame) -> None:
+        """Merge the entries under the same centres, unless too many vectors have changed."""
+        entries, changes = self._table("entries"), self._table("changes")
+        if not self.store.is_fragmented(entries):
+            return
+        if self.store.parts(changes):
+            sums = (F.sum(name).alias(name) for name in ("members", "turnover"))
+            self.store.replace(changes, self.store.read(changes).groupBy("cell").agg(*sums))
+            turnover = self.store.read(changes).agg(F.sum("turnover")).first()[0] or 0
+            if turnover > self.retrain_after * self.stored_centres().members.sum():
+                self.build(documents)
+                return
+        live = self.entries()
+        self.store.forget(entries)
+        self._append(live)
 
     def stored_centres(self) -> Centres:
         if self.centres is None:
@@ -89,25 +115,40 @@ class IvfIndex(VectorIndex):
                 self.centres = BroadcastCentres(self.store.spark, table, metric, learned=True)
         return self.centres
 
-    def calibrated_probes(self, k: int) -> int:
-        """The probes measured for results of size ``k``; all cells beyond what was measured."""
-        enough = (probes for depth, probes in self.calibration.items() if int(depth) >= k)
-        return min(enough, default=len(self.stored_centres()))
-
-    def search(self, batch: QueryBatch, probes: int | None = None) -> DataFrame:
-        """``(id, rank, pk, score)`` from the probed cells; the others are not read."""
+    def current_centres(self) -> BroadcastCentres:
+        """Learned centres with the sizes that their cells have now, without reading any cell."""
+        centres, changes = self.stored_centres(), self._table("changes")
+        return centres.adjusted(self.store.read(changes)) if self.store.parts(changes) else centres
+
+    def scanned_share(self, batch: QueryBatch) -> float | None:
+        """Of all pairs of an unfiltered query and a vector, the share in the probed cells."""
+        centres = self.current_centres()
+        routed = self._routed(batch, self.probes, None, self._describer(batch, None))
+        visits = centres.counted(routed.select(F.explode("groups").alias("cell"))).members
+        pairs = routed.count() * int(centres.members.sum())
+        return float(visits @ centres.members.astype(float)) / pairs if pairs else None
+
+    def search(
+        self, batch: QueryBatch, probes: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """``(id, rank, pk, score)`` from the probed cells; the others are not read.
+
+        :param among: search only these documents, and take the batch's filtered fields from them
+            instead of from ``include``. Their vectors are not read.
+        """
         if batch.within:
             same_group = holds_any(batch.within, F.array(batch.within))
             batch = batch.but(within=None, where=[*batch.where, same_group])
-        queries, folders = self._routed(batch, probes or self.probes), None
+        described = self._describer(batch, among)
+        queries, folders = self._routed(batch, probes or self.probes, among, described), None
         if self.partitioned:
             queries = materialize(queries)
             cells = few_values(queries.select(F.explode("groups")))
             if cells is not None and len(cells) <= _MOST_NAMED_FOLDERS:
                 folders = [f"cell={cell}" for cell in cells]
         entries = self.store.live(self._table("entries"), partitions=folders)
-        columns, scoring = self._scanned(batch)
-        documents = self._filterable(entries, batch, F.col("cell").alias("group"), *columns)
+        documents = described(entries, F.col("cell").alias("group"), KEY, "vector")
+        scoring = Scoring.of(self.field, batch.masks(), self.codec)
         return batch.named(top_k_join(documents, queries, scoring))
 
     def _build_around_given_centres(self, documents: DataFrame) -> None:
@@ -119,8 +160,8 @@ class IvfIndex(VectorIndex):
         documents = spread_for_passes(documents.select(KEY, *self.source_fields))
         points = self._points(documents)
         rows, distinct = training.Census.of(points)
-        cells = self.cells or self.default_cells(distinct)
-        trained = training.learn_centres(points, self.field, cells, rows, self.iterations)
+        cells = self.cells or training.default_cells(self.store.spark, self.field, distinct)
+        trained = training.learn_centres(points, self.field, cells, distinct, self.iterations)
         self.centres = trained.centres
         large = 4 * self.field.dims * rows / len(trained.centres) >= _FOLDER_BYTES
         self.partitioned = large if self.folder_per_cell is None else self.folder_per_cell
@@ -138,26 +179,44 @@ class IvfIndex(VectorIndex):
         together(self.store.spark, calibrate, store_sizes)
         self._record()
 
-    def _routed(self, batch: QueryBatch, probes: int | None) -> DataFrame:
-        centres, queries = self.stored_centres(), self._queries(batch)
+    def _describer(self, batch: QueryBatch, among: DataFrame | None) -> Describer:
+        if among is None:
+            return lambda entries, *columns: self._filterable(entries, batch, *columns)
+        keyed = among.select(F.col(KEY).alias("_key"), *batch.stored_columns())
+        profiles = broadcast_if_small(materialize(keyed))
+
+        def joined(entries: DataFrame, *columns: Column | str) -> DataFrame:
+            chosen = entries.select(F.col(KEY).alias("_key"), *columns)
+            return chosen.join(profiles, "_key").drop("_key")
+
+        return joined
+
+    def _routed(
+        self, batch: QueryBatch, probes: int | None, among: DataFrame | None, described: Describer
+    ) -> DataFrame:
+        queries, passing = self._queries(batch), None
         if probes:
-            return centres.route(queries, probes)
+            return self.stored_centres().route(queries, probes)
+        centres = self.current_centres()
         if batch.where:
-            profiles = self._filterable(self.entries(), batch, F.col("cell").alias("label"))
-            counts = count_labelled(profiles, batch)
+            counts = count_labelled(described(self.entries(), F.col("cell").alias("label")), batch)
             matches = F.expr("collect_list(struct(label AS cell, match_count)) AS matches")
             queries = queries.join(counts.groupBy("query_id").agg(matches), "query_id")
-        elif self.store.has_retired_rows(self._table("entries")):
-            centres = centres.counted(self.entries())
-        return probing.route_by_recall(queries, centres, self.calibration)
+        elif among is not None:
+            passing = centres.counted(described(self.entries(), "cell")).members
+        return probing.route_by_recall(
+            queries, centres, self.calibration, least_rows=self.least_rows, passing=passing
+        )
 
     def _store_centres(self) -> None:
         self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))
 
-    def _arranged(self, entries: DataFrame) -> DataFrame:
-        """Entries in the order they are written. Rebalancing splits oversized cells."""
-        return entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+    def _append(self, entries: DataFrame) -> int:
+        """Write entries by cell. Rebalancing splits oversized cells."""
+        arranged = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+        folders = ["cell"] if self.partitioned else []
+        return self.store.append(self._table("entries"), arranged, folders)
 
-    def _scanned(self, batch: QueryBatch) -> tuple[list[str], Scoring]:
-        """The columns that a search reads from a cell, and how it scores them."""
-        return [KEY, "vector"], Scoring.of(self.field, batch.masks(), self.codec)
+    def _append_changes(self, entries: DataFrame, sign: int) -> None:
+        counts = f"{sign} * count(*) AS members", "count(*) AS turnover"
+        self.store.append(self._table("changes"), entries.groupBy("cell").agg(*map(F.expr, counts)))

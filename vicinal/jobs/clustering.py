@@ -11,14 +11,14 @@ from vicinal.jobs.tables import CONTENT_VEC, read_table, search_requests
 from vicinal.operators.centres import Centres
 from vicinal.operators.knn import knn_join, points_of
 from vicinal.operators.quality import settings_frame, sum_per_setting
-from vicinal.operators.training import describe_cells, learn_centres
+from vicinal.operators.training import Census, describe_cells, learn_centres
 from vicinal.plans.joins import fetch_join, lookup_join
 from vicinal.plans.scratch import materialize, output_folder, stored
 from vicinal.plans.sizing import spread_for_passes
 from vicinal.schema import KEY
 
 TRAINED_CELLS = 32
-TRAINING_ITERATIONS = 3
+TRAINING_ITERATIONS = 10
 REFINING_ITERATIONS = 10
 PROBE_COUNTS = (1, 2, 4, 8)
 
@@ -37,8 +37,8 @@ def ivf_train_centroids(
     """
     points = points_of(read_table(spark, data_dir, "articles"), CONTENT_VEC)
     directed = spread_for_passes(points.where(non_zero("vector")))
-    rows = directed.count()
-    trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, rows, TRAINING_ITERATIONS)
+    distinct = Census.of(directed).distinct
+    trained = learn_centres(directed, CONTENT_VEC, TRAINED_CELLS, distinct, TRAINING_ITERATIONS)
     cells = describe_cells(trained.centres, directed)
     labelled = cells.withColumns({"metric": F.lit(CONTENT_VEC.metric), "dims": F.size("centre")})
     return stored(labelled, output_folder(spark, out_dir)).select(cells.columns)

@@ -39,7 +39,7 @@ KNN_WITH_FIELDS = f"""
 SELECT h.*, title, body, category, pub_year, concepts
 FROM ({sql.hits(sql.distances("title_vec"), k=5)}) h JOIN articles USING (pk)"""
 
-KNN_ROUTED_COLLECTIONS = f"""
+ROUTED_DISTANCES = f"""
 WITH stored AS MATERIALIZED (
     SELECT spec_id, pk, vec FROM field_vectors JOIN field_specs USING (spec_id)
     WHERE {sql.sound_dense("vec", "dims")}
@@ -58,4 +58,6 @@ WITH stored AS MATERIALIZED (
     FROM asked q JOIN stored a USING (spec_id) JOIN longest USING (spec_id)
     WHERE metric IN ('cosine', 'l2', 'ip', 'mips_l2')
 )
-{sql.hits("scored", by="routed_id")}"""
+FROM scored"""
+
+KNN_ROUTED_COLLECTIONS = sql.hits(f"({ROUTED_DISTANCES})", by="routed_id")

@@ -1,18 +1,25 @@
-"""Exact cosine searches in which each request restricts the articles in its own way."""
+"""Cosine searches in which each request restricts the articles in its own way."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinal.collection import Collection
 from vicinal.errors import INVALID_ARGUMENT, OK
+from vicinal.functions.checks import searchable
 from vicinal.jobs.tables import ARTICLE, CONTENT_VEC, logged_searches, read_table, search_requests
+from vicinal.operators.batch import QueryBatch
 from vicinal.operators.conditions import at_least, equals, has_all_terms, has_any_term, holds_any
 from vicinal.operators.counting import count_matches
+from vicinal.operators.history import FROM_THE_START, SINCE, knn_as_of, with_lifetimes
 from vicinal.operators.knn import knn_join, with_fields
 from vicinal.operators.request_filters import filtered_by_text, is_valid_filter
 from vicinal.plans.scratch import output_folder
 from vicinal.plans.sizing import spread
+from vicinal.schema import KEY
 
 # The fields that a request's filter text may name.
 FILTERABLE = ARTICLE.select("category", "pub_year", "view_count", "concepts")
@@ -54,12 +61,24 @@ def knn_filter_expression(
 
     A broken filter costs only its own request, which is stored as refused.
     """
-    requests = search_requests(spark, data_dir)
-    broken = requests.frame.where(~is_valid_filter("filter_expr", FILTERABLE))
-    refused = broken.select("request_id", "filter_expr", F.lit(INVALID_ARGUMENT).alias("reason"))
-    refused.write.parquet(f"{output_folder(spark, out_dir)}/refused")
-    filtered = filtered_by_text(requests, "filter_expr", FILTERABLE)
-    return knn_join(read_table(spark, data_dir, "articles"), CONTENT_VEC, filtered)
+    requests = _with_own_filters(spark, data_dir, output_folder(spark, out_dir))
+    return knn_join(read_table(spark, data_dir, "articles"), CONTENT_VEC, requests)
+
+
+def indexed_filter_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """10 near articles that pass the request's filter text, from a collection's indexes.
+
+    The vector index knows nothing of the filters, and tags come from the index of the concepts.
+    Requests with a broken filter are stored as refused.
+    """
+    folder = output_folder(spark, out_dir)
+    schema = ARTICLE.with_field(replace(ARTICLE["concepts"], index_type="invert"))
+    articles = read_table(spark, data_dir, "articles").where(searchable(CONTENT_VEC))
+    collection = Collection.create(spark, f"{folder}/articles", schema, articles)
+    collection.create_index("content_vec")
+    return collection.reopen().search("content_vec", _with_own_filters(spark, data_dir, folder))
 
 
 def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +106,29 @@ def knn_within_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_join(read_table(spark, data_dir, "articles"), CONTENT_VEC, searches)
 
 
+def search_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each logged search from its publisher's documents as they stood when it was asked.
+
+    The feed replaces documents when it was sent, and the write log deletes them when issued.
+
+    :return: ``(search_id, rank, pk, feed_id, score)``; an original article has no ``feed_id``.
+    """
+    columns = KEY, "publisher_id", "content_vec"
+    originals = read_table(spark, data_dir, "articles").select(
+        *columns, F.lit(None).cast("long").alias("feed_id"), F.lit(FROM_THE_START).alias(SINCE)
+    )
+    feed = read_table(spark, data_dir, "article_feed").where(f"{KEY} != ''")
+    versions = originals.union(feed.select(*columns, "feed_id", F.unix_micros("sent_at")))
+    deletes = read_table(spark, data_dir, "write_log").where("op = 'delete'")
+    lifetimes = with_lifetimes(
+        versions.where(searchable(CONTENT_VEC)),
+        deletes.select(KEY, F.unix_micros("issued_at").alias(SINCE)),
+        version="feed_id",
+    )
+    searches = logged_searches(spark, data_dir, within="publisher_id")
+    return knn_as_of(lifetimes, CONTENT_VEC, searches, moment="asked_at", version="feed_id")
+
+
 def knn_text_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest articles whose body holds every term of the request's ``AND`` expression."""
     articles = read_table(spark, data_dir, "articles").select("pk", "content_vec", "body")
@@ -101,3 +143,12 @@ def knn_text_match(spark: SparkSession, data_dir: str) -> DataFrame:
     conditions = [has_any_term("body", "match_text"), at_least("pub_year", "min_year")]
     requests = search_requests(spark, data_dir, where=conditions)
     return knn_join(spread(articles), CONTENT_VEC, requests)
+
+
+def _with_own_filters(spark: SparkSession, data_dir: str, folder: str) -> QueryBatch:
+    """The requests under their filter texts; those with a broken one go to ``refused``."""
+    requests = search_requests(spark, data_dir)
+    broken = requests.frame.where(~is_valid_filter("filter_expr", FILTERABLE))
+    refused = broken.select("request_id", "filter_expr", F.lit(INVALID_ARGUMENT).alias("reason"))
+    refused.write.parquet(f"{folder}/refused")
+    return filtered_by_text(requests, "filter_expr", FILTERABLE)

@@ -20,7 +20,7 @@ _CLAUSE = (
 )
 
 # An article passes unless some clause of a valid filter fails for it.
-_PASSING = rf"""
+PASSING = rf"""
 WITH valid AS (
     SELECT request_id, filter_expr FROM search_requests WHERE regexp_full_match(
         coalesce(filter_expr, ''), $$\s*(?:{_CLAUSE}(?:\s*\bAND\s+{_CLAUSE})*)?\s*$$)
@@ -41,10 +41,10 @@ WITH valid AS (
     SELECT request_id, pk FROM valid, articles EXCEPT SELECT request_id, pk FROM failing
 )"""
 
-KNN_FILTER_EXPRESSION = f"""{_PASSING}
+KNN_FILTER_EXPRESSION = f"""{PASSING}
 {sql.hits(f"(FROM {sql.distances()} JOIN passing USING (request_id, pk))")}"""
 
-FILTER_MATCH_COUNTS = f"""{_PASSING}
+FILTER_MATCH_COUNTS = f"""{PASSING}
 SELECT request_id, 'ok' AS outcome, count(pk) AS match_count
 FROM valid LEFT JOIN passing USING (request_id) GROUP BY request_id
 UNION ALL
@@ -80,3 +80,26 @@ KNN_TEXT_MATCH = sql.hits(
         requests=f"(SELECT *, {sql.terms('match_text')} AS terms FROM search_requests)",
     )
 )
+
+_SEEN_WHEN_ASKED = sql.distances(
+    where="q.publisher_id = a.publisher_id AND since <= asked_at AND asked_at < until",
+    documents="versions",
+    requests=sql.once_each("search_log", "search_id"),
+    columns="q.search_id, a.feed_id",
+)
+
+SEARCH_LOG_REPLAY = f"""
+WITH changes AS (
+    SELECT pk, publisher_id, content_vec, NULL::BIGINT AS feed_id, '-infinity'::TIMESTAMP AS since
+    FROM articles
+    UNION ALL
+    SELECT pk, publisher_id, content_vec, feed_id, sent_at
+    FROM {sql.once_each("article_feed", "feed_id")} WHERE pk != '' AND {sql.sound("content_vec")}
+    UNION ALL
+    SELECT pk, NULL, NULL, NULL, issued_at FROM write_log WHERE op = 'delete'
+), versions AS MATERIALIZED (
+    SELECT *, lead(since, 1, 'infinity') OVER (
+        PARTITION BY pk ORDER BY since, feed_id NULLS LAST) AS until
+    FROM changes WHERE since IS NOT NULL
+)
+SELECT search_id, rank, pk, feed_id, score FROM {sql.best(_SEEN_WHEN_ASKED, by="search_id")}"""

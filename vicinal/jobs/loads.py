@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from vicinal.collection import Collection
 from vicinal.jobs.tables import ARTICLE, CONTENT_VEC, SPARSE_VEC, read_table, search_requests
 from vicinal.loading import batch_counts, load_and_search, resume_insert
-from vicinal.operators.conditions import holds_any
+from vicinal.operators.conditions import has_all_terms, has_any_term, holds_any
 from vicinal.operators.hybrid import hybrid_search
-from vicinal.operators.knn import knn_join
 from vicinal.operators.validation import check_rows, list_faults, refusal_reason
-from vicinal.plans.joins import semi_join
+from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.scratch import output_folder, stored
-from vicinal.schema import KEY, Schema, array_field, scalar_field
+from vicinal.schema import KEY, Schema, array_field, scalar_field, text_field
 
 
 def load_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +69,30 @@ def tagged_load_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     schema = Schema([CONTENT_VEC, array_field("concepts", "string", indexed=True)])
     collection = _loaded(spark, data_dir, out_dir, schema).reopen()
     requests = search_requests(spark, data_dir, where=[holds_any("concepts", "concepts")])
-    tagged = collection.index("concepts").postings(requests.frame.select(F.explode("concepts")))
-    return knn_join(semi_join(collection.documents(), tagged.select(KEY)), CONTENT_VEC, requests)
+    return collection.search("content_vec", requests)
+
+
+def fulltext_load_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load documents, index their text and vectors, and search both indexes together.
+
+    In mode ``all`` a body must hold every term of the request's ``AND`` expression, and in mode
+    ``any`` some term of its free text.
+
+    :return: ``(mode, request_id, rank, pk, score)``.
+    """
+    schema = Schema([CONTENT_VEC, text_field("body", nullable=True)])
+    collection = _loaded(spark, data_dir, out_dir, schema)
+    collection.optimize()
+    modes = {"all": has_all_terms("body", "fts_expr"), "any": has_any_term("body", "match_text")}
+
+    def search(mode: str) -> DataFrame:
+        requests = search_requests(spark, data_dir, where=[modes[mode]])
+        hits = collection.reopen().search("content_vec", requests)
+        return hits.select(F.lit(mode).alias("mode"), "*")
+
+    return DataFrame.union(*side_by_side(spark, search, modes))
 
 
 def validate_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

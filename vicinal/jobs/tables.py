@@ -65,6 +65,7 @@ TABLES = {
 }
 
 _MICRO_BATCH_BYTES = 64 << 30
+_TARGET = "struct(collection_name, field_name) AS target"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,6 +91,19 @@ def logged_searches(spark: SparkSession, data_dir: str, **settings) -> QueryBatc
     return QueryBatch(searches, "search_id", **settings)
 
 
+def dense_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(target, field_id, dims, metric, index_type)`` of the declared dense vector fields."""
+    specs = read_table(spark, data_dir, "field_specs").where("data_type = 'vector_fp32'")
+    chosen = specs.selectExpr(_TARGET, "spec_id AS field_id", "dims", "metric", "index_type")
+    return chosen.fillna({"metric": "cosine", "index_type": "hnsw"})
+
+
+def routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(routed_id, target, vector)`` of the searches of the declared collections."""
+    asked = read_table(spark, data_dir, "routed_requests")
+    return asked.selectExpr("routed_id", _TARGET, "vec AS vector")
+
+
 def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the write log ever deletes."""
     return read_table(spark, data_dir, "write_log").where("op = 'delete'").select(KEY)

@@ -1,0 +1,72 @@
+"""Applying mixed writes that may arrive after writes that they precede.
+
+A late write can change what later ones do: an insert may revive updates that found nothing. So a
+journal keeps each key's writes, and the keys that new writes touch are worked out again from it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.collection import Collection
+from vicinal.errors import INVALID_ARGUMENT
+from vicinal.operators import write_log
+from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
+from vicinal.plans.joins import key_set
+from vicinal.plans.scratch import materialize
+from vicinal.schema import INTEGER_RANGES, KEY
+
+JOURNAL = "journal"
+
+_BEFORE_ALL_WRITES = INTEGER_RANGES["int64"][0]
+
+
+class Replay:
+    """New ``writes`` of a collection, judged together with the journalled ones of their keys.
+
+    :param whole_history: also keep what a later upsert or delete has overwritten. The documents
+        do not depend on that, but the outcome of a write that arrives later still can.
+    """
+
+    def __init__(
+        self, collection: Collection, writes: DataFrame, order_by: str, whole_history: bool
+    ) -> None:
+        store, schema = collection.store, collection.schema
+        checked = write_log.checked_writes(writes, schema, order_by)
+        self.arrived = materialize(checked.dropDuplicates([KEY, SEQUENCE]))
+        sound = self.arrived.where(F.col(REASON) == "")
+        touched = key_set(sound.select(KEY))
+        store.declare(JOURNAL, sound.schema, purged=True)
+        earlier = store.live(JOURNAL).join(touched, KEY, "left_semi")
+        # When a stored document is first written to, it enters the journal as the oldest upsert.
+        stored = collection.documents_near(sound).join(touched, KEY, "left_semi")
+        originals = stored.join(earlier.select(KEY).distinct(), KEY, "left_anti").withColumns(
+            {
+                SEQUENCE: F.lit(_BEFORE_ALL_WRITES),
+                OP: F.lit("upsert"),
+                write_log.SETS: F.lit(schema.names),
+                REASON: F.lit(""),
+            }
+        )
+        history = materialize(sound.unionByName(earlier).unionByName(originals))
+        relevant = history if whole_history else write_log.since_last_reset(history)
+        self._collection, self._nothing = collection, collection.documents().limit(0)
+        self._judged = materialize(write_log.write_outcomes(relevant, self._nothing))
+
+    def invalid(self) -> DataFrame:
+        """The new writes that no state of their key would accept, with their ``_outcome``."""
+        return self.arrived.where(F.col(REASON) != "").withColumn(OUTCOME, F.lit(INVALID_ARGUMENT))
+
+    def outcomes(self) -> DataFrame:
+        """The writes that were judged, new or journalled, with their ``_outcome`` as it is now."""
+        return self._judged.where(F.col(SEQUENCE) > _BEFORE_ALL_WRITES).unionByName(self.invalid())
+
+    def store(self, refused: DataFrame) -> int:
+        """Write the changed documents, the ``refused`` writes and the journal; returns the part."""
+        collection = self._collection
+        states = write_log.final_states(self._judged, self._nothing, collection.schema)
+        with collection.store.transaction():
+            part = collection.set_states(states.where(F.col(SEQUENCE) > _BEFORE_ALL_WRITES), refused)
+            collection.store.append(JOURNAL, self._judged.select(self.arrived.columns))
+        return part

@@ -6,6 +6,7 @@ the long vectors, so its cells separate vectors by length as well as by directio
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,9 @@ _LEAST_SQUARED_LENGTH = 1e-12
 _OPTIMISM = 3.5
 
 _COSTS_AT_ONCE = 1 << 20
-# Careful seeding takes one pass over a pool of rows for every centre.
-_MOST_CAREFUL_SEEDS = 128
-_SEED_POOL = 4096
 _SEED_TRIALS = 4
-_SAMPLE_ITERATIONS = 10
-_SAMPLE_COMPARISONS = 200_000_000
-_ORDERING_WAYS = 8
-_ORDERING_DEPTH = 8
+# Seeding splits a sample at most this many ways at a time.
+_SEED_WAYS = 64
 
 
 def chunks(rows: int, cells: int) -> Iterator[slice]:
@@ -96,37 +92,25 @@ def add_members(
     counts[present] += sizes
 
 
-def first_distinct(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` different rows."""
-    positions = {}
-    for position, vector in enumerate(vectors):
-        if len(positions) == count:
-            break
-        positions.setdefault(vector.tobytes(), position)
-    return vectors[list(positions.values())]
-
-
 def starting_centres(sample: np.ndarray, count: int, metric: str) -> np.ndarray:
-    """At most ``count`` well-spread centres for a shuffled sample, near ones next to each other."""
-    sample, metric = cell_space(sample, metric), "l2" if metric == POLAR else metric
-    if count <= _MOST_CAREFUL_SEEDS:
-        centres = _spread_seeds(sample[:_SEED_POOL], count)
-    else:
-        centres = first_distinct(sample, count)
-    for _ in range(min(_SAMPLE_ITERATIONS, _SAMPLE_COMPARISONS // (len(sample) * len(centres)))):
-        sums, counts = np.zeros_like(centres), np.zeros(len(centres), np.int64)
-        add_members(sums, counts, sample, nearest_cells(sample, centres, metric)[0])
-        centres[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return _near_together(centres, metric)
-
-
-def _near_together(centres: np.ndarray, metric: str, depth: int = _ORDERING_DEPTH) -> np.ndarray:
-    """Reorder centres by splitting them, again and again, around a few of their number."""
-    if len(centres) <= _ORDERING_WAYS or depth == 0:
-        return centres
-    sides, _ = nearest_cells(centres, _spread_seeds(centres, _ORDERING_WAYS), metric)
-    parts = (centres[sides == side] for side in np.unique(sides))
-    return np.concatenate([_near_together(part, metric, depth - 1) for part in parts])
+    """``count`` well-spread centres, or one for each different row if that is fewer.
+
+    The sample is split around k-means++ seeds, and each part again by its share of the centres,
+    until a part is due one centre: its mean. Near centres thus come out next to each other.
+    """
+    distinct = {row.tobytes(): row for row in cell_space(sample, metric)}
+    centres, pending = [], [(np.array(list(distinct.values())), min(count, len(distinct)))]
+    while pending:
+        rows, due = pending.pop()
+        steps = max(1, math.ceil(math.log(due, _SEED_WAYS)))
+        sides, _ = nearest_cells(rows, _spread_seeds(rows, math.ceil(due ** (1 / steps))), "l2")
+        labels, sizes = np.unique(sides, return_counts=True)
+        if len(labels) == 1:
+            centres.append(rows.mean(axis=0))
+            continue
+        spare = (sizes - 1).cumsum() * (due - len(labels)) // max(1, len(rows) - len(labels))
+        pending += zip((rows[sides == label] for label in labels), 1 + np.diff(spare, prepend=0))
+    return np.array(centres)
 
 
 def _spread_seeds(pool: np.ndarray, count: int) -> np.ndarray:

@@ -1,4 +1,7 @@
-"""Loads that can be stopped and started again: their progress is committed with their data."""
+"""Loads that can be stopped and started again: their progress is committed with their data.
+
+Progress is a ledger of the rows taken in, not a position, so rows may arrive in any order.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.collection import Collection, WriteReport
+from vicinal.errors import OK
+from vicinal.journal import Replay
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.writes import SEQUENCE
+from vicinal.operators.write_log import count_outcomes
+from vicinal.operators.writes import OP, OUTCOME, SEQUENCE
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.scratch import materialize, stored
 from vicinal.plans.sizing import MEBIBYTE, spread
-from vicinal.schema import Schema
+from vicinal.schema import KEY, Schema
 from vicinal.sources.json_lines import UNKNOWN_COLLECTION, parse_documents
 
-BATCH_COUNTS = "batch_counts"
+INSERTED, APPLIED = "inserted", "applied"
 
 
 def load_and_search(
@@ -25,49 +31,72 @@ def load_and_search(
     """Insert a feed into a new collection, give ``field`` a clustered index, and search it."""
     collection = Collection.create(feed.sparkSession, path, schema)
     collection.insert(feed, order_by)
-    # Optimizing first spares the index a second build.
-    collection.optimize()
     collection.create_index(field, "ivf")
+    collection.optimize()
     return collection.reopen().search(field, requests)
 
 
 def resume_insert(
     collection: Collection, feed: DataFrame, order_by: str, batch_by: str, until: int | None = None
 ) -> None:
-    """Insert the part of ``feed`` that is not loaded yet, up to position ``until`` if given.
+    """Insert the rows of ``feed`` that are not loaded yet, up to position ``until`` if given.
 
-    ``order_by`` identifies a row. See :func:`batch_counts` for the outcome.
+    ``order_by`` identifies a row. A late row wins its key from a later one that is stored
+    already. See :func:`batch_counts` for the outcome.
     """
-    pending, reached = _pending(collection, "inserted_until", feed, order_by, until)
-    if reached is None and collection.store.parts(BATCH_COUNTS):
+    store = collection.store
+    due = feed if until is None else feed.where(F.col(order_by) <= until)
+    pending = _pending(collection, INSERTED, due, order_by)
+    if pending is None:
         return
-    with collection.store.transaction():
-        stored = collection.insert(pending, order_by).written().select(SEQUENCE)
-        rows = pending.select(order_by, batch_by).dropDuplicates([order_by])
-        marked = rows.join(stored, F.col(order_by) == F.col(SEQUENCE), "left")
-        counts = marked.groupBy(batch_by).agg(
-            F.count(SEQUENCE).alias("success_count"),
-            F.count_if(F.isnull(SEQUENCE)).alias("error_count"),
+    with store.transaction():
+        report = collection.insert(pending, order_by, keep_earlier=True)
+        rows = pending.select(F.col(order_by).cast("long").alias(SEQUENCE), batch_by)
+        written = report.written().select(SEQUENCE, F.lit(1).alias("success_count"))
+        marked = rows.dropDuplicates([SEQUENCE]).join(written, SEQUENCE, "left")
+        entries = marked.withColumns(
+            {
+                "success_count": F.zeroifnull("success_count"),
+                "error_count": F.isnull("success_count").cast("int"),
+            }
         )
-        collection.store.append(BATCH_COUNTS, counts)
-        collection.store.settings["inserted_until"] = reached
+        if store.parts(INSERTED):
+            overtaken = store.read(INSERTED).join(report.refused(), SEQUENCE, "left_semi")
+            entries = entries.union(overtaken.select(SEQUENCE, batch_by, F.lit(-1), F.lit(1)))
+        store.append(INSERTED, entries)
 
 
 def batch_counts(collection: Collection) -> DataFrame:
     """Successes and errors per batch, over all runs of :func:`resume_insert`."""
-    counts = collection.store.read(BATCH_COUNTS)
-    batch, *tallies = counts.columns
-    return counts.groupBy(batch).agg(*(F.sum(name).alias(name) for name in tallies))
+    ledger = collection.store.read(INSERTED)
+    _, batch, *tallies = ledger.columns
+    return ledger.groupBy(batch).agg(*(F.sum(name).alias(name) for name in tallies))
 
 
 def resume_log(collection: Collection, log: DataFrame, order_by: str) -> WriteReport | None:
-    """Apply the writes of a growing log that are not applied yet; None if there are none."""
-    pending, reached = _pending(collection, "applied_until", log, order_by)
-    if reached is None:
+    """Apply the writes of a growing log that are not applied yet; None if there are none.
+
+    The documents end up as if all writes so far had arrived in order. The report covers the new
+    writes; see :func:`log_outcomes` for what late ones have made of the others.
+    """
+    pending = _pending(collection, APPLIED, log, order_by)
+    if pending is None:
         return None
     with collection.store.transaction():
-        collection.store.settings["applied_until"] = reached
-        return collection.apply_log(pending, order_by)
+        replay = Replay(collection, pending, order_by, whole_history=True)
+        outcomes = new = replay.outcomes()
+        if collection.store.parts(APPLIED):
+            new = outcomes.join(replay.arrived, SEQUENCE, "left_semi")
+        part = replay.store(new.where(F.col(OUTCOME) != OK))
+        entries = outcomes.select(SEQUENCE, OP, KEY, OUTCOME, F.lit(part).cast("long").alias("_run"))
+        collection.store.append(APPLIED, entries)
+        return collection.report(count_outcomes(new), part)
+
+
+def log_outcomes(collection: Collection) -> DataFrame:
+    """``(_sequence, _op, pk, _outcome)`` of each write, over all runs of :func:`resume_log`."""
+    by_write = collection.store.read(APPLIED).groupBy(SEQUENCE, OP, KEY)
+    return by_write.agg(F.max_by(OUTCOME, "_run").alias(OUTCOME))
 
 
 def import_json_lines(
@@ -96,12 +125,11 @@ def import_json_lines(
 
 
 def _pending(
-    collection: Collection, mark: str, rows: DataFrame, order_by: str, until: int | None = None
-) -> tuple[DataFrame, int | None]:
-    """The rows beyond the committed mark, and the position that taking them in reaches."""
-    done = collection.store.settings.get(mark)
-    if done is not None:
-        rows = rows.where(F.col(order_by) > done)
-    if until is not None:
-        rows = rows.where(F.col(order_by) <= until)
-    return rows, rows.agg(F.max(order_by)).first()[0]
+    collection: Collection, ledger: str, rows: DataFrame, order_by: str
+) -> DataFrame | None:
+    """The rows that a ledger does not list; None if it exists and lists them all."""
+    if not collection.store.parts(ledger):
+        return rows
+    listed = collection.store.read(ledger).select(F.col(SEQUENCE).alias(order_by))
+    pending = materialize(rows.join(listed, order_by, "left_anti"))
+    return None if pending.isEmpty() else pending

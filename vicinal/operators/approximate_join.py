@@ -1,73 +1,86 @@
 """Approximate nearest-neighbour joins, for when both sides are too large to compare every pair.
 
 Documents go to the cell of their nearest centre and queries to their few nearest cells, so the
-join becomes an equi-join on cells. Only so many centres can be broadcast; cells that are still
-too large get a second level of centres, which is itself a distributed table.
+join becomes an equi-join on cells. Only so many centres can be broadcast, so for the largest
+tables there is a second level of centres, which is itself a distributed table.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.errors import NotSupported
+from vicinal.errors import InvalidArgument, NotSupported
 from vicinal.functions.checks import peak
 from vicinal.kernels.arrays import to_lists, to_matrix
 from vicinal.kernels.clustering import starting_centres
-from vicinal.operators import probing
+from vicinal.operators import probing, training
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.knn import other_neighbours, points_of, queries_of
 from vicinal.operators.top_k import Scoring, hit_rows, once_per_question, tiled_lists, top_k_join
-from vicinal.operators.training import PILOTS, Training, learn_centres, sample_size, shuffled_sample
 from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import MEBIBYTE, TILE_DOCUMENTS, cores, spread
+from vicinal.plans.sizing import TILE_DOCUMENTS, cores, spread_for_passes
 from vicinal.schema import KEY, Field
 
-DEFAULT_JOIN_RECALL = 0.96
-
-# A matrix product with fewer documents than this is mostly overhead.
-_LEAST_CELL_ROWS = 256
 # A sub-cell's number is its parent's, followed by this many bits of its own.
 _SUB_CELL_BITS = 24
-_MOST_RANKED_SUB_CELLS = 4096
-_MOST_EFFORT = 8
 
 
-def approximate_knn_join(
-    documents: DataFrame, field: Field, batch: QueryBatch, recall: float = DEFAULT_JOIN_RECALL
-) -> DataFrame:
-    """``(id, rank, pk, score)``: ``k`` near documents per query, with their true distances.
+@dataclass(frozen=True)
+class JoinEffort:
+    """How hard an approximate join looks. Nothing here changes with the size of the data.
 
-    About ``recall`` of the results are among the exact top ``k``.
+    :param recall: about this share of the results is among the exact top ``k``.
+    :param levels: 1, or 2 to split each cell again, which pays from about a billion vectors.
+    :param cell_rows: cells are no smaller on average; a tiny matrix product is mostly overhead.
+    :param least_rows: a query probes on until it has met this many documents.
+    :param popular_factor: a miss counts once for each copy of a query, so a query with ``n``
+        copies probes ``n`` times the cells, up to this factor.
     """
-    return batch.named(hit_rows(_hit_lists(documents, field, batch, recall), F.col("hits")))
+
+    recall: float = 0.96
+    levels: int = 1
+    cell_rows: int = 256
+    least_rows: int = 0
+    popular_factor: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < self.recall <= 1 or self.levels not in (1, 2):
+            raise InvalidArgument("recall must be above 0 and at most 1, and levels 1 or 2")
+
+
+def approximate_knn_join(
+    documents: DataFrame, field: Field, batch: QueryBatch, effort: JoinEffort = JoinEffort()
+) -> DataFrame:
+    """``(id, rank, pk, score)``: ``k`` near documents per query, with their true distances."""
+    return batch.named(hit_rows(_hit_lists(documents, field, batch, effort), F.col("hits")))
 
 
 def neighbour_links(
-    documents: DataFrame, field: Field, k: int, recall: float = DEFAULT_JOIN_RECALL
+    documents: DataFrame, field: Field, k: int, effort: JoinEffort = JoinEffort()
 ) -> DataFrame:
     """``(pk, rank, neighbour_pk, score)``: ``k`` near others of every document."""
     everyone = QueryBatch(documents, KEY, k + 1)
-    return other_neighbours(_hit_lists(documents, field, everyone, recall), k)
+    return other_neighbours(_hit_lists(documents, field, everyone, effort), k)
 
 
-def _hit_lists(documents: DataFrame, field: Field, batch: QueryBatch, recall: float) -> DataFrame:
+def _hit_lists(
+    documents: DataFrame, field: Field, batch: QueryBatch, effort: JoinEffort
+) -> DataFrame:
     if batch.filtered_fields() or not field.is_dense:
         raise NotSupported("an approximate join takes a dense field and no per-query filters")
-    k = batch.largest_k()
-    points = materialize(_first_copies(points_of(documents, field), field, k))
-    search = partial(_search_cells, points, field=field, k=k, recall=recall)
-    return once_per_question(queries_of(batch, field, points), search)
+    k, points = batch.largest_k(), points_of(documents, field)
+    queries = queries_of(batch, field, points)
+    return once_per_question(queries, lambda asked: _search_cells(points, asked, field, k, effort))
 
 
 def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
@@ -77,34 +90,34 @@ def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
         # Multiples are copies too; they agree in direction up to their float32 rounding.
         unit = f"array_repeat({peak('vector')} / 2e6, size(vector))"
         identity = f"zip_with(vector, {unit}, (x, unit) -> int(rint(try_divide(x, unit))))"
-    marked = spread(points, MEBIBYTE).withColumn("identity", F.expr(f"xxhash64({identity})"))
-    return top_per_key(marked, ["identity"], [KEY], k).select(points.columns)
+    marked = points.withColumn("identity", F.expr(identity))
+    # The hash only makes the sort cheap; the vectors themselves say what is a copy.
+    return top_per_key(marked, [F.xxhash64("identity"), "identity"], [KEY], k).select(points.columns)
 
 
 def _search_cells(
-    points: DataFrame, queries: DataFrame, field: Field, k: int, recall: float
+    points: DataFrame, queries: DataFrame, field: Field, k: int, effort: JoinEffort
 ) -> DataFrame:
     spark, exact = points.sparkSession, Scoring.of(probing.ranking_field(field), {})
     (centres, placed), pilots = together(
         spark,
-        lambda: _place(points, field),
-        lambda: shuffled_sample(queries, "query_id", PILOTS, queries.count()),
+        lambda: _place(points, field, k, effort),
+        lambda: training.shuffled_sample(queries, "query_id", training.PILOTS, queries.count()),
     )
-    sizes = centres.table["members"].to_numpy()
-    two_levels = sizes.max() > TILE_DOCUMENTS.of(spark) and len(pilots) > 0
-    recall_per_level = math.sqrt(recall) if two_levels else recall
-    probes = probing.calibrate_probes(placed, Training(centres, pilots), recall_per_level, exact)
-    # A miss counts once for each copy of a query, so popular ones look further.
-    effort = F.least("copies", F.lit(_MOST_EFFORT))
-    queries, cells = probing.route_by_recall(queries, centres, probes, effort), len(centres)
-    if two_levels:
-        placed, sub_centres = _subdivide(placed, sizes, field)
+    sizes, recall_per_level = centres.members, effort.recall ** (1 / effort.levels)
+    trained = training.Training(centres, pilots)
+    probes = probing.calibrate_probes(placed, trained, recall_per_level, exact)
+    factor, cells = F.least("copies", F.lit(effort.popular_factor)), len(centres)
+    queries = probing.route_by_recall(queries, centres, probes, factor, effort.least_rows)
+    if effort.levels == 2:
+        placed, sub_centres = _subdivide(placed, sizes, field, effort)
         truth = probing.neighbour_cells(placed, pilots, k, exact)
         trials = probing.pilot_queries(spark, pilots, k)
         trials = probing.route_by_recall(trials, centres, probes)
         # No sub-cell is empty, so k of them always fill a result.
-        sub_probes = max(k, _sub_probes(sub_centres, trials, truth, field, recall_per_level))
-        queries = _reroute(materialize(queries), sub_centres, field, sub_probes * effort)
+        calibrated = _sub_probes(sub_centres, trials, truth, field, recall_per_level)
+        sub_probes = max(k, effort.least_rows, calibrated)
+        queries = _reroute(materialize(queries), sub_centres, field, sub_probes * factor)
         cells = sub_centres.count()
 
     tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / cores(spark))
@@ -113,23 +126,26 @@ def _search_cells(
     return tiled_lists(placed.withColumnRenamed("cell", "group"), materialize(queries), scoring)
 
 
-def _place(points: DataFrame, field: Field) -> tuple[BroadcastCentres, DataFrame]:
-    """Learned centres with their sizes, and the points with their ``cell``."""
-    rows = points.count()
-    centres = learn_centres(points, field, _cells_for(rows), rows).centres
-    placed = materialize(centres.assign(points).drop("distance"))
+def _place(
+    points: DataFrame, field: Field, k: int, effort: JoinEffort
+) -> tuple[BroadcastCentres, DataFrame]:
+    """Learned centres with their sizes, and the points that can be a result with their ``cell``."""
+    points = spread_for_passes(points)
+    distinct = training.Census.of(points).distinct
+    balanced = training.default_cells(points.sparkSession, field, distinct)
+    cells = max(1, min(balanced, distinct // effort.cell_rows))
+    centres = training.learn_centres(points, field, cells, distinct).centres
+    placed = materialize(centres.assign(_first_copies(points, field, k)).drop("distance"))
     return centres.counted(placed), placed
 
 
-def _cells_for(rows: int) -> int:
-    """About as many cells as rows in a cell, which balances routing against scanning."""
-    return max(1, min(math.isqrt(rows), rows // _LEAST_CELL_ROWS))
-
-
-def _subdivide(placed: DataFrame, sizes: np.ndarray, field: Field) -> tuple[DataFrame, DataFrame]:
+def _subdivide(
+    placed: DataFrame, sizes: np.ndarray, field: Field, effort: JoinEffort
+) -> tuple[DataFrame, DataFrame]:
     """The points by sub-cell, and the non-empty sub-cells as ``(pk, vector, group)``."""
-    parts = [_cells_for(size) for size in sizes]
-    shares = [sample_size(count, field.dims) / max(1, size) for count, size in zip(parts, sizes)]
+    parts = [max(1, min(math.isqrt(size), size // effort.cell_rows)) for size in sizes]
+    wanted = {count: training.sample_size(placed.sparkSession, field, count) for count in set(parts)}
+    shares = [wanted[count] / max(1, size) for count, size in zip(parts, sizes)]
     numbers = np.arange(len(sizes), dtype=np.int32)
     plan = pa.table({"cell": numbers, "parts": parts, "share": shares})
     planned = lookup_join(placed, placed.sparkSession.createDataFrame(plan), "cell", KEY)
@@ -169,11 +185,7 @@ def _sub_probes(
 ) -> int:
     """The fewest sub-cells that hold ``recall`` of the true neighbours in the probed cells."""
     scoring = Scoring.of(probing.ranking_field(field), {})
-    ranked = top_k_join(sub_centres, pilots.withColumn("k", F.lit(_MOST_RANKED_SUB_CELLS)), scoring)
+    ranked = top_k_join(sub_centres, pilots.withColumn("k", F.lit(sub_centres.count())), scoring)
     turns = ranked.selectExpr("query_id", f"{KEY} AS cell", "rank AS turn")
-    in_probed_cell = f"array_contains(groups, int(shiftright(cell, {_SUB_CELL_BITS})))"
-    reachable = truth.join(pilots, "query_id").where(in_probed_cell)
-    # A neighbour beyond the ranked sub-cells counts as needing all of them.
-    needed = f"percentile(coalesce(turn, {sub_centres.count()}), {recall})"
-    found = reachable.join(turns, ["query_id", "cell"], "left").selectExpr(needed).first()[0]
-    return math.ceil(found or 1)
+    needed = truth.join(turns, ["query_id", "cell"]).agg(F.percentile("turn", recall))
+    return math.ceil(needed.first()[0] or 1)

@@ -62,14 +62,14 @@ class QueryBatch:
 
     def rows(self, *columns: Column) -> DataFrame:
         """``(query_id, k, *columns)`` followed by the filter values, for queries with ``k > 0``."""
-        wanted = [condition.wanted.alias(name) for name, condition in self._named_conditions()]
+        wanted = [condition.wanted.alias(name) for name, condition in self.named_conditions()]
         groups = [F.array(self.within).alias("groups")] if self.within else []
         identity, k = F.col(self.id).alias("query_id"), F.lit(self.k).cast("int").alias("k")
         return self.frame.select(identity, k, *columns, *wanted, *groups).where("k > 0")
 
     def stored_columns(self) -> list[Column]:
         """What the filters need from each document."""
-        stored = [condition.stored.alias(name) for name, condition in self._named_conditions()]
+        stored = [condition.stored.alias(name) for name, condition in self.named_conditions()]
         return stored + ([F.col(self.within).alias("group")] if self.within else [])
 
     def filtered_fields(self) -> set[str]:
@@ -77,7 +77,7 @@ class QueryBatch:
         return {condition.field for condition in self.where} | ({self.within} - {None})
 
     def masks(self) -> dict[str, Mask]:
-        return {name: condition.mask for name, condition in self._named_conditions()}
+        return {name: condition.mask for name, condition in self.named_conditions()}
 
     def cut(self, results: DataFrame) -> DataFrame:
         """Results that were ranked up to :meth:`largest_k`, cut to each query's own ``k``."""
@@ -90,5 +90,6 @@ class QueryBatch:
         """Results with ``query_id`` under the caller's own column name."""
         return results.withColumnRenamed("query_id", self.id)
 
-    def _named_conditions(self) -> list[tuple[str, Condition]]:
+    def named_conditions(self) -> list[tuple[str, Condition]]:
+        """Each condition with the name of its column among the queries and the documents."""
         return [(f"filter_{number}", condition) for number, condition in enumerate(self.where)]

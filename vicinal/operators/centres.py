@@ -97,6 +97,10 @@ class BroadcastCentres(Centres):
     def matrix(self) -> np.ndarray:
         return to_matrix(self.table["centre"])
 
+    @property
+    def members(self) -> np.ndarray:
+        return self.table["members"].to_numpy()
+
     @cached_property
     def shared(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.matrix)
@@ -109,10 +113,11 @@ class BroadcastCentres(Centres):
 
     def counted(self, entries: DataFrame) -> BroadcastCentres:
         """The centres with ``members`` counted from rows that name their ``cell``."""
-        counts = entries.groupBy("cell").count().toArrow()
-        members = np.zeros(len(self), np.int64)
-        members[counts["cell"].to_numpy()] = counts["count"]
-        return self._with_column("members", members)
+        return self._with_column("members", self._by_cell(entries, F.count("*")))
+
+    def adjusted(self, changes: DataFrame) -> BroadcastCentres:
+        """The centres with the signed ``members`` of rows that name their ``cell`` added."""
+        return self._with_column("members", self.members + self._by_cell(changes, F.sum("members")))
 
     def assign(self, points: DataFrame) -> DataFrame:
         shared, metric, rounded = self.shared, self.metric, not self.learned
@@ -164,6 +169,12 @@ class BroadcastCentres(Centres):
             matrix[cells], members[cells] = to_matrix(means["centre"]), means["members"]
         return self._with_column("centre", to_lists(matrix))._with_column("members", members)
 
+    def _by_cell(self, rows: DataFrame, total: Column) -> np.ndarray:
+        cells, totals = rows.groupBy("cell").agg(total).toArrow().columns
+        found = np.zeros(len(self), np.int64)
+        found[cells.to_numpy()] = totals
+        return found
+
     def _with_column(self, name: str, values: pa.Array | np.ndarray) -> BroadcastCentres:
         position = self.table.column_names.index(name)
         return replace(self, table=self.table.set_column(position, name, pa.array(values)))

@@ -16,12 +16,20 @@ from vicinal.kernels import masks
 
 
 class Condition(NamedTuple):
-    """Compares ``stored``, an expression over ``field``, with each query's ``wanted``."""
+    """Compares ``stored``, an expression over ``field``, with each query's ``wanted``.
+
+    :param values: a query's list of all the values it looks for, so that an index can find them.
+    :param needs_a_value: no query accepts a document that holds none of its ``values``.
+    :param on_terms: ``stored`` lists the terms of a text.
+    """
 
     field: str
     stored: Column
     wanted: Column
     mask: masks.Mask
+    values: Column | None = None
+    needs_a_value: bool = False
+    on_terms: bool = False
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -38,19 +46,26 @@ def at_least(field: str, bound: ColumnOrName) -> Condition:
     return Condition(field, F.col(field), as_column(bound), masks.reaches)
 
 
+def at_most(field: str, bound: ColumnOrName) -> Condition:
+    """The field does not exceed the query's bound. A query with a null bound is not filtered."""
+    return Condition(field, -F.col(field), -as_column(bound), masks.reaches)
+
+
 def holds_any(field: str, values: ColumnOrName) -> Condition:
     """The field holds one of the query's values. A null or empty list matches nothing."""
-    return Condition(field, F.col(field), as_column(values), masks.overlaps)
+    wanted = as_column(values)
+    return Condition(field, F.col(field), wanted, masks.overlaps, wanted, needs_a_value=True)
 
 
 def holds_each(field: str, clauses: ColumnOrName) -> Condition:
     """The field holds a value from each of the query's lists. No lists mean no filter."""
-    return Condition(field, F.col(field), as_column(clauses), masks.overlaps_each)
+    values = F.flatten(F.array_compact(clauses))
+    return Condition(field, F.col(field), as_column(clauses), masks.overlaps_each, values)
 
 
 def has_any_term(field: str, text: ColumnOrName, pattern: str = ASCII_TERM) -> Condition:
     """The text field shares a term with the query's free text."""
-    return Condition(field, terms(field, pattern), terms(text, pattern), masks.overlaps)
+    return _on_terms(holds_any(field, terms(text, pattern)), pattern)
 
 
 def has_all_terms(field: str, expression: ColumnOrName, pattern: str = ASCII_TERM) -> Condition:
@@ -59,4 +74,9 @@ def has_all_terms(field: str, expression: ColumnOrName, pattern: str = ASCII_TER
     # The empty string is never a term, so it stands for a clause that no text satisfies.
     clauses = F.when(F.size(required) > 0, required).otherwise(F.array(F.lit("")))
     singletons = F.transform(clauses, lambda term: F.array(term))
-    return Condition(field, terms(field, pattern), singletons, masks.overlaps_each)
+    return _on_terms(holds_each(field, singletons), pattern)
+
+
+def _on_terms(condition: Condition, pattern: str) -> Condition:
+    stored = terms(condition.field, pattern)
+    return condition._replace(stored=stored, needs_a_value=True, on_terms=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vicinal.functions import checks, vectors
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.top_k import Scoring, hit_lists, hit_rows, top_k_join
-from vicinal.plans.joins import fetch_join
+from vicinal.plans.joins import fetch_join, few_values, in_list_sql
 from vicinal.plans.ranking import top_per_key
 from vicinal.schema import DOT, KEY, Field
 
@@ -44,8 +44,21 @@ def knn_join(documents: DataFrame, field: Field, batch: QueryBatch) -> DataFrame
     the cut, and unsound vectors on either side are left out.
     """
     points = points_of(documents, field, *batch.stored_columns())
-    queries = queries_of(batch, field, points)
-    return batch.named(top_k_join(points, queries, Scoring.of(field, batch.masks())))
+    queries, scoring = queries_of(batch, field, points), Scoring.of(field, batch.masks())
+    return batch.named(top_k_join(with_asked_terms(points, batch), queries, scoring))
+
+
+def with_asked_terms(points: DataFrame, batch: QueryBatch) -> DataFrame:
+    """Keep of each text only the terms that some query asks for, and drop texts without any."""
+    for name, condition in batch.named_conditions():
+        if condition.on_terms:
+            asked = few_values(batch.frame.select(F.explode(condition.values)))
+            wanted = "true" if asked is None else in_list_sql("term", asked)
+            held = f"array_distinct(filter({name}, term -> {wanted}))"
+            # A separate filter would make Spark tokenize each text twice.
+            if_any = f"explode(filter(array({held}), terms -> size(terms) > 0))"
+            points = points.withColumn(name, F.expr(if_any))
+    return points
 
 
 def knn_self_join(documents: DataFrame, field: Field, k: int) -> DataFrame:

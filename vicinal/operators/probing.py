@@ -20,9 +20,6 @@ from vicinal.schema import KEY, Field
 
 # The result sizes for which probes are calibrated.
 _DEPTHS = (10, 20, 50, 100)
-# Scanning fewer rows than this per query would save nothing worth a miss.
-_LEAST_ROWS_SCANNED = 1024
-_LEAST_PILOTS = 128
 # A vector within this fraction of a cell's radius of another counts as its copy.
 _COPY_RADIUS = 0.45
 
@@ -74,7 +71,7 @@ def calibrate_probes(
     """
     centres, pilots = training
     all_cells = {str(_DEPTHS[-1]): len(centres)}
-    if len(centres) == 1 or len(pilots) < _LEAST_PILOTS or recall == 1:
+    if len(centres) == 1 or not len(pilots) or recall == 1:
         return all_cells
     found = neighbour_cells(entries, pilots, _DEPTHS[-1], scoring).toArrow()
     if not len(found):
@@ -89,41 +86,49 @@ def route_by_recall(
     centres: BroadcastCentres,
     probes: Mapping[str, int],
     effort: Column | int = 1,
+    least_rows: int = 0,
+    passing: np.ndarray | None = None,
 ) -> DataFrame:
-    """The queries with ``groups``: ``effort`` times the calibrated cells, more if they are small.
+    """The queries with ``groups``: ``effort`` times the calibrated cells.
 
-    Filtered queries bring ``matches``, a list of ``(cell, match_count)``. They go on until they
-    have seen as many passing rows as an unfiltered query sees rows, so a selective filter ends
-    in an exact search of the few cells that matter.
+    A query probes on if those hold fewer than its ``k`` rows, or than ``least_rows``.
+
+    Under a filter, all queries share the counts of ``passing`` rows by cell, or each brings
+    ``matches``, a list of ``(cell, match_count)``. They go on until they have seen as many passing
+    rows as an unfiltered query sees rows, so a selective filter ends in an exact search of the few
+    cells that matter.
     """
-    sizes, shared, metric = centres.table["members"].to_numpy(), centres.shared, centres.metric
+    sizes, shared, metric = centres.members, centres.shared, centres.metric
+    mean_size = max(1.0, sizes.mean())
+    filters = ["matches"] if "matches" in queries.columns else []
+
+    def probe(asked: pa.StructArray) -> pa.Array:
+        order = cell_order(to_matrix(asked.field("vector")), shared.value, metric)
+        least, k = (asked.field(name).to_numpy()[:, None] for name in ("least", "k"))
+        rows, enough = sizes[order], np.maximum(k, least_rows)
+        if filters or passing is not None:
+            rows = _matches_in(order, asked.field("matches")) if filters else passing[order]
+            enough = np.maximum(enough, least * mean_size)
+        # A cell swollen with copies must not use up the whole allowance.
+        counted = np.minimum(rows, 2 * mean_size)
+        wanted = (np.arange(len(sizes)) < least) | (counted.cumsum(axis=1) - counted < enough)
+        probed = wanted & (rows > 0)
+        return pa.ListArray.from_arrays(offsets(probed.sum(axis=1)), order[probed].astype(np.int32))
 
     @F.arrow_udf("array<int>")
     def probed_cells(asked: pa.Array) -> pa.Array:
-        parts = (asked[chunk] for chunk in chunks(len(asked), len(sizes)))
-        return pa.concat_arrays([_probe(part, shared.value, sizes, metric) for part in parts])
+        return pa.concat_arrays([probe(asked[chunk]) for chunk in chunks(len(asked), len(sizes))])
 
-    filters = ["matches"] if "matches" in queries.columns else []
     described = F.struct("vector", "k", (_probes_for(probes) * effort).alias("least"), *filters)
     return queries.withColumn("groups", probed_cells(described)).drop(*filters)
 
 
-def _probe(asked: pa.StructArray, centres: np.ndarray, sizes: np.ndarray, metric: str) -> pa.Array:
-    order = cell_order(to_matrix(asked.field("vector")), centres, metric)
-    least, k = (asked.field(name).to_numpy()[:, None] for name in ("least", "k"))
-    mean_size, filtered = max(1.0, sizes.mean()), "matches" in asked.type.names
-    rows, enough = sizes[order], np.maximum(k, _LEAST_ROWS_SCANNED)
-    if filtered:
-        counts, owner = elements(asked.field("matches"))
-        passing = np.zeros(order.shape, np.int64)
-        passing[owner, counts.field("cell").to_numpy()] = counts.field("match_count")
-        rows, enough = np.take_along_axis(passing, order, 1), np.maximum(enough, least * mean_size)
-    # A cell swollen with copies must not use up the whole allowance.
-    counted = np.minimum(rows, 2 * mean_size)
-    probed = (np.arange(len(sizes)) < least) | (counted.cumsum(axis=1) - counted < enough)
-    if filtered:
-        probed &= rows > 0
-    return pa.ListArray.from_arrays(offsets(probed.sum(axis=1)), order[probed].astype(np.int32))
+def _matches_in(order: np.ndarray, matches: pa.Array) -> np.ndarray:
+    """Each query's passing rows in each cell, in the order in which it visits them."""
+    counts, owner = elements(matches)
+    by_cell = np.zeros(order.shape, np.int64)
+    by_cell[owner, counts.field("cell").to_numpy()] = counts.field("match_count")
+    return np.take_along_axis(by_cell, order, 1)
 
 
 def _probes_for(probes: Mapping[str, int]) -> Column:

@@ -7,10 +7,9 @@ to the results and not to the pairs compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +35,6 @@ class Scoring:
 
     :param row_bytes: the usual width of a query or document, to size batches and tiles.
     :param highest_first: the score is the negated cost, as for an inner product.
-    :param reblock: regroups the stream of document blocks before they are measured.
     :param groups_per_tile: how many consecutively numbered groups to shuffle together.
     """
 
@@ -44,7 +42,6 @@ class Scoring:
     row_bytes: int
     masks: Mapping[str, Mask]
     highest_first: bool = False
-    reblock: Callable[[Iterable[pa.Table]], Iterable[pa.Table]] = iter
     groups_per_tile: int = 1
 
     @classmethod
@@ -59,8 +56,8 @@ class Scoring:
         return f"0 - {cost} AS score" if self.highest_first else f"{cost} AS score"
 
     def reducer(self) -> Reducer:
-        measure, masks, reblock = self.measure, self.masks, self.reblock
-        return lambda queries, blocks: best_matches(queries, reblock(blocks), measure, masks)
+        measure, masks = self.measure, self.masks
+        return lambda queries, blocks: best_matches(queries, blocks, measure, masks)
 
 
 def top_k_join(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> DataFrame:

@@ -1,30 +1,34 @@
-"""Learning cell centres by k-means."""
+"""Learning cell centres by k-means, in the same way at every size."""
 
 from __future__ import annotations
 
+import logging
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinal.errors import InvalidArgument
 from vicinal.functions.checks import non_zero
 from vicinal.kernels.arrays import to_lists, to_matrix
-from vicinal.kernels.clustering import POLAR, first_distinct, starting_centres
+from vicinal.kernels.clustering import POLAR, starting_centres
 from vicinal.kernels.measures import unit_rows
 from vicinal.operators.centres import BroadcastCentres
-from vicinal.plans.sizing import MEBIBYTE
-from vicinal.schema import KEY, Field
+from vicinal.plans.sizing import CENTRE_BYTES
+from vicinal.schema import Field
 
-# These bound what is ever fetched or broadcast for training, whatever the size of the data.
-_CENTRE_BYTES = 32 * MEBIBYTE
-_SAMPLE_BYTES = 128 * MEBIBYTE
-_SAMPLE_PER_CELL = 32
-_LEAST_SAMPLE = 4096
+log = logging.getLogger(__name__)
 
+DEFAULT_ITERATIONS = 3
 PILOTS = 256
 
+_SAMPLE_PER_CELL = 32
+# The sample that seeds the centres takes at most this many times the bytes allowed for them.
+_SAMPLE_ALLOWANCE = 2
+
 
 class Census(NamedTuple):
     """How many points there are, and about how many differ; copies should not earn more cells."""
@@ -50,29 +54,42 @@ def cell_metric(field: Field) -> str:
     return field.metric if field.metric in ("cosine", "l2") else POLAR
 
 
-def sample_size(cells: int, dims: int) -> int:
+def most_cells(spark: SparkSession, field: Field) -> int:
+    """How many centres fit the bytes that the session allows for broadcasting them."""
+    return max(1, CENTRE_BYTES.of(spark) // (8 * field.dims))
+
+
+def default_cells(spark: SparkSession, field: Field, vectors: int) -> int:
+    """As many cells as vectors in a cell, which balances routing against scanning."""
+    wanted, most = max(1, math.isqrt(vectors)), most_cells(spark, field)
+    if wanted > most:
+        log.warning("%s allows %d of the %d cells that would be best", CENTRE_BYTES.key, most, wanted)
+    return min(wanted, most)
+
+
+def sample_size(spark: SparkSession, field: Field, cells: int) -> int:
     """How many vectors to seed ``cells`` centres from."""
-    return min(max(cells * _SAMPLE_PER_CELL, _LEAST_SAMPLE), _SAMPLE_BYTES // (8 * dims))
+    return min(cells * _SAMPLE_PER_CELL, _SAMPLE_ALLOWANCE * most_cells(spark, field))
 
 
 def learn_centres(
-    points: DataFrame, field: Field, cells: int, rows: int, iterations: int = 1
+    points: DataFrame, field: Field, cells: int, distinct: int, iterations: int = DEFAULT_ITERATIONS
 ) -> Training:
-    """At most ``cells`` centres for about ``rows`` points.
+    """``cells`` centres for points with about ``distinct`` vectors; fewer only if fewer differ.
 
-    A bounded sample only provides the starting centres; each of the ``iterations`` of k-means
-    then runs over all points.
+    A bounded sample provides the starting centres and nothing else. Every one of the
+    ``iterations`` of k-means runs over all points.
     """
-    cells = max(1, min(cells, _CENTRE_BYTES // (8 * field.dims)))
-    sample = shuffled_sample(points, KEY, sample_size(cells, field.dims), rows)
-    # Pilots that had shaped the centres would find their neighbours too easily.
-    seeding = sample[PILOTS:] if len(sample) >= 8 * PILOTS else sample
+    spark = points.sparkSession
+    if not 1 <= cells <= (most := most_cells(spark, field)):
+        raise InvalidArgument(f"{CENTRE_BYTES.key} allows from 1 to {most} cells, not {cells}")
+    sample = shuffled_sample(points, "vector", sample_size(spark, field, cells) + PILOTS, distinct)
     metric = cell_metric(field)
-    seeds = starting_centres(seeding if len(sample) else np.zeros((1, field.dims)), cells, metric)
-    centres = BroadcastCentres.from_matrix(points.sparkSession, seeds, metric)
+    seeds = starting_centres(sample if len(sample) else np.zeros((1, field.dims)), cells, metric)
+    centres = BroadcastCentres.from_matrix(spark, seeds, metric)
     for _ in range(iterations):
         centres = centres.moved(points)
-    return Training(centres, first_distinct(sample, PILOTS))
+    return Training(centres, sample[:PILOTS])
 
 
 def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
@@ -90,8 +107,8 @@ def describe_cells(centres: BroadcastCentres, points: DataFrame) -> DataFrame:
 
 
 def shuffled_sample(vectors: DataFrame, id: str, size: int, rows: int) -> np.ndarray:
-    """The non-zero vectors of at most ``size`` of about ``rows`` rows, the same on every run."""
-    share, draw = min(1.0, 1.25 * size / max(rows, 1)), F.xxhash64(id)
+    """The non-zero vectors of at most ``size`` of about ``rows`` ids, the same on every run."""
+    share, draw = min(1.0, 1.5 * size / max(rows, 1)), F.xxhash64(id)
     drawn = vectors.where(draw <= (2 * share - 1) * 2.0**63).where(non_zero("vector"))
-    sample = drawn.select(draw.alias("draw"), "vector").orderBy("draw").limit(size)
+    sample = drawn.select(draw.alias("draw"), "vector").distinct().orderBy("draw").limit(size)
     return to_matrix(sample.toArrow()["vector"])

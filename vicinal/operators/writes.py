@@ -35,6 +35,12 @@ def checked_documents(rows: DataFrame, schema: Schema, order_by: str | None) ->
     return checked.withColumn(REASON, refusal_reason(checked)).drop(PROBLEMS)
 
 
+def overtaken_documents(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` documents whose key has a sound row with a lower ``_sequence``."""
+    first = rows.where(f"{REASON} = ''").groupBy(KEY).agg(F.min(SEQUENCE).alias("_first"))
+    return stored.join(first, KEY).where(f"_first < {SEQUENCE}").drop("_first")
+
+
 def insert_outcomes(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Checked rows with ``_outcome``; the first sound row of a key that is not stored ``_wins``."""
     first = rows.where(f"{REASON} = ''").groupBy(KEY).agg(F.min(SEQUENCE).alias(SEQUENCE))

@@ -56,6 +56,11 @@ def key_set(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join on unique keys, marked for broadcast if it passes the size check."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:

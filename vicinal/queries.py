@@ -9,16 +9,14 @@ from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vicinal.errors import FailedPrecondition, InvalidArgument
-from vicinal.functions.filters import apply_filter
 from vicinal.indexes import TextIndex
 from vicinal.operators.batch import DEFAULT_TOP_K, QueryBatch
+from vicinal.operators.conditions import has_all_terms, has_any_term
 from vicinal.operators.fusion import DEFAULT_CANDIDATES, Arm, Fusion, RankFusion, fuse
-from vicinal.operators.knn import knn_join
-from vicinal.plans.joins import semi_join
-from vicinal.plans.scratch import materialize
-from vicinal.schema import INTEGER_RANGES, KEY, Field
+from vicinal.schema import INTEGER_RANGES, Field
 
 if TYPE_CHECKING:
     from vicinal.collection import Collection
@@ -47,14 +45,12 @@ class VectorQuery:
     def hits(self, collection: Collection) -> DataFrame:
         field = collection.schema[self.field]
         batch = batch_of_one(collection.spark, field, self.vector, self.top_k)
-        if self.fts is None and self.fts_match is None:
-            return collection.search(field, batch, self.filter)
-        index, documents = self._text_index(collection), collection.documents()
-        for text, matching in (self.fts, index.matching_all), (self.fts_match, index.matching_any):
+        conditions = []
+        for text, matching in (self.fts, has_all_terms), (self.fts_match, has_any_term):
             if text is not None:
-                found = matching(batch_of_one(collection.spark, index.field, text, 1))
-                documents = semi_join(documents, materialize(found.select(KEY)))
-        return knn_join(apply_filter(documents, self.filter), field, batch)
+                index = self._text_index(collection)
+                conditions.append(matching(index.field.name, F.lit(text), index.pattern))
+        return collection.search(field, batch.but(where=conditions), self.filter)
 
     def _text_index(self, collection: Collection) -> TextIndex:
         found = [

@@ -208,6 +208,14 @@ class Schema:
         """The schema of only these fields, in this order."""
         return Schema(self[name] for name in names)
 
+    def differing_fields(self, other: Schema) -> list[str]:
+        """The fields that only one schema has, or whose values the two would check differently."""
+        ours, theirs = (
+            {replace(field, metric=None, index_type=None) for field in schema}
+            for schema in (self, other)
+        )
+        return sorted({field.name for field in ours ^ theirs})
+
     def with_field(self, changed: Field) -> Schema:
         """The schema with one field's settings replaced."""
         return Schema(changed if field.name == changed.name else field for field in self)

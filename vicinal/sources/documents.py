@@ -2,6 +2,9 @@
 
 Each field has a column name in the files that never changes. Dropping, renaming or adding a
 field therefore rewrites nothing.
+
+New writes are appended as they come. Merging sorts them into buckets by a hash of the key, and
+from then on a write reads, and a merge rewrites, only the buckets of the keys concerned.
 """
 
 from __future__ import annotations
@@ -9,16 +12,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
+from vicinal.plans.sizing import BUCKET_BYTES
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.store import TABLE, Store
 
 DOCUMENTS = "documents"
 REFUSED = "refused"
 
+# Every commit lists the buckets, so beyond this many they grow instead of multiplying.
+_MOST_BUCKETS = 8192
+
 
 class DocumentTable:
     """Reads and writes rows ``(pk, *fields, _sequence)`` by their declared names."""
@@ -47,10 +55,12 @@ class DocumentTable:
     def has_rows(self, part: int | None = None) -> bool:
         """Whether any documents were written, or any in one part."""
         parts = self.store.parts(DOCUMENTS)
-        return bool(parts) if part is None else part in parts
+        return bool(parts or self._buckets()) if part is None else part in parts
 
-    def live(self) -> DataFrame:
-        return self._as_declared(self.store.live(DOCUMENTS, self._file_schema()))
+    def live(self, near: DataFrame | None = None) -> DataFrame:
+        """All live documents, or only those of the files that can hold the keys of ``near``."""
+        rows = self.store.live(DOCUMENTS, *self._buckets(near), schema=self._file_schema())
+        return self._as_declared(rows)
 
     def written(self, part: int) -> DataFrame:
         return self._as_declared(self.store.read(DOCUMENTS, self._file_schema(), part))
@@ -68,6 +78,35 @@ class DocumentTable:
 
     def rewrite(self, documents: DataFrame) -> None:
         self.store.replace(DOCUMENTS, self._as_stored(documents))
+        self.store.forget(*self._buckets())
+        self.store.settings["buckets"] = 0
+
+    def merge(self) -> None:
+        """Rewrite the buckets that writes have touched, or all if there must be more of them."""
+        store, schema = self.store, self._file_schema()
+        if not (store.parts(DOCUMENTS) or any(map(store.has_retired_rows, self._buckets()))):
+            return
+        size = sum(map(store.size, [DOCUMENTS, *self._buckets()]))
+        needed = min(_MOST_BUCKETS, 1 << (size // BUCKET_BYTES.of(store.spark)).bit_length())
+        if needed > len(self._buckets()):
+            stale, store.settings["buckets"] = self._buckets(), needed
+        else:
+            written = store.read(DOCUMENTS, schema).select(KEY)
+            stale = self._buckets(written.union(store.retired_keys()))
+        rows = store.live(DOCUMENTS, *stale, schema=schema).withColumn(TABLE, self._bucket())
+        store.forget(DOCUMENTS, *stale)
+        arranged = rows.hint("rebalance", TABLE).sortWithinPartitions(TABLE, KEY)
+        store.append_split(self._buckets(), arranged)
+
+    def _buckets(self, keys: DataFrame | None = None) -> list[str]:
+        """The tables of all buckets, or of those that ``keys`` fall into."""
+        count = self.store.settings.get("buckets", 0)
+        if keys is None or count < 2:
+            return [f"_bucket.{number}" for number in range(count)]
+        return [table for (table,) in keys.select(self._bucket()).distinct().collect()]
+
+    def _bucket(self) -> Column:
+        return F.expr(f"'_bucket.' || pmod(xxhash64({KEY}), {self.store.settings['buckets']})")
 
     def _file_schema(self) -> T.StructType:
         stored_as = self.store.settings["stored_as"]

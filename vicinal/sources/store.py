@@ -118,16 +118,20 @@ class Store:
         """Write ``rows`` as a new part of a table and return the part's id."""
         part = self._next_part()
         write_parquet(rows, f"{self.folder.path}/{self._subfolder(table, part)}", partition_by)
-        self._list(table, part, rows.schema)
+        self._list(table, part, schema=rows.schema.jsonValue())
         return part
 
     def append_split(self, tables: Sequence[str], rows: DataFrame) -> int:
-        """In one pass, write each row to the table that its column ``_table`` names."""
+        """In one pass, write each row to the table that its column ``_table`` names.
+
+        No schema is recorded for these tables, so their readers must bring it.
+        """
         part = self._next_part()
         write_parquet(rows, f"{self.folder.path}/data/{PART}={part}", [TABLE])
+        written = set(self.folder.matches(self._subfolder("*", part)))
         for table in tables:
-            if self.folder.exists(self._subfolder(table, part)):
-                self._list(table, part, rows.drop(TABLE).schema)
+            if self._subfolder(table, part) in written:
+                self._list(table, part)
         return part
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -145,13 +149,17 @@ class Store:
         before = self._next_part() if before is None else before
         self.append(RETIRED, keys.selectExpr(f"{KEY} AS _key", f"{before}L AS _before"))
 
+    def retired_keys(self) -> DataFrame:
+        """The keys that were retired since the last :meth:`purge`, with repeats."""
+        return self.read(RETIRED, T.StructType().add("_key", "string")).toDF(KEY)
+
     def purge(self) -> None:
         """Forget the retired keys, once the caller has rewritten the tables that it reads live.
 
         Tables that were declared as ``purged`` are rewritten here.
         """
         for table, entry in list(self._state["tables"].items()):
-            if entry.get("purged"):
+            if entry.get("purged") and self.is_fragmented(table):
                 self.replace(table, self.live(table).hint("rebalance"))
         self.forget(RETIRED)
 
@@ -170,22 +178,26 @@ class Store:
         return self._scan(table, schema, folders).drop(PART)
 
     def live(
-        self, table: str, schema: T.StructType | None = None, partitions: list[str] | None = None
+        self, *tables: str, schema: T.StructType | None = None, partitions: list[str] | None = None
     ) -> DataFrame:
-        """The rows of a table with a column ``pk``, without those that were retired.
+        """The rows of like tables with a column ``pk``, without those that were retired.
 
         Naming ``partitions``, such as ``cell=7``, spares Spark listing the files of all others.
         """
-        folders = [self._subfolder(table, part) for part in self.parts(table)]
+        folders = [self._subfolder(table, part) for table in tables for part in self.parts(table)]
         if partitions is not None:
             named = (f"{folder}/{partition}" for folder in folders for partition in partitions)
             folders = list(filter(self.folder.exists, named))
-        rows = self._scan(table, schema, folders)
-        if self.has_retired_rows(table):
+        rows = self._scan(tables[0], schema, folders)
+        if any(map(self.has_retired_rows, tables)):
             hidden = F.expr(f"{KEY} = _key AND {PART} < _before")
             rows = rows.join(self.read(RETIRED), hidden, "left_anti")
         return rows.drop(PART)
 
+    def is_fragmented(self, table: str) -> bool:
+        """Whether rewriting the table would merge parts or shed retired rows."""
+        return len(self.parts(table)) > 1 or self.has_retired_rows(table)
+
     def has_retired_rows(self, table: str) -> bool:
         """Whether keys were retired since the table's oldest part was written."""
         parts, retirements = self.parts(table), self.parts(RETIRED)
@@ -217,9 +229,9 @@ class Store:
     def _next_part(self) -> int:
         return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
 
-    def _list(self, table: str, part: int, schema: T.StructType) -> None:
+    def _list(self, table: str, part: int, **details) -> None:
         entry = self._state["tables"].setdefault(table, {})
-        entry.update(schema=schema.jsonValue(), parts=[*self.parts(table), part])
+        entry.update(details, parts=[*self.parts(table), part])
 
     def _subfolder(self, table: str, part: int) -> str:
         return f"data/{PART}={part}/{TABLE}={table}"

@@ -8,21 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vicinal.collection import Collection
-from vicinal.errors import INVALID_ARGUMENT
-from vicinal.operators import write_log
+from vicinal.journal import Replay
 from vicinal.operators.validation import check_rows, refusal_reason
-from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
-from vicinal.plans.joins import semi_join
-from vicinal.plans.scratch import materialize
-from vicinal.schema import INTEGER_RANGES, KEY, Schema
+from vicinal.schema import Schema
 from vicinal.sources.store import Store
 from vicinal.streaming.sink import commit_batches
 
-JOURNAL = "journal"
 HOURLY_COUNTS = "hourly_counts"
 
 _HOURLY_COLUMNS = "hour_start timestamp, success_count bigint, error_count bigint"
-_BEFORE_ALL_WRITES = INTEGER_RANGES["int64"][0]
 
 
 def stream_upserts(
@@ -41,36 +35,14 @@ def stream_writes(
 ) -> StreamingQuery:
     """Keep a collection as if the mixed writes seen so far had arrived in ``order_by`` order.
 
-    A late write can change what later ones do: an insert may revive updates that found nothing.
-    So a journal keeps each key's writes since its last upsert or delete, and the keys that a
-    micro-batch touches are worked out again from there.
+    The journal that this takes keeps each key's writes since its last upsert or delete.
     """
-    store, schema = collection.store, collection.schema
 
     def apply(rows: DataFrame) -> None:
-        checked = write_log.checked_writes(rows, schema, order_by)
-        arrived = materialize(checked.dropDuplicates([KEY, SEQUENCE]))
-        sound = arrived.where(F.col(REASON) == "")
-        store.declare(JOURNAL, arrived.schema, purged=True)
-        earlier = semi_join(store.live(JOURNAL), sound.select(KEY))
-        # When a stored document is first written to, it enters the journal as the oldest upsert.
-        originals = semi_join(collection.documents(), sound.select(KEY)).withColumns(
-            {
-                SEQUENCE: F.lit(_BEFORE_ALL_WRITES),
-                OP: F.lit("upsert"),
-                write_log.SETS: F.lit(schema.names),
-                REASON: F.lit(""),
-            }
-        )
-        history = sound.unionByName(earlier).unionByName(originals.join(earlier, KEY, "left_anti"))
-        recent = write_log.since_last_reset(materialize(history))
-        nothing = collection.documents().limit(0)
-        outcomes = materialize(write_log.write_outcomes(recent, nothing))
-        refused = arrived.where(F.col(REASON) != "").withColumn(OUTCOME, F.lit(INVALID_ARGUMENT))
-        collection.set_states(write_log.final_states(outcomes, nothing, schema), refused)
-        store.append(JOURNAL, outcomes.select(arrived.columns))
-
-    return commit_batches(stream, store, "writes", apply, every)
+        replay = Replay(collection, rows, order_by, whole_history=False)
+        replay.store(refused=replay.invalid())
+
+    return commit_batches(stream, collection.store, "writes", apply, every)
 
 
 def stream_hourly_counts(
