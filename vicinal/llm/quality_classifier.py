@@ -25,6 +25,9 @@ from vicinal.plans.scratch import materialize
 _LABELS = 2
 # An average spreads its gradient over thousands of vectors, so these take longer steps.
 _EMBEDDING_GAIN = 500
+# Copies of the model are averaged in slices of this many numbers.
+_SLICE_NUMBERS = 4096
+_SLICES = "start long, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,15 @@ class Classifier(NamedTuple):
         self.weights[:] -= rate * np.outer(error, average) / max(1.0, average @ average)
         self.bias[:] -= rate * error
 
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([part.ravel() for part in self])
+
+    def with_parameters(self, flat: np.ndarray) -> Classifier:
+        """A classifier of the same shape, from parameters in one row."""
+        parts = np.split(flat, np.cumsum([part.size for part in self]))
+        return Classifier(*(new.reshape(old.shape) for new, old in zip(parts, self)))
+
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """The probability of label 1 for each whole text."""
         # The layer is linear, so it can be applied to each bucket before the average.
@@ -155,16 +167,22 @@ def _train_round(
         for block in text_blocks(batches):
             for bag, label in zip(subwords(block["text"], bits).bags(), block["label"].to_pylist()):
                 own.learn(*bag, label, next(rates, schedule[-1]))
-        yield pa.record_batch([[part.tobytes()] for part in own], names=list(Classifier._fields))
-
-    fields = ", ".join(f"{name} binary" for name in Classifier._fields)
-    copies = examples.mapInArrow(descend, fields).toArrow()
-    start.unpersist()
-    means = (
-        sum(np.frombuffer(copy.as_buffer(), np.float32) for copy in column) / len(copies)
-        for column in copies.columns
-    )
-    return Classifier(*(mean.reshape(part.shape) for mean, part in zip(means, model)))
+        flat = own.flat()
+        starts = range(0, len(flat), _SLICE_NUMBERS)
+        slices = [flat[at : at + _SLICE_NUMBERS].tobytes() for at in starts]
+        yield pa.record_batch({"start": list(starts), "numbers": slices})
+
+    def average(copies: pa.Table) -> pa.Table:
+        # A fixed order of summation makes training repeatable.
+        numbers = [np.frombuffer(each, np.float32) for each in sorted(copies["numbers"].to_pylist())]
+        return pa.table({"start": copies["start"][:1], "numbers": [np.mean(numbers, 0).tobytes()]})
+
+    by_slice = examples.mapInArrow(descend, _SLICES).groupBy("start")
+    flat = model.flat()
+    for at, numbers in by_slice.applyInArrow(average, _SLICES).collect():
+        flat[at : at + _SLICE_NUMBERS] = np.frombuffer(numbers, np.float32)
+    start.destroy()
+    return model.with_parameters(flat)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
