@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
 SMALLEST_VALUE = 1e-6
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
+_BUCKET = "struct<bucket: long, count: long>"
 _ZERO_BUCKET = math.floor(math.log(SMALLEST_VALUE, _GROWTH))
 
 
@@ -33,13 +34,18 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Each sketch's ``count`` and its named quantiles, within ``RELATIVE_ERROR`` of true values."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
-    value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    found = (
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
-    )
-    ranked = sketches.withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+    """Each sketch's ``count`` and its named quantiles, each within ``RELATIVE_ERROR``."""
+
+    def quantile(share: float) -> Column:
+        def advance(so_far: Column, each: Column) -> Column:
+            further = F.struct(each["bucket"], so_far["count"] + each["count"]).cast(_BUCKET)
+            return F.when(so_far["count"] < share * F.col("count"), further).otherwise(so_far)
+
+        bucket = F.aggregate("buckets", F.struct(F.lit(0), F.lit(0)).cast(_BUCKET), advance)["bucket"]
+        middle = 2 * F.pow(F.lit(_GROWTH), bucket) / (1 + _GROWTH)
+        return F.when(bucket > _ZERO_BUCKET, middle).otherwise(0.0)
+
+    # The buckets of a sketch are bounded by the range of its values, not by their number.
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+    return whole.select(*keys, "count", *(quantile(shares[name]).alias(name) for name in shares))
