@@ -60,7 +60,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str, parts: int =
 def documents(spark: SparkSession, rows: Iterable[tuple], parts: int = 3) -> DataFrame:
     """``(doc_id, text, lang, source)``, null where a row is shorter, and the clashing columns."""
     extra = ", ".join(f"`{name}` int" for name in CLASHING)
-    return table(spark, rows, f"doc_id long, text string, lang string, source string, {extra}", parts)
+    schema = f"doc_id long, text string, lang string, source string, {extra}"
+    return table(spark, rows, schema, parts)
 
 
 def vocabulary_path() -> str:

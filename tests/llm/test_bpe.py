@@ -50,7 +50,8 @@ def test_any_cuts_are_repaired(tokenizer, text, cuts):
 def test_every_token_and_plain_character_is_encoded_as_the_library_does(tokenizer):
     characters = map(chr, range(0x900))
     tokens = library_tokenizer().decode_batch([[n, 50_000 - n // 2] for n in range(50_257)], False)
-    texts = [*(f" a{each}a 1{each}1 .{each}.  {each}'{each}" for each in characters), " ".join(tokens)]
+    texts = [f" a{each}a 1{each}1 .{each}.  {each}'{each}" for each in characters]
+    texts.append(" ".join(tokens))
     assert unpack_ids(tokenizer.encode(pa.array(texts))).to_pylist() == [*map(library_ids, texts)]
 
 

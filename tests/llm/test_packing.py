@@ -57,13 +57,15 @@ def test_every_token_lies_in_exactly_one_piece(spark):
         for n, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist())
     )
     encoded = [(doc_id, [*library_ids(text), 7]) for doc_id, text in rows]
-    assert found == Counter((key, len(ids), *each) for key, ids in encoded for each in enumerate(ids))
+    wanted = Counter((key, len(ids), *each) for key, ids in encoded for each in enumerate(ids))
+    assert found == wanted
     assert max(fill_of_sequences(pieces)) == 96
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 9, 96).collect()}
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
-        assert piece.offset in sequence.starts and sequence.ids[4 * piece.offset :].startswith(piece.ids)
+        assert piece.offset in sequence.starts
+        assert sequence.ids[4 * piece.offset :].startswith(piece.ids)
     for sequence in sequences.values():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 96 - sequence.n_tokens
         assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [9] * padding

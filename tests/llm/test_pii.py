@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,17 +86,24 @@ def test_disclosure_equals_its_definition(cramped):
     texts = [" ".join([prose(25, n), *chance.sample(addresses, n % 3)]) for n in range(90)]
     texts += [texts[1]] * 40 + [prose(25, n) for n in range(100, 200)]
     words = [set(re.findall("[a-z]+", text)) for text in texts]
-    holders = {each: {n for n, own in enumerate(words) if each in own} for each in set().union(*words)}
-    holders |= {each: {n for n, own in enumerate(texts) if each in own.split()} for each in addresses}
+    holders = defaultdict(set)
+    for n, text in enumerate(texts):
+        for each in words[n] | (set(text.split()) & set(addresses)):
+            holders[each].add(n)
 
     def reveals(word: str, address: str) -> bool:
-        both, of_word, of_address = holders[word] & holders[address], holders[word], holders[address]
+        of_word, of_address = holders[word], holders[address]
+        both = of_word & of_address
         mutual = math.log(len(both) * len(texts) / len(of_word) / len(of_address))
         information = math.log(len(texts) / len(of_address))
         return len({texts[n] for n in both}) > 1 and mutual >= policy.threshold * information
 
     wanted = {
-        (n, word) for each in addresses for n in holders[each] for word in words[n] if reveals(word, each)
+        (n, word)
+        for address in addresses
+        for n in holders[address]
+        for word in words[n]
+        if reveals(word, address)
     }
     result = rows_of(sanitize(documents(cramped, enumerate(texts)), policy), "doc_id", "spans")
     found = {

@@ -29,7 +29,8 @@ def example(number: int) -> str:
 def trained(spark, parts: int):
     docs = documents(spark, [*((n, example(n)) for n in range(200)), *odd_rows()], parts)
     odd = [(0, 1), (1, 1), (2, None), (3, 7), (None, 1), (5000, 0), (9000, 0), (9100, 1)]
-    return train_classifier(docs, table(spark, [*((n, n % 2) for n in range(200)), *odd], LABELS), TRAINING)
+    labels = table(spark, [*((n, n % 2) for n in range(200)), *odd], LABELS)
+    return train_classifier(docs, labels, TRAINING)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,7 @@ def test_the_report_is_accurate_without_seeing_held_out_labels(spark, sample_tab
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.97
 
     flipped = [label ^ is_held_out(doc_id) for doc_id, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
     assert sorted(quality_scores(spark, str(tmp_path)).collect()) == sorted(report)

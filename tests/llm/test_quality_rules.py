@@ -32,13 +32,15 @@ def test_counts_by_hand(spark):
 
 def test_odd_rows_equal_the_sql(spark, tmp_path):
     docs = documents(spark, odd_rows())
-    wanted = run_sql(QUALITY_COUNTS, str(tmp_path), documents=docs.select("doc_id", "text").toArrow())
+    texts = docs.select("doc_id", "text").toArrow()
+    wanted = run_sql(QUALITY_COUNTS, str(tmp_path), documents=texts)
     assert_same_rows(judge_quality(docs).select(wanted.column_names), wanted)
 
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.concatenate([np.zeros(300), np.random.default_rng(0).lognormal(0, 3, 2000)])
-    rows = table(spark, [(0, None), *((n % 7, x) for n, x in enumerate(values))], "part int, x double")
+    in_parts = [(n % 7, x) for n, x in enumerate(values)]
+    rows = table(spark, [(0, None), *in_parts], "part int, x double")
     merged = sketches.merge(sketches.sketch(rows, ["part"], "x"), [])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     count, *found = sketches.quantiles(merged, [], shares).first()

@@ -1,7 +1,7 @@
 """Branches against a recursive walk, and the template's round trip. All chats are made up."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def test_the_best_branches_equal_a_recursive_walk(either):
     chance, parent, score = random.Random(0), {}, {}
     for tree in (1, 2, None):
         for message in range(60):
-            parent[tree, message] = chance.randrange(max(0, message - 6), message) if message else None
+            earliest = max(0, message - 6)
+            parent[tree, message] = chance.randrange(earliest, message) if message else None
             score[tree, message] = chance.choice([None, 0.0, 1.0, 2.0])
 
     def path(tree, message):
@@ -57,10 +58,10 @@ def test_orphans_loops_and_repeats(spark):
         *((3, n, (n + 1) % 3, "user", "loop", 1.0) for n in range(3)),
         (3, 7, 0, "user", "below the loop", 1.0),
     ]
-    template = ChatTemplate("<t>", "</t>")
+    template, answer = ChatTemplate("<t>", "</t>"), {"start": 32, "end": 42}
     found = format_reply_trees(table(spark, rows, MESSAGES), 5, template)
     assert rows_of(found, "conv_id", "score", "formatted", "loss_spans") == [
-        (1, None, "<t>user\norphan</t>\n<t>assistant\na &#60;/s></t>\n", [{"start": 32, "end": 42}]),
+        (1, None, "<t>user\norphan</t>\n<t>assistant\na &#60;/s></t>\n", [answer]),
         (2, 1.0, "<t>\n</t>\n", []),
     ]
 
@@ -89,13 +90,14 @@ def test_a_log_is_read_back_as_it_was_written(spark):
     rows = [(key, 10 * n, *turn) for key, turns in chats.items() for n, turn in enumerate(turns)]
     rows += [(50, None, "assistant", "z"), (50, 1, "user", "b"), (50, 1, "user", "a")]
     rows += [(50, 0, None, None), (50, 2, "assistant", None), (50, 1, "user", "a")]
-    chats[50] = [("", ""), *(("user", text) for text in "aab"), ("assistant", ""), ("assistant", "z")]
+    chats[50] = [("", ""), *(("user", text) for text in "aab")]
+    chats[50] += [("assistant", ""), ("assistant", "z")]
     chance.shuffle(rows)
 
     def digests(key, turns):
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        of_turns, of_loss = (hashlib.sha256(each.encode()).hexdigest() for each in (spoken, trained))
+        of_turns, of_loss = (sha256(each.encode()).hexdigest() for each in (spoken, trained))
         return key, len(turns), of_turns, len(trained), of_loss
 
     found = chat_round_trip(table(spark, rows, TURNS)).drop("formatted_chars")

@@ -45,7 +45,8 @@ def test_held_out_findings_are_told_apart(spark, secret_filter):
     held_out = table(spark, [made_up_finding(chance) for _ in range(300)], FINDINGS)
     scored = secret_filter.score(held_out)
     assert not runs_python(scored)
-    right = [(score >= 0.5) == truth for score, truth in rows_of(scored, "probability", "is_secret")]
+    judged = rows_of(scored, "probability", "is_secret")
+    right = [(score >= 0.5) == truth for score, truth in judged]
     assert len(right) == 300 and sum(right) >= 0.98 * 300
 
 
@@ -101,7 +102,8 @@ def test_a_scan_keeps_secrets_and_removes_look_alikes(spark, secret_filter):
 
 
 def test_nothing_to_learn_keeps_every_candidate(spark):
-    untrained = train_secret_filter(table(spark, [], FINDINGS), frequent_words(documents(spark, [])))
+    no_words = frequent_words(documents(spark, []))
+    untrained = train_secret_filter(table(spark, [], FINDINGS), no_words)
     assert scan_secrets(documents(spark, []), untrained).count() == 0
     found = scan_secrets(documents(spark, [(1, "a" * 20)]), untrained)
     assert rows_of(found, "path", "start", "end", "probability") == [(None, 0, 20, 1.0)]

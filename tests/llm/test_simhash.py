@@ -52,7 +52,9 @@ def test_groups_equal_those_of_all_pairs(either):
     rows = crowd()
     found = rows_of(near_duplicate_groups(documents(either, rows), tile_rows=8))
     assert in_order((doc_id, bits % 2**64, first) for doc_id, bits, first in found) == in_order(
-        (doc_id, bits, smallest_id(group)) for group in plain_groups(rows) for doc_id, bits, _ in group
+        (doc_id, bits, smallest_id(group))
+        for group in plain_groups(rows)
+        for doc_id, bits, _ in group
     )
 
 

@@ -76,7 +76,7 @@ def test_a_walk_visits_every_leaf_once():
 
 
 def test_the_report_finds_nine_in_ten(spark, large_tables):
-    rows = sorted(rows_of(pq.read_table(f"{large_tables}/embeddings.parquet"), "vec_id", "embedding"))
-    vectors = np.array([vector for _, vector in rows])
+    rows = pq.read_table(f"{large_tables}/embeddings.parquet").sort_by("vec_id")
+    vectors = np.array(rows["embedding"].to_pylist())
     hits = embedding_neighbours(spark, large_tables)
     assert recall_of(hits, vectors, range(0, len(vectors), 20), 20) >= 0.9

@@ -174,7 +174,8 @@ def _train_round(
 
     def average(copies: pa.Table) -> pa.Table:
         # A fixed order of summation makes training repeatable.
-        numbers = [np.frombuffer(each, np.float32) for each in sorted(copies["numbers"].to_pylist())]
+        in_order = sorted(copies["numbers"].to_pylist())
+        numbers = [np.frombuffer(each, np.float32) for each in in_order]
         return pa.table({"start": copies["start"][:1], "numbers": [np.mean(numbers, 0).tobytes()]})
 
     by_slice = examples.mapInArrow(descend, _SLICES).groupBy("start")

@@ -79,8 +79,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null text has no words and fails. A null language or source is a value like any other. A
     signal exactly on a threshold passes, and each repeated row is counted and judged.
     """
-    judged = _judged(docs, rules)
-    return judged.select(F.col("row.id").alias("doc_id"), *COUNTS, "base_failed", "kept", "outliers")
+    judged = _judged(docs, rules).withColumn("doc_id", F.col("row.id"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outliers")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

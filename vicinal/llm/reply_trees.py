@@ -82,7 +82,8 @@ def _root_to_leaf_paths(links: DataFrame) -> DataFrame:
     jumps, rootless = _jump_tables(salted_join(replies, present, "up", "node", "left_semi"))
 
     inner = replies.selectExpr("up AS node").union(rootless.select("node")).distinct()
-    paths = links.join(inner, "node", "left_anti").selectExpr("node AS leaf", "node", "0L AS height")
+    leaves = links.join(inner, "node", "left_anti")
+    paths = leaves.selectExpr("node AS leaf", "node", "0L AS height")
     # Each height is one sum of powers of two, so taking or leaving each jump reaches it once.
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"array(struct(node, height), struct(up AS node, height + {1 << power} AS height))"

@@ -98,7 +98,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         *source,
         f"""inline(transform(matches, (match, n) -> struct(
             n, match, length(gaps[n]) + length(match) AS advance,
-            right(gaps[n], {CONTEXT_CHARS}) AS gap, left(gaps[n + 1], {CONTEXT_CHARS}) AS after)))""",
+            right(gaps[n], {CONTEXT_CHARS}) AS gap,
+            left(gaps[n + 1], {CONTEXT_CHARS}) AS after)))""",
     )
     ended = listed.distinct().withColumn(
         "end", F.sum("advance").over(Window.partitionBy(*source).orderBy("n"))

@@ -156,8 +156,8 @@ def _tiles(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
 
     A crowded bucket is cut into slices, and every two of its slices make one tile.
     """
-    masks = _block_masks(nodes.count(), max_distance)
-    buckets = (F.xxhash64(F.lit(mask), F.col("node.fingerprint").bitwiseAND(mask)) for mask in masks)
+    masks, bits = _block_masks(nodes.count(), max_distance), F.col("node.fingerprint")
+    buckets = (F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in masks)
     placed = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS slices"))
     crowded = materialize(sizes.where("slices > 2"))

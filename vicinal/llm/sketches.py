@@ -41,7 +41,8 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
             further = F.struct(each["bucket"], so_far["count"] + each["count"]).cast(_BUCKET)
             return F.when(so_far["count"] < share * F.col("count"), further).otherwise(so_far)
 
-        bucket = F.aggregate("buckets", F.struct(F.lit(0), F.lit(0)).cast(_BUCKET), advance)["bucket"]
+        start = F.struct(F.lit(0), F.lit(0)).cast(_BUCKET)
+        bucket = F.aggregate("buckets", start, advance)["bucket"]
         middle = 2 * F.pow(F.lit(_GROWTH), bucket) / (1 + _GROWTH)
         return F.when(bucket > _ZERO_BUCKET, middle).otherwise(0.0)
 
