@@ -238,7 +238,8 @@ def test_writes_and_optimize_touch_only_the_buckets_of_their_keys(spark, path, m
     session = spark.newSession()
     session.conf.set(sizing.BUCKET_BYTES.key, 10_000)
     schema = Schema([vector_field("vec", 16, index_type=None)])
-    collection = Collection.create(session, path, schema, vector_frame(session, uniform(3000, 16, 1)))
+    documents = vector_frame(session, uniform(3000, 16, seed=1))
+    collection = Collection.create(session, path, schema, documents)
     collection.optimize()
     files, opened, scan = set(collection.documents().inputFiles()), set(), Store._scan
     assert len(files) >= 16

@@ -14,7 +14,6 @@ from vicinal.kernels.arrays import to_lists
 from vicinal.kernels.clustering import nearest_cells, starting_centres
 from vicinal.kernels.measures import dense_costs, dense_measure, round_scores, sparse_measure
 from vicinal.kernels.selection import best_matches
-from vicinal.schema import METRICS
 
 examples = settings(deadline=None, database=None, derandomize=True)
 coordinates = st.floats(-60000, 60000, width=32)

@@ -49,7 +49,8 @@ def test_a_late_row_wins_its_key_and_is_counted(spark, path):
 
 def test_a_late_insert_revives_an_update(spark, path):
     collection = Collection.create(spark, path, Schema([scalar_field("n", "int32")]))
-    log = [(5, "update", "a", ["n"], 50), (7, "insert", "a", None, 70), (1, "insert", "a", None, 10)]
+    log = [(5, "update", "a", ["n"], 50), (7, "insert", "a", None, 70)]
+    log.append((1, "insert", "a", None, 10))
     for arrived in (2, 3):
         columns = "seq int, op string, pk string, set_fields array<string>, n int"
         report = resume_log(collection, local_frame(spark, log[:arrived], columns), "seq")
@@ -68,8 +69,9 @@ def test_three_pieces_in_order_of_arrival_equal_one_run(spark, sample_tables, tm
             found = JOBS[job](spark, str(tables), str(tmp_path / job)).toArrow()
         assert_meets_specification(found, job, sample_tables)
 
-    with ThreadPoolExecutor(2) as pool:
-        list(pool.map(feed, ["write_log_replay", "bulk_load_resume"], ["write_log", "article_feed"]))
+    fed = {"write_log_replay": "write_log", "bulk_load_resume": "article_feed"}
+    with ThreadPoolExecutor(len(fed)) as pool:
+        list(pool.map(feed, fed, fed.values()))
     outcomes = log_outcomes(Collection.open(spark, str(tmp_path / "write_log_replay")))
     named = outcomes.toDF("seq", "op", "pk", "outcome")
     assert_meets_specification(named, "write_outcomes", sample_tables)

@@ -124,7 +124,8 @@ def test_fused_scores_follow_from_the_stored_indexes(spark, odd_tables, path):
     found, fused = tuples(JOBS["ann_hybrid_rrf"](spark, odd_tables, path)), Counter()
     batch = search_requests(spark, odd_tables, k=100)
     for name in ("title_vec", "content_vec"):
-        for request, rank, key, _ in tuples(open_index(spark, f"{path}/{name}", name).search(batch)):
+        index = open_index(spark, f"{path}/{name}", name)
+        for request, rank, key, _ in tuples(index.search(batch)):
             fused[request, key] += 1 / (60 + rank)
     assert found and all(
         score == pytest.approx(fused[request, key], abs=1e-9) for request, _, key, score in found

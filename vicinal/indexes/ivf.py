@@ -79,7 +79,7 @@ class IvfIndex(VectorIndex):
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         entries = self._table("entries")
-        # While the index is being built, its centres are not stored yet and have no sizes to adjust.
+        # During a build the centres are not stored yet, so there are no sizes to adjust.
         counted = self.store.parts(self._table("centres")) and not self.fixed_centres
         if counted and removed is not None:
             self._append_changes(semi_join(self.entries(), removed), -1)

@@ -56,7 +56,8 @@ def with_looked_up_values(
         index = indexes.get(condition.field)
         if condition.on_terms and not isinstance(index, TextIndex):
             raise FailedPrecondition(f"field {condition.field!r} has no full-text index")
-        if condition.on_terms or (isinstance(index, InvertedIndex) and condition.values is not None):
+        tagged = isinstance(index, InvertedIndex) and condition.values is not None
+        if condition.on_terms or tagged:
             postings = index.postings(batch.frame.select(F.explode(condition.values)))
             held = materialize(postings.groupBy(KEY).agg(F.collect_list("value").alias(f"_{name}")))
             how = "inner" if condition.needs_a_value else "left"

@@ -92,9 +92,10 @@ class SparseIndex(PostingsIndex):
         summed = met.groupBy("query_id", "k", KEY).agg(F.expr("sum(asked * weight) AS partial"))
         partial = materialize(summed)
 
+        extremes = "0, asked * lowest, asked * highest"
         unseen = terms.groupBy("query_id").agg(
-            F.expr("sum(greatest(0, asked * lowest, asked * highest)) FILTER (WHERE common) AS gain"),
-            F.expr("sum(least(0, asked * lowest, asked * highest)) FILTER (WHERE common) AS loss"),
+            F.expr(f"sum(greatest({extremes})) FILTER (WHERE common) AS gain"),
+            F.expr(f"sum(least({extremes})) FILTER (WHERE common) AS loss"),
         )
         best = top_per_key(partial, ["query_id"], [F.desc("partial")], batch.largest_k())
         last = best.where("rank = k").select("query_id", "partial")

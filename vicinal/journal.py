@@ -66,7 +66,8 @@ class Replay:
         """Write the changed documents, the ``refused`` writes and the journal; returns the part."""
         collection = self._collection
         states = write_log.final_states(self._judged, self._nothing, collection.schema)
+        changed = states.where(F.col(SEQUENCE) > _BEFORE_ALL_WRITES)
         with collection.store.transaction():
-            part = collection.set_states(states.where(F.col(SEQUENCE) > _BEFORE_ALL_WRITES), refused)
+            part = collection.set_states(changed, refused)
             collection.store.append(JOURNAL, self._judged.select(self.arrived.columns))
         return part

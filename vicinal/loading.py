@@ -88,8 +88,8 @@ def resume_log(collection: Collection, log: DataFrame, order_by: str) -> WriteRe
         if collection.store.parts(APPLIED):
             new = outcomes.join(replay.arrived, SEQUENCE, "left_semi")
         part = replay.store(new.where(F.col(OUTCOME) != OK))
-        entries = outcomes.select(SEQUENCE, OP, KEY, OUTCOME, F.lit(part).cast("long").alias("_run"))
-        collection.store.append(APPLIED, entries)
+        run = F.lit(part).cast("long").alias("_run")
+        collection.store.append(APPLIED, outcomes.select(SEQUENCE, OP, KEY, OUTCOME, run))
         return collection.report(count_outcomes(new), part)
 
 

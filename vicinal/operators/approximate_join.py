@@ -92,7 +92,8 @@ def _first_copies(points: DataFrame, field: Field, k: int) -> DataFrame:
         identity = f"zip_with(vector, {unit}, (x, unit) -> int(rint(try_divide(x, unit))))"
     marked = points.withColumn("identity", F.expr(identity))
     # The hash only makes the sort cheap; the vectors themselves say what is a copy.
-    return top_per_key(marked, [F.xxhash64("identity"), "identity"], [KEY], k).select(points.columns)
+    same = [F.xxhash64("identity"), "identity"]
+    return top_per_key(marked, same, [KEY], k).select(points.columns)
 
 
 def _search_cells(
@@ -144,11 +145,12 @@ def _subdivide(
 ) -> tuple[DataFrame, DataFrame]:
     """The points by sub-cell, and the non-empty sub-cells as ``(pk, vector, group)``."""
     parts = [max(1, min(math.isqrt(size), size // effort.cell_rows)) for size in sizes]
-    wanted = {count: training.sample_size(placed.sparkSession, field, count) for count in set(parts)}
+    spark = placed.sparkSession
+    wanted = {count: training.sample_size(spark, field, count) for count in set(parts)}
     shares = [wanted[count] / max(1, size) for count, size in zip(parts, sizes)]
     numbers = np.arange(len(sizes), dtype=np.int32)
     plan = pa.table({"cell": numbers, "parts": parts, "share": shares})
-    planned = lookup_join(placed, placed.sparkSession.createDataFrame(plan), "cell", KEY)
+    planned = lookup_join(placed, spark.createDataFrame(plan), "cell", KEY)
     drawn = planned.withColumn("draw", F.expr(f"xxhash64('draw', {KEY}) / {2.0**64} + 0.5"))
     metric = "cosine" if field.metric == "cosine" else "l2"
 

@@ -63,7 +63,7 @@ def default_cells(spark: SparkSession, field: Field, vectors: int) -> int:
     """As many cells as vectors in a cell, which balances routing against scanning."""
     wanted, most = max(1, math.isqrt(vectors)), most_cells(spark, field)
     if wanted > most:
-        log.warning("%s allows %d of the %d cells that would be best", CENTRE_BYTES.key, most, wanted)
+        log.warning("%s allows only %d of the ideal %d cells", CENTRE_BYTES.key, most, wanted)
     return min(wanted, most)
 
 

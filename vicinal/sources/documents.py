@@ -106,7 +106,8 @@ class DocumentTable:
         return [table for (table,) in keys.select(self._bucket()).distinct().collect()]
 
     def _bucket(self) -> Column:
-        return F.expr(f"'_bucket.' || pmod(xxhash64({KEY}), {self.store.settings['buckets']})")
+        count = self.store.settings["buckets"]
+        return F.expr(f"'_bucket.' || pmod(xxhash64(string({KEY})), {count})")
 
     def _file_schema(self) -> T.StructType:
         stored_as = self.store.settings["stored_as"]
