@@ -44,11 +44,15 @@ def knn_as_of(
 ) -> DataFrame:
     """``(id, rank, pk, version, score)``: each query's exact nearest at its timestamp ``moment``.
 
-    A query sees the changes of its own moment. Without a moment it sees nothing.
+    A query sees the changes of its own moment, and nothing if it has none.
+    ``version`` names an integer column.
     """
     asked = F.unix_micros(moment)
     current = [at_most(SINCE, asked), at_least(UNTIL, asked + 1)]
     timed = batch.but(frame=batch.frame.dropna(subset=moment), where=[*batch.where, *current])
-    # A query sees one version of a key at most, so ties still go to the lower key.
-    hits = knn_join(lifetimes.withColumn(KEY, F.struct(KEY, version)), field, timed)
-    return hits.select(batch.id, "rank", f"{KEY}.*", "score")
+    # A query sees one version of a key at most, and these names sort as their keys do.
+    name = F.concat_ws(" ", F.hex(KEY), version)
+    hits = knn_join(lifetimes.withColumn(KEY, name), field, timed)
+    key, seen = (F.get(F.split(KEY, " "), part) for part in (0, 1))
+    typed = seen.cast(lifetimes.schema[version].dataType).alias(version)
+    return hits.select(batch.id, "rank", F.unhex(key).cast("string").alias(KEY), typed, "score")
