@@ -5,6 +5,8 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, runs_python, table
 from vicinal.llm.secret_features import finding_features
@@ -35,6 +37,8 @@ def made_up_finding(chance: random.Random) -> tuple:
 
 @pytest.fixture(scope="module")
 def secret_filter(spark):
+    # A session that has observed a query can no longer be serialized along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     chance = random.Random(0)
     rows = [made_up_finding(chance) for _ in range(600)] + [(None,) * 5, (None,) * 4 + (False,)]
     return train_secret_filter(table(spark, rows, FINDINGS), DICTIONARY, max_training_rows=500)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.rows import or_empty
 from vicinal.llm.secret_features import LONGEST_WORD, SHORTEST_WORD, finding_features
-from vicinal.plans.scratch import materialize
+from vicinal.plans.scratch import materialize, output_folder
 from vicinal.plans.sizing import cores
 
 CONTEXT_CHARS = 48
@@ -76,7 +76,10 @@ def train_secret_filter(
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         return SecretFilter(dictionary, None)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return SecretFilter(dictionary, forest.fit(examples))
+    # Unlike a loaded model, a fresh one holds its session, which cannot always be sent to tasks.
+    folder = output_folder(findings.sparkSession)
+    forest.fit(examples).save(folder)
+    return SecretFilter(dictionary, RandomForestClassificationModel.load(folder))
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
