@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.llm.rows import or_empty
+from vicinal.llm.sampling import least_hashes
 from vicinal.llm.secret_features import LONGEST_WORD, SHORTEST_WORD, finding_features
 from vicinal.plans.scratch import materialize, output_folder
 from vicinal.plans.sizing import cores
@@ -65,12 +66,12 @@ def train_secret_filter(
 
     The forest sees a value's length, its transitions between character classes, the share of it
     that ``dictionary`` words cover, its path and its neighbouring words. It is fitted on at most
-    ``max_training_rows`` findings, chosen by hash. Those without a label are skipped; unless both
-    labels occur there is nothing to learn, and the filter keeps every candidate.
+    ``max_training_rows`` different findings, chosen by hash. Those without a label are skipped;
+    unless both labels occur there is nothing to learn, and the filter keeps every candidate.
     """
     label = F.col("is_secret").cast("boolean").cast("double").alias("label")
     labelled = findings.select(*map(or_empty, FINDING_COLUMNS), label).dropna()
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_training_rows)
+    sample = least_hashes(materialize(labelled.distinct()), max_training_rows, *labelled.columns)
     shared = sample.repartition(cores(findings.sparkSession))
     examples = materialize(shared.select("label", _feature_vector(dictionary)))
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
