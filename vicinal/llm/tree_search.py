@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vicinal.errors import InvalidArgument
 from vicinal.kernels.arrays import elements, offsets, to_matrix
 from vicinal.llm.kmeans_tree import Tree, grow_tree
+from vicinal.llm.sampling import least_hashes
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import local_frame, materialize
 from vicinal.plans.sizing import MEBIBYTE
@@ -83,7 +84,8 @@ def nearest_neighbours(
         return local_frame(spark, [], _RESULT)
     asked = materialize(_one_per_id(_usable(queries), usual.dims))
     # Of equal vectors only the first k + 1 can ever be a result, one being the query itself.
-    rows = top_per_key(_one_per_id(rows, usual.dims), ["embedding"], ["vec_id"], k + 1).drop("rank")
+    firsts = top_per_key(_one_per_id(rows, usual.dims), ["embedding"], ["vec_id"], k + 1)
+    rows = materialize(firsts.drop("rank"))
 
     sample = _sample(rows, max(1, search.sample_bytes // (8 * usual.dims)))
     grown = grow_tree(to_matrix(sample["embedding"]), search.branching, search.leaf_rows)
@@ -116,7 +118,7 @@ def _one_per_id(rows: DataFrame, dims: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
+    return least_hashes(rows, size, "vec_id").toArrow()
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
