@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.buffers import block_slices, text_blocks
 from vicinal.llm.rows import id_and_text, or_empty
+from vicinal.llm.sampling import least_hashes
 from vicinal.llm.subwords import subwords
 from vicinal.plans.scratch import materialize
 
@@ -151,8 +152,9 @@ def _chosen_labels(docs: DataFrame, labels: DataFrame, training: Training) -> Da
     by_document = typed.where("label IN (0, 1)").groupBy("doc_id")
     agreed = by_document.agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
     usable = agreed.dropna().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = usable.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
-    return drawn.orderBy("draw", "doc_id").limit(training.max_rows)
+    seeded = materialize(usable.withColumn("seed", F.lit(training.seed)))
+    chosen = least_hashes(seeded, training.max_rows, "doc_id", "seed")
+    return chosen.select("doc_id", "label", F.xxhash64("doc_id", "seed").alias("draw"))
 
 
 def _train_round(
