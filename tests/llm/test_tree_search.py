@@ -9,8 +9,10 @@ import pytest
 from tests.llm.support import rows_of, table
 from tests.support import clustered
 from vicinal.llm.jobs import embedding_neighbours
-from vicinal.llm.kmeans_tree import grow_tree
+from vicinal.llm.kmeans_tree import Tree, grow_tree
+from vicinal.llm.tree_index import index_rows
 from vicinal.llm.tree_search import TreeSearch, nearest_neighbours
+from vicinal.plans.sizing import CENTRE_BYTES
 
 VECTORS = "vec_id long, embedding array<float>, leaf string, rank string"
 
@@ -39,6 +41,29 @@ def test_few_leaves_reach_the_recall_on_clustered_vectors(spark, caplog):
     assert recall_of(hits, vectors, range(0, 6000, 10), 10) >= 0.93
 
 
+def test_the_tree_outgrows_a_tiny_sample(spark, caplog):
+    vectors = clustered(6000, 24, seed=4)
+    rows = table(spark, enumerate(vectors), VECTORS)
+    search = TreeSearch(sample_bytes=8 * 24 * 20, branching=8, leaf_rows=12)
+    with caplog.at_level(logging.INFO, "vicinal.llm.tree_search"):
+        hits = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, search)
+    visits, leaves = caplog.records[-1].args
+    # The sample alone makes two leaves, so a query would have to visit half of the tree.
+    assert leaves > 6000 / (8 * 12) and visits < 0.2 * leaves
+    assert recall_of(hits, vectors, range(0, 6000, 10), 10) >= 0.93
+
+
+def test_growth_ends_at_the_size_limit_and_at_equal_vectors(spark):
+    session = spark.newSession()
+    session.conf.set(CENTRE_BYTES.key, 10 * 8 * 8)
+    for vectors, nodes in ((clustered(500, 8, seed=5), 9), (np.ones((500, 8), np.float32), 1)):
+        rows = table(session, enumerate(vectors), "vec_id long, embedding array<float>")
+        index = index_rows(rows, grow_tree(vectors[:1].astype(float), 4, 8), 4, 8, extra_levels=6)
+        tree = Tree(*index.tree.value)
+        assert len(tree.centre) == nodes
+        assert index.sizes.tolist() == np.bincount(tree.leaf_of(vectors)).tolist()
+
+
 def test_a_crowd_of_copies_is_tiled_and_ties_go_to_small_ids(spark):
     vectors = clustered(900, 8, seed=2)
     vectors[::3] = 3 * vectors[0]

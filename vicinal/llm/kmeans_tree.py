@@ -71,27 +71,57 @@ class Tree(NamedTuple):
 def grow_tree(sample: np.ndarray, branching: int, leaf_rows: int, seed: int = 0) -> Tree:
     """Split ``sample`` by k-means into ``branching`` parts, until parts have ``leaf_rows``."""
     random = np.random.default_rng(seed)
-    members, links, leaves, pending = [np.arange(len(sample))], {}, {}, [0]
+    members, links, pending = [np.arange(len(sample))], {}, [0]
     while pending:
         node = pending.pop()
         rows = members[node]
         labels = _k_means(sample[rows], min(branching, -(-len(rows) // leaf_rows)), random)
         parts = [rows[labels == label] for label in np.unique(labels)]
-        if len(parts) == 1:
-            leaves[node] = len(leaves)
-            continue
-        links[node] = (len(members), len(parts))
-        pending += range(len(members), len(members) + len(parts))
-        members += parts
-    nodes = range(len(members))
-    return Tree(
-        np.array([sample[rows].mean(axis=0) for rows in members]),
-        np.array([np.sqrt(sample[rows].var(axis=0).mean()) for rows in members]),
-        *np.array([links.get(node, (0, 0)) for node in nodes]).T,
-        np.array([leaves.get(node, -1) for node in nodes]),
+        if len(parts) > 1:
+            links[node] = (len(members), len(parts))
+            pending += range(len(members), len(members) + len(parts))
+            members += parts
+    first_child, children = np.array([links.get(node, (0, 0)) for node in range(len(members))]).T
+    return _numbered(*_described(sample[rows] for rows in members), first_child, children)
+
+
+def split_leaf(sample: np.ndarray, branching: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and spreads of a leaf's children; none if its ``sample`` is all one vector."""
+    labels = _k_means(sample, branching, np.random.default_rng(seed))
+    centres, spreads = _described(sample[labels == label] for label in np.unique(labels))
+    return (centres, spreads) if len(centres) > 1 else (centres[:0], spreads[:0])
+
+
+def graft(tree: Tree, leaves: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> Tree:
+    """``tree`` with one new child for each entry of the sorted ``leaves``."""
+    split, starts, counts = np.unique(leaves, return_index=True, return_counts=True)
+    parents = np.argsort(tree.leaf)[-tree.leaves :][split]
+    first_child, children = np.pad([tree.first_child, tree.children], ((0, 0), (0, len(leaves))))
+    first_child[parents], children[parents] = len(tree.leaf) + starts, counts
+    return _numbered(
+        np.vstack([tree.centre, centres]), np.hstack([tree.spread, spreads]), first_child, children
     )
 
 
+def _described(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    centres, variances = zip(*((part.mean(axis=0), part.var(axis=0).mean()) for part in parts))
+    return np.array(centres), np.sqrt(variances)
+
+
+def _numbered(
+    centre: np.ndarray, spread: np.ndarray, first_child: np.ndarray, children: np.ndarray
+) -> Tree:
+    depth_first, pending = [], [0]
+    while pending:
+        node = pending.pop()
+        pending += range(first_child[node], first_child[node] + children[node])
+        if not children[node]:
+            depth_first.append(node)
+    leaf = np.full(len(children), -1)
+    leaf[depth_first] = range(len(depth_first))
+    return Tree(centre, spread, first_child, children, leaf)
+
+
 def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Each point's cluster after Lloyd's rounds from k-means++ seeds; equal points never part."""
     seeds = [points[random.integers(len(points))]]

@@ -23,6 +23,7 @@ from vicinal.errors import InvalidArgument
 from vicinal.kernels.arrays import elements, offsets, to_matrix
 from vicinal.llm.kmeans_tree import Tree, grow_tree
 from vicinal.llm.sampling import least_hashes
+from vicinal.llm.tree_index import index_rows
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import local_frame, materialize
 from vicinal.plans.sizing import MEBIBYTE
@@ -43,16 +44,18 @@ _STANDARD_ERRORS = 2
 class TreeSearch:
     """The settings of :func:`nearest_neighbours`.
 
-    The tree has ``branching`` children a node and is fitted on at most ``sample_bytes`` of
-    vectors, chosen by hash, with up to ``leaf_rows`` of those in a leaf. Up to ``pilots`` queries,
-    also chosen by hash, calibrate the walk until ``recall`` holds with two standard errors to
-    spare. A task gets about ``tile_rows`` rows and ``tile_queries`` queries at a time.
+    The tree has ``branching`` children a node. Its top is fitted on at most ``sample_bytes`` of
+    vectors, chosen by hash, with up to ``leaf_rows`` of those in a leaf; :func:`index_rows` adds
+    up to ``extra_levels`` where the whole table crowds a leaf. Up to ``pilots`` queries, also
+    chosen by hash, calibrate the walk until ``recall`` holds with two standard errors to spare.
+    A task gets about ``tile_rows`` rows and ``tile_queries`` queries at a time.
     """
 
     recall: float = 0.95
     branching: int = 16
     leaf_rows: int = 48
     sample_bytes: int = 16 * MEBIBYTE
+    extra_levels: int = 6
     pilots: int = 256
     tile_rows: int = 4096
     tile_queries: int = 2048
@@ -88,17 +91,10 @@ def nearest_neighbours(
     rows = materialize(firsts.drop("rank"))
 
     sample = _sample(rows, max(1, search.sample_bytes // (8 * usual.dims)))
-    grown = grow_tree(to_matrix(sample["embedding"]), search.branching, search.leaf_rows)
-    tree = spark.sparkContext.broadcast(tuple(grown))
-
-    @F.arrow_udf("int")
-    def leaf_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(Tree(*tree.value).leaf_of(to_matrix(embeddings)))
-
-    indexed = materialize(rows.withColumn("leaf", leaf_of("embedding")))
-    counted = indexed.groupBy("leaf").count().toArrow()
-    sizes = np.zeros(grown.leaves, np.int64)
-    sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+    top = grow_tree(to_matrix(sample["embedding"]), search.branching, search.leaf_rows)
+    shape = search.branching, search.leaf_rows, search.extra_levels
+    tree, indexed, sizes = index_rows(rows, top, *shape)
+    grown = Tree(*tree.value)
 
     visits = _calibrated_visits(grown, indexed, _sample(asked, search.pilots), k, search.recall)
     _log.info("each query visits %d of %d leaves", visits, grown.leaves)
@@ -141,7 +137,7 @@ def _calibrated_visits(
     truth = _best(indexed.mapInArrow(brute_force, _HITS), k).select("query_id", "leaf").toArrow()
     asker, leaf = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
     turns = [
-        np.argsort(list(tree.best_bins(query)))[leaf[asker == own]]
+        _turns(tree.best_bins(query), leaf[asker == own].tolist())
         for own, query in zip(ids, queries)
         if own in asker
     ]
@@ -154,6 +150,14 @@ def _calibrated_visits(
     return tree.leaves
 
 
+def _turns(walk: Iterator[int], leaves: list[int]) -> np.ndarray:
+    """When a walk reaches each of the ``leaves``; it is followed no further than the last."""
+    wanted = set(leaves)
+    reached = ((leaf, turn) for turn, leaf in enumerate(walk) if leaf in wanted)
+    turn_of = dict(islice(reached, len(wanted)))
+    return np.array([turn_of[leaf] for leaf in leaves])
+
+
 def _search_leaves(
     indexed: DataFrame,
     asked: DataFrame,
