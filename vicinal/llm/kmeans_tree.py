@@ -55,16 +55,16 @@ class Tree(NamedTuple):
         """
         scaled = query / np.abs(query).max()
         direction = scaled / np.linalg.norm(scaled)
-        queue = [(0.0, 0)]
+        queue = [(0.0, 0, int(self.leaf[0]))]
         while queue:
-            _, node = heapq.heappop(queue)
-            first, children = self.first_child[node], self.children[node]
-            if not children:
-                yield int(self.leaf[node])
+            _, node, leaf = heapq.heappop(queue)
+            if leaf >= 0:
+                yield leaf
                 continue
-            below = slice(first, first + children)
-            promise = self.centre[below] @ direction + _DEVIATIONS * self.spread[below]
-            for entry in zip((-promise).tolist(), range(first, first + children)):
+            first = self.first_child.item(node)
+            end = first + self.children.item(node)
+            cost = -_DEVIATIONS * self.spread[first:end] - self.centre[first:end] @ direction
+            for entry in zip(cost.tolist(), range(first, end), self.leaf[first:end].tolist()):
                 heapq.heappush(queue, entry)
 
 

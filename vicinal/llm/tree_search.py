@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
-from vicinal.kernels.arrays import elements, offsets, to_matrix
+from vicinal.kernels.arrays import offsets, to_matrix, whole
+from vicinal.kernels.masks import overlaps
 from vicinal.llm.kmeans_tree import Tree, grow_tree
 from vicinal.llm.sampling import least_hashes
 from vicinal.llm.tree_index import index_rows
@@ -132,7 +133,8 @@ def _calibrated_visits(
     def brute_force(batches: Batches) -> Batches:
         for batch in batches:
             rows = to_matrix(batch["embedding"])
-            yield _hits(ids, queries, batch, rows, *_shortlist(queries, rows, k + 1)[:2], k)
+            close = _shortlist(queries, rows, k + 1, lambda some: queries[some] @ rows.T)
+            yield _hits(ids, queries, batch, rows, *close, k)
 
     truth = _best(indexed.mapInArrow(brute_force, _HITS), k).select("query_id", "leaf").toArrow()
     asker, leaf = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
@@ -189,8 +191,10 @@ def _search_leaves(
                 some = batch.slice(start, _QUERIES_AT_ONCE)
                 walks = [walk(query) for query in to_matrix(some["embedding"])]
                 query, leaf = np.repeat(range(len(some)), [*map(len, walks)]), np.hstack(walks)
-                stops, counts = np.unique([query, shard_of[leaf]], axis=1, return_counts=True)
-                sent = some.take(stops[0]).append_column("shard", pa.array(stops[1], pa.int32()))
+                stops = query * len(sizes) + shard_of[leaf]
+                _, first, counts = np.unique(stops, return_index=True, return_counts=True)
+                shards = pa.array(shard_of[leaf[first]])
+                sent = some.take(query[first]).append_column("shard", shards)
                 yield sent.append_column("leaves", pa.ListArray.from_arrays(offsets(counts), leaf))
 
     routed_type = asked.selectExpr("*", "int(NULL) AS shard", "array(int(NULL)) AS leaves").schema
@@ -222,41 +226,37 @@ def _search_leaves(
 
 def _search_tile(asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
     """Score each leaf of a tile against the queries that visit it, and no others."""
+    held = held.sort_by("leaf")
     queries, rows = to_matrix(asking["embedding"]), to_matrix(held["embedding"])
-    visited, visitor = elements(asking["leaves"])
-    visited, row_leaf = visited.to_numpy(), held["leaf"].to_numpy()
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    for leaf in np.intersect1d(visited, row_leaf):
-        visitors, members = visitor[visited == leaf], np.flatnonzero(row_leaf == leaf)
-        query, row, score = _shortlist(queries[visitors], rows[members], k + 1)
-        found.append((visitors[query], members[row], score))
-    query, row, score = map(np.concatenate, zip(*found))
-    near = _near_the_top(query, score, k + 1, _rounding_error(queries, rows))
-    ids = asking["vec_id"].to_numpy()
-    return pa.Table.from_batches([_hits(ids, queries, held, rows, query[near], row[near], k)])
+    leaves, starts = np.unique(held["leaf"].to_numpy(), return_index=True)
+    visits = overlaps(whole(asking["leaves"]), pa.array(leaves))
+
+    def products(some: slice) -> np.ndarray:
+        found = np.full((len(queries[some]), len(rows)), -np.inf)
+        for visitors, start, end in zip(visits[some].T, starts, [*starts[1:], len(rows)]):
+            found[visitors, start:end] = queries[some][visitors] @ rows[start:end].T
+        return found
+
+    close = _shortlist(queries, rows, k + 1, products)
+    return pa.table(_hits(asking["vec_id"].to_numpy(), queries, held, rows, *close, k))
 
 
 def _shortlist(
-    queries: np.ndarray, rows: np.ndarray, keep: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, row and product of each query's ``keep`` best rows, and of any that may tie them."""
-    found, step = [], max(1, _SCORES_AT_ONCE // len(rows))
-    for start in range(0, len(queries), step):
-        some = queries[start : start + step]
-        products = some @ rows.T
-        cut = max(0, len(rows) - keep)
-        least = np.partition(products, cut, axis=1)[:, cut] - _rounding_error(some, rows)
-        query, row = np.nonzero(products >= least[:, None])
-        found.append((start + query, row, products[query, row]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _near_the_top(query: np.ndarray, score: np.ndarray, keep: int, error: np.ndarray) -> np.ndarray:
-    order = np.lexsort((-score, query))
-    last = order[_positions(query[order]) == keep - 1]
-    least = np.full(len(error), -np.inf)
-    least[query[last]] = score[last]
-    return score >= (least - error)[query]
+    queries: np.ndarray, rows: np.ndarray, keep: int, products: Callable[[slice], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Query and row of each query's ``keep`` best rows, and of any that may tie them.
+
+    ``products`` scores a slice of the queries, with minus infinity for the rows they do not meet.
+    """
+    found, width = [np.zeros(0, int)], max(1, len(rows))
+    step, cut = max(1, _SCORES_AT_ONCE // width), max(0, len(rows) - keep)
+    errors = _rounding_error(queries, rows)
+    for start in range(0, len(queries) if len(rows) else 0, step):
+        some = slice(start, start + step)
+        scores = products(some)
+        least = np.partition(scores, cut, axis=1)[:, cut] - errors[some]
+        found.append(start * width + np.flatnonzero(scores >= np.nan_to_num(least)[:, None]))
+    return np.divmod(np.concatenate(found), width)
 
 
 def _rounding_error(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
