@@ -17,6 +17,10 @@ BLOCK_QUERIES = 256
 BLOCK_DOCUMENTS = 4096
 # Groups smaller than this are scored together and told apart by a mask.
 _SMALL_GROUP = 128
+# A block is copied without its idle rows and columns if that leaves at most this share of it.
+_WORTH_COPYING = 0.7
+
+Meeting = tuple[np.ndarray, pa.Table, pa.Table, np.ndarray | None]
 
 
 def best_matches(
@@ -62,7 +66,7 @@ def match_counts(
 
 def _meetings(
     queries: pa.Table, blocks: Iterable[pa.Table], masks: Mapping[str, Mask]
-) -> Iterator[tuple[np.ndarray, pa.Table, pa.Table, np.ndarray | None]]:
+) -> Iterator[Meeting]:
     """Query rows, those queries, documents and the allowed pairs (None: all), block by block."""
     for askers, run, mixed in _runs(queries, blocks):
         for first in range(0, len(askers), BLOCK_QUERIES):
@@ -74,7 +78,21 @@ def _meetings(
                 for name, mask in masks.items():
                     passing = mask(whole(asked[name]), whole(documents[name]))
                     allowed = passing if allowed is None else allowed & passing
-                yield rows, asked, documents, allowed
+                if allowed is None:
+                    yield rows, asked, documents, None
+                elif allowed.any():
+                    yield _narrowed(rows, asked, documents, allowed)
+
+
+def _narrowed(
+    rows: np.ndarray, asked: pa.Table, documents: pa.Table, allowed: np.ndarray
+) -> Meeting:
+    """A block without the queries and documents that are in no allowed pair."""
+    asking, passing = allowed.any(axis=1), allowed.any(axis=0)
+    if asking.mean() * passing.mean() > _WORTH_COPYING:
+        return rows, asked, documents, allowed
+    kept = allowed[asking][:, passing]
+    return rows[asking], asked.filter(asking), documents.filter(passing), kept
 
 
 def _runs(

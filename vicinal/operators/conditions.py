@@ -1,6 +1,7 @@
 """Filters that differ from query to query within one batch.
 
-A filter shared by the whole batch belongs on the documents instead, where it reaches the scan.
+What all queries of a small batch rule out is filtered at the scan. For a batch of any size, a
+filter that all its queries share belongs on the documents instead.
 """
 
 from __future__ import annotations

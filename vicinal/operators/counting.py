@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from vicinal.kernels.selection import match_counts
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.pushdown import admissible, coarsened
 from vicinal.plans.blocks import broadcast_blocks, shuffle_blocks
 from vicinal.plans.scratch import materialize
 from vicinal.plans.sizing import collect_if_small
@@ -21,26 +22,27 @@ _FILTER_BYTES = 256
 def count_matches(documents: DataFrame, batch: QueryBatch) -> DataFrame:
     """``(id, match_count)``: how many documents pass each query's conditions; no row for none."""
     profiles = documents.select(F.lit(0).alias("label"), *batch.stored_columns())
-    weighted = profiles.withColumn("weight", F.lit(1))
-    return batch.named(_count(weighted, batch).drop("label"))
+    return batch.named(count_labelled(profiles, batch).drop("label"))
 
 
 def count_labelled(profiles: DataFrame, batch: QueryBatch) -> DataFrame:
     """``(query_id, label, match_count)`` for rows of an integer ``label`` and filter columns.
 
-    Equal rows are counted first and tested once, which pays for coarse fields such as a year.
+    Rows that the queries do not tell apart are counted first and tested once.
     """
-    return _count(profiles.groupBy(profiles.columns).agg(F.count("*").alias("weight")), batch)
-
-
-def _count(weighted: DataFrame, batch: QueryBatch) -> DataFrame:
-    queries, reduce = batch.but(k=1).rows(), partial(match_counts, masks=batch.masks())
+    queries, masks = batch.but(k=1).rows(), batch.masks()
+    reduce = partial(match_counts, masks=masks)
     schema = T.StructType([queries.schema["query_id"]]).add("label", "integer")
     schema = schema.add("matches", "long").toNullable()
     small = collect_if_small(queries, _FILTER_BYTES)
     if small is None:
-        keyed = materialize(weighted.withColumn(KEY, F.monotonically_increasing_id()))
+        keyed = materialize(_weighted(profiles).withColumn(KEY, F.monotonically_increasing_id()))
         counts = shuffle_blocks(keyed, materialize(queries), reduce, schema, _FILTER_BYTES)
     else:
-        counts = broadcast_blocks(weighted, small, reduce, schema)
+        coarse = coarsened(admissible(profiles, small, masks), small, masks)
+        counts = broadcast_blocks(_weighted(coarse), small, reduce, schema)
     return counts.rows.groupBy("query_id", "label").agg(F.sum("matches").alias("match_count"))
+
+
+def _weighted(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(profiles.columns).agg(F.count("*").alias("weight"))

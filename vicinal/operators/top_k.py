@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from vicinal.kernels.masks import Mask
 from vicinal.kernels.measures import Measure, dense_measure, sparse_measure
 from vicinal.kernels.selection import best_matches
+from vicinal.operators.pushdown import admissible
 from vicinal.plans.blocks import Reducer, Summaries, broadcast_blocks, shuffle_blocks
 from vicinal.plans.joins import salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
@@ -69,6 +70,7 @@ def top_k_join(documents: DataFrame, queries: DataFrame, scoring: Scoring) -> Da
     small = collect_if_small(queries, scoring.row_bytes)
     if small is None:
         return hit_rows(hit_lists(documents, queries, scoring), F.col("hits"))
+    documents = admissible(documents, small, scoring.masks)
     partial = broadcast_blocks(documents, small, scoring.reducer(), _schema(documents, queries))
     return _merge(partial, scoring)
 
