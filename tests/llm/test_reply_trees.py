@@ -10,7 +10,7 @@ from tests.llm.support import in_order, rows_of, runs_python, table
 from vicinal.errors import InvalidArgument
 from vicinal.llm.chat_template import ChatTemplate
 from vicinal.llm.jobs import chat_round_trip
-from vicinal.llm.reply_trees import format_reply_trees
+from vicinal.llm.reply_trees import as_reply_chains, format_reply_trees
 
 MESSAGES = """conv_id long, message_id long, parent_id int, role string, text string, score double,
     node int, rank int"""
@@ -104,5 +104,21 @@ def test_a_log_is_read_back_as_it_was_written(spark):
     assert rows_of(found) == in_order(digests(*chat) for chat in chats.items())
 
 
+def test_a_log_becomes_one_chain_across_gaps_ties_and_nulls(either):
+    least, most = -(2**63), 2**63 - 1
+    logs = {1: [least, -1, 0, 1, 1, 1, 2, 3, 7, most, None, None], 2: [None], None: [4, 5, None]}
+    rows = [
+        (key, turn, "user", f"{place:02d}")
+        for key, turns in logs.items()
+        for place, turn in enumerate(turns)
+    ]
+    messages = as_reply_chains(table(either, rows, TURNS)).collect()
+    text_of = {(each.conv_id, each.message_id): each.text for each in messages}
+    replies = [(m.conv_id, m.text, text_of.get((m.conv_id, m.parent_id))) for m in messages]
+    assert in_order(replies) == in_order(
+        (key, text, f"{int(text) - 1:02d}" if int(text) else None) for key, _, _, text in rows
+    )
+
+
 def test_no_conversations(spark):
     assert chat_round_trip(table(spark, [], TURNS)).count() == 0

@@ -2,38 +2,54 @@
 
 Messages are ``(conv_id, message_id, parent_id, role, text, score)``, with ids that are unique
 within a ``conv_id``. Repeated self-joins double the distance that each message can jump towards
-its root, so a tree of depth d takes log d rounds. Only ids go through them; texts are joined to
-the chosen paths alone. Everything here is built from DataFrame functions.
+its root, so a tree of depth d takes log d rounds. Only ids go through them; texts are shuffled
+once, to meet the chosen paths. Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
 from vicinal.llm.chat_template import ChatTemplate
 from vicinal.llm.rows import or_empty
-from vicinal.plans.joins import salted_join
+from vicinal.plans.joins import broadcast_if_small, salted_join, salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
+from vicinal.plans.sizing import ROWS_PER_SALT
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Messages from a plain log ``(conv_id, turn, role, text)``: each replies to the one before.
 
-    Every row is kept, repeated ones too. Rows with the same turn follow each other by role and
-    then text, and those with a null turn come last.
+    A message's id is ``(turn, place)``. Every row is kept, repeated ones too: rows with the same
+    turn take their places by role and then text, and those with a null turn come last. A row that
+    simply follows the turn before it knows its parent, so its text stays where it is.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    filled = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    return filled.withColumn("message_id", F.row_number().over(order)).selectExpr(
-        "conv_id",
-        "message_id",
-        "nullif(message_id - 1, 0) AS parent_id",
+    slot, turn = F.struct("conv_id", "turn").alias("slot"), F.col("slot.turn")
+    rows = turns.select(slot, or_empty("role"), or_empty("text"))
+    in_order = Window.partitionBy("slot.conv_id").orderBy(F.asc_nulls_last(turn))
+    before = F.lag(_chain_id(turn, F.col("count"))).over(in_order).alias("before")
+    one_less = F.try_subtract(turn, F.lit(1))
+    usual = F.when(one_less.isNotNull(), _chain_id(one_less, F.lit(1)))
+    slots = rows.groupBy("slot").count().select("*", before)
+    after_gap = F.isnotnull("before") & ~usual.eqNullSafe(F.col("before"))
+    irregular = materialize(slots.where(after_gap | (F.col("count") > 1)).drop("count"))
+    irregular = broadcast_if_small(irregular)
+
+    among_ties = F.row_number().over(Window.partitionBy("slot").orderBy("role", "text"))
+    plain = rows.join(irregular, "slot", "left_anti").select("*", usual, F.lit(1))
+    placed = rows.join(irregular, "slot").withColumn("place", among_ties).union(plain)
+    place = F.col("place")
+    parent = F.when(place > 1, _chain_id(turn, place - 1)).otherwise(F.col("before"))
+    return placed.select(
+        "slot.conv_id",
+        _chain_id(turn, place).alias("message_id"),
+        parent.alias("parent_id"),
         "role",
         "text",
-        "double(NULL) AS score",
+        F.lit(None).cast("double").alias("score"),
     )
 
 
@@ -62,16 +78,22 @@ def format_reply_trees(
         or_empty("role"),
         or_empty("text"),
     )
-    links = materialize(_least_per_node(named, "parent_id", "score"))
+    least = named.groupBy("node").agg(F.min(F.struct("parent_id", "score")).alias("least"))
+    links = materialize(least.select("node", "least.*"))
     steps = materialize(_root_to_leaf_paths(links))
-    chosen = _best_branches(steps, links, branches)
-    texts = _least_per_node(named, "parent_id", "score", "role", "text").drop("score")
-    return _formatted(steps.join(chosen, "leaf").join(texts, "node"), template)
+    chosen = steps.join(_best_branches(steps, links, branches), "leaf")
 
+    step = F.struct("rank", F.col("leaf.id").alias("leaf_id"), "score", "n_turns", "height")
+    texts = named.select("node.*", F.struct("parent_id", "score", "role", "text").alias("message"))
+    both = texts.unionByName(chosen.select("node.*", step.alias("step")), allowMissingColumns=True)
+    sized = salts_for_hot_keys(texts, F.col("conv_id"), ROWS_PER_SALT.of(texts.sparkSession))(both)
+    # One shuffle by tree serves every later step. A huge tree goes by message and then by path.
+    ordinary, huge = sized.where("_salts = 1").repartition("conv_id"), sized.where("_salts > 1")
+    return _formatted(ordinary, template).union(_formatted(huge, template))
 
-def _least_per_node(named: DataFrame, *columns: str) -> DataFrame:
-    least = named.groupBy("node").agg(F.min(F.struct(*columns)).alias("least"))
-    return least.select("node", "least.*")
+
+def _chain_id(turn: Column, place: Column) -> Column:
+    return F.struct(turn.alias("turn"), place.cast("long").alias("place"))
 
 
 def _root_to_leaf_paths(links: DataFrame) -> DataFrame:
@@ -120,10 +142,15 @@ def _best_branches(steps: DataFrame, links: DataFrame, branches: int) -> DataFra
     return top_per_key(paths, [F.col("leaf.conv_id")], order, branches)
 
 
-def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+def _formatted(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Conversations from rows ``(conv_id, id)`` that hold a ``message`` or a path's ``step``."""
+    met = rows.groupBy("conv_id", "id").agg(
+        F.min("message").alias("message"), F.collect_list("step").alias("steps")
+    )
+    turns = met.select("conv_id", "message.role", "message.text", F.inline("steps"))
     header, body = template.header(F.col("role")), template.escape(F.col("text"))
     parts = turns.withColumns({"header": header, "body": body}).drop("text")
-    root_first = Window.partitionBy("leaf").orderBy(F.desc("height"))
+    root_first = Window.partitionBy("conv_id", "rank").orderBy(F.desc("height"))
     closing = F.length(template.footer())
     size = F.length("header") + F.length("body") + closing
     placed = parts.withColumn("end", F.sum(size).over(root_first) - closing)
@@ -131,10 +158,7 @@ def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     trained = F.when(F.col("role").isin(*template.trained_roles), span)
     turn = F.struct("end", F.concat("header", "body", template.footer()).alias("turn"))
-    gathered = placed.groupBy("leaf", "rank", "score", "n_turns").agg(
+    return placed.groupBy("conv_id", "rank", "leaf_id", "score", "n_turns").agg(
         F.concat_ws("", F.sort_array(F.collect_list(turn))["turn"]).alias("formatted"),
         F.sort_array(F.collect_list(trained)).alias("loss_spans"),
     )
-    return gathered.selectExpr(
-        "leaf.conv_id", "rank", "leaf.id AS leaf_id", "score", "n_turns", "formatted", "loss_spans"
-    )
