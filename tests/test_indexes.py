@@ -145,7 +145,9 @@ def test_near_copies_do_not_fool_the_calibration(spark, tmp_path):
 def test_filters_keep_recall_and_result_size(documents, batch, path):
     index = IvfIndex.create(documents, VEC, path, include=["year", "site"])
     hits = index.search(batch.but(where=[at_least("year", "since")], within="site"))
-    assert "PushedFilters: [In(cell" in physical_plan(hits)
+    pushed = physical_plan(hits).split("PushedFilters: ")[1].split("ReadSchema")[0]
+    for each in ("In(cell", "In(fields.site", "GreaterThanOrEqual(fields.year"):
+        assert each in pushed
     since, site = (np.array(batch.frame.toArrow()[name])[:, None] for name in ("since", "site"))
     visible = (np.arange(6000) >= since) & (np.arange(6000) % 7 == site)
     distances = np.where(visible, true_distances("cosine", ASKED, STORED), np.inf)
