@@ -66,6 +66,16 @@ def test_orphans_loops_and_repeats(spark):
     ]
 
 
+def test_a_hub_under_an_absent_parent_is_split_and_loses_no_branch(cramped):
+    rows = [(1, 0, 999, "user", "q", None), (1, 1, 0, "user", "hub", None)]
+    rows += [(1, n, 1, "assistant", str(n), float(n)) for n in range(2, 42)]
+    found = format_reply_trees(table(cramped, rows, MESSAGES), 50, ChatTemplate("<t>", "</t>"))
+    start = "<t>user\nq</t>\n<t>user\nhub</t>\n<t>assistant\n"
+    assert rows_of(found, "rank", "n_turns", "formatted") == in_order(
+        (42 - n, 3, f"{start}{n}</t>\n") for n in range(2, 42)
+    )
+
+
 def test_escaped_texts_hold_no_control_string(spark):
     chance, template = random.Random(0), ChatTemplate()
     texts = [("".join(chance.choices(HOSTILE, k=8)),) for _ in range(2000)]

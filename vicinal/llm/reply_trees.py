@@ -8,17 +8,22 @@ once, to meet the chosen paths. Everything here is built from DataFrame function
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
 from vicinal.llm.chat_template import ChatTemplate
 from vicinal.llm.rows import or_empty
-from vicinal.plans.joins import broadcast_if_small, salted_join, salts_for_hot_keys
+from vicinal.plans.joins import broadcast_if_small, lookup_join, salted_join, salts_for_hot_keys
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
 from vicinal.plans.sizing import ROWS_PER_SALT
 
+Join = Callable[[DataFrame, DataFrame, str, str, str], DataFrame]
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Messages from a plain log ``(conv_id, turn, role, text)``: each replies to the one before.
@@ -78,15 +83,18 @@ def format_reply_trees(
         or_empty("role"),
         or_empty("text"),
     )
-    least = named.groupBy("node").agg(F.min(F.struct("parent_id", "score")).alias("least"))
-    links = materialize(least.select("node", "least.*"))
-    steps = materialize(_root_to_leaf_paths(links))
-    chosen = steps.join(_best_branches(steps, links, branches), "leaf")
+    texts = named.select("node.*", F.struct("parent_id", "score", "role", "text").alias("message"))
+    links = materialize(_links(named))
+    trees = links.select("node.conv_id")
+    with_salts = salts_for_hot_keys(trees, F.col("conv_id"), ROWS_PER_SALT.of(trees.sparkSession))
+    # A hot message or path can only lie in a huge tree, so without one no key has to be counted.
+    join = _plain_join if with_salts(trees).where("_salts > 1").isEmpty() else salted_join
+    steps = _root_to_leaf_paths(links, join)
+    chosen = join(steps, _best_branches(steps, links, branches), "leaf", "node", "inner")
 
     step = F.struct("rank", F.col("leaf.id").alias("leaf_id"), "score", "n_turns", "height")
-    texts = named.select("node.*", F.struct("parent_id", "score", "role", "text").alias("message"))
     both = texts.unionByName(chosen.select("node.*", step.alias("step")), allowMissingColumns=True)
-    sized = salts_for_hot_keys(texts, F.col("conv_id"), ROWS_PER_SALT.of(texts.sparkSession))(both)
+    sized = with_salts(both)
     # One shuffle by tree serves every later step. A huge tree goes by message and then by path.
     ordinary, huge = sized.where("_salts = 1").repartition("conv_id"), sized.where("_salts > 1")
     return _formatted(ordinary, template).union(_formatted(huge, template))
@@ -96,48 +104,66 @@ def _chain_id(turn: Column, place: Column) -> Column:
     return F.struct(turn.alias("turn"), place.cast("long").alias("place"))
 
 
-def _root_to_leaf_paths(links: DataFrame) -> DataFrame:
-    """``(leaf, node, height)`` for every node on every path; the leaf itself has height 0."""
-    parent = F.struct("node.conv_id", "parent_id").cast(dict(links.dtypes)["node"]).alias("up")
-    replies = links.where("parent_id IS NOT NULL").select("node", parent)
-    present = links.selectExpr("node AS up")
-    jumps, rootless = _jump_tables(salted_join(replies, present, "up", "node", "left_semi"))
+def _plain_join(rows: DataFrame, table: DataFrame, key: str, _: str, how: str) -> DataFrame:
+    return rows.join(table, key, how)
 
-    inner = replies.selectExpr("up AS node").union(rootless.select("node")).distinct()
-    leaves = links.join(inner, "node", "left_anti")
-    paths = leaves.selectExpr("node AS leaf", "node", "0L AS height")
-    # Each height is one sum of powers of two, so taking or leaving each jump reaches it once.
-    for power, jump in reversed(list(enumerate(jumps))):
-        both = f"array(struct(node, height), struct(up AS node, height + {1 << power} AS height))"
-        reached = paths.join(jump, "node", "left").selectExpr("leaf", f"inline({both})")
-        paths = reached.where("node IS NOT NULL")
-    return paths
+
+def _links(named: DataFrame) -> DataFrame:
+    """``(node, up, score, present, answered)`` for each message and each parent that is named."""
+
+    def node(parent_id: str) -> Column:
+        named_parent = F.struct("node.conv_id", parent_id).cast(dict(named.dtypes)["node"])
+        return F.when(F.isnotnull(parent_id), named_parent)
+
+    own = named.select("node", F.struct("parent_id", "score").alias("link"))
+    least = materialize(own.groupBy("node").agg(F.min("link").alias("link")))
+    parents = least.select(node("link.parent_id").alias("node")).dropna()
+    met = least.unionByName(parents, allowMissingColumns=True).groupBy("node")
+    return met.agg(F.min("link").alias("link"), F.expr("any(link IS NULL) AS answered")).select(
+        "node",
+        node("link.parent_id").alias("up"),
+        "link.score",
+        F.isnotnull("link").alias("present"),
+        "answered",
+    )
 
 
-def _jump_tables(parents: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """``(node, up)`` for ancestors 1, 2, 4, ... steps up, and the nodes that have no last one.
+def _root_to_leaf_paths(links: DataFrame, join: Join) -> DataFrame:
+    """``(leaf, node, height)`` for every node on every path; the leaf itself has height 0.
 
-    In a forest each table is smaller than the one before, so one that is not holds only loops.
+    A row ``(start, node, height)`` is a step of the path from the leaf ``start``, or, if it has no
+    height, a jump of ``stride`` steps. One self-join a round sends every row over the jump that
+    starts at its node, which doubles both the jumps and the paths. A step with no jump is done.
     """
-    jumps, jump = [], materialize(parents)
-    size = jump.count()
-    while size:
-        onward = jump.selectExpr("node AS up", "up AS further")
-        doubled = materialize(jump.join(onward, "up").selectExpr("node", "further AS up"))
-        left = doubled.count()
-        if left == size:
-            break
-        jumps.append(jump)
-        jump, size = doubled, left
-    return jumps, jump
+    replies = links.where("up IS NOT NULL")
+    jumps = replies.selectExpr("node AS start", "up AS node", "bigint(NULL) AS height")
+    leaves = links.where("NOT answered").selectExpr("node AS start", "node", "0L AS height")
+    rows, done = jumps.union(leaves), []
+    stride, size, size_before = 1, jumps.count(), None
+    # In a forest each round leaves fewer jumps, so those that stay as many lead into loops.
+    while size not in (0, size_before):
+        onward = jumps.selectExpr("start AS node", "node AS up")
+        stays = "struct(if(height IS NULL, NULL, node) AS node, height, up IS NULL AS done)"
+        moves = f"struct(up AS node, height + {stride} AS height, false AS done)"
+        met = join(rows, onward, "node", "start", "left")
+        both = met.selectExpr("start", f"inline(array({stays}, {moves}))")
+        reached = materialize(both.where("node IS NOT NULL"))
+        done.append(reached.where("done").drop("done"))
+        rows = reached.where("NOT done").drop("done")
+        jumps = rows.where("height IS NULL")
+        stride, size, size_before = 2 * stride, jumps.count(), size
+    steps = reduce(DataFrame.union, done, rows.where("height IS NOT NULL"))
+    rooted = join(steps, jumps.select("start"), "start", "node", "left_anti") if size else steps
+    return rooted.withColumnRenamed("start", "leaf")
 
 
 def _best_branches(steps: DataFrame, links: DataFrame, branches: int) -> DataFrame:
-    scores = links.where("score IS NOT NULL").select("node", "score")
+    """``(leaf, score, n_turns, rank)``. An absent parent ends a path but is no turn of it."""
+    notable = links.where("score IS NOT NULL OR NOT present").select("node", "score", "present")
+    turns = lookup_join(steps, notable, "node", "leaf", "left").where("present IS NOT FALSE")
     # Rounding keeps the order of summation from deciding between equal branches.
     mean = F.round(F.avg("score"), 9).alias("score")
-    scored = salted_join(steps, scores, "node", "leaf", "left")
-    paths = scored.groupBy("leaf").agg(mean, F.count("*").alias("n_turns"))
+    paths = turns.groupBy("leaf").agg(mean, F.count("*").alias("n_turns"))
     order = [F.desc_nulls_last("score"), F.desc("n_turns"), "leaf"]
     return top_per_key(paths, [F.col("leaf.conv_id")], order, branches)
 
@@ -147,7 +173,8 @@ def _formatted(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     met = rows.groupBy("conv_id", "id").agg(
         F.min("message").alias("message"), F.collect_list("step").alias("steps")
     )
-    turns = met.select("conv_id", "message.role", "message.text", F.inline("steps"))
+    present = met.where("message IS NOT NULL")
+    turns = present.select("conv_id", "message.role", "message.text", F.inline("steps"))
     header, body = template.header(F.col("role")), template.escape(F.col("text"))
     parts = turns.withColumns({"header": header, "body": body}).drop("text")
     root_first = Window.partitionBy("conv_id", "rank").orderBy(F.desc("height"))
