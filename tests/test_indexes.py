@@ -241,6 +241,28 @@ def test_cell_sizes_follow_writes_and_few_writes_keep_the_centres(spark, documen
         collection.optimize()
 
 
+def test_optimize_rewrites_only_the_cells_that_writes_touched(spark, documents, path):
+    collection = Collection.create(spark, path, Schema([VEC]), documents)
+    collection.create_index("vec", "ivf", cells=40, folder_per_cell=True)
+
+    def cells_rewritten() -> int:
+        before = set(Path(path).glob("data/*/*/cell=*"))
+        collection.optimize()
+        index = collection.reopen().index("vec")
+        points = collection.documents().selectExpr("pk", "vec AS vector")
+        placed = index.stored_centres().assign(points).select("pk", "cell")
+        assert sorted(index.entries().select("pk", "cell").collect()) == sorted(placed.collect())
+        return len(set(Path(path).glob("data/*/*/cell=*")) - before)
+
+    collection.upsert(vector_frame(spark, ASKED[:2]))
+    assert 1 <= cells_rewritten() <= 4
+    collection.delete(documents.where("year IN (0, 100)"))
+    assert 1 <= cells_rewritten() <= 2
+    assert cells_rewritten() == 0
+    collection.delete(documents.where("year BETWEEN 200 AND 999"))
+    assert cells_rewritten() > 20
+
+
 def test_an_index_can_precede_the_documents(spark, documents, batch, path):
     collection = Collection.create(spark, path, Schema([VEC]))
     collection.create_index("vec")

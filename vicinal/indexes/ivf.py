@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from vicinal.operators.conditions import holds_any
 from vicinal.operators.counting import count_labelled
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import broadcast_if_small, few_values, semi_join
+from vicinal.plans.joins import broadcast_if_small, few_values, in_list_sql, semi_join
 from vicinal.plans.scratch import materialize
 from vicinal.plans.sizing import MEBIBYTE, spread, spread_for_passes
 from vicinal.schema import KEY
@@ -26,6 +27,8 @@ from vicinal.schema import KEY
 _FOLDER_BYTES = 8 * MEBIBYTE
 # Up to this many probed folders are opened by name; more are left to partition pruning.
 _MOST_NAMED_FOLDERS = 1024
+# A search looks into every part, so rewrites of single cells are merged before there are more.
+_MOST_PARTS = 16
 
 # Gives some columns of entries, followed by what the filters of a batch need.
 Describer = Callable[..., DataFrame]
@@ -89,7 +92,10 @@ class IvfIndex(VectorIndex):
                 self._append_changes(self.store.read(entries, part=part), 1)
 
     def compact(self, documents: DataFrame) -> None:
-        """Merge the entries under the same centres, unless too many vectors have changed."""
+        """Merge the entries under the same centres, unless too many vectors have changed.
+
+        Where cells have their own folders, only those that writes have touched are rewritten.
+        """
         entries, changes = self._table("entries"), self._table("changes")
         if not self.store.is_fragmented(entries):
             return
@@ -100,9 +106,13 @@ class IvfIndex(VectorIndex):
             if turnover > self.retrain_after * self.stored_centres().members.sum():
                 self.build(documents)
                 return
-        live = self.entries()
-        self.store.forget(entries)
-        self._append(live)
+        live, touched = self.entries(), self._touched_cells()
+        if touched is None:
+            self.store.forget(entries)
+            self._append(live)
+        else:
+            merged = _by_cell(live.where(in_list_sql("cell", touched)))
+            self.store.replace_partitions(entries, merged, "cell", touched)
 
     def stored_centres(self) -> Centres:
         if self.centres is None:
@@ -179,6 +189,18 @@ class IvfIndex(VectorIndex):
         together(self.store.spark, calibrate, store_sizes)
         self._record()
 
+    def _touched_cells(self) -> list[int] | None:
+        """The cells that gained or lost a vector, or None if it is time to rewrite them all."""
+        store, entries = self.store, self._table("entries")
+        appended = store.appended_parts(entries)
+        if not self.partitioned or len(store.parts(entries)) - len(appended) >= _MOST_PARTS:
+            return None
+        retired = semi_join(store.read(entries), store.retired_keys())
+        changed = [retired, *(store.read(entries, part=part) for part in appended)]
+        touched = few_values(reduce(DataFrame.union, (rows.select("cell") for rows in changed)))
+        room = self.stored_centres().frame().count() / 2 - store.replaced_partitions(entries)
+        return touched if touched is not None and len(touched) <= room else None
+
     def _describer(self, batch: QueryBatch, among: DataFrame | None) -> Describer:
         if among is None:
             return lambda entries, *columns: self._filterable(entries, batch, *columns)
@@ -212,11 +234,14 @@ class IvfIndex(VectorIndex):
         self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))
 
     def _append(self, entries: DataFrame) -> int:
-        """Write entries by cell. Rebalancing splits oversized cells."""
-        arranged = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
         folders = ["cell"] if self.partitioned else []
-        return self.store.append(self._table("entries"), arranged, folders)
+        return self.store.append(self._table("entries"), _by_cell(entries), folders)
 
     def _append_changes(self, entries: DataFrame, sign: int) -> None:
         counts = f"{sign} * count(*) AS members", "count(*) AS turnover"
         self.store.append(self._table("changes"), entries.groupBy("cell").agg(*map(F.expr, counts)))
+
+
+def _by_cell(entries: DataFrame) -> DataFrame:
+    """Entries in the order to write them. Rebalancing splits oversized cells."""
+    return entries.hint("rebalance", "cell").sortWithinPartitions("cell")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinal.errors import AlreadyExists, FailedPrecondition, NotFound
+from vicinal.plans.joins import in_list_sql
 from vicinal.plans.scratch import empty_frame
 from vicinal.schema import KEY
 from vicinal.sources.files import Folder, write_parquet
@@ -139,6 +140,18 @@ class Store:
         part = self.append(table, rows)
         self._state["tables"][table]["parts"] = [part]
 
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: list) -> None:
+        """Make ``rows`` the content of some partitions; all others keep their files.
+
+        The ``values`` of the partition ``column`` must cover the :meth:`appended_parts`.
+        """
+        appended, part = self.appended_parts(table), self.append(table, rows, [column])
+        replacement = {"part": part, "column": column, "values": values}
+        self._state["tables"][table].update(
+            parts=[each for each in self.parts(table) if each not in appended],
+            replacements=[*self._replacements(table), replacement],
+        )
+
     def forget(self, *tables: str) -> None:
         """Take tables off the list. Their files stay for readers of older versions."""
         for table in tables:
@@ -169,6 +182,14 @@ class Store:
     def parts(self, table: str) -> list[int]:
         return list(self._state["tables"].get(table, {}).get("parts", ()))
 
+    def appended_parts(self, table: str) -> list[int]:
+        """The parts that were added since the table, or partitions of it, were last written."""
+        return self.parts(table)[1 + len(self._replacements(table)) :]
+
+    def replaced_partitions(self, table: str) -> int:
+        """How many partitions were replaced since the whole table was written, with repeats."""
+        return sum(len(each["values"]) for each in self._replacements(table))
+
     def read(
         self, table: str, schema: T.StructType | None = None, part: int | None = None
     ) -> DataFrame:
@@ -196,7 +217,7 @@ class Store:
 
     def is_fragmented(self, table: str) -> bool:
         """Whether rewriting the table would merge parts or shed retired rows."""
-        return len(self.parts(table)) > 1 or self.has_retired_rows(table)
+        return bool(self.appended_parts(table)) or self.has_retired_rows(table)
 
     def has_retired_rows(self, table: str) -> bool:
         """Whether keys were retired since the table's oldest part was written."""
@@ -224,7 +245,14 @@ class Store:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/data")
         paths = (f"{self.folder.path}/{folder}" for folder in folders)
-        return reader.parquet(*paths).select(schema.names)
+        rows = reader.parquet(*paths).select(schema.names)
+        for each in self._replacements(table):
+            replaced = in_list_sql(each["column"], each["values"])
+            rows = rows.where(f"{PART} >= {each['part']} OR NOT {replaced}")
+        return rows
+
+    def _replacements(self, table: str) -> list[dict]:
+        return self._state["tables"].get(table, {}).get("replacements", [])
 
     def _next_part(self) -> int:
         return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)
