@@ -1,0 +1,29 @@
+"""Which table of a text index a search reads, and that both give the same ranking."""
+
+import pytest
+
+from tests.support import physical_plan
+from vicinal import Collection, QueryBatch, Schema, text_field
+from vicinal.operators.text import bm25_top_k
+from vicinal.plans.scratch import local_frame
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    rows = [(f"d{n}", f"{'the ' * (1 + n % 3)}w{n % 50} w{n % 40}") for n in range(200)]
+    texts = local_frame(spark, [*rows, ("blank", "")], "pk string, body string")
+    path = str(tmp_path_factory.mktemp("texts") / "stored")
+    collection = Collection.create(spark, path, Schema([text_field("body")]), texts)
+    collection.upsert({"pk": "d7", "body": "the w8 w8"})
+    return path
+
+
+@pytest.mark.parametrize("text, table", [("w7 w8 unknown", "postings"), ("the w7 w8", "bags")])
+def test_only_the_postings_of_rare_terms_are_read(either, folder, text, table):
+    collection = Collection.open(either, folder)
+    batch = QueryBatch(local_frame(either, [(1, text)], "id int, body string"), "id", 20)
+    found = collection.index("body").search(batch)
+    read = [name for name in ("postings", "bags") if f"body.{name}" in physical_plan(found)]
+    assert read == [table]
+    wanted = sorted(bm25_top_k(collection.documents(), "body", batch).collect())
+    assert wanted and sorted(found.collect()) == wanted

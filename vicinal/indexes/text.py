@@ -15,23 +15,26 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import holding_all, shared_counts, wanted_values
 from vicinal.operators.text import Totals, rank_by_bm25, term_bags, term_postings
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import key_set, restrict
+from vicinal.plans.joins import few_values, in_list_sql, restrict, semi_join
 from vicinal.plans.scratch import materialize
 from vicinal.schema import KEY, Field
 
 
 @dataclass
 class TextIndex(PostingsIndex):
-    """Postings ``(value, pk, tf, doc_length)``, document lengths, term frequencies and totals.
+    """Postings ``(value, pk, tf, doc_length)``, each document's terms, frequencies and totals.
 
     A write appends signed changes to the frequencies, so it never rewrites the dictionary.
 
     :param pattern: a regular expression for one term, such as ``UNICODE_TERM``.
+    :param common_share: a batch whose terms make up more than this share of all text scans the
+        documents' terms in place instead of shuffling postings. The results do not depend on it.
     """
 
     kind = "fts"
 
     pattern: str = ASCII_TERM
+    common_share: float = 0.05
     document_count: int = 0
     term_count: int = 0
 
@@ -50,17 +53,17 @@ class TextIndex(PostingsIndex):
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         postings, lengths, writes = [], [], []
         if removed is not None:
-            keys = key_set(removed)
-            postings.append(_signed(self.postings().join(keys, KEY, "left_semi"), -1))
-            lengths.append(_signed(self.lengths().join(keys, KEY, "left_semi"), -1))
+            gone = semi_join(self._bags(), removed.select(KEY))
+            postings.append(_signed(_postings_of(gone), -1))
+            lengths.append(_signed(gone.drop("bag"), -1))
         if added is not None:
             name = self.field.name
             bags = materialize(term_bags(added.select(KEY, name), name, self.pattern))
-            new_postings = term_postings(bags).withColumnRenamed("term", "value")
+            new_postings = _postings_of(bags)
             postings.append(_signed(new_postings, 1))
             lengths.append(_signed(bags.drop("bag"), 1))
             writes.append(lambda: self._append_postings(new_postings))
-            writes.append(lambda: self.store.append(self._table("lengths"), bags.drop("bag")))
+            writes.append(lambda: self.store.append(self._table("bags"), bags))
         together(
             self.store.spark,
             *writes,
@@ -71,7 +74,7 @@ class TextIndex(PostingsIndex):
 
     def lengths(self) -> DataFrame:
         """``(pk, doc_length)`` of every document, also those without terms."""
-        return self.store.live(self._table("lengths"))
+        return self._bags().drop("bag")
 
     def frequencies(self, only: DataFrame | None = None) -> DataFrame:
         """``(term, doc_freq, total_tf)`` of all terms in use, or of those in a one-column frame."""
@@ -103,9 +106,23 @@ class TextIndex(PostingsIndex):
             raise InvalidArgument("a text index holds no fields to filter on")
         batch = batch.but(query=self._terms_of(batch))
         asked = batch.frame.select(F.explode(batch.query))
-        bag = F.expr("collect_list(struct(value AS term, tf)) AS bag")
-        bags = self.postings(asked).repartition(KEY).groupBy(KEY, "doc_length").agg(bag)
-        return rank_by_bm25(bags, self.frequencies(asked), self.totals, batch)
+        frequencies = materialize(self.frequencies(asked))
+        return rank_by_bm25(self._bags_of(frequencies), frequencies, self.totals, batch)
+
+    def _bags(self) -> DataFrame:
+        return self.store.live(self._table("bags"))
+
+    def _bags_of(self, frequencies: DataFrame) -> DataFrame:
+        """``(pk, doc_length, bag)`` with at least these terms, from the table that costs less."""
+        asked = frequencies.select("term")
+        occurrences = frequencies.agg(F.zeroifnull(F.sum("total_tf"))).first()[0]
+        if occurrences <= self.common_share * self.term_count:
+            bag = F.expr("collect_list(struct(value AS term, tf)) AS bag")
+            return self.postings(asked).repartition(KEY).groupBy(KEY, "doc_length").agg(bag)
+        listed = few_values(asked)
+        wanted = "true" if listed is None else in_list_sql("term", listed)
+        narrowed = f"filter(bag, entry -> exists(array(entry.term), term -> {wanted}))"
+        return self._bags().withColumn("bag", F.expr(narrowed))
 
     def _terms_of(self, batch: QueryBatch) -> Column:
         return terms(batch.query_for(self.field.name), self.pattern)
@@ -123,5 +140,9 @@ class TextIndex(PostingsIndex):
         self.term_count += length or 0
 
 
+def _postings_of(bags: DataFrame) -> DataFrame:
+    return term_postings(bags).withColumnRenamed("term", "value")
+
+
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
