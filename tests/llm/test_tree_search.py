@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import rows_of, table
 from tests.support import clustered
 from vicinal.llm.jobs import embedding_neighbours
-from vicinal.llm.kmeans_tree import Tree, grow_tree
+from vicinal.llm.kmeans_tree import Tree, Walker, grow_tree
 from vicinal.llm.tree_index import index_rows
 from vicinal.llm.tree_search import TreeSearch, nearest_neighbours
 from vicinal.plans.sizing import CENTRE_BYTES
@@ -96,7 +96,7 @@ def test_nothing_to_find(spark, stored, asked):
 def test_a_walk_visits_every_leaf_once():
     sample = clustered(2000, 8, seed=3).astype(float)
     tree = grow_tree(sample, branching=4, leaf_rows=20)
-    assert sorted(tree.best_bins(sample[0])) == list(range(tree.leaves))
+    assert sorted(Walker(tree).best_bins(sample[0])) == list(range(tree.leaves))
     assert tree.children.max() == 4 and np.bincount(tree.leaf_of(sample)).max() <= 30
 
 

@@ -6,13 +6,15 @@ the number of their leaf.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 
 _ROUNDS = 12
+_READY_NODES = 1024
 # A node is ranked by the product that a row this many deviations above its centre would reach.
 _DEVIATIONS = 2.0
 
@@ -48,24 +50,37 @@ class Tree(NamedTuple):
             pending += ((first + child, rows[nearest == child]) for child in np.unique(nearest))
         return found
 
+
+class Walker:
+    """Best-bin-first walks of one tree. It keeps the nodes that walks open most ready to score."""
+
+    def __init__(self, tree: Tree) -> None:
+        self._tree = tree
+        self._branches = lru_cache(_READY_NODES)(self._read_branches)
+
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, most promising first for a large inner product with ``query``.
 
         The branches not taken wait in a priority queue, and the best of them is opened next.
         """
         scaled = query / np.abs(query).max()
-        direction = scaled / np.linalg.norm(scaled)
-        queue = [(0.0, 0, int(self.leaf[0]))]
+        weights = -np.append(scaled / np.linalg.norm(scaled), _DEVIATIONS)
+        queue = [(0.0, 0, int(self._tree.leaf[0]))]
         while queue:
-            _, node, leaf = heapq.heappop(queue)
+            _, node, leaf = heappop(queue)
             if leaf >= 0:
                 yield leaf
                 continue
-            first = self.first_child.item(node)
-            end = first + self.children.item(node)
-            cost = -_DEVIATIONS * self.spread[first:end] - self.centre[first:end] @ direction
-            for entry in zip(cost.tolist(), range(first, end), self.leaf[first:end].tolist()):
-                heapq.heappush(queue, entry)
+            extents, nodes, leaves = self._branches(node)
+            for entry in zip(extents.dot(weights).tolist(), nodes, leaves):
+                heappush(queue, entry)
+
+    def _read_branches(self, node: int) -> tuple[np.ndarray, list[int], list[int]]:
+        """The children of a node: their centres beside their spreads, and both their numbers."""
+        tree = self._tree
+        nodes = tree.first_child[node] + np.arange(tree.children[node])
+        extents = np.column_stack([tree.centre[nodes], tree.spread[nodes]])
+        return extents, nodes.tolist(), tree.leaf[nodes].tolist()
 
 
 def grow_tree(sample: np.ndarray, branching: int, leaf_rows: int, seed: int = 0) -> Tree:

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from vicinal.errors import InvalidArgument
 from vicinal.kernels.arrays import offsets, to_matrix, whole
 from vicinal.kernels.masks import overlaps
-from vicinal.llm.kmeans_tree import Tree, grow_tree
+from vicinal.llm.kmeans_tree import Tree, Walker, grow_tree
 from vicinal.llm.sampling import least_hashes
 from vicinal.llm.tree_index import index_rows
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import local_frame, materialize
-from vicinal.plans.sizing import MEBIBYTE
+from vicinal.plans.sizing import MEBIBYTE, parallelism
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,6 +37,7 @@ _HITS = "query_id long, vec_id long, score double, leaf int"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _SCORES_AT_ONCE = 1 << 20
 _QUERIES_AT_ONCE = 512
+_VISITS_PER_TASK = 1 << 19
 _WIDENING = 1.05
 _STANDARD_ERRORS = 2
 
@@ -138,8 +139,9 @@ def _calibrated_visits(
 
     truth = _best(indexed.mapInArrow(brute_force, _HITS), k).select("query_id", "leaf").toArrow()
     asker, leaf = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
+    walker = Walker(tree)
     turns = [
-        _turns(tree.best_bins(query), leaf[asker == own].tolist())
+        _turns(walker.best_bins(query), leaf[asker == own].tolist())
         for own, query in zip(ids, queries)
         if own in asker
     ]
@@ -177,19 +179,18 @@ def _search_leaves(
     spark = indexed.sparkSession
     shard_of = ((np.cumsum(sizes) - sizes) // search.tile_rows).astype(np.int32)
 
-    def walk(query: np.ndarray) -> np.ndarray:
-        bins = Tree(*tree.value).best_bins(query)
-        visited = list(islice(bins, visits))
+    def walk(bins: Iterator[int]) -> np.ndarray:
+        visited = np.fromiter(bins, np.int32, visits)
         while sizes[visited].sum() <= k and len(visited) < len(sizes):
-            visited.append(next(bins))
-        leaves = np.sort(visited).astype(np.int32)
-        return leaves[sizes[leaves] > 0]
+            visited = np.append(visited, np.int32(next(bins)))
+        return np.sort(visited[sizes[visited] > 0])
 
     def route(batches: Batches) -> Batches:
+        walker = Walker(Tree(*tree.value))
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 some = batch.slice(start, _QUERIES_AT_ONCE)
-                walks = [walk(query) for query in to_matrix(some["embedding"])]
+                walks = [walk(walker.best_bins(query)) for query in to_matrix(some["embedding"])]
                 query, leaf = np.repeat(range(len(some)), [*map(len, walks)]), np.hstack(walks)
                 stops = query * len(sizes) + shard_of[leaf]
                 _, first, counts = np.unique(stops, return_index=True, return_counts=True)
@@ -198,7 +199,9 @@ def _search_leaves(
                 yield sent.append_column("leaves", pa.ListArray.from_arrays(offsets(counts), leaf))
 
     routed_type = asked.selectExpr("*", "int(NULL) AS shard", "array(int(NULL)) AS leaves").schema
-    routed = materialize(asked.mapInArrow(route, routed_type))
+    # A walk costs far more than its query's bytes suggest, so tasks are sized by the visits.
+    tasks = min(parallelism(spark), 1 + asked.count() * visits // _VISITS_PER_TASK)
+    routed = materialize(asked.repartition(tasks, "vec_id").mapInArrow(route, routed_type))
     slices = np.ceil(np.bincount(shard_of, sizes) / search.tile_rows / 2).astype(int)
     layout = zip(range(len(sizes)), shard_of.tolist(), slices[shard_of].tolist())
     leaves = local_frame(spark, list(layout), "leaf int, shard int, slices int")
