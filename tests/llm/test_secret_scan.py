@@ -86,6 +86,16 @@ def test_candidates_are_located_in_code_points(spark):
     assert sorted(value for *_, value in found) == ["0123456789abcdef"] * 3000 + ["hunter2hunter2"]
 
 
+def test_a_long_name_neither_hides_its_value_nor_leaves_its_context(spark):
+    lines = ["DATABASE_ADMIN_PASSWORD=hunter2!x", 'SERVICE_ACCESS_TOKEN = "q8Zr1LmX0v"']
+    docs = documents(spark, enumerate([*lines, "cThacjFMbVgwdlRiN0twVw== follows"]))
+    assert set(rows_of(find_candidates(docs), "before", "value")) >= {
+        ("DATABASE_ADMIN_PASSWORD=", "hunter2!x"),
+        ('SERVICE_ACCESS_TOKEN = "', "q8Zr1LmX0v"),
+        ("", "cThacjFMbVgwdlRiN0twVw=="),
+    }
+
+
 def test_a_scan_keeps_secrets_and_removes_look_alikes(spark, secret_filter):
     value, live = "q8Zr1LmX0vTb7KpW3nYc5HdJ", "deploy/prod.env"
     leak = f'{prose(20_000, 1)} token = "{value}" at the end'

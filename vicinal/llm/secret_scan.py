@@ -25,7 +25,10 @@ CONTEXT_CHARS = 48
 FINDING_COLUMNS = ("value", "before", "after", "path")
 
 _ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}["']?"""
-_CANDIDATE = rf"""{_ASSIGNMENT}[^\s"'`,;=][^\s"'`,;]{{7,}}+|(?<![\w+/-])[\w+/-]{{16,}}+={{0,2}}"""
+_VALUE = r"""[^\s"'`,;=][^\s"'`,;]{7,}+"""
+# An equals sign ends a base64 token, unless it assigns a value to a long name.
+_PADDING = rf"""(?:=(?!["']?{_VALUE})=?)?"""
+_CANDIDATE = rf"{_ASSIGNMENT}{_VALUE}|(?<![\w+/-])[\w+/-]{{16,}}+{_PADDING}"
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``(doc_id, path, start, end, value, before, after)`` for each possible secret.
 
     ``path`` names the column that says where a text came from. Offsets count code points and
-    ``end`` is exclusive. The context reaches ``CONTEXT_CHARS`` or up to the next candidate.
+    ``end`` is exclusive. The context reaches ``CONTEXT_CHARS`` at most: forwards up to the next
+    candidate, and backwards over the previous one, which may be the long name of this value.
     """
     text, place = or_empty("text"), F.col(path) if path else F.lit(None)
     matched = docs.where(text.rlike(_CANDIDATE)).select(
@@ -102,7 +106,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         *source,
         f"""inline(transform(matches, (match, n) -> struct(
             n, match, length(gaps[n]) + length(match) AS advance,
-            right(gaps[n], {CONTEXT_CHARS}) AS gap,
+            right(concat_ws('', get(gaps, n - 1), get(matches, n - 1), gaps[n]), {CONTEXT_CHARS})
+                AS gap,
             left(gaps[n + 1], {CONTEXT_CHARS}) AS after)))""",
     )
     ended = listed.distinct().withColumn(
