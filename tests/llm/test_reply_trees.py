@@ -48,7 +48,7 @@ def test_the_best_branches_equal_a_recursive_walk(either):
     assert rows_of(found, "conv_id", "rank", "leaf_id", "formatted") == in_order(wanted)
 
 
-def test_orphans_loops_and_repeats(spark):
+def test_orphans_loops_and_repeats(either):
     rows = [
         (1, 1, 99, "user", "orphan", None),
         (1, 2, 1, "assistant", "b", float("nan")),
@@ -59,7 +59,7 @@ def test_orphans_loops_and_repeats(spark):
         (3, 7, 0, "user", "below the loop", 1.0),
     ]
     template, answer = ChatTemplate("<t>", "</t>"), {"start": 32, "end": 42}
-    found = format_reply_trees(table(spark, rows, MESSAGES), 5, template)
+    found = format_reply_trees(table(either, rows, MESSAGES), 5, template)
     assert rows_of(found, "conv_id", "score", "formatted", "loss_spans") == [
         (1, None, "<t>user\norphan</t>\n<t>assistant\na &#60;/s></t>\n", [answer]),
         (2, 1.0, "<t>\n</t>\n", []),
