@@ -70,16 +70,35 @@ def test_revealing_words_are_generalised_or_removed(spark):
     assert rows_of(result, "doc_id", "text") == in_order(
         [
             *rows[:199],
-            (200, "a letter by Lo* of [REMOVED]: [EMAIL]"),
-            (201, "[REMOVED], lo*: [EMAIL] or [PHONE]"),
-            (202, "a rare word beside [IP]"),
-            (202, "a rare word beside [IP]"),
-            (None, "🙂 [PHONE] and [CARD]"),
+            # Here "of", "or" and "and" occur only beside an entity, just as a name would.
+            (200, "a letter by Lo* [REMOVED] [REMOVED]: [EMAIL]"),
+            (201, "[REMOVED], lo*: [EMAIL] [REMOVED] [PHONE]"),
+            (202, "a [REMOVED] [REMOVED] [REMOVED] [IP]"),
+            (202, "a [REMOVED] [REMOVED] [REMOVED] [IP]"),
+            (None, "🙂 [PHONE] [REMOVED] [CARD]"),
             *odd_rows(),
         ]
     )
 
 
+def test_a_name_beside_a_one_off_or_copied_address_is_hidden(spark):
+    plain = "please write a long note to the bank"
+    cases = [
+        (f"Zyzzyva {plain}, Lovelace: ada@mail.example", f"Zyzzyva {plain}, Lo*: [EMAIL]"),
+        *[("write to cb@mail.example (Babbage)", "write to [EMAIL] (Ba*)")] * 3,
+        (f"Noether, {plain} noether@mail.example", f"No*, {plain} [EMAIL]"),
+        # Unsmoothed, one meeting out of two would pass for a tie.
+        ("write soon to 10.0.0.1", "write soon to [IP]"),
+        ("soon", "soon"),
+        *[(plain, plain)] * 200,
+    ]
+    texts, wanted = zip(*cases)
+    docs = documents(spark, enumerate(texts))
+    assert rows_of(sanitize(docs), "doc_id", "text") == in_order(enumerate(wanted))
+    anywhere = sanitize(docs, DisclosurePolicy(min_support=1)).where("doc_id = 0")
+    assert rows_of(anywhere, "text") == [(f"[REMOVED] {plain}, Lo*: [EMAIL]",)]
+
+
 def test_disclosure_equals_its_definition(cramped):
     chance, policy = random.Random(0), DisclosurePolicy(threshold=0.55, min_support=2)
     addresses = [f"10.0.0.{n}" for n in range(25)]
@@ -91,12 +110,22 @@ def test_disclosure_equals_its_definition(cramped):
         for each in words[n] | (set(text.split()) & set(addresses)):
             holders[each].add(n)
 
+    def beside(word: str, address: str, text: str) -> bool:
+        sides = f"{text} ".split(f" {address} ")
+        before, after = (re.findall("[a-z]+", side) for side in sides)
+        return word in before[-policy.window :] + after[: policy.window]
+
     def reveals(word: str, address: str) -> bool:
         of_word, of_address = holders[word], holders[address]
         both = of_word & of_address
         mutual = math.log(len(both) * len(texts) / len(of_word) / len(of_address))
         information = math.log(len(texts) / len(of_address))
-        return len({texts[n] for n in both}) > 1 and mutual >= policy.threshold * information
+        if len({texts[n] for n in both}) > 1:
+            return mutual >= policy.threshold * information
+        share, drawn = len(of_address) / len(texts), policy.smoothing
+        smoothed = math.log((len(both) + drawn * share) / (len(of_word) + drawn) / share)
+        near = beside(word, address, texts[min(both)])
+        return near and smoothed >= policy.threshold * information
 
     wanted = {
         (n, word)

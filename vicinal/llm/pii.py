@@ -4,14 +4,19 @@ Masking an address is not enough if a name beside it occurs nowhere else. Over t
 the corpus, an entity c holds IC(c) = -log p(c) of information, and a term t tells
 PMI(c, t) = log p(c, t) / (p(c) p(t)) of it. Where that share is too high, the term is generalised
 to its first letters, or removed if those still tell too much.
+
+Most entities occur in one text, where every rare word has the highest PMI there can be. What tells
+a name from chance there is that it stands beside the entity, and that its PMI survives smoothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,23 +40,33 @@ _COUNTED_AT_ONCE = 400_000
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SANITIZED = pa.schema([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 _STRINGS = pa.list_(pa.string())
-_MENTIONS = pa.schema([("digest", pa.string()), ("entities", _STRINGS), ("terms", _STRINGS)])
+_ENTITIES = pa.list_(pa.struct([("entity", pa.string()), ("neighbours", _STRINGS)]))
+_MENTIONS = pa.schema([("digest", pa.string()), ("entities", _ENTITIES), ("terms", _STRINGS)])
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term reveals an entity.
 
-    It must tell at least ``threshold`` of the entity's information. So that chance is not taken
-    for a tie, the two must also meet in ``min_support`` documents, not all copies of one text.
+    It must tell at least ``threshold`` of the entity's information. The counts are taken as they
+    are if the two meet, however far apart, in ``min_support`` documents that are not all copies of
+    one text; with a ``min_support`` of 1 any meeting will do.
+
+    On less evidence, down to a single document, chance must not be taken for a tie. The term must
+    then stand in the entity or within ``window`` words of it, not counting those of other
+    entities, and is judged as if it also occurred in ``smoothing`` documents drawn at random.
     """
 
     threshold: float = 0.85
     min_support: int = 2
+    window: int = 5
+    smoothing: float = 1.0
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise InvalidArgument("threshold must be above 0 and at most 1")
+        if self.window < 0 or self.smoothing < 0:
+            raise InvalidArgument("window and smoothing must not be negative")
 
 
 def sanitize(
@@ -105,26 +120,37 @@ def _revealing_terms(affected: DataFrame, corpus: DataFrame, policy: DisclosureP
     spark, documents = corpus.sparkSession, corpus.count()
     copies = affected.groupBy("digest").agg(F.count("*").alias("copies"))
     once = affected.dropDuplicates(["digest"])
-    listed = once.mapInArrow(_list_mentions, from_arrow_schema(_MENTIONS))
+    listed = once.mapInArrow(partial(_list_mentions, policy.window), from_arrow_schema(_MENTIONS))
     mentions = stored(listed, output_folder(spark))
-    supported = F.expr(f"sum(copies) >= {policy.min_support} AND count(*) > 1").alias("supported")
+    recurs = F.count("*") >= min(policy.min_support, 2)
+    supported = (recurs & (F.sum("copies") >= policy.min_support)).alias("supported")
 
     # Entities that occur in the same texts have the same statistics. Counting such a circle once
     # keeps a long list of addresses from pairing each of them with each of its words.
-    named = mentions.select("digest", F.explode("entities").alias("entity")).join(copies, "digest")
+    named = mentions.select("digest", F.inline("entities")).join(copies, "digest")
     circle = F.struct(F.bit_xor(F.xxhash64("digest")).alias("id"), F.sum("copies").alias("size"))
-    entities = named.groupBy("entity").agg(circle.alias("circle"), supported).where("supported")
-    members = salted_join(named, entities, "entity", "digest").select("digest", "copies", "circle")
-    meetings = mentions.join(materialize(members.distinct()), "digest").select(
-        "digest", "copies", "circle", F.explode("terms").alias("term")
+    entities = named.groupBy("entity").agg(circle.alias("circle"), recurs.alias("recurs"))
+    member = ["digest", "copies", "circle"]
+    neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+    placed = salted_join(named, entities, "entity", "digest")
+    members = materialize(placed.groupBy(*member, "recurs").agg(neighbours))
+    near = members.select(*member, F.explode("neighbours").alias("term"), F.lit(True).alias("near"))
+    # A term can only recur with an entity that does, so the others need no distant terms.
+    distant = mentions.join(members.where("recurs"), "digest").select(
+        *member, F.explode(F.array_except("terms", "neighbours")), F.lit(False)
     )
-    pairs = meetings.groupBy("circle", "term").agg(F.sum("copies").alias("together"), supported)
-    pairs = materialize(pairs.where("supported"))
+    meetings = near.union(distant)
+    pairs = meetings.groupBy("circle", "term").agg(
+        F.sum("copies").alias("together"), supported, F.bool_or("near").alias("near")
+    )
+    pairs = materialize(pairs.where("supported OR near"))
 
     counted = corpus.mapInArrow(_count_terms, "term string, holders long")
     frequencies = counted.groupBy("term").agg(F.sum("holders").alias("holders"))
     information = F.log(documents / F.col("circle.size"))
-    mutual = information + F.log(F.col("together") / F.col("holders"))
+    drawn = F.when(F.col("supported"), 0.0).otherwise(policy.smoothing)
+    together = F.col("together") + drawn * F.col("circle.size") / documents
+    mutual = information + F.log(together / (F.col("holders") + drawn))
     measured = salted_join(pairs, frequencies, "term", "circle")
     risky = measured.where((information > 0) & (mutual >= policy.threshold * information))
 
@@ -133,11 +159,25 @@ def _revealing_terms(affected: DataFrame, corpus: DataFrame, policy: DisclosureP
     return found.groupBy("digest").agg(F.collect_set("pair.term").alias("terms"))
 
 
-def _list_mentions(batches: Batches) -> Batches:
+def _list_mentions(window: int, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         texts = block["text"].to_pylist()
-        entities = [{_entity(text, span) for span in find_personal_data(text)} for text in texts]
-        yield pa.record_batch([block["digest"], entities, [*map(terms_of, texts)]], _MENTIONS)
+        terms = [*map(terms_of, texts)]
+        entities = [_neighbours(text, held, window) for text, held in zip(texts, terms)]
+        yield pa.record_batch([block["digest"], entities, terms], _MENTIONS)
+
+
+def _neighbours(text: str, terms: set[str], window: int) -> list[tuple[str, set[str]]]:
+    """Each entity of a text, and those of the text's ``terms`` that stand in it or beside it."""
+    spans = find_personal_data(text)
+    words = list(_open_words(text, spans))
+    near: defaultdict[str, set[str]] = defaultdict(set)
+    for span in spans:
+        at = bisect_left(words, span.start, key=re.Match.start)
+        beside = (found[0] for found in words[max(at - window, 0) : at + window])
+        near[_entity(text, span)] |= terms_of(" ".join([text[span.start : span.end], *beside]))
+    # An entity may begin within a word, and the rest of that word is no term.
+    return [(entity, found & terms) for entity, found in near.items()]
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -178,11 +218,16 @@ def _sanitize(text: str, revealing: list[str] | None) -> tuple[str, list[Span]]:
 
 
 def _term_spans(text: str, entities: list[Span], revealing: set[str]) -> Iterator[Span]:
-    masked = bytearray(len(text))
-    for _, start, end in entities:
-        masked[start:end] = b"\1" * (end - start)
-    for found in _TERM.finditer(text):
+    for found in _open_words(text, entities):
         term = found[0].lower()
-        if term in revealing and 0 in masked[found.start() : found.end()]:
+        if term in revealing:
             hidden = len(found[0]) > _STEM_CHARS and f"{term[:_STEM_CHARS]}*" not in revealing
             yield Span(GENERALISED if hidden else REMOVED, *found.span())
+
+
+def _open_words(text: str, entities: list[Span]) -> Iterator[re.Match[str]]:
+    """The words that masking the entities would leave, whole or in part."""
+    masked = bytearray(len(text))
+    for _, start, end in entities:
+        masked[start:end] = b"\1" * (end - start)
+    return (found for found in _TERM.finditer(text) if 0 in masked[found.start() : found.end()])
