@@ -66,6 +66,26 @@ def test_thresholds_follow_language_and_source(either):
     assert rows_of(found, "doc_id", "text", "lang", "source") == in_order(kept)
 
 
+def test_limits_follow_the_tail_where_the_quartiles_coincide(spark):
+    # The symbols and the repeated lines are made up for the test.
+    def marked(seed: int, symbols: int) -> str:
+        return prose(100, seed).replace(" ", "# ", symbols)
+
+    words = list(dict.fromkeys(prose(200, 0).split()))[:41]
+    lines = "\n".join([*words, *np.random.default_rng(0).choice(words, 59)])
+    rows = [(n, prose(100, n), "en", "news") for n in range(300)]
+    rows += [(1000 + n, marked(n, 0 if n % 10 else 10), "de", "forum") for n in range(300)]
+    rows += [
+        (2000, marked(1, 15), "de", "forum"),
+        (2001, marked(1, 2), "en", "news"),
+        (2002, marked(1, 15), "en", "news"),
+        (2003, lines, "en", "news"),
+    ]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    wanted = [(2002, ["symbols"]), (2003, ["duplicate_lines"])]
+    assert rows_of(rejected, "doc_id", "outliers") == wanted
+
+
 def test_no_documents(spark):
     assert keep_quality(documents(spark, [])).count() == 0
 

@@ -24,12 +24,14 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _WINDOW_WORDS = 3
+# A language has enough documents to look further into its tail than one of its sources.
+_GROUP_TAIL, _LANGUAGE_TAIL = 0.95, 0.99
 
 
 class Signal(NamedTuple):
     """A ratio of two counts of which too much, or if ``two_sided`` too little, marks junk.
 
-    ``least_spread`` stands in for the interquartile range of a group that hardly varies.
+    ``least_spread`` stands in for a smaller interquartile range in the outer fences only.
     """
 
     name: str
@@ -56,9 +58,16 @@ class QualityRules:
     """What a document must meet.
 
     The base rules ask for ``min_words`` and at most ``max_repeat_percent`` of words in repeated
-    three-word windows. Each of the ``signals`` must lie within ``fence`` interquartile ranges of
-    its group's quartiles, taken over the documents that pass the base rules. A group with fewer
-    than ``min_group`` of those borrows the thresholds of its language, or else of the corpus.
+    three-word windows. Each of the ``signals`` must lie within two pairs of fences, ``fence``
+    spreads beyond its group's quartiles, taken over the documents that pass the base rules.
+
+    The outer fences take the interquartile range for the spread, and keep plain junk out of the
+    tails. The inner ones come from the sketches alone. As quartiles often coincide, their spread is
+    at least half the way from the upper quartile to the group's 95th percentile, and likewise to
+    the language's 99th. Short texts vary more, so a ratio over n items may pass them by 1/sqrt(n).
+
+    A group with fewer than ``min_group`` documents borrows the thresholds of its language, or else
+    of the corpus.
     """
 
     min_words: int = 50
@@ -118,35 +127,55 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def thresholds(sketched: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(lang, source, limits)``, where ``limits`` maps a signal to its ``(low, high)``.
+    """``(lang, source, limits)``, where ``limits`` maps a signal to its outer and inner fences,
+    ``(low, high, inner_low, inner_high)``.
 
     ``sketched`` is one result of :func:`sketch_signals`, or the union of several.
     """
 
-    def limits_by(name: str, *keys: str) -> DataFrame:
-        merged = sketches.merge(sketched, [*keys, "signal"])
-        found = sketches.quantiles(merged, [*keys, "signal"], {"q1": 0.25, "q3": 0.75})
+    def statistics_by(name: str, tail_share: float, *keys: str) -> DataFrame:
+        buckets, q1, q3 = F.col("buckets"), F.col("q1"), F.col("q3")
         floors = (F.lit(part) for each in rules.signals for part in (each.name, each.least_spread))
-        spread = F.greatest(F.col("q3") - F.col("q1"), F.create_map(*floors)[F.col("signal")])
-        low, high = F.col("q1") - rules.fence * spread, F.col("q3") + rules.fence * spread
-        entry = F.struct("signal", F.struct(low.alias("low"), high.alias("high")))
-        limits = F.map_from_entries(F.collect_list(entry))
+        reach = rules.fence * F.greatest(q3 - q1, F.create_map(*floors)[F.col("signal")])
+        plausible = sketches.up_to(buckets, q3 + F.col("reach"))
+        found = (
+            sketches.gather(sketches.merge(sketched, [*keys, "signal"]), [*keys, "signal"])
+            .withColumn("q1", sketches.quantile(buckets, 0.25))
+            .withColumn("q3", sketches.quantile(buckets, 0.75))
+            .withColumn("reach", reach)
+            .withColumn("tail", sketches.quantile(plausible, tail_share) - q3)
+        )
+        entries = F.collect_list(F.struct("signal", F.struct("q1", "q3", "reach", "tail")))
         enough = F.max("count") >= (rules.min_group if keys else 0)
-        return found.groupBy(*keys).agg(F.when(enough, limits).alias(name))
+        return found.groupBy(*keys).agg(F.when(enough, F.map_from_entries(entries)).alias(name))
+
+    def fences(signal: Signal) -> Column:
+        own, wider = F.coalesce("own", "wider")[signal.name], F.col("wider")[signal.name]
+        inner = rules.fence * F.greatest(own["q3"] - own["q1"], own["tail"] / 2, wider["tail"] / 2)
+        return F.struct(
+            (own["q1"] - own["reach"]).alias("low"),
+            (own["q3"] + own["reach"]).alias("high"),
+            (own["q1"] - inner).alias("inner_low"),
+            (own["q3"] + inner).alias("inner_high"),
+        )
 
     language = F.struct("lang").alias("language")
-    groups = limits_by("own", "lang", "source").select("*", language)
-    languages = materialize(limits_by("of_language", "lang").select(language, "of_language"))
-    limits = F.coalesce("own", "of_language", limits_by("of_corpus").scalar())
-    joined = lookup_join(groups, languages, "language", "source")
-    return joined.select("lang", "source", limits.alias("limits"))
+    groups = statistics_by("own", _GROUP_TAIL, "lang", "source").select("*", language)
+    languages = statistics_by("wider", _LANGUAGE_TAIL, "lang").select(language, "wider")
+    joined = lookup_join(groups, materialize(languages), "language", "source").withColumn(
+        "wider", F.coalesce("wider", statistics_by("of_corpus", _LANGUAGE_TAIL).scalar())
+    )
+    limits = (part for signal in rules.signals for part in (F.lit(signal.name), fences(signal)))
+    return joined.select("lang", "source", F.create_map(*limits).alias("limits"))
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     def outlier(signal: Signal) -> Column:
-        limits = F.col("limits")[signal.name]
-        too_low = F.lit(signal.two_sided) & (signal.value() < limits["low"])
-        return F.when(too_low | (signal.value() > limits["high"]), signal.name)
+        limits, margin = F.col("limits")[signal.name], F.pow(signal.per, -0.5)
+        low = F.greatest(limits["low"], limits["inner_low"] - margin)
+        high = F.least(limits["high"], limits["inner_high"] + margin)
+        too_low = F.lit(signal.two_sided) & (signal.value() < low)
+        return F.when(too_low | (signal.value() > high), signal.name)
 
     measured = materialize(measure(docs, rules))
     sketched = materialize(sketch_signals(measured, rules))

@@ -17,7 +17,7 @@ RELATIVE_ERROR = 0.005
 SMALLEST_VALUE = 1e-6
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
-_BUCKET = "struct<bucket: long, count: long>"
+_PROGRESS = "struct<bucket: long, missing: double>"
 _ZERO_BUCKET = math.floor(math.log(SMALLEST_VALUE, _GROWTH))
 
 
@@ -35,18 +35,34 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Each sketch's ``count`` and its named quantiles, each within ``RELATIVE_ERROR``."""
+    found = (quantile(F.col("buckets"), share).alias(name) for name, share in shares.items())
+    return gather(sketches, keys).select(*keys, "count", *found)
 
-    def quantile(share: float) -> Column:
-        def advance(so_far: Column, each: Column) -> Column:
-            further = F.struct(each["bucket"], so_far["count"] + each["count"]).cast(_BUCKET)
-            return F.when(so_far["count"] < share * F.col("count"), further).otherwise(so_far)
-
-        start = F.struct(F.lit(0), F.lit(0)).cast(_BUCKET)
-        bucket = F.aggregate("buckets", start, advance)["bucket"]
-        middle = 2 * F.pow(F.lit(_GROWTH), bucket) / (1 + _GROWTH)
-        return F.when(bucket > _ZERO_BUCKET, middle).otherwise(0.0)
 
+def gather(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sketch as one row ``(keys..., count, buckets)``."""
     # The buckets of a sketch are bounded by the range of its values, not by their number.
     buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
-    whole = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
-    return whole.select(*keys, "count", *(quantile(shares[name]).alias(name) for name in shares))
+    return sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+
+
+def quantile(buckets: Column, share: float) -> Column:
+    """One quantile of the ``buckets`` of a gathered sketch."""
+
+    def advance(so_far: Column, each: Column) -> Column:
+        further = F.struct(each["bucket"], so_far["missing"] - each["count"]).cast(_PROGRESS)
+        return F.when(so_far["missing"] > 0, further).otherwise(so_far)
+
+    count = F.aggregate(buckets, F.lit(0.0), lambda total, each: total + each["count"])
+    start = F.struct(F.lit(0), share * count).cast(_PROGRESS)
+    return F.aggregate(buckets, start, advance, lambda reached: _value(reached["bucket"]))
+
+
+def up_to(buckets: Column, limit: Column) -> Column:
+    """The ``buckets`` of a gathered sketch without the values above ``limit``."""
+    return F.filter(buckets, lambda each: _value(each["bucket"]) <= limit)
+
+
+def _value(bucket: Column) -> Column:
+    middle = 2 * F.pow(F.lit(_GROWTH), bucket) / (1 + _GROWTH)
+    return F.when(bucket > _ZERO_BUCKET, middle).otherwise(0.0)
