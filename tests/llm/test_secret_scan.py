@@ -96,6 +96,28 @@ def test_a_long_name_neither_hides_its_value_nor_leaves_its_context(spark):
     }
 
 
+def test_short_and_quoted_values_are_proposed_whole(spark):
+    wanted = {
+        "password=hunter2": ["hunter2"],
+        "DATABASE_ADMIN_PASSWORD=abc": ["DATABASE_ADMIN_PASSWORD", "abc"],
+        "auth: pwd: 7": ["7"],
+        'password = "my long pass phrase"': ["my long pass phrase"],
+        """{"pin": "12", "x": 'a,b; c'}""": ["12", "a,b; c"],
+        r'secret="say \"hi\" now"': [r"say \"hi\" now"],
+        'run = "env token=q8Zr1LmX0v go"': ["env token=q8Zr1LmX0v go", "q8Zr1LmX0v"],
+        'pwd="open\nline"': ["open"],
+        'note: the password = ""': [],
+        'x="' + r"a \n" * 20_000 + '"': [r"a \n" * 20_000],
+    }
+    texts = list(wanted)
+    candidates = find_candidates(documents(spark, enumerate(texts)))
+    found = sorted(rows_of(candidates, "doc_id", "start", "end", "value"))
+    assert all(texts[n][start:end] == value for n, start, end, value in found)
+    assert [(texts[n], value) for n, _, _, value in found] == [
+        (text, value) for text in texts for value in wanted[text]
+    ]
+
+
 def test_a_scan_keeps_secrets_and_removes_look_alikes(spark, secret_filter):
     value, live = "q8Zr1LmX0vTb7KpW3nYc5HdJ", "deploy/prod.env"
     leak = f'{prose(20_000, 1)} token = "{value}" at the end'

@@ -11,12 +11,15 @@ from vicinal.llm.rows import or_empty
 from vicinal.plans.joins import in_list_sql
 
 SHORTEST_WORD, LONGEST_WORD = 4, 12
+CREDENTIAL_WORDS = (
+    "access api apikey auth authorization bearer credential credentials key pass passwd password "
+    "private pwd secret token"
+)
 
 _CHARACTER_CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "other": "[^a-zA-Z0-9]"}
 # Words near a value that say what it is.
 _NEIGHBOURS = {
-    "credential": "access api apikey auth authorization bearer credential credentials key pass "
-    "passwd password private pwd secret token",
+    "credential": CREDENTIAL_WORDS,
     "identifier": "build checksum commit digest etag hash id integrity md order revision serial "
     "sha trace uuid version",
     "placeholder": "changeme demo dummy example fake placeholder replace sample test todo your",

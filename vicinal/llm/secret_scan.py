@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes the false positives.
 
-A generous pattern proposes every long token and every assigned value. Most are checksums, ids,
+Generous patterns propose every long token, every assigned value that is quoted on one line or has
+eight characters or more, and every value assigned to a credential's name. Most are checksums, ids,
 placeholders or long words. A forest trained on findings that people have labelled tells them
 apart. The scan is built from DataFrame functions and Spark ML, so it never leaves the JVM.
 """
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.rows import or_empty
 from vicinal.llm.sampling import least_hashes
-from vicinal.llm.secret_features import LONGEST_WORD, SHORTEST_WORD, finding_features
+from vicinal.llm.secret_features import (
+    CREDENTIAL_WORDS,
+    LONGEST_WORD,
+    SHORTEST_WORD,
+    finding_features,
+)
 from vicinal.plans.scratch import materialize, output_folder
 from vicinal.plans.sizing import cores
 
@@ -26,9 +32,16 @@ FINDING_COLUMNS = ("value", "before", "after", "path")
 
 _ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}["']?"""
 _VALUE = r"""[^\s"'`,;=][^\s"'`,;]{7,}+"""
+_QUOTED = r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?='))"""
+_CREDENTIAL = rf"(?i:{'|'.join(CREDENTIAL_WORDS.split())})[\w.-]{{0,{CONTEXT_CHARS}}}"
+_AFTER_CREDENTIAL = rf"""(?=[=:])(?<={_CREDENTIAL}["']?\]?[ \t]{{0,8}})"""
+_SHORT = rf"""{_AFTER_CREDENTIAL}{_ASSIGNMENT}(?!{_QUOTED})[^\s"'`,;=][^\s"'`,;]*+"""
 # An equals sign ends a base64 token, unless it assigns a value to a long name.
-_PADDING = rf"""(?:=(?!["']?{_VALUE})=?)?"""
-_CANDIDATE = rf"{_ASSIGNMENT}{_VALUE}|(?<![\w+/-])[\w+/-]{{16,}}+{_PADDING}"
+_PADDING = rf"""(?:(?!{_SHORT})=(?!["']?{_VALUE})=?)?"""
+# A short value that ends in a colon is the name of the next one, as in ``auth: pwd: value``.
+_UNBROKEN = rf"{_ASSIGNMENT}{_VALUE}|{_SHORT}(?<!:)|(?<![\w+/-])[\w+/-]{{16,}}+{_PADDING}"
+# Each is matched on its own, so that a quoted value does not hide the candidates inside it.
+_PATTERNS = (_UNBROKEN, _ASSIGNMENT + _QUOTED)
 
 
 @dataclass(frozen=True)
@@ -92,18 +105,23 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` names the column that says where a text came from. Offsets count code points and
     ``end`` is exclusive. The context reaches ``CONTEXT_CHARS`` at most: forwards up to the next
     candidate, and backwards over the previous one, which may be the long name of this value.
+    A quoted value is proposed whole, and so are the tokens and assignments inside it.
     """
     text, place = or_empty("text"), F.col(path) if path else F.lit(None)
-    matched = docs.where(text.rlike(_CANDIDATE)).select(
+    cuts = (
+        F.struct(F.lit(number), F.regexp_extract_all(text, F.lit(each), 0), F.split(text, each))
+        for number, each in enumerate(_PATTERNS)
+    )
+    matched = docs.where(text.rlike("|".join(_PATTERNS))).select(
         F.col("doc_id").cast("long"),
         place.cast("string").alias("path"),
         F.md5(text).alias("digest"),
-        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("matches"),
-        F.split(text, _CANDIDATE).alias("gaps"),
+        F.inline(F.array(*cuts)).alias("pattern", "matches", "gaps"),
     )
     source = ["doc_id", "path", "digest"]
     listed = matched.selectExpr(
         *source,
+        "pattern",
         f"""inline(transform(matches, (match, n) -> struct(
             n, match, length(gaps[n]) + length(match) AS advance,
             right(concat_ws('', get(gaps, n - 1), get(matches, n - 1), gaps[n]), {CONTEXT_CHARS})
@@ -111,20 +129,16 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
             left(gaps[n + 1], {CONTEXT_CHARS}) AS after)))""",
     )
     ended = listed.distinct().withColumn(
-        "end", F.sum("advance").over(Window.partitionBy(*source).orderBy("n"))
+        "end", F.sum("advance").over(Window.partitionBy(*source, "pattern").orderBy("n"))
     )
     value = F.regexp_replace("match", f"^{_ASSIGNMENT}", "")
     before = F.concat("gap", F.regexp_extract("match", f"^{_ASSIGNMENT}", 0))
     start = F.col("end") - F.length(value)
-    return ended.select(
-        "doc_id",
-        "path",
-        start.alias("start"),
-        "end",
-        value.alias("value"),
-        before.alias("before"),
-        "after",
+    finding = F.struct(value.alias("value"), before.alias("before"), "after")
+    once = ended.groupBy(*source, start.alias("start"), "end").agg(
+        F.min_by(finding, "pattern").alias("finding")
     )
+    return once.select("doc_id", "path", "start", "end", "finding.*")
 
 
 def scan_secrets(
