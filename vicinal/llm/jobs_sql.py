@@ -43,3 +43,40 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (line)
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS body
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT line, lang, source,
+        unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM tokens GROUP BY ALL
+    HAVING count(DISTINCT line) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, in_lang, count(line) AS own
+    FROM sources JOIN kept USING (lang) LEFT JOIN tokens USING (lang, source, term) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (own + 5) // sum(own + 5) OVER whole AS p,
+        1 + 1000000000::HUGEINT * (in_lang + 5) // sum(in_lang + 5) OVER whole AS q
+    FROM counts WINDOW whole AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang))
+    LEFT JOIN distances USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE own > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
