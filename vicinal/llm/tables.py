@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     - ``labels (doc_id, quality)``: 1 for good and 0 for junk, for some of the documents
     - ``pages (page_id, url, html)``
     - ``conversations (conv_id, turn, role, text)``
-    - ``embeddings (vec_id, embedding)``
+    - ``embeddings (vec_id, embedding, label)``
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
