@@ -115,15 +115,20 @@ def unpack_ids(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(sizes), data.view("<i4"))
 
 
+def vocabulary_file(path: str | None, default_name: str) -> Path:
+    """``path``, or else the file of this name in the folder that ``TOKENIZER_DIR`` names."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise FailedPrecondition("pass the path of a vocabulary, or set TOKENIZER_DIR")
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], ByteBpe]:
     """Broadcast a vocabulary file; calling the result in a task loads it once for that worker.
 
     ``path`` need only exist where the job is submitted. It defaults to ``DEFAULT_VOCABULARY`` in
     the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise FailedPrecondition("pass the path of a vocabulary, or set TOKENIZER_DIR")
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    file = vocabulary_file(path, DEFAULT_VOCABULARY)
     definition = file.read_text(encoding="utf-8")
     if not _is_plain_byte_level(json.loads(definition)):
         raise NotSupported(f"{file.name} is not a plain byte-level BPE vocabulary")
