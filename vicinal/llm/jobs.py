@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.bpe import encode_documents
 from vicinal.llm.chat_template import ChatTemplate
+from vicinal.llm.divergence import source_divergence
 from vicinal.llm.packing import pack_documents
 from vicinal.llm.pii import sanitize
 from vicinal.llm.pii_patterns import KINDS
+from vicinal.llm.product_codes import encode_vectors, train_codebooks
 from vicinal.llm.quality_classifier import Classifier, score_documents, train_classifier
 from vicinal.llm.quality_rules import judge_quality
 from vicinal.llm.reply_trees import as_reply_chains, format_reply_trees
 from vicinal.llm.secret_scan import frequent_words, scan_secrets, train_secret_filter
 from vicinal.llm.simhash import near_duplicate_groups
 from vicinal.llm.tables import read_documents, read_table
+from vicinal.llm.token_archive import write_token_archive
 from vicinal.llm.tree_search import nearest_neighbours
 from vicinal.llm.url_filter import ALLOW, BLOCK, Rule, declared_aliases, judge_urls, rule_table
+from vicinal.plans.joins import lookup_join
+from vicinal.plans.scratch import materialize, output_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -33,6 +38,7 @@ QUALITY_THRESHOLD = 0.3
 FOLDS = 5
 NEIGHBOURS, QUERY_EVERY = 20, 20
 SEPARATOR_ID, SEQUENCE_TOKENS = 1, 2048
+ARCHIVE_END_ID = 2
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +151,36 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
+def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and which terms it over-uses."""
+    return source_divergence(read_documents(spark, data_dir))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code in hexadecimal and its error, also summed over its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(embeddings)
+    # As a struct, the null label joins like any other.
+    codes = encode_vectors(embeddings, codebooks, "label").withColumn("label", F.struct("label"))
+    codes = materialize(codes)
+    total = F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    totals = materialize(codes.groupBy("label").agg(total))
+    return lookup_join(codes, totals, "label", "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def archived_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all token ids as an archive, and read back each document's place and checksum."""
+    docs, path = read_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
+    restored = write_token_archive(docs, path, ARCHIVE_END_ID).documents()
+    return restored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _held_out() -> Column:
     """A null id is in no fold, so it is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
