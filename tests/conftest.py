@@ -40,7 +40,7 @@ def cramped(spark) -> SparkSession:
         sizing.PUSHED_VALUES: 1,
         sizing.MERGED_HITS: 30,
         sizing.MERGED_LISTS: 1,
-        sizing.BUCKET_BYTES: 50_000,
+        sizing.SEEK_BYTES: 100,
     }
     for limit, value in limits.items():
         session.conf.set(limit.key, value)
@@ -48,6 +48,17 @@ def cramped(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def metered(spark) -> SparkSession:
+    """A session of its own, all of whose reads ``bytes_read`` can count."""
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    # Vectored reads go uncounted but are exact; a small buffer makes plain ones nearly as exact.
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", 4096)
+    return session
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either(request) -> SparkSession:
     """Runs a test once on each route."""

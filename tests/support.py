@@ -6,7 +6,7 @@ import importlib
 import importlib.util
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -101,6 +101,25 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """The result of an action, and the bytes that a local Spark read from files meanwhile."""
+
+    def so_far() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in file_systems)
+
+    before = so_far()
+    return action(), so_far() - before
+
+
+def lose_executor_state(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached data, as after losing every executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def key_of(number: int) -> str:
     return f"doc_{number:06d}"
 

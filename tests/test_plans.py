@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_meets_specification, assert_same_rows, physical_plan, tuples
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    lose_executor_state,
+    physical_plan,
+    tuples,
+)
 from vicinal.errors import FailedPrecondition
 from vicinal.jobs.catalog import JOBS
 from vicinal.plans import joins, ordering, scratch, sizing
@@ -120,14 +126,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert scratch.output_folder(spark).startswith(folder)
 
 
-@pytest.mark.parametrize("job", ["knn_self_join", "bm25_sparse_encode", "write_outcomes"])
+@pytest.mark.parametrize(
+    "job", ["knn_self_join", "bm25_sparse_encode", "write_outcomes", "text_boolean_match"]
+)
 def test_results_survive_the_loss_of_all_executor_state(spark, odd_tables, job):
     result = JOBS[job](spark, odd_tables)
     result.collect()
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executor_state(spark)
     assert_meets_specification(result, job, odd_tables)
 
 

@@ -38,6 +38,11 @@ def steps(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def runs_at(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The consecutive integers of runs with these starts and sizes, one run after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a double-precision matrix."""
     values = whole(vectors).flatten().to_numpy(zero_copy_only=False)
@@ -66,4 +71,4 @@ def equal_pairs(left: pa.Array, right: pa.Array) -> Iterator[tuple[np.ndarray, n
     chunk = np.cumsum(count) // _PAIRS_AT_ONCE
     for rows in np.split(np.arange(len(left)), np.flatnonzero(np.diff(chunk)) + 1):
         sizes = count[rows]
-        yield np.repeat(rows, sizes), shared[np.repeat(first[rows], sizes) + steps(sizes)]
+        yield np.repeat(rows, sizes), shared[runs_at(first[rows], sizes)]

@@ -129,6 +129,12 @@ def task_count(spark: SparkSession, tiles: int) -> int:
     return max(2, min(2 * tiles, 4 * cores(spark)), tiles // _TILES_PER_TASK)
 
 
+def groups_to_bundle(spark: SparkSession, rows: int, groups: int) -> int:
+    """How many of the ``groups`` that share ``rows`` documents make a tile worth its overhead."""
+    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, rows / cores(spark))
+    return max(1, round(tile_rows * groups / max(1, rows)))
+
+
 def _with_grid(
     documents: DataFrame, queries: DataFrame, groups_per_tile: int
 ) -> tuple[DataFrame, DataFrame]:

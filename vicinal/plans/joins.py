@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.plans.scratch import materialize
+from vicinal.plans.seeking import seek_values, sql_literal
 from vicinal.plans.sizing import (
+    BROADCAST_BYTES,
     PUSHED_VALUES,
     ROWS_PER_SALT,
     collect_if_small,
+    estimated_bytes,
     fits_broadcast,
     parallelism,
 )
+from vicinal.schema import KEY
 
 # Any key outside the most frequent N holds less than 1/N of the rows and needs no salt.
 _SALTED_KEYS = 10_000
@@ -99,12 +103,20 @@ def restrict(frame: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Rows whose ``column`` is among ``values``. A short list is pushed down to the scan."""
     listed = few_values(values)
     if listed is not None and can_list(listed):
-        return frame.where(in_list_sql(column, listed))
+        return seek_values(frame, column, listed).where(in_list_sql(column, listed))
     wanted = values.toDF(column).distinct()
     spread_by = next((name for name in frame.columns if name != column), column)
     return lookup_join(frame, wanted, column, spread_by, "left_semi")
 
 
+def near_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large ``table`` whose files are sorted by ``pk``, without pages that few ``keys`` miss."""
+    if estimated_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession):
+        return table
+    listed = few_values(keys.select(F.col(KEY).cast("string")))
+    return table if listed is None else seek_values(table, KEY, listed)
+
+
 def can_list(values: Iterable) -> bool:
     """Whether :func:`in_list_sql` can state these values."""
     return all(isinstance(value, (int, str)) for value in values)
@@ -112,10 +124,4 @@ def can_list(values: Iterable) -> bool:
 
 def in_list_sql(column: str, values: list[int | str]) -> str:
     """``column IN (...)`` as SQL text; ``Column.isin`` would cross to the JVM once per value."""
-    return f"`{column}` IN ({', '.join(map(_literal, values))})" if values else "false"
-
-
-def _literal(value: int | str) -> str:
-    if isinstance(value, int):
-        return str(value)
-    return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
+    return f"`{column}` IN ({', '.join(map(sql_literal, values))})" if values else "false"

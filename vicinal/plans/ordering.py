@@ -30,10 +30,19 @@ def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
 def with_slices(frame: DataFrame, order: str, name: str) -> DataFrame:
     """Add a slice number that rises with ``order``; slices hold about equally many rows."""
     count = min(_MOST_SLICES, 4 * parallelism(frame.sparkSession))
-    cuts = frame.approxQuantile(order, [step / count for step in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(frame)
-    return sliced.withColumn(name, F.col(name).cast("int"))
+    return sliced_at(frame, order, even_cuts(frame, order, count), name)
+
+
+def even_cuts(frame: DataFrame, order: str, slices: int) -> list[float]:
+    """At least one ascending value of ``order``, cutting the rows into about equal ``slices``."""
+    cuts = frame.approxQuantile(order, [step / slices for step in range(1, slices)], 0.25 / slices)
+    return sorted(set(cuts) or {0.0})
+
+
+def sliced_at(frame: DataFrame, order: str, cuts: list[float], name: str) -> DataFrame:
+    """Add how many of the ``cuts`` each row's ``order`` has reached."""
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=name)
+    return slicer.transform(frame).withColumn(name, F.col(name).cast("int"))
 
 
 def with_previous_value(

@@ -38,7 +38,7 @@ ROWS_PER_SALT = Limit("spark.vicinal.rowsPerSalt", 200_000)
 PUSHED_VALUES = Limit("spark.vicinal.pushedValues", 20_000)
 MERGED_HITS = Limit("spark.vicinal.mergedHits", 16384)
 MERGED_LISTS = Limit("spark.vicinal.mergedLists", 2048)
-BUCKET_BYTES = Limit("spark.vicinal.bucketBytes", ROW_GROUP_BYTES)
+SEEK_BYTES = Limit("spark.vicinal.seekBytes", MEBIBYTE // 16)
 CENTRE_BYTES = Limit("spark.vicinal.centreBytes", 128 * MEBIBYTE)
 
 

@@ -63,10 +63,17 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to an unused path. Coordinates rarely repeat, so no dictionary is tried on them."""
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), page_rows: int | None = None
+) -> None:
+    """Write to an unused path. Coordinates rarely repeat, so no dictionary is tried on them.
+
+    :param page_rows: the most rows on a page, the least that a reader can fetch.
+    """
     vectors = (name for name, kind in frame.dtypes if kind in ("array<float>", "array<double>"))
     options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+    if page_rows:
+        options["parquet.page.row.count.limit"] = page_rows
     frame.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
