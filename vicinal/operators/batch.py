@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vicinal.functions.checks import searchable
 from vicinal.functions.vectors import ColumnOrName
 from vicinal.kernels.masks import Mask
-from vicinal.operators.conditions import Condition, as_column
+from vicinal.operators.conditions import Condition, as_column, holds_any
 from vicinal.schema import Field
 
 DEFAULT_TOP_K = 10
@@ -39,6 +39,13 @@ class QueryBatch:
         """The same batch with some settings replaced."""
         return replace(self, **changes)
 
+    def without_groups(self) -> QueryBatch:
+        """The same batch with ``within`` as a condition, for searches that group by other means."""
+        if self.within is None:
+            return self
+        same_group = holds_any(self.within, F.array(self.within))
+        return self.but(within=None, where=[*self.where, same_group])
+
     def query_for(self, field_name: str) -> Column:
         return as_column(field_name if self.query is None else self.query)
 

@@ -1,4 +1,4 @@
-"""Postings ``(value, pk)`` and the set queries they answer."""
+"""Postings, one row for each value of a document, and the values that queries look up."""
 
 from __future__ import annotations
 
@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import ColumnOrName
-from vicinal.plans.joins import lookup_join
+from vicinal.plans.joins import lookup_join, salted_join
+from vicinal.plans.numbering import NUMBER
 from vicinal.plans.scratch import materialize
+from vicinal.plans.seeking import seek_numbers
+from vicinal.plans.sizing import collect_if_small
 from vicinal.schema import KEY
 
+_FOUND_BYTES = 64
+
 
 def list_postings(documents: DataFrame, values: ColumnOrName) -> DataFrame:
-    """One ``(value, pk)`` per document and distinct non-null entry of a list."""
+    """One ``(value, _number)`` per document and distinct non-null entry of a list."""
     entries = F.explode_outer(F.array_distinct(values)).alias("value")
-    return documents.select(entries, KEY).where("value IS NOT NULL")
+    return documents.select(entries, NUMBER).where("value IS NOT NULL")
 
 
-def wanted_values(requests: DataFrame, id: str, values: ColumnOrName) -> DataFrame:
-    """One ``(query_id, wanted_count, value)`` per request and distinct non-null value."""
+def wanted_lists(requests: DataFrame, id: str, values: ColumnOrName) -> DataFrame:
+    """``(query_id, values)``: each request's distinct non-null values."""
     distinct = F.array_distinct(F.array_compact(values)).alias("values")
-    return requests.select(F.col(id).alias("query_id"), distinct).selectExpr(
-        "query_id", "size(values) AS wanted_count", "explode(values) AS value"
-    )
+    return requests.select(F.col(id).alias("query_id"), distinct)
 
 
-def shared_counts(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(query_id, wanted_count, pk, shared_count)`` wherever a document holds a wanted value."""
-    shared = F.count("*").cast("int").alias("shared_count")
-    matches = lookup_join(postings.select("value", KEY), wanted, "value", KEY)
-    return matches.groupBy("query_id", "wanted_count", KEY).agg(shared)
+def asked_values(wanted: DataFrame) -> DataFrame:
+    """The values of all :func:`wanted_lists` in one column, with repeats."""
+    return wanted.select(F.explode("values").alias("value"))
 
 
-def holding_all(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(query_id, pk)`` wherever a document holds every wanted value."""
-    counts = shared_counts(postings, wanted)
-    return counts.where("shared_count = wanted_count").select("query_id", KEY)
+def with_stored(found: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of a table stored by ``_number``, reading only the pages that rows name."""
+    found = materialize(found)
+    small = collect_if_small(found, _FOUND_BYTES)
+    if small is None:
+        return salted_join(found, table.select(NUMBER, *columns), NUMBER, found.columns[0])
+    pages = seek_numbers(table, small[NUMBER].to_numpy())
+    return F.broadcast(found).join(pages.select(NUMBER, *columns), NUMBER)
 
 
 def with_document_counts(postings: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from vicinal.functions.text import (
 )
 from vicinal.kernels.measures import sparse_measure
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.postings import holding_all, list_postings, wanted_values
+from vicinal.operators.postings import asked_values, list_postings, wanted_lists
 from vicinal.operators.top_k import SPARSE_ROW_BYTES, Scoring, top_k_join
-from vicinal.plans.joins import few_values, in_list_sql, lookup_join
+from vicinal.operators.value_sets import holding_all, sets_of_postings
+from vicinal.plans.joins import broadcast_if_small, few_values, in_list_sql, lookup_join
+from vicinal.plans.numbering import NUMBER, numbered
 from vicinal.plans.ordering import number_rows
 from vicinal.plans.scratch import materialize
 from vicinal.plans.sizing import spread
@@ -82,10 +84,20 @@ def term_frequencies(bags: DataFrame) -> DataFrame:
 def matching_all_terms(
     documents: DataFrame, field: str, batch: QueryBatch, pattern: str = ASCII_TERM
 ) -> DataFrame:
-    """``(id, pk)`` for every document whose text holds all terms of a query's ``AND`` list."""
-    postings = list_postings(spread(documents.select(KEY, field)), terms(field, pattern))
-    required = conjunction_terms(batch.query_for(field), pattern)
-    return batch.named(holding_all(postings, wanted_values(batch.frame, batch.id, required)))
+    """``(id, pk)`` for every document whose text holds all terms of a query's ``AND`` list.
+
+    The texts are tokenized once, and each query starts from the documents with its rarest term.
+    """
+    wanted = wanted_lists(batch.frame, batch.id, conjunction_terms(batch.query_for(field), pattern))
+    asked = few_values(asked_values(wanted))
+    is_asked = "true" if asked is None else in_list_sql("term", asked)
+    texts = spread(documents.select(KEY, field))
+    tokenized = texts.select(KEY, terms(field, pattern).alias("held"))
+    narrowed = F.expr(f"array_distinct(filter(held, term -> {is_asked}))")
+    holders = numbered(tokenized.withColumn("held", narrowed))
+    found = holding_all(materialize(sets_of_postings(list_postings(holders, "held"))), wanted)
+    keys = broadcast_if_small(holders.select(KEY, NUMBER))
+    return batch.named(found.join(keys, NUMBER).select("query_id", KEY))
 
 
 def bm25_top_k(
@@ -102,29 +114,35 @@ def bm25_top_k(
     return rank_by_bm25(bags, materialize(term_frequencies(bags)), Totals.of(bags), batch)
 
 
-def rank_by_bm25(
-    bags: DataFrame, frequencies: DataFrame, totals: Totals, batch: QueryBatch
-) -> DataFrame:
-    """BM25 as the inner product of a query's term rarities and a document's damped counts.
+def rarity_vectors(frequencies: DataFrame, totals: Totals, batch: QueryBatch) -> DataFrame:
+    """The queries with a known term, each with a sparse ``vector`` of its terms' rarities.
 
     The batch's ``query`` is a list of terms.
     """
-    wanted = wanted_values(batch.frame, batch.id, batch.query)
+    wanted = wanted_lists(batch.frame, batch.id, batch.query)
+    asked = wanted.select("query_id", F.explode("values").alias("value"))
     known = frequencies.selectExpr("term AS value", "doc_freq")
     rarity = inverse_frequency(F.col("doc_freq"), totals.documents)
     entry = F.struct(F.col("value").alias("key"), rarity.alias("value"))
     rarities = (
-        lookup_join(wanted, known, "value", "query_id")
+        lookup_join(asked, known, "value", "query_id")
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("vector"))
     )
+    return batch.rows().join(rarities, "query_id")
+
+
+def rank_by_bm25(
+    bags: DataFrame, frequencies: DataFrame, totals: Totals, batch: QueryBatch
+) -> DataFrame:
+    """BM25 as the inner product of a query's term rarities and a document's damped counts."""
 
     def damped(count):
         weight = saturated_frequency(count["tf"], F.col("doc_length"), totals.mean_length)
         return F.struct(count["term"].alias("key"), weight.alias("value"))
 
     documents = bags.where("size(bag) > 0").withColumn("vector", F.transform("bag", damped))
-    queries = batch.rows().join(rarities, "query_id")
+    queries = rarity_vectors(frequencies, totals, batch)
     scoring = Scoring(sparse_measure, SPARSE_ROW_BYTES, batch.masks(), highest_first=True)
     return batch.named(top_k_join(documents.drop("bag", "doc_length"), queries, scoring))
 
