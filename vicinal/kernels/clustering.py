@@ -69,19 +69,29 @@ def nearest_cells(
     return cells, distances
 
 
+def cell_prospects(queries: np.ndarray, centres: np.ndarray, metric: str) -> np.ndarray:
+    """For each query and cell, a cost that is the lower the more promising the cell is."""
+    if metric != POLAR:
+        return dense_costs(metric, queries, centres)
+    directions, lengths = centres[:, :-1], np.exp(centres[:, -1] / 2)
+    spreads = np.sqrt(np.maximum(1 - squared_lengths(directions), 0) / directions.shape[1])
+    return -lengths * (unit_rows(queries) @ directions.T + _OPTIMISM * spreads)
+
+
 def cell_order(
     queries: np.ndarray, centres: np.ndarray, metric: str, rounded: bool = False
 ) -> np.ndarray:
     """For each query, all cells from the most to the least promising."""
-    if metric == POLAR:
-        directions, lengths = centres[:, :-1], np.exp(centres[:, -1] / 2)
-        spreads = np.sqrt(np.maximum(1 - squared_lengths(directions), 0) / directions.shape[1])
-        costs = -lengths * (unit_rows(queries) @ directions.T + _OPTIMISM * spreads)
-    else:
-        costs = dense_costs(metric, queries, centres)
+    costs = cell_prospects(queries, centres, metric)
     return np.argsort(round_scores(costs), kind="stable") if rounded else np.argsort(costs)
 
 
+def lowest_columns(costs: np.ndarray, count: int) -> np.ndarray:
+    """Each row's ``count`` lowest columns in order, without sorting the others."""
+    lowest = np.argpartition(costs, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(lowest, np.argsort(np.take_along_axis(costs, lowest, 1)), 1)
+
+
 def add_members(
     sums: np.ndarray, counts: np.ndarray, vectors: np.ndarray, cells: np.ndarray
 ) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,6 +16,9 @@ LEVELS = {"int8": 127, "int4": 7}
 # The smallest magnitude that becomes infinite in IEEE half precision.
 HALF_OVERFLOW = 65520
 
+# Turns a column of equally long vectors, in whatever form, into the rows of a matrix.
+Restore = Callable[[pa.Array | pa.ChunkedArray], np.ndarray]
+
 
 def pack(vectors: pa.Array, codec: str) -> pa.StructArray:
     """Non-empty finite vectors of any length as ``(dims, scale, codes)``.
@@ -63,6 +69,10 @@ def unpack_matrix(packed: pa.Array | pa.ChunkedArray, codec: str) -> np.ndarray:
     return matrix
 
 
+def unpacking(codec: str) -> Restore:
+    return partial(unpack_matrix, codec=codec)
+
+
 def distortion(vectors: pa.Array, codec: str) -> tuple[np.ndarray, np.ndarray]:
     """Per vector, the summed and the largest error of its restored coordinates.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from vicinal.kernels.arrays import elements, equal_pairs, lengths, to_matrix
-from vicinal.kernels.codecs import unpack_matrix
+from vicinal.kernels.codecs import Restore
 
 Measure = Callable[[pa.Table, pa.Table], np.ndarray]
 
@@ -59,12 +59,11 @@ def dense_costs(
     return np.sqrt(squares, out=squares)
 
 
-def dense_measure(metric: str, codec: str | None = None) -> Measure:
-    """Compares the ``vector`` columns; with a ``codec`` the documents' vectors are packed."""
+def dense_measure(metric: str, restore: Restore = to_matrix) -> Measure:
+    """Compares the ``vector`` columns; ``restore`` reads those of the documents."""
 
     def measure(queries: pa.Table, documents: pa.Table) -> np.ndarray:
-        vectors = documents["vector"]
-        stored = unpack_matrix(vectors, codec) if codec else to_matrix(vectors)
+        stored = restore(documents["vector"])
         ceilings = queries["ceiling"].to_numpy() if metric == "mips_l2" else 0.0
         return dense_costs(metric, to_matrix(queries["vector"]), stored, ceilings)
 

@@ -57,7 +57,8 @@ def match_counts(
     for _, asked, documents, allowed in _meetings(queries, in_order, masks):
         if allowed is None:
             allowed = np.ones((len(asked), len(documents)), bool)
-        labels, starts = np.unique(documents["label"].to_numpy(), return_index=True)
+        starts = np.flatnonzero(np.diff(documents["label"].to_numpy(), prepend=-1))
+        labels = documents["label"].to_numpy()[starts]
         sums = np.add.reduceat(allowed * documents["weight"].to_numpy(), starts, axis=1)
         row, column = np.nonzero(sums)
         owners = asked["query_id"].take(row)

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.kernels.arrays import to_lists, to_matrix
+from vicinal.kernels.arrays import to_lists, to_matrix, whole
 from vicinal.kernels.clustering import add_members, cell_order, cell_space, chunks, nearest_cells
+from vicinal.kernels.codecs import Restore
+from vicinal.kernels.residuals import RESIDUAL_TYPE, pack_residuals, restore_residuals
 from vicinal.operators.top_k import Scoring, hit_lists
-from vicinal.plans.joins import lookup_join
+from vicinal.plans.joins import lookup_join, semi_join
 from vicinal.plans.ordering import number_rows
 from vicinal.plans.scratch import materialize, output_folder, stored
 from vicinal.plans.sizing import collect_if_small, parallelism
@@ -43,7 +46,7 @@ class Centres(ABC):
     def of_groups(points: DataFrame, group: str, field: Field) -> Centres:
         """One centre per non-null value of ``group``, at its mean, numbered in value order."""
         members = points.where(F.isnotnull(group)).withColumn("members", F.lit(1))
-        means = members.groupBy(F.col(group).alias("name")).agg(*_mean_of("vector"))
+        means = members.groupBy(F.col(group).alias("name")).agg(*mean_of("vector"))
         table = collect_if_small(means, 8 * field.dims)
         if table is None:
             return ShuffledCentres(number_rows(means, "name", "cell"), field)
@@ -72,9 +75,64 @@ class Centres(ABC):
         names = lookup_join(rows, self.frame().select("cell", "name"), "cell", KEY)
         return names.withColumn("cell", F.col("name")).select(rows.columns)
 
+    def with_residuals(self, placed: DataFrame, metric: str, codec: str) -> DataFrame:
+        """Assigned points whose ``vector`` is packed relative to the centre of their ``cell``."""
+        anchored, centres_of = self._anchored(placed)
+
+        @F.arrow_udf(RESIDUAL_TYPE)
+        def pack(vectors: pa.Array, anchors: pa.Array) -> pa.Array:
+            return pack_residuals(to_matrix(vectors), centres_of(anchors), metric, codec)
+
+        return anchored.withColumn("vector", pack("vector", "_anchor")).drop("_anchor")
+
+    def restoring(self, entries: DataFrame, codec: str) -> tuple[DataFrame, Restore]:
+        """Rows of :meth:`with_residuals`, and how a task restores their column ``vector``."""
+        anchored, centres_of = self._anchored(entries)
+
+        def restore(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+            packed = whole(vectors)
+            return restore_residuals(packed, centres_of(packed.field("anchor")), codec)
+
+        vector = F.col("vector").withField("anchor", F.col("_anchor"))
+        return anchored.withColumn("vector", vector).drop("_anchor"), restore
+
+    def _anchored(self, rows: DataFrame) -> tuple[DataFrame, Restore]:
+        """Rows with a ``cell`` and an ``_anchor``, from which a task gets the cell's centre."""
+        rows = materialize(rows)
+        in_use = semi_join(self.frame(), rows.select("cell").distinct())
+        anchors = materialize(in_use.selectExpr("cell", "centre AS _anchor"))
+        return lookup_join(rows, anchors, "cell", KEY), to_matrix
+
+
+class LearnedCentres(Centres):
+    """Centres in the cell space of a ``metric``, which know the sizes of their cells."""
+
+    @abstractmethod
+    def __len__(self) -> int: ...
+
+    @property
+    @abstractmethod
+    def total_members(self) -> int: ...
+
+    @abstractmethod
+    def counted(self, entries: DataFrame) -> Self:
+        """The centres with ``members`` counted from rows that name their ``cell``."""
+
+    @abstractmethod
+    def adjusted(self, changes: DataFrame) -> Self:
+        """The centres with the signed ``members`` of rows that name their ``cell`` added."""
+
+    @abstractmethod
+    def distances(self, pilots: np.ndarray) -> np.ndarray:
+        """How far each of a few vectors is from its nearest centre."""
+
+    @abstractmethod
+    def turns(self, pilots: np.ndarray, pilot: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """For pairs of a pilot's number and a cell, as which one, from 1, it would be probed."""
+
 
 @dataclass(frozen=True)
-class BroadcastCentres(Centres):
+class BroadcastCentres(LearnedCentres):
     """Centres that every task holds as one matrix.
 
     :param learned: the centres are means in the metric's cell space, where long vectors do not
@@ -101,6 +159,14 @@ class BroadcastCentres(Centres):
     def members(self) -> np.ndarray:
         return self.table["members"].to_numpy()
 
+    @property
+    def total_members(self) -> int:
+        return int(self.members.sum())
+
+    @property
+    def width(self) -> int:
+        return self.matrix.shape[1]
+
     @cached_property
     def shared(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.matrix)
@@ -112,13 +178,17 @@ class BroadcastCentres(Centres):
         return self.spark.createDataFrame(self.table)
 
     def counted(self, entries: DataFrame) -> BroadcastCentres:
-        """The centres with ``members`` counted from rows that name their ``cell``."""
         return self._with_column("members", self._by_cell(entries, F.count("*")))
 
     def adjusted(self, changes: DataFrame) -> BroadcastCentres:
-        """The centres with the signed ``members`` of rows that name their ``cell`` added."""
         return self._with_column("members", self.members + self._by_cell(changes, F.sum("members")))
 
+    def distances(self, pilots: np.ndarray) -> np.ndarray:
+        return nearest_cells(pilots, self.matrix, self.metric)[1]
+
+    def turns(self, pilots: np.ndarray, pilot: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        return np.argsort(cell_order(pilots, self.matrix, self.metric))[pilot, cell] + 1
+
     def assign(self, points: DataFrame) -> DataFrame:
         shared, metric, rounded = self.shared, self.metric, not self.learned
 
@@ -162,13 +232,17 @@ class BroadcastCentres(Centres):
         # Few long tasks: each one emits a mean for every cell, however many rows it read.
         vectors = self._unless_empty(points).select("vector").coalesce(4 * parallelism(self.spark))
         partial = vectors.mapInArrow(member_means, "cell int, members long, mean array<double>")
-        means = partial.groupBy("cell").agg(*_mean_of("mean")).toArrow()
+        means = partial.groupBy("cell").agg(*mean_of("mean")).toArrow()
         matrix, members = self.matrix.copy(), np.zeros(len(self), np.int64)
         if len(means):
             cells = means["cell"].to_numpy()
             matrix[cells], members[cells] = to_matrix(means["centre"]), means["members"]
         return self._with_column("centre", to_lists(matrix))._with_column("members", members)
 
+    def _anchored(self, rows: DataFrame) -> tuple[DataFrame, Restore]:
+        shared, anchored = self.shared, rows.withColumn("_anchor", F.col("cell"))
+        return anchored, lambda cells: shared.value[cells.to_numpy()]
+
     def _by_cell(self, rows: DataFrame, total: Column) -> np.ndarray:
         cells, totals = rows.groupBy("cell").agg(total).toArrow().columns
         found = np.zeros(len(self), np.int64)
@@ -205,7 +279,7 @@ class ShuffledCentres(Centres):
 
     def moved(self, points: DataFrame) -> ShuffledCentres:
         members = self.assign(points).withColumn("members", F.lit(1))
-        means = members.groupBy("cell").agg(*_mean_of("vector"))
+        means = members.groupBy("cell").agg(*mean_of("vector"))
         former = self.frame().selectExpr("cell", "name", "centre AS former")
         rows = former.join(means, "cell", "left").selectExpr(
             "cell", "name", "zeroifnull(members) AS members", "coalesce(centre, former) AS centre"
@@ -219,7 +293,14 @@ class ShuffledCentres(Centres):
         return hit_lists(centres, asked, Scoring.of(self.field, {}))
 
 
-def _mean_of(vector: str) -> tuple[Column, Column]:
+def with_changes(centres: DataFrame, changes: DataFrame) -> DataFrame:
+    """A frame of centres with the signed ``members`` of rows that name their ``cell`` added."""
+    net = changes.groupBy("cell").agg(F.sum("members").alias("_net"))
+    members = F.col("members") + F.zeroifnull("_net")
+    return centres.join(net, "cell", "left").withColumn("members", members).drop("_net")
+
+
+def mean_of(vector: str) -> tuple[Column, Column]:
     """Aggregates ``members`` and ``centre`` of rows that each hold the mean of some ``members``."""
     mean = Summarizer.mean(array_to_vector(F.col(vector)), F.col("members").cast("double"))
     return F.sum("members").alias("members"), vector_to_array(mean).alias("centre")

@@ -22,6 +22,8 @@ class Condition(NamedTuple):
     :param values: a query's list of all the values it looks for, so that an index can find them.
     :param needs_a_value: no query accepts a document that holds none of its ``values``.
     :param on_terms: ``stored`` lists the terms of a text.
+    :param sign: ``stored`` is the field itself (1) or its negative (-1), and not some other
+        expression (0), so that a summary of the field can stand in for it.
     """
 
     field: str
@@ -31,6 +33,7 @@ class Condition(NamedTuple):
     values: Column | None = None
     needs_a_value: bool = False
     on_terms: bool = False
+    sign: int = 0
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -44,24 +47,24 @@ def equals(field: str, value: ColumnOrName) -> Condition:
 
 def at_least(field: str, bound: ColumnOrName) -> Condition:
     """The field reaches the query's bound. A query with a null bound is not filtered."""
-    return Condition(field, F.col(field), as_column(bound), masks.reaches)
+    return Condition(field, F.col(field), as_column(bound), masks.reaches, sign=1)
 
 
 def at_most(field: str, bound: ColumnOrName) -> Condition:
     """The field does not exceed the query's bound. A query with a null bound is not filtered."""
-    return Condition(field, -F.col(field), -as_column(bound), masks.reaches)
+    return Condition(field, -F.col(field), -as_column(bound), masks.reaches, sign=-1)
 
 
 def holds_any(field: str, values: ColumnOrName) -> Condition:
     """The field holds one of the query's values. A null or empty list matches nothing."""
-    wanted = as_column(values)
-    return Condition(field, F.col(field), wanted, masks.overlaps, wanted, needs_a_value=True)
+    stored, wanted = F.col(field), as_column(values)
+    return Condition(field, stored, wanted, masks.overlaps, wanted, needs_a_value=True, sign=1)
 
 
 def holds_each(field: str, clauses: ColumnOrName) -> Condition:
     """The field holds a value from each of the query's lists. No lists mean no filter."""
     values = F.flatten(F.array_compact(clauses))
-    return Condition(field, F.col(field), as_column(clauses), masks.overlaps_each, values)
+    return Condition(field, F.col(field), as_column(clauses), masks.overlaps_each, values, sign=1)
 
 
 def has_any_term(field: str, text: ColumnOrName, pattern: str = ASCII_TERM) -> Condition:
@@ -80,4 +83,4 @@ def has_all_terms(field: str, expression: ColumnOrName, pattern: str = ASCII_TER
 
 def _on_terms(condition: Condition, pattern: str) -> Condition:
     stored = terms(condition.field, pattern)
-    return condition._replace(stored=stored, needs_a_value=True, on_terms=True)
+    return condition._replace(stored=stored, needs_a_value=True, on_terms=True, sign=0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vicinal.kernels.masks import Mask
 from vicinal.kernels.selection import match_counts
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.pushdown import admissible, coarsened
@@ -22,15 +24,15 @@ _FILTER_BYTES = 256
 def count_matches(documents: DataFrame, batch: QueryBatch) -> DataFrame:
     """``(id, match_count)``: how many documents pass each query's conditions; no row for none."""
     profiles = documents.select(F.lit(0).alias("label"), *batch.stored_columns())
-    return batch.named(count_labelled(profiles, batch).drop("label"))
+    counts = count_labelled(profiles, batch.but(k=1).rows(), batch.masks())
+    return batch.named(counts.drop("label"))
 
 
-def count_labelled(profiles: DataFrame, batch: QueryBatch) -> DataFrame:
-    """``(query_id, label, match_count)`` for rows of an integer ``label`` and filter columns.
+def count_labelled(profiles: DataFrame, queries: DataFrame, masks: Mapping[str, Mask]) -> DataFrame:
+    """``(query_id, label, match_count)`` for rows of a ``label`` from 0 and filter columns.
 
     Rows that the queries do not tell apart are counted first and tested once.
     """
-    queries, masks = batch.but(k=1).rows(), batch.masks()
     reduce = partial(match_counts, masks=masks)
     schema = T.StructType([queries.schema["query_id"]]).add("label", "integer")
     schema = schema.add("matches", "long").toNullable()

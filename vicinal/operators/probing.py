@@ -10,9 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.kernels.arrays import elements, offsets, to_lists, to_matrix
-from vicinal.kernels.clustering import cell_costs, cell_order, cell_space, chunks, nearest_cells
-from vicinal.kernels.codecs import unpack_matrix
+from vicinal.kernels.arrays import offsets, to_lists, to_matrix
+from vicinal.kernels.clustering import (
+    cell_costs,
+    cell_prospects,
+    cell_space,
+    chunks,
+    lowest_columns,
+)
+from vicinal.kernels.codecs import Restore
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.operators.training import Training
@@ -43,7 +49,7 @@ def neighbour_cells(entries: DataFrame, pilots: np.ndarray, k: int, scoring: Sco
     return hits.selectExpr("query_id", "rank", f"{KEY} AS cell")
 
 
-def as_if_unseen(training: Training, field: Field, codec: str) -> Scoring:
+def as_if_unseen(training: Training, field: Field, restore: Restore) -> Scoring:
     """Scoring for pilots that are themselves stored: blind to them and to their near copies.
 
     Those always share the pilot's cell, so they would make one probe look enough.
@@ -51,14 +57,14 @@ def as_if_unseen(training: Training, field: Field, codec: str) -> Scoring:
     centres, pilots = training
     metric, too_near = centres.metric, 0.0
     if len(pilots):
-        cell_radius = np.median(nearest_cells(pilots, centres.matrix, metric)[1])
+        cell_radius = np.median(centres.distances(pilots))
         too_near = cell_radius * (_COPY_RADIUS**2 if metric == "cosine" else _COPY_RADIUS)
 
     def unrelated(asked: pa.Array, stored: pa.Array) -> np.ndarray:
-        others = cell_space(unpack_matrix(stored, codec), metric)
+        others = cell_space(restore(stored), metric)
         return cell_costs(to_matrix(asked), others, metric) > too_near
 
-    return Scoring.of(ranking_field(field), {"vector": unrelated}, codec)
+    return Scoring.of(ranking_field(field), {"vector": unrelated}, restore)
 
 
 def calibrate_probes(
@@ -77,8 +83,8 @@ def calibrate_probes(
     if not len(found):
         return all_cells
     pilot, rank, cell = (column.to_numpy() for column in found.columns)
-    turns = np.argsort(cell_order(pilots, centres.matrix, centres.metric)) + 1
-    return {str(k): math.ceil(np.quantile(turns[pilot, cell][rank <= k], recall)) for k in _DEPTHS}
+    turns = centres.turns(pilots, pilot, cell)
+    return {str(k): math.ceil(np.quantile(turns[rank <= k], recall)) for k in _DEPTHS}
 
 
 def route_by_recall(
@@ -87,31 +93,27 @@ def route_by_recall(
     probes: Mapping[str, int],
     effort: Column | int = 1,
     least_rows: int = 0,
-    passing: np.ndarray | None = None,
 ) -> DataFrame:
     """The queries with ``groups``: ``effort`` times the calibrated cells.
 
     A query probes on if those hold fewer than its ``k`` rows, or than ``least_rows``.
-
-    Under a filter, all queries share the counts of ``passing`` rows by cell, or each brings
-    ``matches``, a list of ``(cell, match_count)``. They go on until they have seen as many passing
-    rows as an unfiltered query sees rows, so a selective filter ends in an exact search of the few
-    cells that matter.
     """
     sizes, shared, metric = centres.members, centres.shared, centres.metric
     mean_size = max(1.0, sizes.mean())
-    filters = ["matches"] if "matches" in queries.columns else []
 
     def probe(asked: pa.StructArray) -> pa.Array:
-        order = cell_order(to_matrix(asked.field("vector")), shared.value, metric)
+        costs = cell_prospects(to_matrix(asked.field("vector")), shared.value, metric)
         least, k = (asked.field(name).to_numpy()[:, None] for name in ("least", "k"))
-        rows, enough = sizes[order], np.maximum(k, least_rows)
-        if filters or passing is not None:
-            rows = _matches_in(order, asked.field("matches")) if filters else passing[order]
-            enough = np.maximum(enough, least * mean_size)
-        # A cell swollen with copies must not use up the whole allowance.
-        counted = np.minimum(rows, 2 * mean_size)
-        wanted = (np.arange(len(sizes)) < least) | (counted.cumsum(axis=1) - counted < enough)
+        enough, depth = np.maximum(k, least_rows), int(least.max()) + 1
+        while True:
+            depth = min(2 * depth, len(sizes))
+            order = lowest_columns(costs, depth)
+            rows = sizes[order]
+            # A cell swollen with copies must not use up the whole allowance.
+            counted = np.minimum(rows, 2 * mean_size)
+            wanted = (np.arange(depth) < least) | (counted.cumsum(axis=1) - counted < enough)
+            if depth == len(sizes) or not wanted[:, -1].any():
+                break
         probed = wanted & (rows > 0)
         return pa.ListArray.from_arrays(offsets(probed.sum(axis=1)), order[probed].astype(np.int32))
 
@@ -119,19 +121,11 @@ def route_by_recall(
     def probed_cells(asked: pa.Array) -> pa.Array:
         return pa.concat_arrays([probe(asked[chunk]) for chunk in chunks(len(asked), len(sizes))])
 
-    described = F.struct("vector", "k", (_probes_for(probes) * effort).alias("least"), *filters)
-    return queries.withColumn("groups", probed_cells(described)).drop(*filters)
-
-
-def _matches_in(order: np.ndarray, matches: pa.Array) -> np.ndarray:
-    """Each query's passing rows in each cell, in the order in which it visits them."""
-    counts, owner = elements(matches)
-    by_cell = np.zeros(order.shape, np.int64)
-    by_cell[owner, counts.field("cell").to_numpy()] = counts.field("match_count")
-    return np.take_along_axis(by_cell, order, 1)
+    described = F.struct("vector", "k", (probes_for(probes) * effort).alias("least"))
+    return queries.withColumn("groups", probed_cells(described))
 
 
-def _probes_for(probes: Mapping[str, int]) -> Column:
+def probes_for(probes: Mapping[str, int]) -> Column:
     """Probes for a query's ``k``; beyond the deepest calibration they grow in proportion."""
     by_depth = sorted((int(depth), count) for depth, count in probes.items())
     cases = " ".join(f"WHEN k <= {depth} THEN {count}" for depth, count in by_depth)

@@ -11,6 +11,8 @@ joined by ``AND``::
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,13 +39,25 @@ def is_valid_filter(text: str, fields: Schema) -> Column:
     return F.coalesce(text, F.lit("")).rlike(whole)
 
 
+def fields_of_filter(text: str, schema: Schema) -> list[Field]:
+    """The fields that one filter names; none unless it has this form and SQL reads it alike."""
+    usable = [field for field in schema if field.data_type in _CLAUSE_ENDINGS]
+    clause = _clause_pattern(Schema(usable))
+    # In SQL, a backslash in quotes escapes the next character.
+    if "\\" in text or not re.fullmatch(rf" *{clause}(?: +AND +{clause})* *", text, re.ASCII):
+        return []
+    named = {re.match(r"\w*", found)[0] for found in re.findall(clause, text, re.ASCII)}
+    return [field for field in usable if field.name in named]
+
+
 def filtered_by_text(batch: QueryBatch, text: str, fields: Schema) -> QueryBatch:
     """The batch under its own filters, without those that are invalid or can match nothing."""
     found = F.regexp_extract_all(text, F.lit(_clause_pattern(fields)), 0)
-    frame = batch.frame.where(is_valid_filter(text, fields)).withColumn("_clauses", found)
+    listed = f"_clauses_of_{text}"
+    frame = batch.frame.where(is_valid_filter(text, fields)).withColumn(listed, found)
     conditions = list(batch.where)
     for field in fields:
-        clauses = _clauses_on(field)
+        clauses = _clauses_on(listed, field)
         if field.is_numeric:
             bound = F.array_max(F.transform(clauses, _inclusive_bound))
             frame = frame.where(F.zeroifnull(bound) <= INTEGER_RANGES["int64"][1])
@@ -60,8 +74,8 @@ def _clause_pattern(fields: Schema) -> str:
     return "(?:" + "|".join(field.name + _CLAUSE_ENDINGS[field.data_type] for field in fields) + ")"
 
 
-def _clauses_on(field: Field) -> Column:
-    return F.filter("_clauses", lambda clause: clause.rlike(rf"\A{field.name}[\s=>]"))
+def _clauses_on(listed: str, field: Field) -> Column:
+    return F.filter(listed, lambda clause: clause.rlike(rf"\A{field.name}[\s=>]"))
 
 
 def _quoted_values(clause: Column) -> Column:

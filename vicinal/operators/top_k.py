@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vicinal.kernels.arrays import to_matrix
+from vicinal.kernels.codecs import Restore
 from vicinal.kernels.masks import Mask
 from vicinal.kernels.measures import Measure, dense_measure, sparse_measure
 from vicinal.kernels.selection import best_matches
@@ -46,12 +48,12 @@ class Scoring:
     groups_per_tile: int = 1
 
     @classmethod
-    def of(cls, field: Field, masks: Mapping[str, Mask], codec: str | None = None) -> Scoring:
+    def of(cls, field: Field, masks: Mapping[str, Mask], restore: Restore = to_matrix) -> Scoring:
         """Scoring by a vector field's own metric."""
         if field.is_sparse:
             return cls(sparse_measure, SPARSE_ROW_BYTES, masks, highest_first=True)
         metric = field.with_metric(field.metric).metric
-        return cls(dense_measure(metric, codec), 4 * field.dims + 128, masks, metric == DOT)
+        return cls(dense_measure(metric, restore), 4 * field.dims + 128, masks, metric == DOT)
 
     def score_sql(self, cost: str) -> str:
         return f"0 - {cost} AS score" if self.highest_first else f"{cost} AS score"

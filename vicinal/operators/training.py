@@ -16,7 +16,7 @@ from vicinal.functions.checks import non_zero
 from vicinal.kernels.arrays import to_lists, to_matrix
 from vicinal.kernels.clustering import POLAR, starting_centres
 from vicinal.kernels.measures import unit_rows
-from vicinal.operators.centres import BroadcastCentres
+from vicinal.operators.centres import BroadcastCentres, LearnedCentres
 from vicinal.plans.sizing import CENTRE_BYTES
 from vicinal.schema import Field
 
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ITERATIONS = 3
 PILOTS = 256
+SAMPLE_PER_CELL = 32
 
-_SAMPLE_PER_CELL = 32
 # The sample that seeds the centres takes at most this many times the bytes allowed for them.
 _SAMPLE_ALLOWANCE = 2
 
@@ -45,7 +45,7 @@ class Census(NamedTuple):
 class Training(NamedTuple):
     """Learned centres, and some of the vectors, all different, to try searches with."""
 
-    centres: BroadcastCentres
+    centres: LearnedCentres
     pilots: np.ndarray
 
 
@@ -69,7 +69,7 @@ def default_cells(spark: SparkSession, field: Field, vectors: int) -> int:
 
 def sample_size(spark: SparkSession, field: Field, cells: int) -> int:
     """How many vectors to seed ``cells`` centres from."""
-    return min(cells * _SAMPLE_PER_CELL, _SAMPLE_ALLOWANCE * most_cells(spark, field))
+    return min(cells * SAMPLE_PER_CELL, _SAMPLE_ALLOWANCE * most_cells(spark, field))
 
 
 def learn_centres(
