@@ -10,7 +10,7 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.evolution import NewColumn
 from vicinal.operators.fusion import RankFusion, WeightedFusion
 from vicinal.operators.hybrid import hybrid_search
-from vicinal.operators.knn import knn_join, knn_self_join
+from vicinal.operators.knn import bounded_knn_join, knn_join, knn_self_join
 from vicinal.operators.text import bm25_top_k
 from vicinal.queries import MultiQuery, SubQuery, VectorQuery
 from vicinal.schema import (
@@ -40,6 +40,7 @@ __all__ = [
     "approximate_knn_join",
     "array_field",
     "bm25_top_k",
+    "bounded_knn_join",
     "build_session",
     "hybrid_search",
     "knn_join",

@@ -24,11 +24,12 @@ from vicinal.operators.batch import QueryBatch
 from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.knn import other_neighbours, points_of, queries_of
 from vicinal.operators.top_k import Scoring, hit_rows, once_per_question, tiled_lists, top_k_join
+from vicinal.plans.blocks import groups_to_bundle
 from vicinal.plans.concurrency import together
 from vicinal.plans.joins import lookup_join
 from vicinal.plans.ranking import top_per_key
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import TILE_DOCUMENTS, cores, spread_for_passes
+from vicinal.plans.sizing import spread_for_passes
 from vicinal.schema import KEY, Field
 
 # A sub-cell's number is its parent's, followed by this many bits of its own.
@@ -121,8 +122,7 @@ def _search_cells(
         queries = _reroute(materialize(queries), sub_centres, field, sub_probes * factor)
         cells = sub_centres.count()
 
-    tile_rows = min(TILE_DOCUMENTS.of(spark) / 2, sizes.sum() / cores(spark))
-    bundle = max(1, round(tile_rows * cells / max(1, sizes.sum())))
+    bundle = groups_to_bundle(spark, centres.total_members, cells)
     scoring = replace(Scoring.of(field, {}), groups_per_tile=bundle)
     return tiled_lists(placed.withColumnRenamed("cell", "group"), materialize(queries), scoring)
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.conditions import at_least, at_most
 from vicinal.operators.knn import knn_join
-from vicinal.plans.ordering import with_previous_value
+from vicinal.plans.joins import lookup
+from vicinal.plans.ordering import even_cuts, sliced_at, with_previous_value
 from vicinal.plans.scratch import materialize
+from vicinal.plans.sizing import TILE_QUERIES
 from vicinal.schema import INTEGER_RANGES, KEY, Field
 
 SINCE, UNTIL = "_since", "_until"
@@ -17,6 +19,8 @@ SINCE, UNTIL = "_since", "_until"
 FOREVER = INTEGER_RANGES["int64"][1]
 FROM_THE_START = -FOREVER
 
+_MOST_SLABS = 16_384
+
 
 def with_lifetimes(versions: DataFrame, deletes: DataFrame, version: str) -> DataFrame:
     """The versions that were ever current, with the moment ``_until`` which they were.
@@ -39,6 +43,35 @@ def with_lifetimes(versions: DataFrame, deletes: DataFrame, version: str) -> Dat
     return once.join(current.toDF("_change", UNTIL), "_change").drop("_change")
 
 
+def in_time_slabs(
+    lifetimes: DataFrame, batch: QueryBatch, moment: str
+) -> tuple[DataFrame, QueryBatch]:
+    """Both sides regrouped, so that queries meet only the versions that lived in their stretch.
+
+    Each group of the batch gets a slab for every tile of queries that it fills. A version that
+    outlives them all is thus copied no more often than tiling would copy it anyway.
+    """
+    owner, spark = F.col(batch.within) if batch.within else F.lit(0), lifetimes.sparkSession
+    asking = batch.frame.withColumns({"_owner": owner, "_asked": F.unix_micros(moment)})
+    filled = F.expr(f"least(ceil(count(*) / {TILE_QUERIES.of(spark)}), {_MOST_SLABS}) AS _slabs")
+    owners = materialize(asking.dropna(subset="_owner").groupBy("_owner").agg(filled))
+    most = owners.agg(F.max("_slabs")).first()[0] or 1
+    if most == 1:
+        return lifetimes, batch
+    cuts, with_slabs = even_cuts(asking, "_asked", most), lookup(owners, "_owner")
+
+    def regrouped(rows: DataFrame, identity: str, first: str, last: str) -> DataFrame:
+        rows = sliced_at(with_slabs(rows, identity), first, cuts, "_from")
+        rows = sliced_at(rows, last, cuts, "_to")
+        ends = (f"{end} * _slabs div {len(cuts) + 1}" for end in ("_from", "_to"))
+        copies = rows.withColumn("_slab", F.explode(F.sequence(*map(F.expr, ends))))
+        return copies.withColumn("_slab", F.concat_ws(" ", "_slab", "_owner"))
+
+    versions = regrouped(materialize(lifetimes.withColumn("_owner", owner)), KEY, SINCE, UNTIL)
+    queries = regrouped(asking, batch.id, "_asked", "_asked")
+    return versions, batch.but(frame=queries, within="_slab")
+
+
 def knn_as_of(
     lifetimes: DataFrame, field: Field, batch: QueryBatch, moment: str, version: str
 ) -> DataFrame:
@@ -50,6 +83,7 @@ def knn_as_of(
     asked = F.unix_micros(moment)
     current = [at_most(SINCE, asked), at_least(UNTIL, asked + 1)]
     timed = batch.but(frame=batch.frame.dropna(subset=moment), where=[*batch.where, *current])
+    lifetimes, timed = in_time_slabs(lifetimes, timed, moment)
     # A query sees one version of a key at most, and these names sort as their keys do.
     name = F.concat_ws(" ", F.hex(KEY), version)
     hits = knn_join(lifetimes.withColumn(KEY, name), field, timed)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vicinal.errors import NotSupported
 from vicinal.functions import checks, vectors
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.top_k import Scoring, hit_lists, hit_rows, top_k_join
+from vicinal.operators.bounded_join import bounded_lists
+from vicinal.operators.postings import with_stored
+from vicinal.operators.top_k import Scoring, hit_rows, top_k_join
 from vicinal.plans.joins import fetch_join, few_values, in_list_sql
+from vicinal.plans.numbering import NUMBER
 from vicinal.plans.ranking import top_per_key
 from vicinal.schema import DOT, KEY, Field
 
@@ -48,6 +52,18 @@ def knn_join(documents: DataFrame, field: Field, batch: QueryBatch) -> DataFrame
     return batch.named(top_k_join(with_asked_terms(points, batch), queries, scoring))
 
 
+def bounded_knn_join(documents: DataFrame, field: Field, batch: QueryBatch) -> DataFrame:
+    """:func:`knn_join` for so many queries that it pays to cluster the documents first.
+
+    The result is the same. On clustered data only a small share of the pairs is compared.
+    """
+    if batch.filtered_fields():
+        raise NotSupported("a bounded join takes no per-query filters")
+    points = points_of(documents, field)
+    lists = bounded_lists(points, queries_of(batch, field, points), field, batch.largest_k())
+    return batch.named(hit_rows(lists, F.col("hits")))
+
+
 def with_asked_terms(points: DataFrame, batch: QueryBatch) -> DataFrame:
     """Keep of each text only the terms that some query asks for, and drop texts without any."""
     for name, condition in batch.named_conditions():
@@ -62,10 +78,13 @@ def with_asked_terms(points: DataFrame, batch: QueryBatch) -> DataFrame:
 
 
 def knn_self_join(documents: DataFrame, field: Field, k: int) -> DataFrame:
-    """``(pk, rank, neighbour_pk, score)``: the exact ``k`` nearest others of every document."""
+    """``(pk, rank, neighbour_pk, score)``: the exact ``k`` nearest others of every document.
+
+    Bounds on k-means cells skip the pairs that cannot matter; see :func:`bounded_knn_join`.
+    """
     points = points_of(documents, field)
     queries = queries_of(QueryBatch(documents, KEY, k + 1), field, points)
-    return other_neighbours(hit_lists(points, queries, Scoring.of(field, {})), k)
+    return other_neighbours(bounded_lists(points, queries, field, k + 1), k)
 
 
 def other_neighbours(lists: DataFrame, k: int) -> DataFrame:
@@ -75,21 +94,32 @@ def other_neighbours(lists: DataFrame, k: int) -> DataFrame:
 
 
 def rescore(
-    candidates: DataFrame, documents: DataFrame, field: Field, batch: QueryBatch
+    candidates: DataFrame,
+    documents: DataFrame,
+    field: Field,
+    batch: QueryBatch,
+    ceiling: float | None = None,
 ) -> DataFrame:
-    """Rank each query's ``(id, pk)`` candidates by their original dense vectors and keep ``k``."""
+    """Rank each query's candidates by their original dense vectors and keep ``k``.
+
+    Candidates are ``(id, pk)``, or ``(id, _number)`` of documents that are stored by number, of
+    which only their pages are read. ``ceiling`` spares ``mips_l2`` the search for the longest.
+    """
     points = points_of(documents, field)
     if field.metric == "mips_l2":
-        score = vectors.mips_l2_distance("query", "vector", largest_squared_length(points))
+        longest = largest_squared_length(points) if ceiling is None else ceiling
+        score = vectors.mips_l2_distance("query", "vector", longest)
     else:
         score = _PAIR_SCORES[field.metric]("query", "vector")
-    pairs = candidates.select(F.col(batch.id).alias("query_id"), KEY)
+    asking = F.col(batch.id).alias("query_id")
+    if NUMBER in candidates.columns:
+        originals = documents.withColumn("vector", F.col(field.name))
+        fetched = with_stored(candidates.select(asking, NUMBER), originals, KEY, "vector")
+    else:
+        fetched = fetch_join(candidates.select(asking, KEY), points, KEY, "query_id")
     queries = batch.vectors(field).selectExpr("query_id", "k", "vector AS query")
-    scored = (
-        fetch_join(pairs, points, KEY, "query_id")
-        .join(queries, "query_id")
-        .select("query_id", "k", KEY, vectors.rounded(score).alias("score"))
-    )
+    rounded = vectors.rounded(score).alias("score")
+    scored = fetched.join(queries, "query_id").select("query_id", "k", KEY, rounded)
     best_first = F.desc("score") if field.metric == DOT else F.asc("score")
     best = top_per_key(scored, ["query_id"], [best_first, KEY], F.col("k"))
     return batch.named(best.select("query_id", "rank", KEY, "score"))
