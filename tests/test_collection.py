@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import key_of, tuples, uniform, vector_frame
+from tests.support import bytes_read, key_of, tuples, uniform, vector_frame
 from vicinal import Collection, Field, Schema, array_field, scalar_field, vector_field
 from vicinal.errors import (
     AlreadyExists,
@@ -18,8 +18,10 @@ from vicinal.errors import (
 )
 from vicinal.indexes import InvertedIndex
 from vicinal.plans import sizing
+from vicinal.plans.numbering import VOLUME_SIZE
 from vicinal.plans.scratch import local_frame
 from vicinal.schema import SPARK_TYPES
+from vicinal.sources.documents import DocumentTable
 from vicinal.sources.files import Folder
 from vicinal.sources.store import Store
 
@@ -234,32 +236,38 @@ def test_optimize_merges_files_and_changes_no_row(filled, rows):
     assert tuples(filled.reopen().index("count").postings()) == [(1, "c"), (2, "a")]
 
 
-def test_writes_and_optimize_touch_only_the_buckets_of_their_keys(spark, path, monkeypatch):
-    session = spark.newSession()
-    session.conf.set(sizing.BUCKET_BYTES.key, 10_000)
-    schema = Schema([vector_field("vec", 16, index_type=None)])
-    documents = vector_frame(session, uniform(3000, 16, seed=1))
-    collection = Collection.create(session, path, schema, documents)
-    collection.optimize()
-    files, opened, scan = set(collection.documents().inputFiles()), set(), Store._scan
-    assert len(files) >= 16
-
-    def recorded_scan(store, *arguments):
-        opened.update((rows := scan(store, *arguments)).inputFiles())
-        return rows
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Store, "_scan", recorded_scan)
-        report = collection.insert([{"pk": key, "vec": np.ones(16)} for key in ("new", key_of(5))])
-        collection.update({"pk": key_of(5), "vec": np.zeros(16)})
-        collection.delete(key_of(6))
+def test_a_small_write_reads_only_the_pages_of_its_keys(metered, path):
+    metered.conf.set(sizing.BROADCAST_BYTES.key, 100_000)
+    schema = Schema([vector_field("vec", 64, index_type=None)])
+    documents = vector_frame(metered, uniform(30_000, 64, seed=1))
+    collection = Collection.create(metered, path, schema, documents)
+    report = collection.insert([{"pk": key, "vec": np.ones(64)} for key in ("new", key_of(5))])
     assert (report.success_count, report.error_count) == (1, 1)
-    assert 1 <= len(opened & files) <= 2
-
-    before = stored(collection)
-    collection.optimize()
-    assert 1 <= len(files - set(collection.documents().inputFiles())) <= 3
-    assert stored(collection) == before and len(before) == 3000
+    changes = [{"pk": key_of(number), "vec": np.zeros(64)} for number in range(5, 30_000, 1500)]
+    _, read = bytes_read(metered, lambda: collection.update(changes))
+    assert read < collection.store.size("documents") / 5
+    assert collection.documents().where("array_max(vec) = 0").count() == len(changes)
+
+
+def test_numbers_are_never_used_twice_and_lie_in_their_volumes(spark, path):
+    schema = Schema([vector_field("vec", 2)])
+    documents = vector_frame(spark, uniform(100, 2, seed=1))
+    collection = Collection.create(spark, path, schema, documents.repartition(15))
+    table, numbered = DocumentTable(collection.store), []
+    for write in (lambda _: None, table.fill, collection.upsert):
+        with collection.store.transaction():
+            write(documents.withColumn("_sequence", F.lit(None).cast("long")))
+        numbered += table.live().select("_number", "_volume").collect()
+    assert len(set(numbered)) == 300
+    assert all(number // VOLUME_SIZE == volume for number, volume in numbered)
+
+
+def test_optimize_leaves_one_folder_in_key_order(filled, rows):
+    filled.upsert(rows(("c", *A[1:]), ("0", *B[1:]), A))
+    filled.optimize()
+    assert len(filled.store.parts("documents")) == 1 and not filled.store.parts("retired")
+    numbered = filled.scope().documents.select("_number", "pk")
+    assert [key for _, key in tuples(numbered)] == ["0", "a", "b", "c"]
 
 
 def test_a_second_optimize_writes_nothing(filled, rows):
@@ -287,9 +295,9 @@ def test_another_schema_is_not_opened_by_mistake(spark, filled):
 
 
 def test_unused_folders_are_those_of_older_versions(filled):
-    (first,) = {Path(file).parent.parent.name for file in filled.documents().inputFiles()}
+    (first,) = {Path(file).parents[2].name for file in filled.documents().inputFiles()}
     assert filled.store.unused_folders() == []
-    filled.optimize()
+    filled.add_column("twice", "int32", default="2 * count")
     assert filled.store.unused_folders() == [f"{filled.path}/data/{first}/_table=documents"]
 
 

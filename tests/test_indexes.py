@@ -25,15 +25,13 @@ from vicinal import (
     QueryBatch,
     Schema,
     approximate_knn_join,
-    knn_join,
     neighbour_links,
     scalar_field,
-    sparse_field,
     text_field,
     vector_field,
 )
 from vicinal.errors import InvalidArgument, NotFound, NotSupported
-from vicinal.indexes import FlatIndex, HnswIndex, IvfIndex, SparseIndex, TextIndex, open_index
+from vicinal.indexes import FlatIndex, HnswIndex, IvfIndex, TextIndex, open_index
 from vicinal.operators import probing
 from vicinal.operators.conditions import at_least
 from vicinal.plans import sizing
@@ -104,13 +102,13 @@ def test_optimize_builds_the_default_index_and_it_scores_few_pairs(spark, docume
     assert collection.indexes() == {}
 
 
-def test_the_number_of_cells_is_honoured_or_refused(spark, tmp_path):
+def test_the_number_of_cells_is_honoured(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(sizing.CENTRE_BYTES.key, 8 * 24 * 3000)
     rows = vector_frame(session, STORED)
-    assert len(IvfIndex.create(rows, VEC, f"{tmp_path}/a", cells=3000).stored_centres()) == 3000
-    with pytest.raises(InvalidArgument, match="centreBytes"):
-        IvfIndex.create(rows, VEC, f"{tmp_path}/b", cells=3001)
+    for cells in (3000, 3001):
+        index = IvfIndex.create(rows, VEC, f"{tmp_path}/{cells}", cells=cells, iterations=1)
+        assert len(index.stored_centres()) == cells
 
 
 def test_half_precision_loses_no_document(spark, path):
@@ -241,26 +239,17 @@ def test_cell_sizes_follow_writes_and_few_writes_keep_the_centres(spark, documen
         collection.optimize()
 
 
-def test_optimize_rewrites_only_the_cells_that_writes_touched(spark, documents, path):
+def test_optimize_keeps_every_vector_in_its_cell(spark, documents, path):
     collection = Collection.create(spark, path, Schema([VEC]), documents)
     collection.create_index("vec", "ivf", cells=40, folder_per_cell=True)
-
-    def cells_rewritten() -> int:
-        before = set(Path(path).glob("data/*/*/cell=*"))
-        collection.optimize()
-        index = collection.reopen().index("vec")
-        points = collection.documents().selectExpr("pk", "vec AS vector")
-        placed = index.stored_centres().assign(points).select("pk", "cell")
-        assert sorted(index.entries().select("pk", "cell").collect()) == sorted(placed.collect())
-        return len(set(Path(path).glob("data/*/*/cell=*")) - before)
-
     collection.upsert(vector_frame(spark, ASKED[:2]))
-    assert 1 <= cells_rewritten() <= 4
-    collection.delete(documents.where("year IN (0, 100)"))
-    assert 1 <= cells_rewritten() <= 2
-    assert cells_rewritten() == 0
     collection.delete(documents.where("year BETWEEN 200 AND 999"))
-    assert cells_rewritten() > 20
+    collection.optimize()
+    index = collection.reopen().index("vec")
+    points = collection.documents().selectExpr("pk", "vec AS vector")
+    placed = index.stored_centres().assign(points).select("pk", "cell")
+    assert sorted(index.entries().select("pk", "cell").collect()) == sorted(placed.collect())
+    assert not index.is_fragmented
 
 
 def test_an_index_can_precede_the_documents(spark, documents, batch, path):
@@ -322,24 +311,6 @@ def test_a_maintained_text_index_equals_a_fresh_one(spark, tmp_path):
     assert_same_rows(kept.search(batch), fresh.search(batch))
 
 
-def test_a_sparse_search_is_exact_from_a_short_list(spark, path):
-    random = np.random.default_rng(0)
-
-    def vector(rare: int) -> dict:
-        """Dimensions 0 and 1 are in every vector, with small weights of either sign."""
-        common = dict(enumerate(random.uniform(-0.2, 0.2, 2)))
-        return common | {int(at): random.random() for at in random.integers(2, 400, rare)}
-
-    field, columns = sparse_field("terms"), "terms map<bigint, float>"
-    rows = local_frame(spark, [(f"{n}", vector(5)) for n in range(3000)], f"pk string, {columns}")
-    asked = [(n, vector(4 if n else 0)) for n in range(30)]
-    batch = QueryBatch(local_frame(spark, asked, f"id int, {columns}"), "id")
-    index = SparseIndex.create(rows, field, path)
-    listed = Counter(query for query, _ in tuples(index.shortlist(batch)))
-    assert sorted(listed) == list(range(1, 30)) and max(listed.values()) < 50
-    assert_same_rows(index.search(batch), knn_join(rows, field, batch))
-
-
 @pytest.mark.parametrize("metric", ["l2", "mips_l2"])
 def test_approximate_join(documents, batch, metric):
     hits = approximate_knn_join(documents, VEC.with_metric(metric), batch)

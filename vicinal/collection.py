@@ -17,22 +17,24 @@ from vicinal.errors import (
     InvalidArgument,
     NotFound,
 )
-from vicinal.functions.text import ASCII_TERM
-from vicinal.indexes import Index, IvfIndex, TextIndex, VectorIndex, index_class, stored_index
-from vicinal.indexes.lookups import passing_documents, with_looked_up_values
+from vicinal.indexes import Index, VectorIndex, index_class, stored_index
+from vicinal.indexes.lookups import Filters, Scope
 from vicinal.operators import evolution, write_log, writes
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.conditions import as_column
 from vicinal.operators.evolution import NewColumn
 from vicinal.operators.knn import knn_join
 from vicinal.operators.text import bm25_top_k
 from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE, WINS
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.joins import semi_join
+from vicinal.plans.numbering import NUMBER, VOLUME
 from vicinal.plans.scratch import local_frame, materialize
 from vicinal.plans.sizing import MEBIBYTE, spread
 from vicinal.queries import MultiQuery, VectorQuery
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.documents import DOCUMENTS, REFUSED, DocumentTable
+from vicinal.sources.journal import Journal
 from vicinal.sources.records import SUPPLIED, Records, from_records
 from vicinal.sources.store import TABLE, Store
 
@@ -63,7 +65,7 @@ class WriteReport:
 
     def written(self) -> DataFrame:
         """The documents that were stored, with the ``_sequence`` of their last write."""
-        return self.table.written(self.part)
+        return self.table.written(self.part).drop(NUMBER, VOLUME)
 
     def refused(self) -> DataFrame:
         """The refused rows, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""
@@ -82,6 +84,7 @@ class Collection:
         self.store = store
         self.spark = store.spark
         self._table = DocumentTable(store)
+        self.journal = Journal(self._table)
 
     @classmethod
     def create(
@@ -132,16 +135,17 @@ class Collection:
 
     def documents(self, sequence: str | None = None) -> DataFrame:
         """The live documents; ``sequence`` names a column for the order of their last write."""
-        rows = self._table.live()
+        rows = self._table.live().drop(NUMBER, VOLUME)
         return rows.withColumnRenamed(SEQUENCE, sequence) if sequence else rows.drop(SEQUENCE)
 
     def documents_near(self, keys: DataFrame) -> DataFrame:
-        """The live documents of those files that can hold a ``pk`` of ``keys``."""
-        return self._table.live(keys).drop(SEQUENCE)
+        """The live documents of those pages that can hold a ``pk`` of ``keys``."""
+        return self._table.near(keys).drop(SEQUENCE)
 
     def where(self, filter: Column | str | None) -> DataFrame:
         """The live documents that pass a filter; ``CONTAIN_ANY`` uses the field's index."""
-        return passing_documents(self.documents(), self.indexes(), filter)
+        scope = self.scope(filter)
+        return scope.passing(scope.documents).drop(SEQUENCE, NUMBER, VOLUME)
 
     def refused(self) -> DataFrame:
         """All rows ever refused, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""
@@ -162,7 +166,7 @@ class Collection:
         if keep_earlier and order_by is None:
             raise InvalidArgument("keep_earlier needs an order_by column")
         checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
-        stored = self._table.live(checked)
+        stored = self._table.near(checked)
         overtakes = keep_earlier and self._table.has_rows()
         if overtakes:
             overtaken = materialize(writes.overtaken_documents(checked, stored))
@@ -183,7 +187,7 @@ class Collection:
         if keep_newer and order_by is None:
             raise InvalidArgument("keep_newer needs an order_by column")
         checked = writes.checked_documents(self._as_frame(rows), self.schema, order_by)
-        stored = self._table.live(checked).select(KEY, SEQUENCE) if keep_newer else None
+        stored = self._table.near(checked).select(KEY, SEQUENCE) if keep_newer else None
         outcomes = writes.upsert_outcomes(checked, stored)
         return self._write_whole("upsert", outcomes, replaces=self._table.has_rows())
 
@@ -197,8 +201,7 @@ class Collection:
         """
         if not isinstance(rows, DataFrame):
             rows, set_fields = self._as_frame(rows), SUPPLIED
-        supplied = F.lit([name for name in self.schema.names if name in rows.columns])
-        sets = supplied if set_fields is None else F.array_intersect(set_fields, supplied)
+        sets = F.lit(self.schema.names) if set_fields is None else as_column(set_fields)
         updates = rows.withColumns({OP: F.lit("update"), write_log.SETS: sets})
         return self.apply_log(updates, order_by, OP, write_log.SETS)
 
@@ -246,15 +249,15 @@ class Collection:
     def optimize(self) -> None:
         """Merge the writes since the last call, and build the vector indexes that are declared.
 
-        Documents that no write came near, and indexes that took in no write, stay as they are.
+        Documents and indexes that took in no write stay as they are.
         """
         built = self.indexes()
         unbuilt = (f for f in self.schema if f.is_vector and f.index_type and f.name not in built)
-        steps = [index.compact for index in built.values()]
-        steps += (index_class(field)(self.store, field).build for field in unbuilt)
         with self.store.transaction():
-            self._table.merge()
-            merged = self.documents()
+            renumbered = self._table.merge()
+            steps = [index.compact for index in built.values() if renumbered or index.is_fragmented]
+            steps += (index_class(f).in_collection(self.store, f).build for f in unbuilt)
+            merged = self._numbered()
             side_by_side(self.spark, lambda step: step(merged), steps)
             self.store.purge()
 
@@ -271,9 +274,9 @@ class Collection:
         declared = self.schema[field]
         declared = replace(declared, index_type=index_type or declared.index_type)
         declared = declared.with_metric(metric) if metric else declared
-        index = index_class(declared)(self.store, declared, **options)
+        index = index_class(declared).in_collection(self.store, declared, **options)
         with self.store.transaction():
-            index.build(self.documents())
+            index.build(self._numbered())
             self._table.declare(self.schema.with_field(declared))
         return index
 
@@ -310,19 +313,20 @@ class Collection:
             self._table.declare(schema)
             if any(column.default for column in columns):
                 self._table.rewrite(documents)
+            self.journal.follow_addition(columns)
 
     def drop_column(self, name: str) -> None:
         """Drop a numeric column without rewriting any document."""
         schema = evolution.without_column(self.schema, name)
-        self._require_unindexed(name)
         with self.store.transaction():
+            self._release(name, None)
             self._table.declare(schema)
 
     def rename_column(self, name: str, new_name: str) -> None:
         """Rename a numeric column without rewriting any document."""
         schema = evolution.with_column_renamed(self.schema, name, new_name)
-        self._require_unindexed(name)
         with self.store.transaction():
+            self._release(name, new_name)
             self._table.declare(schema, formerly={new_name: name})
 
     # Searching
@@ -332,42 +336,44 @@ class Collection:
     ) -> DataFrame:
         """``(id, rank, pk, score)`` for a batch: by vector, or by BM25 in a string field.
 
-        The field's index is used if it has the same metric. A clustered index serves any filter,
-        and the others those on fields that they include; otherwise the documents are searched
-        exactly. Tags and terms are looked up in their own indexes, which terms must have.
+        The field's index is used if it has the same metric, under any filter; otherwise the
+        documents are searched exactly. Tags and terms are looked up in their own indexes, which
+        terms must have. No filter changes a score.
         """
         field = self.schema[field] if isinstance(field, str) else field
-        index = self.indexes().get(field.name)
-        suited = index is not None and index.field.metric == field.metric
-        if suited and (answerable := index.with_filter(batch, filter)):
-            return self._search_index(index, answerable)
-        documents, batch = with_looked_up_values(self.where(filter), self.indexes(), batch)
-        if suited and isinstance(index, IvfIndex):
-            return self._search_index(index, batch, among=documents)
-        if field.data_type != "string":
-            return knn_join(documents, field, batch)
-        pattern = index.pattern if isinstance(index, TextIndex) else ASCII_TERM
-        return bm25_top_k(documents, field.name, batch, pattern)
+        scope = self.scope(filter)
+        index = scope.indexes.get(field.name)
+        if index is not None and index.ranks and index.field.metric == field.metric:
+            if isinstance(index, VectorIndex) and index.quantization:
+                return index.search_and_rescore(batch, scope.documents, scope=scope)
+            return index.search(batch, scope=scope)
+        if field.data_type == "string":
+            filters = Filters(*scope.as_condition(batch))
+            return bm25_top_k(filters.applied(scope.documents), field.name, filters.batch)
+        filters = Filters(batch, scope)
+        return knn_join(filters.documents(), field, filters.batch)
+
+    def scope(self, filter: Column | str | None = None) -> Scope:
+        """What one of the indexes needs from the collection to search under filters."""
+        return Scope(self._table.live(), self.schema, self.indexes(), filter)
 
     def query(self, query: VectorQuery | MultiQuery) -> DataFrame:
         """One query's ``(rank, pk, score)``, or ``(rank, pk, fused_score)``, best first."""
         return query.hits(self).drop("query_id").orderBy("rank").limit(query.top_k)
 
-    def _search_index(self, index: Index, batch: QueryBatch, **options) -> DataFrame:
-        if isinstance(index, VectorIndex) and index.quantization:
-            return index.search_and_rescore(batch, self.documents(), **options)
-        return index.search(batch, **options)
-
     def _initialized(self, schema: Schema, documents: DataFrame | None) -> Collection:
         with self.store.transaction():
             self._table.declare(schema)
             if documents is not None:
                 typed = [f"CAST(`{f.name}` AS {f.spark_type.simpleString()})" for f in schema]
                 rows = documents.selectExpr(f"string({KEY})", *typed, "bigint(NULL)")
-                self._table.rewrite(spread(rows.toDF(KEY, *schema.names, SEQUENCE), MEBIBYTE))
+                self._table.fill(spread(rows.toDF(KEY, *schema.names, SEQUENCE), MEBIBYTE))
                 self._start_declared_indexes()
         return self
 
+    def _numbered(self) -> DataFrame:
+        return self._table.live().drop(SEQUENCE, VOLUME)
+
     def _as_frame(self, rows: Rows) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else from_records(self.spark, rows, self.schema)
 
@@ -402,6 +408,9 @@ class Collection:
             if field.index_type in _AUTOMATIC_INDEXES and field.name not in self.indexes():
                 self.create_index(field.name)
 
-    def _require_unindexed(self, name: str) -> None:
-        if any(name in index.source_fields for index in self.indexes().values()):
-            raise FailedPrecondition(f"column {name!r} is part of an index; drop that first")
+    def _release(self, name: str, new_name: str | None) -> None:
+        """Let the indexes follow a renamed or dropped column, unless one is built on it."""
+        for index in self.indexes().values():
+            if name in index.source_fields:
+                raise FailedPrecondition(f"column {name!r} is part of an index; drop that first")
+            index.follow_column(name, new_name)

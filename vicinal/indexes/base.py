@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from vicinal.errors import NotSupported
-from vicinal.operators.batch import QueryBatch
 from vicinal.schema import Field
 from vicinal.sources.store import Store
 
@@ -19,6 +19,9 @@ class Index(ABC):
     """An index of one field. Subclasses declare their options as further attributes."""
 
     kind: ClassVar[str]
+    # Whether it has a ``search(batch, scope=...)``.
+    ranks: ClassVar[bool] = False
+    collection_defaults: ClassVar[Mapping[str, object]] = {}
     unrecorded: ClassVar[tuple[str, ...]] = ("store", "field")
 
     store: Store
@@ -48,18 +51,18 @@ class Index(ABC):
         Retired keys vanish from per-document tables by themselves; only totals need correcting.
         """
 
+    @classmethod
+    def in_collection(cls, store: Store, field: Field, **options) -> Self:
+        """The index with the defaults that suit it where the documents are stored beside it."""
+        return cls(store, field, **{**cls.collection_defaults, **options})
+
     @property
     def source_fields(self) -> set[str]:
-        """The document fields that the index holds."""
+        """The document fields that the index cannot do without."""
         return {self.field.name}
 
-    def can_answer(self, batch: QueryBatch) -> bool:
-        """Whether the index can rank documents for this batch, its conditions included."""
-        return False
-
-    def with_filter(self, batch: QueryBatch, condition: Column | str | None) -> QueryBatch | None:
-        """The batch under one more filter, shared by all, if the index can then answer it."""
-        return batch if condition is None and self.can_answer(batch) else None
+    def follow_column(self, name: str, new_name: str | None) -> None:
+        """Take note that a column outside the :attr:`source_fields` was renamed, or dropped."""
 
     def build(self, documents: DataFrame) -> None:
         """Index these documents in place of whatever the field's index held."""
@@ -67,10 +70,14 @@ class Index(ABC):
         self.update(documents)
         self._record()
 
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether the index has taken in writes since it was built or compacted."""
+        return any(map(self.store.is_fragmented, self._tables()))
+
     def compact(self, documents: DataFrame) -> None:
-        """Merge the writes that the index has taken in, if any. ``documents`` are all live ones."""
-        if any(map(self.store.is_fragmented, self._tables())):
-            self.build(documents)
+        """Write the index anew, in one piece, for all live ``documents`` under their numbers."""
+        self.build(documents)
 
     def drop(self) -> None:
         self.store.forget(*self._tables())

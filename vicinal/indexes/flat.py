@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vicinal.errors import InvalidArgument
-from vicinal.functions.filters import filter_column
 from vicinal.functions.quantization import QUANTIZATIONS, pack
 from vicinal.functions.vectors import squared_length
 from vicinal.indexes.base import Index
-from vicinal.kernels.masks import overlaps
+from vicinal.indexes.lookups import Filters, Scope
+from vicinal.kernels.codecs import unpacking
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.conditions import Condition
 from vicinal.operators.knn import points_of, rescore
 from vicinal.operators.top_k import Scoring, top_k_join
+from vicinal.plans.numbering import NUMBER
 from vicinal.schema import INTEGER_RANGES, KEY, METRICS, Field
 
+# A string field is carried if its first values are no longer than this on average.
+_SHORT_TEXT_BYTES = 32
+_MEASURED_TEXTS = 1000
+_SMALL_TYPES = (T.NumericType, T.BooleanType)
+
 
 @dataclass
 class VectorIndex(Index):
@@ -30,10 +35,18 @@ class VectorIndex(Index):
     :param quantization: ``fp16``, ``int8`` or ``int4``. Scores then come from the restored
         vectors; :meth:`search_and_rescore` gives true ones.
     :param include: further fields to keep beside the vectors, for searches to filter on.
+    :param include_scalars: also keep all numbers, booleans and short strings, as in a collection.
+        A search reads only those that it filters on, and they may still be dropped or renamed.
     """
 
+    ranks = True
+    collection_defaults = {"include_scalars": True}
+
     quantization: str | None = None
     include: Sequence[str] = ()
+    include_scalars: bool = False
+    # The name in the index's files of each field that it carries.
+    carried: Mapping[str, str] | None = None
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -54,65 +67,78 @@ class VectorIndex(Index):
     def source_fields(self) -> set[str]:
         return {self.field.name, *self.include}
 
-    def can_answer(self, batch: QueryBatch) -> bool:
-        return batch.filtered_fields() <= set(self.include)
-
-    def with_filter(self, batch: QueryBatch, condition: Column | str | None) -> QueryBatch | None:
-        if condition is None or not self.include:
-            return super().with_filter(batch, condition)
-        passes = filter_column(condition)
-        try:
-            self.entries().select("fields.*").select(passes)
-        except AnalysisException:
-            return None
-        shared = Condition(self.include[0], passes, F.array(F.lit(True)), overlaps)
-        return super().with_filter(batch.but(where=[*batch.where, shared]), None)
+    def follow_column(self, name: str, new_name: str | None) -> None:
+        renamed = {new_name if each == name else each: own for each, own in self.carried.items()}
+        self.carried = {each: own for each, own in renamed.items() if each}
+        self._record()
 
     def entries(self) -> DataFrame:
         """One row per indexed document, with its packed ``vector``."""
         return self.store.live(self._table("entries"))
 
-    @abstractmethod
-    def search(self, batch: QueryBatch) -> DataFrame:
-        """``(id, rank, pk, score)`` from the index alone."""
+    def search(self, batch: QueryBatch, scope: Scope = Scope(), **options) -> DataFrame:
+        """``(id, rank, pk, score)`` from the vectors of the index alone."""
+        return self._search(batch, KEY, scope, **options)
 
     def search_and_rescore(
-        self, batch: QueryBatch, documents: DataFrame, refine: int | None = None, **options
+        self,
+        batch: QueryBatch,
+        documents: DataFrame,
+        refine: int | None = None,
+        scope: Scope = Scope(),
+        **options,
     ) -> DataFrame:
-        """Find ``refine`` times ``k`` candidates here, then rank them by the original vectors."""
+        """Find ``refine`` times ``k`` candidates here, then rank them by the original vectors.
+
+        Of a collection's numbered ``documents``, only the pages of the candidates are read.
+        """
         refine = refine or (4 if self.quantization == "int4" else 2)
         wider = F.least(F.lit(batch.k).cast("long") * refine, F.lit(INTEGER_RANGES["int32"][1]))
-        candidates = self.search(batch.but(k=F.when(F.lit(batch.k) > 0, wider)), **options)
-        return rescore(candidates, documents, self.field, batch)
+        widened = batch.but(k=F.when(F.lit(batch.k) > 0, wider))
+        key = NUMBER if NUMBER in documents.columns and scope.documents is not None else KEY
+        candidates = self._search(widened, key, scope, **options).withColumnRenamed(KEY, key)
+        return rescore(candidates, documents, self.field, batch, self._ceiling())
+
+    @abstractmethod
+    def _search(self, batch: QueryBatch, key: str, scope: Scope) -> DataFrame:
+        """Hits that give the entries' column ``key`` as their ``pk``."""
+
+    def _choose_fields(self, documents: DataFrame) -> DataFrame:
+        """Decide which fields to carry, and leave of the documents what the index needs."""
+        names = [*self.include, *(_small_scalars(documents) if self.include_scalars else ())]
+        self.carried = {name: name for name in names}
+        needed = {KEY, NUMBER, self.field.name, *names}
+        return documents.select([name for name in documents.columns if name in needed])
 
     def _points(self, documents: DataFrame) -> DataFrame:
-        kept = [F.struct(*self.include).alias("fields")] if self.include else []
+        kept = [NUMBER] if NUMBER in documents.columns else []
+        if self.carried:
+            fields = (F.col(name).alias(own) for name, own in self.carried.items())
+            kept.append(F.struct(*fields).alias("fields"))
         points = points_of(documents, self.field, *kept)
         if self.field.metric == "mips_l2":
             points = points.withColumn("squared_length", squared_length("vector"))
         return points
 
-    def _packed(self, points: DataFrame) -> DataFrame:
-        return points.withColumn("vector", pack("vector", self.codec))
+    def _ceiling(self) -> float | None:
+        """The largest squared length, if the metric needs it."""
+        if self.field.metric != "mips_l2":
+            return None
+        return self.entries().agg(F.max("squared_length")).first()[0] or 0.0
 
     def _queries(self, batch: QueryBatch) -> DataFrame:
-        queries = batch.vectors(self.field)
-        if self.field.metric != "mips_l2":
-            return queries
-        ceiling = self.entries().agg(F.max("squared_length")).first()[0]
-        return queries.withColumn("ceiling", F.lit(ceiling or 0.0))
+        queries, ceiling = batch.vectors(self.field), self._ceiling()
+        return queries if ceiling is None else queries.withColumn("ceiling", F.lit(ceiling))
 
-    def _filterable(
-        self, entries: DataFrame, batch: QueryBatch, *columns: Column | str
-    ) -> DataFrame:
-        """Some columns of the entries, followed by what the batch's filters need."""
-        if not self.can_answer(batch):
-            raise InvalidArgument(f"the index can only filter on {sorted(self.include)}")
-        if not batch.filtered_fields():
-            return entries.select(*columns)
-        # The struct keeps the index's own columns from colliding with field names.
-        opened = entries.select(F.struct(*columns).alias("_entry"), "fields.*")
-        return opened.select("_entry.*", *batch.stored_columns())
+    def _filtered(self, entries: DataFrame, filters: Filters, **columns: str) -> DataFrame:
+        """Some columns, by new names, of the passing entries, and what the conditions compare."""
+        # The prefix keeps the index's own columns from colliding with field names.
+        own = [F.col(column).alias(f"_own_{name}") for name, column in columns.items()]
+        fields = (F.col("fields")[stored].alias(name) for name, stored in self.carried.items())
+        identity = (name for name in (KEY, NUMBER) if name in entries.columns)
+        passing = filters.applied(entries.select(*own, *identity, *fields))
+        chosen = (F.col(f"_own_{name}").alias(name) for name in columns)
+        return passing.select(*chosen, *filters.batch.stored_columns())
 
 
 @dataclass
@@ -121,11 +147,28 @@ class FlatIndex(VectorIndex):
 
     kind = "flat"
 
+    def build(self, documents: DataFrame) -> None:
+        super().build(self._choose_fields(documents))
+
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         if added is not None:
-            self.store.append(self._table("entries"), self._packed(self._points(added)))
-
-    def search(self, batch: QueryBatch) -> DataFrame:
-        scoring = Scoring.of(self.field, batch.masks(), self.codec)
-        documents = self._filterable(self.entries(), batch, KEY, "vector")
-        return batch.named(top_k_join(documents, self._queries(batch), scoring))
+            packed = self._points(added).withColumn("vector", pack("vector", self.codec))
+            self.store.append(self._table("entries"), packed)
+
+    def _search(self, batch: QueryBatch, key: str, scope: Scope) -> DataFrame:
+        filters = Filters(batch, scope)
+        scoring = Scoring.of(self.field, filters.batch.masks(), unpacking(self.codec))
+        documents = self._filtered(self.entries(), filters, pk=key, vector="vector")
+        return batch.named(top_k_join(documents, self._queries(filters.batch), scoring))
+
+
+def _small_scalars(documents: DataFrame) -> list[str]:
+    fields = [field for field in documents.schema if field.name not in (KEY, NUMBER)]
+    small = [each.name for each in fields if isinstance(each.dataType, _SMALL_TYPES)]
+    texts = [each.name for each in fields if isinstance(each.dataType, T.StringType)]
+    if not texts:
+        return small
+    sizes = documents.select(*(F.octet_length(name).alias(name) for name in texts))
+    measured = sizes.take(_MEASURED_TEXTS)
+    limit = _SHORT_TEXT_BYTES * len(measured)
+    return small + [name for name in texts if sum(row[name] or 0 for row in measured) < limit]

@@ -15,6 +15,9 @@ from vicinal.operators.graph import layered_links
 class HnswIndex(IvfIndex):
     """What a schema gets that declares ``hnsw``: a clustered index of calibrated recall.
 
+    In a collection it holds 8-bit codes, unless ``quantization`` says otherwise, and candidates are
+    rescored from the documents. That reads less than a flat scan even where cells prune nothing.
+
     On Spark, every hop of a graph walk would be a join, while a matrix product over a few cells
     reaches the same recall in one step. The graph is therefore only built for export.
 
@@ -23,6 +26,7 @@ class HnswIndex(IvfIndex):
     """
 
     kind = "hnsw"
+    collection_defaults = {**IvfIndex.collection_defaults, "quantization": "int8"}
 
     m: int = 16
     ef_construction: int = 200

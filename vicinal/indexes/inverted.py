@@ -1,37 +1,72 @@
-"""Inverted indexes of list and scalar fields."""
+"""Inverted indexes: from values to the numbers of the documents that hold them."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vicinal.indexes.base import Index
+from vicinal.indexes.lookups import Filters, Scope
+from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.postings import list_postings, shared_counts, wanted_values
-from vicinal.plans.joins import restrict
+from vicinal.operators.postings import asked_values, list_postings, wanted_lists
+from vicinal.operators.ranked_lists import ShardedLists
+from vicinal.plans.concurrency import together
+from vicinal.plans.joins import broadcast_if_small, near_keys, restrict, semi_join
+from vicinal.plans.numbering import NUMBER, NUMBER_SQL, POSITION_SQL, SHARD_SQL, numbered
+from vicinal.plans.sizing import spread
 from vicinal.schema import KEY, SCALAR_TYPES, Field
 
+_PAGE_ROWS = 1024
+
 
 @dataclass
 class PostingsIndex(Index):
-    """Rows ``(value, pk, ...)`` sorted by value, so a lookup skips most files and row groups."""
+    """Rows ``(value, shard, ...)`` sorted by value, so a lookup reads only the pages of its values.
+
+    A table of ``keys`` leads from numbers back to documents. Postings of a removed or replaced
+    document stay until the index is compacted, but no live document ever has its number.
+    """
+
+    def build(self, documents: DataFrame) -> None:
+        if NUMBER not in documents.columns:
+            documents = numbered(spread(documents.select(KEY, self.field.name)))
+        super().build(documents)
 
+    @abstractmethod
     def postings(self, values: DataFrame | None = None) -> DataFrame:
-        """All live postings, or those of the values in a one-column frame."""
-        postings = self.store.live(self._table("postings"))
-        return postings if values is None else restrict(postings, "value", values)
+        """All live ``(value, pk, ...)``, or those of the values in a one-column frame."""
+
+    def _keys(self) -> DataFrame:
+        return self.store.live(self._table("keys"))
+
+    def _keys_of(self, removed: DataFrame) -> DataFrame:
+        return semi_join(near_keys(self._keys(), removed), removed.select(KEY))
+
+    def _append_keys(self, rows: DataFrame) -> DataFrame:
+        """Store rows ``(pk, _number, ...)`` and return them as stored."""
+        table = self._table("keys")
+        part = self.store.append(table, rows.sortWithinPartitions(NUMBER), page_rows=_PAGE_ROWS)
+        return self.store.read(table, part=part)
 
-    def _append_postings(self, postings: DataFrame) -> None:
-        # Ranges over value and key cut a long posting list across files.
-        in_order = postings.repartitionByRange("value", KEY).sortWithinPartitions("value", KEY)
-        self.store.append(self._table("postings"), in_order)
+    def _read(self, role: str, values: DataFrame | None) -> DataFrame:
+        rows = self.store.read(self._table(role))
+        return rows if values is None else restrict(rows, "value", values)
+
+    def _append(self, role: str, rows: DataFrame) -> DataFrame:
+        """Store rows by value and return them as stored; a common value spans several files."""
+        in_order = rows.repartitionByRange("value", "shard").sortWithinPartitions("value", "shard")
+        part = self.store.append(self._table(role), in_order, page_rows=_PAGE_ROWS)
+        return self.store.read(self._table(role), part=part)
 
 
 @dataclass
 class InvertedIndex(PostingsIndex):
-    """From each value of a list or scalar field to the documents that hold it."""
+    """The set of documents that hold each value of a list or scalar field, as bitmaps."""
 
     kind = "invert"
 
@@ -42,10 +77,76 @@ class InvertedIndex(PostingsIndex):
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         if added is not None:
             values = self.field.name if self.field.is_array else F.array(self.field.name)
-            self._append_postings(list_postings(added, values))
+            sets = value_sets.sets_of_postings(list_postings(added, values))
+            together(
+                self.store.spark,
+                lambda: self._append("sets", sets),
+                lambda: self._append_keys(added.select(KEY, NUMBER)),
+            )
+
+    def sets(self, values: DataFrame | None = None) -> DataFrame:
+        """The sets of all values, or of those in a one-column frame."""
+        return self._read("sets", values)
+
+    def postings(self, values: DataFrame | None = None) -> DataFrame:
+        holders = value_sets.held_values(self.sets(values), "held")(self._keys())
+        return holders.select(F.explode("held").alias("value"), KEY)
 
     def lookup(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk, shared_count)`` of all documents holding any of a query's listed values."""
-        wanted = wanted_values(batch.frame, batch.id, batch.query_for(self.field.name))
-        counts = shared_counts(self.postings(wanted.select("value")), wanted)
-        return batch.named(counts.drop("wanted_count"))
+        wanted = wanted_lists(batch.frame, batch.id, batch.query_for(self.field.name))
+        counts = value_sets.shared_counts(self._keys(), self.sets(asked_values(wanted)), wanted)
+        return batch.named(counts.drop(NUMBER))
+
+
+@dataclass
+class RankingIndex(PostingsIndex):
+    """Weighted ``lists (value, shard, entries, ...)``, ranked by inner product with a query."""
+
+    ranks = True
+
+    def search(self, batch: QueryBatch, scope: Scope = Scope()) -> DataFrame:
+        """``(id, rank, pk, score)``, exactly, highest first, among documents sharing a value.
+
+        Under filters, the collection's documents give the filtered fields of the searched shards.
+        """
+        lists, queries = self._prepared(batch, scope)
+        return batch.named(lists.top_k(queries, self._keys(), batch.largest_k()))
+
+    def scored_share(self, batch: QueryBatch, scope: Scope = Scope()) -> float | None:
+        """Of the postings in the lists that the queries ask for, the share that a search scores."""
+        lists, queries = self._prepared(batch, scope)
+        return lists.scored_share(queries)
+
+    def postings(self, values: DataFrame | None = None) -> DataFrame:
+        entries = self._read("lists", values).select("value", "shard", F.inline("entries"))
+        details = entries.drop("value", "shard", "position").columns
+        keys = broadcast_if_small(self._keys().select(KEY, NUMBER))
+        return entries.selectExpr("*", NUMBER_SQL).join(keys, NUMBER).select("value", KEY, *details)
+
+    @abstractmethod
+    def _queries(self, batch: QueryBatch) -> DataFrame:
+        """``(query_id, k, vector)`` and the filter values; a vector lists ``(key, value)``."""
+
+    def _weighted(self, lists: DataFrame) -> DataFrame:
+        """Stored lists in the form that :class:`ShardedLists` takes."""
+        return lists
+
+    def _prepared(self, batch: QueryBatch, scope: Scope) -> tuple[ShardedLists, DataFrame]:
+        filters = Filters(batch.without_groups(), scope)
+        queries = self._queries(filters.batch)
+        lists = self._weighted(self._read("lists", queries.select(F.explode("vector.key"))))
+        removed = self.store.read(self._table("removed"), T.StructType().add(NUMBER, "long"))
+        eligible = filters.profiles if filters else None
+        return ShardedLists(lists, removed, filters.batch.masks(), eligible), queries
+
+    def _append_lists(self, postings: DataFrame, *bounds: str) -> DataFrame:
+        """Store ``(value, _number, *details)`` as lists, each with some aggregates."""
+        details = postings.drop("value", NUMBER).columns
+        entry = F.struct(F.expr(f"{POSITION_SQL} AS position"), *details)
+        by_list = postings.groupBy("value", F.expr(f"{SHARD_SQL} AS shard"))
+        lists = by_list.agg(F.collect_list(entry).alias("entries"), *map(F.expr, bounds))
+        return self._append("lists", lists)
+
+    def _append_removed(self, gone: DataFrame) -> None:
+        self.store.append(self._table("removed"), gone.select(NUMBER).hint("rebalance"))

@@ -1,42 +1,50 @@
-"""The clustered index: vectors stored by nearest centre, and searched in the nearest cells only."""
+"""The clustered index: vectors stored by nearest centre, and searched in the nearest cells only.
+
+Its tables are the ``entries`` by cell, the ``centres`` with the ``changes`` to their sizes, the
+``summaries`` of the carried fields in each cell, and the ``places`` that lead from a document's
+number to its cell.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
+from vicinal.functions.quantization import pack
 from vicinal.indexes.flat import VectorIndex
-from vicinal.operators import probing, training
+from vicinal.indexes.lookups import Filters, Scope
+from vicinal.kernels.codecs import Restore, unpacking
+from vicinal.operators import cell_summaries, cell_walk, probing, training
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.centres import BroadcastCentres, Centres
-from vicinal.operators.conditions import holds_any
+from vicinal.operators.cell_summaries import Outlook
+from vicinal.operators.centre_table import CentreTable, learn_centre_table
+from vicinal.operators.centres import BroadcastCentres, Centres, LearnedCentres, with_changes
 from vicinal.operators.counting import count_labelled
 from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import broadcast_if_small, few_values, in_list_sql, semi_join
+from vicinal.plans.joins import few_values, in_list_sql, lookup_join, semi_join
+from vicinal.plans.numbering import NUMBER
 from vicinal.plans.scratch import materialize
-from vicinal.plans.sizing import MEBIBYTE, spread, spread_for_passes
+from vicinal.plans.seeking import seek_values
+from vicinal.plans.sizing import MEBIBYTE, SEEK_BYTES, spread, spread_for_passes
 from vicinal.schema import KEY
 
 # Cells smaller than this share files, sorted by cell, instead of getting a folder each.
 _FOLDER_BYTES = 8 * MEBIBYTE
 # Up to this many probed folders are opened by name; more are left to partition pruning.
 _MOST_NAMED_FOLDERS = 1024
-# A search looks into every part, so rewrites of single cells are merged before there are more.
-_MOST_PARTS = 16
-
-# Gives some columns of entries, followed by what the filters of a batch need.
-Describer = Callable[..., DataFrame]
+_PAGE_ROWS = 1024
+# An index of fewer skippable stretches is scanned sooner than its probed cells are listed.
+_LEAST_STRETCHES = 256
 
 
 @dataclass
 class IvfIndex(VectorIndex):
-    """An inverted file of vectors (Jégou et al., 2011).
+    """An inverted file of vectors (Jégou et al., 2011). Quantized, it holds codes of residuals.
 
     :param cells: how many centres to learn; by default the root of the number of vectors.
         There are fewer only if fewer vectors differ.
@@ -49,6 +57,7 @@ class IvfIndex(VectorIndex):
     :param centres: use these instead of learning any. They stay fixed, also in a rebuild.
     :param probes: probe exactly this many cells, whatever the recall. Needed with ``centres``.
     :param folder_per_cell: force the layout; by default only large learned cells get one.
+    :param centre_table: keep the centres distributed even if they are few enough to broadcast.
     """
 
     kind = "ivf"
@@ -62,7 +71,9 @@ class IvfIndex(VectorIndex):
     centres: Centres | None = None
     probes: int | None = None
     folder_per_cell: bool | None = None
+    centre_table: bool = False
     calibration: dict[str, int] | None = None
+    reach: int | None = None
     fixed_centres: bool = False
     partitioned: bool = False
 
@@ -73,175 +84,218 @@ class IvfIndex(VectorIndex):
             raise InvalidArgument("an index with given centres needs a number of probes")
         if not 0 < self.recall <= 1:
             raise InvalidArgument("recall must be above 0 and at most 1")
+        if self.cells is not None and self.cells < 1:
+            raise InvalidArgument("an index needs at least one cell")
 
     def build(self, documents: DataFrame) -> None:
         if self.fixed_centres:
-            self._build_around_given_centres(documents)
+            self._build_around_given_centres(self._choose_fields(documents))
         else:
-            self._train_and_build(documents)
+            self._train_and_build(self._choose_fields(documents))
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
-        entries = self._table("entries")
-        # During a build the centres are not stored yet, so there are no sizes to adjust.
-        counted = self.store.parts(self._table("centres")) and not self.fixed_centres
-        if counted and removed is not None:
+        if removed is not None:
             self._append_changes(semi_join(self.entries(), removed), -1)
         if added is not None:
-            part = self._append(self._packed(self.stored_centres().assign(self._points(added))))
-            if counted:
-                self._append_changes(self.store.read(entries, part=part), 1)
+            written = self._append(self.stored_centres().assign(self._points(added)))
+            together(
+                self.store.spark,
+                lambda: self._describe(written),
+                lambda: self._append_changes(written, 1),
+            )
 
     def compact(self, documents: DataFrame) -> None:
-        """Merge the entries under the same centres, unless too many vectors have changed.
-
-        Where cells have their own folders, only those that writes have touched are rewritten.
-        """
-        entries, changes = self._table("entries"), self._table("changes")
-        if not self.store.is_fragmented(entries):
-            return
+        """Write the entries anew in the same cells, unless too many vectors have changed."""
+        changes = self._table("changes")
         if self.store.parts(changes):
             sums = (F.sum(name).alias(name) for name in ("members", "turnover"))
             self.store.replace(changes, self.store.read(changes).groupBy("cell").agg(*sums))
             turnover = self.store.read(changes).agg(F.sum("turnover")).first()[0] or 0
-            if turnover > self.retrain_after * self.stored_centres().members.sum():
+            if turnover > self.retrain_after * self.stored_centres().total_members:
                 self.build(documents)
                 return
-        live, touched = self.entries(), self._touched_cells()
-        if touched is None:
-            self.store.forget(entries)
-            self._append(live)
-        else:
-            merged = _by_cell(live.where(in_list_sql("cell", touched)))
-            self.store.replace_partitions(entries, merged, "cell", touched)
+        assigned = self.entries().select(KEY, "cell", "distance")
+        self.store.forget(*map(self._table, ("entries", "summaries", "places")))
+        points = self._points(self._choose_fields(documents))
+        self._describe(self._append(points.join(assigned, KEY)))
+        self._record()
 
     def stored_centres(self) -> Centres:
         if self.centres is None:
             frame = self.store.read(self._table("centres"))
             if self.fixed_centres:
                 self.centres = Centres.of(frame, self.field)
+            elif self.reach:
+                self.centres = CentreTable(frame, self._broadcast_centres("guides"), self.reach)
             else:
-                # Training bounds the size of learned centres.
-                table, metric = frame.toArrow().sort_by("cell"), training.cell_metric(self.field)
-                self.centres = BroadcastCentres(self.store.spark, table, metric, learned=True)
+                self.centres = self._broadcast_centres("centres")
         return self.centres
 
-    def current_centres(self) -> BroadcastCentres:
+    def current_centres(self) -> LearnedCentres:
         """Learned centres with the sizes that their cells have now, without reading any cell."""
         centres, changes = self.stored_centres(), self._table("changes")
         return centres.adjusted(self.store.read(changes)) if self.store.parts(changes) else centres
 
-    def scanned_share(self, batch: QueryBatch) -> float | None:
-        """Of all pairs of an unfiltered query and a vector, the share in the probed cells."""
-        centres = self.current_centres()
-        routed = self._routed(batch, self.probes, None, self._describer(batch, None))
-        visits = centres.counted(routed.select(F.explode("groups").alias("cell"))).members
-        pairs = routed.count() * int(centres.members.sum())
-        return float(visits @ centres.members.astype(float)) / pairs if pairs else None
+    def scanned_share(self, batch: QueryBatch, scope: Scope = Scope()) -> float | None:
+        """Of all pairs of a query and a vector, the share in the cells whose vectors it meets."""
+        routed = self._routed(self._filters(batch, scope), self.probes)
+        visits = routed.select("query_id", F.explode("groups").alias("cell"))
+        sizes = materialize(self._cells().select("cell", "members"))
+        met = lookup_join(visits, sizes, "cell", "query_id").agg(F.sum("members")).first()[0]
+        pairs = batch.vectors(self.field).count() * self.current_centres().total_members
+        return (met or 0) / pairs if pairs else None
+
+    # Searching
 
-    def search(
-        self, batch: QueryBatch, probes: int | None = None, among: DataFrame | None = None
+    def _search(
+        self, batch: QueryBatch, key: str, scope: Scope, probes: int | None = None
     ) -> DataFrame:
-        """``(id, rank, pk, score)`` from the probed cells; the others are not read.
-
-        :param among: search only these documents, and take the batch's filtered fields from them
-            instead of from ``include``. Their vectors are not read.
-        """
-        if batch.within:
-            same_group = holds_any(batch.within, F.array(batch.within))
-            batch = batch.but(within=None, where=[*batch.where, same_group])
-        described = self._describer(batch, among)
-        queries, folders = self._routed(batch, probes or self.probes, among, described), None
-        if self.partitioned:
+        filters = self._filters(batch, scope)
+        queries, entries = self._routed(filters, probes or self.probes), self._table("entries")
+        large = self.store.size(entries) > _LEAST_STRETCHES * SEEK_BYTES.of(self.store.spark)
+        if self.partitioned or filters or large:
             queries = materialize(queries)
-            cells = few_values(queries.select(F.explode("groups")))
-            if cells is not None and len(cells) <= _MOST_NAMED_FOLDERS:
-                folders = [f"cell={cell}" for cell in cells]
-        entries = self.store.live(self._table("entries"), partitions=folders)
-        documents = described(entries, F.col("cell").alias("group"), KEY, "vector")
-        scoring = Scoring.of(self.field, batch.masks(), self.codec)
-        return batch.named(top_k_join(documents, queries, scoring))
+            probed = self._probed_entries(queries)
+        else:
+            probed = self.entries()
+        documents = self._filtered(probed, filters, cell="cell", pk=key, vector="vector")
+        documents, restore = self._restorable(documents)
+        scoring = Scoring.of(self.field, filters.batch.masks(), restore)
+        grouped = documents.withColumnRenamed("cell", "group")
+        return batch.named(top_k_join(grouped, queries, scoring))
+
+    def _filters(self, batch: QueryBatch, scope: Scope) -> Filters:
+        return Filters(*scope.spelled_out(batch.without_groups(), self.carried))
+
+    def _probed_entries(self, queries: DataFrame) -> DataFrame:
+        """The entries of the cells in the ``groups`` of any query; the others are not read."""
+        probed = queries.select(F.explode("groups").alias("cell"))
+        cells = few_values(probed)
+        if cells is None:
+            return lookup_join(self.entries(), materialize(probed.distinct()), "cell", KEY)
+        if self.partitioned and len(cells) <= _MOST_NAMED_FOLDERS:
+            folders = [f"cell={cell}" for cell in cells]
+            return self.store.live(self._table("entries"), partitions=folders)
+        return seek_values(self.entries(), "cell", cells).where(in_list_sql("cell", cells))
+
+    def _restorable(self, entries: DataFrame) -> tuple[DataFrame, Restore]:
+        """Rows with a ``cell`` and a packed ``vector``, and how a task restores the vectors."""
+        if self.quantization:
+            return self.stored_centres().restoring(entries, self.codec)
+        return entries, unpacking(self.codec)
+
+    def _routed(self, filters: Filters, probes: int | None) -> DataFrame:
+        """The queries with ``groups``: the cells whose vectors they have to meet."""
+        queries = self._queries(filters.batch)
+        if probes:
+            return self.stored_centres().route(queries, probes)
+        centres = self.current_centres()
+        if isinstance(centres, BroadcastCentres) and not filters:
+            return probing.route_by_recall(queries, centres, self.calibration, 1, self.least_rows)
+        mean_size = max(1.0, centres.total_members / len(centres))
+        # A cell swollen with copies must not use up a query's whole allowance.
+        most = math.ceil(2 * mean_size)
+        cells = self._cells().selectExpr("cell", "centre", f"least(members, {most}) AS members")
+        # Under a filter, a query must see as many passing rows as it would otherwise see rows.
+        least, rows_a_probe = probing.probes_for(self.calibration), mean_size if filters else 0.0
+        enough = F.greatest("k", F.lit(self.least_rows), least * rows_a_probe)
+        outlook = Outlook(queries.withColumns({"least": least, "enough": enough}), cells)
+        if not filters:
+            return cell_walk.route(outlook, centres.metric, self.field.dims)
+
+        def count(asking: DataFrame) -> DataFrame:
+            masks, probed = filters.batch.masks(), self._probed_entries(asking)
+            profiles = self._filtered(probed, filters, label="cell", group="cell")
+            counts = count_labelled(profiles, asking.select("query_id", "groups", *masks), masks)
+            rows = f"least(match_count, {most}) AS rows"
+            return counts.selectExpr("query_id", "label AS cell", rows)
+
+        judged = self._judged(outlook, filters, centres)
+        routed = cell_walk.route_under_filters(judged, centres.metric, self.field.dims, count)
+        return routed.select(*queries.columns, "groups")
+
+    def _judged(self, outlook: Outlook, filters: Filters, centres: LearnedCentres) -> Outlook:
+        """The outlook with an estimate for each condition that summaries or sets can judge."""
+        summaries, places = self._table("summaries"), self._table("places")
+        for name, condition in filters.batch.named_conditions():
+            if name in filters.sets:
+                sizes = filters.sets[name], centres.total_members
+                # More documents than cells would lie in nearly all of them.
+                located = self.store.read(places), len(centres)
+                outlook = cell_summaries.by_sets(outlook, name, condition, *sizes, *located)
+            elif condition.field in self.carried and self.store.parts(summaries):
+                described = self.store.read(summaries), self.carried[condition.field]
+                outlook = cell_summaries.by_histograms(outlook, name, condition, *described)
+        return outlook
+
+    def _cells(self) -> DataFrame:
+        cells, changes = self.store.read(self._table("centres")), self._table("changes")
+        return with_changes(cells, self.store.read(changes)) if self.store.parts(changes) else cells
+
+    def _broadcast_centres(self, role: str) -> BroadcastCentres:
+        # Training bounds the size of these.
+        table = self.store.read(self._table(role)).toArrow().sort_by("cell")
+        return BroadcastCentres(self.store.spark, table, training.cell_metric(self.field), True)
+
+    # Writing
 
     def _build_around_given_centres(self, documents: DataFrame) -> None:
         self.centres, self.partitioned = self.stored_centres(), bool(self.folder_per_cell)
-        super().build(spread(documents.select(KEY, *self.source_fields), MEBIBYTE))
-        self._store_centres()
+        super().build(spread(documents, MEBIBYTE))
+        self._store_centres("centres", self.centres)
 
     def _train_and_build(self, documents: DataFrame) -> None:
-        documents = spread_for_passes(documents.select(KEY, *self.source_fields))
-        points = self._points(documents)
+        spark, points = self.store.spark, self._points(spread_for_passes(documents))
         rows, distinct = training.Census.of(points)
-        cells = self.cells or training.default_cells(self.store.spark, self.field, distinct)
-        trained = training.learn_centres(points, self.field, cells, distinct, self.iterations)
-        self.centres = trained.centres
+        cells = self.cells or max(1, math.isqrt(distinct))
+        distributed = self.centre_table or cells > training.most_cells(spark, self.field)
+        learn = learn_centre_table if distributed else training.learn_centres
+        trained = learn(points, self.field, cells, distinct, self.iterations)
+        self.centres, self.reach = trained.centres, trained.centres.reach if distributed else None
         large = 4 * self.field.dims * rows / len(trained.centres) >= _FOLDER_BYTES
         self.partitioned = large if self.folder_per_cell is None else self.folder_per_cell
-        super().build(documents)
-        entries = self.entries()
+        self.drop()
+        entries = self._append(trained.centres.assign(points))
+        restorable, restore = self._restorable(entries)
 
         def calibrate() -> None:
-            scoring = probing.as_if_unseen(trained, self.field, self.codec)
-            self.calibration = probing.calibrate_probes(entries, trained, self.recall, scoring)
+            scoring = probing.as_if_unseen(trained, self.field, restore)
+            self.calibration = probing.calibrate_probes(restorable, trained, self.recall, scoring)
 
-        def store_sizes() -> None:
-            self.centres = trained.centres.counted(entries)
-            self._store_centres()
+        def store_centres() -> None:
+            self._store_centres("centres", trained.centres.counted(entries))
+            if distributed:
+                self._store_centres("guides", trained.centres.guides)
 
-        together(self.store.spark, calibrate, store_sizes)
+        together(spark, calibrate, store_centres, lambda: self._describe(entries))
+        self.centres = None
         self._record()
 
-    def _touched_cells(self) -> list[int] | None:
-        """The cells that gained or lost a vector, or None if it is time to rewrite them all."""
-        store, entries = self.store, self._table("entries")
-        appended = store.appended_parts(entries)
-        if not self.partitioned or len(store.parts(entries)) - len(appended) >= _MOST_PARTS:
-            return None
-        retired = semi_join(store.read(entries), store.retired_keys())
-        changed = [retired, *(store.read(entries, part=part) for part in appended)]
-        touched = few_values(reduce(DataFrame.union, (rows.select("cell") for rows in changed)))
-        room = self.stored_centres().frame().count() / 2 - store.replaced_partitions(entries)
-        return touched if touched is not None and len(touched) <= room else None
-
-    def _describer(self, batch: QueryBatch, among: DataFrame | None) -> Describer:
-        if among is None:
-            return lambda entries, *columns: self._filterable(entries, batch, *columns)
-        keyed = among.select(F.col(KEY).alias("_key"), *batch.stored_columns())
-        profiles = broadcast_if_small(materialize(keyed))
-
-        def joined(entries: DataFrame, *columns: Column | str) -> DataFrame:
-            chosen = entries.select(F.col(KEY).alias("_key"), *columns)
-            return chosen.join(profiles, "_key").drop("_key")
-
-        return joined
-
-    def _routed(
-        self, batch: QueryBatch, probes: int | None, among: DataFrame | None, described: Describer
-    ) -> DataFrame:
-        queries, passing = self._queries(batch), None
-        if probes:
-            return self.stored_centres().route(queries, probes)
-        centres = self.current_centres()
-        if batch.where:
-            counts = count_labelled(described(self.entries(), F.col("cell").alias("label")), batch)
-            matches = F.expr("collect_list(struct(label AS cell, match_count)) AS matches")
-            queries = queries.join(counts.groupBy("query_id").agg(matches), "query_id")
-        elif among is not None:
-            passing = centres.counted(described(self.entries(), "cell")).members
-        return probing.route_by_recall(
-            queries, centres, self.calibration, least_rows=self.least_rows, passing=passing
-        )
-
-    def _store_centres(self) -> None:
-        self.store.append(self._table("centres"), self.centres.frame().hint("rebalance"))
-
-    def _append(self, entries: DataFrame) -> int:
-        folders = ["cell"] if self.partitioned else []
-        return self.store.append(self._table("entries"), _by_cell(entries), folders)
-
-    def _append_changes(self, entries: DataFrame, sign: int) -> None:
-        counts = f"{sign} * count(*) AS members", "count(*) AS turnover"
-        self.store.append(self._table("changes"), entries.groupBy("cell").agg(*map(F.expr, counts)))
+    def _store_centres(self, role: str, centres: Centres) -> None:
+        self.store.append(self._table(role), centres.frame().hint("rebalance"))
 
+    def _append(self, placed: DataFrame) -> DataFrame:
+        """Pack and store points with a ``cell``, and return them as stored."""
+        if self.quantization:
+            packed = self.stored_centres().with_residuals(placed, self.field.metric, self.codec)
+        else:
+            packed = placed.withColumn("vector", pack("vector", self.codec))
+        # Rebalancing splits oversized cells.
+        by_cell = packed.hint("rebalance", "cell").sortWithinPartitions("cell")
+        table, folders = self._table("entries"), ["cell"] if self.partitioned else []
+        return self.store.read(table, part=self.store.append(table, by_cell, folders, _PAGE_ROWS))
+
+    def _describe(self, entries: DataFrame) -> None:
+        """Store what lets a filtered search choose among the cells of these entries."""
+        if self.fixed_centres:
+            return
+        if (summaries := cell_summaries.summarize(entries)) is not None:
+            self.store.append(self._table("summaries"), summaries)
+        if NUMBER in entries.columns:
+            places = entries.select(NUMBER, "cell").orderBy(NUMBER)
+            self.store.append(self._table("places"), places, page_rows=_PAGE_ROWS)
 
-def _by_cell(entries: DataFrame) -> DataFrame:
-    """Entries in the order to write them. Rebalancing splits oversized cells."""
-    return entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+    def _append_changes(self, entries: DataFrame, sign: int) -> None:
+        if not self.fixed_centres:
+            counts = map(F.expr, (f"{sign} * count(*) AS members", "count(*) AS turnover"))
+            self.store.append(self._table("changes"), entries.groupBy("cell").agg(*counts))

@@ -1,67 +1,182 @@
-"""Answering the tag and text conditions of a search from postings instead of from documents."""
+"""The filters of a search, answered from wherever that reads least.
+
+A field comes from the searched rows themselves if they carry it, tags and terms come from the
+sets of their own indexes, and only what is left is fetched from the documents.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import TYPE_CHECKING
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.errors import FailedPrecondition
-from vicinal.functions.filters import apply_filter, filter_sql
-from vicinal.indexes.base import Index
-from vicinal.indexes.inverted import InvertedIndex
-from vicinal.indexes.text import TextIndex
+from vicinal.errors import FailedPrecondition, InvalidArgument
+from vicinal.functions.filters import apply_filter, filter_column, filter_sql
+from vicinal.kernels.masks import overlaps
+from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
+from vicinal.operators.conditions import Condition
+from vicinal.operators.request_filters import fields_of_filter, filtered_by_text
 from vicinal.plans.joins import broadcast_if_small
+from vicinal.plans.numbering import NUMBER, shard_spans
 from vicinal.plans.scratch import materialize
-from vicinal.schema import KEY
+from vicinal.plans.seeking import seek_spans
+from vicinal.plans.sizing import fits_broadcast
+from vicinal.schema import Schema
 
+if TYPE_CHECKING:
+    from vicinal.indexes.base import Index
 
-def passing_documents(
-    documents: DataFrame, indexes: Mapping[str, Index], condition: Column | str | None
-) -> DataFrame:
-    """The documents that pass a filter, whose ``CONTAIN_ANY`` clauses use an index if they can.
 
-    Such a clause becomes a join with the keys in its values' lists, so the field is never read.
-    """
-    holders: dict[str, DataFrame] = {}
-
-    def look_up(field: str, values: str) -> str | None:
-        index = indexes.get(field)
-        if not (isinstance(index, InvertedIndex) and index.field.is_array and values.strip()):
-            return None
-        mark = f"_holds_{len(holders)}"
-        keys = apply_filter(index.postings(), f"value IN ({values})").select(KEY).distinct()
-        holders[mark] = broadcast_if_small(keys.withColumn(mark, F.lit(True)))
-        return f"({mark} IS NOT NULL)"
-
-    if isinstance(condition, str):
-        condition = filter_sql(condition, look_up)
-    for keys in holders.values():
-        documents = documents.join(keys, KEY, "left")
-    return apply_filter(documents, condition).drop(*holders)
-
-
-def with_looked_up_values(
-    documents: DataFrame, indexes: Mapping[str, Index], batch: QueryBatch
-) -> tuple[DataFrame, QueryBatch]:
-    """Give each document those of its indexed values that the batch asks for.
-
-    The returned batch compares with these instead of the fields. Documents that no query can
-    accept are dropped. A condition on the terms of a field needs a full-text index.
+@dataclass(frozen=True, eq=False)
+class Scope:
+    """What a collection lends to a search. An index that stands alone has none of it.
+
+    :param documents: the live documents with their ``_number``.
+    :param filter: a filter that all queries share.
     """
-    conditions = []
-    for name, condition in batch.named_conditions():
-        index = indexes.get(condition.field)
-        if condition.on_terms and not isinstance(index, TextIndex):
+
+    documents: DataFrame | None = None
+    schema: Schema = Schema([])
+    indexes: Mapping[str, Index] = field(default_factory=dict)
+    filter: Column | str | None = None
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """Those of some numbered rows that pass the filter.
+
+        If they lack a field that it names, the documents answer it, with one bit each.
+        """
+        if self.filter is None:
+            return rows
+        if self.documents is None or rows is self.documents or self._resolves_on(rows):
+            marked, passes = self._with_tag_marks(rows)
+            return apply_filter(marked, passes).select(*(f"`{name}`" for name in rows.columns))
+        return value_sets.with_mark(rows, self._bitmaps, "_passes").where("_passes").drop("_passes")
+
+    def spelled_out(self, batch: QueryBatch, carried: Iterable[str]) -> tuple[QueryBatch, Scope]:
+        """Plain clauses on ``carried`` and indexed fields as conditions, which can be estimated."""
+        named = isinstance(self.filter, str) and fields_of_filter(self.filter, self.schema)
+        tagged = (name for name, index in self.indexes.items() if index.kind == "invert")
+        if not named or not {each.name for each in named} <= {*carried, *tagged}:
+            return batch, self
+        stated = batch.but(frame=batch.frame.withColumn("_filter", F.lit(self.filter)))
+        return filtered_by_text(stated, "_filter", Schema(named)), replace(self, filter=None)
+
+    def as_condition(self, batch: QueryBatch) -> tuple[QueryBatch, Scope]:
+        """The filter as a condition of each query, for a search that must see all documents."""
+        if self.filter is None:
+            return batch, self
+        apply_filter(self.documents, self.filter)
+        shared = Condition(NUMBER, filter_column(self.filter), F.array(F.lit(True)), overlaps)
+        return batch.but(where=[*batch.where, shared]), replace(self, filter=None)
+
+    def index_for(self, condition: Condition) -> Index | None:
+        """The index whose sets answer a condition. One on terms must have a full-text index."""
+        index = self.indexes.get(condition.field)
+        kind = index and index.kind
+        if condition.on_terms and kind != "fts" and self.documents is not None:
             raise FailedPrecondition(f"field {condition.field!r} has no full-text index")
-        tagged = isinstance(index, InvertedIndex) and condition.values is not None
-        if condition.on_terms or tagged:
-            postings = index.postings(batch.frame.select(F.explode(condition.values)))
-            held = materialize(postings.groupBy(KEY).agg(F.collect_list("value").alias(f"_{name}")))
-            how = "inner" if condition.needs_a_value else "left"
-            documents = documents.join(broadcast_if_small(held), KEY, how)
-            condition = condition._replace(stored=F.col(f"_{name}"), on_terms=False)
-        conditions.append(condition)
-    return documents, batch.but(where=conditions)
+        suits = kind == ("fts" if condition.on_terms else "invert") and condition.values is not None
+        return index if suits else None
+
+    @cached_property
+    def _bitmaps(self) -> DataFrame:
+        return materialize(value_sets.bitmaps_of(self.passing(self.documents)))
+
+    def _tag_index(self, name: str, values: str) -> Index | None:
+        index = self.indexes.get(name)
+        return index if index and index.field.is_array and values.strip() else None
+
+    def _resolves_on(self, rows: DataFrame) -> bool:
+        passes = self.filter
+        if isinstance(passes, str):
+            passes = filter_sql(passes, lambda *clause: self._tag_index(*clause) and "true")
+        try:
+            rows.where(passes)
+        except AnalysisException:
+            return False
+        return True
+
+    def _with_tag_marks(self, rows: DataFrame) -> tuple[DataFrame, Column | str]:
+        """The rows and the filter, with each indexed ``CONTAIN_ANY`` made a test of one bit.
+
+        Rows that have the field are never shuffled for this: beyond the size check they read it.
+        """
+        marks: dict[str, DataFrame] = {}
+
+        def look_up(name: str, values: str) -> str | None:
+            if (index := self._tag_index(name, values)) is None:
+                return None
+            asked = apply_filter(index.sets(), f"value IN ({values})")
+            bitmaps, mark = materialize(value_sets.union_of(asked)), f"_holds_{len(marks)}"
+            if name in rows.columns and not fits_broadcast(bitmaps):
+                return None
+            marks[mark] = bitmaps
+            return mark
+
+        passes = filter_sql(self.filter, look_up) if isinstance(self.filter, str) else self.filter
+        for mark, bitmaps in marks.items():
+            rows = value_sets.with_mark(rows, bitmaps, mark)
+        return rows, passes
+
+
+class Filters:
+    """The conditions of a batch and the filter of its scope. False if there are neither.
+
+    :ivar batch: the batch whose conditions fit the rows that :meth:`applied` gives.
+    :ivar sets: for each condition that an index answers, by name, the sets of the asked values.
+    """
+
+    def __init__(self, batch: QueryBatch, scope: Scope) -> None:
+        self.scope, self.sets, self._lookups, conditions = scope, {}, [], []
+        for name, condition in batch.named_conditions():
+            if index := scope.index_for(condition):
+                asked = batch.frame.select(F.explode(condition.values))
+                held, self.sets[name] = f"_{name}", materialize(index.sets(asked))
+                self._lookups.append(value_sets.held_values(self.sets[name], held))
+                condition = condition._replace(field=NUMBER, stored=F.col(held), on_terms=False)
+            conditions.append(condition)
+        self.batch = batch.but(where=conditions)
+        self._fetched: dict[tuple[str, ...], DataFrame] = {}
+
+    def __bool__(self) -> bool:
+        return bool(self.batch.filtered_fields()) or self.scope.filter is not None
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        """The rows that pass the shared filter, with all that the batch's conditions compare."""
+        rows = self.scope.passing(rows)
+        if lacking := sorted(self.batch.filtered_fields() - set(rows.columns)):
+            rows = rows.join(self._fetch(*lacking), NUMBER)
+        for look_up in self._lookups:
+            rows = look_up(rows)
+        return rows
+
+    def documents(self, shards: DataFrame | None = None) -> DataFrame:
+        """:meth:`applied` to the documents, without the pages that no query can accept."""
+        documents = self._documents(sorted(self.batch.filtered_fields()))
+        if shards is not None:
+            documents = seek_spans(documents, shard_spans(shards))
+        for name, condition in self.batch.named_conditions():
+            if name in self.sets and condition.needs_a_value:
+                documents = value_sets.near_members(documents, self.sets[name])
+        return self.applied(documents)
+
+    def profiles(self, shards: DataFrame) -> DataFrame:
+        """The ``_number`` and the filter values of the passing documents of some shards."""
+        return self.documents(shards).select(NUMBER, *self.batch.stored_columns())
+
+    def _fetch(self, *fields: str) -> DataFrame:
+        if fields not in self._fetched:
+            values = materialize(self._documents(list(fields)).select(NUMBER, *fields))
+            self._fetched[fields] = broadcast_if_small(values)
+        return self._fetched[fields]
+
+    def _documents(self, needed: list[str]) -> DataFrame:
+        if self.scope.documents is None:
+            raise InvalidArgument(f"the index does not hold {needed} to filter on")
+        return self.scope.documents

@@ -1,4 +1,4 @@
-"""The index of a sparse vector field, searched without reading its long lists."""
+"""The index of a sparse vector field."""
 
 from __future__ import annotations
 
@@ -7,113 +7,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.errors import InvalidArgument
-from vicinal.indexes.inverted import PostingsIndex
-from vicinal.kernels.measures import SCORE_STEP
+from vicinal.indexes.inverted import RankingIndex
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.knn import points_of
-from vicinal.operators.top_k import Scoring, top_k_join
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import lookup_join, restrict, semi_join
-from vicinal.plans.ranking import top_per_key
-from vicinal.plans.scratch import materialize
+from vicinal.plans.numbering import NUMBER
 from vicinal.schema import KEY, Field
 
 
 @dataclass
-class SparseIndex(PostingsIndex):
-    """Postings ``(value, pk, weight)``, each list's length and extremes, and the whole vectors.
+class SparseIndex(RankingIndex):
+    """For each dimension and shard, the ``(position, weight)`` of its documents and their extremes.
 
-    :param common_share: a dimension that more than this share of the documents have is common,
-        and a search does not read its list. The results do not depend on it.
+    The vectors themselves are not kept: scores come from the lists alone.
     """
 
     kind = "sparse"
 
-    common_share: float = 0.05
-    document_count: int = 0
-
     @staticmethod
     def accepts(field: Field) -> bool:
         return field.is_sparse
 
-    def build(self, documents: DataFrame) -> None:
-        self.document_count = 0
-        super().build(documents)
-
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
-        """Removed documents stay in the lengths and extremes, which only have to be bounds."""
-        if added is None:
-            return
-        part = self.store.append(self._table("vectors"), points_of(added, self.field))
-        vectors = self.store.read(self._table("vectors"), part=part)
-        postings = vectors.select(KEY, F.inline("vector")).toDF(KEY, "value", "weight")
-        summary = "count(*) AS length", "min(weight) AS lowest", "max(weight) AS highest"
-        lists = postings.groupBy("value").agg(*map(F.expr, summary)).sortWithinPartitions("value")
-        self.document_count += together(
-            self.store.spark,
-            vectors.count,
-            lambda: self._append_postings(postings),
-            lambda: self.store.append(self._table("lists"), lists),
-        )[0]
-        self._record()
-
-    def can_answer(self, batch: QueryBatch) -> bool:
-        return not batch.filtered_fields()
-
-    def search(self, batch: QueryBatch) -> DataFrame:
-        """``(id, rank, pk, score)`` by inner product, exactly.
-
-        Most queries only rescore a :meth:`shortlist`. The others scan the stored vectors, which
-        needs no shuffle.
-        """
-        if not self.can_answer(batch):
-            raise InvalidArgument("a sparse index holds no fields to filter on")
-        shortlist, queries = self.shortlist(batch), batch.vectors(self.field)
-        vectors, scoring = self.store.live(self._table("vectors")), Scoring.of(self.field, {})
-
-        def answer(documents: DataFrame, how: str) -> DataFrame:
-            asking = queries.join(shortlist.select("query_id").distinct(), "query_id", how)
-            return top_k_join(documents, asking, scoring)
-
-        rescored = answer(semi_join(vectors, shortlist.select(KEY)), "left_semi")
-        return batch.named(rescored.union(answer(vectors, "left_anti")))
-
-    def shortlist(self, batch: QueryBatch) -> DataFrame:
-        """``(query_id, pk)``: sure to hold all results of each query that it names at all.
-
-        As in MaxScore (Turtle and Flood, 1995), rare dimensions give partial scores, and the
-        extremes of the common ones bound what those can add. If that alone cannot reach the
-        ``k``-th best, only documents with a high enough partial score are left.
-        """
-        terms = materialize(self._described_terms(batch))
-        rare = terms.where("NOT common").select("query_id", "k", "value", "asked")
-        met = lookup_join(self.postings(rare.select("value")), rare, "value", KEY)
-        summed = met.groupBy("query_id", "k", KEY).agg(F.expr("sum(asked * weight) AS partial"))
-        partial = materialize(summed)
-
-        extremes = "0, asked * lowest, asked * highest"
-        unseen = terms.groupBy("query_id").agg(
-            F.expr(f"sum(greatest({extremes})) FILTER (WHERE common) AS gain"),
-            F.expr(f"sum(least({extremes})) FILTER (WHERE common) AS loss"),
-        )
-        best = top_per_key(partial, ["query_id"], [F.desc("partial")], batch.largest_k())
-        last = best.where("rank = k").select("query_id", "partial")
-        floor = f"partial + zeroifnull(loss) - {2 * SCORE_STEP} * (1 + abs(partial)) AS floor"
-        bounds = unseen.join(last, "query_id", "left").selectExpr("query_id", "gain", floor)
-        bounded = materialize(bounds.where("gain IS NULL OR gain < floor"))
-        reaching = "floor IS NULL OR partial + zeroifnull(gain) >= floor"
-        kept = lookup_join(partial, bounded, "query_id", KEY).where(reaching)
-        return materialize(kept.select("query_id", KEY))
-
-    def _described_terms(self, batch: QueryBatch) -> DataFrame:
-        """Each query's known dimensions, with its ``asked`` weight and what bounds their lists."""
-        entries = batch.vectors(self.field).select("query_id", "k", F.inline("vector"))
-        terms = entries.selectExpr("query_id", "k", "double(value) AS asked", "key AS value")
-        parts = restrict(self.store.read(self._table("lists")), "value", terms.select("value"))
-        lists = parts.groupBy("value").agg(
-            (F.sum("length") > self.common_share * self.document_count).alias("common"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-        )
-        return lookup_join(terms, lists, "value", "query_id")
+        if removed is not None:
+            self._append_removed(self._keys_of(removed))
+        if added is not None:
+            entries = points_of(added, self.field, NUMBER).select(NUMBER, F.inline("vector"))
+            extremes = "max(weight) AS highest", "min(weight) AS lowest"
+            together(
+                self.store.spark,
+                lambda: self._append_lists(entries.toDF(NUMBER, "value", "weight"), *extremes),
+                lambda: self._append_keys(added.select(KEY, NUMBER)),
+            )
+
+    def _queries(self, batch: QueryBatch) -> DataFrame:
+        return batch.vectors(self.field)

@@ -8,33 +8,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.errors import InvalidArgument
-from vicinal.functions.text import ASCII_TERM, conjunction_terms, terms
-from vicinal.indexes.inverted import PostingsIndex
+from vicinal.functions.text import ASCII_TERM, conjunction_terms, saturated_frequency, terms
+from vicinal.indexes.inverted import RankingIndex
+from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
-from vicinal.operators.postings import holding_all, shared_counts, wanted_values
-from vicinal.operators.text import Totals, rank_by_bm25, term_bags, term_postings
+from vicinal.operators.postings import asked_values, wanted_lists, with_stored
+from vicinal.operators.text import Totals, rarity_vectors, term_bags
 from vicinal.plans.concurrency import together
-from vicinal.plans.joins import few_values, in_list_sql, restrict, semi_join
+from vicinal.plans.joins import restrict
+from vicinal.plans.numbering import NUMBER
 from vicinal.plans.scratch import materialize
 from vicinal.schema import KEY, Field
 
 
 @dataclass
-class TextIndex(PostingsIndex):
-    """Postings ``(value, pk, tf, doc_length)``, each document's terms, frequencies and totals.
+class TextIndex(RankingIndex):
+    """BM25 and boolean matching without the texts.
 
-    A write appends signed changes to the frequencies, so it never rewrites the dictionary.
+    For each term and shard it stores a list of ``(position, tf, doc_length)`` to rank by, and a set
+    to match by. Each document's terms are kept beside its key, so that a write can append signed
+    changes to the frequencies and never rewrites the dictionary. Scores use the statistics of all
+    documents, whatever a search filters.
 
     :param pattern: a regular expression for one term, such as ``UNICODE_TERM``.
-    :param common_share: a batch whose terms make up more than this share of all text scans the
-        documents' terms in place instead of shuffling postings. The results do not depend on it.
     """
 
     kind = "fts"
 
     pattern: str = ASCII_TERM
-    common_share: float = 0.05
     document_count: int = 0
     term_count: int = 0
 
@@ -51,30 +52,32 @@ class TextIndex(PostingsIndex):
         super().build(documents)
 
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
-        postings, lengths, writes = [], [], []
+        changes, writes = [], []
         if removed is not None:
-            gone = semi_join(self._bags(), removed.select(KEY))
-            postings.append(_signed(_postings_of(gone), -1))
-            lengths.append(_signed(gone.drop("bag"), -1))
+            gone = materialize(self._keys_of(removed))
+            changes.append(gone.withColumn("sign", F.lit(-1)))
+            writes.append(lambda: self._append_removed(gone))
         if added is not None:
             name = self.field.name
-            bags = materialize(term_bags(added.select(KEY, name), name, self.pattern))
-            new_postings = _postings_of(bags)
-            postings.append(_signed(new_postings, 1))
-            lengths.append(_signed(bags.drop("bag"), 1))
-            writes.append(lambda: self._append_postings(new_postings))
-            writes.append(lambda: self.store.append(self._table("bags"), bags))
+            bags = self._append_keys(term_bags(added.select(KEY, NUMBER, name), name, self.pattern))
+            changes.append(bags.withColumn("sign", F.lit(1)))
+            writes.append(lambda: self._append_postings(bags))
+        signed = reduce(DataFrame.unionByName, changes)
         together(
             self.store.spark,
             *writes,
-            lambda: self._append_frequencies(reduce(DataFrame.unionByName, postings)),
-            lambda: self._adjust_totals(reduce(DataFrame.unionByName, lengths)),
+            lambda: self._append_frequencies(signed),
+            lambda: self._adjust_totals(signed),
         )
         self._record()
 
+    def sets(self, values: DataFrame | None = None) -> DataFrame:
+        """The sets of all terms, or of those in a one-column frame."""
+        return self._read("sets", values)
+
     def lengths(self) -> DataFrame:
         """``(pk, doc_length)`` of every document, also those without terms."""
-        return self._bags().drop("bag")
+        return self._keys().select(KEY, "doc_length")
 
     def frequencies(self, only: DataFrame | None = None) -> DataFrame:
         """``(term, doc_freq, total_tf)`` of all terms in use, or of those in a one-column frame."""
@@ -88,49 +91,47 @@ class TextIndex(PostingsIndex):
     def matching_all(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk)`` of the documents that hold every term of a query's ``AND`` expression."""
         required = conjunction_terms(batch.query_for(self.field.name), self.pattern)
-        wanted = wanted_values(batch.frame, batch.id, required)
-        return batch.named(holding_all(self.postings(wanted.select("value")), wanted))
+        wanted = wanted_lists(batch.frame, batch.id, required)
+        found = value_sets.holding_all(self.sets(asked_values(wanted)), wanted)
+        return batch.named(with_stored(found, self._keys(), KEY).select("query_id", KEY))
 
     def matching_any(self, batch: QueryBatch) -> DataFrame:
         """``(id, pk)`` of the documents that share a term with a query's free text."""
-        wanted = wanted_values(batch.frame, batch.id, self._terms_of(batch))
-        counts = shared_counts(self.postings(wanted.select("value")), wanted)
-        return batch.named(counts.select("query_id", KEY))
-
-    def can_answer(self, batch: QueryBatch) -> bool:
-        return not batch.filtered_fields()
+        wanted = wanted_lists(batch.frame, batch.id, self._terms_of(batch))
+        keys, sets = self._keys().select(KEY, NUMBER), self.sets(asked_values(wanted))
+        return batch.named(value_sets.shared_counts(keys, sets, wanted).select("query_id", KEY))
 
-    def search(self, batch: QueryBatch) -> DataFrame:
-        """``(id, rank, pk, score)`` by BM25 for each query's free text, highest first."""
-        if not self.can_answer(batch):
-            raise InvalidArgument("a text index holds no fields to filter on")
+    def _queries(self, batch: QueryBatch) -> DataFrame:
         batch = batch.but(query=self._terms_of(batch))
-        asked = batch.frame.select(F.explode(batch.query))
-        frequencies = materialize(self.frequencies(asked))
-        return rank_by_bm25(self._bags_of(frequencies), frequencies, self.totals, batch)
-
-    def _bags(self) -> DataFrame:
-        return self.store.live(self._table("bags"))
-
-    def _bags_of(self, frequencies: DataFrame) -> DataFrame:
-        """``(pk, doc_length, bag)`` with at least these terms, from the table that costs less."""
-        asked = frequencies.select("term")
-        occurrences = frequencies.agg(F.zeroifnull(F.sum("total_tf"))).first()[0]
-        if occurrences <= self.common_share * self.term_count:
-            bag = F.expr("collect_list(struct(value AS term, tf)) AS bag")
-            return self.postings(asked).repartition(KEY).groupBy(KEY, "doc_length").agg(bag)
-        listed = few_values(asked)
-        wanted = "true" if listed is None else in_list_sql("term", listed)
-        narrowed = f"filter(bag, entry -> exists(array(entry.term), term -> {wanted}))"
-        return self._bags().withColumn("bag", F.expr(narrowed))
+        frequencies = materialize(self.frequencies(batch.frame.select(F.explode(batch.query))))
+        return materialize(rarity_vectors(frequencies, self.totals, batch))
+
+    def _weighted(self, lists: DataFrame) -> DataFrame:
+        """Weights depend on the mean length, which writes change, so they are worked out here."""
+        mean_length, most = self.totals.mean_length, F.col("most_tf")
+
+        def weighted(entry: Column) -> Column:
+            weight = saturated_frequency(entry["tf"], entry["doc_length"], mean_length)
+            return F.struct(entry["position"].alias("position"), weight.alias("weight"))
+
+        highest = saturated_frequency(most, most * F.col("least_spacing"), mean_length)
+        columns = {"entries": F.transform("entries", weighted), "highest": highest}
+        return lists.withColumns({**columns, "lowest": F.lit(0.0)})
 
     def _terms_of(self, batch: QueryBatch) -> Column:
         return terms(batch.query_for(self.field.name), self.pattern)
 
+    def _append_postings(self, bags: DataFrame) -> None:
+        postings = bags.select(NUMBER, F.inline("bag"), "doc_length")
+        # A weight rises with the count and falls with the length for each occurrence.
+        bounds = "max(tf) AS most_tf", "min(doc_length / tf) AS least_spacing"
+        lists = self._append_lists(postings.withColumnRenamed("term", "value"), *bounds)
+        positions = lists.selectExpr("value", "shard", "entries.position AS positions")
+        self._append("sets", value_sets.sets_of_lists(positions))
+
     def _append_frequencies(self, signed: DataFrame) -> None:
-        changes = signed.groupBy(F.col("value").alias("term")).agg(
-            F.expr("sum(sign) AS doc_freq"), F.expr("sum(sign * tf) AS total_tf")
-        )
+        sums = F.expr("sum(sign) AS doc_freq"), F.expr("sum(sign * tf) AS total_tf")
+        changes = signed.select("sign", F.inline("bag")).groupBy("term").agg(*sums)
         changed = changes.where("doc_freq != 0 OR total_tf != 0").sortWithinPartitions("term")
         self.store.append(self._table("terms"), changed)
 
@@ -138,11 +139,3 @@ class TextIndex(PostingsIndex):
         documents, length = signed.selectExpr("sum(sign)", "sum(sign * doc_length)").first()
         self.document_count += documents or 0
         self.term_count += length or 0
-
-
-def _postings_of(bags: DataFrame) -> DataFrame:
-    return term_postings(bags).withColumnRenamed("term", "value")
-
-
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn("sign", F.lit(sign))

@@ -5,20 +5,20 @@ Progress is a ledger of the rows taken in, not a position, so rows may arrive in
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.collection import Collection, WriteReport
 from vicinal.errors import OK
-from vicinal.journal import Replay
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.write_log import count_outcomes
 from vicinal.operators.writes import OP, OUTCOME, SEQUENCE
 from vicinal.plans.concurrency import side_by_side
 from vicinal.plans.scratch import materialize, stored
 from vicinal.plans.sizing import MEBIBYTE, spread
+from vicinal.replay import Replay
 from vicinal.schema import KEY, Schema
 from vicinal.sources.json_lines import UNKNOWN_COLLECTION, parse_documents
 
@@ -99,6 +99,24 @@ def log_outcomes(collection: Collection) -> DataFrame:
     return by_write.agg(F.max_by(OUTCOME, "_run").alias(OUTCOME))
 
 
+def migrate(
+    collection: Collection, name: str, steps: Sequence[Callable[[Collection], object]]
+) -> None:
+    """Run those ``steps`` of a named change, such as one of the schema, that have not run yet.
+
+    Each step is committed together with the count of steps done.
+    """
+    for number in range(steps_done(collection, name), len(steps)):
+        with collection.store.transaction():
+            steps[number](collection)
+            collection.store.settings.setdefault("migrations", {})[name] = number + 1
+
+
+def steps_done(collection: Collection, name: str) -> int:
+    """How many steps of a change :func:`migrate` has committed."""
+    return collection.store.settings.get("migrations", {}).get(name, 0)
+
+
 def import_json_lines(
     lines: DataFrame, collections: Mapping[str, Collection], staging_path: str
 ) -> dict[str, WriteReport]:

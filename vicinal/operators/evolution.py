@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import AlreadyExists, InvalidArgument, NotSupported
@@ -46,14 +46,28 @@ def with_column_renamed(schema: Schema, name: str, new_name: str) -> Schema:
     return Schema(replace(field, name=new_name) if field == renamed else field for field in schema)
 
 
-def backfill(documents: DataFrame, column: NewColumn) -> DataFrame:
-    """The documents with the column's default. A value outside its range becomes null."""
+def default_value(column: NewColumn) -> Column:
+    """The column's default in its type. A value outside its range becomes null."""
     field = column.field
     value = f"try_cast(({column.default or 'NULL'}) AS {field.spark_type.simpleString()})"
     if field.data_type in INTEGER_RANGES:
         value = f"if({checks.any_outside(f'array({value})', field.data_type)}, NULL, {value})"
+    return F.expr(value)
+
+
+def fields_read(column: NewColumn, documents: DataFrame, schema: Schema) -> list[str]:
+    """The fields that Spark resolves the column's default to."""
+    plan = documents.select(default_value(column))._jdf.queryExecution().analyzed()
+    references = plan.references().toSeq()
+    read = {references.apply(number).name().lower() for number in range(references.size())}
+    return [name for name in schema.names if name.lower() in read]
+
+
+def backfill(documents: DataFrame, column: NewColumn) -> DataFrame:
+    """The documents with the column's :func:`default_value`."""
+    field = column.field
     try:
-        filled = documents.withColumn(field.name, F.expr(value))
+        filled = documents.withColumn(field.name, default_value(column))
     except AnalysisException as error:
         raise InvalidArgument(f"invalid default {column.default!r}") from error
     if not field.nullable and not filled.where(F.isnull(field.name)).isEmpty():

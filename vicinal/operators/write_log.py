@@ -7,7 +7,9 @@ final value is that of the last successful write that set it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import ALREADY_EXISTS, INVALID_ARGUMENT, NOT_FOUND, OK
@@ -18,7 +20,8 @@ from vicinal.plans.ordering import with_previous_value
 from vicinal.plans.scratch import materialize
 from vicinal.schema import KEY, Schema
 
-OPS = ("insert", "upsert", "update", "delete")
+WHOLE_OPS = ("insert", "upsert")
+OPS = (*WHOLE_OPS, "update", "delete")
 
 SETS = "_sets"
 PRESENT = "_present"
@@ -33,17 +36,33 @@ def checked_writes(
 ) -> DataFrame:
     """Writes as ``(pk, _sequence, _op, _sets, _reason, *fields)``.
 
-    Inserts and upserts set all fields, updates those that ``set_fields`` lists, deletes none.
-    Only the fields that a write sets are checked.
+    Inserts and upserts set all fields, updates those that ``set_fields`` lists and the log has a
+    column for, deletes none. Only the fields that a write sets are checked.
     """
     everything = F.array(*map(F.lit, schema.names)).cast("array<string>")
-    kind, named = F.col(op), F.col(set_fields)
-    sets = F.when(kind.isin("insert", "upsert"), everything).when(kind == "update", named)
+    supplied = F.lit([name for name in schema.names if name in log.columns])
+    kind, named = F.col(op), F.array_intersect(set_fields, supplied)
+    sets = F.when(kind.isin(*WHOLE_OPS), everything).when(kind == "update", named)
     checked = check_rows(in_sequence(log, order_by), schema).withColumns({OP: kind, SETS: sets})
     reason = F.when(kind.isin(*OPS), refusal_reason(checked, only=SETS)).otherwise("op: unknown")
     return checked.select(KEY, SEQUENCE, OP, SETS, reason.alias(REASON), *schema.names)
 
 
+def with_renamed_fields(
+    log: DataFrame, new_names: Mapping[str, str], set_fields: str = "set_fields"
+) -> DataFrame:
+    """A log whose senders still use the old names of some fields, under the new names."""
+    names = {name: new_names.get(name, name) for name in log.columns}
+    return log.withColumn(set_fields, mapped_names(set_fields, names)).toDF(*names.values())
+
+
+def mapped_names(listed: str, names: Mapping[str, str]) -> Column:
+    """A list column of names with each replaced as ``names`` says; the others are left out."""
+    pairs = (F.lit(name) for pair in names.items() for name in pair)
+    table = F.create_map(*pairs).cast("map<string, string>")
+    return F.array_compact(F.transform(listed, lambda name: F.try_element_at(table, name)))
+
+
 def write_outcomes(writes: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Checked writes, repeats removed, with the ``_outcome`` of each."""
     leaves_present = f"if({REASON} = '' AND {OP} != 'update', {OP} != 'delete', NULL)"

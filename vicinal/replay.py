@@ -2,6 +2,7 @@
 
 A late write can change what later ones do: an insert may revive updates that found nothing. So a
 journal keeps each key's writes, and the keys that new writes touch are worked out again from it.
+A late write may also precede an added column, whose default is then worked out again too.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from vicinal.collection import Collection
 from vicinal.errors import INVALID_ARGUMENT
 from vicinal.operators import write_log
 from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
-from vicinal.plans.joins import key_set
+from vicinal.plans.joins import key_set, near_keys, semi_join
 from vicinal.plans.scratch import materialize
 from vicinal.schema import INTEGER_RANGES, KEY
-
-JOURNAL = "journal"
+from vicinal.sources.journal import Addition, with_values
 
 _BEFORE_ALL_WRITES = INTEGER_RANGES["int64"][0]
 
@@ -32,13 +32,14 @@ class Replay:
     def __init__(
         self, collection: Collection, writes: DataFrame, order_by: str, whole_history: bool
     ) -> None:
-        store, schema = collection.store, collection.schema
-        checked = write_log.checked_writes(writes, schema, order_by)
+        schema, additions = collection.schema, collection.journal.additions()
+        excused = _excused(writes, order_by, additions)
+        checked = write_log.checked_writes(excused, schema, order_by)
         self.arrived = materialize(checked.dropDuplicates([KEY, SEQUENCE]))
+        lowest, self._highest = self.arrived.agg(F.min(SEQUENCE), F.max(SEQUENCE)).first()
         sound = self.arrived.where(F.col(REASON) == "")
         touched = key_set(sound.select(KEY))
-        store.declare(JOURNAL, sound.schema, purged=True)
-        earlier = store.live(JOURNAL).join(touched, KEY, "left_semi")
+        earlier = near_keys(collection.journal.writes(), sound).join(touched, KEY, "left_semi")
         # When a stored document is first written to, it enters the journal as the oldest upsert.
         stored = collection.documents_near(sound).join(touched, KEY, "left_semi")
         originals = stored.join(earlier.select(KEY).distinct(), KEY, "left_anti").withColumns(
@@ -53,6 +54,9 @@ class Replay:
         relevant = history if whole_history else write_log.since_last_reset(history)
         self._collection, self._nothing = collection, collection.documents().limit(0)
         self._judged = materialize(write_log.write_outcomes(relevant, self._nothing))
+        for addition in additions:
+            if lowest is not None and lowest <= addition.after:
+                self._refill(addition, sound)
 
     def invalid(self) -> DataFrame:
         """The new writes that no state of their key would accept, with their ``_outcome``."""
@@ -69,5 +73,27 @@ class Replay:
         changed = states.where(F.col(SEQUENCE) > _BEFORE_ALL_WRITES)
         with collection.store.transaction():
             part = collection.set_states(changed, refused)
-            collection.store.append(JOURNAL, self._judged.select(self.arrived.columns))
+            collection.journal.append(self._judged, self._highest)
         return part
+
+    def _refill(self, addition: Addition, new: DataFrame) -> None:
+        """Work out a column's default again for the keys with a ``new`` write from before it."""
+        precedes = F.col(SEQUENCE) <= addition.after
+        early = semi_join(self._judged.where(precedes), new.where(precedes).select(KEY))
+        states = write_log.final_states(early, self._nothing, self._collection.schema)
+        written = states.where(F.col(write_log.PRESENT) & (F.col(SEQUENCE) > _BEFORE_ALL_WRITES))
+        values = materialize(addition.values(written))
+        self._judged = materialize(with_values(self._judged, values, addition.after))
+
+
+def _excused(writes: DataFrame, order_by: str, additions: list[Addition]) -> DataFrame:
+    """Writes from before a column was added cannot be faulty in it; its default comes later."""
+    for after, column, _ in additions:
+        name = column.name
+        if name not in writes.columns:
+            unnamed = F.array_remove("set_fields", name)
+            writes = writes.withColumns({name: F.lit(None), "set_fields": unnamed})
+        stand_in = "0" if dict(writes.dtypes)[name] == "string" else 0
+        early = F.when(F.col(order_by) <= after, stand_in)
+        writes = writes.withColumn(name, early.otherwise(F.col(name)))
+    return writes

@@ -3,33 +3,37 @@
 Each field has a column name in the files that never changes. Dropping, renaming or adding a
 field therefore rewrites nothing.
 
-New writes are appended as they come. Merging sorts them into buckets by a hash of the key, and
-from then on a write reads, and a merge rewrites, only the buckets of the keys concerned.
+Spark partitions the files by volume. Each is sorted by key and by document number, in small pages,
+so a few documents can be fetched by either without reading the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
-from vicinal.plans.sizing import BUCKET_BYTES
+from vicinal.plans.joins import near_keys
+from vicinal.plans.numbering import NUMBER, VOLUME, with_numbers
+from vicinal.plans.seeking import LEAST_PAGE_ROWS
+from vicinal.plans.sizing import MEBIBYTE, ROW_GROUP_BYTES, cores
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.store import TABLE, Store
 
 DOCUMENTS = "documents"
 REFUSED = "refused"
 
-# Every commit lists the buckets, so beyond this many they grow instead of multiplying.
-_MOST_BUCKETS = 8192
+_PAGE_COORDINATES = 4096
+_MOST_PAGE_ROWS = 1024
 
 
 class DocumentTable:
-    """Reads and writes rows ``(pk, *fields, _sequence)`` by their declared names."""
+    """Rows ``(pk, *fields, _sequence, _number, _volume)``, by their declared names."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -42,9 +46,14 @@ class DocumentTable:
     def schema(self) -> Schema:
         return Schema(Field(**field) for field in self.store.settings["fields"])
 
+    @property
+    def stored_as(self) -> dict[str, str]:
+        """The name in the files of each declared field."""
+        return self.store.settings.get("stored_as", {})
+
     def declare(self, schema: Schema, formerly: Mapping[str, str] | None = None) -> None:
         """Record a new schema. ``formerly`` gives the old name of each renamed field."""
-        known, formerly = self.store.settings.get("stored_as", {}), formerly or {}
+        known, formerly = self.stored_as, formerly or {}
         # An added field gets a fresh column, so the values of a dropped namesake cannot return.
         prefix = f"_{self.store.next_number()}_" if self.is_declared else ""
         self.store.settings["fields"] = [asdict(field) for field in schema]
@@ -55,70 +64,75 @@ class DocumentTable:
     def has_rows(self, part: int | None = None) -> bool:
         """Whether any documents were written, or any in one part."""
         parts = self.store.parts(DOCUMENTS)
-        return bool(parts or self._buckets()) if part is None else part in parts
+        return bool(parts) if part is None else part in parts
+
+    def live(self) -> DataFrame:
+        return self.as_declared(self.store.live(DOCUMENTS, self._numbered_schema()))
 
-    def live(self, near: DataFrame | None = None) -> DataFrame:
-        """All live documents, or only those of the files that can hold the keys of ``near``."""
-        rows = self.store.live(DOCUMENTS, *self._buckets(near), schema=self._file_schema())
-        return self._as_declared(rows)
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The live documents, unnumbered, of the pages that can hold a ``pk`` of ``keys``."""
+        return near_keys(self.live(), keys).drop(NUMBER, VOLUME)
 
     def written(self, part: int) -> DataFrame:
-        return self._as_declared(self.store.read(DOCUMENTS, self._file_schema(), part))
+        return self.as_declared(self.store.read(DOCUMENTS, self._numbered_schema(), part))
 
     def refused(self, part: int | None = None) -> DataFrame:
-        schema = self._file_schema().add(OP, "string").add(OUTCOME, "string").add(REASON, "string")
-        return self._as_declared(self.store.read(REFUSED, schema, part))
+        schema = self.file_schema().add(OP, "string").add(OUTCOME, "string").add(REASON, "string")
+        return self.as_declared(self.store.read(REFUSED, schema, part))
 
     def append(self, rows: DataFrame) -> int:
         """Write documents and refused rows, told apart by ``_table``, as one new part."""
         # A sound row is refused only for the state of its key.
         reason = f"if({REASON} = '' AND {TABLE} = '{REFUSED}', '{KEY}: ' || {OUTCOME}, {REASON})"
-        stored = self._as_stored(rows, OP, OUTCOME, f"{reason} AS {REASON}", TABLE)
-        return self.store.append_split([DOCUMENTS, REFUSED], stored)
+        stored = self.as_stored(rows, OP, OUTCOME, f"{reason} AS {REASON}", TABLE)
+        with self._numbering(stored, TABLE) as numbered:
+            layout = [VOLUME], self._page_rows()
+            return self.store.append_split([DOCUMENTS, REFUSED], numbered, *layout)
+
+    def fill(self, documents: DataFrame) -> None:
+        """Make these the only documents, under new numbers."""
+        with self._numbering(self.as_stored(documents)) as numbered:
+            self.store.replace(DOCUMENTS, numbered, [VOLUME], self._page_rows())
 
     def rewrite(self, documents: DataFrame) -> None:
-        self.store.replace(DOCUMENTS, self._as_stored(documents))
-        self.store.forget(*self._buckets())
-        self.store.settings["buckets"] = 0
-
-    def merge(self) -> None:
-        """Rewrite the buckets that writes have touched, or all if there must be more of them."""
-        store, schema = self.store, self._file_schema()
-        if not (store.parts(DOCUMENTS) or any(map(store.has_retired_rows, self._buckets()))):
-            return
-        size = sum(map(store.size, [DOCUMENTS, *self._buckets()]))
-        needed = min(_MOST_BUCKETS, 1 << (size // BUCKET_BYTES.of(store.spark)).bit_length())
-        if needed > len(self._buckets()):
-            stale, store.settings["buckets"] = self._buckets(), needed
-        else:
-            written = store.read(DOCUMENTS, schema).select(KEY)
-            stale = self._buckets(written.union(store.retired_keys()))
-        rows = store.live(DOCUMENTS, *stale, schema=schema).withColumn(TABLE, self._bucket())
-        store.forget(DOCUMENTS, *stale)
-        arranged = rows.hint("rebalance", TABLE).sortWithinPartitions(TABLE, KEY)
-        store.append_split(self._buckets(), arranged)
-
-    def _buckets(self, keys: DataFrame | None = None) -> list[str]:
-        """The tables of all buckets, or of those that ``keys`` fall into."""
-        count = self.store.settings.get("buckets", 0)
-        if keys is None or count < 2:
-            return [f"_bucket.{number}" for number in range(count)]
-        return [table for (table,) in keys.select(self._bucket()).distinct().collect()]
-
-    def _bucket(self) -> Column:
-        count = self.store.settings["buckets"]
-        return F.expr(f"'_bucket.' || pmod(xxhash64(string({KEY})), {count})")
-
-    def _file_schema(self) -> T.StructType:
-        stored_as = self.store.settings["stored_as"]
-        fields = [T.StructField(stored_as[field.name], field.spark_type) for field in self.schema]
+        """Store changed values of the :meth:`live` documents, which keep their numbers."""
+        in_order = self.as_stored(documents, NUMBER, VOLUME).sortWithinPartitions(VOLUME, NUMBER)
+        self.store.replace(DOCUMENTS, in_order, [VOLUME], self._page_rows())
+
+    def merge(self) -> bool:
+        """Sort the live documents into one part under new numbers; False if they are one part."""
+        if not self.store.is_fragmented(DOCUMENTS):
+            return False
+        size = self.store.size(DOCUMENTS)
+        files = max(size // ROW_GROUP_BYTES + 1, min(cores(self.store.spark), size // MEBIBYTE))
+        self.fill(self.live().repartitionByRange(files, KEY))
+        return True
+
+    def file_schema(self) -> T.StructType:
+        """The key, the declared fields under their names in the files, and ``_sequence``."""
+        fields = [T.StructField(self.stored_as[each.name], each.spark_type) for each in self.schema]
         return T.StructType([T.StructField(KEY, T.StringType()), *fields]).add(SEQUENCE, "long")
 
-    def _as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
-        stored_as = self.store.settings["stored_as"]
-        fields = (f"`{name}` AS `{stored}`" for name, stored in stored_as.items())
+    def as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        fields = (f"`{name}` AS `{stored}`" for name, stored in self.stored_as.items())
         return rows.selectExpr(KEY, *fields, SEQUENCE, *extra)
 
-    def _as_declared(self, rows: DataFrame) -> DataFrame:
-        declared = {stored: name for name, stored in self.store.settings["stored_as"].items()}
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        declared = {stored: name for name, stored in self.stored_as.items()}
         return rows.toDF(*(declared.get(name, name) for name in rows.columns))
+
+    @contextmanager
+    def _numbering(self, rows: DataFrame, *sorted_by: str) -> Iterator[DataFrame]:
+        """The rows with numbers that were never used, to be written once inside the block."""
+        first, seen = self.store.settings.get("numbered_tasks", 0), Observation()
+        # Observing also keeps the optimizer from working out the volumes of local rows itself.
+        observed = rows.observe(seen, F.max(F.spark_partition_id()).alias("last"))
+        yield with_numbers(observed, first, *sorted_by)
+        self.store.settings["numbered_tasks"] = first + (seen.get["last"] or 0) + 1
+
+    def _numbered_schema(self) -> T.StructType:
+        return self.file_schema().add(NUMBER, "long").add(VOLUME, "long")
+
+    def _page_rows(self) -> int:
+        widest = max((field.dims or 1 for field in self.schema if field.is_dense), default=1)
+        return min(max(_PAGE_COORDINATES // widest, LEAST_PAGE_ROWS), _MOST_PAGE_ROWS)

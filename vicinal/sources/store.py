@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinal.errors import AlreadyExists, FailedPrecondition, NotFound
-from vicinal.plans.joins import in_list_sql
 from vicinal.plans.scratch import empty_frame
 from vicinal.schema import KEY
 from vicinal.sources.files import Folder, write_parquet
@@ -115,43 +114,47 @@ class Store:
         with self.transaction():
             self._state["tables"].setdefault(table, entry)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        page_rows: int | None = None,
+    ) -> int:
         """Write ``rows`` as a new part of a table and return the part's id."""
         part = self._next_part()
-        write_parquet(rows, f"{self.folder.path}/{self._subfolder(table, part)}", partition_by)
+        path = f"{self.folder.path}/{self._subfolder(table, part)}"
+        write_parquet(rows, path, partition_by, page_rows)
         self._list(table, part, schema=rows.schema.jsonValue())
         return part
 
-    def append_split(self, tables: Sequence[str], rows: DataFrame) -> int:
+    def append_split(
+        self, tables: Sequence[str], rows: DataFrame, partition_by: Sequence[str], page_rows: int
+    ) -> int:
         """In one pass, write each row to the table that its column ``_table`` names.
 
         No schema is recorded for these tables, so their readers must bring it.
         """
         part = self._next_part()
-        write_parquet(rows, f"{self.folder.path}/data/{PART}={part}", [TABLE])
+        path = f"{self.folder.path}/data/{PART}={part}"
+        write_parquet(rows, path, [TABLE, *partition_by], page_rows)
         written = set(self.folder.matches(self._subfolder("*", part)))
         for table in tables:
             if self._subfolder(table, part) in written:
                 self._list(table, part)
         return part
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        page_rows: int | None = None,
+    ) -> None:
         """Make ``rows``, which may be read from the table itself, its whole content."""
-        part = self.append(table, rows)
+        part = self.append(table, rows, partition_by, page_rows)
         self._state["tables"][table]["parts"] = [part]
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: list) -> None:
-        """Make ``rows`` the content of some partitions; all others keep their files.
-
-        The ``values`` of the partition ``column`` must cover the :meth:`appended_parts`.
-        """
-        appended, part = self.appended_parts(table), self.append(table, rows, [column])
-        replacement = {"part": part, "column": column, "values": values}
-        self._state["tables"][table].update(
-            parts=[each for each in self.parts(table) if each not in appended],
-            replacements=[*self._replacements(table), replacement],
-        )
-
     def forget(self, *tables: str) -> None:
         """Take tables off the list. Their files stay for readers of older versions."""
         for table in tables:
@@ -162,10 +165,6 @@ class Store:
         before = self._next_part() if before is None else before
         self.append(RETIRED, keys.selectExpr(f"{KEY} AS _key", f"{before}L AS _before"))
 
-    def retired_keys(self) -> DataFrame:
-        """The keys that were retired since the last :meth:`purge`, with repeats."""
-        return self.read(RETIRED, T.StructType().add("_key", "string")).toDF(KEY)
-
     def purge(self) -> None:
         """Forget the retired keys, once the caller has rewritten the tables that it reads live.
 
@@ -182,14 +181,6 @@ class Store:
     def parts(self, table: str) -> list[int]:
         return list(self._state["tables"].get(table, {}).get("parts", ()))
 
-    def appended_parts(self, table: str) -> list[int]:
-        """The parts that were added since the table, or partitions of it, were last written."""
-        return self.parts(table)[1 + len(self._replacements(table)) :]
-
-    def replaced_partitions(self, table: str) -> int:
-        """How many partitions were replaced since the whole table was written, with repeats."""
-        return sum(len(each["values"]) for each in self._replacements(table))
-
     def read(
         self, table: str, schema: T.StructType | None = None, part: int | None = None
     ) -> DataFrame:
@@ -199,25 +190,25 @@ class Store:
         return self._scan(table, schema, folders).drop(PART)
 
     def live(
-        self, *tables: str, schema: T.StructType | None = None, partitions: list[str] | None = None
+        self, table: str, schema: T.StructType | None = None, partitions: list[str] | None = None
     ) -> DataFrame:
-        """The rows of like tables with a column ``pk``, without those that were retired.
+        """The rows of a table with a column ``pk``, without those that were retired.
 
         Naming ``partitions``, such as ``cell=7``, spares Spark listing the files of all others.
         """
-        folders = [self._subfolder(table, part) for table in tables for part in self.parts(table)]
+        folders = [self._subfolder(table, part) for part in self.parts(table)]
         if partitions is not None:
             named = (f"{folder}/{partition}" for folder in folders for partition in partitions)
             folders = list(filter(self.folder.exists, named))
-        rows = self._scan(tables[0], schema, folders)
-        if any(map(self.has_retired_rows, tables)):
+        rows = self._scan(table, schema, folders)
+        if self.has_retired_rows(table):
             hidden = F.expr(f"{KEY} = _key AND {PART} < _before")
             rows = rows.join(self.read(RETIRED), hidden, "left_anti")
         return rows.drop(PART)
 
     def is_fragmented(self, table: str) -> bool:
         """Whether rewriting the table would merge parts or shed retired rows."""
-        return bool(self.appended_parts(table)) or self.has_retired_rows(table)
+        return len(self.parts(table)) > 1 or self.has_retired_rows(table)
 
     def has_retired_rows(self, table: str) -> bool:
         """Whether keys were retired since the table's oldest part was written."""
@@ -245,14 +236,7 @@ class Store:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/data")
         paths = (f"{self.folder.path}/{folder}" for folder in folders)
-        rows = reader.parquet(*paths).select(schema.names)
-        for each in self._replacements(table):
-            replaced = in_list_sql(each["column"], each["values"])
-            rows = rows.where(f"{PART} >= {each['part']} OR NOT {replaced}")
-        return rows
-
-    def _replacements(self, table: str) -> list[dict]:
-        return self._state["tables"].get(table, {}).get("replacements", [])
+        return reader.parquet(*paths).select(schema.names)
 
     def _next_part(self) -> int:
         return self.next_number() << _RANDOM_BITS | secrets.randbits(_RANDOM_BITS)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vicinal.collection import Collection
-from vicinal.journal import Replay
 from vicinal.operators.validation import check_rows, refusal_reason
+from vicinal.replay import Replay
 from vicinal.schema import Schema
 from vicinal.sources.store import Store
 from vicinal.streaming.sink import commit_batches
@@ -31,18 +31,23 @@ def stream_upserts(
 
 
 def stream_writes(
-    stream: DataFrame, collection: Collection, order_by: str, every: str | None = None
+    stream: DataFrame,
+    collection: Collection,
+    order_by: str,
+    every: str | None = None,
+    name: str = "writes",
 ) -> StreamingQuery:
     """Keep a collection as if the mixed writes seen so far had arrived in ``order_by`` order.
 
-    The journal that this takes keeps each key's writes since its last upsert or delete.
+    The journal that this takes keeps each key's writes since its last upsert or delete. Streams of
+    another ``name`` have their own progress and share the journal, also across schema changes.
     """
 
     def apply(rows: DataFrame) -> None:
         replay = Replay(collection, rows, order_by, whole_history=False)
         replay.store(refused=replay.invalid())
 
-    return commit_batches(stream, collection.store, "writes", apply, every)
+    return commit_batches(stream, collection.store, name, apply, every)
 
 
 def stream_hourly_counts(
