@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.checks import searchable
 from vicinal.operators.approximate_join import JoinEffort, neighbour_links
+from vicinal.operators.batch import QueryBatch
+from vicinal.operators.knn import rescore
 from vicinal.plans.concurrency import side_by_side
+from vicinal.plans.ordering import with_previous_value
 from vicinal.plans.ranking import top_per_key
+from vicinal.plans.scratch import materialize
 from vicinal.schema import KEY, Field
 
 
@@ -19,7 +23,8 @@ def layered_links(documents: DataFrame, field: Field, m: int, ef_construction: i
 
     Layer 0 holds every document, and each further layer one in ``m`` of the layer below. On each
     of its layers a node picks the ``m`` nearest of at least ``ef_construction`` near nodes. Links
-    go both ways, and a node keeps its nearest ``2 * m`` on layer 0 and ``m`` above.
+    go both ways, and a node keeps its nearest ``2 * m`` on layer 0 and ``m`` above. On layer 0
+    some link leads to every node, also to outliers and to the last of many copies.
     """
     draw = f"(pmod(xxhash64('level', {KEY}), {2**52}) + 1) / {2**52}"
     level = F.expr(f"int(-log({m}, {draw}))")
@@ -28,11 +33,34 @@ def layered_links(documents: DataFrame, field: Field, m: int, ef_construction: i
 
     def link(layer: int) -> DataFrame:
         effort = JoinEffort(least_rows=ef_construction)
-        picked = neighbour_links(nodes.where(level >= layer), field, m, effort)
+        picked = materialize(neighbour_links(nodes.where(level >= layer), field, m, effort))
         ends = f"stack(2, {KEY}, neighbour_pk, neighbour_pk, {KEY}) AS ({KEY}, neighbour_pk)"
         both_ways = picked.selectExpr(ends, "score").groupBy(KEY, "neighbour_pk")
         links = both_ways.agg(F.min("score").alias("score"))
         kept = top_per_key(links, [KEY], ["score", "neighbour_pk"], m if layer else 2 * m)
+        if not layer:
+            kept = _with_every_node_reached(materialize(kept), picked, nodes, field, 2 * m)
         return kept.select(F.lit(layer).alias("layer"), KEY, "neighbour_pk", "score")
 
     return reduce(DataFrame.union, side_by_side(documents.sparkSession, link, range(top + 1)))
+
+
+def _with_every_node_reached(
+    links: DataFrame, picked: DataFrame, nodes: DataFrame, field: Field, degree: int
+) -> DataFrame:
+    """Chain the nodes that no link is sure to reach behind the node that is nearest to them.
+
+    A node heads one chain and lies in one at most, so only its last two links can give way.
+    """
+    reached = links.where(F.col("rank") <= degree - 2).select(F.col("neighbour_pk").alias(KEY))
+    missed = picked.where("rank = 1").join(reached.distinct(), KEY, "left_anti")
+    chains = materialize(missed.select(KEY, "neighbour_pk", F.xxhash64(KEY).alias("place")))
+    heads = chains.select("neighbour_pk", F.col("neighbour_pk").alias(KEY)).distinct()
+    chained = with_previous_value(chains, "neighbour_pk", "place", KEY, heads, "_source")
+    sources = QueryBatch(nodes.withColumnRenamed(KEY, "_source"), "_source", k=2)
+    added = rescore(chained, nodes, field, sources).selectExpr(
+        f"_source AS {KEY}", f"{KEY} AS neighbour_pk", "score", "0 AS rank"
+    )
+    once = links.unionByName(added).groupBy(KEY, "neighbour_pk")
+    merged = once.agg(F.min("score").alias("score"), F.min("rank").alias("turn"))
+    return top_per_key(merged, [KEY], ["turn"], degree)
