@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from vicinal.functions.json_values import REPEATED_NAMES_SETTING
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # JSON lets an object repeat a name.
+    REPEATED_NAMES_SETTING: "true",
     # Jobs repeat small plans, more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for each column expression slows planning severalfold.

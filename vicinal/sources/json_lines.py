@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinal.errors import FailedPrecondition
 from vicinal.functions.json_values import (
     JSON_TYPES,
     REPEATED_NAMES_SETTING,
@@ -34,7 +35,7 @@ def parse_documents(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     The result can go straight into ``Collection.insert`` or ``Collection.upsert``. Members that
     the schema does not declare are ignored.
     """
-    lines.sparkSession.conf.set(REPEATED_NAMES_SETTING, True)
+    _require_repeated_names(lines)
     others = [name for name in lines.columns if name != text]
     values, problems = {}, [f"if(_members IS NULL, '{MALFORMED}', NULL) AS `{WHOLE_LINE}`"]
     for field in (KEY_FIELD, *schema):
@@ -58,7 +59,7 @@ def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -
     Both frames have a ``collection_name``. ``declarations`` has one row per field, with
     ``field_name``, ``data_type``, ``dims`` and ``is_nullable``. Vectors are always required.
     """
-    lines.sparkSession.conf.set(REPEATED_NAMES_SETTING, True)
+    _require_repeated_names(lines)
     optional = "is_nullable AND data_type NOT RLIKE '^(vector|sparse)_' AS is_nullable"
     declared = f"struct(field_name, data_type, dims, {optional})"
     key = f"struct('{KEY}' AS field_name, 'string' AS data_type, 0 AS dims, false AS is_nullable)"
@@ -81,6 +82,11 @@ def line_faults(lines: DataFrame, id: str, text: str, declarations: DataFrame) -
     return parsed.selectExpr(id, f"inline_outer({faults})").where("problem IS NOT NULL")
 
 
+def _require_repeated_names(lines: DataFrame) -> None:
+    if lines.sparkSession.conf.get(REPEATED_NAMES_SETTING).lower() != "true":
+        raise FailedPrecondition(f"set {REPEATED_NAMES_SETTING} to read JSON documents")
+
+
 def _member(name: str) -> str:
     return f"try_element_at(_members, {name})"
 
