@@ -71,7 +71,8 @@ JSON_VALUES = """null true "7" "" "é\\n\\"" 0 -1 7 7.0 7.5 1e2 1e39 1e999 21474
 {"-1":1} {"x":1} {"1":null} {"1":"2"} {"1":1e39}""".split()
 BROKEN_LINES = [None, "", " ", "null", "[1]", "7", '"x"', '{"pk":"a"', "{} {}", "{},{}", "{}] x"]
 
-START = datetime(2026, 3, 1, tzinfo=UTC)
+# The moments lie on both sides of the schema change.
+START = datetime(2026, 3, 7, 23, tzinfo=UTC)
 
 
 class _Maker(random.Random):

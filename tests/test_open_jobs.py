@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import run_sql, running, selected_jobs, specification, tuples
 from vicinal.errors import FailedPrecondition
+from vicinal.functions.quantization import QUANTIZATIONS
 from vicinal.indexes import open_index
 from vicinal.jobs import approximate_search
 from vicinal.jobs import sql_parts as sql
@@ -16,6 +17,7 @@ from vicinal.jobs.exact_search_sql import ROUTED_DISTANCES
 from vicinal.jobs.filtered_search_sql import CATEGORY_AND_YEAR, PASSING
 from vicinal.jobs.tables import search_requests
 from vicinal.kernels.arrays import to_matrix
+from vicinal.kernels.measures import unit_rows
 
 _LOADABLE = f"title IS NOT NULL AND pub_year IS NOT NULL AND {sql.sound('content_vec')}"
 _REMAINING = sql.without_deleted(sql.upserted(sql.sound("content_vec")))
@@ -112,6 +114,13 @@ def test_each_declared_index_has_its_recall(job, kind, floor, found, tables):
     assert checked_recall(hits, scored, tables) >= floor
 
 
+@pytest.mark.parametrize("quantization", QUANTIZATIONS)
+@pytest.mark.parametrize("job", ["quantized_collection_search"])
+def test_each_quantization_keeps_its_recall(job, quantization, found, tables):
+    hits = found.filter(pc.field("quantization") == quantization).drop_columns("quantization")
+    assert checked_recall(hits, sql.distances(), tables) > 0.95
+
+
 @pytest.mark.parametrize("job", ["ann_hybrid_rrf"])
 def test_approximate_fusion_is_close_to_exact(job, found, tables):
     exact = run_sql(specification("hybrid_rrf_dense"), tables)
@@ -156,7 +165,7 @@ def test_reported_hits_follow_from_the_stored_answers(spark, odd_tables, path):
 def test_an_index_with_too_little_recall_is_rejected(spark, odd_tables, monkeypatch):
     exact_search = approximate_search.IvfIndex.search
     monkeypatch.setattr(
-        approximate_search.IvfIndex, "search", lambda index, batch: exact_search(index, batch, 1)
+        approximate_search.IvfIndex, "search", lambda *asked: exact_search(*asked, probes=1)
     )
     with pytest.raises(FailedPrecondition, match="recall"):
         JOBS["recall_acceptance"](spark, odd_tables)
@@ -167,6 +176,7 @@ def test_every_article_is_linked(job, found, tables):
     articles = run_sql(f"SELECT pk FROM {sql.having_sound('articles', 'content_vec')}", tables)
     degrees = Counter(found.filter(pc.field("layer") == 0)["pk"].to_pylist())
     assert degrees.keys() == set(articles["pk"].to_pylist())
+    assert degrees.keys() == set(found.filter(pc.field("layer") == 0)["neighbour_pk"].to_pylist())
     assert max(degrees.values()) <= 32
     assert pc.max(found["layer"]).as_py() >= 1
 
@@ -196,6 +206,26 @@ def test_trained_centres_rival_plain_k_means(job, found, tables):
     assert distances.min(axis=1).mean() <= 1.08 * (1 - vectors @ unit(plain).T).min(axis=1).mean()
 
 
+@pytest.mark.parametrize("job", ["ivf_many_cells_build"])
+def test_many_cells_hold_every_article_near_its_centre(job, found, tables):
+    sound = sql.having_sound("articles", "content_vec")
+    directed = f"SELECT pk, content_vec FROM {sound} WHERE {sql.peak('content_vec')} > 0"
+    articles = run_sql(f"{directed} ORDER BY pk", tables)
+    vectors, found = unit_rows(to_matrix(articles["content_vec"])), found.sort_by("cell")
+    assert found["cell"].to_pylist() == list(range(-(-len(vectors) // 50)))
+    centres, members = to_matrix(found["centre"]), found["pks"].to_pylist()
+    assert np.allclose(np.linalg.norm(centres, axis=1), 1)
+    assert all(keys == sorted(keys) for keys in members)
+    keys, cells = zip(*sorted((key, cell) for cell, own in enumerate(members) for key in own))
+    assert list(keys) == articles["pk"].to_pylist()
+    distances = 1 - vectors @ centres.T
+    own = distances[np.arange(len(vectors)), cells]
+    assert np.mean(own <= distances.min(axis=1) + 1e-6) > 0.95
+    plain, sums = (vectors @ vectors[: len(centres)].T).argmax(axis=1), np.zeros_like(centres)
+    np.add.at(sums, plain, vectors)
+    assert own.mean() <= 1.03 * (1 - (vectors * unit_rows(sums)[plain]).sum(axis=1)).mean()
+
+
 @pytest.mark.parametrize("job", ["fusion_weights_fit"])
 def test_fitted_weights_are_the_optimum(job, found, tables):
     fields = "content_vec", "title_vec", "sparse_vec"

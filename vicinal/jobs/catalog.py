@@ -19,6 +19,7 @@ from vicinal.jobs import (
     maintenance,
     quantization,
     relevance,
+    schema_changes,
     streams,
     text_search,
 )
@@ -26,6 +27,7 @@ from vicinal.jobs import (
 _MODULES = (
     loads,
     maintenance,
+    schema_changes,
     declared_collections,
     exact_search,
     filtered_search,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.checks import non_zero
-from vicinal.indexes import IvfIndex
+from vicinal.functions.checks import non_zero, searchable
+from vicinal.functions.vectors import squared_length
+from vicinal.indexes import IvfIndex, open_index
 from vicinal.jobs.tables import CONTENT_VEC, read_table, search_requests
 from vicinal.operators.centres import Centres
 from vicinal.operators.knn import knn_join, points_of
@@ -21,6 +24,7 @@ TRAINED_CELLS = 32
 TRAINING_ITERATIONS = 10
 REFINING_ITERATIONS = 10
 PROBE_COUNTS = (1, 2, 4, 8)
+ARTICLES_PER_CELL = 50
 
 
 def category_centres(articles: DataFrame) -> Centres:
@@ -44,6 +48,28 @@ def ivf_train_centroids(
     return stored(labelled, output_folder(spark, out_dir)).select(cells.columns)
 
 
+def ivf_many_cells_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store a clustered index with a cell for every 50 articles, its centres in a table.
+
+    :return: ``(cell, centre, pks)``: each centre at length 1, and its articles in key order.
+    """
+    articles = read_table(spark, data_dir, "articles").where(searchable(CONTENT_VEC))
+    directed, path = articles.where(non_zero("content_vec")), output_folder(spark, out_dir)
+    cells = math.ceil(directed.count() / ARTICLES_PER_CELL)
+    IvfIndex.create(directed, CONTENT_VEC, path, cells=max(1, cells), centre_table=True)
+    index = open_index(spark, path, "content_vec")
+    members = index.entries().groupBy("cell").agg(F.sort_array(F.collect_list(KEY)).alias("pks"))
+    centres = index.stored_centres().frame().where(F.col("cell") < cells)
+    length = F.array_repeat(F.sqrt(squared_length("centre")), CONTENT_VEC.dims)
+    return centres.join(members, "cell", "left").select(
+        "cell",
+        F.zip_with("centre", length, lambda coordinate, by: coordinate / by).alias("centre"),
+        F.coalesce("pks", F.array()).alias("pks"),
+    )
+
+
 def ivf_refine_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

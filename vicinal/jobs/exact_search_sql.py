@@ -23,6 +23,12 @@ KNN_SELF_JOIN = f"""
 SELECT vec_id, rank, pk AS neighbour_id, score
 FROM {_nearest_embeddings("embeddings", "q.vec_id != a.vec_id")}"""
 
+_SEARCHES = sql.once_each("search_log", "search_id")
+
+KNN_JOIN_SEARCH_LOG = sql.hits(
+    sql.distances(requests=_SEARCHES, columns="q.search_id"), by="search_id"
+)
+
 KNN_COSINE = sql.hits(sql.distances(columns="q.request_id, q.top_k"), k="coalesce(top_k, 10)")
 
 KNN_L2 = sql.hits(sql.distances(measure=sql.euclidean))

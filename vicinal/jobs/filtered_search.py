@@ -70,7 +70,8 @@ def indexed_filter_search(
 ) -> DataFrame:
     """10 near articles that pass the request's filter text, from a collection's indexes.
 
-    The vector index knows nothing of the filters, and tags come from the index of the concepts.
+    The vector index is not told the filters: it summarizes every small field by cell, and reads
+    only the nearest cells that can match. Tags come from the index of the concepts.
     Requests with a broken filter are stored as refused.
     """
     folder = output_folder(spark, out_dir)

@@ -7,13 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.jobs.tables import CONTENT_VEC, SPARSE_VEC, TITLE_VEC, read_table, search_requests
+from vicinal.collection import Collection
+from vicinal.jobs.tables import (
+    ARTICLE,
+    CONTENT_VEC,
+    SPARSE_VEC,
+    TITLE_VEC,
+    read_table,
+    search_requests,
+)
 from vicinal.operators import hybrid
 from vicinal.operators.batch import DEFAULT_TOP_K, QueryBatch
 from vicinal.operators.conditions import at_least
 from vicinal.operators.fusion import DEFAULT_CANDIDATES, Arm, WeightedFusion, fuse
 from vicinal.operators.knn import knn_join
 from vicinal.operators.text import bm25_top_k
+from vicinal.plans.concurrency import side_by_side
+from vicinal.plans.scratch import output_folder
 from vicinal.schema import DOT
 
 VECTOR_FIELDS = (TITLE_VEC, CONTENT_VEC, SPARSE_VEC)
@@ -74,6 +84,30 @@ def hybrid_rrf_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse([Arm(by_vector), Arm(by_keyword)], "request_id").drop("positions")
 
 
+def hybrid_filtered_index_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Index vectors, sparse vectors and text once, and fuse all three under each ``min_year``.
+
+    Each list comes from its stored index and may be empty; no body is read to answer.
+
+    :return: ``(request_id, rank, pk, fused_score)``.
+    """
+    schema = ARTICLE.select("pub_year", "body", "content_vec", "sparse_vec")
+    articles = read_table(spark, data_dir, "articles")
+    collection = Collection.create(spark, output_folder(spark, out_dir), schema, articles)
+    for field, index_type in ("content_vec", "flat"), ("sparse_vec", "sparse"), ("body", "fts"):
+        collection.create_index(field, index_type)
+    recent, reopened = at_least("pub_year", "min_year"), collection.reopen()
+    requests = search_requests(spark, data_dir, k=DEFAULT_CANDIDATES, where=[recent])
+    asked = {"content_vec": "content_vec", "sparse_vec": "sparse_vec", "body": "match_text"}
+
+    def arm(field: str) -> Arm:
+        return Arm(reopened.search(field, requests.but(query=asked[field])))
+
+    return fuse(side_by_side(spark, arm, asked), "request_id").drop("positions")
+
+
 def multi_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hybrid request as its caller built it, whether it can run and why not.
 

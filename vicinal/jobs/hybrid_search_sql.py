@@ -49,6 +49,17 @@ HYBRID_RRF_THREE_FILTERED = fused(
 
 HYBRID_RRF_BM25 = fused(arm(sql.distances()), arm(BM25_SCORES, order="score DESC"))
 
+_RECENT_BM25_SCORES = f"""(
+    SELECT request_id, pk, score FROM {BM25_SCORES}
+    JOIN search_requests q USING (request_id) JOIN articles a USING (pk)
+    WHERE {sql.RECENT_ENOUGH})"""
+
+HYBRID_FILTERED_INDEX_SEARCH = fused(
+    arm(sql.distances(where=sql.RECENT_ENOUGH)),
+    arm(sql.sparse_products(sql.RECENT_ENOUGH), order="score DESC"),
+    arm(_RECENT_BM25_SCORES, order="score DESC"),
+)
+
 MULTI_REQUEST_CHECK = f"""
 WITH faults AS (
     SELECT multi_id,

@@ -18,13 +18,13 @@ FROM {sql.upserted(sql.CONFORMS)}"""
 _LOGGED_FIELDS = ("title", "pub_year", "content_vec")
 
 
-def _outcomes(ops: str = "true") -> str:
+def _outcomes(ops: str = "true", log: str = "write_log") -> str:
     """Defines ``outcomes``: the logged writes that meet ``ops``, each with its ``outcome``."""
     return f"""
     WITH writes AS (
         SELECT *, CASE WHEN op IN ('insert', 'upsert') THEN {list(_LOGGED_FIELDS)}
             WHEN op = 'update' THEN coalesce(set_fields, []) ELSE [] END AS sets
-        FROM {sql.once_each("write_log", "seq")} WHERE {ops}
+        FROM {sql.once_each(log, "seq")} WHERE {ops}
     ), checked AS (
         SELECT *, coalesce(op IN ('insert', 'upsert', 'update', 'delete') AND pk != ''
             AND (title IS NOT NULL OR NOT list_contains(sets, 'title'))
@@ -45,13 +45,13 @@ def _outcomes(ops: str = "true") -> str:
     )"""
 
 
-def _states(ops: str = "true") -> str:
+def final_states(ops: str = "true", log: str = "write_log") -> str:
     """Defines ``states``: every stored or written key with its final values."""
     last_values = ", ".join(
         f"last({name} ORDER BY seq NULLS FIRST) FILTER (list_contains(sets, '{name}')) AS {name}"
         for name in _LOGGED_FIELDS
     )
-    return f"""{_outcomes(ops)}, history AS (
+    return f"""{_outcomes(ops, log)}, history AS (
         SELECT pk, seq, op, sets, title, pub_year, content_vec FROM outcomes WHERE outcome = 'ok'
         UNION ALL
         SELECT pk, NULL, 'upsert', {list(_LOGGED_FIELDS)}, title, pub_year, content_vec
@@ -63,14 +63,14 @@ def _states(ops: str = "true") -> str:
     )"""
 
 
-FINAL_STATES = _states()
+FINAL_STATES = final_states()
 
 WRITE_OUTCOMES = f"{_outcomes()} SELECT seq, op, pk, outcome FROM outcomes"
 
 WRITE_LOG_REPLAY = f"""{FINAL_STATES}
 SELECT pk, title, pub_year, content_vec, last_seq FROM states WHERE is_present"""
 
-_UPDATED_STATES = _states("op = 'update'")
+_UPDATED_STATES = final_states("op = 'update'")
 
 UPDATE_DOCUMENTS = f"""{_UPDATED_STATES}
 SELECT pk, title, pub_year, content_vec, applied AS updates_applied FROM states"""

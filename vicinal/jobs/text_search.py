@@ -61,6 +61,15 @@ def text_boolean_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.matching_all_terms(read_table(spark, data_dir, "articles"), "body", requests)
 
 
+def text_index_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All articles that hold every term of a request, from the stored index, rarest term first.
+
+    :return: ``(request_id, pk)``.
+    """
+    requests = search_requests(spark, data_dir, query="fts_expr")
+    return _body_index(spark, data_dir, out_dir).matching_all(requests)
+
+
 def text_bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's 10 best articles by BM25, straight from the bodies."""
     requests = search_requests(spark, data_dir, query="match_text")

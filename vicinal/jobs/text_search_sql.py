@@ -43,6 +43,8 @@ FROM (SELECT *, count(*) OVER (PARTITION BY request_id) AS required
 JOIN {body_postings()} USING (term)
 GROUP BY request_id, pk, required HAVING count(*) = required"""
 
+TEXT_INDEX_MATCH = TEXT_BOOLEAN_MATCH
+
 _BM25_WEIGHTS = f"""(
     WITH totals AS (SELECT count(*) AS n, avg(len({sql.terms("body")})) AS avgdl FROM articles)
     SELECT pk, term, ln(1 + (n - doc_freq + 0.5::DOUBLE) / (doc_freq + 0.5::DOUBLE))
