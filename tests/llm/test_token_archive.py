@@ -55,11 +55,12 @@ def archive(spark, tmp_path_factory) -> TokenArchive:
 
 
 pieces = st.sampled_from(
-    [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́ΣİeA1.'", "'s", "<|endoftext|>", "<|END", "가"]
+    [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u2003\u0301\u030cΣİÉßÿ×eAJ1.,!'", "'s", "\u1100\u1161"]
+    + ["<|endoftext|>", "<|ENDOFTEXT|>"]
 )
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(pieces | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
 def test_encoding_by_words_equals_the_library(texts):
     assert by_words().encode(pa.array(texts)).to_pylist() == list(map(packed_ids, texts))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import struct
 from collections.abc import Callable
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -21,17 +23,19 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
-_TEXTS_PER_CALL = 2048
-# Steps of a tokenizer that neither look across ASCII white space nor turn it into a token.
+_STOPS = ".,;:!?"
+# The letters of Latin-1, which every version of Unicode composes and lower-cases alike.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+").fullmatch
+# Steps of a tokenizer that drop ASCII white space, and look neither across it nor from a letter to
+# the punctuation after it.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -54,36 +58,53 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _drops_white_space(json.loads(definition))
+        self._merge = self._tokenizer.model.tokenize
+        steps = json.loads(definition)
+        self._by_words = _splits_into_words(steps)
+        self._lowers = {"type": "Lowercase"} in _normalizers(steps)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self._by_words:
-            return pa.array(self._library_ids(texts.to_pylist()), pa.large_binary())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = self._ids_of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return concatenate_runs(ids.take(words.indices), offsets(lengths(split)))
-
-    def _ids_of_words(self, words: list[str]) -> pa.LargeBinaryArray:
+            return pa.array(map(self._ids_of_text, texts.to_pylist()), pa.large_binary())
+        return _word_by_word(texts, self._ids_of_spellings)
+
+    def _ids_of_spellings(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """A word at the start or the end of a sentence need not be encoded again."""
+        if self._lowers:
+            plain = pc.match_substring_regex(words, f"^[{_LETTERS}{_STOPS}]*$")
+            words = pc.if_else(plain, pc.utf8_lower(words), words)
+        detached = pc.replace_substring_regex(words, f"([{_LETTERS}])([{_STOPS}]+)$", r"\1 \2")
+        return _word_by_word(detached, self._ids_of_words)
+
+    def _ids_of_words(self, distinct: pa.Array) -> pa.LargeBinaryArray:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._library_ids([words[at] for at in new])):
-            found[at] = ids
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = self._ids_of_word(words[at])
             if len(words[at]) <= _LONGEST_REMEMBERED:
-                self._known[words[at]] = ids
+                self._known[words[at]] = found[at]
         return pa.array(found, pa.large_binary())
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+    def _ids_of_word(self, word: str) -> bytes:
+        """The steps before the model cost the most, and only respell a word of letters."""
+        if _ONLY_LETTERS(word):
+            return _packed([token.id for token in self._merge(word.translate(self._spelling))])
+        return self._ids_of_text(word)
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the steps before the model make of each of the letters."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str if normalizer else str
+        letters = filter(_ONLY_LETTERS, map(chr, range(256)))
+        return {ord(each): splitter.pre_tokenize_str(normalized(each))[0][0] for each in letters}
+
+    def _ids_of_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class ShippedVocabulary:
@@ -108,14 +129,32 @@ class ShippedVocabulary:
         self.load: Callable[[], WordTokenizer] = load
 
 
-def _drops_white_space(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer] if normalizer else [])
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _word_by_word(
+    texts: pa.Array, ids_of: Callable[[pa.Array], pa.LargeBinaryArray]
+) -> pa.LargeBinaryArray:
+    """The ids of each text, from those of the distinct words between ASCII white space."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return concatenate_runs(ids_of(words.dictionary).take(words.indices), offsets(lengths(split)))
+
+
+def _normalizers(definition: dict) -> list[dict]:
+    normalizer = definition["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _splits_into_words(definition: dict) -> bool:
+    splitter = definition["pre_tokenizer"] or {}
     first, *later = splitter.get("pretokenizers", [splitter])
+    added = (token["content"] for token in definition["added_tokens"])
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        all(step in _LOCAL_NORMALIZERS for step in _normalizers(definition))
         and first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and not definition["model"].get("dropout")
-        and all(len(token["content"].split()) == 1 for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\S+>|\[\S+]", token) for token in added)
     )
