@@ -13,7 +13,7 @@ own code. No rows give no codebooks and no codes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -123,11 +123,11 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks, *carried: str) -
     squared distances, or null if that exceeds a long.
     """
     vectors = _usable(embeddings, "vec_id", *carried)
-    shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
+    shipped = _shipped(vectors, codebooks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dims, rows in _by_length(batches):
-            _, entries, errors = shared.value.assign(rows["embedding"])
+            _, entries, errors = shipped().assign(rows["embedding"])
             bounds = np.arange(len(rows) + 1) * len(entries)
             codes = from_bytes(entries.T.astype(np.uint8).ravel(), bounds).cast(pa.binary())
             fits = np.asarray(errors < _LONG_LIMIT, bool)
@@ -144,10 +144,10 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks, *carried: str) -
 
 def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
     """``(vec_id, embedding)``: the vectors that the result of :func:`encode_vectors` stands for."""
-    shared = codes.sparkSession.sparkContext.broadcast(codebooks)
+    shipped = _shipped(codes, codebooks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape, by_length = shared.value.shape, shared.value.by_length
+        shape, by_length = shipped().shape, shipped().by_length
         for batch in batches:
             for dims in batch["dims"].unique().to_pylist():
                 rows = batch.filter(batch["dims"].to_numpy() == dims)
@@ -165,6 +165,12 @@ def _usable(embeddings: DataFrame, *columns: str) -> DataFrame:
     return embeddings.select(*columns, "embedding").where(all_finite("embedding"))
 
 
+def _shipped(rows: DataFrame, codebooks: Codebooks) -> Callable[[], Codebooks]:
+    """Only arrays are broadcast, since executors need not have this package to read them."""
+    shape, shared = codebooks.shape, rows.sparkSession.sparkContext.broadcast(codebooks.by_length)
+    return lambda: Codebooks(shape, shared.value)
+
+
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         sizes = lengths(batch["embedding"])
@@ -173,13 +179,13 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
 
 def _moved(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
     """One round of k-means. A ``slot`` is a position in the flattened codebooks of one length."""
-    shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
+    shipped = _shipped(vectors, codebooks)
 
     def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, members = {}, {}
         for dims, rows in _by_length(batches):
-            parts, entries, _ = shared.value.assign(rows["embedding"])
-            layout = shared.value.by_length[dims].shape
+            parts, entries, _ = shipped().assign(rows["embedding"])
+            layout = shipped().by_length[dims].shape
             sums, counts = np.zeros(layout, parts.dtype), np.zeros(layout, np.int64)
             for number, (part, chosen) in enumerate(zip(parts, entries)):
                 np.add.at(sums[number], chosen, part)
@@ -200,5 +206,4 @@ def _moved(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
     moved = {dims: books.copy() for dims, books in codebooks.by_length.items()}
     for dims, slot, total, members in by_slot.agg(F.sum("total"), F.sum("members")).collect():
         moved[dims].flat[slot] = int(total) // members
-    shared.unpersist()
     return replace(codebooks, by_length=moved)
