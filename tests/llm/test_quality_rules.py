@@ -1,6 +1,9 @@
 """Counts against SQL, sketches against exact quantiles, and thresholds that follow the group."""
 
+from functools import partial
+
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +12,17 @@ from tests.support import assert_same_rows, run_sql
 from vicinal.llm import sketches
 from vicinal.llm.jobs import quality_verdicts
 from vicinal.llm.jobs_sql import QUALITY_COUNTS
-from vicinal.llm.quality_rules import COUNTS, judge_quality, keep_quality, measure
+from vicinal.llm.quality_rules import (
+    COUNTS,
+    QualityRules,
+    Signal,
+    judge_quality,
+    keep_quality,
+    measure,
+)
+from vicinal.llm.tables import read_documents
+
+EXACT = "inverted_cdf"
 
 
 def with_symbols(seed: int) -> str:
@@ -44,7 +57,7 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     merged = sketches.merge(sketches.sketch(rows, ["part"], "x"), [])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     count, *found = sketches.quantiles(merged, [], shares).first()
-    exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
+    exact = np.quantile(values, list(shares.values()), method=EXACT)
     assert count == len(values) and found == pytest.approx(exact, rel=sketches.RELATIVE_ERROR)
 
 
@@ -86,6 +99,40 @@ def test_limits_follow_the_tail_where_the_quartiles_coincide(spark):
     assert rows_of(rejected, "doc_id", "outliers") == wanted
 
 
+def plain_margins(measured: pd.DataFrame, rules: QualityRules) -> pd.Series:
+    """How far within its nearest fence each document lies, relatively, by exact quantiles."""
+
+    def described(rows: pd.DataFrame, signal: Signal, tail: float) -> tuple[float, float, float]:
+        values, at = rows[signal.count] / rows[signal.per], partial(np.quantile, method=EXACT)
+        q1, q3 = at(values, [0.25, 0.75])
+        reach = rules.fence * max(q3 - q1, 0.5 / at(rows[signal.per], 0.5) ** 0.5)
+        return q1, q3, at(values[values <= q3 + reach], tail) - q3
+
+    margins = []
+    for (lang, _), group in measured.groupby(["lang", "source"]):
+        language = measured[measured.lang == lang]
+        language = language if len(language) >= rules.min_group else measured
+        for signal in rules.signals:
+            wider = described(language, signal, 0.99)
+            q1, q3, tail = wider if len(group) < rules.min_group else described(group, signal, 0.95)
+            reach = rules.fence * max(q3 - q1, tail / 2, wider[2] / 2) + group[signal.per] ** -0.5
+            values = group[signal.count] / group[signal.per]
+            margins.append(1 - np.maximum(values - q3, signal.two_sided * (q1 - values)) / reach)
+    return pd.concat(margins).groupby(level=0).min()
+
+
+@pytest.mark.parametrize("fence", [0.5, 4.0])
+def test_verdicts_equal_those_of_exact_quantiles(spark, sample_tables, fence):
+    docs, rules = read_documents(spark, sample_tables), QualityRules(fence=fence, min_group=20)
+    measured = measure(docs).where("NOT base_failed").select("row.id", "*").drop("row")
+    margins = plain_margins(measured.toArrow().to_pandas().set_index("id"), rules)
+    kept = dict(rows_of(judge_quality(docs, rules), "doc_id", "kept"))
+    # A sketch's small error can only move the verdicts right beside a fence.
+    clear = margins[margins.abs() > 0.25]
+    assert len(clear) > 0.8 * len(margins) and 0 < (clear < 0).sum() < len(clear)
+    assert {doc_id: kept[doc_id] for doc_id in clear.index} == (clear > 0).to_dict()
+
+
 def test_no_documents(spark):
     assert keep_quality(documents(spark, [])).count() == 0
 

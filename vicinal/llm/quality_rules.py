@@ -29,15 +29,11 @@ _GROUP_TAIL, _LANGUAGE_TAIL = 0.95, 0.99
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts of which too much, or if ``two_sided`` too little, marks junk.
-
-    ``least_spread`` stands in for a smaller interquartile range in the outer fences only.
-    """
+    """A ratio of two counts of which too much, or if ``two_sided`` too little, marks junk."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -45,11 +41,11 @@ class Signal(NamedTuple):
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.04),
-    Signal("capitals", "n_capitals", "word_chars", 0.08),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words"),
 )
 
 
@@ -58,13 +54,15 @@ class QualityRules:
     """What a document must meet.
 
     The base rules ask for ``min_words`` and at most ``max_repeat_percent`` of words in repeated
-    three-word windows. Each of the ``signals`` must lie within two pairs of fences, ``fence``
-    spreads beyond its group's quartiles, taken over the documents that pass the base rules.
+    three-word windows. Each of the ``signals`` must lie within ``fence`` spreads of its group's
+    quartiles, taken over the documents that pass the base rules. No signal has a cutoff of its own.
 
-    The outer fences take the interquartile range for the spread, and keep plain junk out of the
-    tails. The inner ones come from the sketches alone. As quartiles often coincide, their spread is
-    at least half the way from the upper quartile to the group's 95th percentile, and likewise to
-    the language's 99th. Short texts vary more, so a ratio over n items may pass them by 1/sqrt(n).
+    The spread is the interquartile range. As quartiles often coincide, it is at least half the way
+    from the upper quartile to the group's 95th percentile, and likewise to the language's 99th.
+    Short texts vary more, so a ratio over n items may pass the fences by 1/sqrt(n).
+
+    Junk must not set those percentiles. They leave out what lies more than ``fence`` times the
+    range, or the sampling error of a share in a text of median length, beyond the upper quartile.
 
     A group with fewer than ``min_group`` documents borrows the thresholds of its language, or else
     of the corpus.
@@ -86,7 +84,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``kept``; and ``outliers``, the signals beyond their thresholds.
 
     A null text has no words and fails. A null language or source is a value like any other. A
-    signal exactly on a threshold passes, and each repeated row is counted and judged.
+    signal exactly on a threshold passes, and each repeated row is counted and judged. Texts of any
+    length are measured whole, other columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, rules).withColumn("doc_id", F.col("row.id"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outliers")
@@ -119,45 +118,53 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """A sketch for each language, source and signal, from the result of :func:`measure`."""
-    values = (F.struct(F.lit(signal.name), signal.value()) for signal in rules.signals)
-    listed = F.inline(F.array(*values)).alias("signal", "value")
+    """Sketches of each signal's values and of the ``items`` it is taken over, for each group.
+
+    ``measured`` is the result of :func:`measure`.
+    """
+    values = (
+        F.struct(F.lit(signal.name), F.lit(items), value.cast("double"))
+        for signal in rules.signals
+        for items, value in ((False, signal.value()), (True, F.col(signal.per)))
+    )
+    listed = F.inline(F.array(*values)).alias("signal", "items", "value")
     sound = measured.where("NOT base_failed").select("lang", "source", listed)
-    return sketches.sketch(sound, ["lang", "source", "signal"], "value")
+    return sketches.sketch(sound, ["lang", "source", "signal", "items"], "value")
 
 
 def thresholds(sketched: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(lang, source, limits)``, where ``limits`` maps a signal to its outer and inner fences,
-    ``(low, high, inner_low, inner_high)``.
+    """``(lang, source, limits)``, where ``limits`` maps a signal to its fences ``(low, high)``.
 
     ``sketched`` is one result of :func:`sketch_signals`, or the union of several.
     """
 
     def statistics_by(name: str, tail_share: float, *keys: str) -> DataFrame:
         buckets, q1, q3 = F.col("buckets"), F.col("q1"), F.col("q3")
-        floors = (F.lit(part) for each in rules.signals for part in (each.name, each.least_spread))
-        reach = rules.fence * F.greatest(q3 - q1, F.create_map(*floors)[F.col("signal")])
+        # A share of n items has a standard error of at most 0.5 / sqrt(n).
+        error = 0.5 / F.sqrt(sketches.quantile(F.col("lengths"), 0.5))
         plausible = sketches.up_to(buckets, q3 + F.col("reach"))
+        each = [*keys, "signal", "items"]
         found = (
-            sketches.gather(sketches.merge(sketched, [*keys, "signal"]), [*keys, "signal"])
+            sketches.gather(sketches.merge(sketched, each), each)
+            .groupBy(*keys, "signal")
+            .agg(
+                F.max("count").alias("count"),
+                F.min_by("buckets", "items").alias("buckets"),
+                F.max_by("buckets", "items").alias("lengths"),
+            )
             .withColumn("q1", sketches.quantile(buckets, 0.25))
             .withColumn("q3", sketches.quantile(buckets, 0.75))
-            .withColumn("reach", reach)
+            .withColumn("reach", rules.fence * F.greatest(q3 - q1, error))
             .withColumn("tail", sketches.quantile(plausible, tail_share) - q3)
         )
-        entries = F.collect_list(F.struct("signal", F.struct("q1", "q3", "reach", "tail")))
+        entries = F.collect_list(F.struct("signal", F.struct("q1", "q3", "tail")))
         enough = F.max("count") >= (rules.min_group if keys else 0)
         return found.groupBy(*keys).agg(F.when(enough, F.map_from_entries(entries)).alias(name))
 
     def fences(signal: Signal) -> Column:
         own, wider = F.coalesce("own", "wider")[signal.name], F.col("wider")[signal.name]
-        inner = rules.fence * F.greatest(own["q3"] - own["q1"], own["tail"] / 2, wider["tail"] / 2)
-        return F.struct(
-            (own["q1"] - own["reach"]).alias("low"),
-            (own["q3"] + own["reach"]).alias("high"),
-            (own["q1"] - inner).alias("inner_low"),
-            (own["q3"] + inner).alias("inner_high"),
-        )
+        reach = rules.fence * F.greatest(own["q3"] - own["q1"], own["tail"] / 2, wider["tail"] / 2)
+        return F.struct((own["q1"] - reach).alias("low"), (own["q3"] + reach).alias("high"))
 
     language = F.struct("lang").alias("language")
     groups = statistics_by("own", _GROUP_TAIL, "lang", "source").select("*", language)
@@ -172,8 +179,7 @@ def thresholds(sketched: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     def outlier(signal: Signal) -> Column:
         limits, margin = F.col("limits")[signal.name], F.pow(signal.per, -0.5)
-        low = F.greatest(limits["low"], limits["inner_low"] - margin)
-        high = F.least(limits["high"], limits["inner_high"] + margin)
+        low, high = limits["low"] - margin, limits["high"] + margin
         too_low = F.lit(signal.two_sided) & (signal.value() < low)
         return F.when(too_low | (signal.value() > high), signal.name)
 
