@@ -86,6 +86,13 @@ def test_odd_vectors_take_no_part(spark):
     ]
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    vectors = [[1.0, 0.0], [2.0, 1.0], [3.0, 0.0], [2.0], [4.0], [1.0, 1.0, 1.0]]
+    rows = table(spark, enumerate(vectors), VECTORS)
+    found = rows_of(nearest_neighbours(rows, rows, 1), "query_id", "vec_id", "score")
+    assert found == [(0, 2, 3.0), (1, 2, 6.0), (2, 1, 6.0), (3, 4, 8.0), (4, 3, 8.0)]
+
+
 @pytest.mark.parametrize("stored, asked", [(0, 1), (1, 0), (1, 1)])
 def test_nothing_to_find(spark, stored, asked):
     sides = (table(spark, [(0, [1.0])] * rows, VECTORS) for rows in (stored, asked))

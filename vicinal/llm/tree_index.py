@@ -6,6 +6,7 @@ Crowded leaves are therefore split by further rounds of k-means, each in its own
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from vicinal.llm.kmeans_tree import Tree, graft, split_leaf
 from vicinal.plans.scratch import local_frame
 from vicinal.plans.sizing import CENTRE_BYTES
 
+_log = logging.getLogger(__name__)
+
 _CHILDREN = "leaf int, centre array<double>, spread double"
 
 
@@ -46,8 +49,11 @@ def index_rows(
     index, sample_rows = _placed(rows, tree), branching * leaf_rows
     for _ in range(extra_levels):
         room = max(0, most_nodes - len(tree.leaf)) // branching
-        fullest = np.argsort(-index.sizes, kind="stable")[:room]
+        fullest = np.argsort(-index.sizes, kind="stable")
         crowded = fullest[index.sizes[fullest] > max(sample_rows, math.isqrt(index.sizes.sum()))]
+        if len(crowded) > room:
+            _log.warning("%s leaves %d leaves crowded", CENTRE_BYTES.key, len(crowded) - room)
+            crowded = crowded[:room]
         if not len(crowded):
             break
         new = _children(index, crowded, branching, sample_rows)

@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -76,23 +77,29 @@ def nearest_neighbours(
     fewer than ``k`` rows only if there are no more. Scores are exact in double precision, and
     ties go to the smaller id.
 
-    Rows take no part if the id is null, or the vector is null, all zeros, holds a null or a value
-    that is not finite, or has another length than most have. Rows that repeat an id count once,
-    with the greatest vector. If no row is left, the result is empty.
+    Rows take no part if the id is null, or the vector is null, all zeros, or holds a null, NaN or
+    infinity. An inner product needs equal lengths, so each length has a tree of its own.
+    Rows that repeat an id count once, with the greatest vector. No rows give an empty result.
     """
     if k < 1:
         raise InvalidArgument("k must be at least 1")
-    spark, rows = vectors.sparkSession, _usable(vectors)
-    by_length = rows.groupBy(F.size("embedding").alias("dims")).count()
-    usual = by_length.orderBy(F.desc("count"), "dims").first()
-    if usual is None:
-        return local_frame(spark, [], _RESULT)
-    asked = materialize(_one_per_id(_usable(queries), usual.dims))
-    # Of equal vectors only the first k + 1 can ever be a result, one being the query itself.
-    firsts = top_per_key(_one_per_id(rows, usual.dims), ["embedding"], ["vec_id"], k + 1)
-    rows = materialize(firsts.drop("rank"))
+    rows, asked = _one_per_id(_usable(vectors)), materialize(_one_per_id(_usable(queries)))
+    length = F.size("embedding")
+    found = (
+        _search(rows.where(length == dims), asked.where(length == dims), dims, k, search)
+        for (dims,) in asked.select(length).distinct().collect()
+    )
+    return reduce(DataFrame.union, filter(None, found), local_frame(rows.sparkSession, [], _RESULT))
 
-    sample = _sample(rows, max(1, search.sample_bytes // (8 * usual.dims)))
+
+def _search(
+    rows: DataFrame, asked: DataFrame, dims: int, k: int, search: TreeSearch
+) -> DataFrame | None:
+    # Of equal vectors only the first k + 1 can ever be a result, one being the query itself.
+    rows = materialize(top_per_key(rows, ["embedding"], ["vec_id"], k + 1).drop("rank"))
+    sample = _sample(rows, max(1, search.sample_bytes // (8 * dims)))
+    if not len(sample):
+        return None
     top = grow_tree(to_matrix(sample["embedding"]), search.branching, search.leaf_rows)
     shape = search.branching, search.leaf_rows, search.extra_levels
     tree, indexed, sizes = index_rows(rows, top, *shape)
@@ -110,9 +117,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(sound)
 
 
-def _one_per_id(rows: DataFrame, dims: int) -> DataFrame:
-    fitting = rows.where(F.size("embedding") == dims)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
