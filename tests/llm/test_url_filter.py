@@ -99,6 +99,24 @@ def test_blocks_reach_aliases_unless_one_is_allowed(either):
     ]
 
 
+def test_verdicts_on_a_random_graph_equal_plain_propagation(spark):
+    chance, deep = random.Random(4), "a." * 200
+    hosts = [f"{deep * (n == 0)}h{n}.io" for n in range(120)]
+    ruled = {n: "allow" if n % 4 == 3 else "block" for n in range(0, 120, 5)}
+    links = [(chance.randrange(120), chance.randrange(120)) for _ in range(70)]
+    reached = [{ruled[n]} if n in ruled else set() for n in range(120)]
+    for a, b in links * len(links):
+        reached[a] = reached[b] = reached[a] | reached[b]
+    urls = [f"https://{host}/" for host in hosts]
+    judged = judge_urls(
+        table(spark, enumerate(urls), PAGES),
+        rule_table(spark, [Rule(verdict, hosts[n]) for n, verdict in ruled.items()]),
+        table(spark, [(urls[a], urls[b]) for a, b in links], ALIASES),
+    )
+    wanted = [(n, ruled.get(n, min(reached[n], default="allow"))) for n in range(120)]
+    assert sorted(rows_of(judged, "page_id", "verdict")) == wanted
+
+
 def test_references_are_resolved_and_comments_skipped(spark):
     expected = {
         canonical("/top?a=1&amp;b=2"): "https://h.io/top?a=1&b=2",

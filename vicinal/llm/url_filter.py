@@ -94,10 +94,10 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
     labelled = urls.select("url", F.split(host_of(F.col("url")), r"\.").alias("labels"))
-    # A domain name has at most 127 labels.
+    most = known.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     suffixes = labelled.selectExpr(
         "url",
-        """explode(transform(sequence(1, least(size(labels), 127)),
+        f"""explode(transform(sequence(1, least(size(labels), {most})),
             n -> array_join(slice(labels, -n, n), '.'))) AS suffix""",
     )
     tried = lookup_join(suffixes, lengths, "suffix", "url").withColumn("n", F.explode("lengths"))
