@@ -71,6 +71,12 @@ def test_every_token_lies_in_exactly_one_piece(spark):
         assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [9] * padding
 
 
+def test_a_number_of_streams_fixes_the_layout(spark):
+    rows = [(n, prose(10 + n % 50, n)) for n in range(200)]
+    one, other = (pack_documents(documents(spark, rows, n), 1, 96, streams=3) for n in (1, 7))
+    assert rows_of(one) == rows_of(other)
+
+
 def test_no_documents_and_no_shuffle(spark, sample_tables):
     assert pack_documents(documents(spark, []), 1).count() == 0
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet")

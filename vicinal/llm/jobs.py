@@ -148,7 +148,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:

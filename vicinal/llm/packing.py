@@ -23,9 +23,10 @@ from vicinal.llm.buffers import text_blocks
 from vicinal.llm.rows import id_and_text
 from vicinal.llm.tokenizer import ID_TYPE, shipped_tokenizer
 
+LOOKAHEAD_TOKENS = 1 << 21
+
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_LOOKAHEAD_TOKENS = 1 << 21
 _PIECES_PER_BATCH = 1024
 _SEQUENCE_BITS = 32
 _NEVER = 1 << 60
@@ -91,6 +92,8 @@ def pack_documents(
     capacity: int = 2048,
     max_padding: float | None = 0.002,
     vocabulary: str | None = None,
+    streams: int | None = None,
+    lookahead: int = LOOKAHEAD_TOKENS,
 ) -> DataFrame:
     """Place the ids of each text, followed by ``separator_id``, in sequences of ``capacity``.
 
@@ -104,7 +107,11 @@ def pack_documents(
 
     A null or empty text is the separator alone, and rows with null or repeated ids are packed like
     any other. The layout follows the partitioning of ``docs`` but not the order of its rows, so a
-    task that is run again repeats its result.
+    task that is run again repeats its result. Other columns are ignored; no rows give no pieces.
+
+    :param streams: deal the documents to so many streams by id instead. That takes a shuffle, and
+        makes the layout the same on any cluster and for any arrangement of the files.
+    :param lookahead: how many tokens a stream holds in sight, to notice its end in time.
     """
     if capacity < 1:
         raise InvalidArgument("capacity must be at least 1")
@@ -122,7 +129,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stream, own in groupby(batches, lambda batch: batch["stream"][0].as_py()):
             first = stream << _SEQUENCE_BITS
-            placed = pack_stream(pieces(own), capacity, max_padding)
+            placed = pack_stream(pieces(own), capacity, max_padding, lookahead)
             rows = (
                 (doc_id, start, len(ids), doc_tokens, first + sequence, offset, ids.tobytes())
                 for (doc_id, start, doc_tokens, ids), sequence, offset in placed
@@ -130,13 +137,17 @@ def pack_documents(
             for some in batched(rows, _PIECES_PER_BATCH):
                 yield pa.record_batch(list(map(list, zip(*some))), schema=_PLACED)
 
-    mixed = id_and_text(docs).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
-    streams = mixed.withColumn("stream", F.spark_partition_id())
-    return streams.mapInArrow(pack, from_arrow_schema(_PLACED))
+    texts = id_and_text(docs).repartition(streams, "doc_id") if streams else id_and_text(docs)
+    mixed = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    numbered = mixed.withColumn("stream", F.spark_partition_id())
+    return numbered.mapInArrow(pack, from_arrow_schema(_PLACED))
 
 
 def pack_stream(
-    pieces: Iterable[Piece], capacity: int, max_padding: float | None
+    pieces: Iterable[Piece],
+    capacity: int,
+    max_padding: float | None,
+    lookahead: int = LOOKAHEAD_TOKENS,
 ) -> Iterator[tuple[Piece, int, int]]:
     """Give each piece, as it comes, its sequence and offset.
 
@@ -144,7 +155,7 @@ def pack_stream(
     opened, and a piece that fits nowhere is cut to close the widest gap.
     """
     levels = FillLevels(capacity)
-    for piece, following in _with_following_tokens(pieces):
+    for piece, following in _with_following_tokens(pieces, lookahead):
         while len(piece.ids):
             surplus = levels.free_room() - len(piece.ids) - following
             closing = max_padding is not None and surplus > max_padding * levels.tokens
@@ -174,13 +185,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _with_following_tokens(pieces: Iterable[Piece]) -> Iterator[tuple[Piece, int]]:
+def _with_following_tokens(pieces: Iterable[Piece], lookahead: int) -> Iterator[tuple[Piece, int]]:
     """Each piece with the number of tokens after it, as far as a bounded queue can see."""
     queue, queued = deque(), 0
     for piece in pieces:
         queue.append(piece)
         queued += len(piece.ids)
-        while queued > _LOOKAHEAD_TOKENS:
+        while queued > lookahead:
             queued -= len(queue[0].ids)
             yield queue.popleft(), queued
     for piece in queue:
