@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Observation
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, runs_python, table
 from vicinal.llm.secret_features import finding_features
 from vicinal.llm.secret_scan import (
+    CandidateRules,
     find_candidates,
     frequent_words,
     scan_secrets,
@@ -101,6 +103,8 @@ def test_short_and_quoted_values_are_proposed_whole(spark):
         "password=hunter2": ["hunter2"],
         "DATABASE_ADMIN_PASSWORD=abc": ["DATABASE_ADMIN_PASSWORD", "abc"],
         "auth: pwd: 7": ["7"],
+        "see postgres://admin:S3cr3t@db.example/app now": ["S3cr3t"],
+        "Authorization: Bearer q8Zr1": ["q8Zr1"],
         'password = "my long pass phrase"': ["my long pass phrase"],
         """{"pin": "12", "x": 'a,b; c'}""": ["12", "a,b; c"],
         r'secret="say \"hi\" now"': [r"say \"hi\" now"],
@@ -137,6 +141,26 @@ def test_a_scan_keeps_secrets_and_removes_look_alikes(spark, secret_filter):
     )
 
 
+def test_formats_that_the_labels_never_showed(spark, secret_filter):
+    value = "q8Zr1LmX0vTb7KpW3nYc5HdJ"
+    texts = f"see postgres://admin:{value}@db.example/app now", f"Authorization: Bearer {value}"
+    docs = documents(spark, [(n, text, None, "deploy/prod.env") for n, text in enumerate(texts)])
+    found = rows_of(scan_secrets(docs, secret_filter, path="source"), "doc_id", "start", "end")
+    assert [texts[n][start:end] for n, start, end in found] == [value, value]
+
+
+def test_bare_tokens_equal_a_plain_scan_at_any_least_length(spark):
+    chance, marks = random.Random(2), " .(é"
+    texts = ["".join(chance.choices("aB3_-" * 3 + marks, k=300)) for _ in range(30)]
+    wanted = []
+    for number, text in enumerate(texts):
+        for inside, run in groupby(range(len(text)), lambda at, text=text: text[at] not in marks):
+            if inside and len(run := list(run)) >= 5:
+                wanted.append((number, run[0], run[-1] + 1))
+    found = find_candidates(documents(spark, enumerate(texts)), rules=CandidateRules(5))
+    assert rows_of(found, "doc_id", "start", "end") == in_order(wanted)
+
+
 def test_nothing_to_learn_keeps_every_candidate(spark):
     no_words = frequent_words(documents(spark, []))
     untrained = train_secret_filter(table(spark, [], FINDINGS), no_words)

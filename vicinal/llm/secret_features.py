@@ -37,6 +37,9 @@ _RUN_LETTERS = 63
 def finding_features(dictionary: Sequence[str]) -> dict[str, Column]:
     """Numbers by name, none null, for rows with ``value``, ``before``, ``after`` and ``path``."""
     value, before, after, path = map(or_empty, ("value", "before", "after", "path"))
+    # In a URL, the place after the user names a value as plainly as an assignment would.
+    before = F.regexp_replace(before, r"://[^\s/:@]*:\z", " password=")
+    before = F.regexp_replace(before, r"(?:Basic|Bearer) \z", "")
     length = F.greatest(F.length(value), F.lit(1))
     features = {
         "length": F.length(value),

@@ -1,9 +1,9 @@
 """Finding credentials in texts, with a random forest that removes the false positives.
 
 Generous patterns propose every long token, every assigned value that is quoted on one line or has
-eight characters or more, and every value assigned to a credential's name. Most are checksums, ids,
-placeholders or long words. A forest trained on findings that people have labelled tells them
-apart. The scan is built from DataFrame functions and Spark ML, so it never leaves the JVM.
+some length, every value assigned to a credential's name, and every password in a URL. Most are
+checksums, ids, placeholders or long words. A forest trained on findings that people have labelled
+tells them apart. The scan uses only DataFrame functions and Spark ML, so it never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -27,21 +27,37 @@ from vicinal.llm.secret_features import (
 from vicinal.plans.scratch import materialize, output_folder
 from vicinal.plans.sizing import cores
 
-CONTEXT_CHARS = 48
 FINDING_COLUMNS = ("value", "before", "after", "path")
 
-_ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}["']?"""
-_VALUE = r"""[^\s"'`,;=][^\s"'`,;]{7,}+"""
+_ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}["']?(?:(?:Basic|Bearer) )?+"""
 _QUOTED = r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?='))"""
-_CREDENTIAL = rf"(?i:{'|'.join(CREDENTIAL_WORDS.split())})[\w.-]{{0,{CONTEXT_CHARS}}}"
-_AFTER_CREDENTIAL = rf"""(?=[=:])(?<={_CREDENTIAL}["']?\]?[ \t]{{0,8}})"""
-_SHORT = rf"""{_AFTER_CREDENTIAL}{_ASSIGNMENT}(?!{_QUOTED})[^\s"'`,;=][^\s"'`,;]*+"""
-# An equals sign ends a base64 token, unless it assigns a value to a long name.
-_PADDING = rf"""(?:(?!{_SHORT})=(?!["']?{_VALUE})=?)?"""
-# A short value that ends in a colon is the name of the next one, as in ``auth: pwd: value``.
-_UNBROKEN = rf"{_ASSIGNMENT}{_VALUE}|{_SHORT}(?<!:)|(?<![\w+/-])[\w+/-]{{16,}}+{_PADDING}"
-# Each is matched on its own, so that a quoted value does not hide the candidates inside it.
-_PATTERNS = (_UNBROKEN, _ASSIGNMENT + _QUOTED)
+_URL_PASSWORD = r"(?=:)(?<=://[^\s/:@]{0,64}):[^\s/@]++(?=@)"
+
+
+@dataclass(frozen=True)
+class CandidateRules:
+    """What is proposed to the forest, besides quoted values and the values of credentials.
+
+    :param least_token_chars: the shortest token that is proposed wherever it stands.
+    :param least_value_chars: the shortest unquoted value that is proposed after any name.
+    :param context_chars: how far the words around a candidate are read.
+    """
+
+    least_token_chars: int = 16
+    least_value_chars: int = 8
+    context_chars: int = 48
+
+    def patterns(self) -> tuple[str, str]:
+        """Each is matched on its own, so that a quoted value does not hide what is inside it."""
+        value = rf"""[^\s"'`,;=][^\s"'`,;]{{{self.least_value_chars - 1},}}+"""
+        name = rf"(?i:{'|'.join(CREDENTIAL_WORDS.split())})[\w.-]{{0,{self.context_chars}}}"
+        after_name = rf"""(?=[=:])(?<={name}["']?\]?[ \t]{{0,8}})"""
+        short = rf"""{after_name}{_ASSIGNMENT}(?!{_QUOTED})[^\s"'`,;=][^\s"'`,;]*+"""
+        # An equals sign ends a base64 token, unless it assigns a value to a long name.
+        padding = rf"""(?:(?!{short})=(?!["']?{value})=?)?"""
+        token = rf"(?<![\w+/-])[\w+/-]{{{self.least_token_chars},}}+{padding}"
+        # A short value that ends in a colon is the name of the next, as in ``auth: pwd: value``.
+        return rf"{_URL_PASSWORD}|{_ASSIGNMENT}{value}|{short}(?<!:)|{token}", _ASSIGNMENT + _QUOTED
 
 
 @dataclass(frozen=True)
@@ -99,20 +115,23 @@ def train_secret_filter(
     return SecretFilter(dictionary, RandomForestClassificationModel.load(folder))
 
 
-def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
+def find_candidates(
+    docs: DataFrame, path: str | None = None, rules: CandidateRules = CandidateRules()
+) -> DataFrame:
     """``(doc_id, path, start, end, value, before, after)`` for each possible secret.
 
     ``path`` names the column that says where a text came from. Offsets count code points and
-    ``end`` is exclusive. The context reaches ``CONTEXT_CHARS`` at most: forwards up to the next
+    ``end`` is exclusive. The context reaches ``context_chars`` at most: forwards up to the next
     candidate, and backwards over the previous one, which may be the long name of this value.
     A quoted value is proposed whole, and so are the tokens and assignments inside it.
     """
     text, place = or_empty("text"), F.col(path) if path else F.lit(None)
+    patterns, context = rules.patterns(), rules.context_chars
     cuts = (
         F.struct(F.lit(number), F.regexp_extract_all(text, F.lit(each), 0), F.split(text, each))
-        for number, each in enumerate(_PATTERNS)
+        for number, each in enumerate(patterns)
     )
-    matched = docs.where(text.rlike("|".join(_PATTERNS))).select(
+    matched = docs.where(text.rlike("|".join(patterns))).select(
         F.col("doc_id").cast("long"),
         place.cast("string").alias("path"),
         F.md5(text).alias("digest"),
@@ -124,9 +143,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         "pattern",
         f"""inline(transform(matches, (match, n) -> struct(
             n, match, length(gaps[n]) + length(match) AS advance,
-            right(concat_ws('', get(gaps, n - 1), get(matches, n - 1), gaps[n]), {CONTEXT_CHARS})
-                AS gap,
-            left(gaps[n + 1], {CONTEXT_CHARS}) AS after)))""",
+            right(concat_ws('', get(gaps, n - 1), get(matches, n - 1), gaps[n]), {context}) AS gap,
+            left(gaps[n + 1], {context}) AS after)))""",
     )
     ended = listed.distinct().withColumn(
         "end", F.sum("advance").over(Window.partitionBy(*source, "pattern").orderBy("n"))
@@ -142,15 +160,20 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, secret_filter: SecretFilter, path: str | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    secret_filter: SecretFilter,
+    path: str | None = None,
+    threshold: float = 0.5,
+    rules: CandidateRules = CandidateRules(),
 ) -> DataFrame:
     """``(doc_id, path, start, end, value_sha256, probability)`` for each likely secret.
 
     Candidates whose probability is below ``threshold`` are removed. The digest tells repeats of
     a secret without spreading it further. Null and empty texts have no findings, a null path says
-    nothing, and rows that repeat an id, path and text are reported once.
+    nothing, and rows that repeat an id, path and text are reported once. Texts of any length are
+    scanned whole, other columns are ignored, and no rows give no findings.
     """
-    scored = secret_filter.score(find_candidates(docs, path))
+    scored = secret_filter.score(find_candidates(docs, path, rules))
     digest = F.sha2("value", 256).alias("value_sha256")
     # Filtering before the checkpoint would compute the features a second time.
     findings = materialize(scored.select("doc_id", "path", "start", "end", digest, "probability"))
