@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,19 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, in_order, odd_rows, prose, rows_of, table
 from vicinal.llm.jobs import quality_scores
-from vicinal.llm.quality_classifier import Training, keep_likely, score_documents, train_classifier
-from vicinal.llm.subwords import subwords
+from vicinal.llm.quality_classifier import (
+    Classifier,
+    Training,
+    keep_likely,
+    score_documents,
+    train_classifier,
+)
+from vicinal.llm.subwords import NGRAM_BYTES, subwords
 
 LABELS = "doc_id long, label int, text string"
 TRAINING = Training(max_rows=150, shard_rows=70, bucket_bits=16)
+# Those of the SplitMix64 finaliser.
+MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def example(number: int) -> str:
@@ -65,6 +74,48 @@ def test_a_word_has_itself_its_pair_and_its_ngrams():
     assert len(buckets) == 1 + 1 + 4 + 3 + 2 and shares.sum() == pytest.approx(1) and not len(none)
 
 
+def plain_features(text: str, bits: int) -> Counter:
+    """The buckets of a text, word by word in Python's own integers."""
+
+    def mixed(value: int) -> int:
+        for multiplier in MULTIPLIERS:
+            value = (value ^ value >> 30) * multiplier % 2**64
+        return value ^ value >> 31
+
+    features, previous = [], 0
+    for word in (b" " + each + b" " for each in text.encode().split()):
+        own = sum(mixed(byte | place << 8) for place, byte in enumerate(word))
+        grams = (word[at : at + n] for n in NGRAM_BYTES for at in range(len(word) - n + 1))
+        features += [int.from_bytes(gram, "little") | len(gram) << 56 for gram in grams]
+        features += [own, own - previous + 1]
+        previous = own
+    return Counter(each * MULTIPLIERS[0] % 2**64 >> 64 - bits for each in features)
+
+
+def test_features_equal_a_plain_extraction():
+    texts = [text or "" for text in ODD_TEXTS[:7]] + [example(1), example(2)]
+    for text, (buckets, shares) in zip(texts, subwords(pa.array(texts), 18).bags()):
+        counts = plain_features(text, 18)
+        wanted = {bucket: count / counts.total() for bucket, count in counts.items()}
+        assert dict(zip(buckets.tolist(), shares.tolist())) == pytest.approx(wanted)
+
+
+def test_a_step_goes_down_the_numerical_gradient():
+    random, buckets, shares = np.random.default_rng(0), np.array([0, 2]), np.array([0.25, 0.75])
+    model = Classifier(*(random.normal(size=shape) for shape in ((4, 3), (2, 3), 2)))
+
+    def loss(flat: np.ndarray) -> float:
+        embeddings, weights, bias = model.with_parameters(flat)
+        logits = weights @ (shares @ embeddings[buckets]) + bias
+        return np.logaddexp(*logits) - logits[1]
+
+    start = model.flat()
+    slopes = [loss(start + step) - loss(start - step) for step in 1e-6 * np.eye(len(start))]
+    model.learn(buckets, shares, 1, 0.01)
+    for moved, slope in zip(*map(model.with_parameters, (start - model.flat(), np.array(slopes)))):
+        assert np.allclose(moved / np.linalg.norm(moved), slope / np.linalg.norm(slope), atol=1e-6)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     untrained = train_classifier(documents(spark, []), table(spark, [], LABELS), TRAINING)
     assert rows_of(score_documents(documents(spark, [(1, "a")]), untrained)) == [(1, 0.5)]
