@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor
 never costs more than a part of one stage.
+
+Every stage reads texts of any length whole, takes a null text for an empty one, and gives no rows
+for no rows. All but the last return the columns they are given, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.llm.jobs import QUALITY_THRESHOLD, packed_pieces, quality_model
-from vicinal.llm.pii import sanitize
+from vicinal.llm.pii import DisclosurePolicy, sanitize
 from vicinal.llm.quality_classifier import keep_likely
 from vicinal.llm.quality_rules import keep_quality
 from vicinal.llm.rows import unused_name
@@ -22,33 +25,49 @@ from vicinal.plans.sizing import spread
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or unusual for their language and source."""
+    """Drop documents that are too short, repetitive, or unusual for their language and source.
+
+    Null and empty texts are too short, a value on a threshold passes, and copies fare alike.
+    """
     return keep_quality(spread(docs))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier takes for junk.
 
-    It learns from the labelled raw documents, because the rules leave few bad examples.
+    It learns from the labelled raw documents, because the rules leave few bad examples. A score
+    on the threshold passes, and copies fare alike.
     """
     return keep_likely(spread(docs), quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with SimHash fingerprints up to three bits apart."""
+    """Keep the first document of each group with SimHash fingerprints up to three bits apart.
+
+    The first has the smallest id. Of repeated rows one stays, and texts without words are a group.
+    """
     return keep_one_per_group(spread(docs), shingle_words=3, max_distance=3)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the words that reveal it; ``n_chars`` follows a changed text."""
+    """Mask personal data, credentials and the words that reveal them; no row goes.
+
+    Null and empty texts stay as they are. A column ``n_chars`` follows a changed text.
+    """
     spans = unused_name(docs, "spans")
-    length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return sanitize(spread(docs), spans=spans).withColumn("n_chars", length).drop(spans)
+    sanitized = sanitize(spread(docs), DisclosurePolicy(credentials=True), spans)
+    if "n_chars" in docs.columns:
+        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        sanitized = sanitized.withColumn("n_chars", length)
+    return sanitized.drop(spans)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences, one row a piece."""
-    return packed_pieces(spread(docs))
+    """Tokenize the documents and place them in training sequences, one row a piece.
+
+    An empty text is the separator alone, and a repeated row is packed again.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -1,10 +1,14 @@
-"""Each stage's decisions take effect. The planted junk and personal data are made up."""
+"""Each stage's decisions take effect. The planted junk, personal data and secrets are made up."""
+
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import library_ids, rows_of
+from tests.llm.support import documents, library_ids, rows_of
+from tests.support import lose_executor_state
+from vicinal.llm.tables import read_table
 from vicinal.plans.scratch import stored
 
 
@@ -13,7 +17,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_tables, tmp_pat
     labels = rows_of(pq.read_table(f"{sample_tables}/labels.parquet"), "doc_id", "quality")
     texts = dict(rows_of(given, "doc_id", "text"))
     words = " ".join(texts[doc_id] for doc_id, good in sorted(labels) if good).split()
-    clean, private = (" ".join(filter(str.isalpha, words[n::37][:900])) for n in (0, 1))
+    clean, private, leaky = (" ".join(filter(str.isalpha, words[n::37][:900])) for n in range(3))
     planted = [
         (-9, clean),
         (-9, clean),
@@ -22,6 +26,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_tables, tmp_pat
         (-6, f"{private} jo@mail.example"),
         (-5, clean.replace(" ", "### ")),
         (-4, None),
+        (-3, f'{leaky} token = "{"5e" * 20}"'),
     ]
     rows = [{"doc_id": key, "text": text, "lang": "en", "n_chars": 0} for key, text in planted]
     joined = pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)])
@@ -29,20 +34,41 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_tables, tmp_pat
     columns, left = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        before, docs = docs, stored(stage(spark, docs, sample_tables), str(tmp_path / name))
+        result = stage(spark, docs, sample_tables)
+        lose_executor_state(spark)
+        before, docs = docs, stored(result, str(tmp_path / name))
         left[name] = sorted(key for (key,) in rows_of(docs.where("doc_id < 0"), "doc_id"))
 
-    assert left["quality_rules"] == left["quality_classifier"] == [-9, -9, -8, -7, -6]
-    assert left["simhash_near_dedup"] == left["pii"] == [-9, -6]
+    assert left["quality_rules"] == left["quality_classifier"] == [-9, -9, -8, -7, -6, -3]
+    assert left["simhash_near_dedup"] == left["pii"] == [-9, -6, -3]
     final = {row.doc_id: row for row in before.collect()}
     assert (final[-9].text, final[-6].text) == (clean, f"{private} [EMAIL]")
     assert final[-6].n_chars == len(final[-6].text)
+    assert final[-3].text.startswith(leaky[:-80]) and final[-3].text.endswith('= "[SECRET]"')
+    assert not any(re.search("[0-9a-f]{40}", row.text) for row in final.values())
     assert not any(doc_id in final for doc_id, good in labels if not good)
     assert sum(doc_id in final for doc_id, _ in labels) > 0.75 * sum(good for _, good in labels)
     packed = dict(docs.groupBy("doc_id").sum("length").collect())
     assert packed == {doc_id: len(library_ids(row.text)) + 1 for doc_id, row in final.items()}
 
 
+def test_the_classifier_catches_a_source_whose_junk_is_usual_there(spark, sample_tables):
+    labelled = read_table(spark, sample_tables, "documents").join(
+        read_table(spark, sample_tables, "labels"), "doc_id"
+    )
+    by_rules = corpus_pipeline.apply_quality_rules(spark, labelled.where("quality = 0"), "")
+    mixed = by_rules.union(labelled.where("quality = 1")).checkpoint()
+    assert mixed.where("quality = 0").count() > 10
+    kept = corpus_pipeline.apply_quality_classifier(spark, mixed, sample_tables)
+    assert set(rows_of(kept, "quality")) == {(1,)}
+
+
+def test_personal_data_is_removed_without_a_column_of_lengths(spark):
+    docs = documents(spark, [(1, "see postgres://admin:S3cr3tPw9x@db/app now")])
+    (text,) = corpus_pipeline.remove_personal_data(spark, docs, "").select("text").first()
+    assert text == "see postgres://admin:[SECRET]@db/app now"
+
+
 def test_empty_tables(spark, sample_tables, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{sample_tables}/{name}").slice(0, 0), tmp_path / name)

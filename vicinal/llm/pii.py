@@ -55,12 +55,15 @@ class DisclosurePolicy:
     On less evidence, down to a single document, chance must not be taken for a tie. The term must
     then stand in the entity or within ``window`` words of it, not counting those of other
     entities, and is judged as if it also occurred in ``smoothing`` documents drawn at random.
+
+    With ``credentials``, passwords and access tokens are protected entities too.
     """
 
     threshold: float = 0.85
     min_support: int = 2
     window: int = 5
     smoothing: float = 1.0
+    credentials: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -70,7 +73,10 @@ class DisclosurePolicy:
 
 
 def sanitize(
-    docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), spans: str = "spans"
+    docs: DataFrame,
+    policy: DisclosurePolicy = DisclosurePolicy(),
+    spans: str = "spans",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Sanitise ``text``, and add or replace the column ``spans``, a list of ``(kind, start, end)``.
 
@@ -82,16 +88,21 @@ def sanitize(
 
     Texts without an entity, null and empty ones among them, stay as they are and are never
     shuffled. Repeated rows each count in the statistics and are sanitised alike. All other
-    columns are passed through.
+    columns are passed through, texts of any length are read whole, and no rows give no rows.
+
+    :param work_dir: an unused shared path for the two working tables that hold raw personal data.
+        Restrict access to it, and delete it once the result is written.
     """
 
     @F.arrow_udf("boolean")
     def has_entity(texts: pa.Array) -> pa.Array:
-        return pa.array([bool(find_personal_data(text.as_py())) for text in texts], pa.bool_())
+        found = (find_personal_data(text.as_py(), policy.credentials) for text in texts)
+        return pa.array(map(bool, found), pa.bool_())
 
     @F.arrow_udf(from_arrow_schema(_SANITIZED))
     def sanitized(texts: pa.Array, revealing: pa.Array) -> pa.Array:
-        rows = [_sanitize(text.as_py(), terms.as_py()) for text, terms in zip(texts, revealing)]
+        pairs = zip(texts, revealing)
+        rows = [_sanitize(text.as_py(), terms.as_py(), policy) for text, terms in pairs]
         return pa.array(rows, pa.struct(_SANITIZED))
 
     text = or_empty("text")
@@ -101,8 +112,10 @@ def sanitize(
     untouched = rest.where(~personal).withColumn(spans, no_spans)
 
     packed = rest.where(personal).select(F.struct("*").alias("row"), F.md5(text).alias("digest"))
-    affected = stored(packed, output_folder(docs.sparkSession))
-    revealing = _revealing_terms(affected.select("digest", "row.text"), docs.select(text), policy)
+    folder = output_folder(docs.sparkSession, work_dir)
+    affected = stored(packed, f"{folder}/affected")
+    texts = affected.select("digest", "row.text")
+    revealing = _revealing_terms(texts, docs.select(text), policy, f"{folder}/mentions")
     joined = salted_join(affected.select("*", "row.doc_id"), revealing, "digest", "doc_id", "left")
     changed = joined.select("row", sanitized("row.text", "terms").alias("new"))
     updated = F.col("row").withField("text", F.col("new.text")).alias("row")
@@ -115,13 +128,15 @@ def terms_of(text: str) -> set[str]:
     return words | {f"{stem}*" for stem in {word[:_STEM_CHARS] for word in words}}
 
 
-def _revealing_terms(affected: DataFrame, corpus: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _revealing_terms(
+    affected: DataFrame, corpus: DataFrame, policy: DisclosurePolicy, path: str
+) -> DataFrame:
     """``(digest, terms)``: the terms of each affected text that reveal one of its entities."""
-    spark, documents = corpus.sparkSession, corpus.count()
+    documents = corpus.count()
     copies = affected.groupBy("digest").agg(F.count("*").alias("copies"))
     once = affected.dropDuplicates(["digest"])
-    listed = once.mapInArrow(partial(_list_mentions, policy.window), from_arrow_schema(_MENTIONS))
-    mentions = stored(listed, output_folder(spark))
+    listed = once.mapInArrow(partial(_list_mentions, policy), from_arrow_schema(_MENTIONS))
+    mentions = stored(listed, path)
     recurs = F.count("*") >= min(policy.min_support, 2)
     supported = (recurs & (F.sum("copies") >= policy.min_support)).alias("supported")
 
@@ -159,17 +174,17 @@ def _revealing_terms(affected: DataFrame, corpus: DataFrame, policy: DisclosureP
     return found.groupBy("digest").agg(F.collect_set("pair.term").alias("terms"))
 
 
-def _list_mentions(window: int, batches: Batches) -> Batches:
+def _list_mentions(policy: DisclosurePolicy, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         texts = block["text"].to_pylist()
         terms = [*map(terms_of, texts)]
-        entities = [_neighbours(text, held, window) for text, held in zip(texts, terms)]
+        entities = [_neighbours(text, held, policy) for text, held in zip(texts, terms)]
         yield pa.record_batch([block["digest"], entities, terms], _MENTIONS)
 
 
-def _neighbours(text: str, terms: set[str], window: int) -> list[tuple[str, set[str]]]:
+def _neighbours(text: str, terms: set[str], policy: DisclosurePolicy) -> list[tuple[str, set[str]]]:
     """Each entity of a text, and those of the text's ``terms`` that stand in it or beside it."""
-    spans = find_personal_data(text)
+    spans, window = find_personal_data(text, policy.credentials), policy.window
     words = list(_open_words(text, spans))
     near: defaultdict[str, set[str]] = defaultdict(set)
     for span in spans:
@@ -204,8 +219,10 @@ def _entity(text: str, span: Span) -> str:
     return f"{span.kind}:{plain}"
 
 
-def _sanitize(text: str, revealing: list[str] | None) -> tuple[str, list[Span]]:
-    spans = find_personal_data(text)
+def _sanitize(
+    text: str, revealing: list[str] | None, policy: DisclosurePolicy
+) -> tuple[str, list[Span]]:
+    spans = find_personal_data(text, policy.credentials)
     if revealing:
         spans = sorted([*spans, *_term_spans(text, spans, set(revealing))], key=lambda s: s.start)
     parts, done = [], 0

@@ -8,6 +8,7 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 # No text without one of these characters can match.
 TELLTALE = "[0-9@]"
 
@@ -16,6 +17,14 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# What a credential is assigned to, after any prefix such as ``db_`` or ``access``.
+_CREDENTIAL_NAME = re.compile(
+    r"""(?:auth|authorization|credentials?|key|pass|passwd|password|pwd|secret|token)["'\]\s]*\Z""",
+    re.IGNORECASE,
+)
+_LONGEST_NAME = 24
+_ASSIGNED = re.compile(r"""[=:][ \t]*+["']?(?:(?:Basic|Bearer) )?([\w!#$%&*+./@^~-]{8,}+=*+)""")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
 # What a digit counts in a doubled place of the Luhn sum.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -28,14 +37,17 @@ class Span(NamedTuple):
     end: int
 
 
-def find_personal_data(text: str) -> list[Span]:
+def find_personal_data(text: str, credentials: bool = False) -> list[Span]:
     """E-mail addresses, IPv4 addresses, card numbers and phone numbers, by start and then kind.
 
     Each kind takes its leftmost matches that do not overlap, and drops those that fail its check:
     parts up to 255, 12 to 19 digits that pass Luhn's test, 9 to 15 digits. Spans of different
     kinds may overlap. The time is linear in the length of the text.
+
+    ``credentials`` adds the kind ``secret``: the password in a URL, and a value of eight or more
+    characters, one of them a digit, that is assigned to a name such as ``token`` or ``password``.
     """
-    spans = list(_emails(text))
+    spans = [*(_credentials(text) if credentials else ()), *_emails(text)]
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, passes in checked:
         spans += (Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0]))
@@ -53,6 +65,14 @@ def _emails(text: str) -> Iterator[Span]:
         free_from = end if start < at else at + 1
 
 
+def _credentials(text: str) -> Iterator[Span]:
+    yield from (Span(SECRET, *found.span(1)) for found in _URL_PASSWORD.finditer(text))
+    for found in _ASSIGNED.finditer(text):
+        named = _CREDENTIAL_NAME.search(text, max(0, found.start() - _LONGEST_NAME), found.start())
+        if named and not set(found[1]).isdisjoint(digits):
+            yield Span(SECRET, *found.span(1))
+
+
 def _is_ip(match: str) -> bool:
     parts = (part.lstrip("0") or "0" for part in match.split("."))
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
