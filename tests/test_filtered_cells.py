@@ -141,6 +141,14 @@ def test_a_query_that_comes_up_short_looks_further(spark, folder):
     assert recall_of(hits, np.where(visible, DISTANCES, np.inf), 10) == 1
 
 
+def test_a_crowded_cell_is_judged_by_its_range_alone(spark, folder, opened, monkeypatch):
+    monkeypatch.setattr("vicinal.operators.cell_summaries._MOST_SUMMARIES", 0)
+    batch = QueryBatch(query_frame(spark, ASKED), "id")
+    hits = Collection.open(spark, folder).search("vec", batch, "year > 19990 AND side = 'near'")
+    assert recall_of(hits, np.where((NUMBERS > 19_990) & ~FAR, DISTANCES, np.inf), 10) == 1
+    assert len(opened) < 10
+
+
 def test_summaries_follow_writes_and_schema_changes(spark, path):
     schema = Schema([SCHEMA["vec"], SCHEMA["year"], scalar_field("views", "int64")])
     documents = vector_frame(spark, STORED[:300], year=NUMBERS[:300], views=NUMBERS[:300])

@@ -28,6 +28,7 @@ from vicinal.plans.scratch import materialize
 # By query and cell, the share of the cell's rows that is expected to pass.
 Shares = Callable[[pa.Table, pa.Table], np.ndarray]
 
+_MOST_SUMMARIES = 256
 _EXACT_TYPES = (T.IntegralType, T.StringType, T.BooleanType)
 _SUMMARIZED_TYPES = (*_EXACT_TYPES, T.FloatType, T.DoubleType)
 
@@ -78,7 +79,6 @@ def by_histograms(
         return outlook
     if condition.sign < 0:
         bins = F.transform(bins, _negated)
-    merged = F.struct(F.sum("rows").alias("rows"), F.flatten(F.collect_list(bins)).alias("bins"))
 
     def shares(queries: pa.Table, cells: pa.Table) -> np.ndarray:
         wanted, summary = whole(queries[name]), whole(cells[name])
@@ -88,7 +88,8 @@ def by_histograms(
         estimate = rows_reaching if mask is masks.reaches else rows_among
         return np.minimum(1, estimate(wanted, own) / rows)
 
-    cells = outlook.cells.join(summaries.groupBy("cell").agg(merged.alias(name)), "cell")
+    gathered = _one_row_per_cell(summaries.select("cell", "rows", bins.alias("bins")))
+    cells = outlook.cells.join(gathered.toDF("cell", name), "cell")
     return Outlook(outlook.queries, cells, (*outlook.shares, shares))
 
 
@@ -139,6 +140,21 @@ def by_sets(
     return Outlook(queries, outlook.cells, (*outlook.shares, shares))
 
 
+def _one_row_per_cell(summaries: DataFrame) -> DataFrame:
+    """Each cell with its ``(rows, bins)``. One with very many summaries keeps only their range."""
+    crowded = summaries.groupBy("cell").count().where(F.col("count") > _MOST_SUMMARIES)
+    marked = summaries.join(crowded, "cell", "left")
+    members = "aggregate(bins.members, 0L, (total, each) -> total + each)"
+    by_cell = marked.groupBy("cell").agg(
+        F.sum("rows").alias("rows"),
+        F.expr("flatten(collect_list(bins) FILTER (WHERE count IS NULL)) AS bins"),
+        F.expr(f"""struct(min(array_min(bins.low)) AS low, max(array_max(bins.high)) AS high,
+            sum({members}) FILTER (WHERE count IS NOT NULL) AS members, 1L AS values) AS range"""),
+    )
+    bins = "if(range.members > 0, array(range), bins) AS bins"
+    return by_cell.selectExpr("cell", f"struct(rows, {bins})")
+
+
 def _histogram_type(field: T.StructField) -> T.ArrayType:
     ends = T.StructType().add("low", field.dataType).add("high", field.dataType)
     return T.ArrayType(ends.add("members", "long").add("values", "long"))
