@@ -19,7 +19,6 @@ from vicinal.plans.scratch import local_frame
 WEIGHTS = sparse_field("weights")
 SCHEMA = Schema([WEIGHTS, text_field("body"), scalar_field("year", "int32", nullable=True)])
 QUERIES = "id int, weights map<bigint, float>, body string, since int, k int"
-ENTRIES = pa.list_(pa.struct([("position", pa.int16()), ("weight", pa.float64())]))
 
 
 def made_up_rows(count: int) -> list[tuple]:
@@ -77,7 +76,8 @@ small_lists = st.lists(st.dictionaries(st.integers(0, 70), st.integers(-3, 3)),
 def test_skipping_blocks_changes_no_result(lists, k, excluded, floor, data):
     asked = [data.draw(st.integers(-2, 2)) for _ in lists]
     allowed = ~np.isin(np.arange(SHARD_SIZE), list(excluded))
-    blocked = BlockedLists(pa.array([list(each.items()) for each in lists], ENTRIES))
+    weights = np.array([weight for each in lists for weight in each.values()], float)
+    blocked = BlockedLists(pa.array(map(list, lists), pa.list_(pa.int16())), weights)
     found = blocked.rank(np.arange(len(lists)), np.array(asked, float), k, floor, allowed)
     scores = {
         at: sum(weight * each.get(at, 0) for weight, each in zip(asked, lists))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import key_of, physical_plan, tuples
+from tests.support import bytes_read, key_of, physical_plan, tuples, uniform, vector_frame
 from vicinal import Collection, QueryBatch, Schema, array_field, text_field, vector_field
 from vicinal.operators import value_sets
 from vicinal.operators.conditions import holds_any
@@ -71,6 +71,16 @@ def test_a_search_by_common_tags_shuffles_no_document(spark, folder):
     assert [key for _, _, key, _ in tuples(hits)] == [key_of(2), key_of(4), key_of(8)]
 
 
+def test_a_rare_tag_reads_only_the_pages_of_its_documents(metered, path):
+    tags = [[f"tag{number % 5000}"] for number in range(40_000)]
+    schema = Schema([vector_field("vec", 64, index_type=None), SCHEMA["tags"]])
+    documents = vector_frame(metered, uniform(len(tags), 64, seed=1), tags=tags)
+    collection = Collection.create(metered, path, schema, documents)
+    found, read = bytes_read(metered, lambda: tuples(collection.where("tags CONTAIN_ANY ('tag7')")))
+    assert [key for key, *_ in found] == [key_of(number) for number in range(7, 40_000, 5000)]
+    assert read < collection.store.size("documents") / 10
+
+
 def test_lookups_count_the_shared_values(spark, either, folder):
     lists = {1: ["third", "some", "some", None], 2: ["rare", "unknown"], 3: [], 4: None}
     batch = QueryBatch(local_frame(either, lists.items(), "id int, tags array<string>"), "id")

@@ -145,7 +145,7 @@ class Collection:
     def where(self, filter: Column | str | None) -> DataFrame:
         """The live documents that pass a filter; ``CONTAIN_ANY`` uses the field's index."""
         scope = self.scope(filter)
-        return scope.passing(scope.documents).drop(SEQUENCE, NUMBER, VOLUME)
+        return scope.passing(scope.pruned(scope.documents)).drop(SEQUENCE, NUMBER, VOLUME)
 
     def refused(self) -> DataFrame:
         """All rows ever refused, with ``_sequence``, ``_op``, ``_outcome`` and ``_reason``."""

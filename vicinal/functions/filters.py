@@ -41,6 +41,11 @@ def filter_sql(expression: str, look_up: Callable[[str, str], str | None] | None
     return _CONTAIN_ANY.sub(rewrite, expression) if expression.strip() else "true"
 
 
+def contain_any_clauses(expression: str) -> list[tuple[str, str]]:
+    """The field and the text of the values of each ``CONTAIN_ANY`` in a filter."""
+    return [clause for clause in _CONTAIN_ANY.findall(expression) if clause[0]]
+
+
 def filter_column(condition: Column | str) -> Column:
     return F.expr(filter_sql(condition)) if isinstance(condition, str) else condition
 

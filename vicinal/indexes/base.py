@@ -13,6 +13,9 @@ from vicinal.errors import NotSupported
 from vicinal.schema import Field
 from vicinal.sources.store import Store
 
+# The rows on a page of an index: the least that a lookup reads.
+PAGE_ROWS = 1024
+
 
 @dataclass
 class Index(ABC):

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from vicinal.errors import InvalidArgument
 from vicinal.functions.quantization import QUANTIZATIONS, pack
 from vicinal.functions.vectors import squared_length
-from vicinal.indexes.base import Index
+from vicinal.indexes.base import PAGE_ROWS, Index
 from vicinal.indexes.lookups import Filters, Scope
 from vicinal.kernels.codecs import unpacking
 from vicinal.operators.batch import QueryBatch
@@ -153,12 +153,12 @@ class FlatIndex(VectorIndex):
     def update(self, added: DataFrame | None, removed: DataFrame | None = None) -> None:
         if added is not None:
             packed = self._points(added).withColumn("vector", pack("vector", self.codec))
-            self.store.append(self._table("entries"), packed)
+            self.store.append(self._table("entries"), packed, page_rows=PAGE_ROWS)
 
     def _search(self, batch: QueryBatch, key: str, scope: Scope) -> DataFrame:
         filters = Filters(batch, scope)
         scoring = Scoring.of(self.field, filters.batch.masks(), unpacking(self.codec))
-        documents = self._filtered(self.entries(), filters, pk=key, vector="vector")
+        documents = self._filtered(filters.pruned(self.entries()), filters, pk=key, vector="vector")
         return batch.named(top_k_join(documents, self._queries(filters.batch), scoring))
 
 

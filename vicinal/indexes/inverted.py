@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vicinal.indexes.base import Index
+from vicinal.indexes.base import PAGE_ROWS, Index
 from vicinal.indexes.lookups import Filters, Scope
+from vicinal.kernels.block_max import Weigh
 from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import asked_values, list_postings, wanted_lists
@@ -21,8 +22,6 @@ from vicinal.plans.numbering import NUMBER, NUMBER_SQL, POSITION_SQL, SHARD_SQL,
 from vicinal.plans.sizing import spread
 from vicinal.schema import KEY, SCALAR_TYPES, Field
 
-_PAGE_ROWS = 1024
-
 
 @dataclass
 class PostingsIndex(Index):
@@ -50,7 +49,7 @@ class PostingsIndex(Index):
     def _append_keys(self, rows: DataFrame) -> DataFrame:
         """Store rows ``(pk, _number, ...)`` and return them as stored."""
         table = self._table("keys")
-        part = self.store.append(table, rows.sortWithinPartitions(NUMBER), page_rows=_PAGE_ROWS)
+        part = self.store.append(table, rows.sortWithinPartitions(NUMBER), page_rows=PAGE_ROWS)
         return self.store.read(table, part=part)
 
     def _read(self, role: str, values: DataFrame | None) -> DataFrame:
@@ -60,7 +59,7 @@ class PostingsIndex(Index):
     def _append(self, role: str, rows: DataFrame) -> DataFrame:
         """Store rows by value and return them as stored; a common value spans several files."""
         in_order = rows.repartitionByRange("value", "shard").sortWithinPartitions("value", "shard")
-        part = self.store.append(self._table(role), in_order, page_rows=_PAGE_ROWS)
+        part = self.store.append(self._table(role), in_order, page_rows=PAGE_ROWS)
         return self.store.read(self._table(role), part=part)
 
 
@@ -128,17 +127,17 @@ class RankingIndex(PostingsIndex):
     def _queries(self, batch: QueryBatch) -> DataFrame:
         """``(query_id, k, vector)`` and the filter values; a vector lists ``(key, value)``."""
 
-    def _weighted(self, lists: DataFrame) -> DataFrame:
-        """Stored lists in the form that :class:`ShardedLists` takes."""
-        return lists
+    @abstractmethod
+    def _weighed(self, lists: DataFrame) -> tuple[DataFrame, Weigh]:
+        """Stored lists with their ``highest`` and ``lowest`` weight, and how to weigh an entry."""
 
     def _prepared(self, batch: QueryBatch, scope: Scope) -> tuple[ShardedLists, DataFrame]:
         filters = Filters(batch.without_groups(), scope)
         queries = self._queries(filters.batch)
-        lists = self._weighted(self._read("lists", queries.select(F.explode("vector.key"))))
+        lists = self._read("lists", queries.select(F.explode("vector.key")))
         removed = self.store.read(self._table("removed"), T.StructType().add(NUMBER, "long"))
-        eligible = filters.profiles if filters else None
-        return ShardedLists(lists, removed, filters.batch.masks(), eligible), queries
+        masks, eligible = filters.batch.masks(), filters.profiles if filters else None
+        return ShardedLists(*self._weighed(lists), removed, masks, eligible), queries
 
     def _append_lists(self, postings: DataFrame, *bounds: str) -> DataFrame:
         """Store ``(value, _number, *details)`` as lists, each with some aggregates."""

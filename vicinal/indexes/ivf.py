@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vicinal.errors import InvalidArgument
 from vicinal.functions.quantization import pack
+from vicinal.indexes.base import PAGE_ROWS
 from vicinal.indexes.flat import VectorIndex
 from vicinal.indexes.lookups import Filters, Scope
 from vicinal.kernels.codecs import Restore, unpacking
@@ -37,7 +38,6 @@ from vicinal.schema import KEY
 _FOLDER_BYTES = 8 * MEBIBYTE
 # Up to this many probed folders are opened by name; more are left to partition pruning.
 _MOST_NAMED_FOLDERS = 1024
-_PAGE_ROWS = 1024
 # An index of fewer skippable stretches is scanned sooner than its probed cells are listed.
 _LEAST_STRETCHES = 256
 
@@ -283,7 +283,7 @@ class IvfIndex(VectorIndex):
         # Rebalancing splits oversized cells.
         by_cell = packed.hint("rebalance", "cell").sortWithinPartitions("cell")
         table, folders = self._table("entries"), ["cell"] if self.partitioned else []
-        return self.store.read(table, part=self.store.append(table, by_cell, folders, _PAGE_ROWS))
+        return self.store.read(table, part=self.store.append(table, by_cell, folders, PAGE_ROWS))
 
     def _describe(self, entries: DataFrame) -> None:
         """Store what lets a filtered search choose among the cells of these entries."""
@@ -293,7 +293,7 @@ class IvfIndex(VectorIndex):
             self.store.append(self._table("summaries"), summaries)
         if NUMBER in entries.columns:
             places = entries.select(NUMBER, "cell").orderBy(NUMBER)
-            self.store.append(self._table("places"), places, page_rows=_PAGE_ROWS)
+            self.store.append(self._table("places"), places, page_rows=PAGE_ROWS)
 
     def _append_changes(self, entries: DataFrame, sign: int) -> None:
         if not self.fixed_centres:

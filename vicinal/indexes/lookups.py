@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import TYPE_CHECKING
 
 from pyspark.errors import AnalysisException
@@ -16,18 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.errors import FailedPrecondition, InvalidArgument
-from vicinal.functions.filters import apply_filter, filter_column, filter_sql
+from vicinal.functions.filters import apply_filter, contain_any_clauses, filter_column, filter_sql
 from vicinal.kernels.masks import overlaps
 from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.conditions import Condition
 from vicinal.operators.request_filters import fields_of_filter, filtered_by_text
 from vicinal.plans.joins import broadcast_if_small
-from vicinal.plans.numbering import NUMBER, shard_spans
+from vicinal.plans.numbering import NUMBER
 from vicinal.plans.scratch import materialize
-from vicinal.plans.seeking import seek_spans
 from vicinal.plans.sizing import fits_broadcast
-from vicinal.schema import Schema
+from vicinal.schema import Field, Schema
 
 if TYPE_CHECKING:
     from vicinal.indexes.base import Index
@@ -58,9 +57,18 @@ class Scope:
             return apply_filter(marked, passes).select(*(f"`{name}`" for name in rows.columns))
         return value_sets.with_mark(rows, self._bitmaps, "_passes").where("_passes").drop("_passes")
 
+    def pruned(self, rows: DataFrame) -> DataFrame:
+        """Rows that are stored by number, without the pages that lack a tag the filter requires."""
+        if not self._plain_fields():
+            return rows
+        for name, values in contain_any_clauses(self.filter):
+            if index := self._tag_index(name, values):
+                rows = value_sets.near_members(rows, _sets_of(index, values))
+        return rows
+
     def spelled_out(self, batch: QueryBatch, carried: Iterable[str]) -> tuple[QueryBatch, Scope]:
         """Plain clauses on ``carried`` and indexed fields as conditions, which can be estimated."""
-        named = isinstance(self.filter, str) and fields_of_filter(self.filter, self.schema)
+        named = self._plain_fields()
         tagged = (name for name, index in self.indexes.items() if index.kind == "invert")
         if not named or not {each.name for each in named} <= {*carried, *tagged}:
             return batch, self
@@ -88,6 +96,10 @@ class Scope:
     def _bitmaps(self) -> DataFrame:
         return materialize(value_sets.bitmaps_of(self.passing(self.documents)))
 
+    def _plain_fields(self) -> list[Field]:
+        """The fields that the filter names, if it is a conjunction of plain clauses."""
+        return fields_of_filter(self.filter, self.schema) if isinstance(self.filter, str) else []
+
     def _tag_index(self, name: str, values: str) -> Index | None:
         index = self.indexes.get(name)
         return index if index and index.field.is_array and values.strip() else None
@@ -112,10 +124,10 @@ class Scope:
         def look_up(name: str, values: str) -> str | None:
             if (index := self._tag_index(name, values)) is None:
                 return None
-            asked = apply_filter(index.sets(), f"value IN ({values})")
-            bitmaps, mark = materialize(value_sets.union_of(asked)), f"_holds_{len(marks)}"
+            bitmaps = materialize(value_sets.union_of(_sets_of(index, values)))
             if name in rows.columns and not fits_broadcast(bitmaps):
                 return None
+            mark = f"_holds_{len(marks)}"
             marks[mark] = bitmaps
             return mark
 
@@ -156,19 +168,21 @@ class Filters:
             rows = look_up(rows)
         return rows
 
-    def documents(self, shards: DataFrame | None = None) -> DataFrame:
-        """:meth:`applied` to the documents, without the pages that no query can accept."""
-        documents = self._documents(sorted(self.batch.filtered_fields()))
-        if shards is not None:
-            documents = seek_spans(documents, shard_spans(shards))
-        for name, condition in self.batch.named_conditions():
-            if name in self.sets and condition.needs_a_value:
-                documents = value_sets.near_members(documents, self.sets[name])
-        return self.applied(documents)
+    def pruned(self, rows: DataFrame) -> DataFrame:
+        """Rows that are stored by number, without the pages on which no query can accept any."""
+        required = [name for name, each in self.batch.named_conditions() if each.needs_a_value]
+        own = (self.sets[name] for name in required if name in self.sets)
+        return reduce(value_sets.near_members, own, self.scope.pruned(rows))
 
-    def profiles(self, shards: DataFrame) -> DataFrame:
-        """The ``_number`` and the filter values of the passing documents of some shards."""
-        return self.documents(shards).select(NUMBER, *self.batch.stored_columns())
+    def documents(self) -> DataFrame:
+        """:meth:`applied` to the :meth:`pruned` documents."""
+        return self.applied(self.pruned(self.scope.documents))
+
+    def profiles(self, sets: DataFrame) -> DataFrame:
+        """The ``_number`` and the filter values of the passing documents near some sets."""
+        documents = self._documents(sorted(self.batch.filtered_fields()))
+        near = self.pruned(value_sets.near_members(documents, sets))
+        return self.applied(near).select(NUMBER, *self.batch.stored_columns())
 
     def _fetch(self, *fields: str) -> DataFrame:
         if fields not in self._fetched:
@@ -180,3 +194,7 @@ class Filters:
         if self.scope.documents is None:
             raise InvalidArgument(f"the index does not hold {needed} to filter on")
         return self.scope.documents
+
+
+def _sets_of(index: Index, values: str) -> DataFrame:
+    return apply_filter(index.sets(), f"value IN ({values})")

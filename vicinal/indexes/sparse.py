@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.indexes.inverted import RankingIndex
+from vicinal.kernels.block_max import Weigh
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.knn import points_of
 from vicinal.plans.concurrency import together
@@ -42,3 +43,6 @@ class SparseIndex(RankingIndex):
 
     def _queries(self, batch: QueryBatch) -> DataFrame:
         return batch.vectors(self.field)
+
+    def _weighed(self, lists: DataFrame) -> tuple[DataFrame, Weigh]:
+        return lists, lambda weight: weight

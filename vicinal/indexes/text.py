@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.functions.text import ASCII_TERM, conjunction_terms, saturated_frequency, terms
 from vicinal.indexes.inverted import RankingIndex
+from vicinal.kernels.block_max import Weigh
 from vicinal.operators import value_sets
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.postings import asked_values, wanted_lists, with_stored
@@ -106,17 +107,11 @@ class TextIndex(RankingIndex):
         frequencies = materialize(self.frequencies(batch.frame.select(F.explode(batch.query))))
         return materialize(rarity_vectors(frequencies, self.totals, batch))
 
-    def _weighted(self, lists: DataFrame) -> DataFrame:
-        """Weights depend on the mean length, which writes change, so they are worked out here."""
-        mean_length, most = self.totals.mean_length, F.col("most_tf")
-
-        def weighted(entry: Column) -> Column:
-            weight = saturated_frequency(entry["tf"], entry["doc_length"], mean_length)
-            return F.struct(entry["position"].alias("position"), weight.alias("weight"))
-
-        highest = saturated_frequency(most, most * F.col("least_spacing"), mean_length)
-        columns = {"entries": F.transform("entries", weighted), "highest": highest}
-        return lists.withColumns({**columns, "lowest": F.lit(0.0)})
+    def _weighed(self, lists: DataFrame) -> tuple[DataFrame, Weigh]:
+        """Weights depend on the mean length, which writes change, so they are not stored."""
+        weigh = partial(saturated_frequency, mean_length=self.totals.mean_length)
+        highest = weigh(F.col("most_tf"), F.col("most_tf") * F.col("least_spacing"))
+        return lists.withColumns({"highest": highest, "lowest": F.lit(0.0)}), weigh
 
     def _terms_of(self, batch: QueryBatch) -> Column:
         return terms(batch.query_for(self.field.name), self.pattern)

@@ -7,7 +7,7 @@ down, until no bound reaches the ``k``-th best score so far.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,9 @@ from vicinal.kernels.measures import SCORE_STEP, round_scores
 from vicinal.kernels.selection import BLOCK_QUERIES
 from vicinal.plans.numbering import SHARD_SIZE
 
+# Gives the weights of postings from their stored numbers, by name.
+Weigh = Callable[..., np.ndarray]
+
 BLOCK = 8
 
 _BLOCKS = SHARD_SIZE // BLOCK
@@ -35,21 +38,21 @@ class Ranking(NamedTuple):
 
 
 class BlockedLists:
-    """Lists of ``(position, weight)``. A *run* is the part of one list that lies in one block."""
+    """Lists of positions with their ``weights``. A *run* is the part of a list in one block."""
 
-    def __init__(self, entries: pa.Array | pa.ChunkedArray) -> None:
-        postings, owners = elements(entries)
-        places = owners * SHARD_SIZE + postings.field("position").to_numpy()
+    def __init__(self, lists: pa.Array, weights: np.ndarray) -> None:
+        positions, owners = elements(lists)
+        places = owners * SHARD_SIZE + positions.to_numpy()
         order = np.argsort(places, kind="stable")
         places = places[order]
         self._slots = places % BLOCK
-        self._weights = postings.field("weight").to_numpy().astype(np.float64)[order]
+        self._weights = weights[order]
         self._starts = np.flatnonzero(np.diff(places // BLOCK, prepend=-1))
         self._sizes = np.diff(self._starts, append=len(places))
         self._blocks = places[self._starts] // BLOCK % _BLOCKS
         self._highs = np.maximum.reduceat(self._weights, self._starts)
         self._lows = np.minimum.reduceat(self._weights, self._starts)
-        self._first_runs = np.searchsorted(self._starts, offsets(lengths(entries)))
+        self._first_runs = np.searchsorted(self._starts, offsets(lengths(lists)))
 
     def rank(
         self, lists: np.ndarray, asked: np.ndarray, k: int, floor: float, allowed: np.ndarray
@@ -83,14 +86,19 @@ class BlockedLists:
         return Ranking(positions, scores, int(self._sizes[runs].sum()), scored)
 
 
-def rank_shard(queries: pa.Table, stored: pa.Table, masks: Mapping[str, Mask]) -> pa.Table:
+def rank_shard(
+    queries: pa.Table, stored: pa.Table, weigh: Weigh, masks: Mapping[str, Mask]
+) -> pa.Table:
     """``(query_id, k, shard, *Ranking)`` for queries ``(k, floor, vector)`` in one shard.
 
-    ``stored`` has the lists ``(value, entries)``. Further rows may hold ``removed`` positions, or,
-    if there is such a column, the only ``eligible`` ones along with their filter values.
+    ``stored`` has the lists ``(value, positions, details)``. Further rows may hold ``removed``
+    positions, or, if there is such a column, the only ``eligible`` ones with their filter values.
     """
     lists = stored.filter(stored["value"].is_valid())
-    blocked = BlockedLists(lists["entries"])
+    details = pa.Table.from_struct_array(lists["details"])
+    flat = {name: whole(details[name]).flatten() for name in details.column_names}
+    posted = weigh(**{name: np.asarray(values, np.float64) for name, values in flat.items()})
+    blocked = BlockedLists(whole(lists["positions"]), posted)
     terms, bounds = whole(queries["vector"]).flatten(), offsets(lengths(queries["vector"]))
     numbers = positions_in(terms.field("key"), whole(lists["value"]))
     weights = terms.field("value").to_numpy().astype(np.float64)

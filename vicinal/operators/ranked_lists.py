@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vicinal.kernels.block_max import rank_shard
+from vicinal.kernels.block_max import Weigh, rank_shard
 from vicinal.kernels.masks import Mask
 from vicinal.kernels.measures import SCORE_STEP
 from vicinal.operators.postings import with_stored
+from vicinal.operators.value_sets import LEAST_MAPPED
 from vicinal.plans.blocks import task_count
 from vicinal.plans.joins import broadcast_if_small, lookup, lookup_join
 from vicinal.plans.numbering import NUMBER_SQL, POSITION_SQL, SHARD_SQL
@@ -38,14 +39,15 @@ _RANKED = """k int, shard long, positions array<long>, scores array<double>,
 class ShardedLists:
     """The lists that a batch asks for, and which of their documents it may return.
 
-    :param lists: ``(value, shard, entries, highest, lowest)``, where the entries are
-        ``(position, weight)`` and the last two bound their weights.
+    :param lists: ``(value, shard, entries, highest, lowest)``. An entry is a ``position`` and the
+        numbers that ``weigh`` makes its weight of, and the last two bound those weights.
     :param removed: the ``_number`` of documents that are still listed but no longer live.
-    :param eligible: under filters, gives for a frame of ``shard`` the live documents there that
+    :param eligible: under filters, gives the live documents near some ``(shard, positions)`` that
         pass the shared filter: their ``_number`` and what ``masks`` compare.
     """
 
     lists: DataFrame
+    weigh: Weigh
     removed: DataFrame
     masks: Mapping[str, Mask]
     eligible: Callable[[DataFrame], DataFrame] | None = None
@@ -98,7 +100,7 @@ class ShardedLists:
 
     def _rank_tiles(self, visits: DataFrame, tiles: int) -> DataFrame:
         """Bring each band of queries together with its lists in each shard that it visits."""
-        tile, masks = ["shard", "band"], self.masks
+        tile, weigh, masks = ["shard", "band"], self.weigh, self.masks
         asked = visits.select(*tile, F.explode("vector.key").alias("value"))
         needed = materialize(asked.distinct())
         visited = needed.select(tile).distinct()
@@ -111,8 +113,12 @@ class ShardedLists:
             visited = broadcast_if_small(materialize(visited))
             by_band = lookup(materialize(needed.drop("shard").distinct()), "value")
             lists = by_band(lists, "shard").join(visited, tile, "left_semi")
-        admission = self._admission(visited.select("shard")).join(visited, "shard")
-        stored = lists.unionByName(admission, allowMissingColumns=True)
+        # Plain arrays take a quarter of the bytes of an array of structs in a shuffle.
+        details = lists.select(F.inline("entries")).drop("position").columns
+        by_name = F.struct(*(F.col("entries")[name].alias(name) for name in details))
+        lists = lists.withColumns({"positions": F.col("entries.position"), "details": by_name})
+        admission = self._admission(lists).join(visited, "shard")
+        stored = lists.drop("entries").unionByName(admission, allowMissingColumns=True)
 
         ranked = T.StructType.fromDDL(_RANKED)
         schema = T.StructType([visits.schema["query_id"], *ranked]).toNullable()
@@ -121,7 +127,7 @@ class ShardedLists:
         def rank_tile(queries: pa.Table, own: pa.Table) -> pa.Table:
             if not (len(queries) and len(own)):
                 return arrow_schema.empty_table()
-            return rank_shard(queries, own, masks).cast(arrow_schema)
+            return rank_shard(queries, own, weigh, masks).cast(arrow_schema)
 
         tasks = task_count(visits.sparkSession, tiles)
         # Both sides descend from the visits, so one needs columns of its own to be grouped by.
@@ -130,13 +136,15 @@ class ShardedLists:
         paired = visits.repartition(tasks, *tile).groupBy(*tile).cogroup(by_tile)
         return paired.applyInArrow(rank_tile, schema)
 
-    def _admission(self, shards: DataFrame) -> DataFrame:
+    def _admission(self, lists: DataFrame) -> DataFrame:
         """One row for each shard, with its ``removed`` or its ``eligible`` documents."""
         if self.eligible is None:
             rows, listed = self.removed, f"collect_list({POSITION_SQL}) AS removed"
         else:
             profile = ", ".join([f"{POSITION_SQL} AS position", *self.masks])
-            rows, listed = self.eligible(shards), f"collect_list(struct({profile})) AS eligible"
+            few = F.when(F.size("positions") < LEAST_MAPPED, F.col("positions"))
+            rows = self.eligible(lists.select("shard", few.alias("positions")))
+            listed = f"collect_list(struct({profile})) AS eligible"
         return rows.groupBy(F.expr(f"{SHARD_SQL} AS shard")).agg(F.expr(listed))
 
 

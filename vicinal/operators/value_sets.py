@@ -62,7 +62,10 @@ def with_members(sets: DataFrame) -> DataFrame:
 
 
 def near_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows that are stored by ``_number``, without the pages on which no set has a member."""
+    """Rows that are stored by ``_number``, without the pages on which no set has a member.
+
+    A set without ``positions`` keeps its whole ``shard``.
+    """
     first = f"shard * {SHARD_SIZE}"
     spans = sets.select("shard", F.explode_outer("positions").alias("position")).selectExpr(
         f"{first} + coalesce(position, 0) AS low",

@@ -41,9 +41,3 @@ def with_numbers(rows: DataFrame, first_task: int, *sorted_by: str) -> DataFrame
 def numbered(documents: DataFrame) -> DataFrame:
     """Documents that belong to no collection, with numbers that stay as they are."""
     return materialize(with_numbers(documents, 0).drop(VOLUME))
-
-
-def shard_spans(shards: DataFrame) -> DataFrame:
-    """The lowest and the highest number of each row's ``shard``."""
-    low = f"shard * {SHARD_SIZE}"
-    return shards.selectExpr(f"{low} AS low", f"{low} + {SHARD_SIZE - 1} AS high")
