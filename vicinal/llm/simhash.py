@@ -23,7 +23,7 @@ from vicinal.errors import InvalidArgument
 from vicinal.kernels.arrays import elements
 from vicinal.llm.components import connected_components
 from vicinal.llm.rows import or_empty, row_key, unused_name
-from vicinal.plans.joins import lookup_join, salted_join
+from vicinal.plans.joins import key_set, lookup_join, salted_join, semi_join
 from vicinal.plans.scratch import materialize
 
 BITS = 64
@@ -82,13 +82,20 @@ def keep_one_per_group(
     pivots: int = 32,
     tile_rows: int = 1024,
 ) -> DataFrame:
-    """Exactly one row, with the smallest id, of each group of :func:`near_duplicate_groups`."""
+    """Exactly one row, with the smallest id, of each group of :func:`near_duplicate_groups`.
+
+    If the keys of the other rows can be broadcast, only texts of repeated rows are shuffled.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, pivots, tile_rows)
+    rows = materialize(grouped.groupBy("component", "row").count())
+    first = F.min(F.struct(F.isnull("row.id"), "row", "count")).alias("first")
+    kept = materialize(rows.groupBy("component").agg(first).select("first.row", "first.count"))
+    others = materialize(rows.join(kept.where("count = 1"), "row", "left_anti").select("row"))
     key = unused_name(docs, "row")
-    first = F.min(F.struct(F.isnull("row.id"), "row"))["row"]
-    kept = grouped.groupBy("component").agg(first.alias(key)).select(key)
-    once = docs.withColumn(key, row_key("text")).dropDuplicates([key])
-    return once.join(kept, key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, row_key("text"))
+    single = keyed.join(key_set(others.toDF(key)), key, "left_anti")
+    repeated = semi_join(keyed, kept.where("count > 1").select(F.col("row").alias(key)))
+    return single.union(repeated.dropDuplicates([key])).drop(key)
 
 
 def close_pairs(
