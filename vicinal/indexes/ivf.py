@@ -152,8 +152,8 @@ class IvfIndex(VectorIndex):
     ) -> DataFrame:
         filters = self._filters(batch, scope)
         queries, entries = self._routed(filters, probes or self.probes), self._table("entries")
-        large = self.store.size(entries) > _LEAST_STRETCHES * SEEK_BYTES.of(self.store.spark)
-        if self.partitioned or filters or large:
+        large = _LEAST_STRETCHES * SEEK_BYTES.of(self.store.spark)
+        if self.partitioned or filters or self.store.size(entries) > large:
             queries = materialize(queries)
             probed = self._probed_entries(queries)
         else:

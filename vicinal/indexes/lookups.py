@@ -79,6 +79,7 @@ class Scope:
         """The filter as a condition of each query, for a search that must see all documents."""
         if self.filter is None:
             return batch, self
+        # This only refuses an invalid filter.
         apply_filter(self.documents, self.filter)
         shared = Condition(NUMBER, filter_column(self.filter), F.array(F.lit(True)), overlaps)
         return batch.but(where=[*batch.where, shared]), replace(self, filter=None)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -83,12 +83,13 @@ class ShardedLists:
         leading = shards.orderBy("shard").limit(math.ceil(math.sqrt(count)))
         goes_first = F.col("shard") <= (leading.agg(F.max("shard")).first()[0] or 0)
 
-        def ranked(visits: DataFrame, asking: DataFrame) -> DataFrame:
-            reaches = f"bound * (1 + 1e-9) + {SCORE_STEP} >= floor"
-            planned = lookup_join(visits, asking, "query_id", "shard").where(reaches)
-            return self._rank_tiles(planned.drop("bound"), count * bands)
+        def ranked(chosen: Column, asking: DataFrame) -> DataFrame:
+            visits = lookup_join(prospects.where(chosen), asking, "query_id", "shard")
+            promising = visits.where(f"bound * (1 + 1e-9) + {SCORE_STEP} >= floor").drop("bound")
+            part = replace(self, lists=self.lists.where(chosen))
+            return part._rank_tiles(promising, count * bands)
 
-        first = ranked(prospects.where(goes_first), queries.withColumn("floor", F.lit(-math.inf)))
+        first = ranked(goes_first, queries.withColumn("floor", F.lit(-math.inf)))
         if count <= 2:
             return first
         first = materialize(first)
@@ -96,7 +97,7 @@ class ShardedLists:
         last = top_per_key(scores, ["query_id"], [F.desc("floor")], F.col("k")).where("rank = k")
         floored = queries.join(last.select("query_id", "floor"), "query_id", "left")
         asking = materialize(floored.fillna({"floor": -math.inf}))
-        return first.union(ranked(prospects.where(~goes_first), asking))
+        return first.union(ranked(~goes_first, asking))
 
     def _rank_tiles(self, visits: DataFrame, tiles: int) -> DataFrame:
         """Bring each band of queries together with its lists in each shard that it visits."""

@@ -7,6 +7,7 @@ here return a superset of the wanted rows, so they change what is read and never
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vicinal.plans.numbering import NUMBER, VOLUME, VOLUME_SIZE
+from vicinal.plans.numbering import NUMBER, TASK_SIZE, VOLUME, VOLUME_SIZE
 from vicinal.plans.sizing import SEEK_BYTES, collect_if_small, estimated_bytes
 
 Range = tuple[int, int] | tuple[str, str]
@@ -22,8 +23,10 @@ Range = tuple[int, int] | tuple[str, str]
 # No table is written with fewer rows on a page, so no smaller gap can be skipped.
 LEAST_PAGE_ROWS = 32
 
-_MOST_RANGES = 4096
+# Beyond the first of these, ranges grow only with the root of a table's size.
+_CHEAP_RANGES, _MOST_RANGES = 512, 4096
 _MOST_INLINED_RANGES = 32
+_LEAST_SKIPPED = 0.25
 _SPAN_BYTES = 64
 
 
@@ -66,15 +69,21 @@ def sql_literal(value: int | str) -> str:
 
 
 def _between(frame: DataFrame, lows: np.ndarray, highs: np.ndarray) -> DataFrame:
-    ranges = _merged(lows, highs, max(1, _most_ranges(frame)), LEAST_PAGE_ROWS)
+    """Spans that touch most pages of their files are not worth many ranges."""
+    gaps = (lows[1:] - highs[:-1]).clip(0)
+    gaps = gaps[lows[1:] // TASK_SIZE == highs[:-1] // TASK_SIZE]
+    skippable = (gaps - LEAST_PAGE_ROWS).clip(0).sum() >= _LEAST_SKIPPED * gaps.sum()
+    most = _most_ranges(frame) if skippable else min(_most_ranges(frame), _MOST_INLINED_RANGES)
+    ranges = _merged(lows, highs, max(1, most), LEAST_PAGE_ROWS)
     if VOLUME in frame.columns and ranges:
         frame = frame.where(f"{VOLUME} IN ({', '.join(map(str, np.unique(lows // VOLUME_SIZE)))})")
     return _within(frame, NUMBER, ranges)
 
 
 def _most_ranges(frame: DataFrame) -> int:
-    """Planning a range takes time too, so a table gets only as many as its size repays."""
-    return min(_MOST_RANGES, estimated_bytes(frame) // SEEK_BYTES.of(frame.sparkSession))
+    """Planning a range takes milliseconds, so a table gets only as many as its size repays."""
+    stretches = estimated_bytes(frame) // SEEK_BYTES.of(frame.sparkSession)
+    return min(stretches, math.isqrt(_CHEAP_RANGES * stretches), _MOST_RANGES)
 
 
 def _merged(lows: np.ndarray, highs: np.ndarray, most: int, least_gap: int) -> list[Range]:
