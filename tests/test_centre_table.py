@@ -50,7 +50,8 @@ def test_codes_filters_and_writes_work_with_a_table_of_centres(small_memory, pat
     documents = vector_frame(small_memory, STORED[:3000], year=np.arange(3000))
     schema = Schema([vector_field("vec", 24, "ip"), scalar_field("year", "int64")])
     collection = Collection.create(small_memory, path, schema, documents.where("year < 2500"))
-    assert len(collection.create_index("vec", iterations=1).stored_centres()) > 2 * MOST_BROADCAST
+    index = collection.create_index("vec", iterations=1, quantization="int8")
+    assert len(index.stored_centres()) > 2 * MOST_BROADCAST
     collection.insert(documents.where("year >= 2500"))
     batch = QueryBatch(query_frame(small_memory, ASKED), "id")
     distances = true_distances("ip", ASKED, STORED[:3000])

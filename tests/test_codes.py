@@ -49,13 +49,21 @@ def test_the_default_index_reads_less_than_a_flat_scan_without_clusters(metered,
     collection = Collection.create(metered, path, schema, vector_frame(metered, vectors))
     batch = QueryBatch(query_frame(metered, queries), "id")
     collection.optimize()
-    codes = collection.index("vec")
-    assert codes.quantization == "int8" and codes.size() < 0.35 * vectors.nbytes
+    assert collection.index("vec").quantization == "int8"
     hits, by_codes = bytes_read(metered, lambda: collection.search("vec", batch).toArrow())
     assert recall_of(hits, true_distances("cosine", queries, vectors), 10) > 0.95
+    many = QueryBatch(query_frame(metered, uniform(500, 128, seed=3)), "id")
+    _, by_vectors = bytes_read(metered, lambda: collection.search("vec", many).toArrow())
     collection.create_index("vec", "flat")
     _, by_scan = bytes_read(metered, lambda: collection.search("vec", batch).toArrow())
     assert by_scan >= vectors.nbytes and by_codes < 0.7 * by_scan
+    assert by_vectors < 1.1 * by_scan
+
+
+def test_a_stated_quantization_stores_only_the_codes(spark, path):
+    vectors, schema = uniform(3000, 128, seed=1), Schema([vector_field("vec", 128)])
+    collection = Collection.create(spark, path, schema, vector_frame(spark, vectors))
+    assert collection.create_index("vec", quantization="int8").size() < 0.35 * vectors.nbytes
 
 
 @pytest.mark.parametrize(("metric", "quantization"), [("l2", "int4"), ("mips_l2", "int8")])

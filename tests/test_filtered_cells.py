@@ -60,7 +60,8 @@ def folder(spark, tmp_path_factory) -> str:
         sections=[[n % 3] for n in NUMBERS],
     )
     path = str(tmp_path_factory.mktemp("cells") / "stored")
-    Collection.create(spark, path, SCHEMA, documents).create_index("vec", cells=CELLS)
+    collection = Collection.create(spark, path, SCHEMA, documents)
+    collection.create_index("vec", cells=CELLS, quantization="int8")
     return path
 
 

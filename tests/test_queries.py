@@ -61,7 +61,7 @@ def library(spark, tmp_path_factory):
     )
     collection = Collection.create(spark, str(tmp_path_factory.mktemp("library") / "all"), schema)
     collection.insert(documents)
-    collection.create_index("vec")
+    collection.create_index("vec", quantization="int8")
     collection.create_index("words")
     return collection.reopen()
 

@@ -61,7 +61,11 @@ class VectorIndex(Index):
 
     @property
     def codec(self) -> str:
-        return self.quantization or ("fp64" if self.field.element_type == "fp64" else "fp32")
+        return self.quantization or self.exact_codec
+
+    @property
+    def exact_codec(self) -> str:
+        return "fp64" if self.field.element_type == "fp64" else "fp32"
 
     @property
     def source_fields(self) -> set[str]:
@@ -92,13 +96,17 @@ class VectorIndex(Index):
 
         Of a collection's numbered ``documents``, only the pages of the candidates are read.
         """
-        refine = refine or (4 if self.quantization == "int4" else 2)
+        refine = refine or self._usual_refine
         wider = F.least(F.lit(batch.k).cast("long") * refine, F.lit(INTEGER_RANGES["int32"][1]))
         widened = batch.but(k=F.when(F.lit(batch.k) > 0, wider))
         key = NUMBER if NUMBER in documents.columns and scope.documents is not None else KEY
         candidates = self._search(widened, key, scope, **options).withColumnRenamed(KEY, key)
         return rescore(candidates, documents, self.field, batch, self._ceiling())
 
+    @property
+    def _usual_refine(self) -> int:
+        return 4 if self.quantization == "int4" else 2
+
     @abstractmethod
     def _search(self, batch: QueryBatch, key: str, scope: Scope) -> DataFrame:
         """Hits that give the entries' column ``key`` as their ``pk``."""

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from vicinal.errors import InvalidArgument
 from vicinal.indexes.ivf import IvfIndex
 from vicinal.operators.graph import layered_links
+from vicinal.schema import Field
+from vicinal.sources.store import Store
 
 
 @dataclass
 class HnswIndex(IvfIndex):
     """What a schema gets that declares ``hnsw``: a clustered index of calibrated recall.
 
-    In a collection it holds 8-bit codes, unless ``quantization`` says otherwise, and candidates are
-    rescored from the documents. That reads less than a flat scan even where cells prune nothing.
+    In a collection it holds 8-bit codes, and rescores their candidates from the documents. That
+    reads less than a flat scan even where cells prune nothing. It also keeps the vectors, for the
+    batches that they serve better; given a ``quantization``, it holds only that form.
 
     On Spark, every hop of a graph walk would be a join, while a matrix product over a few cells
     reaches the same recall in one step. The graph is therefore only built for export.
@@ -26,7 +30,6 @@ class HnswIndex(IvfIndex):
     """
 
     kind = "hnsw"
-    collection_defaults = {**IvfIndex.collection_defaults, "quantization": "int8"}
 
     m: int = 16
     ef_construction: int = 200
@@ -36,6 +39,11 @@ class HnswIndex(IvfIndex):
         if self.m < 2 or self.ef_construction < 1:
             raise InvalidArgument("a graph needs m of at least 2 and a positive exploration factor")
 
+    @classmethod
+    def in_collection(cls, store: Store, field: Field, **options) -> Self:
+        both = {} if "quantization" in options else {"quantization": "int8", "keep_vectors": True}
+        return super().in_collection(store, field, **{**both, **options})
+
     def links(self, documents: DataFrame) -> DataFrame:
         """``(layer, pk, neighbour_pk, score)``: the graph of ``documents`` under these settings."""
         return layered_links(documents, self.field, self.m, self.ef_construction)

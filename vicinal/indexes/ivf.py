@@ -18,7 +18,7 @@ from vicinal.functions.quantization import pack
 from vicinal.indexes.base import PAGE_ROWS
 from vicinal.indexes.flat import VectorIndex
 from vicinal.indexes.lookups import Filters, Scope
-from vicinal.kernels.codecs import Restore, unpacking
+from vicinal.kernels.codecs import BITS, Restore, unpacking
 from vicinal.operators import cell_summaries, cell_walk, probing, training
 from vicinal.operators.batch import QueryBatch
 from vicinal.operators.cell_summaries import Outlook
@@ -30,7 +30,7 @@ from vicinal.plans.concurrency import together
 from vicinal.plans.joins import few_values, in_list_sql, lookup_join, semi_join
 from vicinal.plans.numbering import NUMBER
 from vicinal.plans.scratch import materialize
-from vicinal.plans.seeking import seek_values
+from vicinal.plans.seeking import page_rows_for, seek_values
 from vicinal.plans.sizing import MEBIBYTE, SEEK_BYTES, spread, spread_for_passes
 from vicinal.schema import KEY
 
@@ -38,7 +38,7 @@ from vicinal.schema import KEY
 _FOLDER_BYTES = 8 * MEBIBYTE
 # Up to this many probed folders are opened by name; more are left to partition pruning.
 _MOST_NAMED_FOLDERS = 1024
-# An index of fewer skippable stretches is scanned sooner than its probed cells are listed.
+# Fewer stretches of ``seekBytes`` are read sooner than one more job can skip them.
 _LEAST_STRETCHES = 256
 
 
@@ -58,6 +58,8 @@ class IvfIndex(VectorIndex):
     :param probes: probe exactly this many cells, whatever the recall. Needed with ``centres``.
     :param folder_per_cell: force the layout; by default only large learned cells get one.
     :param centre_table: keep the centres distributed even if they are few enough to broadcast.
+    :param keep_vectors: store the vectors beside their codes. A batch for which rescoring would
+        read about as much as the codes save is then answered from the vectors in one scan.
     """
 
     kind = "ivf"
@@ -72,6 +74,7 @@ class IvfIndex(VectorIndex):
     probes: int | None = None
     folder_per_cell: bool | None = None
     centre_table: bool = False
+    keep_vectors: bool = False
     calibration: dict[str, int] | None = None
     reach: int | None = None
     fixed_centres: bool = False
@@ -147,19 +150,55 @@ class IvfIndex(VectorIndex):
 
     # Searching
 
+    def search_and_rescore(
+        self,
+        batch: QueryBatch,
+        documents: DataFrame,
+        refine: int | None = None,
+        scope: Scope = Scope(),
+        **options,
+    ) -> DataFrame:
+        if self.quantization and self.keep_vectors and not self._codes_pay(batch, refine):
+            return self._search(batch, KEY, scope, by_originals=True, **options)
+        return super().search_and_rescore(batch, documents, refine, scope, **options)
+
+    def _codes_pay(self, batch: QueryBatch, refine: int | None) -> bool:
+        """Whether codes and the pages of their candidates are much less to read than vectors."""
+        if self.fixed_centres:
+            return True
+        centres, asked = self.stored_centres(), batch.rows()
+        probes = F.lit(self.probes) if self.probes else probing.probes_for(self.calibration)
+        visits, results = (total or 0 for total in asked.agg(F.sum(probes), F.sum("k")).first())
+        rows = max(1, centres.total_members)
+        candidates = results * (refine or self._usual_refine)
+        # Both fall on cells and pages as if at random.
+        probed = -math.expm1(-visits / len(centres))
+        fetched = -math.expm1(-candidates * page_rows_for(self.field.dims) / rows)
+        saved = probed * (1 - BITS[self.codec] / BITS[self.exact_codec]) - fetched
+        return saved * rows * self.field.dims * BITS[self.exact_codec] / 8 > self._least_saving()
+
+    def _least_saving(self) -> int:
+        return _LEAST_STRETCHES * SEEK_BYTES.of(self.store.spark)
+
     def _search(
-        self, batch: QueryBatch, key: str, scope: Scope, probes: int | None = None
+        self,
+        batch: QueryBatch,
+        key: str,
+        scope: Scope,
+        probes: int | None = None,
+        by_originals: bool = False,
     ) -> DataFrame:
         filters = self._filters(batch, scope)
         queries, entries = self._routed(filters, probes or self.probes), self._table("entries")
-        large = _LEAST_STRETCHES * SEEK_BYTES.of(self.store.spark)
-        if self.partitioned or filters or self.store.size(entries) > large:
+        if self.partitioned or filters or self.store.size(entries) > self._least_saving():
             queries = materialize(queries)
             probed = self._probed_entries(queries)
         else:
             probed = self.entries()
-        documents = self._filtered(probed, filters, cell="cell", pk=key, vector="vector")
-        documents, restore = self._restorable(documents)
+        column, restore = "original" if by_originals else "vector", unpacking(self.exact_codec)
+        documents = self._filtered(probed, filters, cell="cell", pk=key, vector=column)
+        if not by_originals:
+            documents, restore = self._restorable(documents)
         scoring = Scoring.of(self.field, filters.batch.masks(), restore)
         grouped = documents.withColumnRenamed("cell", "group")
         return batch.named(top_k_join(grouped, queries, scoring))
@@ -276,6 +315,8 @@ class IvfIndex(VectorIndex):
 
     def _append(self, placed: DataFrame) -> DataFrame:
         """Pack and store points with a ``cell``, and return them as stored."""
+        if self.quantization and self.keep_vectors:
+            placed = placed.withColumn("original", pack("vector", self.exact_codec))
         if self.quantization:
             packed = self.stored_centres().with_residuals(placed, self.field.metric, self.codec)
         else:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from vicinal.kernels.arrays import lengths, offsets, steps, whole
 
 FLOAT_TYPES = {"fp16": "<f2", "fp32": "<f4", "fp64": "<f8"}
+BITS = {"int4": 4, "int8": 8, "fp16": 16, "fp32": 32, "fp64": 64}
 # The code given to a vector's largest absolute coordinate.
 LEVELS = {"int8": 127, "int4": 7}
 # The smallest magnitude that becomes infinite in IEEE half precision.

@@ -23,6 +23,7 @@ Range = tuple[int, int] | tuple[str, str]
 # No table is written with fewer rows on a page, so no smaller gap can be skipped.
 LEAST_PAGE_ROWS = 32
 
+_PAGE_COORDINATES, _MOST_PAGE_ROWS = 4096, 1024
 # Beyond the first of these, ranges grow only with the root of a table's size.
 _CHEAP_RANGES, _MOST_RANGES = 512, 4096
 _MOST_INLINED_RANGES = 32
@@ -30,6 +31,11 @@ _LEAST_SKIPPED = 0.25
 _SPAN_BYTES = 64
 
 
+def page_rows_for(dims: int) -> int:
+    """How many rows to put on a page of a table from which vectors of this length are fetched."""
+    return min(max(_PAGE_COORDINATES // dims, LEAST_PAGE_ROWS), _MOST_PAGE_ROWS)
+
+
 def seek_spans(frame: DataFrame, spans: DataFrame) -> DataFrame:
     """Skip the volumes and pages outside ``spans (low, high)`` of numbers, each in one shard."""
     if _most_ranges(frame) < 2:
@@ -55,6 +61,8 @@ def seek_values(frame: DataFrame, column: str, values: Sequence[int] | Sequence[
         return frame
     if isinstance(kind, T.IntegralType) and all(type(value) is int for value in values):
         ordered = np.sort(np.array(values, object))
+        if values and len(values) > (1 - _LEAST_SKIPPED) * (ordered[-1] - ordered[0]):
+            most = 1
         return _within(frame, column, _merged(ordered, ordered, most, 1))
     texts = isinstance(kind, T.StringType) and all(isinstance(value, str) for value in values)
     if texts and len(values) <= most:

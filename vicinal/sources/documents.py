@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from vicinal.operators.writes import OP, OUTCOME, REASON, SEQUENCE
 from vicinal.plans.joins import near_keys
 from vicinal.plans.numbering import NUMBER, VOLUME, with_numbers
-from vicinal.plans.seeking import LEAST_PAGE_ROWS
+from vicinal.plans.seeking import page_rows_for
 from vicinal.plans.sizing import MEBIBYTE, ROW_GROUP_BYTES, cores
 from vicinal.schema import KEY, Field, Schema
 from vicinal.sources.store import TABLE, Store
@@ -28,9 +28,6 @@ from vicinal.sources.store import TABLE, Store
 DOCUMENTS = "documents"
 REFUSED = "refused"
 
-_PAGE_COORDINATES = 4096
-_MOST_PAGE_ROWS = 1024
-
 
 class DocumentTable:
     """Rows ``(pk, *fields, _sequence, _number, _volume)``, by their declared names."""
@@ -135,4 +132,4 @@ class DocumentTable:
 
     def _page_rows(self) -> int:
         widest = max((field.dims or 1 for field in self.schema if field.is_dense), default=1)
-        return min(max(_PAGE_COORDINATES // widest, LEAST_PAGE_ROWS), _MOST_PAGE_ROWS)
+        return page_rows_for(widest)
