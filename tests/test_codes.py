@@ -61,7 +61,7 @@ def test_the_default_index_reads_less_than_a_flat_scan_without_clusters(metered,
 
 
 def test_a_stated_quantization_stores_only_the_codes(spark, path):
-    vectors, schema = uniform(3000, 128, seed=1), Schema([vector_field("vec", 128)])
+    vectors, schema = uniform(30_000, 128, seed=1), Schema([vector_field("vec", 128)])
     collection = Collection.create(spark, path, schema, vector_frame(spark, vectors))
     assert collection.create_index("vec", quantization="int8").size() < 0.35 * vectors.nbytes
 
