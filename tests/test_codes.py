@@ -8,6 +8,7 @@ import pytest
 from tests.support import (
     bytes_read,
     clustered,
+    key_of,
     physical_plan,
     query_frame,
     recall_of,
@@ -85,6 +86,28 @@ def test_rescoring_opens_only_the_volumes_of_its_candidates(spark, path):
     assert tuples(hits) == [(0, 1, "2000", 0.0)]
 
 
+def test_copies_in_a_flat_index_of_codes_tie_by_key_in_any_order_of_writes(either, path):
+    copies = vector_frame(either, np.ones((60, 2)))
+    collection = Collection.create(
+        either, path, Schema([vector_field("vec", 2)]), copies.where(f"pk >= '{key_of(30)}'")
+    )
+    collection.create_index("vec", "flat", quantization="int8")
+    collection.insert(copies.where(f"pk < '{key_of(30)}'"))
+    hits = collection.search("vec", QueryBatch(query_frame(either, np.ones((1, 2))), "id", k=2))
+    assert tuples(hits) == [(0, 1, key_of(0), 0.0), (0, 2, key_of(1), 0.0)]
+
+
+def test_a_flat_index_of_codes_reads_few_of_the_originals(metered, path):
+    vectors, queries = uniform(40_000, 128, seed=1), uniform(5, 128, seed=2)
+    schema = Schema([vector_field("vec", 128)])
+    collection = Collection.create(metered, path, schema, vector_frame(metered, vectors))
+    codes = collection.create_index("vec", "flat", quantization="int8").size()
+    batch = QueryBatch(query_frame(metered, queries), "id")
+    hits, read = bytes_read(metered, lambda: collection.search("vec", batch).toArrow())
+    assert recall_of(hits, true_distances("cosine", queries, vectors), 10) == 1
+    assert read - codes < 0.2 * vectors.nbytes
+
+
 @pytest.mark.parametrize("seek_bytes", [1000, 200_000])
 def test_seeking_keeps_every_wanted_row_and_skips_pages(metered, path, seek_bytes):
     metered.conf.set(sizing.SEEK_BYTES.key, seek_bytes)

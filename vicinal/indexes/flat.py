@@ -99,8 +99,8 @@ class VectorIndex(Index):
         refine = refine or self._usual_refine
         wider = F.least(F.lit(batch.k).cast("long") * refine, F.lit(INTEGER_RANGES["int32"][1]))
         widened = batch.but(k=F.when(F.lit(batch.k) > 0, wider))
-        key = NUMBER if NUMBER in documents.columns and scope.documents is not None else KEY
-        candidates = self._search(widened, key, scope, **options).withColumnRenamed(KEY, key)
+        by_number = NUMBER in documents.columns and scope.documents is not None
+        candidates = (self._numbered_hits if by_number else self.search)(widened, scope, **options)
         return rescore(candidates, documents, self.field, batch, self._ceiling())
 
     @property
@@ -109,7 +109,11 @@ class VectorIndex(Index):
 
     @abstractmethod
     def _search(self, batch: QueryBatch, key: str, scope: Scope) -> DataFrame:
-        """Hits that give the entries' column ``key`` as their ``pk``."""
+        """Hits whose ``pk``, which breaks ties, is the SQL expression ``key`` of their entry."""
+
+    def _numbered_hits(self, batch: QueryBatch, scope: Scope, **options) -> DataFrame:
+        """Hits that name their documents by ``_number``. Ties go by that too, so no key is read."""
+        return self._search(batch, NUMBER, scope, **options).withColumnRenamed(KEY, NUMBER)
 
     def _choose_fields(self, documents: DataFrame) -> DataFrame:
         """Decide which fields to carry, and leave of the documents what the index needs."""
@@ -141,7 +145,7 @@ class VectorIndex(Index):
     def _filtered(self, entries: DataFrame, filters: Filters, **columns: str) -> DataFrame:
         """Some columns, by new names, of the passing entries, and what the conditions compare."""
         # The prefix keeps the index's own columns from colliding with field names.
-        own = [F.col(column).alias(f"_own_{name}") for name, column in columns.items()]
+        own = [F.expr(column).alias(f"_own_{name}") for name, column in columns.items()]
         fields = (F.col("fields")[stored].alias(name) for name, stored in self.carried.items())
         identity = (name for name in (KEY, NUMBER) if name in entries.columns)
         passing = filters.applied(entries.select(*own, *identity, *fields))
@@ -169,6 +173,11 @@ class FlatIndex(VectorIndex):
         documents = self._filtered(filters.pruned(self.entries()), filters, pk=key, vector="vector")
         return batch.named(top_k_join(documents, self._queries(filters.batch), scoring))
 
+    def _numbered_hits(self, batch: QueryBatch, scope: Scope) -> DataFrame:
+        """Here ties go by key, so that a result does not depend on the order of the writes."""
+        hits = self._search(batch, f"struct({KEY}, {NUMBER})", scope)
+        return hits.select(batch.id, f"{KEY}.{NUMBER}")
+
 
 def _small_scalars(documents: DataFrame) -> list[str]:
     fields = [field for field in documents.schema if field.name not in (KEY, NUMBER)]

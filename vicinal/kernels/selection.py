@@ -135,7 +135,7 @@ def _shortlist(
         # Copies tie by the thousand; only those with the first keys can be among the best.
         tied = np.count_nonzero(keep[rows], axis=1) > 2 * k
         if tied.any():
-            by_key = pc.sort_indices(keys).to_numpy()
+            by_key = pc.sort_indices(pa.table({"pk": keys}), [("pk", "ascending")]).to_numpy()
             at_cutoff = round_scores(block[tied][:, by_key]) == cutoff[tied, None]
             keep[np.ix_(rows[tied], by_key)] &= ~at_cutoff | (at_cutoff.cumsum(axis=1) <= k)
     return keep, bounds
