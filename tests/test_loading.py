@@ -8,6 +8,7 @@ import pytest
 from tests.support import (
     assert_meets_specification,
     assert_same_rows,
+    bytes_read,
     run_sql,
     specification,
     tuples,
@@ -47,6 +48,22 @@ def test_a_late_row_wins_its_key_and_is_counted(spark, path):
     assert tuples(refused) == [(3, "invalid_argument"), (5, "already_exists")]
 
 
+def test_a_repeated_delivery_is_recognised_without_reading_older_runs(metered, path):
+    collection = Collection.create(metered, path, Schema([scalar_field("n", "int32")]))
+    feed = metered.range(100_000).selectExpr("id", "0 AS batch", "string(id) AS pk", "1 AS n")
+    latest = feed.where("id >= 99990")
+
+    def deliver(rows, until=None) -> int:
+        return bytes_read(metered, lambda: resume_insert(collection, rows, "id", "batch", until))[1]
+
+    deliver(feed, until=99_989)
+    deliver(latest)
+    version = collection.store.version
+    assert deliver(latest) < deliver(feed) / 5
+    assert collection.store.version == version
+    assert tuples(batch_counts(collection)) == [(0, 100_000, 0)]
+
+
 def test_a_late_insert_revives_an_update(spark, path):
     collection = Collection.create(spark, path, Schema([scalar_field("n", "int32")]))
     log = [(5, "update", "a", ["n"], 50), (7, "insert", "a", None, 70)]

@@ -61,7 +61,8 @@ def resume_insert(
             }
         )
         if store.parts(INSERTED):
-            overtaken = store.read(INSERTED).join(report.refused(), SEQUENCE, "left_semi")
+            later = _listed_since(collection, INSERTED, pending, order_by)
+            overtaken = later.join(report.refused(), SEQUENCE, "left_semi")
             entries = entries.union(overtaken.select(SEQUENCE, batch_by, F.lit(-1), F.lit(1)))
         store.append(INSERTED, entries)
 
@@ -148,6 +149,12 @@ def _pending(
     """The rows that a ledger does not list; None if it exists and lists them all."""
     if not collection.store.parts(ledger):
         return rows
-    listed = collection.store.read(ledger).select(F.col(SEQUENCE).alias(order_by))
+    listed = _listed_since(collection, ledger, rows, order_by).select(SEQUENCE).toDF(order_by)
     pending = materialize(rows.join(listed, order_by, "left_anti"))
     return None if pending.isEmpty() else pending
+
+
+def _listed_since(collection: Collection, ledger: str, rows: DataFrame, order_by: str) -> DataFrame:
+    """A ledger from the earliest of ``rows`` on; the scan skips what older runs have listed."""
+    earliest = rows.agg(F.min(F.col(order_by).cast("long"))).first()[0]
+    return collection.store.read(ledger).where(F.col(SEQUENCE) >= F.lit(earliest))
