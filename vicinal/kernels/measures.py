@@ -59,6 +59,15 @@ def dense_costs(
     return np.sqrt(squares, out=squares)
 
 
+def paired_costs(metric: str, queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """A cost for each query and the document in the same row, in the order of their distances."""
+    if metric == "l2":
+        return np.sqrt(squared_lengths(queries - documents))
+    if metric == "cosine":
+        queries, documents = unit_rows(queries), unit_rows(documents)
+    return 1.0 - np.einsum("ij,ij->i", queries, documents)
+
+
 def dense_measure(metric: str, restore: Restore = to_matrix) -> Measure:
     """Compares the ``vector`` columns; ``restore`` reads those of the documents."""
 

@@ -44,7 +44,11 @@ def lookup(table: DataFrame, key: str, how: str = "inner") -> Callable[[DataFram
 
 def fetch_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Add columns of a large ``table`` to ``rows``; few rows spare the table a shuffle."""
-    rows = materialize(rows)
+    return join_to_large(materialize(rows), table, key, spread_by)
+
+
+def join_to_large(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """:func:`fetch_join` for ``rows`` that are stored already, and so cheap to read twice."""
     if fits_broadcast(rows):
         return F.broadcast(rows).join(table, key)
     return salted_join(rows, table, key, spread_by)
