@@ -35,3 +35,17 @@ def test_reaching_every_node_leaves_the_links_of_the_others_in_place(spark):
     assert len(set(links)) == len(links) and max(degrees.values()) == 32
     assert len(degrees) == len({neighbour for _, neighbour in links}) == len(vectors)
     assert 0 < rows_shuffled(graph) < len(links) / 2
+
+
+def test_all_layers_come_from_one_pass_over_the_documents(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    documents = vector_frame(spark, clustered(400, 24, seed=1))
+    graph = layered_links(documents.mapInArrow(counting, documents.schema), FIELD, 8, 50)
+    assert len({row.layer for row in graph.collect()}) > 1
+    assert read.value == 400
