@@ -5,15 +5,16 @@ import math
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, in_order, odd_rows, prose, rows_of
+from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, table
 from vicinal.llm.jobs import personal_data_report
-from vicinal.llm.pii import DisclosurePolicy, sanitize
+from vicinal.llm.pii import DisclosurePolicy, _frequencies, sanitize
 from vicinal.llm.pii_patterns import KINDS, find_personal_data
 
 FRAGMENTS = [*"@@..+-() a0é٣", "b.org", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+1 555"]
@@ -144,6 +145,39 @@ def test_disclosure_equals_its_definition(cramped):
     assert len(wanted) > 20 and found == wanted
 
 
+def test_only_texts_with_a_recurring_entity_list_all_their_terms(spark, path):
+    texts = ["first from 10.0.0.1", "second from 10.0.0.1", *["a copy from 10.0.0.2"] * 2, "none"]
+    sanitize(documents(spark, enumerate(texts)), work_dir=path)
+    working = [spark.read.parquet(str(folder)) for folder in Path(path).iterdir()]
+    (listed,) = (frame for frame in working if "terms" in frame.columns)
+    digests = [(hashlib.md5(text.encode()).hexdigest(),) for text in texts[:2]]
+    assert rows_of(listed, "digest") == in_order(digests)
+
+
+def test_only_the_frequencies_asked_for_are_kept(spark):
+    corpus = documents(spark, enumerate(["red red green", "Red blue", ""])).select("text")
+    asked = table(spark, [("red",), ("red",), ("bl*",)], "term string")
+    assert rows_of(_frequencies(corpus, asked), "term", "holders") == [("bl*", 1), ("red", 2)]
+
+
+def test_lone_and_recurring_entities_among_copies_and_null_rows(either):
+    far = "one two three four five six"
+    cases = [
+        *[(1, f"Quux {far} 10.0.0.1 {far}", f"[REMOVED] {far} [IP] {far}")] * 2,
+        (
+            None,
+            f"10.0.0.1 {far} quux {far} 10.0.0.2 Zyzzyva",
+            f"[IP] {far} [REMOVED] {far} [IP] [REMOVED]",
+        ),
+        (None, f"Xylo {far} 10.0.0.3 Wombat", f"Xylo {far} [IP] [REMOVED]"),
+        (None, None, None),
+        (2, "", ""),
+        *[(3, f"{far} 10 0 1 2 3", f"{far} 10 0 1 2 3")] * 200,
+    ]
+    result = sanitize(documents(either, [case[:2] for case in cases]))
+    assert rows_of(result, "doc_id", "text") == in_order(case[::2] for case in cases)
+
+
 def test_no_documents(spark):
     assert sanitize(documents(spark, [])).count() == 0
 

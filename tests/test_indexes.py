@@ -33,10 +33,13 @@ from vicinal import (
 from vicinal.errors import InvalidArgument, NotFound, NotSupported
 from vicinal.indexes import FlatIndex, HnswIndex, IvfIndex, TextIndex, open_index
 from vicinal.operators import probing
+from vicinal.operators.centre_table import CentreTable
+from vicinal.operators.centres import BroadcastCentres
 from vicinal.operators.conditions import at_least
 from vicinal.plans import sizing
 from vicinal.plans.scratch import local_frame, stored
 from vicinal.schema import METRICS
+from vicinal.sources.store import Store
 
 VEC = vector_field("vec", 24)
 STORED, ASKED = clustered(6000, 24, seed=1), clustered(60, 24, seed=2)
@@ -239,6 +242,41 @@ def test_cell_sizes_follow_writes_and_few_writes_keep_the_centres(spark, documen
         collection.optimize()
 
 
+@pytest.mark.parametrize("centre_table", [False, True])
+def test_a_build_reads_no_entries_just_to_count_or_sample_them(
+    spark, documents, path, monkeypatch, centre_table
+):
+    kind, counted_files, plans = CentreTable if centre_table else BroadcastCentres, [], {}
+    counted, append = kind.counted, Store.append
+
+    def counting(centres, rows, *others):
+        counted_files.extend(rows.inputFiles())
+        return counted(centres, rows, *others)
+
+    def appending(store, table, rows, *others, **options):
+        plans[table] = physical_plan(rows)
+        return append(store, table, rows, *others, **options)
+
+    schema = Schema([VEC, scalar_field("site", "int64", nullable=True)])
+    rows = documents.selectExpr("pk", "if(year < 10, NULL, vec) AS vec", "nullif(site, 0) AS site")
+    collection = Collection.create(spark, path, schema, rows.repartition(3))
+    collection.upsert(vector_frame(spark, ASKED[[0] * 30]))
+    monkeypatch.setattr(kind, "counted", counting)
+    monkeypatch.setattr(Store, "append", appending)
+    index = collection.create_index("vec", "ivf", cells=20, centre_table=centre_table)
+    assert any("vec.summaries" in file for file in counted_files)
+    assert not any("vec.entries" in file for file in counted_files)
+    assert "rangepartitioning" not in plans["vec.places"]
+
+    sizes = index.stored_centres().frame().where("members > 0").select("cell", "members")
+    assert tuples(sizes) == tuples(index.entries().groupBy("cell").count())
+    places = collection.store.read("vec.places")
+    assert_same_rows(places, index.entries().select("_number", "cell"))
+    for file in places.inputFiles():
+        numbers = spark.read.parquet(file).toArrow()["_number"].to_pylist()
+        assert numbers == sorted(numbers)
+
+
 def test_optimize_keeps_every_vector_in_its_cell(spark, documents, path):
     collection = Collection.create(spark, path, Schema([VEC]), documents)
     collection.create_index("vec", "ivf", cells=40, folder_per_cell=True)

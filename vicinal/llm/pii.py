@@ -21,6 +21,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vicinal.errors import InvalidArgument
@@ -40,8 +41,7 @@ _COUNTED_AT_ONCE = 400_000
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SANITIZED = pa.schema([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 _STRINGS = pa.list_(pa.string())
-_ENTITIES = pa.list_(pa.struct([("entity", pa.string()), ("neighbours", _STRINGS)]))
-_MENTIONS = pa.schema([("digest", pa.string()), ("entities", _ENTITIES), ("terms", _STRINGS)])
+_MENTIONS = pa.schema([("digest", pa.string()), ("entity", pa.string()), ("neighbours", _STRINGS)])
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def sanitize(
     shuffled. Repeated rows each count in the statistics and are sanitised alike. All other
     columns are passed through, texts of any length are read whole, and no rows give no rows.
 
-    :param work_dir: an unused shared path for the two working tables that hold raw personal data.
+    :param work_dir: an unused shared path for the working tables that hold raw personal data.
         Restrict access to it, and delete it once the result is written.
     """
 
@@ -115,7 +115,7 @@ def sanitize(
     folder = output_folder(docs.sparkSession, work_dir)
     affected = stored(packed, f"{folder}/affected")
     texts = affected.select("digest", "row.text")
-    revealing = _revealing_terms(texts, docs.select(text), policy, f"{folder}/mentions")
+    revealing = _revealing_terms(texts, docs.select(text), policy, folder)
     joined = salted_join(affected.select("*", "row.doc_id"), revealing, "digest", "doc_id", "left")
     changed = joined.select("row", sanitized("row.text", "terms").alias("new"))
     updated = F.col("row").withField("text", F.col("new.text")).alias("row")
@@ -129,57 +129,95 @@ def terms_of(text: str) -> set[str]:
 
 
 def _revealing_terms(
-    affected: DataFrame, corpus: DataFrame, policy: DisclosurePolicy, path: str
+    affected: DataFrame, corpus: DataFrame, policy: DisclosurePolicy, folder: str
 ) -> DataFrame:
     """``(digest, terms)``: the terms of each affected text that reveal one of its entities."""
     documents = corpus.count()
-    copies = affected.groupBy("digest").agg(F.count("*").alias("copies"))
-    once = affected.dropDuplicates(["digest"])
-    listed = once.mapInArrow(partial(_list_mentions, policy), from_arrow_schema(_MENTIONS))
-    mentions = stored(listed, path)
+    listed = affected.mapInArrow(partial(_list_mentions, policy), from_arrow_schema(_MENTIONS))
+    mentions = stored(listed, f"{folder}/mentions")
     recurs = F.count("*") >= min(policy.min_support, 2)
     supported = (recurs & (F.sum("copies") >= policy.min_support)).alias("supported")
 
     # Entities that occur in the same texts have the same statistics. Counting such a circle once
     # keeps a long list of addresses from pairing each of them with each of its words.
-    named = mentions.select("digest", F.inline("entities")).join(copies, "digest")
+    named = mentions.groupBy("digest", "entity").agg(
+        F.count("*").alias("copies"), F.first("neighbours").alias("neighbours")
+    )
     circle = F.struct(F.bit_xor(F.xxhash64("digest")).alias("id"), F.sum("copies").alias("size"))
     entities = named.groupBy("entity").agg(circle.alias("circle"), recurs.alias("recurs"))
-    member = ["digest", "copies", "circle"]
     neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
     placed = salted_join(named, entities, "entity", "digest")
-    members = materialize(placed.groupBy(*member, "recurs").agg(neighbours))
-    near = members.select(*member, F.explode("neighbours").alias("term"), F.lit(True).alias("near"))
-    # A term can only recur with an entity that does, so the others need no distant terms.
-    distant = mentions.join(members.where("recurs"), "digest").select(
-        *member, F.explode(F.array_except("terms", "neighbours")), F.lit(False)
+    members = materialize(placed.groupBy("digest", "copies", "circle", "recurs").agg(neighbours))
+
+    # A term can only recur with an entity that does. Any other circle is a single text, so its
+    # pairs are just its neighbours: they need no counting, and the circle leads back to the text.
+    lone = members.where("NOT recurs")
+    lone_pairs = lone.selectExpr(
+        "circle", "explode(neighbours) AS term", "copies AS together", "false AS supported"
     )
-    meetings = near.union(distant)
-    pairs = meetings.groupBy("circle", "term").agg(
+    meetings = _meetings(affected, members.where("recurs"), f"{folder}/terms")
+    met = meetings.groupBy("circle", "term").agg(
         F.sum("copies").alias("together"), supported, F.bool_or("near").alias("near")
     )
-    pairs = materialize(pairs.where("supported OR near"))
+    pairs = lone_pairs.unionByName(materialize(met.where("supported OR near").drop("near")))
 
-    counted = corpus.mapInArrow(_count_terms, "term string, holders long")
-    frequencies = counted.groupBy("term").agg(F.sum("holders").alias("holders"))
     information = F.log(documents / F.col("circle.size"))
     drawn = F.when(F.col("supported"), 0.0).otherwise(policy.smoothing)
     together = F.col("together") + drawn * F.col("circle.size") / documents
     mutual = information + F.log(together / (F.col("holders") + drawn))
-    measured = salted_join(pairs, frequencies, "term", "circle")
+    measured = salted_join(pairs, _frequencies(corpus, pairs.select("term")), "term", "circle")
     risky = measured.where((information > 0) & (mutual >= policy.threshold * information))
+    risky = materialize(risky.select("circle", "term"))
 
     pair = F.struct("circle", "term").alias("pair")
-    found = salted_join(meetings.select("digest", pair), risky.select(pair), "pair", "digest")
-    return found.groupBy("digest").agg(F.collect_set("pair.term").alias("terms"))
+    shared = salted_join(meetings.select("digest", pair), risky.select(pair), "pair", "digest")
+    own = lone.join(risky, "circle").select("digest", "term")
+    found = own.union(shared.select("digest", "pair.term"))
+    return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+
+
+def _meetings(affected: DataFrame, members: DataFrame, path: str) -> DataFrame:
+    """``(digest, copies, circle, term, near)`` for every term of the texts of some ``members``.
+
+    A text is less to shuffle than its terms, so they are listed after the join, and only once.
+    """
+    circles = F.collect_list(F.struct("copies", "circle", "neighbours")).alias("circles")
+    by_text = members.groupBy("digest").agg(circles)
+    texts = affected.dropDuplicates(["digest"]).join(by_text, "digest")
+    schema = by_text.schema.toNullable().add("terms", T.ArrayType(T.StringType()))
+    listed = stored(texts.mapInArrow(_list_terms, schema), path)
+    held, member = listed.select("*", F.inline("circles")), ["digest", "copies", "circle"]
+    near = held.select(*member, F.explode("neighbours").alias("term"), F.lit(True).alias("near"))
+    distant = held.select(*member, F.explode(F.array_except("terms", "neighbours")), F.lit(False))
+    return near.union(distant)
+
+
+def _frequencies(corpus: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(term, holders)`` of the ``terms`` only; the rest of the vocabulary goes no further."""
+    counted = corpus.mapInArrow(_count_terms, "term string, holders long")
+    marked = counted.withColumn("asked", F.lit(False)).union(terms.selectExpr("term", "0L", "true"))
+    totals = marked.groupBy("term").agg(
+        F.sum("holders").alias("holders"), F.bool_or("asked").alias("asked")
+    )
+    return totals.where("asked").drop("asked")
 
 
 def _list_mentions(policy: DisclosurePolicy, batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        texts = block["text"].to_pylist()
-        terms = [*map(terms_of, texts)]
-        entities = [_neighbours(text, held, policy) for text, held in zip(texts, terms)]
-        yield pa.record_batch([block["digest"], entities, terms], _MENTIONS)
+        digests, texts = block["digest"].to_pylist(), block["text"].to_pylist()
+        entities = {text: _neighbours(text, terms_of(text), policy) for text in set(texts)}
+        rows = [
+            {"digest": digest, "entity": entity, "neighbours": neighbours}
+            for digest, text in zip(digests, texts)
+            for entity, neighbours in entities[text]
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _MENTIONS)
+
+
+def _list_terms(batches: Batches) -> Batches:
+    for block in text_blocks(batches):
+        terms = pa.array([*map(terms_of, block["text"].to_pylist())], _STRINGS)
+        yield block.select(["digest", "circles"]).append_column("terms", terms)
 
 
 def _neighbours(text: str, terms: set[str], policy: DisclosurePolicy) -> list[tuple[str, set[str]]]:
